@@ -1,6 +1,6 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-None of them forces a broadcast: Spark picks one when it finds a side small enough.
+Neither broadcasts an input: Spark does that by itself when it finds a side small enough.
 """
 
 from __future__ import annotations
@@ -10,16 +10,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.text import ColumnOrName, as_column
+from quayside.functions.text import ColumnOrName, all_of, as_column
+from quayside.session import min_split_rows, shuffle_partitions
 
 JoinKeys = Mapping[str, ColumnOrName] | Sequence[str]
 
 
-def shuffle_partitions(df: DataFrame) -> int:
-    """How many ways the session splits a shuffle, and so how far a hot group is worth spreading."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def lookup(rows: DataFrame, table: DataFrame, on: JoinKeys, how: str = "left") -> DataFrame:
     """Add the other columns of ``table`` to ``rows``. Null keys match nothing.
 
@@ -30,29 +26,37 @@ def lookup(rows: DataFrame, table: DataFrame, on: JoinKeys, how: str = "left") -
     key breaks the first condition, and a later grouping by that key the second. Joining on a
     hash of the key as well restores both, and gives the sort a cheap first column to compare.
     """
-    keys = {name: f"_key_{name}" for name in on}
     types = {field.name: field.dataType for field in table.schema}
-    key_hash = F.xxhash64(*keys.values())
-    left = rows.withColumns({keys[name]: as_column(value).cast(types[name]) for name, value in _paired(on).items()})
-    right = table.withColumnsRenamed(keys)
-    join_columns = ["_key_hash", *keys.values()]
-    return (
-        left.withColumn("_key_hash", key_hash)
-        .join(right.withColumn("_key_hash", key_hash), join_columns, how)
-        .drop(*join_columns)
-    )
+    wanted = {f"_wanted_{name}": as_column(value).cast(types[name]) for name, value in _paired(on).items()}
+    offered = {name: f"_offered_{name}" for name in on}
+    same_key = all_of(F.col(left) == F.col(right) for left, right in zip(wanted, offered.values()))
+    same_hash = F.xxhash64(*wanted) == F.xxhash64(*offered.values())
+    joined = rows.withColumns(wanted).join(table.withColumnsRenamed(offered), same_hash & same_key, how)
+    return joined.drop(*wanted, *offered.values())
 
 
 def lookup_many(rows: DataFrame, table: DataFrame, on: JoinKeys, spread_by: ColumnOrName) -> DataFrame:
     """A left ``lookup`` where ``table`` too may hold any number of rows for one key.
 
-    Adaptive execution cannot split the right side of a left join, so that side is salted by a
-    hash of ``spread_by``. A row is copied only for the salts that its own key really has, which
-    never makes more copies than the result needs anyway.
+    Adaptive execution cannot split the right side of a left join. So the table's keys are counted
+    first; hot ones are salted by a hash of ``spread_by``, and only their rows are copied to match.
     """
-    salted = table.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(table))))
-    copies = lookup(rows, salted.select(*on, "_salt").distinct(), on)
-    return lookup(copies, salted, {**_paired(on), "_salt": "_salt"}).drop("_salt")
+    spark = table.sparkSession
+    partitions = shuffle_partitions(spark)
+    needed = F.least(F.ceil(F.count("*") / min_split_rows(spark)), F.lit(partitions))
+    counted = table.groupBy(*on).agg(needed.alias("_salts"), F.count("*").alias("_rows")).where(F.col("_salts") > 1)
+    # A key beyond this limit cannot hold more than one partition's fair share of the table.
+    hottest = counted.orderBy(F.desc("_rows")).limit(partitions).collect()
+    if not hottest:
+        return lookup(rows, table, on)
+
+    hot_keys = F.broadcast(spark.createDataFrame(hottest, counted.schema).drop("_rows"))
+    salts = F.coalesce("_salts", F.lit(1))
+    salt = {"_salt": F.pmod(F.xxhash64(spread_by), salts), "_matched": F.lit(True)}
+    salted = lookup(table, hot_keys, list(on)).withColumns(salt).drop("_salts")
+    copies = lookup(rows, hot_keys, on).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    joined = lookup(copies, salted, {**_paired(on), "_salt": "_salt"})
+    return joined.where(F.isnull("_salts") | F.col("_matched")).drop("_salts", "_salt", "_matched")
 
 
 def _paired(on: JoinKeys) -> Mapping[str, ColumnOrName]:

@@ -17,11 +17,9 @@ from pyspark.sql.types import ArrayType
 
 from quayside.functions.money import or_zero
 from quayside.functions.text import ColumnOrName, as_column
-from quayside.operators.joins import shuffle_partitions
+from quayside.session import min_split_rows, shuffle_partitions
 from quayside.workspace import materialize
 
-# Session setting: tables with at most this many rows are not worth cutting into slices.
-SLICE_ROWS_SETTING, DEFAULT_SLICE_ROWS = "spark.quayside.minSliceRows", 50_000
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 20
 
@@ -125,11 +123,10 @@ def over_groups(df: DataFrame, by: Sequence[str], order_by: Sequence[ColumnOrNam
 
     With no ``by``, the table is one group. ``df`` is materialized, as it is read more than once.
     """
-    rows = materialize(df)
+    spark, rows = df.sparkSession, materialize(df)
     order = [F.asc_nulls_last(value) for value in order_by]
     row_count = rows.count()
-    slice_rows = int(df.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    slice_count = min(math.ceil(row_count / slice_rows), SLICES_PER_PARTITION * shuffle_partitions(df))
+    slice_count = min(math.ceil(row_count / min_split_rows(spark)), SLICES_PER_PARTITION * shuffle_partitions(spark))
     if slice_count <= 1:
         window = Window.partitionBy(*by).orderBy(*order)
         return rows.withColumns({name: measure.result(window, F.lit(None)) for name, measure in measures.items()})

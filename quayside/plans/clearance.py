@@ -220,7 +220,8 @@ def operations_typed_load(spark: SparkSession, data_dir: str, *, output: str | N
     Both keep every raw column. The load is a full one, so it replaces all that was stored before.
     """
     output = output or new_folder(spark, "typed-operations")
-    typed = typed_operations(read_table(spark, data_dir, "operations", (*TYPED_LOAD_INPUTS, *STAGE_DATES.values())))
+    required = (*TYPED_LOAD_INPUTS, *STAGE_DATES.values())
+    typed = typed_operations(read_table(spark, data_dir, "operations", required, spread=True))
     table, usable = f"{output}/operations", F.isnull("reject_reason")
     accepted, rejected = concurrently(
         partial(write_report, typed.where(usable), table, stored_periods(spark, table)),

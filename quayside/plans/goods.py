@@ -10,7 +10,7 @@ from quayside.functions.keys import declaration_key, reference_key
 from quayside.functions.text import ColumnOrName, contains_any, empty_to_null
 from quayside.operators.joins import lookup
 from quayside.operators.rules import with_labels
-from quayside.sources.tables import read_tables
+from quayside.sources.tables import read_table, read_tables
 
 CLASS_RULES, PARTNER_CLASS_RULES, FAMILY_RULES = "goods_class", "partner_class", "family"
 NO_CLASS, NO_FAMILY, NOT_LISTED = "SIN CLASIFICACION", "SIN FAMILIA", "none"
@@ -90,7 +90,8 @@ def classify_family(described: DataFrame, rules: DataFrame, gate: Column | None
 
 def read_described(spark: SparkSession, data_dir: str) -> DataFrame:
     """All operations of a data folder, with their best descriptions."""
-    return resolve_description(*read_tables(spark, data_dir, "operations", "entry_references"))
+    operations = read_table(spark, data_dir, "operations", spread=True)
+    return resolve_description(operations, read_table(spark, data_dir, "entry_references"))
 
 
 def goods_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:

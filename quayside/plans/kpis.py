@@ -208,7 +208,7 @@ def kpi_pack(
     output: str | None = None,
 ) -> DataFrame:
     """Write all tables of the two-monthly meeting: volumes, amendments, lead times and delays."""
-    operations = read_table(spark, data_dir, "operations", TIMES_INPUTS)
+    operations = read_table(spark, data_dir, "operations", TIMES_INPUTS, spread=True)
     dates = DateRange.of_periods(*(f"{year:04d}-{month:02d}" for month in months or (1, 12))) if year else None
     report = operation_times(operations, *read_tables(spark, data_dir, *GOODS_TABLES), dates=dates)
     return write_kpi_pack(report, output or new_folder(spark, "kpis"), year, months)

@@ -98,7 +98,7 @@ def _declared_cargo(paid: DataFrame, entries: DataFrame) -> DataFrame:
 
 def _read_operations(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
     raw = SCHEMAS["operations"].names
-    return read_table(spark, data_dir, "operations", [name for name in columns if name in raw])
+    return read_table(spark, data_dir, "operations", [name for name in columns if name in raw], spread=True)
 
 
 def packaging_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:

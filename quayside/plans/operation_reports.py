@@ -85,7 +85,7 @@ def operation_times_report(
     output: str | None = None,
 ) -> DataFrame:
     """Write, by month, how long each declaration took at every stage and what it carried."""
-    operations = read_table(spark, data_dir, "operations", TIMES_INPUTS)
+    operations = read_table(spark, data_dir, "operations", TIMES_INPUTS, spread=True)
     report = operation_times(operations, *read_tables(spark, data_dir, *GOODS_TABLES), scope, dates, as_of).select(
         *HEADING,
         "carrier",

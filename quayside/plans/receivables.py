@@ -107,7 +107,7 @@ def portfolio_totals(invoices: DataFrame) -> DataFrame:
 
 
 def _read_statement_invoices(spark: SparkSession, data_dir: str, clients: Sequence[str], as_of: date) -> DataFrame:
-    receivables = read_table(spark, data_dir, "receivables", STATEMENT_INPUTS)
+    receivables = read_table(spark, data_dir, "receivables", STATEMENT_INPUTS, spread=True)
     aged = aged_invoices(filter_client_scope(receivables, ClientScope(names=clients)), as_of)
     return classify_business_line(aged, read_table(spark, data_dir, "label_rules"))
 

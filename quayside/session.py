@@ -12,12 +12,18 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
+# A group of at most this many rows is not worth splitting over several tasks.
+MIN_SPLIT_ROWS_SETTING, DEFAULT_MIN_SPLIT_ROWS = "spark.quayside.minSplitRows", 50_000
 
-# Results do not depend on these settings. Adaptive execution matters for speed at scale: it
-# broadcasts a join side only after measuring it, and splits the partitions of hot keys.
+# Results do not depend on these settings; speed does.
 SETTINGS = {
+    # Broadcast a join side only after measuring it, and split the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streams and loops repeat the same plans, which should not be compiled anew each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # A report has a folder per month. Ten years of them are listed faster without a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.sql.session.timeZone": "UTC",
     "spark.checkpoint.compress": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -34,6 +40,16 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many ways the session splits a shuffle, and so how far a hot group is worth spreading."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def min_split_rows(spark: SparkSession) -> int:
+    """The size above which a group is spread over several tasks."""
+    return int(spark.conf.get(MIN_SPLIT_ROWS_SETTING, str(DEFAULT_MIN_SPLIT_ROWS)))
+
+
 def concurrently(*actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, so that small ones do not idle the cluster.
 

@@ -7,16 +7,21 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.operators.columns import normalize_headers, require_columns
-from quayside.sources.files import list_names, require_path
+from quayside.session import concurrently
+from quayside.sources.files import is_file_under, list_names, require_path
 
 log = logging.getLogger(__name__)
 
+# By default, Spark gives a scan task at least this much of a file.
+MIN_SCAN_BYTES = 4 << 20
+
 _TEXT, _ID, _INT, _DATE, _TIME = T.StringType(), T.LongType(), T.IntegerType(), T.DateType(), T.TimestampNTZType()
 _MONEY, _RATE = T.DecimalType(18, 2), T.DecimalType(18, 6)
 
@@ -76,23 +81,31 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, required: Iterable[str] | None = None) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, required: Iterable[str] | None = None, spread: bool = False
+) -> DataFrame:
     """Read a table with its declared types, tidying padded column names.
 
     Stops and names the ``required`` columns (by default, all declared ones) that it lacks, since
     Spark would read them as nulls. Other absent columns are left out, as are undeclared ones.
+
+    A table in one small file would keep just one core busy. Jobs that work hard on every row ask
+    to ``spread`` such a table over all cores; larger tables are never shuffled for this.
     """
     declared = {field.name: field.dataType for field in SCHEMAS[name]}
     path = require_path(spark, table_path(data_dir, name), name)
     stored = [column for column in spark.read.parquet(path).columns if column.strip() in declared]
     schema = T.StructType([T.StructField(column, declared[column.strip()]) for column in stored])
     table = normalize_headers(spark.read.schema(schema).parquet(path))
+    cores = spark.sparkContext.defaultParallelism
+    if spread and is_file_under(spark, path, cores * MIN_SCAN_BYTES):
+        table = table.repartition(cores)
     return require_columns(table, declared if required is None else required, name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """``read_table`` for several tables."""
-    return [read_table(spark, data_dir, name) for name in names]
+    return concurrently(*(partial(read_table, spark, data_dir, name) for name in names))
 
 
 def scan_optional(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
