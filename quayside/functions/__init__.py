@@ -1 +1 @@
-"""Column expressions. All are built from Spark's own functions and never fail on dirty text."""
+"""Column expressions. All are built from Spark's own functions, and by default none fails on dirty text."""

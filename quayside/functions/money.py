@@ -13,15 +13,16 @@ MONEY_TOTAL = "decimal(28,2)"
 EMPTY_AMOUNTS = ("", "nan", "None")
 
 
-def parse_money(text: ColumnOrName) -> Column:
-    """The amount in currency text such as ``$ 4,524.79``: 0 if empty, null if it is junk."""
+def parse_money(text: ColumnOrName, strict: bool = False) -> Column:
+    """The amount in text such as ``$ 4,524.79``; 0 if empty. Junk is null, or an error if ``strict``."""
     bare = F.regexp_replace(null_to_empty(text), r"(?U)[$,\s]", "")
     # Beyond the third decimal it only matters whether any digit is non-zero, to break a tie.
     # Reducing that tail to one digit keeps the cast from rounding before bround does.
     short = F.regexp_replace(bare, r"(?<=\.\d{3})0*[1-9]\d*", "1")
     number = F.bround(short.try_cast("decimal(24,4)"), 2)
     is_number = bare.rlike(r"\A[+-]?(\d+(\.\d*)?|\.\d+)\z")
-    return F.when(bare.isin(*EMPTY_AMOUNTS), 0).when(is_number, number).try_cast(MONEY)
+    amount = F.when(bare.isin(*EMPTY_AMOUNTS), 0).when(is_number, number).try_cast(MONEY)
+    return F.coalesce(amount, F.raise_error(F.concat(F.lit("not an amount: "), text))) if strict else amount
 
 
 def or_zero(number: ColumnOrName) -> Column:

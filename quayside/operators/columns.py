@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from quayside.errors import MissingColumnsError
 
+# Column names in order, or a mapping from each to its heading.
+Layout = Mapping[str, str] | Sequence[str]
+
 
 def quoted(name: str) -> Column:
     """The column of exactly this name, even if it has dots or backticks."""
@@ -25,9 +28,7 @@ def require_columns(df: DataFrame, names: Iterable[str], source: str = "input")
     return df
 
 
-def project_layout(
-    df: DataFrame, layout: Mapping[str, str] | Sequence[str], strict: bool = True, source: str = "input"
-) -> DataFrame:
+def project_layout(df: DataFrame, layout: Layout, strict: bool = True, source: str = "input") -> DataFrame:
     """Select columns in the layout's order; a mapping also gives them display names.
 
     Columns that ``df`` lacks are an error if ``strict``, and are left out otherwise.

@@ -63,6 +63,11 @@ class DateRange:
         return as_column(day).between(self.start, self.end)
 
 
+def legal_entity(entities: Mapping[str, ClientScope]) -> Column:
+    """The name of the first entity whose scope covers a row; null if there is none."""
+    return F.coalesce(*(F.when(scope.covers(), name) for name, scope in entities.items()))
+
+
 def filter_client_scope(df: DataFrame, scope: ClientScope | None) -> DataFrame:
     """Rows of the scope's clients; all rows without a scope."""
     return df.where(scope.covers()) if scope else df

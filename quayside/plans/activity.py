@@ -150,6 +150,22 @@ def duty_funding_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.withColumn("year_to_date", F.sum("taxes").over(twelve_months).cast(MONEY_TOTAL))
 
 
+def repeated_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declarations that the operations view holds several times, and the taxes that reports overstate."""
+    taxes = customs.total_taxes()
+    declarations = (
+        read_table(spark, data_dir, "operations")
+        .groupBy(known_key("declaration_no").alias("declaration_no"))
+        .agg(
+            F.min("operation_id").alias("first_operation_id"),
+            F.count("*").alias("copies"),
+            (F.min(taxes) == F.max(taxes)).alias("same_taxes"),
+            (sum_money(taxes) - F.min_by(taxes, "operation_id")).cast(MONEY_TOTAL).alias("overstated_taxes"),
+        )
+    )
+    return declarations.where(F.isnotnull("declaration_no") & (F.col("copies") > 1))
+
+
 def open_shipments_daily(spark: SparkSession, data_dir: str, *, dates: DateRange = BACKLOG_DAYS) -> DataFrame:
     """The number and value of declarations waiting in customs at each branch, day by day."""
     return daily_backlog(read_table(spark, data_dir, "operations"), dates)

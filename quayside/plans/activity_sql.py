@@ -30,6 +30,12 @@ monthly AS (
 SELECT *, CAST(sum(taxes) OVER (PARTITION BY client, left(period, 4) ORDER BY period) AS DECIMAL(28, 2)) AS year_to_date
 FROM monthly"""
 
+REPEATED_DECLARATIONS = f"""
+SELECT {folded("o.declaration_no")} AS declaration_no, min(operation_id) AS first_operation_id, count(*) AS copies,
+    count(DISTINCT taxes) = 1 AS same_taxes,
+    CAST(list_sum(list(taxes ORDER BY operation_id)[2:]) AS DECIMAL(28, 2)) AS overstated_taxes
+FROM ({OPERATION_FACTS}) o WHERE NOT {missing("o.declaration_no")} GROUP BY 1 HAVING count(*) > 1"""
+
 _IS_OPEN = "entered_on <= day AND (crossing_date IS NULL OR crossing_date > day)"
 
 OPEN_SHIPMENTS_DAILY = f"""

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions import extraction
@@ -16,7 +16,7 @@ from quayside.functions.keys import stripped_key
 from quayside.functions.money import parse_money
 from quayside.functions.text import NO_DATA, blank_to_null, folded
 from quayside.operators.columns import union_drifting
-from quayside.operators.filters import ClientScope, DateRange, filter_prefix
+from quayside.operators.filters import ClientScope, DateRange, filter_prefix, legal_entity
 from quayside.operators.ordering import GroupSize, RowNumber, over_groups
 from quayside.plans.clearance import billed_operations
 from quayside.plans.defaults import LEGAL_ENTITIES
@@ -35,19 +35,14 @@ PORTAL_TEXTS = ("goods", "invoice_no", "vendor")
 DECLARATION_COLUMNS = ("file_name", "reference", *extraction.DECLARATION_FIELDS, "description")
 
 
-def legal_entity(entities: Mapping[str, ClientScope] = LEGAL_ENTITIES) -> Column:
-    """The first entity whose scope covers the row, else ``UNROUTED``."""
-    return F.coalesce(*(F.when(scope.covers(), name) for name, scope in entities.items()), F.lit(UNROUTED))
-
-
 def reference_worklist(
     operations: DataFrame, dates: DateRange | None = None, entities: Mapping[str, ClientScope] = LEGAL_ENTITIES
 ) -> DataFrame:
     """The billed shipments that have documents to download, numbered per period and entity."""
     billed = billed_operations(filter_prefix(operations, "reference", DOCUMENTED_PREFIXES), dates=dates)
-    wanted = billed.select("period", legal_entity(entities).alias("entity"), folded("reference").alias("reference"))
-    lists = ["period", "entity"]
-    return over_groups(wanted.distinct(), lists, ["reference"], list_no=RowNumber(), list_size=GroupSize())
+    entity = F.coalesce(legal_entity(entities), F.lit(UNROUTED))
+    wanted = billed.select("period", entity.alias("entity"), folded("reference").alias("reference")).distinct()
+    return over_groups(wanted, ["period", "entity"], ["reference"], list_no=RowNumber(), list_size=GroupSize())
 
 
 def clean_portal(portal: DataFrame, *keep: str) -> DataFrame:

@@ -27,12 +27,13 @@ def _every(pattern: str, default: str = "'S/D'") -> str:
     return f"if(regexp_matches(text, '{pattern}'), array_to_string({found}, ' / '), {default})"
 
 
+LEGAL_ENTITY = f"""
+CASE WHEN {folded("client")} = 'BRUNDEX SA' THEN 'BRUNDEX' WHEN {folded("client")} = 'ORZIVA SA' THEN 'ORZIVA'
+    WHEN {folded("client")} LIKE '%QUELVAR%' AND {folded("business_unit")} LIKE 'GENERAL%' THEN 'QUELVAR' END"""
+
 DOCUMENT_WORKLIST = f"""
 WITH wanted AS (
-    SELECT DISTINCT {period("invoiced_on")} AS period,
-        CASE WHEN {folded("client")} = 'BRUNDEX SA' THEN 'BRUNDEX' WHEN {folded("client")} = 'ORZIVA SA' THEN 'ORZIVA'
-            WHEN {folded("client")} LIKE '%QUELVAR%' AND {folded("business_unit")} LIKE 'GENERAL%' THEN 'QUELVAR'
-            ELSE 'UNROUTED' END AS entity,
+    SELECT DISTINCT {period("invoiced_on")} AS period, coalesce({LEGAL_ENTITY}, 'UNROUTED') AS entity,
         {folded("reference")} AS reference
     FROM ({OPERATION_FACTS}) o WHERE invoiced_on IS NOT NULL AND regexp_matches(o.reference, '(?i)^(MNS|LT)'))
 SELECT *, row_number() OVER (PARTITION BY period, entity ORDER BY reference) AS list_no,

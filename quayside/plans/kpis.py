@@ -7,18 +7,19 @@ shuffles a distinct count by group and reference together, so a dominant client
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions import customs
-from quayside.functions.dates import period_of, span_of
+from quayside.functions.dates import parse_date, period_of, span_of
 from quayside.functions.text import blank_to_null
 from quayside.operators.columns import resolve_columns, union_drifting
-from quayside.operators.filters import DateRange, filter_months
+from quayside.operators.filters import ClientScope, DateRange, filter_months, legal_entity
 from quayside.operators.ordering import top_k
 from quayside.plans import clearance
+from quayside.plans.defaults import LEGAL_ENTITIES
 from quayside.plans.goods import classify_family, resolve_description
 from quayside.plans.operation_reports import GOODS_TABLES, TIMES_INPUTS, operation_times
 from quayside.sources.sinks import write_bundle
@@ -71,11 +72,14 @@ def volumes(df: DataFrame, *by: str) -> DataFrame:
     return df.dropna(subset=list(by)).groupBy(*by).agg(reference_count().alias("reference_count"))
 
 
-def sla_status(facts: DataFrame) -> Column:
-    """The best delay status that the columns allow: given, by completeness, or by crossing target."""
-    if "status" in facts.columns:
+def sla_status(facts: DataFrame, by_target: bool = False) -> Column:
+    """The best delay status that the columns allow: given, by completeness, or by crossing target.
+
+    ``by_target`` passes over the first two.
+    """
+    if "status" in facts.columns and not by_target:
         return F.col("status")
-    if "completeness" in facts.columns:
+    if "completeness" in facts.columns and not by_target:
         return customs.completeness_status()
     if "entry_to_crossing" in facts.columns:
         return customs.target_status("entry_to_crossing", customs.branch_type())
@@ -91,15 +95,25 @@ def volume_by_port(facts: DataFrame, ports: Mapping[str, str] = PORTS) -> DataFr
     return top_k(every_port, ["span"], "reference_count", "port", len(ports))
 
 
-def port_pivot(facts: DataFrame, by: Sequence[str], metric: str, ports: Mapping[str, str] = PORTS) -> DataFrame:
-    """Per group, a ``<port>_count`` of shipments and the mean ``<port>_days`` of ``metric``."""
-    names = [name.lower() for name in ports.values()]
-    cells = facts.groupBy(*by, F.lower(_port(ports)).alias("port")).agg(
-        reference_count().alias("count"), mean_days(metric).alias("days")
+def volume_pivot(facts: DataFrame, by: Sequence[str], member: Column, members: Iterable[str], **means: str) -> DataFrame:
+    """Per group, a ``<member>_count`` of shipments for each member, and a column for each mean.
+
+    ``means`` maps a column suffix to the day count that it averages. An empty count is 0, and an
+    empty mean null.
+    """
+    names = [name.lower() for name in members]
+    measures = {"count": reference_count(), **{suffix: mean_days(metric) for suffix, metric in means.items()}}
+    cells = facts.groupBy(*by, F.lower(member).alias("member")).agg(
+        *(measure.alias(suffix) for suffix, measure in measures.items())
+    )
+    pivot = cells.groupBy(*by).agg(
+        *(
+            F.max(F.when(F.col("member") == name, F.col(suffix))).alias(f"{name}_{suffix}")
+            for suffix in measures
+            for name in names
+        )
     )
-    pivot = cells.groupBy(*by).pivot("port", names).agg(F.max("count").alias("count"), F.max("days").alias("days"))
-    counts, days = ([f"{name}_{measure}" for name in names] for measure in ("count", "days"))
-    return pivot.fillna(0, counts).select(*by, *counts, *days)
+    return pivot.fillna(0, [f"{name}_count" for name in names])
 
 
 def count_delay_reasons(facts: DataFrame) -> DataFrame:
@@ -118,12 +132,16 @@ def crosstab_delay_reasons(counts: DataFrame) -> DataFrame:
     return counts.groupBy("span", "branch", "reason").agg(*cells)
 
 
-def kpi_facts(report: DataFrame, year: int | None = None, months: Sequence[int] = ()) -> DataFrame:
+def kpi_facts(
+    report: DataFrame, year: int | None = None, months: Sequence[int] = (), by_target: bool = False
+) -> DataFrame:
     """The chosen months of an operation times report, under the standard column names.
 
     Optional columns that the report lacks are empty, except that delays fall to the client.
     """
-    found = filter_months(resolve_columns(report, FACT_SYNONYMS, REQUIRED_FACTS), "paid_on", year, months)
+    found = resolve_columns(report, FACT_SYNONYMS, REQUIRED_FACTS)
+    if ("paid_on", "string") in found.dtypes:
+        found = found.withColumn("paid_on", parse_date("paid_on"))
     no_text, no_days = F.lit(None).cast("string"), F.lit(None).cast("int")
     defaults = {
         "declaration_code": no_text,
@@ -132,10 +150,10 @@ def kpi_facts(report: DataFrame, year: int | None = None, months: Sequence[int]
         "reason": no_text,
         "delay_party": F.lit(PARTIES["client"]),
     }
-    return found.withColumns(
+    return filter_months(found, "paid_on", year, months).withColumns(
         {
             **{name: value for name, value in defaults.items() if name not in found.columns},
-            "status": sla_status(found),
+            "status": sla_status(found, by_target),
             "client": F.trim("client"),
             "period": period_of("paid_on"),
             "span": span_of("paid_on"),
@@ -166,11 +184,11 @@ def kpi_tables(facts: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def write_kpi_pack(report: DataFrame, output: str, year: int | None = None, months: Sequence[int] = ()) -> DataFrame:
+def write_kpi_pack(facts: DataFrame, output: str) -> DataFrame:
     """Write every KPI table, the port ranking and the delay crosstab; returns the KPI rows."""
-    facts = materialize(kpi_facts(report, year, months))
+    facts = materialize(facts)
     if facts.isEmpty():
-        log.warning("no operations in months %s of year %s", list(months) or "(any)", year or "(any)")
+        log.warning("the chosen months hold no operations, so the tables in %s are empty", output)
     kpis = kpi_tables(facts)
     extras = {
         "port_volumes": volume_by_port(facts),
@@ -205,13 +223,14 @@ def kpi_pack(
     *,
     year: int | None = None,
     months: Sequence[int] = (),
+    by_target: bool = False,
     output: str | None = None,
 ) -> DataFrame:
     """Write all tables of the two-monthly meeting: volumes, amendments, lead times and delays."""
     operations = read_table(spark, data_dir, "operations", TIMES_INPUTS, spread=True)
     dates = DateRange.of_periods(*(f"{year:04d}-{month:02d}" for month in months or (1, 12))) if year else None
     report = operation_times(operations, *read_tables(spark, data_dir, *GOODS_TABLES), dates=dates)
-    return write_kpi_pack(report, output or new_folder(spark, "kpis"), year, months)
+    return write_kpi_pack(kpi_facts(report, year, months, by_target), output or new_folder(spark, "kpis"))
 
 
 def port_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,7 +241,17 @@ def port_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
 def client_branch_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's monthly shipments and mean days to crossing, with columns per port."""
     paid = clearance.with_dates(_read_paid(spark, data_dir).where(F.isnotnull("client")), "entered_on")
-    return port_pivot(paid.withColumn("to_crossing", clearance.crossing_days()), ["client", "period"], "to_crossing")
+    timed = paid.withColumn("entry_to_crossing", clearance.crossing_days())
+    return volume_pivot(timed, ["client", "period"], _port(PORTS), PORTS.values(), days="entry_to_crossing")
+
+
+def entity_month_pivot(
+    spark: SparkSession, data_dir: str, *, entities: Mapping[str, ClientScope] = LEGAL_ENTITIES
+) -> DataFrame:
+    """A client group's monthly shipments and mean days to crossing and billing, by legal entity."""
+    timed = clearance.with_lead_times(_read_paid(spark, data_dir)).withColumn("entity", legal_entity(entities))
+    means = {"crossing_days": "entry_to_crossing", "billing_days": "entry_to_stamp"}
+    return volume_pivot(timed.where(F.isnotnull("entity")), ["period"], F.col("entity"), entities, **means)
 
 
 def top_families(spark: SparkSession, data_dir: str, *, limit: int = 5) -> DataFrame:

@@ -1,6 +1,9 @@
 """The results of ``kpis`` in DuckDB SQL."""
 
+from collections.abc import Callable
+
 from quayside.plans.clearance_sql import CLEARANCE_LEAD_TIMES, OPERATION_STATUS
+from quayside.plans.documents_sql import LEGAL_ENTITY
 from quayside.plans.goods_sql import GOODS_CLASSIFICATION, GOODS_DESCRIPTIONS
 from quayside.plans.operation_reports_sql import OPERATION_TIMES_REPORT
 from quayside.plans.terms_sql import OPERATION_FACTS, blank, half_even, span, trimmed
@@ -17,7 +20,7 @@ _SHIPMENTS = "count(DISTINCT reference)"
 
 
 def _mean(metric: str) -> str:
-    return half_even(f"sum({metric})", f"count({metric})")
+    return f"CAST({half_even(f'sum({metric})', f'count({metric})')} AS INTEGER)"
 
 
 def _kpi(name: str, period: str, member: str, value: str) -> str:
@@ -31,7 +34,12 @@ def _port_count(port: str) -> str:
 
 def _port_days(port: str) -> str:
     at_port = f"if(branch = '{_PORTS[port]}', entry_to_crossing, NULL)"
-    return f"CAST({_mean(at_port)} AS INTEGER) AS {port.lower()}_days"
+    return f"{_mean(at_port)} AS {port.lower()}_days"
+
+
+def _per_entity(aggregate: Callable[[str], str], column: str, suffix: str) -> str:
+    values = {name: f"if(entity = '{name}', {column}, NULL)" for name in ("BRUNDEX", "ORZIVA", "QUELVAR")}
+    return ", ".join(f"{aggregate(value)} AS {name.lower()}_{suffix}" for name, value in values.items())
 
 
 KPI_PACK = f"""
@@ -58,6 +66,12 @@ FROM ({_PAID}) JOIN ({CLEARANCE_LEAD_TIMES}) USING (operation_id)
 WHERE client IS NOT NULL
 GROUP BY 1, 2"""
 
+ENTITY_MONTH_PIVOT = f"""
+SELECT period, {_per_entity("count(DISTINCT {})".format, "reference", "count")},
+    {_per_entity(_mean, "entry_to_crossing", "crossing_days")}, {_per_entity(_mean, "entry_to_stamp", "billing_days")}
+FROM (SELECT *, {LEGAL_ENTITY} AS entity FROM ({_PAID})) JOIN ({CLEARANCE_LEAD_TIMES}) USING (operation_id)
+WHERE entity IS NOT NULL GROUP BY period"""
+
 TOP_FAMILIES = f"""
 WITH counts AS (
     SELECT {trimmed("client")} AS client, span, family, {_SHIPMENTS} AS reference_count

@@ -12,7 +12,7 @@ from quayside.functions.dates import format_date, parse_date
 from quayside.functions.keys import folded_key, invoice_key, invoice_number
 from quayside.functions.money import MONEY, sum_money
 from quayside.functions.text import ColumnOrName, contains_any, folded, starts_with_any
-from quayside.operators.columns import project_layout, require_columns, union_drifting
+from quayside.operators.columns import Layout, project_layout, require_columns, union_drifting
 from quayside.operators.filters import ClientScope, DateRange, drop_matching, filter_contains, filter_excluding
 from quayside.operators.joins import lookup, lookup_many
 from quayside.operators.ordering import RowNumber, over_groups, sort_report
@@ -139,10 +139,7 @@ def fetch_piece(spark: SparkSession, output: str, period: str, reference: str |
 
 
 def export_ledger(
-    ledger: DataFrame,
-    output: str,
-    layout: Mapping[str, str] | Sequence[str] = PRINTED_COLUMNS,
-    periods: Sequence[str] = (),
+    ledger: DataFrame, output: str, layout: Layout = PRINTED_COLUMNS, periods: Sequence[str] = ()
 ) -> DataFrame:
     """Write numbered CSV lines per period; ``layout`` gives the columns' order and headings.
 
@@ -219,7 +216,7 @@ def ledger_sorted_export(
     spark: SparkSession,
     data_dir: str,
     *,
-    layout: Mapping[str, str] | Sequence[str] = PRINTED_COLUMNS,
+    layout: Layout = PRINTED_COLUMNS,
     scope: ClientScope | None = None,
     dates: DateRange | None = None,
     output: str | None = None,

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quayside.functions.customs import total_taxes
 from quayside.functions.dates import period_label, period_of, span_of
+from quayside.functions.keys import folded_key
 from quayside.functions.money import or_zero, sum_money
 from quayside.operators.filters import ClientScope, DateRange
 from quayside.plans.clearance import paid_operations
@@ -158,3 +160,17 @@ def period_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reporting month with its publishing day, portal look-back and number of operations."""
     paid = paid_operations(read_table(spark, data_dir, "operations"))
     return month_calendar(paid, "paid_on").withColumnRenamed("row_count", "operation_count")
+
+
+def layout_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's months that gained operations after their publishing day, and so need a forced run."""
+    paid = paid_operations(read_table(spark, data_dir, "operations")).withColumn("taxes", total_taxes())
+    is_late = F.to_date("recorded_at") > F.last_day("paid_on")
+    months = paid.groupBy(folded_key("client").alias("client"), "period").agg(
+        F.count_if(~is_late).alias("published_rows"),
+        F.count_if(is_late).alias("late_rows"),
+        sum_money("taxes", ~is_late).alias("published_taxes"),
+        sum_money("taxes", is_late).alias("late_taxes"),
+        F.max("recorded_at").alias("last_recorded_at"),
+    )
+    return months.where(F.isnotnull("client") & (F.col("late_rows") > 0))

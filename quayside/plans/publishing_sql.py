@@ -1,7 +1,7 @@
 """The results of ``publishing`` in DuckDB SQL."""
 
 from quayside.plans.layout_sql import MONTH_NAMES
-from quayside.plans.terms_sql import OPERATION_FACTS, period, span
+from quayside.plans.terms_sql import OPERATION_FACTS, blank, folded, money_sum, period, span
 
 PERIOD_CALENDAR = f"""
 WITH paid AS (SELECT paid_on FROM ({OPERATION_FACTS})),
@@ -19,3 +19,10 @@ SELECT {period("first_day")} AS period,
     first_day - 1 AS lookback_to,
     (SELECT count(*) FROM paid WHERE paid_on BETWEEN first_day AND last_day(first_day)) AS operation_count
 FROM months"""
+
+LAYOUT_RESTATEMENTS = f"""
+SELECT {folded("o.client")} AS client, period, count(*) FILTER (WHERE NOT late) AS published_rows,
+    count(*) FILTER (WHERE late) AS late_rows, {money_sum("taxes", "NOT late")} AS published_taxes,
+    {money_sum("taxes", "late")} AS late_taxes, max(recorded_at) AS last_recorded_at
+FROM (SELECT *, {period("recorded_at")} > period AS late FROM ({OPERATION_FACTS})) o
+WHERE paid_on IS NOT NULL AND NOT {blank("o.client")} GROUP BY 1, 2 HAVING bool_or(late)"""

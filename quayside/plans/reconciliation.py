@@ -15,7 +15,7 @@ from quayside.functions.keys import known_key, stripped_key
 from quayside.functions.money import or_zero
 from quayside.functions.text import NO_DATA, any_of, blank_to_null, is_missing, sentinel_to_null, starts_with_any
 from quayside.operators.columns import union_drifting
-from quayside.operators.dedup import keep_first, propagate_in_group
+from quayside.operators.dedup import keep_first, keep_latest, propagate_in_group
 from quayside.operators.joins import lookup, lookup_many
 from quayside.operators.substrings import substring_join
 from quayside.plans import documents
@@ -34,13 +34,16 @@ REPAIRED_COLUMNS = (*UNIFIED_COLUMNS, "flagged", "archive_name", "member_name",
 DECLARATION_FACTS = ("paid_on", "goods")
 
 
-def overlay_by_amount(ledger: DataFrame, portal: DataFrame) -> DataFrame:
+def overlay_by_amount(ledger: DataFrame, portal: DataFrame, unique: bool = False) -> DataFrame:
     """Pair lines with the portal's bills of the same shipment and amount, whose values then win.
 
-    A line that several bills fit is repeated for each, as told by ``portal_id``.
+    A line that several bills fit is repeated for each, as told by ``portal_id``; with ``unique``,
+    it takes only the last of them.
     """
     overlaid = ("paid_on", *documents.PORTAL_TEXTS)
     bills = portal.where("accepted").select("reference", "amount", "portal_id", F.struct(*overlaid).alias("bill"))
+    if unique:
+        bills = keep_latest(bills, ["reference", "amount"], ["portal_id"])
     paired = lookup_many(
         ledger.withColumns({name: blank_to_null(name) for name in documents.PORTAL_TEXTS}),
         bills,

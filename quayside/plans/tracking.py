@@ -211,11 +211,19 @@ def _read_keyed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 
 def tracking_consolidation(
-    spark: SparkSession, data_dir: str, *, files: Sequence[str] = (), output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    files: Sequence[str] = (),
+    output: str | None = None,
 ) -> DataFrame:
-    """Merge all tracking workbooks, or the listed ones, into the latest version of each shipment."""
-    rows = read_table(spark, data_dir, "tracking_rows")
-    latest = consolidate_snapshots(rows, output or new_folder(spark, "tracking"), files)
+    """Merge all tracking workbooks, or the listed ones, into the latest version of each shipment.
+
+    Workbooks come from the table of their rows, or from the ``.xlsx`` files in ``folder``.
+    """
+    output = output or new_folder(spark, "tracking")
+    latest = consolidate_snapshots(sheets.read_tracking_rows(spark, data_dir, folder, output), output, files)
     return latest.select(*RECORD_ID, "modified_at", "row_key", as_fields())
 
 

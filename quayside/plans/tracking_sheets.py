@@ -16,7 +16,7 @@ from quayside.functions.text import all_of, empty_to_null, single_spaced
 from quayside.operators.columns import union_drifting
 from quayside.operators.joins import lookup
 from quayside.operators.ordering import RowNumber, over_groups
-from quayside.sources.downloads import scan_sheets
+from quayside.sources.downloads import scan_sheets, scan_workbooks
 from quayside.sources.sinks import write_findings
 from quayside.sources.tables import read_table
 from quayside.workspace import materialize, new_folder
@@ -174,6 +174,15 @@ def standardize(
     return records.withColumns(values).select(*RECORD_ID, *synonyms), rejected
 
 
+def read_tracking_rows(spark: SparkSession, data_dir: str, folder: str | None, output: str) -> DataFrame:
+    """The raw rows of the workbooks in ``folder``, reporting unreadable ones; else of the table."""
+    if not folder:
+        return read_table(spark, data_dir, "tracking_rows")
+    rows, skipped = scan_workbooks(spark, folder)
+    write_findings(skipped, f"{output}/skipped_files", "unreadable tracking files")
+    return rows
+
+
 def ingest_sheet_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """The records of a folder of exported sheets. Files that cannot be read are reported."""
     rows, skipped = scan_sheets(spark, folder)

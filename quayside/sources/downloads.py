@@ -1,4 +1,4 @@
-"""Folders of exported sheets, downloaded documents and ZIP archives, as tables.
+"""Folders of workbooks, exported sheets, downloaded documents and ZIP archives, as tables.
 
 No bad file stops a scan: each one returns the rows it could read and the files it skipped.
 """
@@ -11,13 +11,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.sources import decoders
-from quayside.sources.decoders import PageDecoder
+from quayside.sources import decoders, xlsx
+from quayside.sources.decoders import Decoder, PageDecoder
 from quayside.sources.files import empty_files, escape_name, scan_folder, unescape_name
 from quayside.sources.tables import SCHEMAS
 from quayside.workspace import materialize
 
 SHEET_SEPARATOR = "@"
+EMPTY_FILE = "empty file"
+ROW_COLUMNS = "row_no int, cells array<string>"
 MEMBER_COLUMNS = "member_no int, member_name string, size_bytes bigint, is_pdf boolean, text string"
 
 
@@ -28,6 +30,15 @@ class Scan(NamedTuple):
     skipped: DataFrame
 
 
+def scan_workbooks(spark: SparkSession, folder: str, decoder: Decoder = xlsx.workbook_rows) -> Scan:
+    """Read every sheet of a folder's ``.xlsx`` files into the shape of ``tracking_rows``."""
+    files = scan_folder(spark, folder, "*.xlsx")
+    workbooks = files.withColumnRenamed("stored_name", "file_name")
+    rows, skipped = _split_errors(decoders.decode_files(workbooks, decoder, f"sheet string, {ROW_COLUMNS}"), "file_name")
+    empty = empty_files(files).select("stored_name", F.lit(EMPTY_FILE))
+    return Scan(rows.select(*SCHEMAS["tracking_rows"].names), skipped.union(empty))
+
+
 def sheet_file_name(workbook: str, sheet: str) -> str:
     """The name under which ``scan_sheets`` expects the export of one sheet."""
     return f"{escape_name(workbook)}{SHEET_SEPARATOR}{escape_name(sheet)}.csv"
@@ -41,10 +52,10 @@ def scan_sheets(spark: SparkSession, folder: str) -> Scan:
     )
     lineage = [workbook.alias("file_name"), sheet.alias("sheet")]
     sheets = files.select(*lineage, "modified_at", "content")
-    decoded = decoders.decode_files(sheets, decoders.csv_records, "row_no int, cells array<string>")
+    decoded = decoders.decode_files(sheets, decoders.csv_records, ROW_COLUMNS)
     rows, skipped = _split_errors(decoded, "file_name", "sheet")
-    empty = empty_files(files).select(*lineage, F.lit("empty file").alias("error"))
-    return Scan(rows.select(*SCHEMAS["tracking_rows"].names), skipped.unionByName(empty))
+    empty = empty_files(files).select(*lineage, F.lit(EMPTY_FILE))
+    return Scan(rows.select(*SCHEMAS["tracking_rows"].names), skipped.union(empty))
 
 
 def scan_documents(spark: SparkSession, folder: str, page_decoder: PageDecoder = decoders.text_pages) -> Scan:
