@@ -30,8 +30,8 @@ def substring_join(texts: DataFrame, text: str, needles: DataFrame, needle: str)
         .withColumn("_start", F.explode(_window_starts(F.length(text), F.col("_width"))))
     )
     starts = lookup(windows, anchors.distinct(), {"_anchor": F.substr(text, "_start", "_width")}, "inner")
-    found = starts.withColumn(needle, F.substr(text, "_start", "_length")).drop("_width", "_start", "_length")
-    return lookup(found, needles, [needle], "inner")
+    cuts = starts.withColumn(needle, F.substr(text, "_start", "_length")).where(size == F.col("_length"))
+    return lookup(cuts.drop("_width", "_start", "_length"), needles, [needle], "inner")
 
 
 def _anchor_width(size: Column) -> Column:

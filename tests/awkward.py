@@ -94,6 +94,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     sizes = {"operations": 300, "entry_references": 60, "payments": 200, "invoices": 25, "invoice_stamps": 30}
     sizes |= {"receivables": 120, "portal_invoices": 120, "goods_catalog": 20}
     tables = {name: [_row(name, chance) for _ in range(size)] for name, size in sizes.items()}
+    tables["operations"] += [_row("operations", chance) | {"reference": f"VZ{number}"} for number in range(40)]
     return write_tables(
         folder,
         **tables,

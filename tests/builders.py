@@ -66,6 +66,28 @@ def zip_bytes(members: Mapping[str, str | bytes]) -> bytes:
     return buffer.getvalue()
 
 
+def workbook_bytes(sheets: Mapping[str, str], shared_texts: Iterable[str] = ()) -> bytes:
+    """An ``.xlsx`` file, given each sheet's rows as XML. Cell styles 1 and 2 are dates, and 3 is not."""
+    spaces = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" xmlns:r="urn:relationships"'
+    listed = "".join(f'<sheet name="{name}" r:id="r{place}"/>' for place, name in enumerate(sheets))
+    links = "".join(f'<Relationship Id="r{place}" Target="worksheets/{place}.xml"/>' for place in range(len(sheets)))
+    formats = '<numFmt numFmtId="164" formatCode="dd/mm/yyyy"/><numFmt numFmtId="165" formatCode="[Red]0 &quot;d&quot;"/>'
+    styles = "".join(f'<xf numFmtId="{number}"/>' for number in (0, 14, 164, 165))
+    texts = "".join(f"<si>{text}</si>" for text in shared_texts)
+    return zip_bytes(
+        {
+            "xl/workbook.xml": f"<workbook {spaces}><sheets>{listed}</sheets></workbook>",
+            "xl/_rels/workbook.xml.rels": f"<Relationships>{links}</Relationships>",
+            "xl/styles.xml": f"<styleSheet {spaces}><numFmts>{formats}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>",
+            "xl/sharedStrings.xml": f"<sst {spaces}>{texts}</sst>",
+            **{
+                f"xl/worksheets/{place}.xml": f"<worksheet {spaces}><sheetData>{rows}</sheetData></worksheet>"
+                for place, rows in enumerate(sheets.values())
+            },
+        }
+    )
+
+
 def rows_of(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
     """A table of any shape, handed over as Arrow so that no Python worker has to start."""
     schema = T.StructType.fromDDL(columns)
