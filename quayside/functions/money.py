@@ -39,7 +39,7 @@ def sum_money(amount: ColumnOrName, where: Column | None = None) -> Column:
 def divide_half_even(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
     """The nearest whole quotient, ties going to the even one. Null for a zero divisor.
 
-    It is decided on the exact remainder: a decimal division would itself round first, and could
+    It is decided on the exact remainder: a decimal quotient is already rounded, which could
     turn a value just short of a half into a tie.
     """
     top, bottom = F.abs(dividend), F.nullif(F.abs(divisor), F.lit(0))

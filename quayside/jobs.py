@@ -104,6 +104,8 @@ JOBS = {
         goods_upkeep.unclassified_goods_backlog,
         goods_upkeep.misspelled_goods_matches,
         goods_upkeep.frequent_goods,
+        incremental.add_operations,
+        incremental.add_tracking_files,
         incremental.late_rows_period_refresh,
         incremental.tracking_upsert,
         incremental.rule_change_reclassification,

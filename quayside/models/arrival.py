@@ -70,16 +70,14 @@ def _fit(estimator: Estimator, examples: DataFrame, output: str) -> PipelineMode
     return fit_and_reload(Pipeline(stages=[hashing, estimator]), examples, output)
 
 
-def _split(
-    arrivals: DataFrame, outcome: Column, known_on: str, cut_off: date
-) -> tuple[DataFrame, DataFrame]:
+def _split(arrivals: DataFrame, outcome: Column, known_on: str, cut_off: date) -> tuple[DataFrame, DataFrame]:
     """The operations whose outcome was known before the cut-off, and those that entered from it on."""
-    is_new = F.col("entered_on") >= cut_off
-    is_past = ~is_new & (F.col(known_on) < cut_off)
-    rows = materialize(
-        arrivals.select("operation_id", arrival_traits().alias("traits"), outcome, is_new.alias("new"), is_past.alias("past"))
-    )
-    return rows.where("past").drop("new", "past").dropna(), rows.where("new").drop("new", "past")
+    entered_on = F.col("entered_on")
+    is_past = (entered_on < cut_off) & (F.col(known_on) < cut_off) & outcome.isNotNull()
+    era = F.when(is_past, "past").when(entered_on >= cut_off, "recent")
+    rows = materialize(arrivals.select("operation_id", arrival_traits().alias("traits"), outcome, era.alias("era")))
+    past, recent = (rows.where(F.col("era") == name).drop("era") for name in ("past", "recent"))
+    return past, recent
 
 
 def delay_risk_model(

@@ -6,9 +6,9 @@ import logging
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quayside.sources.sinks import write_table
+from quayside.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 
@@ -27,5 +27,5 @@ def load_model(output: str) -> PipelineModel:
 def report_quality(spark: SparkSession, output: str, **figures: float | None) -> None:
     """Log a model's figures on held-out rows, and store them next to it."""
     log.info("quality of the model at %s: %s", output, figures)
-    columns = (F.lit(value).cast("double").alias(name) for name, value in figures.items())
-    write_table(spark.range(0, 1, numPartitions=1).select(*columns), f"{output}/quality")
+    columns = ", ".join(f"{name} double" for name in figures)
+    write_table(literal_table(spark, columns, [tuple(figures.values())]), f"{output}/quality")

@@ -73,6 +73,16 @@ def resolve_columns(
     return require_columns(df.select(*(value.alias(name) for name, value in resolved.items())), required)
 
 
+def with_costly_column(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row, whatever is asked of it later.
+
+    To push a filter down past a column, Spark copies the column's whole expression into it, once
+    for every mention. It cannot do that past a generator, so the value is exploded from an array
+    of one.
+    """
+    return df.withColumn(name, F.explode(F.array(value)))
+
+
 def union_drifting(frames: Iterable[DataFrame]) -> DataFrame:
     """Append tables by column name. Columns come in first-seen order and are null where absent."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.text import any_of
+from quayside.operators.filters import filter_present
 from quayside.operators.joins import lookup
 from quayside.operators.ordering import GroupSize, RowNumber, over_groups, sort_key
 
@@ -51,7 +52,7 @@ def _keep_one(
 
 def duplicate_report(df: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Every row of a repeated key, with ``copies``, its ``copy_no`` and whether it is ``kept``."""
-    numbered = over_groups(df.dropna(subset=list(key)), key, order_by, copies=GroupSize(), copy_no=RowNumber())
+    numbered = over_groups(filter_present(df, *key), key, order_by, copies=GroupSize(), copy_no=RowNumber())
     return numbered.where(F.col("copies") > 1).withColumn("kept", F.col("copy_no") == F.col("copies"))
 
 
@@ -64,7 +65,7 @@ def propagate_in_group(
     """
     position = sort_key(order_by)
     last_values = (
-        df.dropna(subset=list(key))
+        filter_present(df, *key)
         .groupBy(*key)
         .agg(*(F.max_by(name, F.when(F.isnotnull(name), position)).alias(f"_last_{name}") for name in columns))
     )

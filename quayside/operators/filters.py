@@ -85,6 +85,11 @@ def filter_months(df: DataFrame, day: ColumnOrName, year: int | None = None, mon
     return df.where(F.month(day).isin(months)) if months else df
 
 
+def filter_present(df: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """Rows with no null in the columns. Unlike ``dropna``, the test can reach the file scan."""
+    return df.where(all_of(map(F.isnotnull, columns)))
+
+
 def filter_contains(df: DataFrame, column: ColumnOrName, text: str) -> DataFrame:
     """Rows whose column contains the text, ignoring case."""
     return df.where(contains_any(column, text))

@@ -1,27 +1,26 @@
 """Row numbers, running totals and neighbours within groups of any size.
 
 A window sends each group to one task, which fails when a client or a month holds a third of the
-data. ``over_groups`` cuts the whole ordered table into slices of about equal size instead, runs
-the window inside each slice, and carries over what a group brings along from its other slices.
+data. ``over_groups`` cuts such groups into ordered slices of about equal size, runs the window
+inside each slice, and carries over what a group brings along from its other slices.
 """
 
 from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from quayside.functions.money import or_zero
 from quayside.functions.text import ColumnOrName, as_column
 from quayside.session import min_split_rows, shuffle_partitions
 from quayside.workspace import materialize
 
+# Slices are dealt to tasks by hash, which comes out more even if each task gets several.
 SLICES_PER_PARTITION = 4
-SAMPLES_PER_SLICE = 20
 
 
 class Measure(ABC):
@@ -123,35 +122,26 @@ def over_groups(df: DataFrame, by: Sequence[str], order_by: Sequence[ColumnOrNam
 
     With no ``by``, the table is one group. ``df`` is materialized, as it is read more than once.
     """
-    spark, rows = df.sparkSession, materialize(df)
-    order = [F.asc_nulls_last(value) for value in order_by]
-    row_count = rows.count()
-    slice_count = min(math.ceil(row_count / min_split_rows(spark)), SLICES_PER_PARTITION * shuffle_partitions(spark))
-    if slice_count <= 1:
-        window = Window.partitionBy(*by).orderBy(*order)
-        return rows.withColumns({name: measure.result(window, F.lit(None)) for name, measure in measures.items()})
-
-    group, position = sort_key(by or [F.lit(0)]), sort_key(order_by)
-    place = F.struct(group.alias("group"), position.alias("position"))
-    fences = _sample_fences(rows.select(place.alias("place")), row_count, slice_count)
-    sliced = rows.withColumn("_slice", _fences_passed(fences, place, slice_count))
-
-    # Only a group that a fence runs through spans several slices. So there are at most two
-    # carries per fence, however large the table, and they are safe to broadcast.
-    fence_groups = fences["group"]
-    is_cut = (F.get(fence_groups, F.col("_slice") - 1) == group) | (F.get(fence_groups, "_slice") == group)
-    slices = Window.partitionBy("_cut_group").orderBy("_cut_slice")
-    carries = (
-        sliced.where(is_cut)
-        .groupBy(group.alias("_cut_group"), F.col("_slice").alias("_cut_slice"))
-        .agg(*(measure.summary(position).alias(f"_{name}") for name, measure in measures.items()))
-        .withColumns({f"_{name}": measure.carry(F.col(f"_{name}"), slices) for name, measure in measures.items()})
-    )
-    window = Window.partitionBy(*by, "_slice").orderBy(*order)
-    same_piece = (group == F.col("_cut_group")) & (F.col("_slice") == F.col("_cut_slice"))
-    return sliced.join(F.broadcast(carries), same_piece, "left").select(
-        *df.columns, *(measure.result(window, F.col(f"_{name}")).alias(name) for name, measure in measures.items())
-    )
+    rows, order = materialize(df), [F.asc_nulls_last(value) for value in order_by]
+    partitions, min_rows = shuffle_partitions(df.sparkSession), min_split_rows(df.sparkSession)
+
+    # Groups are told apart by hash here. A collision only sends a small group the long way.
+    group_hash = F.xxhash64(F.lit(0), *by)
+    sizes = rows.groupBy(group_hash).count().where(F.col("count") > min_rows)
+    largest = dict(sizes.orderBy(F.desc("count")).limit(partitions).collect())
+    fair_share = sum(largest.values()) / partitions
+    hot = {group: size for group, size in largest.items() if size >= fair_share}
+
+    window = Window.partitionBy(*by).orderBy(*order)
+    in_one_task = {name: measure.result(window, F.lit(None)) for name, measure in measures.items()}
+    if not hot:
+        return rows.withColumns(in_one_task)
+
+    is_hot = group_hash.isin(*hot)
+    slice_count = min(math.ceil(sum(hot.values()) / min_rows), partitions) * SLICES_PER_PARTITION
+    ranged = rows.where(is_hot).repartitionByRange(slice_count, *by, *order)
+    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+    return rows.where(~is_hot).withColumns(in_one_task).unionByName(_over_slices(sliced, by, order_by, measures))
 
 
 def top_k(df: DataFrame, by: Sequence[str], measure: str, tie_break: str, k: int) -> DataFrame:
@@ -172,31 +162,18 @@ def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def _sample_fences(places: DataFrame, row_count: int, slice_count: int) -> Column:
-    """A constant sorted array of fewer than ``slice_count`` places, spaced about evenly.
-
-    The sample only balances the slices: any sorted fences give the same final result.
-    """
-    fraction = min(1.0, SAMPLES_PER_SLICE * slice_count / row_count)
-    sample = F.col("sample")
-    picks = F.transform(
-        F.sequence(F.lit(1), F.lit(slice_count - 1)),
-        lambda fence: F.get(sample, (fence / slice_count * F.size(sample)).cast("int")),
-    )
-    as_json = (
-        places.sample(fraction, seed=0)
-        .agg(F.sort_array(F.collect_list("place")).alias("sample"))
-        .select(F.to_json(F.array_compact(picks)))
-        .first()[0]
-    )
-    return F.sort_array(F.from_json(F.lit(as_json), ArrayType(places.schema["place"].dataType)))
-
-
-def _fences_passed(fences: Column, place: Column, slice_count: int) -> Column:
-    """How many fences lie at or before ``place``, by binary search."""
-    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(slice_count.bit_length()))))
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda passed, step: F.when(F.get(fences, passed + step - 1) <= place, passed + step).otherwise(passed),
+def _over_slices(
+    sliced: DataFrame, by: Sequence[str], order_by: Sequence[ColumnOrName], measures: Mapping[str, Measure]
+) -> DataFrame:
+    pieces = sliced.withColumn("_piece", F.struct(*by, "_slice"))
+    slices = Window.partitionBy(*(f"_piece.{name}" for name in by)).orderBy("_piece._slice")
+    # There is at most one piece for each slice and one more for each hot group. Both numbers are
+    # bounded by the shuffle partitions, whatever the size of the table.
+    carries = F.broadcast(
+        pieces.groupBy("_piece")
+        .agg(*(measure.summary(sort_key(order_by)).alias(f"_{name}") for name, measure in measures.items()))
+        .withColumns({f"_{name}": measure.carry(F.col(f"_{name}"), slices) for name, measure in measures.items()})
     )
+    window = Window.partitionBy("_slice", *by).orderBy(*map(F.asc_nulls_last, order_by))
+    results = {name: measure.result(window, F.col(f"_{name}")) for name, measure in measures.items()}
+    return pieces.join(carries, "_piece").withColumns(results).drop("_slice", *carries.columns)

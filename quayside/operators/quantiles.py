@@ -16,7 +16,7 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, **quantiles: F
 
     Quantile q is the value at position q * n, rounded up; nothing is interpolated.
     """
-    counts = df.where(F.isnotnull(value)).groupBy(*by, value).agg(F.count("*").alias("_rows"))
+    counts = df.groupBy(*by, value).agg(F.count(value).alias("_rows")).where(F.col("_rows") > 0)
     cumulative = over_groups(counts, by, [value], reached=RunningSum("_rows"), group_size=GroupSum("_rows"))
     reached, size = F.col("reached"), F.col("group_size")
     return cumulative.groupBy(*by, "group_size").agg(

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from quayside.operators.joins import lookup
 
+ANCHOR_WIDTHS = (8, 4, 2, 1, 0)
+
 
 def substring_join(texts: DataFrame, text: str, needles: DataFrame, needle: str) -> DataFrame:
     """Pair rows of ``texts`` and ``needles``, once for each place where the needle occurs.
 
-    A needle is anchored by its first 1, 2, 4, 8... characters, the most that it has. Sliding
+    A needle is anchored by as many of its first characters as ``ANCHOR_WIDTHS`` allows. Sliding
     windows of those few widths over each text find where a needle of some length may start, and
     the text cut to that length is then looked up. No text is ever compared with a needle that it
     does not contain, so the work does not blow up when millions of needles start alike.
@@ -19,11 +21,9 @@ def substring_join(texts: DataFrame, text: str, needles: DataFrame, needle: str)
     ``needles`` is read three times.
     """
     size = F.length(needle)
-    anchors = needles.where(F.isnotnull(needle)).select(
-        F.substr(needle, F.lit(1), _anchor_width(size)).alias("_anchor"), size.alias("_length")
-    )
-    # At most 32 values: zero and the powers of two.
-    widths = anchors.agg(F.collect_set(F.length("_anchor"))).first()[0]
+    width = F.coalesce(*(F.when(size >= choice, choice) for choice in ANCHOR_WIDTHS))
+    anchors = needles.select(F.substr(needle, F.lit(1), width).alias("_anchor"), size.alias("_length"))
+    widths = needles.agg(F.collect_set(width)).first()[0]
     windows = (
         texts.withColumn("_width", F.explode(F.lit(widths).cast("array<int>")))
         .where(F.length(text) >= F.col("_width"))
@@ -34,11 +34,6 @@ def substring_join(texts: DataFrame, text: str, needles: DataFrame, needle: str)
     return lookup(cuts.drop("_width", "_start", "_length"), needles, [needle], "inner")
 
 
-def _anchor_width(size: Column) -> Column:
-    """The greatest power of two up to ``size``; 0 for the empty needle."""
-    return F.least(size, F.pow(F.lit(2), F.length(F.bin(size)) - 1).cast("int"))
-
-
 def _window_starts(text_size: Column, width: Column) -> Column:
     """Every position where a window fits. The empty needle is found once, at the first."""
     return F.sequence(F.lit(1), F.when(width == 0, 1).otherwise(text_size - width + 1))

@@ -16,7 +16,7 @@ from quayside.functions.text import distinct_items
 from quayside.operators.columns import union_drifting
 from quayside.operators.components import connected_components
 from quayside.operators.dedup import keep_first
-from quayside.operators.filters import DateRange, drop_matching
+from quayside.operators.filters import DateRange, drop_matching, filter_present
 from quayside.operators.joins import lookup
 from quayside.operators.quantiles import exact_quantiles
 from quayside.plans.clearance import LEAD_TIMES, paid_operations, payment_days, with_dates, with_lead_times
@@ -42,7 +42,7 @@ def daily_backlog(operations: DataFrame, days: DateRange) -> DataFrame:
     first, so the running total sees at most one row per branch and day of the range.
     """
     entered = with_dates(operations, "entered_on").withColumn("branch", folded_key("branch"))
-    valid = drop_matching(entered.dropna(subset=["branch", "entered_on"]), F.col("crossing_date") < F.col("entered_on"))
+    valid = drop_matching(filter_present(entered, "branch", "entered_on"), F.col("crossing_date") < F.col("entered_on"))
     events = F.array(
         F.struct(F.col("entered_on").alias("day"), F.lit(1).alias("step")),
         F.struct(F.col("crossing_date").alias("day"), F.lit(-1).alias("step")),
@@ -75,7 +75,7 @@ def reference_sketches(operations: DataFrame) -> DataFrame:
     """Per client and period: the ``operation_count`` and a HyperLogLog ``sketch`` of the shipments."""
     keyed = paid_operations(operations).withColumns({name: folded_key(name) for name in ("client", "reference")})
     return (
-        keyed.dropna(subset=["client", "reference"])
+        filter_present(keyed, "client", "reference")
         .groupBy("client", "period")
         .agg(F.count("*").alias("operation_count"), F.hll_sketch_agg("reference", SKETCH_PRECISION).alias("sketch"))
     )

@@ -23,7 +23,7 @@ from quayside.plans.reconciliation import unify, write_repaired
 from quayside.session import concurrently
 from quayside.sources.files import exists, require_path
 from quayside.sources.sinks import periods_in, read_report, stored_periods, write_report, write_table
-from quayside.sources.tables import SCHEMAS, empty_table, read_table
+from quayside.sources.tables import SCHEMAS, literal_table, read_table
 from quayside.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -37,6 +37,7 @@ STAGE_FOLDERS = {
     REPAIR: "repaired",
     DELIVER: "delivery",
 }
+STATUS_COLUMNS = "period string, last_stage int, completed boolean, error string"
 # The stage whose ledger each later stage depends on.
 LEDGER_NEEDED = {PORTAL: EXTRACT, DECLARATIONS: EXTRACT, UNIFY: EXTRACT, REPAIR: UNIFY, DELIVER: REPAIR}
 
@@ -93,9 +94,7 @@ class ExpenseClose:
             self._repair(result)
         if DELIVER in stages:
             result.attempt(lambda chosen: write_pieces(self._ledger(REPAIR, chosen), self.folder(DELIVER), chosen))
-        log.info("stages %d to %d completed for: %s", first_stage, last_stage, ", ".join(result.completed) or "none")
-        for period, reason in result.failed.items():
-            log.error("the close of %s failed: %s", period, reason)
+        self._report(result, last_stage)
         return result
 
     def summary(self, periods: Sequence[str] | None = None) -> DataFrame:
@@ -124,6 +123,15 @@ class ExpenseClose:
             periods = periods_in(ledger_operations(operations, self.scope))
         return sorted(set(periods))
 
+    def _report(self, result: CloseResult, last_stage: int) -> None:
+        """Log how each period fared, and store the same under ``status``."""
+        log.info("completed through stage %d: %s", last_stage, ", ".join(result.completed) or "no period")
+        for period, reason in result.failed.items():
+            log.error("the close of %s failed: %s", period, reason)
+        errors = dict.fromkeys(result.completed) | result.failed
+        rows = [(period, last_stage, error is None, error) for period, error in sorted(errors.items())]
+        write_table(literal_table(self.spark, STATUS_COLUMNS, rows), f"{self.output}/status")
+
     def _ledger(self, stage: int, periods: Sequence[str]) -> DataFrame:
         path = self.folder(stage)
         if absent := set(periods) - set(stored_periods(self.spark, path)):
@@ -147,11 +155,11 @@ class ExpenseClose:
         if exists(spark, accepted := f"{self.folder(PORTAL)}/accepted"):
             portal = spark.read.parquet(accepted)
         else:
-            portal = documents.clean_portal(empty_table(spark, SCHEMAS["portal_invoices"]))
+            portal = documents.clean_portal(literal_table(spark, SCHEMAS["portal_invoices"]))
         if exists(spark, self.folder(DECLARATIONS)):
             declarations = spark.read.parquet(self.folder(DECLARATIONS))
         else:
-            declarations = documents.extract_declarations(empty_table(spark, SCHEMAS["declaration_pages"]))
+            declarations = documents.extract_declarations(literal_table(spark, SCHEMAS["declaration_pages"]))
         write_report(unify(self._ledger(EXTRACT, periods), portal, declarations), self.folder(UNIFY), periods)
 
     def _repair(self, result: CloseResult) -> None:

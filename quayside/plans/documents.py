@@ -15,7 +15,7 @@ from quayside.functions.dates import parse_date
 from quayside.functions.keys import stripped_key
 from quayside.functions.money import parse_money
 from quayside.functions.text import NO_DATA, blank_to_null, folded
-from quayside.operators.columns import union_drifting
+from quayside.operators.columns import union_drifting, with_costly_column
 from quayside.operators.filters import ClientScope, DateRange, filter_prefix, legal_entity
 from quayside.operators.ordering import GroupSize, RowNumber, over_groups
 from quayside.plans.clearance import billed_operations
@@ -50,7 +50,7 @@ def clean_portal(portal: DataFrame, *keep: str) -> DataFrame:
 
     ``keep`` names further columns to carry along.
     """
-    return portal.withColumn("amount", parse_money("amount")).select(
+    return with_costly_column(portal, "amount", parse_money("amount")).select(
         "portal_id",
         stripped_key("reference").alias("reference"),
         "amount",

@@ -14,7 +14,7 @@ from quayside.functions.money import MONEY, MONEY_TOTAL, or_zero, sum_money
 from quayside.functions.text import NO_DATA, folded
 from quayside.operators.columns import union_drifting
 from quayside.operators.dedup import keep_first
-from quayside.operators.filters import filter_prefix
+from quayside.operators.filters import filter_prefix, filter_present
 from quayside.operators.joins import lookup
 from quayside.operators.quantiles import exact_quantiles
 from quayside.plans.clearance import billed_operations
@@ -37,7 +37,7 @@ def portal_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     portal = clean_portal(scan_optional(spark, data_dir, "portal_invoices")).select("reference", "amount", "portal_id")
     counts = (
-        union_drifting([ledger, portal.dropna()])
+        union_drifting([ledger, filter_present(portal, "reference", "amount")])
         .groupBy("reference", "amount")
         .agg(F.count("payment_id").alias("ledger_rows"), F.count("portal_id").alias("portal_rows"))
     )

@@ -26,7 +26,8 @@ def best_descriptions(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.struct(F.upper(text), text.alias("text")).alias("note"),
     )
     best = F.max("note")["text"]
-    return notes.groupBy("shipment", "serial").agg(best.alias("fine")), notes.groupBy("shipment").agg(best.alias("coarse"))
+    per_declaration = notes.groupBy("shipment", "serial").agg(best.alias("fine"))
+    return per_declaration, notes.groupBy("shipment").agg(best.alias("coarse"))
 
 
 def resolve_description(operations: DataFrame, entries: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """Bringing stored tables up to date without rebuilding them from their sources.
 
 Each update is one commit to a ``VersionedTable``: interrupting it leaves the table as it was, and
-repeating it changes nothing. The entry points load a table, update it and report the difference.
+repeating it changes nothing.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from datetime import date
 
@@ -21,12 +22,14 @@ from quayside.operators.rules import with_matching_rules
 from quayside.plans import goods
 from quayside.plans.clearance import paid_operations
 from quayside.plans.tracking import FIXED_KEYS, RECORD_ORDER, SHIPMENT_ID, Key, with_row_key
-from quayside.plans.tracking_sheets import RECORD_ID, as_fields, sheet_records
+from quayside.plans.tracking_sheets import RECORD_ID, as_fields, read_tracking_rows, sheet_records
 from quayside.sources.sinks import periods_in
 from quayside.sources.tables import read_table, read_tables
 from quayside.sources.versions import VersionedTable
 from quayside.workspace import materialize, new_folder
 
+log = logging.getLogger(__name__)
+
 
 def refresh_periods(table: VersionedTable, operations: DataFrame) -> list[str]:
     """Add paid operations to a table stored by period; returns the periods that were rewritten.
@@ -121,6 +124,25 @@ def _log_changes(table: VersionedTable, change_log: VersionedTable) -> None:
         change_log.commit(_class_changes(table.snapshot()), updates[-1])
 
 
+def _stored_operations(table: VersionedTable, operations: DataFrame) -> DataFrame:
+    return table.latest_periods() if table.versions() else paid_operations(operations).limit(0)
+
+
+def add_operations(spark: SparkSession, data_dir: str, *, output: str) -> DataFrame:
+    """Add a new extract of operations to the stored monthly table, and count the months rewritten."""
+    table, operations = VersionedTable(spark, output), read_table(spark, data_dir, "operations")
+    touched = refresh_periods(table, operations)
+    return _stored_operations(table, operations).where(F.col("period").isin(touched)).groupBy("period").count()
+
+
+def add_tracking_files(spark: SparkSession, data_dir: str, *, output: str, folder: str | None = None) -> DataFrame:
+    """Merge newly found workbooks into the stored tracking table, and return that table."""
+    table = VersionedTable(spark, output)
+    changed = merge_records(table, sheet_records(read_tracking_rows(spark, data_dir, folder, output)))
+    log.info("%d tracking records added or replaced", changed)
+    return consolidated_records(table)
+
+
 def late_rows_period_refresh(
     spark: SparkSession, data_dir: str, *, first_load_before: date = date(2026, 7, 1), output: str | None = None
 ) -> DataFrame:
@@ -132,14 +154,12 @@ def late_rows_period_refresh(
     operations = read_table(spark, data_dir, "operations")
     is_early = F.col("recorded_at") < F.lit(first_load_before).cast("timestamp_ntz")
 
-    def stored() -> DataFrame:
-        return table.latest_periods() if table.versions() else paid_operations(operations).limit(0)
-
     refresh_periods(table, operations.where(is_early))
-    first = stored().groupBy("period").agg(F.count("*").alias("first_rows"))
+    first = _stored_operations(table, operations).groupBy("period").agg(F.count("*").alias("first_rows"))
     for _ in range(2):
         refresh_periods(table, operations.where(~is_early))
-    final = stored().groupBy("period").agg(F.count("*").alias("final_rows"), sum_money(total_taxes()).alias("taxes"))
+    months = _stored_operations(table, operations).groupBy("period")
+    final = months.agg(F.count("*").alias("final_rows"), sum_money(total_taxes()).alias("taxes"))
 
     first_rows = F.col("first_rows")
     action = F.when(first_rows == 0, "created").when(F.col("final_rows") > first_rows, "replaced").otherwise("kept")

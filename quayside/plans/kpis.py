@@ -16,7 +16,7 @@ from quayside.functions import customs
 from quayside.functions.dates import parse_date, period_of, span_of
 from quayside.functions.text import blank_to_null
 from quayside.operators.columns import resolve_columns, union_drifting
-from quayside.operators.filters import ClientScope, DateRange, filter_months, legal_entity
+from quayside.operators.filters import ClientScope, DateRange, filter_months, filter_present, legal_entity
 from quayside.operators.ordering import top_k
 from quayside.plans import clearance
 from quayside.plans.defaults import LEGAL_ENTITIES
@@ -24,7 +24,7 @@ from quayside.plans.goods import classify_family, resolve_description
 from quayside.plans.operation_reports import GOODS_TABLES, TIMES_INPUTS, operation_times
 from quayside.sources.sinks import write_bundle
 from quayside.sources.tables import read_table, read_tables
-from quayside.workspace import materialize, new_folder
+from quayside.workspace import new_folder, stage_table
 
 log = logging.getLogger(__name__)
 
@@ -69,7 +69,7 @@ def mean_days(metric: str) -> Column:
 
 def volumes(df: DataFrame, *by: str) -> DataFrame:
     """``reference_count`` per group. Rows with a null in the group's columns count nowhere."""
-    return df.dropna(subset=list(by)).groupBy(*by).agg(reference_count().alias("reference_count"))
+    return filter_present(df, *by).groupBy(*by).agg(reference_count().alias("reference_count"))
 
 
 def sla_status(facts: DataFrame, by_target: bool = False) -> Column:
@@ -95,7 +95,9 @@ def volume_by_port(facts: DataFrame, ports: Mapping[str, str] = PORTS) -> DataFr
     return top_k(every_port, ["span"], "reference_count", "port", len(ports))
 
 
-def volume_pivot(facts: DataFrame, by: Sequence[str], member: Column, members: Iterable[str], **means: str) -> DataFrame:
+def volume_pivot(
+    facts: DataFrame, by: Sequence[str], member: Column, members: Iterable[str], **means: str
+) -> DataFrame:
     """Per group, a ``<member>_count`` of shipments for each member, and a column for each mean.
 
     ``means`` maps a column suffix to the day count that it averages. An empty count is 0, and an
@@ -186,7 +188,7 @@ def kpi_tables(facts: DataFrame) -> dict[str, DataFrame]:
 
 def write_kpi_pack(facts: DataFrame, output: str) -> DataFrame:
     """Write every KPI table, the port ranking and the delay crosstab; returns the KPI rows."""
-    facts = materialize(facts)
+    facts = stage_table(facts, "kpi-facts")
     if facts.isEmpty():
         log.warning("the chosen months hold no operations, so the tables in %s are empty", output)
     kpis = kpi_tables(facts)
@@ -214,7 +216,7 @@ def _read_paid(spark: SparkSession, data_dir: str) -> DataFrame:
 def _read_delayed_goods(spark: SparkSession, data_dir: str) -> DataFrame:
     delayed = clearance.with_status(_read_paid(spark, data_dir)).where(F.col("status") == customs.DELAYED)
     entries = read_table(spark, data_dir, "entry_references")
-    return resolve_description(delayed.dropna(subset=["branch", "reference"]), entries)
+    return resolve_description(filter_present(delayed, "branch", "reference"), entries)
 
 
 def kpi_pack(
@@ -257,7 +259,7 @@ def entity_month_pivot(
 def top_families(spark: SparkSession, data_dir: str, *, limit: int = 5) -> DataFrame:
     """The product families that each client shipped most often in each two-month span."""
     entries, rules = read_tables(spark, data_dir, "entry_references", "label_rules")
-    paid = _read_paid(spark, data_dir).dropna(subset=["client", "reference"])
+    paid = filter_present(_read_paid(spark, data_dir), "client", "reference")
     counts = volumes(classify_family(resolve_description(paid, entries), rules), "client", "span", "family")
     ranked = top_k(counts, ["client", "span"], "reference_count", "family", limit)
     return ranked.select("client", "span", "rank_no", "family", "reference_count")

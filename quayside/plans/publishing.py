@@ -13,7 +13,6 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from quayside.functions.customs import total_taxes
 from quayside.functions.dates import period_label, period_of, span_of
@@ -22,7 +21,7 @@ from quayside.functions.money import or_zero, sum_money
 from quayside.operators.filters import ClientScope, DateRange
 from quayside.plans.clearance import paid_operations
 from quayside.plans.layout import container_lists, customs_layout, write_layout_bundle
-from quayside.sources.tables import empty_table, read_table, read_tables
+from quayside.sources.tables import literal_table, read_table, read_tables
 from quayside.sources.versions import VersionedTable
 from quayside.workspace import materialize
 
@@ -59,13 +58,12 @@ class PublishLog:
 
     def record(self, *entries: LogEntry) -> None:
         """Append the entries of one run, each about another period."""
-        rows = (F.struct(*map(F.lit, astuple(entry))).cast(StructType.fromDDL(LOG_COLUMNS)) for entry in entries)
-        self._table.commit(self._spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*rows))))
+        self._table.commit(literal_table(self._spark, LOG_COLUMNS, map(astuple, entries)))
 
     def entries(self) -> DataFrame:
         """All entries, with the ``run_no`` that made them, counted from 1."""
         if not self._table.versions():
-            return empty_table(self._spark, StructType.fromDDL(f"{LOG_COLUMNS}, run_no int"))
+            return literal_table(self._spark, f"{LOG_COLUMNS}, run_no int")
         return self._table.history().withColumn("run_no", F.col("version") + 1).drop("version")
 
     def sent_periods(self) -> set[str]:

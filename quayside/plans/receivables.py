@@ -15,7 +15,7 @@ from quayside.functions.keys import folded_key
 from quayside.functions.money import MONEY_TOTAL, or_zero, sum_money, whole_percent
 from quayside.functions.text import folded
 from quayside.operators.columns import project_layout
-from quayside.operators.filters import ClientScope, filter_client_scope
+from quayside.operators.filters import ClientScope, filter_client_scope, filter_present
 from quayside.operators.joins import lookup
 from quayside.operators.ordering import RunningSum, over_groups, sort_key
 from quayside.operators.rules import RULE_FIELDS, with_labels
@@ -175,12 +175,12 @@ def unbilled_deliveries(spark: SparkSession, data_dir: str, *, as_of: date = CUT
             (F.count_if(F.col("received_on") <= as_of) > 0).alias("at_billing"),
             F.count_if(F.col("invoiced_on") <= as_of).alias("invoices"),
         )
-        .dropna(subset=["reference", "delivered_on"])
     )
     billed = receivables.where(is_issued() & (parse_date("invoice_date") <= as_of)).select(reference).distinct()
     waiting_days = business_days(F.date_add(delivered_on, 1), F.lit(as_of))
     return (
-        shipments.where(F.col("invoices") == 0)
+        filter_present(shipments, "reference", "delivered_on")
+        .where(F.col("invoices") == 0)
         .join(billed, "reference", "left_anti")
         .select("reference", "client", delivered_on, waiting_days.alias("waiting_days"), "at_billing")
     )

@@ -19,7 +19,7 @@ from quayside.operators.dedup import keep_first, keep_latest, propagate_in_group
 from quayside.operators.joins import lookup, lookup_many
 from quayside.operators.substrings import substring_join
 from quayside.plans import documents
-from quayside.plans.ledger import LEDGER_COLUMNS, LEDGER_ORDER, ledger_from_tables
+from quayside.plans.ledger import LEDGER_ORDER, ledger_from_tables
 from quayside.session import concurrently
 from quayside.sources.sinks import read_report, write_report
 from quayside.sources.tables import scan_optional
@@ -27,9 +27,9 @@ from quayside.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
-UNIFIED_COLUMNS = (*LEDGER_COLUMNS, "portal_id")
 UNIFIED_ORDER = (*LEDGER_ORDER, "portal_id")
-REPAIRED_COLUMNS = (*UNIFIED_COLUMNS, "flagged", "archive_name", "member_name", "repaired")
+# The ledger columns that unifying and repairing look at. Any others are passed through.
+RECONCILED_COLUMNS = ("period", *LEDGER_ORDER, "declaration_no", "uuid", "total", "paid_on", *documents.PORTAL_TEXTS)
 # What all lines of one declaration have in common.
 DECLARATION_FACTS = ("paid_on", "goods")
 
@@ -66,8 +66,7 @@ def unify(ledger: DataFrame, portal: DataFrame, declarations: DataFrame) -> Data
     """Overlay the portal, fill from declarations, then make each declaration's lines agree."""
     filled = materialize(fill_from_documents(overlay_by_amount(ledger, portal), declarations))
     keyed = filled.withColumn("declaration", F.trim(blank_to_null("declaration_no")))
-    agreed = propagate_in_group(keyed, ["period", "declaration"], DECLARATION_FACTS, UNIFIED_ORDER)
-    return agreed.select(*UNIFIED_COLUMNS)
+    return propagate_in_group(keyed, ["period", "declaration"], DECLARATION_FACTS, UNIFIED_ORDER).drop("declaration")
 
 
 def is_documented() -> Column:
@@ -118,23 +117,23 @@ def repair_from_archives(unified: DataFrame, bills: DataFrame) -> DataFrame:
         }
     )
     complete = lines.where("not flagged").withColumn("repaired", F.lit(False))
-    return union_drifting([repaired.select(*REPAIRED_COLUMNS), complete])
+    return union_drifting([repaired.select(*lines.columns, "archive_name", "member_name", "repaired"), complete])
 
 
 def _first_mentions(searches: DataFrame, bills: DataFrame) -> DataFrame:
     """For each distinct ``clues``, the first bill whose name contains one of them."""
-    needles = searches.select("clues", "clues.*").unpivot("clues", None, "kind", "needle")
-    needles = needles.dropna(subset="needle").withColumn("exact_case", F.col("kind") == "invoice_no")
+    listed = searches.select("clues", "clues.*").unpivot("clues", None, "kind", "clue")
+    wanted = listed.where(F.isnotnull("clue")).withColumn("exact_case", F.col("kind") == "invoice_no")
+    needles = wanted.select("clue", "exact_case", F.upper("clue").alias("needle")).distinct()
     member = ["archive_name", "member_no"]
-    names = bills.select(*member, "member_name", F.explode(F.lit([True, False])).alias("exact_case")).withColumn(
-        "member_name", F.when(F.col("exact_case"), F.col("member_name")).otherwise(F.upper("member_name"))
-    )
-    first_per_needle = (
-        substring_join(names, "member_name", needles.select("needle").distinct(), "needle")
-        .groupBy("needle", "exact_case")
+    names = bills.select(*member, "member_name", F.upper("member_name").alias("upper_name"))
+    first_per_clue = (
+        substring_join(names, "upper_name", needles, "needle")
+        .where(~F.col("exact_case") | F.contains("member_name", "clue"))
+        .groupBy("clue", "exact_case")
         .agg(F.min(F.struct(*member)).alias("member"))
     )
-    mentions = lookup(needles, first_per_needle, ["needle", "exact_case"], "inner")
+    mentions = lookup(wanted, first_per_clue, ["clue", "exact_case"], "inner")
     first = mentions.groupBy("clues").agg(F.min("member").alias("member")).select("clues", "member.*")
     contents = bills.select(*member, "member_name", F.struct("vendor", "pay_date", "goods").alias("bill"))
     return lookup(first, contents, member, "inner")
@@ -187,7 +186,7 @@ def repaired_ledger(
 def ledger_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines of each month still have gaps after extraction, unification and repair."""
     base, bills = concurrently(
-        partial(materialize, ledger_from_tables(spark, data_dir)),
+        partial(materialize, ledger_from_tables(spark, data_dir).select(*RECONCILED_COLUMNS)),
         partial(documents.archive_invoice_fields, spark, data_dir),
     )
     unified = _unify_with_downloads(spark, data_dir, base)

@@ -15,7 +15,7 @@ from quayside.functions.text import ColumnOrName, contains_any, empty_to_null, f
 from quayside.operators.columns import union_drifting
 from quayside.operators.components import connected_components
 from quayside.operators.edit_distance import single_edit_links
-from quayside.operators.filters import drop_matching, filter_excluding
+from quayside.operators.filters import drop_matching, filter_excluding, filter_present
 from quayside.operators.joins import lookup
 from quayside.operators.ordering import top_k
 from quayside.plans.clearance import with_target_status
@@ -105,9 +105,9 @@ def top_vendors_by_client(spark: SparkSession, data_dir: str, *, limit: int = 5)
         "total",
     )
     by = ["client", "expense_year"]
+    charged = lookup(bills, invoice_clients(operations), ["invoice"], "inner")
     spend = (
-        lookup(bills, invoice_clients(operations), ["invoice"], "inner")
-        .dropna(subset=[*by, "vendor"])
+        filter_present(charged, *by, "vendor")
         .groupBy(*by, "vendor")
         .agg(F.count("*").alias("payment_count"), sum_money("total").alias("spend"))
     )

@@ -15,6 +15,7 @@ from quayside.functions.text import all_of, folded
 from quayside.operators.columns import distinct_names
 from quayside.operators.components import connected_components
 from quayside.operators.dedup import duplicate_report, keep_latest
+from quayside.operators.filters import filter_present
 from quayside.operators.joins import lookup
 from quayside.operators.ordering import Next, Previous, RowNumber, over_groups
 from quayside.plans import tracking_sheets as sheets
@@ -123,7 +124,8 @@ def consolidate_snapshots(rows: DataFrame, output: str, files: Sequence[str] = (
     keyed = with_row_key(records, keys)
     order = [sheets.precedence(files), "file_name", "row_no"]
     latest = materialize(keep_latest(keyed, SHIPMENT_ID, order, copies=F.count("*")))
-    duplicates = lookup(keyed, latest.where(F.col("copies") > 1).select(*SHIPMENT_ID), SHIPMENT_ID, "left_semi")
+    repeated = latest.where(F.col("copies") > 1).select(*SHIPMENT_ID)
+    duplicates = materialize(lookup(keyed, repeated, SHIPMENT_ID, "left_semi"))
 
     def per_sheet(folder: str, table: DataFrame) -> dict[str, DataFrame]:
         return {
@@ -254,7 +256,7 @@ def tracking_eta_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct("modified_at", *RECORD_ID).alias("made"),
     )
     promised = (
-        promises.dropna()
+        filter_present(promises, "reference", "eta")
         .groupBy("reference")
         .agg(
             F.min_by("eta", "made").alias("first_eta"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside.errors import MissingInputError
 from quayside.functions.text import all_of, empty_to_null, single_spaced
-from quayside.operators.columns import union_drifting
+from quayside.operators.columns import union_drifting, with_costly_column
 from quayside.operators.joins import lookup
 from quayside.operators.ordering import RowNumber, over_groups
 from quayside.sources.downloads import scan_sheets, scan_workbooks
@@ -90,17 +90,22 @@ def sheet_headers(rows: DataFrame, files: Sequence[str] = ()) -> DataFrame:
     cleaned = F.transform("cells", lambda cell: empty_to_null(single_spaced(cell)))
     first_uses = F.transform("names", lambda name, place: F.when(F.array_position("names", name) == place + 1, name))
     headers = _tracked(rows, files).where(F.col("row_no") == HEADER_ROW).withColumn("names", cleaned)
-    return headers.select(*SHEET_ID, "modified_at", first_uses.alias("names"))
+    return with_costly_column(headers, "names", first_uses).select(*SHEET_ID, "modified_at", "names")
 
 
-def sheet_records(rows: DataFrame, files: Sequence[str] = (), min_values: int = MIN_VALUES) -> DataFrame:
-    """The data rows of the tracking sheets, with their non-empty ``values`` by column name."""
-    body = _tracked(rows, files).where(F.col("row_no") > HEADER_ROW)
-    named = lookup(body, sheet_headers(rows, files).drop("modified_at"), SHEET_ID, "inner")
+def sheet_records(
+    rows: DataFrame, files: Sequence[str] = (), min_values: int = MIN_VALUES, headers: DataFrame | None = None
+) -> DataFrame:
+    """The data rows of the tracking sheets, with their non-empty ``values`` by column name.
+
+    ``headers`` may be a selection of ``sheet_headers``; columns added to it reach the records.
+    """
+    headers = sheet_headers(rows, files) if headers is None else headers
+    body = _tracked(rows, files).where(F.col("row_no") > HEADER_ROW).select(*RECORD_ID, "modified_at", "cells")
+    named = lookup(body, headers.drop("modified_at"), SHEET_ID, "inner")
     filled = F.filter(F.arrays_zip("names", "cells"), lambda cell: cell["names"].isNotNull() & (cell["cells"] != ""))
-    return named.where(F.size(filled) >= min_values).select(
-        *RECORD_ID, "modified_at", F.map_from_entries(filled).alias("values")
-    )
+    records = with_costly_column(named, "values", F.map_from_entries(filled))
+    return records.where(F.size("values") >= min_values).drop("names", "cells")
 
 
 def value_of(name: str | Column) -> Column:
@@ -168,7 +173,7 @@ def standardize(
     """
     resolved = sheet_headers(rows).withColumns({name: _heading_for(choices) for name, choices in synonyms.items()})
     usable = all_of(map(F.isnotnull, required))
-    records = lookup(sheet_records(rows), resolved.where(usable).select(*SHEET_ID, *synonyms), SHEET_ID, "inner")
+    records = sheet_records(rows, headers=resolved.where(usable))
     values = {name: F.when(F.isnull(name), defaults.get(name)).otherwise(value_of(F.col(name))) for name in synonyms}
     rejected = resolved.where(~usable).select(*SHEET_ID, F.array_compact("names").alias("columns"))
     return records.withColumns(values).select(*RECORD_ID, *synonyms), rejected

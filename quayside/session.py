@@ -24,8 +24,15 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A report has a folder per month. Ten years of them are listed faster without a job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
-    "spark.sql.session.timeZone": "UTC",
+    # Streaming state outgrows memory, as late rows are never dropped.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Keep checkpoints small, and let Spark discard those that nothing refers to any more.
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -57,7 +64,7 @@ def concurrently(*actions: Callable[[], Result]) -> list[Result]:
     """
     if len(actions) <= 1:
         return [action() for action in actions]
-    inherit = inheritable_thread_target(SparkSession.active())
+    spark = SparkSession.active()
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inherit(action)) for action in actions]
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -34,7 +34,8 @@ def scan_workbooks(spark: SparkSession, folder: str, decoder: Decoder = xlsx.wor
     """Read every sheet of a folder's ``.xlsx`` files into the shape of ``tracking_rows``."""
     files = scan_folder(spark, folder, "*.xlsx")
     workbooks = files.withColumnRenamed("stored_name", "file_name")
-    rows, skipped = _split_errors(decoders.decode_files(workbooks, decoder, f"sheet string, {ROW_COLUMNS}"), "file_name")
+    decoded = decoders.decode_files(workbooks, decoder, f"sheet string, {ROW_COLUMNS}")
+    rows, skipped = _split_errors(decoded, "file_name")
     empty = empty_files(files).select("stored_name", F.lit(EMPTY_FILE))
     return Scan(rows.select(*SCHEMAS["tracking_rows"].names), skipped.union(empty))
 

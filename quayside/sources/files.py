@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from quayside.errors import MissingInputError
 from quayside.functions.text import ColumnOrName
 
+HIDDEN_PREFIXES = (".", "_")
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
@@ -39,6 +41,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def any_data_file(spark: SparkSession, path: str) -> str | None:
+    """The name of one entry of a folder, markers aside, without fetching all the others."""
+    filesystem, location = _locate(spark, path)
+    if filesystem.exists(location):
+        files = filesystem.listStatusIterator(location)
+        while files.hasNext():
+            if not (name := files.next().getPath().getName()).startswith(HIDDEN_PREFIXES):
+                return name
+    return None
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, which either appears whole or not at all."""
     filesystem, location = _locate(spark, path)
@@ -46,9 +59,9 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def escape_name(name: str) -> str:
-    """A name that is safe as a file name. Spark would overlook one that starts with ``.`` or ``_``."""
+    """A name that is safe as a file name, and that Spark does not take for a hidden one."""
     escaped = quote(name, safe=" &(),")
-    return f"%{ord(escaped[0]):02X}{escaped[1:]}" if escaped.startswith((".", "_")) else escaped
+    return f"%{ord(escaped[0]):02X}{escaped[1:]}" if escaped.startswith(HIDDEN_PREFIXES) else escaped
 
 
 def unescape_name(name: ColumnOrName) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quayside.operators.columns import quoted
 from quayside.operators.ordering import sort_report
 from quayside.session import concurrently
-from quayside.sources.files import exists, list_names, require_path
+from quayside.sources.files import any_data_file, exists, list_names, require_path
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +35,7 @@ LOGGED_FINDINGS = 10
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write one unpartitioned Parquet table."""
-    df.write.parquet(path, mode="overwrite")
+    _save(df, path)
     return _read_back(df, path)
 
 
@@ -53,21 +53,18 @@ def write_report(
     empty, so that rows of an earlier run do not linger. With ``sort_by``, a period's files hold
     its rows in that order when taken by name. Either way a large period spans many tasks.
     """
-    spark = df.sparkSession
-    before = {period: list_names(spark, _period_folder(path, period)) for period in stored_periods(spark, path)}
+    spark, folder_of = df.sparkSession, partial(_period_folder, path)
+    # A period that this run replaces loses the file noted here.
+    witnesses = {period: any_data_file(spark, folder_of(period)) for period in stored_periods(spark, path)}
     arranged = sort_report(df, ["period", *sort_by], nulls_first) if sort_by else df.hint("rebalance", "period")
     arranged.write.save(path, mode="overwrite", partitionBy="period", partitionOverwriteMode="dynamic", **file_format)
 
-    untouched = {period for period, names in before.items() if list_names(spark, _period_folder(path, period)) == names}
+    untouched = {period for period, name in witnesses.items() if exists(spark, f"{folder_of(period)}/{name}")}
     written = set(stored_periods(spark, path)) - untouched
-    emptied = set(periods) - written
-    if not (written or emptied or untouched):
-        emptied = {PLACEHOLDER}
-    no_rows = df.drop("period").limit(0)
-    folders = (_period_folder(path, period) for period in emptied)
-    concurrently(*(partial(no_rows.write.save, folder, mode="overwrite", **file_format) for folder in folders))
-    stored = _read_back(df, path, file_format)
-    return stored.where(F.col("period").isin(*written)) if untouched else stored
+    own = written.union(periods) or {PLACEHOLDER}
+    write_empty = partial(_save, df.drop("period").limit(0), file_format=file_format)
+    concurrently(*(partial(write_empty, folder_of(period)) for period in own - written))
+    return _read_back(df, path, file_format, map(folder_of, own))
 
 
 def periods_in(df: DataFrame) -> list[str]:
@@ -82,9 +79,12 @@ def stored_periods(spark: SparkSession, path: str) -> list[str]:
 
 
 def read_report(spark: SparkSession, path: str, what: str, periods: Sequence[str] | None = None) -> DataFrame:
-    """Read a stored table, or only some of its periods. Stops if the table is absent."""
-    report = spark.read.parquet(require_path(spark, path, what))
-    return report if periods is None else report.where(F.col("period").isin(*periods))
+    """Read a table stored by period, or only some of its periods. Stops if the table is absent."""
+    require_path(spark, path, what)
+    folders = [_period_folder(path, period) for period in stored_periods(spark, path) if period in (periods or ())]
+    report = spark.read.option("basePath", path).parquet(*(folders or [path]))
+    report = report.select("period", *map(quoted, report.drop("period").columns))
+    return report if periods is None or folders else report.limit(0)
 
 
 def write_split(df: DataFrame, path: str, by: str, sort_by: Sequence[str]) -> DataFrame:
@@ -127,6 +127,13 @@ def _period_folder(path: str, period: str) -> str:
     return f"{path}/period={period}"
 
 
-def _read_back(df: DataFrame, path: str, file_format: Mapping[str, str] = PARQUET) -> DataFrame:
-    stored = df.sparkSession.read.load(path, schema=df.schema, **file_format)
+def _save(df: DataFrame, path: str, file_format: Mapping[str, str] = PARQUET) -> None:
+    df.write.save(path, mode="overwrite", **file_format)
+
+
+def _read_back(
+    df: DataFrame, path: str, file_format: Mapping[str, str] = PARQUET, folders: Iterable[str] = ()
+) -> DataFrame:
+    """What was written from ``df``, in its column order: the whole table, or just ``folders``."""
+    stored = df.sparkSession.read.load(sorted(folders) or path, schema=df.schema, basePath=path, **file_format)
     return stored if stored.columns == df.columns else stored.select(*map(quoted, df.columns))

@@ -9,13 +9,14 @@ import logging
 from collections.abc import Iterable
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from quayside.operators.columns import normalize_headers, require_columns
 from quayside.session import concurrently
-from quayside.sources.files import is_file_under, list_names, require_path
+from quayside.sources.files import any_data_file, is_file_under, require_path
 
 log = logging.getLogger(__name__)
 
@@ -110,12 +111,14 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def scan_optional(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table that a job can do without. If it is absent, it is empty."""
-    if any(not entry.startswith((".", "_")) for entry in list_names(spark, table_path(data_dir, name))):
+    if any_data_file(spark, table_path(data_dir, name)):
         return read_table(spark, data_dir, name)
     log.warning("no %s in %s; going on without them", name, data_dir)
-    return empty_table(spark, SCHEMAS[name])
+    return literal_table(spark, SCHEMAS[name])
 
 
-def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    """A table without rows, in a form that lets the optimizer drop the joins it takes part in."""
-    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+def literal_table(spark: SparkSession, schema: T.StructType | str, rows: Iterable[tuple] = ()) -> DataFrame:
+    """A few given rows, or none. They go over as Arrow, so the optimizer knows how few they are."""
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)

@@ -24,6 +24,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The built-in number formats that show a date.
 DATE_FORMAT_IDS = {"14", "15", "16", "17", "22"}
+# Larger numbers would fall after the year 9999, whatever their format says.
+MAX_DAY_NUMBER = 2_957_000
 
 
 def workbook_rows(content: bytes) -> Iterator[dict]:
@@ -55,8 +57,8 @@ class _Workbook:
             if attribute.endswith("}id")
         }
         self._texts = [_text(item) for item in part("xl/sharedStrings.xml")]
-        custom = styles.iterfind("{*}numFmts/{*}numFmt")
-        date_formats = DATE_FORMAT_IDS | {item.get("numFmtId") for item in custom if _shows_date(item.get("formatCode"))}
+        custom = {item.get("numFmtId"): item.get("formatCode") for item in styles.iterfind("{*}numFmts/{*}numFmt")}
+        date_formats = DATE_FORMAT_IDS | {number for number, code in custom.items() if _shows_date(code)}
         cell_styles = enumerate(styles.iterfind("{*}cellXfs/{*}xf"))
         self._date_styles = {str(place) for place, style in cell_styles if style.get("numFmtId") in date_formats}
         from_1904 = any(item.get("date1904") in ("1", "true") for item in book.iterfind("{*}workbookPr"))
@@ -80,7 +82,7 @@ class _Workbook:
             return None
         if kind == "s":
             return self._texts[int(value)]
-        if kind == "n" and cell.get("s") in self._date_styles and 0 <= float(value) < (datetime.max - self._day_zero).days:
+        if kind == "n" and cell.get("s") in self._date_styles and 0 <= float(value) < MAX_DAY_NUMBER:
             moment = self._day_zero + timedelta(seconds=round(float(value) * 86_400))
             return moment.isoformat(" ").removesuffix(" 00:00:00")
         return value

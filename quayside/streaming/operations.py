@@ -19,7 +19,7 @@ from quayside.plans.kpis import reference_count
 from quayside.plans.publishing import PublishLog
 from quayside.session import concurrently
 from quayside.sources.sinks import periods_in, read_report, write_report
-from quayside.sources.tables import SCHEMAS, empty_table
+from quayside.sources.tables import SCHEMAS, literal_table
 from quayside.sources.versions import VersionedTable
 from quayside.streaming.runtime import commit_to, start
 
@@ -62,7 +62,7 @@ def read_period_reports(spark: SparkSession, output: str) -> DataFrame:
     """Duty totals per month and funding tier: those published, and those of the rows held aside."""
     held = VersionedTable(spark, f"{output}/{HELD}_rows")
     if not held.versions():
-        return _duty_totals(_duty_rows(empty_table(spark, SCHEMAS["operations"])), HELD)
+        return _duty_totals(_duty_rows(literal_table(spark, SCHEMAS["operations"])), HELD)
     return union_drifting([_duty_totals(held.history(), HELD), read_report(spark, f"{output}/report", "duty report")])
 
 

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.functions.dates import calendar_days, parse_date, period_of
 from quayside.functions.keys import folded_key, invoice_key, known_key, stripped_key
 from quayside.functions.money import or_zero, sum_money
+from quayside.operators.filters import filter_present
 from quayside.operators.joins import lookup
 from quayside.plans.documents import clean_portal
 from quayside.plans.spend import invoice_clients
@@ -90,17 +91,22 @@ def start_portal_matches(
     thus only ever shuffled by invoice and amount together, which spreads out a standing account.
     """
     links = operations.select(stripped_key("reference").alias("reference"), invoice_key().alias("invoice"))
-    invoices = stage_table(links.dropna().distinct(), "shipment-invoices")
+    invoices = stage_table(filter_present(links, "reference", "invoice").distinct(), "shipment-invoices")
     delay = f"{int((disorder + CLOCK_SLACK).total_seconds())} seconds"
-    paid = payments.select(
+    paid = filter_present(payments, folded_key("invoice_key")).select(
         "payment_id",
         folded_key("invoice_key").alias("paid_invoice"),
         or_zero("total").alias("paid_amount"),
         "recorded_at",
         F.col("recorded_at").cast("timestamp").alias("paid_time"),
     ).withWatermark("paid_time", delay)
-    listed = clean_portal(portal, "fetched_at").withColumn("listed_time", F.col("fetched_at").cast("timestamp"))
-    listed = lookup(listed.withWatermark("listed_time", delay), invoices, ["reference"], "inner")
+    bills = (
+        clean_portal(portal, "fetched_at")
+        .where("accepted")
+        .withColumn("listed_time", F.col("fetched_at").cast("timestamp"))
+        .withWatermark("listed_time", delay)
+    )
+    listed = lookup(bills, invoices, ["reference"], "inner")
 
     same_bill = (F.col("paid_invoice") == F.col("invoice")) & (F.col("paid_amount") == F.col("amount"))
     in_time = _within("listed_time", "paid_time", window + CLOCK_SLACK) & _within("fetched_at", "recorded_at", window)

@@ -24,10 +24,33 @@ DATE_TEXTS = [
 ]
 TIMES = ["2024-12-31 23:59:59.999999", "2025-01-01", "2025-04-01", "2025-04-01 00:00:00.000001", "2026-07-01"]
 AMOUNTS = [None, None, "0", "0.01", "-0.05", "100", "100", "24999", "24999.50", "25000", "99999999999.99"]
-REFERENCES = [*NOTHING, "LT25001", "lt25001", " LT25/001", "LT25002", "MNSI7", "mnsi7\t", " MNSI8", "ALT9", "AC25/1", "/"]
+REFERENCES = [
+    *NOTHING,
+    "LT25001",
+    "lt25001",
+    " LT25/001",
+    "LT25002",
+    "MNSI7",
+    "mnsi7\t",
+    " MNSI8",
+    "ALT9",
+    "AC25/1",
+    "/",
+]
 GOODS = [
     *TEXTS,
-    *["ÁCIDO 5%", "ácido 5% ", " ÁCIDO 5%", "ACIDO 5%", "Bomba roja", "BOMBA ROJA", "BOMBA ROJAS", "OMBA ROJ", "AB", "X"],
+    *[
+        "ÁCIDO 5%",
+        "ácido 5% ",
+        " ÁCIDO 5%",
+        "ACIDO 5%",
+        "Bomba roja",
+        "BOMBA ROJA",
+        "BOMBA ROJAS",
+        "OMBA ROJ",
+        "AB",
+        "X",
+    ],
 ]
 POOLS = {
     "branch": [None, " ", *["CORRESPONSALIAS"] * 4, " corresponsalias ", "CORRESPONSALIAS NORTE", "CIUDAD DE MÉXICO"]
@@ -58,7 +81,14 @@ POOLS = {
     "delay_party": [None, "CLIENTE", "AGENCIA", "cliente", "AUTORIDAD"],
     "vendor": [*NOTHING, "Tesoreria de la Federacion", "FLETES PEÑA", "fletes peña.", "FLETES PENA", "FLÉTES PEN"]
     + ["--", "A", "B"],
-    "concept": [None, "", *["MANIOBRAS"] * 4, " maniobras", "Impuestos al comercio exterior", "SERVICIOS CORRESPONSALES"],
+    "concept": [
+        None,
+        "",
+        *["MANIOBRAS"] * 4,
+        " maniobras",
+        "Impuestos al comercio exterior",
+        "SERVICIOS CORRESPONSALES",
+    ],
     "subtotal": [None, "0", "-5", "0.01", "0.03", *map(str, range(90, 110)), "5000"],
     "uuid": [*NOTHING, "ab-12", " AB-12 ", "CD-34", *[f"U{number}" for number in range(9)]],
     "status": [None, "FACTURADA", "FACTURADA", " facturada ", "PROFORMA", "CANCELADA"],
@@ -82,10 +112,33 @@ RULES = [
 HEADINGS = [None, "", "CONCAT", " CONCAT\n", "ID", "PEDIMENTO\nCOMPLETO", "REFERENCE\xa0/ TRAFICO", "MAWB", "HAWB / BL"]
 HEADINGS += ["ETA", "ESTATUS", "sucursal", "SUCURSAL", "Mercancia", "MERCANCÍA", "IMPUTABLE A", "a.b`c", "source_file"]
 CELLS = [None, "", " ", "k1", "\tK1 ", "K2", "K3", "a||b", "5/3/2025", "2025-03-09", 'x,"y"\r\nz']
-PAGES = [None, "", "PEDIMENTO:\xa025 240 5001094", " 12\nADUANA: 240 patente:7003", "ENTRADA:", "03/03/2025 PREPAGO: 01/01/2025"]
+PAGES = [
+    None,
+    "",
+    "PEDIMENTO:\xa025 240 5001094",
+    " 12\nADUANA: 240 patente:7003",
+    "ENTRADA:",
+    "03/03/2025 PREPAGO: 01/01/2025",
+]
 PAGES += ["FECHA DE PAGO: 09/03/2025", "IMPORTE PAGADO: $ 25,000.00", "1 30169301 00 USA", "Ácido 5%  \r\n2 30169302 1"]
-BILLS = ["", b"\xff\xfe", "PROVEEDOR:\n FLETES \nPAGO 31/02/2025", "proveedor:", "PAGO\n09/03/2025\n001 30104501 1\n Gasa\n"]
-MEMBER_NAMES = ["x/", "lt25002_a.PDF", "ab-12.pdf", "fx-77.pdf", "Fx-77 ñ.pdf", "A44100.pdf", "MNSI7.xml", "S/D.pdf", "U1.pdf"]
+BILLS = [
+    "",
+    b"\xff\xfe",
+    "PROVEEDOR:\n FLETES \nPAGO 31/02/2025",
+    "proveedor:",
+    "PAGO\n09/03/2025\n001 30104501 1\n Gasa\n",
+]
+MEMBER_NAMES = [
+    "x/",
+    "lt25002_a.PDF",
+    "ab-12.pdf",
+    "fx-77.pdf",
+    "Fx-77 ñ.pdf",
+    "A44100.pdf",
+    "MNSI7.xml",
+    "S/D.pdf",
+    "U1.pdf",
+]
 
 
 def write_awkward_tables(folder: Path, seed: int = 7) -> str:
@@ -133,11 +186,25 @@ def _tracking_rows(chance: random.Random):
         for name in chance.sample(["Track and Trace", "T&T No Productivo", "Notas"], 2):
             for row_no in sorted(chance.sample(range(14), chance.choice([2, 13, 13, 14]))):
                 cells = chance.sample(HEADINGS, 12) if row_no == 1 else chance.choices(CELLS, k=chance.randrange(15))
-                yield {"file_name": file_name, "modified_at": modified_at, "sheet": name, "row_no": row_no, "cells": cells}
+                yield {
+                    "file_name": file_name,
+                    "modified_at": modified_at,
+                    "sheet": name,
+                    "row_no": row_no,
+                    "cells": cells,
+                }
 
 
 def _pages(chance: random.Random):
-    names = ["LT25001.pdf", "LT25001 [2].pdf", "lt25002.PDF", "copia.pdf.pdf", "_LT30+.pdf", "LT31.pdf.part", "MNSI7.pdf"]
+    names = [
+        "LT25001.pdf",
+        "LT25001 [2].pdf",
+        "lt25002.PDF",
+        "copia.pdf.pdf",
+        "_LT30+.pdf",
+        "LT31.pdf.part",
+        "MNSI7.pdf",
+    ]
     for file_name in names + [f"LT3{number}_a.pdf" for number in range(2, 7)]:
         for page_no in chance.sample(range(1, 13), chance.randrange(1, 12)):
             yield {"file_name": file_name, "page_no": page_no, "text": chance.choice(PAGES)}

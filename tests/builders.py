@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from quayside.sources.tables import SCHEMAS, table_path
+from quayside.sources.tables import SCHEMAS, literal_table, table_path
 
 # Dates, times and amounts may be written as text.
 FROM_TEXT = {T.DateType: date.fromisoformat, T.TimestampNTZType: datetime.fromisoformat, T.DecimalType: Decimal}
@@ -71,14 +71,16 @@ def workbook_bytes(sheets: Mapping[str, str], shared_texts: Iterable[str] = ())
     spaces = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" xmlns:r="urn:relationships"'
     listed = "".join(f'<sheet name="{name}" r:id="r{place}"/>' for place, name in enumerate(sheets))
     links = "".join(f'<Relationship Id="r{place}" Target="worksheets/{place}.xml"/>' for place in range(len(sheets)))
-    formats = '<numFmt numFmtId="164" formatCode="dd/mm/yyyy"/><numFmt numFmtId="165" formatCode="[Red]0 &quot;d&quot;"/>'
-    styles = "".join(f'<xf numFmtId="{number}"/>' for number in (0, 14, 164, 165))
+    codes = {164: "dd/mm/yyyy", 165: "[Red]0 &quot;d&quot;"}
+    formats = "".join(f'<numFmt numFmtId="{number}" formatCode="{code}"/>' for number, code in codes.items())
+    cell_styles = "".join(f'<xf numFmtId="{number}"/>' for number in (0, 14, *codes))
+    styles = f"<numFmts>{formats}</numFmts><cellXfs>{cell_styles}</cellXfs>"
     texts = "".join(f"<si>{text}</si>" for text in shared_texts)
     return zip_bytes(
         {
             "xl/workbook.xml": f"<workbook {spaces}><sheets>{listed}</sheets></workbook>",
             "xl/_rels/workbook.xml.rels": f"<Relationships>{links}</Relationships>",
-            "xl/styles.xml": f"<styleSheet {spaces}><numFmts>{formats}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>",
+            "xl/styles.xml": f"<styleSheet {spaces}>{styles}</styleSheet>",
             "xl/sharedStrings.xml": f"<sst {spaces}>{texts}</sst>",
             **{
                 f"xl/worksheets/{place}.xml": f"<worksheet {spaces}><sheetData>{rows}</sheetData></worksheet>"
@@ -88,17 +90,10 @@ def workbook_bytes(sheets: Mapping[str, str], shared_texts: Iterable[str] = ())
     )
 
 
-def rows_of(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
-    """A table of any shape, handed over as Arrow so that no Python worker has to start."""
-    schema = T.StructType.fromDDL(columns)
-    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
-    return spark.createDataFrame(table, schema)
-
-
 def evaluate(spark: SparkSession, expression: Column, columns: str, inputs: Iterable) -> list:
     """The expression's value for each input, which is a tuple if there are several columns."""
     rows = [value if isinstance(value, tuple) else (value,) for value in inputs]
-    return [row[0] for row in rows_of(spark, columns, rows).select(expression).collect()]
+    return [row[0] for row in literal_table(spark, columns, rows).select(expression).collect()]
 
 
 def stored_rows(folder: str | Path) -> list[dict]:

@@ -13,7 +13,8 @@ from quayside.models.training import load_model
 from quayside.plans import activity, activity_sql, goods_upkeep, goods_upkeep_sql
 from quayside.plans.clearance_sql import OPERATION_STATUS
 from quayside.plans.terms_sql import OPERATION_FACTS
-from tests.builders import rows_of, stored_rows, write_tables
+from quayside.sources.tables import literal_table
+from tests.builders import stored_rows, write_tables
 from tests.comparison import assert_same_rows, run_sql
 
 DELIVERY_DAYS = "if(delivered_on - entered_on BETWEEN 0 AND 90, delivered_on - entered_on, NULL)"
@@ -40,7 +41,8 @@ def test_frequent_goods(spark, medium_tables):
     exact = {goods: rest for goods, *rest in run_sql(medium_tables, goods_upkeep_sql.INTAKE_GOODS_COUNTS)}
     total = sum(count for count, _ in exact.values())
     found = goods_upkeep.frequent_goods(spark, medium_tables).collect()
-    assert {row.goods for row in found} >= {goods for goods, (count, _) in exact.items() if count >= 0.005 * total} != set()
+    dominant = {goods for goods, (count, _) in exact.items() if count >= 0.005 * total}
+    assert dominant and dominant <= {row.goods for row in found}
     for row in found:
         count, in_catalog = exact[row.goods]
         assert count >= 0.004 * total and abs(row.count_estimate - count) <= 0.001 * total
@@ -55,7 +57,7 @@ def test_the_goods_classifier_is_right_about_held_out_descriptions(spark, medium
     accuracy = mean(row.predicted_class == row.actual_class for row in rows if row.split == "test")
     assert accuracy >= 0.88
     assert stored_rows(f"{output}/quality")[0]["accuracy"] == pytest.approx(accuracy)
-    unseen = rows_of(spark, "goods string", [("nuevamina 5 mg tabletas",)])
+    unseen = literal_table(spark, "goods string", [("nuevamina 5 mg tabletas",)])
     assert goods_class.suggest_classes(load_model(output), unseen).first().predicted_class == "PRODUCTIVO"
 
 

@@ -63,7 +63,17 @@ def test_keys_are_null_rather_than_empty(check):
 
 def test_date_texts(check):
     readable = ["05/03/2026", "5/3/2026", " 2026-03-05 10:00:00", "5/03/2026 whenever"]
-    unreadable = [None, "", "31/02/2026", "2026-3-5", "5/3/26", "2026-03-05T10:00", "0000-01-01", "\t5/3/2026", "٥/٣/٢٠٢٦"]
+    unreadable = [
+        None,
+        "",
+        "31/02/2026",
+        "2026-3-5",
+        "5/3/26",
+        "2026-03-05T10:00",
+        "0000-01-01",
+        "\t5/3/2026",
+        "٥/٣/٢٠٢٦",
+    ]
     check(dates.parse_date("t"), "t string", dict.fromkeys(readable, march(5)) | dict.fromkeys(unreadable))
 
 
@@ -95,7 +105,11 @@ def test_money_text(check, spark):
     amounts = {"$\xa01,234.50 ": "1234.50", None: "0", "nan": "0", "0.125": "0.12", "0.135": "0.14", "-.5": "-0.50"}
     amounts["0.125" + "0" * 40 + "1"] = "0.13"
     junk = ["S/D", "NaN", "1.2.3", "1e3", ".", "9999999999999999.995", "9" * 50]
-    check(money.parse_money("t"), "t string", {key: Decimal(value) for key, value in amounts.items()} | dict.fromkeys(junk))
+    check(
+        money.parse_money("t"),
+        "t string",
+        {key: Decimal(value) for key, value in amounts.items()} | dict.fromkeys(junk),
+    )
     with pytest.raises(SparkRuntimeException, match="not an amount: S/D"):
         evaluate(spark, money.parse_money("t", strict=True), "t string", ["1", "S/D"])
 
@@ -110,7 +124,11 @@ def test_division_takes_ties_to_even_and_only_true_ties(check):
 
 def test_paid_date_comes_from_one_set_of_books(check):
     own, partner = march(2), march(3)
-    cases = {(" corresponsalias", own, None): None, (None, own, partner): own, ("CORRESPONSALIAS NORTE", own, partner): own}
+    cases = {
+        (" corresponsalias", own, None): None,
+        (None, own, partner): own,
+        ("CORRESPONSALIAS NORTE", own, partner): own,
+    }
     check(customs.effective_pay_date(), "branch string, pay_date date, partner_pay_date date", cases)
 
 
@@ -126,7 +144,13 @@ def test_branch_type(check):
 
 
 def test_funding_tier_has_gaps(check):
-    tiers = {"0.99": "SIN CLASIFICAR", "1": "FINANCIADO", "24999": "FINANCIADO", "24999.50": "SIN CLASIFICAR", "25000": "PECE"}
+    tiers = {
+        "0.99": "SIN CLASIFICAR",
+        "1": "FINANCIADO",
+        "24999": "FINANCIADO",
+        "24999.50": "SIN CLASIFICAR",
+        "25000": "PECE",
+    }
     check(customs.funding_tier(), "taxes decimal(28,2)", {Decimal(taxes): tier for taxes, tier in tiers.items()})
 
 
@@ -179,7 +203,11 @@ def test_declaration_fields(check):
 
 def test_bill_fields(check):
     cases = {
-        "Proveedor:\n Fletes SA\nPAGO 04/03/2026\n001 12345678 10\nGasa\n002 12345678 1\nEnd": ("Fletes SA", "04/03/2026", "Gasa"),
+        "Proveedor:\n Fletes SA\nPAGO 04/03/2026\n001 12345678 10\nGasa\n002 12345678 1\nEnd": (
+            "Fletes SA",
+            "04/03/2026",
+            "Gasa",
+        ),
         "PAGO: 04/03/2026 PROVEEDOR:": ("", None, None),
         None: (None, None, None),
     }

@@ -8,8 +8,9 @@ import pytest
 
 from quayside.plans import incremental
 from quayside.plans.tracking_sheets import as_fields, sheet_records
+from quayside.sources.tables import literal_table
 from quayside.sources.versions import VersionedTable
-from tests.builders import frame, rows_of, sheet
+from tests.builders import frame, sheet, write_tables
 from tests.comparison import assert_same_rows
 
 
@@ -39,7 +40,9 @@ def test_a_merge_takes_newer_records_and_new_columns_but_never_older_records(spa
         return sheet_records(frame(spark, "tracking_rows", *rows))
 
     table = VersionedTable(spark, output)
-    incremental.merge_records(table, records(*sheet("b.xlsx", "2025-06-01", ["CONCAT", "ETA"], ["k1", "b"], ["k2", "b"])))
+    incremental.merge_records(
+        table, records(*sheet("b.xlsx", "2025-06-01", ["CONCAT", "ETA"], ["k1", "b"], ["k2", "b"]))
+    )
     found = records(
         *sheet("a.xlsx", "2024-06-01", ["CONCAT", "ETA", "X"], ["k1", "a"], [None, "a", "keyless"]),
         *sheet("c.xlsx", "2026-06-01", ["CONCAT", "NUEVA"], ["k2", "c"]),
@@ -58,9 +61,15 @@ def test_a_merge_takes_newer_records_and_new_columns_but_never_older_records(spa
 
 def test_a_reclassification_is_logged_once_even_if_it_dies_before_logging(spark, output):
     table, log = VersionedTable(spark, f"{output}/classes"), VersionedTable(spark, f"{output}/changes")
-    catalog = frame(spark, "goods_catalog", {"description": "GASA", "list_name": "B"}, {"description": "gasa", "list_name": "A"})
-    rules = frame(spark, "label_rules", {"rule_set": "new", "priority": 4, "field": "goods", "pattern": "g%", "label": "C"})
-    described = rows_of(spark, "operation_id bigint, goods string, operation_type string", [(1, "Gasa", None), (2, "x", None)])
+    catalog = frame(
+        spark, "goods_catalog", {"description": "GASA", "list_name": "B"}, {"description": "gasa", "list_name": "A"}
+    )
+    rules = frame(
+        spark, "label_rules", {"rule_set": "new", "priority": 4, "field": "goods", "pattern": "g%", "label": "C"}
+    )
+    described = literal_table(
+        spark, "operation_id bigint, goods string, operation_type string", [(1, "Gasa", None), (2, "x", None)]
+    )
     table.commit(incremental.single_class(described, catalog, rules, "old"))
 
     commit = VersionedTable.commit
@@ -75,3 +84,16 @@ def test_a_reclassification_is_logged_once_even_if_it_dies_before_logging(spark,
     assert incremental.reclassify(table, log, catalog, rules, "new").isEmpty()
     assert_same_rows(log.history(), [(1, "Gasa", "A", "C", 4, 1)])
     assert_same_rows(table.snapshot().select("operation_id", "goods_class"), [(1, "C"), (2, "SIN CLASIFICACION")])
+
+
+def test_new_extracts_are_added_to_what_is_stored(spark, tmp_path, output):
+    for number in (1, 2):
+        extract = write_tables(
+            tmp_path / str(number),
+            operations=[{"operation_id": number, "pay_date": "2026-01-05"}],
+            tracking_rows=sheet(f"{number}.xlsx", "2026-01-01", ["CONCAT", "ETA"], ["k", "lunes"]),
+        )
+        months = incremental.add_operations(spark, extract, output=f"{output}/operations")
+        tracked = incremental.add_tracking_files(spark, extract, output=f"{output}/tracking")
+        assert_same_rows(months, [("2026-01", number)])
+        assert_same_rows(tracked.select("file_name"), [(f"{number}.xlsx",)])

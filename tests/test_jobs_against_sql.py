@@ -27,7 +27,8 @@ def statement_of(name: str) -> str | None:
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
-STATEMENTS = {name: sql for name in JOBS if (sql := statement_of(name))} | {"archive_member_scan": "FROM archive_members"}
+STATEMENTS = {name: sql for name in JOBS if (sql := statement_of(name))}
+STATEMENTS["archive_member_scan"] = "FROM archive_members"
 
 
 @pytest.fixture(scope="module")
@@ -55,5 +56,7 @@ def test_only_estimates_models_and_stateful_jobs_lack_a_statement():
         "delay_risk_model",
         "delivery_days_model",
         "copy_database",
+        "add_operations",
+        "add_tracking_files",
         "publish_monthly_layout",
     }

@@ -17,7 +17,13 @@ from tests.comparison import assert_same_rows
 
 def billed(folio: int, reference: str | None, invoice_date: str = "5/3/2026") -> dict:
     invoice = {"invoice_series": "C", "invoice_folio": str(folio), "invoice_date": invoice_date, "fee_total": 50}
-    return {"branch": "CORRESPONSALIAS", "reference": reference, "declaration_no": str(folio), "client": "BRUNDEX SA", **invoice}
+    return {
+        "branch": "CORRESPONSALIAS",
+        "reference": reference,
+        "declaration_no": str(folio),
+        "client": "BRUNDEX SA",
+        **invoice,
+    }
 
 
 BOOKS = {
@@ -35,7 +41,10 @@ DOWNLOADS = {
     "declaration_pages": [{"file_name": "LT2_x.pdf", "page_no": 1, "text": "PAGO: 02/03/2026"}],
     "invoice_archives": [
         {"archive_name": "a.zip", "content": b"cut short"},
-        {"archive_name": "b.zip", "content": zip_bytes({"f-77.pdf": "PROVEEDOR: Wrong", "x F-77.pdf": "PROVEEDOR: Fletes"})},
+        {
+            "archive_name": "b.zip",
+            "content": zip_bytes({"f-77.pdf": "PROVEEDOR: Wrong", "x F-77.pdf": "PROVEEDOR: Fletes"}),
+        },
     ],
 }
 
@@ -89,19 +98,25 @@ def test_a_close_resumes_without_the_books_and_survives_a_damaged_period(spark,
 
 def test_a_close_goes_on_without_any_downloads(spark, tmp_path):
     books_only = write_tables(tmp_path, without=DOWNLOADS, **BOOKS)
-    assert_same_rows(close.monthly_expense_close(spark, books_only, periods=["2026-03"]), [("2026-03", 4, 4, 4, 0, 2, 207)])
+    assert_same_rows(
+        close.monthly_expense_close(spark, books_only, periods=["2026-03"]), [("2026-03", 4, 4, 4, 0, 2, 207)]
+    )
 
 
 def test_one_piece_can_be_fetched_alone(spark, data, output):
     ledger.ledger_split_by_reference(spark, data, output=output)
     for reference, operation_id in (("AC/3", 3), (None, 4)):
-        assert_same_rows(ledger.fetch_piece(spark, output, "2026-05", reference).select("operation_id"), [(operation_id,)])
+        assert_same_rows(
+            ledger.fetch_piece(spark, output, "2026-05", reference).select("operation_id"), [(operation_id,)]
+        )
 
 
 def test_the_export_follows_the_callers_layout(spark, data, output):
     with pytest.raises(MissingColumnsError, match="ledger lacks required columns: colour"):
         ledger.ledger_sorted_export(spark, data, layout=["total", "colour"])
-    ledger.ledger_sorted_export(spark, data, layout={"concept": "Descripción", "billed_on": "F. factura"}, output=output)
+    ledger.ledger_sorted_export(
+        spark, data, layout={"concept": "Descripción", "billed_on": "F. factura"}, output=output
+    )
     (file,) = Path(output, "period=2026-03").glob("*.csv")
     assert list(csv.reader(file.read_text(encoding="utf-8").splitlines()))[:3] == [
         ["line_no", "Descripción", "F. factura"],
@@ -114,7 +129,8 @@ def test_an_extract_is_named_by_its_months_and_replaced_by_a_rerun(spark, data,
     for periods in (["2026-05", "2026-01"], ["2026-01", "2026-05"]):
         ledger.scoped_ledger_extract(spark, data, periods=periods, output=output)
     assert subfolders(output) == ["ledger_2026_01_2026_05"]
-    assert sorted(row["chosen_month"] for row in stored_rows(f"{output}/ledger_2026_01_2026_05")) == [False] * 4 + [True] * 2
+    chosen = [row["chosen_month"] for row in stored_rows(f"{output}/ledger_2026_01_2026_05")]
+    assert sorted(chosen) == [False] * 4 + [True] * 2
 
 
 def test_the_declaration_table_reads_a_folder_and_is_not_written_without_documents(spark, tmp_path, output, caplog):

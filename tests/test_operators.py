@@ -25,7 +25,8 @@ from quayside.operators.quantiles import exact_quantiles
 from quayside.operators.rules import with_labels, with_matching_rules
 from quayside.operators.substrings import substring_join
 from quayside.session import MIN_SPLIT_ROWS_SETTING
-from tests.builders import frame, rows_of
+from quayside.sources.tables import literal_table
+from tests.builders import frame
 from tests.comparison import assert_same_rows
 
 SPLIT_AND_UNSPLIT = [pytest.param("3", id="split"), pytest.param("100000", id="unsplit")]
@@ -37,7 +38,7 @@ def random_texts(seed: int, count: int, alphabet: str, longest: int) -> list[str
 
 
 def one_column(spark, column: str, values):
-    return rows_of(spark, column, [(value,) for value in values])
+    return literal_table(spark, column, [(value,) for value in values])
 
 
 @cache
@@ -49,7 +50,7 @@ def edit_distance(left: str, right: str) -> int:
 
 
 def test_layouts_name_every_absent_column_or_skip_it(spark):
-    table = rows_of(spark, "`a.b` int, c int", [(1, 2)])
+    table = literal_table(spark, "`a.b` int, c int", [(1, 2)])
     with pytest.raises(MissingColumnsError, match="ledger lacks required columns: x, y"):
         columns.project_layout(table, ["x", "c", "y"], source="ledger")
     shown = columns.project_layout(table, {"c": "C ", "x": "X", "a.b": "A.B"}, strict=False)
@@ -57,7 +58,9 @@ def test_layouts_name_every_absent_column_or_skip_it(spark):
 
 
 def test_headers_are_tidied_and_resolved_through_synonyms(spark):
-    raw = rows_of(spark, "a int, b int, c int, d int", [(1, 2, 3, 4)]).toDF(" Fecha\n de  pago", " ", "Fecha de pago", "CLIENTE")
+    raw = literal_table(spark, "a int, b int, c int, d int", [(1, 2, 3, 4)]).toDF(
+        " Fecha\n de  pago", " ", "Fecha de pago", "CLIENTE"
+    )
     tidy = columns.normalize_headers(raw)
     assert tidy.first().asDict() == {"Fecha de pago": 1, "CLIENTE": 4}
     synonyms = {"client": ["Razón", " cliente"], "party": ["Imputable"], "reason": ["Motivo"]}
@@ -68,15 +71,24 @@ def test_headers_are_tidied_and_resolved_through_synonyms(spark):
 
 
 def test_drifting_tables_are_appended_by_name(spark):
-    merged = columns.union_drifting([rows_of(spark, "a int, b int", [(1, 2)]), rows_of(spark, "c int, a int", [(3, 4)])])
+    merged = columns.union_drifting(
+        [literal_table(spark, "a int, b int", [(1, 2)]), literal_table(spark, "c int, a int", [(3, 4)])]
+    )
     assert merged.columns == ["a", "b", "c"]
     assert_same_rows(merged, [(1, 2, None), (4, None, 3)])
-    assert columns.distinct_names(["Eta", "ETA", "eta", "File"], taken=["file"]) == ["Eta", "ETA (2)", "eta (3)", "File (2)"]
+    names = columns.distinct_names(["Eta", "ETA", "eta", "File"], taken=["file"])
+    assert names == ["Eta", "ETA (2)", "eta (3)", "File (2)"]
 
 
 def test_client_scope(spark):
-    clients = [(" acme sa", None), ("Grupo Zeta", " general x"), ("Grupo Zeta", "OTRA"), ("Grupo Zeta", None), (None, "GENERAL")]
-    table = rows_of(spark, "client string, business_unit string", clients)
+    clients = [
+        (" acme sa", None),
+        ("Grupo Zeta", " general x"),
+        ("Grupo Zeta", "OTRA"),
+        ("Grupo Zeta", None),
+        (None, "GENERAL"),
+    ]
+    table = literal_table(spark, "client string, business_unit string", clients)
     scope = filters.ClientScope(names=["Acme SA"], patterns=["zeta"], unit_prefixes=["GENERAL"])
     assert_same_rows(filters.filter_client_scope(table, scope), clients[:2])
     assert_same_rows(filters.filter_client_scope(table, filters.ClientScope()), clients)
@@ -103,8 +115,10 @@ def test_exclusions_differ_in_what_they_do_with_nulls(spark):
 
 @pytest.mark.parametrize("min_rows", SPLIT_AND_UNSPLIT)
 def test_lookups_equal_plain_joins(spark, settings, min_rows):
-    rows = rows_of(spark, "key int, id int", [(key, place) for place, key in enumerate([1, 1, 2, 3, 4, None])])
-    table = rows_of(spark, "key bigint, n int", [(1, n) for n in range(30)] + [(2, 0)] * 9 + [(3, 0)] + [(None, 0)] * 9)
+    rows = literal_table(spark, "key int, id int", [(key, place) for place, key in enumerate([1, 1, 2, 3, 4, None])])
+    table = literal_table(
+        spark, "key bigint, n int", [(1, n) for n in range(30)] + [(2, 0)] * 9 + [(3, 0)] + [(None, 0)] * 9
+    )
     with settings({MIN_SPLIT_ROWS_SETTING: min_rows}):
         assert_same_rows(lookup_many(rows, table, ["key"], "n"), rows.join(table, "key", "left"))
     for how in ("inner", "left", "left_semi", "left_anti"):
@@ -113,17 +127,19 @@ def test_lookups_equal_plain_joins(spark, settings, min_rows):
 
 def test_one_whole_row_is_kept_per_key_and_every_keyless_row(spark):
     rows = [("a", 1, "old"), ("a", 2, None), (None, 3, "x"), (None, 4, "x"), ("b", 5, "only")]
-    table = rows_of(spark, "key string, place int, value string", rows).repartition(3)
+    table = literal_table(spark, "key string, place int, value string", rows).repartition(3)
     latest = dedup.keep_latest(table, ["key"], ["place"])
     assert_same_rows(latest, rows[1:])
     assert_same_rows(dedup.keep_latest(latest, ["key"], ["place"]), latest)
     assert_same_rows(dedup.keep_first(table, ["key"], ["place"]), rows[:1] + rows[2:])
-    assert_same_rows(dedup.duplicate_report(table, ["key"], ["place"]), [(*rows[0], 2, 1, False), (*rows[1], 2, 2, True)])
+    assert_same_rows(
+        dedup.duplicate_report(table, ["key"], ["place"]), [(*rows[0], 2, 1, False), (*rows[1], 2, 2, True)]
+    )
 
 
 def test_the_last_value_overwrites_its_group(spark):
     rows = [("a", 1, "x"), ("a", None, "y"), ("a", 3, None), (None, 4, "own"), (None, 5, None)]
-    table = rows_of(spark, "key string, place int, value string", rows)
+    table = literal_table(spark, "key string, place int, value string", rows)
     expected = [("a", 1, "y"), ("a", None, "y"), ("a", 3, "y"), *rows[3:]]
     assert_same_rows(dedup.propagate_in_group(table, ["key"], ["value"], ["place"]), expected)
 
@@ -132,9 +148,13 @@ def test_the_last_value_overwrites_its_group(spark):
 @pytest.mark.parametrize("min_rows", SPLIT_AND_UNSPLIT)
 def test_sliced_measures_equal_plain_windows(spark, settings, min_rows, by):
     chance = random.Random(1)
-    keys, days, amounts = ["hot"] * 8 + ["a", "b", "z", None], [None, date(2026, 1, 1), date(2026, 1, 2)], [None, -3, 10]
+    keys, days, amounts = ["hot", None] * 6 + ["a", "b", "z"], [
+        None,
+        date(2026, 1, 1),
+        date(2026, 1, 2),
+    ], [None, -3, 10]
     rows = [(row_id, chance.choice(keys), chance.choice(days), chance.choice(amounts)) for row_id in range(300)]
-    table = rows_of(spark, "id int, key string, day date, amount int", rows).repartition(4)
+    table = literal_table(spark, "id int, key string, day date, amount int", rows).repartition(4)
     with settings({MIN_SPLIT_ROWS_SETTING: min_rows}):
         measured = ordering.over_groups(
             table,
@@ -162,10 +182,12 @@ def test_sliced_measures_equal_plain_windows(spark, settings, min_rows, by):
 
 
 def test_sorting_and_top_k(spark):
-    table = rows_of(spark, "key string, name string, n int", [("g", "b", 2), ("g", "a", 2), ("g", "c", 2), (None, "d", 1)])
-    assert [row.name for row in ordering.sort_report(table, ["key", "name"]).collect()] == list("abcd")
-    assert [row.name for row in ordering.sort_report(table, ["key", "name"], nulls_first=True).collect()] == list("dabc")
-    assert_same_rows(ordering.top_k(table, ["key"], "n", "name", 2).select("name", "rank_no"), [("a", 1), ("b", 2), ("d", 1)])
+    rows = [("g", "b", 2), ("g", "a", 2), ("g", "c", 2), (None, "d", 1)]
+    table = literal_table(spark, "key string, name string, n int", rows)
+    for nulls_first, names in ((False, "abcd"), (True, "dabc")):
+        assert [row.name for row in ordering.sort_report(table, ["key", "name"], nulls_first).collect()] == list(names)
+    top_two = ordering.top_k(table, ["key"], "n", "name", 2)
+    assert_same_rows(top_two.select("name", "rank_no"), [("a", 1), ("b", 2), ("d", 1)])
 
 
 @pytest.mark.parametrize("min_rows", SPLIT_AND_UNSPLIT)
@@ -175,8 +197,10 @@ def test_exact_quantiles_are_values_at_their_positions(spark, settings, min_rows
     rows = [(size, value) for size, values in groups.items() for value in [*values, None]] + [(0, None)]
     shares = {"low": Fraction(1, 4), "high": Fraction(9, 10)}
     with settings({MIN_SPLIT_ROWS_SETTING: min_rows}):
-        quantiles = exact_quantiles(rows_of(spark, "key int, value int", rows), ["key"], "value", **shares)
-    expected = [(n, n, *(values[math.ceil(share * n) - 1] for share in shares.values())) for n, values in groups.items()]
+        quantiles = exact_quantiles(literal_table(spark, "key int, value int", rows), ["key"], "value", **shares)
+    expected = [
+        (n, n, *(values[math.ceil(share * n) - 1] for share in shares.values())) for n, values in groups.items()
+    ]
     assert_same_rows(quantiles, expected)
 
 
@@ -184,9 +208,13 @@ def test_substring_join_finds_every_occurrence(spark):
     texts, needles = random_texts(3, 60, "ab😀", 20), random_texts(4, 150, "ab😀", 6)
     needles = sorted({*needles, *(text[1:] for text in texts[::5])})
     found = substring_join(
-        one_column(spark, "text string", [*texts, None]), "text", one_column(spark, "needle string", [*needles, None]), "needle"
+        one_column(spark, "text string", [*texts, None]), "text", one_column(
+            spark, "needle string", [*needles, None]
+        ), "needle"
     )
-    starts = [(text, needle, start) for text, needle in product(texts, needles) for start in range(len(text) if needle else 1)]
+    starts = [
+        (text, needle, start) for text, needle in product(texts, needles) for start in range(len(text) if needle else 1)
+    ]
     assert_same_rows(found, [(text, needle) for text, needle, start in starts if text.startswith(needle, start)])
 
 
@@ -205,7 +233,7 @@ def test_rules_match_as_their_patterns_say(spark, max_inline):
         value = values.get(rule["field"])
         return value is not None and bool(re.fullmatch(regex, value, re.IGNORECASE | re.DOTALL))
 
-    table = rows_of(spark, "goods string, operation_type string", rows)
+    table = literal_table(spark, "goods string, operation_type string", rows)
     matched = with_matching_rules(table, frame(spark, "label_rules", *rules), max_inline=max_inline)
     expected = [
         (*row, [rule["priority"] for rule in rules if matches(rule, dict(zip(table.columns, row)))]) for row in rows
@@ -214,11 +242,19 @@ def test_rules_match_as_their_patterns_say(spark, max_inline):
 
 
 def test_an_earlier_rule_beats_a_more_specific_one(spark):
-    rules = [("a", 1, "goods", "%red%", "colour"), ("a", 2, "goods", "%red gear%", "part"), ("b", 1, "goods", "%gear", "end")]
-    table = rows_of(spark, "goods string, operation_type string", [("RED GEAR", None), ("gear ", None)])
-    rule_table = rows_of(spark, "rule_set string, priority int, field string, pattern string, label string", rules)
+    rules = [
+        ("a", 1, "goods", "%red%", "colour"),
+        ("a", 2, "goods", "%red gear%", "part"),
+        ("b", 1, "goods", "%gear", "end"),
+    ]
+    table = literal_table(spark, "goods string, operation_type string", [("RED GEAR", None), ("gear ", None)])
+    rule_table = literal_table(
+        spark, "rule_set string, priority int, field string, pattern string, label string", rules
+    )
     labelled = with_labels(table, rule_table, {"first": "a", "second": "b", "third": "unknown"})
-    assert_same_rows(labelled.drop("operation_type"), [("RED GEAR", "colour", "end", None), ("gear ", None, None, None)])
+    assert_same_rows(
+        labelled.drop("operation_type"), [("RED GEAR", "colour", "end", None), ("gear ", None, None, None)]
+    )
 
 
 @pytest.mark.parametrize("max_distance", [1, 2, 3])
@@ -232,7 +268,9 @@ def test_nearest_match_misses_nothing(spark, max_distance):
         max_distance,
     )
     nearest = {text: min((edit_distance(text, entry), entry) for entry in entries) for text in texts}
-    assert_same_rows(matches, [(text, entry, edits) for text, (edits, entry) in nearest.items() if edits <= max_distance])
+    assert_same_rows(
+        matches, [(text, entry, edits) for text, (edits, entry) in nearest.items() if edits <= max_distance]
+    )
 
 
 def test_texts_share_a_link_exactly_when_one_edit_apart(spark):
@@ -248,7 +286,7 @@ def test_components_of_a_long_chain_a_large_star_and_small_groups(spark):
     chain = [(node + step, f"chain {node}") for node in range(120) for step in (0, 1)]
     star = [(node, "hub") for node in range(1000, 1300)]
     others = [(2000, "pair"), (2001, "pair"), (2001, "pair"), (3000, "alone"), (3001, None), (3002, None)]
-    found = connected_components(rows_of(spark, "id bigint, tie string", chain + star + others), "id", "tie")
+    found = connected_components(literal_table(spark, "id bigint, tie string", chain + star + others), "id", "tie")
     groups = found.groupBy("component").agg(F.sort_array(F.collect_list("id"))).drop("component")
     assert_same_rows(groups, [(list(range(121)),), (list(range(1000, 1300)),), ([2000, 2001],)])
 

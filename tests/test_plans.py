@@ -42,7 +42,9 @@ def skewed(spark, settings):
     """Half of all rows have key 0."""
     with settings(SCALED_DOWN):
         row_id = F.col("id")
-        yield spark.range(0, ROWS, numPartitions=16).select(row_id, (row_id * (row_id % 2)).alias("key"), F.xxhash64(row_id))
+        yield spark.range(0, ROWS, numPartitions=16).select(
+            row_id, (row_id * (row_id % 2)).alias("key"), F.xxhash64(row_id)
+        )
 
 
 def busiest_share(df: DataFrame) -> float:
@@ -87,6 +89,8 @@ def test_a_top_list_is_cut_before_the_shuffle(spark, small_tables, plan_of):
     assert re.search(r"row_number\(\), 5, Partial", plan_of(JOBS["top_vendors_by_client"](spark, small_tables)))
 
 
-@pytest.mark.parametrize("name", ["goods_classification", "rule_hit_audit", "misspelled_goods_matches", "ledger_gap_report"])
+@pytest.mark.parametrize(
+    "name", ["goods_classification", "rule_hit_audit", "misspelled_goods_matches", "ledger_gap_report"]
+)
 def test_matching_uses_neither_all_pairs_nor_python(spark, small_tables, plan_of, name):
     assert not re.search("Cartesian|NestedLoop|EvalPython", plan_of(JOBS[name](spark, small_tables)))

@@ -14,7 +14,8 @@ from quayside import cli
 from quayside.errors import MissingColumnsError
 from quayside.operators.filters import ClientScope, DateRange
 from quayside.plans import clearance, documents, kpis, layout, operation_reports, publishing, receivables
-from tests.builders import frame, rows_of, stored_rows, subfolders, write_tables
+from quayside.sources.tables import literal_table
+from tests.builders import frame, stored_rows, subfolders, write_tables
 from tests.comparison import assert_same_rows
 
 MARCH = DateRange.of_periods("2026-03")
@@ -29,7 +30,11 @@ def ids(folder: str) -> list[int]:
 
 
 def test_a_scoped_rerun_of_operation_times_touches_only_its_month(spark, tmp_path, output):
-    rows = [operation("2026-02-27"), operation("2026-03-02", entry_date="27/02/2026"), operation("2026-03-03", client="OTRO")]
+    rows = [
+        operation("2026-02-27"),
+        operation("2026-03-02", entry_date="27/02/2026"),
+        operation("2026-03-03", client="OTRO"),
+    ]
     data = write_tables(tmp_path, operations=rows)
     operation_reports.operation_times_report(spark, data, output=output)
     rerun = operation_reports.operation_times_report(
@@ -59,27 +64,41 @@ def test_jobs_name_the_absent_columns_that_they_need_and_write_nothing(spark, tm
 
 def test_the_layout_bundle_is_sorted_and_has_both_lists(spark, tmp_path, output):
     imported = {"operation_type": "IMPORTACIÓN", "containers": "A,B"}
-    rows = [operation("2026-03-02", **imported), operation("2026-03-03", branch="AIFA"), operation("2026-03-04", branch=None)]
+    rows = [
+        operation("2026-03-02", **imported),
+        operation("2026-03-03", branch="AIFA"),
+        operation("2026-03-04", branch=None),
+    ]
     layout.customs_layout_report(spark, write_tables(tmp_path, operations=rows), output=output)
     assert ids(f"{output}/layout/period=2026-03") == [3, 2, 1]
-    assert list(stored_rows(f"{output}/layout/period=2026-03")[0]) == [name for name in layout.LAYOUT_COLUMNS if name != "period"]
+    assert list(stored_rows(f"{output}/layout/period=2026-03")[0]) == [
+        name for name in layout.LAYOUT_COLUMNS if name != "period"
+    ]
     assert ids(f"{output}/import_containers/period=2026-03") == [1]
     exports = spark.read.parquet(f"{output}/export_containers")
     assert exports.isEmpty() and set(exports.columns) == set(layout.CONTAINER_COLUMNS)
 
 
 def test_a_typed_reload_leaves_no_row_behind_and_quarantines_raw_values(spark, tmp_path, output):
-    clearance.operations_typed_load(spark, write_tables(tmp_path / "a", operations=[operation("2026-02-01")]), output=output)
+    clearance.operations_typed_load(
+        spark, write_tables(tmp_path / "a", operations=[operation("2026-02-01")]), output=output
+    )
     corrected = [operation("2026-03-01"), operation("2026-03-01", reference=" ", entry_date="soon")]
     clearance.operations_typed_load(spark, write_tables(tmp_path / "b", operations=corrected), output=output)
     assert_same_rows(spark.read.parquet(f"{output}/operations").select("operation_id", "period"), [(1, "2026-03")])
     (rejected,) = stored_rows(f"{output}/quarantine")
-    assert (rejected["reject_reason"], rejected["raw_reference"], rejected["entry_date"]) == ("no_reference", " ", "soon")
+    assert rejected.items() >= {"reject_reason": "no_reference", "raw_reference": " ", "entry_date": "soon"}.items()
 
 
 def test_a_month_is_published_once_unless_forced_and_retried_after_a_failure(spark, output):
-    rows = [operation("2026-03-02", duty=5), operation("2026-03-30", duty=7, recorded_at="2026-04-02"), operation("2026-04-01")]
-    run = partial(publishing.publish_layout, frame(spark, "operations", *rows), frame(spark, "entry_references"), output)
+    rows = [
+        operation("2026-03-02", duty=5),
+        operation("2026-03-30", duty=7, recorded_at="2026-04-02"),
+        operation("2026-04-01"),
+    ]
+    run = partial(
+        publishing.publish_layout, frame(spark, "operations", *rows), frame(spark, "entry_references"), output
+    )
 
     def refuse(period, tables):
         raise ConnectionError(f"no route for {len(tables)} tables")
@@ -109,7 +128,7 @@ def test_a_month_is_published_once_unless_forced_and_retried_after_a_failure(spa
 
 
 def test_kpi_facts_accept_synonyms_and_take_the_best_status_there_is(spark):
-    exported = rows_of(
+    exported = literal_table(
         spark,
         "`Fecha de Pago` string, CLIENTE string, ` sucursal` string, Referencia string, FAMILIA string,"
         " ESTATUS string, Verificador int, EntradaCruce int",
@@ -129,7 +148,9 @@ def test_kpi_facts_accept_synonyms_and_take_the_best_status_there_is(spark):
 
 
 def test_the_kpi_bundle_covers_the_chosen_months_and_warns_if_they_are_empty(spark, tmp_path, output, caplog):
-    data = write_tables(tmp_path, operations=[operation(day) for day in ("2026-01-05", "2026-02-05", "2026-03-05", "2025-03-05")])
+    data = write_tables(
+        tmp_path, operations=[operation(day) for day in ("2026-01-05", "2026-02-05", "2026-03-05", "2025-03-05")]
+    )
     pack = kpis.kpi_pack(spark, data, year=2026, months=[1, 3], output=output)
     assert_same_rows(pack.where("kpi = 'row_count'").select("period", "value"), [("2026-01", 1), ("2026-03", 1)])
     assert len(subfolders(output)) == 11 and {"port_volumes", "delay_reason_crosstab"} < set(subfolders(output))
@@ -142,20 +163,32 @@ def test_statements_are_split_by_line_in_order_and_without_absent_display_column
     def invoice(day, balance, goods="gasa", client="ACME"):
         return {"status": "FACTURADA", "client": client, "invoice_date": day, "balance": balance, "goods": goods}
 
-    rows = [invoice(None, -3), invoice("2/3/2026", None), invoice("1/3/2026", 10), invoice(None, 1, "x"), invoice(None, 9, client="B")]
+    rows = [
+        invoice(None, -3),
+        invoice("2/3/2026", None),
+        invoice("1/3/2026", 10),
+        invoice(None, 1, "x"),
+        invoice(None, 9, client="B"),
+    ]
     rule = {"rule_set": "business_line", "priority": 1, "field": "goods", "pattern": "gasa", "label": "LOC"}
     data = write_tables(tmp_path, ["receivables.notes"], receivables=rows, label_rules=[rule])
     statement = receivables.account_statement(spark, data, clients=["Acme"], as_of=date(2026, 3, 1), output=output)
     assert "notes" not in statement.columns
     assert subfolders(f"{output}/invoices") == ["part=LOC", "part=Sin+Ubicaci%25C3%25B3n"]
-    lines = [(row["receivable_id"], row["running_balance"], row["alert"]) for row in stored_rows(f"{output}/invoices/part=LOC")]
+    lines = [
+        (row["receivable_id"], row["running_balance"], row["alert"])
+        for row in stored_rows(f"{output}/invoices/part=LOC")
+    ]
     assert lines == [(3, 10, "overdue"), (2, None, "due_soon"), (1, 7, None)]
     summary = spark.read.parquet(f"{output}/summary").where(F.col("business_line") == "LOC")
     assert_same_rows(summary.select("total_balance", "overdue_pct"), [(7, 143)])
 
 
 def test_worklists_are_written_per_entity_with_unrouted_shipments_apart(spark, tmp_path, output):
-    rows = [{"invoice_date": "5/3/2026", "reference": name, "client": client} for name, client in [("lt2", "A"), ("LT1", "A"), ("MNS1", "B")]]
+    rows = [
+        {"invoice_date": "5/3/2026", "reference": name, "client": client}
+        for name, client in [("lt2", "A"), ("LT1", "A"), ("MNS1", "B")]
+    ]
     entities = {"ALFA": ClientScope(names=["A"])}
     documents.document_worklist(spark, write_tables(tmp_path, operations=rows), entities=entities, output=output)
     assert [row["reference"] for row in stored_rows(f"{output}/worklists/ALFA/period=2026-03")] == ["LT1", "LT2"]
@@ -164,7 +197,11 @@ def test_worklists_are_written_per_entity_with_unrouted_shipments_apart(spark, t
 
 def test_the_command_line_passes_options_and_reports_a_stop(spark, tmp_path, output):
     moved = {"operation_type": "Exportación", "containers": "A"}
-    rows = [operation("2026-03-02", **moved), operation("2026-04-02", **moved), operation("2026-03-02", **moved, client="B")]
+    rows = [
+        operation("2026-03-02", **moved),
+        operation("2026-04-02", **moved),
+        operation("2026-03-02", **moved, client="B"),
+    ]
     options = ["--clients", "acme", "--dates", "2026-03-01", "2026-03-31", "--save", output]
     assert cli.main(["container_report", write_tables(tmp_path / "data", operations=rows), *options]) == 0
     assert ids(output) == [1]

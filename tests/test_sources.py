@@ -18,15 +18,16 @@ from quayside import workspace
 from quayside.errors import MissingColumnsError, MissingInputError, QuaysideError
 from quayside.sources import database, downloads, sinks, tables
 from quayside.sources.files import escape_name
+from quayside.sources.tables import literal_table
 from quayside.sources.versions import VersionedTable
-from tests.builders import arrow_table, rows_of, stored_rows, subfolders, workbook_bytes, write_tables, zip_bytes
+from tests.builders import arrow_table, stored_rows, subfolders, workbook_bytes, write_tables, zip_bytes
 from tests.comparison import assert_same_rows
 
 NOT_UTF8 = b"\xff\xfe\x00"
 
 
 def report(spark, *rows):
-    return rows_of(spark, "period string, n int", rows)
+    return literal_table(spark, "period string, n int", rows)
 
 
 def test_absent_tables_and_columns_are_named(spark, tmp_path):
@@ -56,7 +57,7 @@ def test_a_rerun_replaces_its_own_periods_and_no_others(spark, output):
     january = sorted(Path(output, "period=2026-01").iterdir())
     returned = sinks.write_report(report(spark, ("2026-02", 20)), output, periods=["2026-02", "2026-03"])
     assert_same_rows(returned, [("2026-02", 20)])
-    assert_same_rows(sinks.read_report(spark, output, "report"), [(1, "2026-01"), (20, "2026-02")])
+    assert_same_rows(sinks.read_report(spark, output, "report"), [("2026-01", 1), ("2026-02", 20)])
     assert sorted(Path(output, "period=2026-01").iterdir()) == january
 
 
@@ -108,7 +109,9 @@ def test_exported_sheets_keep_their_cells_and_bad_files_are_reported(spark, tmp_
         (tmp_path / downloads.sheet_file_name(workbook, "T&T/1")).write_bytes(content)
     rows, skipped = downloads.scan_sheets(spark, str(tmp_path))
     records = [["banner"], [], [" x ", 'a,"b"\r\nc', "ñ"]]
-    assert_same_rows(rows.drop("modified_at"), [("_a+b@c: [1].xlsx", "T&T/1", *record) for record in enumerate(records)])
+    assert_same_rows(
+        rows.drop("modified_at"), [("_a+b@c: [1].xlsx", "T&T/1", *record) for record in enumerate(records)]
+    )
     assert_same_rows(skipped.select("file_name"), [("empty 100%.xlsx",), ("garbled.xlsx",)])
 
 
@@ -131,7 +134,12 @@ def test_workbooks_give_their_values_by_position(spark, tmp_path):
 
 
 def test_documents_are_read_with_the_callers_page_decoder(spark, tmp_path):
-    for name, content in {"LT1 [2].PDF": b"a\f\fb|c", "bad.pdf": NOT_UTF8, "empty.pdf": b"", "x.pdf.part": b"a"}.items():
+    for name, content in {
+        "LT1 [2].PDF": b"a\f\fb|c",
+        "bad.pdf": NOT_UTF8,
+        "empty.pdf": b"",
+        "x.pdf.part": b"a",
+    }.items():
         (tmp_path / escape_name(name)).write_bytes(content)
     documents, skipped = downloads.scan_documents(spark, str(tmp_path))
     assert_same_rows(documents, [("LT1 [2].PDF", 3, "a\n\nb|c")])
@@ -145,7 +153,12 @@ def test_archives_in_a_folder(spark, tmp_path):
     for name, stored in {"good.zip": content, "cut.zip": content[:-9], "other.ZIP": content}.items():
         (tmp_path / name).write_bytes(stored)
     members, skipped = downloads.scan_archive_members(downloads.archives_in_folder(spark, str(tmp_path)))
-    expected = [("dir/", 0, False, None), ("dir/año.PDF", 3, True, "a\fb"), ("bad.pdf", 3, True, None), ("bill.xml", 4, False, None)]
+    expected = [
+        ("dir/", 0, False, None),
+        ("dir/año.PDF", 3, True, "a\fb"),
+        ("bad.pdf", 3, True, None),
+        ("bill.xml", 4, False, None),
+    ]
     assert_same_rows(members, [("good.zip", place, *member) for place, member in enumerate(expected, start=1)])
     assert_same_rows(skipped.select("archive_name"), [("cut.zip",)])
 
@@ -163,8 +176,13 @@ def embedded(spark):
 def test_a_database_extract_is_parallel_complete_and_restartable(spark, embedded, output):
     source, execute = embedded
     execute("CREATE TABLE notes (reference VARCHAR(9), declaration_no INT, goods VARCHAR(9))")
-    execute("INSERT INTO notes VALUES ('a', 1, NULL), ('o''k', 2, 'x'), ('o''k', 2, 'x'), (NULL, 3, 'y'), ('z', NULL, '')")
-    views = {"entry_references": database.View("notes", "reference"), "invoice_stamps": database.View("stamps", "invoice_id")}
+    execute(
+        "INSERT INTO notes VALUES ('a', 1, NULL), ('o''k', 2, 'x'), ('o''k', 2, 'x'), (NULL, 3, 'y'), ('z', NULL, '')"
+    )
+    views = {
+        "entry_references": database.View("notes", "reference"),
+        "invoice_stamps": database.View("stamps", "invoice_id"),
+    }
     with pytest.raises(Py4JJavaError, match="STAMPS"):
         database.extract_database(spark, source, output, views)
 

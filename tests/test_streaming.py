@@ -38,10 +38,14 @@ def feed(spark, settings, tmp_path, output):
             pq.write_table(arrow_table(name, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
 
         def run() -> None:
-            start(*(read_arrivals(spark, str(tmp_path / name), name) for name in arrivals), output=output).awaitTermination()
+            start(
+                *(read_arrivals(spark, str(tmp_path / name), name) for name in arrivals), output=output
+            ).awaitTermination()
 
         if crash:
-            with patch.object(DataStreamWriter, "foreachBatch", then_die), pytest.raises(StreamingQueryException, match="died"):
+            with patch.object(
+                DataStreamWriter, "foreachBatch", then_die
+            ), pytest.raises(StreamingQueryException, match="died"):
                 run()
         run()
 
@@ -71,7 +75,11 @@ def test_weekly_volumes_count_a_shipment_once_however_late_its_rows(spark, feed,
         return {"pay_date": "2026-03-04", "recorded_at": day, "reference": reference}
 
     feed(operations.start_branch_volumes, operations=[recorded("2026-03-11 23:59", "a"), recorded("2026-03-11", " ")])
-    feed(operations.start_branch_volumes, crash=True, operations=[recorded("2026-03-12", " A"), recorded("2029-01-01", "b")])
+    feed(
+        operations.start_branch_volumes,
+        crash=True,
+        operations=[recorded("2026-03-12", " A"), recorded("2029-01-01", "b")],
+    )
     assert_same_rows(operations.read_branch_volumes(spark, output), [(date(2026, 3, 2), "CORRESPONSALIAS", 4, 2, 2)])
 
 
@@ -91,7 +99,10 @@ def test_a_declaration_is_corrected_when_an_earlier_page_arrives(spark, feed, ou
     def current():
         return paperwork.read_declaration_intake(spark, output).select("customs_office", "page_count")
 
-    feed(paperwork.start_declaration_intake, declaration_pages=[{"file_name": "a.pdf", "page_no": 2, "text": "240 ADUANA: 9"}])
+    feed(
+        paperwork.start_declaration_intake,
+        declaration_pages=[{"file_name": "a.pdf", "page_no": 2, "text": "240 ADUANA: 9"}],
+    )
     assert_same_rows(current(), [("9", 1)])
     first_page = [{"file_name": "a.pdf", "page_no": 1, "text": "ADUANA:"}]
     feed(paperwork.start_declaration_intake, crash=True, declaration_pages=first_page)
@@ -107,7 +118,8 @@ def test_a_bill_counts_once_within_and_across_batches(spark, feed, output):
     feed(start, payments=bills((2, "u"), (1, "U"), (3, "S/D")))
     feed(start, crash=True, payments=bills((4, " u "), (5, "S/D"), (6, "v")))
     assert_same_rows(payments.read_expense_totals(spark, output), [("ACME", "2024-01", 4, 15, 2)])
-    assert [(row["payment_id"], row["first_payment_id"]) for row in stored_rows(f"{output}/repeats/version=1")] == [(4, 1)]
+    (repeat,) = stored_rows(f"{output}/repeats/version=1")
+    assert (repeat["payment_id"], repeat["first_payment_id"]) == (4, 1)
 
 
 def test_payments_and_portal_bills_pair_up_whichever_comes_first(spark, feed, output):

@@ -11,7 +11,9 @@ from tests.builders import frame, sheet, stored_rows, subfolders, workbook_bytes
 from tests.comparison import assert_same_rows
 
 WORKBOOKS = [
-    *sheet("old.xlsx", "2026-01-01", ["CONCAT", "Eta", "NOTA"], ["k1", "lunes", "frágil"], [None, "martes", "sin clave"]),
+    *sheet(
+        "old.xlsx", "2026-01-01", ["CONCAT", "Eta", "NOTA"], ["k1", "lunes", "frágil"], [None, "martes", "sin clave"]
+    ),
     *sheet("new.xlsx", "2026-02-01", [" ETA\n", None, "CONCAT"], ["jueves", "unnamed", " K1"], ["only one value"]),
     *sheet("new.xlsx", "2026-02-01", ["ID", "ETA"], ["7", "viernes"], name=OTHER_GOODS_SHEET),
     *sheet("CONSOLIDADO.xlsx", "2026-03-01", ["CONCAT", "ETA"], ["k1", "earlier output"]),
