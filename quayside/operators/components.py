@@ -14,9 +14,9 @@ def connected_components(links: DataFrame, node: str, link: str) -> DataFrame:
 
     ``component`` is one of the group's nodes. Nodes that share a link are tied to the least of
     them rather than to each other, so a link held by n nodes costs n edges. The graph is then
-    contracted until no edge is left: every node merges into its first neighbour. Node order
-    settles ordinary data in two or three passes. When a pass fails to halve the edges, the next
-    orders nodes by a fresh hash, which needs only logarithmically many passes on any graph
+    contracted until no edge is left: every node merges into its first neighbour's first neighbour.
+    Node order settles ordinary data in two or three passes. Once a pass fails to halve the edges,
+    each orders nodes by a fresh hash, which needs only logarithmically many passes on any graph
     (Bögeholz, Brand and Todor, ICDE 2020). Every pass is stored on shared storage.
 
     ``links`` is read twice.
@@ -31,15 +31,17 @@ def connected_components(links: DataFrame, node: str, link: str) -> DataFrame:
     edges = _store_edges(lookup(members, leaders, ["link"], "inner"))
 
     merges = []
-    edge_count, rank = edges.count(), F.col("neighbour")
+    edge_count, stalled = edges.count(), False
     while edge_count or not merges:
-        merge = stage_table(_first_neighbours(edges, rank), "merges")
+        rank = F.xxhash64(F.lit(len(merges)), "neighbour") if stalled else F.col("neighbour")
+        first_step = _first_neighbours(edges, rank)
+        merge = stage_table(_follow(first_step, "component", first_step), "merges")
         merges.append(merge)
         for end in ("a", "b"):
             edges = _follow(edges, end, merge)
         edges = _store_edges(edges)
         previous_count, edge_count = edge_count, edges.count()
-        rank = F.col("neighbour") if edge_count * 2 <= previous_count else F.xxhash64(F.lit(len(merges)), "neighbour")
+        stalled = stalled or edge_count * 2 > previous_count
 
     components = merges.pop()
     for merge in reversed(merges):

@@ -15,6 +15,9 @@ from quayside.session import min_split_rows, shuffle_partitions
 
 JoinKeys = Mapping[str, ColumnOrName] | Sequence[str]
 
+# Hot keys are found in a sample that has about this many rows for each salt that a key needs.
+SAMPLED_ROWS_PER_SALT = 100
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: JoinKeys, how: str = "left") -> DataFrame:
     """Add the other columns of ``table`` to ``rows``. Null keys match nothing.
@@ -35,29 +38,43 @@ def lookup(rows: DataFrame, table: DataFrame, on: JoinKeys, how: str = "left") -
     return joined.drop(*wanted, *offered.values())
 
 
-def lookup_many(rows: DataFrame, table: DataFrame, on: JoinKeys, spread_by: ColumnOrName) -> DataFrame:
-    """A left ``lookup`` where ``table`` too may hold any number of rows for one key.
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: JoinKeys, spread_by: ColumnOrName, how: str = "left"
+) -> DataFrame:
+    """A left or inner ``lookup`` where ``table`` may hold any number of rows for one key.
 
-    Adaptive execution cannot split the right side of a left join. So the table's keys are counted
-    first; hot ones are salted by a hash of ``spread_by``, and only their rows are copied to match.
+    The table's hot keys are salted by a hash of ``spread_by``, and only the rows with those keys
+    are copied to match. This works where adaptive execution cannot help, as on the right side of
+    a left join. It costs one extra pass over the table's keys.
     """
-    spark = table.sparkSession
-    partitions = shuffle_partitions(spark)
-    needed = F.least(F.ceil(F.count("*") / min_split_rows(spark)), F.lit(partitions))
-    counted = table.groupBy(*on).agg(needed.alias("_salts"), F.count("*").alias("_rows")).where(F.col("_salts") > 1)
-    # A key beyond this limit cannot hold more than one partition's fair share of the table.
-    hottest = counted.orderBy(F.desc("_rows")).limit(partitions).collect()
-    if not hottest:
-        return lookup(rows, table, on)
-
-    hot_keys = F.broadcast(spark.createDataFrame(hottest, counted.schema).drop("_rows"))
+    hot_keys = _hot_keys(table, list(on))
+    if hot_keys is None:
+        return lookup(rows, table, on, how)
     salts = F.coalesce("_salts", F.lit(1))
     salt = {"_salt": F.pmod(F.xxhash64(spread_by), salts), "_matched": F.lit(True)}
     salted = lookup(table, hot_keys, list(on)).withColumns(salt).drop("_salts")
     copies = lookup(rows, hot_keys, on).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    joined = lookup(copies, salted, {**_paired(on), "_salt": "_salt"})
+    joined = lookup(copies, salted, {**_paired(on), "_salt": "_salt"}, how)
     return joined.where(F.isnull("_salts") | F.col("_matched")).drop("_salts", "_salt", "_matched")
 
 
+def _hot_keys(table: DataFrame, key: Sequence[str]) -> DataFrame | None:
+    """The keys that need several ``_salts``, ready to broadcast; ``None`` if there are none.
+
+    The sample decides only how work is spread, never which rows are joined.
+    """
+    spark = table.sparkSession
+    partitions, rows_per_salt = shuffle_partitions(spark), min_split_rows(spark)
+    fraction = min(1.0, SAMPLED_ROWS_PER_SALT / rows_per_salt)
+    needed = F.ceil(F.count("*") / (fraction * rows_per_salt))
+    counted = table.select(*key).sample(fraction, seed=0).groupBy(*key).agg(needed.alias("_salts"))
+    # The limit bounds the broadcast. A key beyond it has less than one partition's share of rows.
+    hottest = counted.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(partitions).collect()
+    if not hottest:
+        return None
+    hot_keys = spark.createDataFrame(hottest, counted.schema)
+    return F.broadcast(hot_keys.withColumn("_salts", F.least("_salts", F.lit(partitions))))
+
+
 def _paired(on: JoinKeys) -> Mapping[str, ColumnOrName]:
     return on if isinstance(on, Mapping) else {name: name for name in on}

@@ -16,12 +16,12 @@ from quayside.functions.money import or_zero
 from quayside.functions.text import NO_DATA, any_of, blank_to_null, is_missing, sentinel_to_null, starts_with_any
 from quayside.operators.columns import union_drifting
 from quayside.operators.dedup import keep_first, keep_latest, propagate_in_group
-from quayside.operators.joins import lookup, lookup_many
+from quayside.operators.joins import lookup, salted_lookup
 from quayside.operators.substrings import substring_join
 from quayside.plans import documents
 from quayside.plans.ledger import LEDGER_ORDER, ledger_from_tables
 from quayside.session import concurrently
-from quayside.sources.sinks import read_report, write_report
+from quayside.sources.sinks import read_report, stored_periods, write_report
 from quayside.sources.tables import scan_optional
 from quayside.workspace import materialize, new_folder
 
@@ -44,7 +44,7 @@ def overlay_by_amount(ledger: DataFrame, portal: DataFrame, unique: bool = False
     bills = portal.where("accepted").select("reference", "amount", "portal_id", F.struct(*overlaid).alias("bill"))
     if unique:
         bills = keep_latest(bills, ["reference", "amount"], ["portal_id"])
-    paired = lookup_many(
+    paired = salted_lookup(
         ledger.withColumns({name: blank_to_null(name) for name in documents.PORTAL_TEXTS}),
         bills,
         {"reference": stripped_key("reference"), "amount": or_zero("total")},
@@ -162,7 +162,8 @@ def unified_ledger(
     output = output or new_folder(spark, "unified-ledger")
     ledger = read_report(spark, ledger_path, "expense ledger") if ledger_path else ledger_from_tables(spark, data_dir)
     portal = documents.portal_invoice_load(spark, data_dir, output=f"{output}/portal")
-    return write_report(unify(ledger, portal, documents.read_declarations(spark, data_dir)), f"{output}/ledger")
+    unified, path = unify(ledger, portal, documents.read_declarations(spark, data_dir)), f"{output}/ledger"
+    return write_report(unified, path, stored_periods(spark, path))
 
 
 def repaired_ledger(
@@ -180,7 +181,9 @@ def repaired_ledger(
         return _unify_with_downloads(spark, data_dir, ledger_from_tables(spark, data_dir))
 
     read_bills = partial(documents.archive_invoice_fields, spark, data_dir, output=output)
-    return write_repaired(*concurrently(read_unified, read_bills), f"{output}/ledger")
+    unified, bills = concurrently(read_unified, read_bills)
+    path = f"{output}/ledger"
+    return write_repaired(unified, bills, path, stored_periods(spark, path))
 
 
 def ledger_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:

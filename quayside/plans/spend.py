@@ -16,7 +16,7 @@ from quayside.operators.columns import union_drifting
 from quayside.operators.components import connected_components
 from quayside.operators.edit_distance import single_edit_links
 from quayside.operators.filters import drop_matching, filter_excluding, filter_present
-from quayside.operators.joins import lookup
+from quayside.operators.joins import lookup, salted_lookup
 from quayside.operators.ordering import top_k
 from quayside.plans.clearance import with_target_status
 from quayside.plans.defaults import CUT_OFF
@@ -99,13 +99,14 @@ def top_vendors_by_client(spark: SparkSession, data_dir: str, *, limit: int = 5)
     """The vendors that each client spent most on in each year, the treasury aside."""
     operations, payments = read_tables(spark, data_dir, "operations", "payments")
     bills = filter_excluding(payments, {"vendor": [TREASURY]}).select(
+        "payment_id",
         folded("invoice_key").alias("invoice"),
         F.year(parse_date("expense_date")).alias("expense_year"),
         known_key("vendor").alias("vendor"),
         "total",
     )
     by = ["client", "expense_year"]
-    charged = lookup(bills, invoice_clients(operations), ["invoice"], "inner")
+    charged = salted_lookup(invoice_clients(operations), bills, ["invoice"], "payment_id", "inner")
     spend = (
         filter_present(charged, *by, "vendor")
         .groupBy(*by, "vendor")

@@ -6,7 +6,8 @@ from quayside.plans.terms_sql import OPERATION_FACTS, blank, folded, half_even,
 
 
 def _share(amount: str) -> str:
-    return f"CAST({half_even(f'{amount} * 100', 'ways')} AS DECIMAL(26, 0)) * 0.01"
+    cents = half_even(f"CAST({amount} AS DECIMAL(30, 2)) * 100", "ways")
+    return f"CAST({cents} AS DECIMAL(26, 0)) * 0.01"
 
 
 CLIENT_PAYMENTS = f"""

@@ -20,8 +20,8 @@ from quayside.sources.files import any_data_file, is_file_under, require_path
 
 log = logging.getLogger(__name__)
 
-# By default, Spark gives a scan task at least this much of a file.
-MIN_SCAN_BYTES = 4 << 20
+# Spark scans a file below this size with few tasks; spreading it over this many is plenty.
+SMALL_FILE_BYTES, MAX_SPREAD = 16 << 20, 16
 
 _TEXT, _ID, _INT, _DATE, _TIME = T.StringType(), T.LongType(), T.IntegerType(), T.DateType(), T.TimestampNTZType()
 _MONEY, _RATE = T.DecimalType(18, 2), T.DecimalType(18, 6)
@@ -91,16 +91,15 @@ def read_table(
     Spark would read them as nulls. Other absent columns are left out, as are undeclared ones.
 
     A table in one small file would keep just one core busy. Jobs that work hard on every row ask
-    to ``spread`` such a table over all cores; larger tables are never shuffled for this.
+    to ``spread`` such a table over more cores; larger tables are never shuffled for this.
     """
     declared = {field.name: field.dataType for field in SCHEMAS[name]}
     path = require_path(spark, table_path(data_dir, name), name)
     stored = [column for column in spark.read.parquet(path).columns if column.strip() in declared]
     schema = T.StructType([T.StructField(column, declared[column.strip()]) for column in stored])
     table = normalize_headers(spark.read.schema(schema).parquet(path))
-    cores = spark.sparkContext.defaultParallelism
-    if spread and is_file_under(spark, path, cores * MIN_SCAN_BYTES):
-        table = table.repartition(cores)
+    if spread and is_file_under(spark, path, SMALL_FILE_BYTES):
+        table = table.repartition(min(spark.sparkContext.defaultParallelism, MAX_SPREAD))
     return require_columns(table, declared if required is None else required, name)
 
 

@@ -98,12 +98,12 @@ def start_portal_matches(
         folded_key("invoice_key").alias("paid_invoice"),
         or_zero("total").alias("paid_amount"),
         "recorded_at",
-        F.col("recorded_at").cast("timestamp").alias("paid_time"),
+        _event_time("recorded_at").alias("paid_time"),
     ).withWatermark("paid_time", delay)
     bills = (
         clean_portal(portal, "fetched_at")
         .where("accepted")
-        .withColumn("listed_time", F.col("fetched_at").cast("timestamp"))
+        .withColumn("listed_time", _event_time("fetched_at"))
         .withWatermark("listed_time", delay)
     )
     listed = lookup(bills, invoices, ["reference"], "inner")
@@ -144,6 +144,11 @@ def _mark_repeats(charged: DataFrame, bills: VersionedTable) -> DataFrame:
     return lookup(charged, firsts, ["uuid"]).withColumn("is_repeat", is_repeat)
 
 
+def _event_time(time: str) -> Column:
+    """A time for the watermark, which starts in 1970 and would drop any mistyped earlier one."""
+    return F.greatest(F.col(time).cast("timestamp"), F.timestamp_seconds(F.lit(1)))
+
+
 def _within(time: str, other: str, distance: timedelta) -> Column:
     interval = F.expr(f"INTERVAL {int(distance.total_seconds())} SECONDS")
     return F.col(time).between(F.col(other) - interval, F.col(other) + interval)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from quayside.jobs import JOBS
 from quayside.session import MIN_SPLIT_ROWS_SETTING
+from quayside.workspace import materialize
 from tests.awkward import write_awkward_tables
 from tests.comparison import assert_equals_sql
 
@@ -32,19 +35,34 @@ STATEMENTS["archive_member_scan"] = "FROM archive_members"
 
 
 @pytest.fixture(scope="module")
-def awkward_tables(tmp_path_factory) -> str:
-    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+def inputs(spark, small_tables, tmp_path_factory) -> dict[str, tuple[SparkSession, str]]:
+    """The session and data folder of each kind of input."""
+    as_if_large = spark.newSession()
+    for setting, value in AS_IF_LARGE.items():
+        as_if_large.conf.set(setting, value)
+    awkward_tables = write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+    return {"samples": (spark, small_tables), "awkward rows as if large": (as_if_large, awkward_tables)}
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, small_tables, name):
-    assert_equals_sql(JOBS[name](spark, small_tables), small_tables, STATEMENTS[name])
+@pytest.fixture(scope="module")
+def runs(request, inputs):
+    """Starts the selected cases side by side, since each is too small to keep the cores busy."""
+
+    def run(name: str, kind: str) -> DataFrame:
+        return materialize(JOBS[name](*inputs[kind]))
+
+    tests = (item for item in request.session.items if item.function is test_a_job_equals_its_statement)
+    cases = [(test.callspec.params["name"], test.callspec.params["kind"]) for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_rows_with_the_plans_of_large_tables(spark, settings, awkward_tables, name):
-    with settings(AS_IF_LARGE):
-        assert_equals_sql(JOBS[name](spark, awkward_tables), awkward_tables, STATEMENTS[name])
+@pytest.mark.parametrize("kind", ["samples", "awkward rows as if large"])
+def test_a_job_equals_its_statement(inputs, runs, kind, name):
+    _, data_dir = inputs[kind]
+    assert_equals_sql(runs[name, kind].result(), data_dir, STATEMENTS[name])
 
 
 def test_only_estimates_models_and_stateful_jobs_lack_a_statement():

@@ -20,7 +20,7 @@ from quayside.operators import columns, dedup, filters, ordering
 from quayside.operators.components import connected_components
 from quayside.operators.edit_distance import nearest_match, single_edit_links
 from quayside.operators.frequent import frequent_values
-from quayside.operators.joins import lookup, lookup_many
+from quayside.operators.joins import lookup, salted_lookup
 from quayside.operators.quantiles import exact_quantiles
 from quayside.operators.rules import with_labels, with_matching_rules
 from quayside.operators.substrings import substring_join
@@ -120,7 +120,7 @@ def test_lookups_equal_plain_joins(spark, settings, min_rows):
         spark, "key bigint, n int", [(1, n) for n in range(30)] + [(2, 0)] * 9 + [(3, 0)] + [(None, 0)] * 9
     )
     with settings({MIN_SPLIT_ROWS_SETTING: min_rows}):
-        assert_same_rows(lookup_many(rows, table, ["key"], "n"), rows.join(table, "key", "left"))
+        assert_same_rows(salted_lookup(rows, table, ["key"], "n"), rows.join(table, "key", "left"))
     for how in ("inner", "left", "left_semi", "left_anti"):
         assert_same_rows(lookup(rows, table, ["key"], how), rows.join(table, "key", how))
 
