@@ -14,7 +14,7 @@ from quayside.sources.tables import read_table, read_tables
 
 CLASS_RULES, PARTNER_CLASS_RULES, FAMILY_RULES = "goods_class", "partner_class", "family"
 NO_CLASS, NO_FAMILY, NOT_LISTED = "SIN CLASIFICACION", "SIN FAMILIA", "none"
-DESCRIPTION_COLUMNS = ("branch", "reference", "declaration_no", "goods")
+DESCRIPTION_COLUMNS = ("operation_id", "branch", "reference", "declaration_no", "goods")
 
 
 def best_descriptions(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -35,19 +35,21 @@ def resolve_description(operations: DataFrame, entries: DataFrame) -> DataFrame:
 
     Correspondents' own texts are unreliable, so there the declaration's intake note (``fine``)
     comes before the operation's text (``own``). The shipment's note (``coarse``) comes last.
+
+    Only the keys of operations that can use a note are looked up. The wide rows are then shuffled
+    once, and by their unique ``operation_id``, which no large shipment can skew.
     """
     fine, coarse = best_descriptions(entries)
-    shipment = {"shipment": reference_key("reference")}
-    declaration = {**shipment, "serial": declaration_key("declaration_no")}
-    noted = lookup(lookup(operations, fine, declaration), coarse, shipment)
+    own = empty_to_null(F.trim("goods"))
     distrusted = is_correspondent() | contains_any("reference", *DOCUMENTED_PREFIXES)
-    own = F.when(distrusted & F.isnotnull("fine"), None).otherwise(empty_to_null(F.trim("goods")))
-    sources = ("own", "fine", "coarse")
-    chosen = {
-        "goods": F.coalesce(*sources, "goods"),
-        "goods_source": F.coalesce(*(F.when(F.isnotnull(name), name) for name in sources), F.lit("none")),
-    }
-    return noted.withColumn("own", own).withColumns(chosen).drop(*sources)
+    askers = operations.where(distrusted | own.isNull()).select(
+        "operation_id", reference_key("reference").alias("shipment"), declaration_key("declaration_no").alias("serial")
+    )
+    notes = lookup(lookup(askers, fine, ["shipment", "serial"]), coarse, ["shipment"]).drop("shipment", "serial")
+    sources = {"fine": F.col("fine"), "own": own, "coarse": F.col("coarse")}
+    source_names = (F.when(text.isNotNull(), name) for name, text in sources.items())
+    chosen = {"goods": F.coalesce(*sources.values(), "goods"), "goods_source": F.coalesce(*source_names, F.lit("none"))}
+    return operations.join(notes, "operation_id", "left").withColumns(chosen).drop("fine", "coarse")
 
 
 def catalog_key(text: ColumnOrName) -> Column:

@@ -209,9 +209,11 @@ def _heading_for(synonyms: Sequence[str]) -> Column:
     return F.coalesce(*map(find, synonyms))
 
 
-def snapshot_manifest(spark: SparkSession, data_dir: str, *, files: Sequence[str] = ()) -> DataFrame:
+def snapshot_manifest(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, files: Sequence[str] = ()
+) -> DataFrame:
     """Which tracking files count, and in which order they override each other."""
-    return rank_files(read_table(spark, data_dir, "tracking_rows"), files)
+    return rank_files(read_tracking_rows(spark, data_dir, folder, new_folder(spark, "tracking-manifest")), files)
 
 
 def tracking_sheet_records(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
