@@ -44,6 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
         )
         command.add_argument("data_dir", help="folder with one <table>.parquet for each raw table")
         command.add_argument("--save", default=None, help="new folder for the returned rows, instead of showing some")
+        command.add_argument("--conf", default=[], action="append", metavar="KEY=VALUE", help="a Spark setting")
         _add_options(command, job)
     return parser
 
@@ -52,6 +53,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run the job that the arguments name; returns the exit status."""
     options = vars(build_parser().parse_args(arguments))
     name, data_dir, save = options.pop("job"), options.pop("data_dir"), options.pop("save")
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
     if scope := {part: options.pop(part) for part in SCOPE_FLAGS if part in options}:
         options["scope"] = ClientScope(**scope)
     if "dates" in options:
@@ -61,7 +63,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log = logging.getLogger("quayside")
     log.setLevel(logging.INFO)
     try:
-        result = JOBS[name](build_session(name=name), data_dir, **options)
+        result = JOBS[name](build_session(settings=settings, name=name), data_dir, **options)
     except QuaysideError as error:
         log.error("%s stopped: %s", name, error)
         return 1

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import calendar
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -63,6 +64,14 @@ class DateRange:
         return as_column(day).between(self.start, self.end)
 
 
+def check_periods(periods: Iterable[str]) -> list[str]:
+    """The distinct periods in order. They become folder names, so each must be written ``yyyy-MM``."""
+    periods = sorted(set(periods))
+    if malformed := [period for period in periods if not re.fullmatch(r"\d{4}-(0[1-9]|1[0-2])", period)]:
+        raise ValueError(f"periods are written yyyy-MM, unlike {', '.join(malformed)}")
+    return periods
+
+
 def legal_entity(entities: Mapping[str, ClientScope]) -> Column:
     """The name of the first entity whose scope covers a row; null if there is none."""
     return F.coalesce(*(F.when(scope.covers(), name) for name, scope in entities.items()))

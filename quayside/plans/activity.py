@@ -207,7 +207,8 @@ def linked_shipment_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_reference_volumes(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Store a small sketch per client and month, and estimate distinct shipments from those alone."""
     sketches = reference_sketches(read_table(spark, data_dir, "operations"))
-    stored = write_table(sketches, output or new_folder(spark, "shipment-sketches"))
+    output = output or new_folder(spark, "shipment-volumes")
+    stored = write_table(sketches, f"{output}/sketches")
     levels = (merge_sketches(stored, by).withColumn("level", F.lit(level)) for level, by in VOLUME_LEVELS.items())
     estimates = union_drifting(levels).fillna(ALL, ["client", "period"])
     return estimates.select("level", "client", "period", "operation_count", "reference_estimate")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quayside.errors import MissingInputError
 from quayside.functions.keys import folded_key
 from quayside.functions.money import sum_money
-from quayside.operators.filters import ClientScope
+from quayside.operators.filters import ClientScope, check_periods
 from quayside.plans import documents
 from quayside.plans.ledger import LEDGER_INPUTS, ledger_from_tables, ledger_operations, write_pieces
 from quayside.plans.reconciliation import unify, write_repaired
@@ -121,7 +121,7 @@ class ExpenseClose:
         elif periods is None:
             operations = read_table(self.spark, self.data_dir, "operations", LEDGER_INPUTS)
             periods = periods_in(ledger_operations(operations, self.scope))
-        return sorted(set(periods))
+        return check_periods(periods)
 
     def _report(self, result: CloseResult, last_stage: int) -> None:
         """Log how each period fared, and store the same under ``status``."""

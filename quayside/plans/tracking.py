@@ -244,7 +244,8 @@ def tracking_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def tracking_change_history(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write from when to when each status and expected arrival of a shipment held."""
     keyed, _, _ = _read_keyed(spark, data_dir)
-    return write_table(change_history(keyed), output or new_folder(spark, "tracking-history"))
+    output = output or new_folder(spark, "tracking-history")
+    return write_table(change_history(keyed), f"{output}/change_history")
 
 
 def tracking_eta_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,8 @@ SETTINGS = {
     # Broadcast a join side only after measuring it, and split the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Beyond 2,000 partitions Spark reports only average block sizes, which would hide hot keys.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Streams and loops repeat the same plans, which should not be compiled anew each time.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A report has a folder per month. Ten years of them are listed faster without a job.

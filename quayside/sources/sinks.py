@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.columns import quoted
+from quayside.operators.filters import check_periods
 from quayside.operators.ordering import sort_report
 from quayside.session import concurrently
 from quayside.sources.files import any_data_file, exists, list_names, require_path
@@ -53,7 +54,7 @@ def write_report(
     empty, so that rows of an earlier run do not linger. With ``sort_by``, a period's files hold
     its rows in that order when taken by name. Either way a large period spans many tasks.
     """
-    spark, folder_of = df.sparkSession, partial(_period_folder, path)
+    spark, folder_of, periods = df.sparkSession, partial(_period_folder, path), check_periods(periods)
     # A period that this run replaces loses the file noted here.
     witnesses = {period: any_data_file(spark, folder_of(period)) for period in stored_periods(spark, path)}
     arranged = sort_report(df, ["period", *sort_by], nulls_first) if sort_by else df.hint("rebalance", "period")

@@ -7,16 +7,19 @@ exists. A job decides what a version holds: the whole table, changed rows, or wh
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.errors import MissingInputError
-from quayside.operators.dedup import keep_latest
 from quayside.sources.files import list_names, touch
 from quayside.sources.sinks import stored_periods
 
+# Ends the marker of a version that makes all earlier ones needless.
+WHOLE = ".whole"
+
 
 @dataclass(frozen=True)
 class VersionedTable:
@@ -27,34 +30,33 @@ class VersionedTable:
     before: int | None = None
 
     def versions(self) -> list[int]:
-        """The complete versions, oldest first."""
-        return [version for version in self._committed() if self.before is None or version < self.before]
+        """The complete versions that still count, oldest first."""
+        seen = {
+            number: whole for number, whole in self._markers().items() if self.before is None or number < self.before
+        }
+        first = max((number for number, whole in seen.items() if whole), default=0)
+        return sorted(number for number in seen if number >= first)
 
-    def commit(self, df: DataFrame, version: int | None = None, by_period: bool = False) -> int:
-        """Store the next version, or a given one. Committing a version again has no effect."""
-        committed = self._committed()
+    def commit(self, df: DataFrame, version: int | None = None, by_period: bool = False, whole: bool = False) -> None:
+        """Store the next version, or a given one. Committing a version again has no effect.
+
+        A ``whole`` version takes the place of all those before it.
+        """
+        committed = self._markers()
         if version is None:
             version = max(committed, default=-1) + 1
         if version not in committed:
             writer = df.hint("rebalance", "period").write.partitionBy("period") if by_period else df.write
             writer.option("partitionOverwriteMode", "static").parquet(self._folder(version), mode="overwrite")
-            touch(self.spark, f"{self.path}/_committed/{version}")
-        return version
+            touch(self.spark, f"{self.path}/_committed/{version}{WHOLE if whole else ''}")
 
     def snapshot(self) -> DataFrame:
-        """The newest version, where each holds the whole table."""
+        """The rows of the newest version."""
         return self._read(map(self._folder, self.versions()[-1:])).drop("version")
 
     def history(self) -> DataFrame:
-        """The rows of all versions, with their ``version``."""
-        return self._read(map(self._folder, self.versions()))
-
-    def latest_rows(self, key: Sequence[str], identity: Sequence[str] = ()) -> DataFrame:
-        """The newest row of each key, where versions hold changed rows.
-
-        Rows with a null key are all kept; ``identity`` names the columns that tell them apart.
-        """
-        return keep_latest(self.history(), key, ["version", *identity]).drop("version")
+        """The rows of all ``versions``, with their ``version``."""
+        return self._read(map(self._folder, self.versions())).withColumn("version", F.col("version").cast("int"))
 
     def periods(self) -> dict[str, int]:
         """The newest version of each period, where versions are stored by period."""
@@ -69,8 +71,9 @@ class VersionedTable:
         folders = (f"{self._folder(version)}/period={period}" for period, version in self.periods().items())
         return self._read(folders).drop("version")
 
-    def _committed(self) -> list[int]:
-        return sorted(int(name) for name in list_names(self.spark, f"{self.path}/_committed") if name.isdigit())
+    def _markers(self) -> dict[int, bool]:
+        names = list_names(self.spark, f"{self.path}/_committed")
+        return {int(name.removesuffix(WHOLE)): name.endswith(WHOLE) for name in names if name[0].isdigit()}
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"

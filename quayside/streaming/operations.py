@@ -19,9 +19,8 @@ from quayside.plans.kpis import reference_count
 from quayside.plans.publishing import PublishLog
 from quayside.session import concurrently
 from quayside.sources.sinks import periods_in, read_report, write_report
-from quayside.sources.tables import SCHEMAS, literal_table
 from quayside.sources.versions import VersionedTable
-from quayside.streaming.runtime import commit_to, start
+from quayside.streaming.runtime import appended, commit_to, newest_by, read_batches, start, store_batch
 
 PUBLISHED, HELD = "published", "held"
 # An operation is late if it is recorded more than this many days after its duties were paid.
@@ -39,20 +38,18 @@ def start_period_reports(
     """
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        published, held = (VersionedTable(spark, f"{output}/{state}_rows") for state in (PUBLISHED, HELD))
-        rows = _duty_rows(batch)
+        spark, rows = batch.sparkSession, _duty_rows(batch)
         # The decision is stored first, so a replayed batch repeats it even if the log has moved on.
         decisions = VersionedTable(spark, f"{output}/decisions", before=batch_id + 1)
         is_closed = F.col("period").isin(*publish_log.sent_periods().difference(forced))
         decisions.commit(rows.select("period", is_closed.alias("closed")).distinct(), batch_id)
         touched = periods_in(decisions.snapshot().where("not closed"))
-        is_open = F.col("period").isin(touched)
+        is_open, published = F.col("period").isin(touched), f"{output}/{PUBLISHED}_rows"
         concurrently(
-            partial(published.commit, rows.where(is_open), batch_id, by_period=True),
-            partial(held.commit, rows.where(~is_open), batch_id),
+            partial(store_batch, published, appended, rows.where(is_open), batch_id, by_period=True),
+            partial(store_batch, f"{output}/{HELD}_rows", appended, rows.where(~is_open), batch_id),
         )
-        month_rows = published.history().where(is_open) if touched else rows.limit(0)
+        month_rows = read_batches(spark, published, appended).where(is_open) if touched else rows.limit(0)
         write_report(_duty_totals(month_rows, PUBLISHED), f"{output}/report")
 
     return start(operations.writeStream.foreachBatch(refresh), output, every)
@@ -60,10 +57,8 @@ def start_period_reports(
 
 def read_period_reports(spark: SparkSession, output: str) -> DataFrame:
     """Duty totals per month and funding tier: those published, and those of the rows held aside."""
-    held = VersionedTable(spark, f"{output}/{HELD}_rows")
-    if not held.versions():
-        return _duty_totals(_duty_rows(literal_table(spark, SCHEMAS["operations"])), HELD)
-    return union_drifting([_duty_totals(held.history(), HELD), read_report(spark, f"{output}/report", "duty report")])
+    held = _duty_totals(read_batches(spark, f"{output}/{HELD}_rows", appended), HELD)
+    return read_report(spark, f"{output}/report", "duty report").unionByName(held)
 
 
 def start_branch_volumes(operations: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -88,12 +83,13 @@ def start_branch_volumes(operations: DataFrame, output: str, every: str | None =
             F.count_if("is_late").alias("late_count"),
         )
     )
-    return start(counts.writeStream.outputMode("update").foreachBatch(commit_to(f"{output}/weeks")), output, every)
+    store = commit_to(f"{output}/weeks", newest_by(*WEEKLY_KEY))
+    return start(counts.writeStream.outputMode("update").foreachBatch(store), output, every)
 
 
 def read_branch_volumes(spark: SparkSession, output: str) -> DataFrame:
     """The current counts of every week and branch type."""
-    return VersionedTable(spark, f"{output}/weeks").latest_rows(WEEKLY_KEY)
+    return read_batches(spark, f"{output}/weeks", newest_by(*WEEKLY_KEY))
 
 
 def _duty_rows(operations: DataFrame) -> DataFrame:

@@ -9,13 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.operators.dedup import keep_latest
-from quayside.operators.joins import lookup
 from quayside.plans.documents import assemble_documents, extract_declarations
 from quayside.plans.tracking import FIXED_KEYS, RECORD_ORDER, SHIPMENT_ID, Key, with_row_key
 from quayside.plans.tracking_sheets import RECORD_ID, as_fields, sheet_records
-from quayside.sources.versions import VersionedTable
-from quayside.streaming.runtime import commit_to, start
-from quayside.workspace import materialize
+from quayside.streaming.runtime import commit_to, newest_by, read_batches, start, store_batch
 
 
 def start_tracking_latest(
@@ -24,24 +21,22 @@ def start_tracking_latest(
     """Keep the latest record of each tracked shipment, and how often the shipment was seen.
 
     A workbook must arrive whole, as its rows are named by its own header. An older workbook that
-    comes late adds to the count but replaces nothing. A batch writes only the shipments it saw.
+    comes late adds to the count but replaces nothing. Neither result depends on arrival order, so
+    a batch stores just its own latest records and counts, without reading the table.
     """
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table = VersionedTable(batch.sparkSession, f"{output}/shipments", before=batch_id)
-        records = with_row_key(sheet_records(batch), keys).withColumn("seen_count", F.lit(1).cast("bigint"))
-        if table.versions():
-            records = materialize(records)
-            earlier = lookup(table.history(), records.select(*SHIPMENT_ID).distinct(), SHIPMENT_ID, "left_semi")
-            records = records.unionByName(keep_latest(earlier, SHIPMENT_ID, ["version"]).drop("version"))
-        table.commit(keep_latest(records, SHIPMENT_ID, RECORD_ORDER, seen_count=F.sum("seen_count")), batch_id)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        latest = keep_latest(
+            with_row_key(sheet_records(batch), keys), SHIPMENT_ID, RECORD_ORDER, seen_count=F.count("*")
+        )
+        store_batch(f"{output}/shipments", _merge_sightings, latest, batch_id)
 
-    return start(rows.writeStream.foreachBatch(merge), output, every)
+    return start(rows.writeStream.foreachBatch(store), output, every)
 
 
 def read_tracking_latest(spark: SparkSession, output: str) -> DataFrame:
     """The current record of every shipment, and every record that has no key."""
-    current = VersionedTable(spark, f"{output}/shipments").latest_rows(SHIPMENT_ID, identity=["file_name", "row_no"])
+    current = read_batches(spark, f"{output}/shipments", _merge_sightings)
     return current.select(*RECORD_ID, "modified_at", "row_key", as_fields(), "seen_count")
 
 
@@ -51,10 +46,14 @@ def start_declaration_intake(pages: DataFrame, output: str, every: str | None =
     A field may run over a page break, so the state store keeps each document's pages.
     """
     declarations = extract_declarations(assemble_documents(pages), "page_count", "last_fetched_at")
-    writer = declarations.writeStream.outputMode("update").foreachBatch(commit_to(f"{output}/declarations"))
-    return start(writer, output, every)
+    store = commit_to(f"{output}/declarations", newest_by("file_name"))
+    return start(declarations.writeStream.outputMode("update").foreachBatch(store), output, every)
 
 
 def read_declaration_intake(spark: SparkSession, output: str) -> DataFrame:
     """The fields of every declaration, from all of its pages so far."""
-    return VersionedTable(spark, f"{output}/declarations").latest_rows(["file_name"])
+    return read_batches(spark, f"{output}/declarations", newest_by("file_name"))
+
+
+def _merge_sightings(batches: DataFrame) -> DataFrame:
+    return keep_latest(batches.drop("version"), SHIPMENT_ID, RECORD_ORDER, seen_count=F.sum("seen_count"))

@@ -12,13 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.functions.dates import calendar_days, parse_date, period_of
 from quayside.functions.keys import folded_key, invoice_key, known_key, stripped_key
 from quayside.functions.money import or_zero, sum_money
+from quayside.operators.columns import union_drifting
 from quayside.operators.filters import filter_present
 from quayside.operators.joins import lookup
 from quayside.plans.documents import clean_portal
 from quayside.plans.spend import invoice_clients
 from quayside.session import concurrently
-from quayside.sources.versions import VersionedTable
-from quayside.streaming.runtime import commit_to, start
+from quayside.streaming.runtime import appended, commit_to, read_batches, start, store_batch
 from quayside.workspace import materialize, stage_table
 
 UNASSIGNED = "UNASSIGNED"
@@ -33,44 +33,38 @@ def start_expense_totals(
     """Keep each client's monthly vendor spend, counting a bill once however often it is captured.
 
     Payments must arrive in ``payment_id`` order. Those that repeat an earlier tax UUID are stored
-    under ``repeats``. A repeat may come years later, so the UUIDs seen are a table, not state.
+    under ``repeats``. A repeat may come years later, so the state keeps every UUID's first payment
+    for good; each batch is handed that state for its own UUIDs along with its rows.
     """
     clients = stage_table(invoice_clients(operations), "invoice-clients")
+    bills = payments.withColumn("uuid", known_key("uuid"))
+    firsts = filter_present(bills, "uuid").groupBy("uuid").agg(F.min("payment_id").alias("first_payment_id"))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        bills, repeats, totals = (
-            VersionedTable(batch.sparkSession, f"{output}/{name}", before=batch_id)
-            for name in ("bills", "repeats", "totals")
-        )
-        charged = materialize(_mark_repeats(_charge(batch, clients), bills))
+        marked = materialize(_charge(_mark_repeats(materialize(batch)), clients))
         is_repeat = F.col("is_repeat")
-        increments = charged.select(
-            "client",
-            "period",
-            (~is_repeat).cast("bigint").alias("payment_count"),
-            F.when(~is_repeat, F.col("total")).alias("total"),
-            is_repeat.cast("bigint").alias("repeat_count"),
-        )
-        if totals.versions():
-            increments = increments.unionByName(totals.snapshot())
-        new_totals = increments.groupBy("client", "period").agg(
-            F.sum("payment_count").alias("payment_count"),
-            sum_money("total").alias("total"),
-            F.sum("repeat_count").alias("repeat_count"),
+        increments = marked.groupBy("client", "period").agg(
+            F.count_if(~is_repeat).alias("payment_count"),
+            sum_money("total", ~is_repeat).alias("total"),
+            F.count_if(is_repeat).alias("repeat_count"),
         )
-        new_bills = charged.where(~is_repeat & F.isnotnull("uuid")).select("uuid", "payment_id")
         concurrently(
-            partial(bills.commit, new_bills, batch_id),
-            partial(repeats.commit, charged.where(is_repeat).drop("is_repeat"), batch_id),
-            partial(totals.commit, new_totals, batch_id),
+            partial(store_batch, f"{output}/repeats", appended, marked.where(is_repeat).drop("is_repeat"), batch_id),
+            partial(store_batch, f"{output}/totals", _add_up, increments, batch_id),
         )
 
-    return start(payments.writeStream.foreachBatch(add), output, every)
+    rows = bills.select("payment_id", "uuid", "invoice_key", "expense_date", "recorded_at", "total")
+    return start(union_drifting([rows, firsts]).writeStream.outputMode("update").foreachBatch(add), output, every)
 
 
 def read_expense_totals(spark: SparkSession, output: str) -> DataFrame:
     """The current payments, spend and repeats of every client and month."""
-    return VersionedTable(spark, f"{output}/totals").snapshot()
+    return read_batches(spark, f"{output}/totals", _add_up)
+
+
+def read_repeated_bills(spark: SparkSession, output: str) -> DataFrame:
+    """The payments left out of the totals so far, each with the ``first_payment_id`` of its bill."""
+    return read_batches(spark, f"{output}/repeats", appended)
 
 
 def start_portal_matches(
@@ -114,34 +108,34 @@ def start_portal_matches(
     pairs = paid.join(listed, same_bill & in_time).select(
         "payment_id", "portal_id", "reference", "amount", lag_days.alias("lag_days")
     )
-    return start(pairs.writeStream.foreachBatch(commit_to(f"{output}/pairs")), output, every)
+    return start(pairs.writeStream.foreachBatch(commit_to(f"{output}/pairs", appended)), output, every)
 
 
 def read_portal_matches(spark: SparkSession, output: str) -> DataFrame:
     """All pairs found so far."""
-    return VersionedTable(spark, f"{output}/pairs").history().drop("version")
+    return read_batches(spark, f"{output}/pairs", appended)
+
+
+def _mark_repeats(batch: DataFrame) -> DataFrame:
+    """Join the two kinds of row in a batch: payments, and the first payment of each of their bills."""
+    payments = batch.where(F.isnotnull("payment_id")).drop("first_payment_id")
+    firsts = batch.where(F.isnull("payment_id")).select("uuid", "first_payment_id")
+    is_repeat = F.coalesce(F.col("first_payment_id") < F.col("payment_id"), F.lit(False))
+    return lookup(payments, firsts, ["uuid"]).withColumn("is_repeat", is_repeat)
 
 
 def _charge(payments: DataFrame, clients: DataFrame) -> DataFrame:
-    """Each payment under its client, and the month of its bill or else of its booking."""
-    return lookup(payments, clients, {"invoice": folded_key("invoice_key")}).select(
-        "payment_id",
-        known_key("uuid").alias("uuid"),
-        F.coalesce("client", F.lit(UNASSIGNED)).alias("client"),
-        period_of(F.coalesce(parse_date("expense_date"), F.to_date("recorded_at"))).alias("period"),
-        "total",
-    )
+    """Add each payment's ``client``, and the ``period`` of its bill or else of its booking."""
+    charged = lookup(payments, clients, {"invoice": folded_key("invoice_key")}).fillna(UNASSIGNED, ["client"])
+    return charged.withColumn("period", period_of(F.coalesce(parse_date("expense_date"), F.to_date("recorded_at"))))
 
 
-def _mark_repeats(charged: DataFrame, bills: VersionedTable) -> DataFrame:
-    """Add the ``first_payment_id`` of each bill, from this batch or an earlier one, and ``is_repeat``."""
-    captures = charged.where(F.isnotnull("uuid")).select("uuid", "payment_id")
-    if bills.versions():
-        earlier = lookup(bills.history().drop("version"), captures.select("uuid").distinct(), ["uuid"], "left_semi")
-        captures = captures.unionByName(earlier)
-    firsts = captures.groupBy("uuid").agg(F.min("payment_id").alias("first_payment_id"))
-    is_repeat = F.coalesce(F.col("first_payment_id") < F.col("payment_id"), F.lit(False))
-    return lookup(charged, firsts, ["uuid"]).withColumn("is_repeat", is_repeat)
+def _add_up(increments: DataFrame) -> DataFrame:
+    return increments.groupBy("client", "period").agg(
+        F.sum("payment_count").alias("payment_count"),
+        sum_money("total").alias("total"),
+        F.sum("repeat_count").alias("repeat_count"),
+    )
 
 
 def _event_time(time: str) -> Column:

@@ -5,12 +5,19 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from quayside.operators.dedup import keep_latest
 from quayside.sources.tables import SCHEMAS
 from quayside.sources.versions import VersionedTable
 
 BatchHandler = Callable[[DataFrame, int], None]
+# Turns the rows of several batches, each with its ``version``, into the table that they amount to.
+Merge = Callable[[DataFrame], DataFrame]
+
+# A reader never has to merge more batches than this.
+MAX_UNMERGED_BATCHES = 64
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -32,15 +39,38 @@ def start(writer: DataStreamWriter, output: str, every: str | None = None) -> St
     return writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()
 
 
-def commit_to(path: str) -> BatchHandler:
-    """A batch handler that stores each batch as a version of a table."""
+def appended(batches: DataFrame) -> DataFrame:
+    """The ``Merge`` of batches that only add rows."""
+    return batches.drop("version")
+
+
+def newest_by(*key: str) -> Merge:
+    """The ``Merge`` of batches whose rows replace earlier ones with the same key."""
+    return lambda batches: keep_latest(batches, key, ["version"]).drop("version")
+
+
+def store_batch(path: str, merge: Merge, rows: DataFrame, batch_id: int, by_period: bool = False) -> None:
+    """Add a batch to a table. It writes only its own rows, except that now and then it merges all."""
+    table = VersionedTable(rows.sparkSession, path, before=batch_id)
+    merge_now = len(table.versions()) >= MAX_UNMERGED_BATCHES and (not by_period or bool(table.periods()))
+    if merge_now:
+        rows = merge(rows.withColumn("version", F.lit(batch_id)).unionByName(table.history()))
+    table.commit(rows, batch_id, by_period, whole=merge_now)
+
+
+def read_batches(spark: SparkSession, path: str, merge: Merge) -> DataFrame:
+    """The table that the batches stored so far amount to."""
+    return merge(VersionedTable(spark, path).history())
+
+
+def commit_to(path: str, merge: Merge) -> BatchHandler:
+    """A handler that stores the output of a stateful query."""
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        table = VersionedTable(batch.sparkSession, path)
-        if batch_id in table.versions():
+        if batch_id in VersionedTable(batch.sparkSession, path).versions():
             # The rows of a replayed batch are stored already, but its state has yet to be saved.
             batch.write.format("noop").mode("append").save()
         else:
-            table.commit(batch, batch_id)
+            store_batch(path, merge, batch, batch_id)
 
     return commit

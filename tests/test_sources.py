@@ -61,6 +61,12 @@ def test_a_rerun_replaces_its_own_periods_and_no_others(spark, output):
     assert sorted(Path(output, "period=2026-01").iterdir()) == january
 
 
+def test_a_malformed_period_is_refused_before_anything_is_written(spark, output):
+    with pytest.raises(ValueError, match="unlike 2026-1/.."):
+        sinks.write_report(report(spark, ("2026-01", 1)), output, periods=["2026-01", "2026-1/.."])
+    assert not Path(output).exists()
+
+
 def test_reports_without_rows_keep_their_columns(spark, output):
     sinks.write_report(report(spark), f"{output}/monthly")
     assert spark.read.parquet(f"{output}/monthly").columns == ["n", "period"]
@@ -95,7 +101,9 @@ def test_a_version_counts_only_once_it_is_complete(spark, output):
     assert table.versions() == [0]
     table.commit(report(spark, ("2026-02", 20)))
     table.commit(report(spark, ("2026-02", 99)), version=1)
-    assert_same_rows(table.latest_rows(["period"]), [("2026-01", 1), ("2026-02", 20)])
+    assert_same_rows(table.history(), [("2026-01", 1, 0), ("2026-02", 2, 0), ("2026-02", 20, 1)])
+    table.commit(report(spark, ("2026-03", 3)), whole=True)
+    assert_same_rows(table.history(), [("2026-03", 3, 2)])
     assert VersionedTable(spark, output, before=1).snapshot().count() == 2
 
 
@@ -197,6 +205,14 @@ def test_a_database_extract_is_parallel_complete_and_restartable(spark, embedded
         assert database.scan_table(spark, source, view, 4).select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_an_extract_refuses_to_overwrite_a_table_of_other_origin(spark, embedded, tmp_path):
+    source, _ = embedded
+    data = write_tables(tmp_path, invoices=[{"folio": 1}])
+    with pytest.raises(QuaysideError, match="not from an extract"):
+        database.extract_database(spark, source, data)
+    assert tables.read_table(spark, data, "invoices").count() == 1
+
+
 def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster():
     def session(master: str, setting: str | None) -> Mock:
         answers = {"conf.get.return_value": setting, "sparkContext.getCheckpointDir.return_value": None}

@@ -15,13 +15,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from quayside.plans.publishing import SENT, LogEntry, PublishLog
 from quayside.streaming import operations, paperwork, payments
 from quayside.streaming.runtime import read_arrivals
-from tests.builders import arrow_table, frame, sheet, stored_rows
+from tests.builders import arrow_table, frame, sheet
 from tests.comparison import assert_same_rows
 
 
-@pytest.fixture
-def feed(spark, settings, tmp_path, output):
+@pytest.fixture(params=[pytest.param(64, id="batches apart"), pytest.param(1, id="batches merged")])
+def feed(request, spark, settings, monkeypatch, tmp_path, output):
     """Lands rows and runs a job on them. With ``crash``, it first dies after storing the batch."""
+    monkeypatch.setattr("quayside.streaming.runtime.MAX_UNMERGED_BATCHES", request.param)
     foreach_batch = DataStreamWriter.foreachBatch
 
     def then_die(writer, handle):
@@ -118,8 +119,8 @@ def test_a_bill_counts_once_within_and_across_batches(spark, feed, output):
     feed(start, payments=bills((2, "u"), (1, "U"), (3, "S/D")))
     feed(start, crash=True, payments=bills((4, " u "), (5, "S/D"), (6, "v")))
     assert_same_rows(payments.read_expense_totals(spark, output), [("ACME", "2024-01", 4, 15, 2)])
-    (repeat,) = stored_rows(f"{output}/repeats/version=1")
-    assert (repeat["payment_id"], repeat["first_payment_id"]) == (4, 1)
+    repeats = payments.read_repeated_bills(spark, output)
+    assert_same_rows(repeats.select("payment_id", "first_payment_id"), [(2, 1), (4, 1)])
 
 
 def test_payments_and_portal_bills_pair_up_whichever_comes_first(spark, feed, output):
