@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import lookup
-from quayside.workspace import stage_table
+from quayside.workspace import materialize, stage_table
 
 
 def connected_components(links: DataFrame, node: str, link: str) -> DataFrame:
@@ -19,7 +19,7 @@ def connected_components(links: DataFrame, node: str, link: str) -> DataFrame:
     each orders nodes by a fresh hash, which needs only logarithmically many passes on any graph
     (Bögeholz, Brand and Todor, ICDE 2020). Every pass is stored on shared storage.
 
-    ``links`` is read twice.
+    ``links`` is read more than once.
     """
     members = links.where(F.isnotnull(link)).select(F.col(node).alias("a"), F.col(link).alias("link"))
     leaders = (
@@ -28,7 +28,7 @@ def connected_components(links: DataFrame, node: str, link: str) -> DataFrame:
         .where(F.col("size") > 1)
         .drop("size")
     )
-    edges = _store_edges(lookup(members, leaders, ["link"], "inner"))
+    edges = _store_edges(lookup(members, leaders, ["link"], "inner", salt="rows"))
 
     merges = []
     edge_count, stalled = edges.count(), False
@@ -49,6 +49,13 @@ def connected_components(links: DataFrame, node: str, link: str) -> DataFrame:
     return components.withColumnRenamed("node", node)
 
 
+def with_group_totals(rows: DataFrame, components: DataFrame, node: str, **totals: Column) -> DataFrame:
+    """Add to each node's row aggregates over its component. An unlinked node is a group of one."""
+    members = materialize(rows.join(components, node, "left").withColumn("component", F.coalesce("component", node)))
+    groups = members.groupBy("component").agg(*(total.alias(name) for name, total in totals.items()))
+    return lookup(members, groups, ["component"], salt="rows").drop("component")
+
+
 def _store_edges(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
     return stage_table(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "edges")

@@ -61,7 +61,7 @@ def propagate_in_group(
 ) -> DataFrame:
     """Overwrite each column with its last non-null value among the rows of the same key.
 
-    Rows with a null in their key keep their own values. ``df`` is read twice.
+    Rows with a null in their key keep their own values. ``df`` is read more than once.
     """
     position = sort_key(order_by)
     last_values = (
@@ -70,7 +70,7 @@ def propagate_in_group(
         .agg(*(F.max_by(name, F.when(F.isnotnull(name), position)).alias(f"_last_{name}") for name in columns))
     )
     return (
-        lookup(df, last_values, key)
+        lookup(df, last_values, key, salt="rows")
         .withColumns({name: F.coalesce(f"_last_{name}", name) for name in columns})
         .select(*df.columns)
     )

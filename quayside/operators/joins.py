@@ -1,80 +1,74 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows.
+"""An equi-join that stays balanced when one key holds a large share of the rows.
 
-Neither broadcasts an input: Spark does that by itself when it finds a side small enough.
+It forces no broadcast: Spark does that by itself when it finds a side small enough.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.text import ColumnOrName, all_of, as_column
-from quayside.session import min_split_rows, shuffle_partitions
+from quayside.operators.filters import filter_present
+from quayside.operators.skew import HotKeys, find_hot_keys
 
-JoinKeys = Mapping[str, ColumnOrName] | Sequence[str]
 
-# Hot keys are found in a sample that has about this many rows for each salt that a key needs.
-SAMPLED_ROWS_PER_SALT = 100
-
-
-def lookup(rows: DataFrame, table: DataFrame, on: JoinKeys, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Mapping[str, ColumnOrName] | Sequence[str],
+    how: str = "left",
+    salt: Literal["rows", "table"] | None = None,
+) -> DataFrame:
     """Add the other columns of ``table`` to ``rows``. Null keys match nothing.
 
     ``on`` lists the key columns of ``table``, or maps each to the value that ``rows`` has for it.
 
-    Adaptive execution splits a hot key over many tasks only if both sides come straight from a
-    shuffle and nothing later relies on the join's partitioning. A table just aggregated by its
-    key breaks the first condition, and a later grouping by that key the second. Joining on a
+    ``salt`` names the side that may have hot keys. Their rows are dealt to several tasks, and the
+    other side's rows with those keys are copied to each. Finding them takes one more pass over that
+    side's keys, so it suits stored tables. The table can be salted in left and inner joins only.
+
+    Other hot keys are left to adaptive execution, which splits them if both sides come straight
+    from a shuffle and nothing later relies on the join's partitioning. A table just aggregated by
+    its key breaks the first condition, and a later grouping by that key the second. Joining on a
     hash of the key as well restores both, and gives the sort a cheap first column to compare.
     """
+    values = on if isinstance(on, Mapping) else {name: name for name in on}
     types = {field.name: field.dataType for field in table.schema}
-    wanted = {f"_wanted_{name}": as_column(value).cast(types[name]) for name, value in _paired(on).items()}
-    offered = {name: f"_offered_{name}" for name in on}
-    same_key = all_of(F.col(left) == F.col(right) for left, right in zip(wanted, offered.values()))
-    same_hash = F.xxhash64(*wanted) == F.xxhash64(*offered.values())
-    joined = rows.withColumns(wanted).join(table.withColumnsRenamed(offered), same_hash & same_key, how)
-    return joined.drop(*wanted, *offered.values())
+    wanted, offered = ([f"_{side}_{name}" for name in on] for side in ("wanted", "offered"))
+    left = rows.withColumns({key: as_column(values[name]).cast(types[name]) for key, name in zip(wanted, on)})
+    right = table.withColumnsRenamed(dict(zip(on, offered)))
 
+    if salt == "rows" and (hot := find_hot_keys(left, wanted)):
+        joined = _join(*_deal(left, wanted, hot), *_copy(right, offered, hot), how)
+    elif salt == "table" and (hot := find_hot_keys(filter_present(right, *offered), offered)):
+        joined = _join(*_copy(left, wanted, hot), *_deal(right, offered, hot), how)
+        # A hot key has matches, so a copy that found none under its own salt stands for no row.
+        joined = joined.where(F.isnotnull(offered[0]) | ~hot.include(wanted))
+    else:
+        joined = _join(left, wanted, right, offered, how)
+    return joined.drop(*wanted, *offered, _salt_name(wanted), _salt_name(offered))
 
-def salted_lookup(
-    rows: DataFrame, table: DataFrame, on: JoinKeys, spread_by: ColumnOrName, how: str = "left"
-) -> DataFrame:
-    """A left or inner ``lookup`` where ``table`` may hold any number of rows for one key.
 
-    The table's hot keys are salted by a hash of ``spread_by``, and only the rows with those keys
-    are copied to match. This works where adaptive execution cannot help, as on the right side of
-    a left join. It costs one extra pass over the table's keys.
-    """
-    hot_keys = _hot_keys(table, list(on))
-    if hot_keys is None:
-        return lookup(rows, table, on, how)
-    salts = F.coalesce("_salts", F.lit(1))
-    salt = {"_salt": F.pmod(F.xxhash64(spread_by), salts), "_matched": F.lit(True)}
-    salted = lookup(table, hot_keys, list(on)).withColumns(salt).drop("_salts")
-    copies = lookup(rows, hot_keys, on).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    joined = lookup(copies, salted, {**_paired(on), "_salt": "_salt"}, how)
-    return joined.where(F.isnull("_salts") | F.col("_matched")).drop("_salts", "_salt", "_matched")
+def _join(left: DataFrame, left_key: list[str], right: DataFrame, right_key: list[str], how: str) -> DataFrame:
+    same_key = all_of(F.col(one) == F.col(other) for one, other in zip(left_key, right_key))
+    return left.join(right, (F.xxhash64(*left_key) == F.xxhash64(*right_key)) & same_key, how)
 
 
-def _hot_keys(table: DataFrame, key: Sequence[str]) -> DataFrame | None:
-    """The keys that need several ``_salts``, ready to broadcast; ``None`` if there are none.
+def _deal(df: DataFrame, key: list[str], hot: HotKeys) -> tuple[DataFrame, list[str]]:
+    """Give hot rows the salt of their partition, which also parts exact copies and is the same on a retry."""
+    salt = F.when(hot.include(key), F.spark_partition_id() % max(hot.tasks.values())).otherwise(0)
+    return df.withColumn(_salt_name(key), salt), [*key, _salt_name(key)]
 
-    The sample decides only how work is spread, never which rows are joined.
-    """
-    spark = table.sparkSession
-    partitions, rows_per_salt = shuffle_partitions(spark), min_split_rows(spark)
-    fraction = min(1.0, SAMPLED_ROWS_PER_SALT / rows_per_salt)
-    needed = F.ceil(F.count("*") / (fraction * rows_per_salt))
-    counted = table.select(*key).sample(fraction, seed=0).groupBy(*key).agg(needed.alias("_salts"))
-    # The limit bounds the broadcast. A key beyond it has less than one partition's share of rows.
-    hottest = counted.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(partitions).collect()
-    if not hottest:
-        return None
-    hot_keys = spark.createDataFrame(hottest, counted.schema)
-    return F.broadcast(hot_keys.withColumn("_salts", F.least("_salts", F.lit(partitions))))
-
-
-def _paired(on: JoinKeys) -> Mapping[str, ColumnOrName]:
-    return on if isinstance(on, Mapping) else {name: name for name in on}
+
+def _copy(df: DataFrame, key: list[str], hot: HotKeys) -> tuple[DataFrame, list[str]]:
+    """Repeat hot rows once for every salt."""
+    last_salt = F.when(hot.include(key), max(hot.tasks.values()) - 1).otherwise(0)
+    return df.withColumn(_salt_name(key), F.explode(F.sequence(F.lit(0), last_salt))), [*key, _salt_name(key)]
+
+
+def _salt_name(key: list[str]) -> str:
+    return f"{key[0]}_salt"

@@ -7,7 +7,6 @@ inside each slice, and carries over what a group brings along from its other sli
 
 from __future__ import annotations
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 
@@ -16,11 +15,11 @@ from pyspark.sql import functions as F
 
 from quayside.functions.money import or_zero
 from quayside.functions.text import ColumnOrName, as_column
-from quayside.session import min_split_rows, shuffle_partitions
+from quayside.operators.skew import find_hot_keys
 from quayside.workspace import materialize
 
 # Slices are dealt to tasks by hash, which comes out more even if each task gets several.
-SLICES_PER_PARTITION = 4
+SLICES_PER_TASK = 4
 
 
 class Measure(ABC):
@@ -123,22 +122,13 @@ def over_groups(df: DataFrame, by: Sequence[str], order_by: Sequence[ColumnOrNam
     With no ``by``, the table is one group. ``df`` is materialized, as it is read more than once.
     """
     rows, order = materialize(df), [F.asc_nulls_last(value) for value in order_by]
-    partitions, min_rows = shuffle_partitions(df.sparkSession), min_split_rows(df.sparkSession)
-
-    # Groups are told apart by hash here. A collision only sends a small group the long way.
-    group_hash = F.xxhash64(F.lit(0), *by)
-    sizes = rows.groupBy(group_hash).count().where(F.col("count") > min_rows)
-    largest = dict(sizes.orderBy(F.desc("count")).limit(partitions).collect())
-    fair_share = sum(largest.values()) / partitions
-    hot = {group: size for group, size in largest.items() if size >= fair_share}
-
     window = Window.partitionBy(*by).orderBy(*order)
     in_one_task = {name: measure.result(window, F.lit(None)) for name, measure in measures.items()}
+    hot = find_hot_keys(rows, by)
     if not hot:
         return rows.withColumns(in_one_task)
 
-    is_hot = group_hash.isin(*hot)
-    slice_count = min(math.ceil(sum(hot.values()) / min_rows), partitions) * SLICES_PER_PARTITION
+    is_hot, slice_count = hot.include(by), sum(hot.tasks.values()) * SLICES_PER_TASK
     ranged = rows.where(is_hot).repartitionByRange(slice_count, *by, *order)
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     return rows.where(~is_hot).withColumns(in_one_task).unionByName(_over_slices(sliced, by, order_by, measures))

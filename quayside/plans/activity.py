@@ -14,10 +14,9 @@ from quayside.functions.keys import folded_key, invoice_key, known_key
 from quayside.functions.money import MONEY_TOTAL, or_zero, sum_money
 from quayside.functions.text import distinct_items
 from quayside.operators.columns import union_drifting
-from quayside.operators.components import connected_components
+from quayside.operators.components import connected_components, with_group_totals
 from quayside.operators.dedup import keep_first
 from quayside.operators.filters import DateRange, drop_matching, filter_present
-from quayside.operators.joins import lookup
 from quayside.operators.quantiles import exact_quantiles
 from quayside.plans.clearance import LEAD_TIMES, paid_operations, payment_days, with_dates, with_lead_times
 from quayside.plans.defaults import BACKLOG_DAYS
@@ -100,15 +99,9 @@ def link_operations(operations: DataFrame) -> DataFrame:
     )
     links = keys.unpivot("operation_id", None, "kind", "value").where(F.isnotnull("value"))
     components = connected_components(links.withColumn("link", F.struct("kind", "value")), "operation_id", "link")
-    members = keys.join(components, "operation_id", "left").select(
-        "operation_id", "reference", F.coalesce("component", "operation_id").alias("component")
-    )
-    groups = members.groupBy("component").agg(
-        F.min("operation_id").alias("group_id"),
-        F.count("*").alias("group_size"),
-        reference_count().alias("reference_count"),
-    )
-    return lookup(members, groups, ["component"]).drop("reference", "component")
+    totals = {"group_id": F.min("operation_id"), "group_size": F.count("*"), "reference_count": reference_count()}
+    members = keys.select("operation_id", "reference")
+    return with_group_totals(members, components, "operation_id", **totals).drop("reference")
 
 
 def entry_to_payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -150,7 +150,7 @@ def duplicate_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min(F.struct("payment_id", "invoice", "total")).alias("first"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    copies = lookup(bills, originals, ["uuid"], "inner")
+    copies = lookup(bills, originals, ["uuid"], "inner", salt="rows")
     return copies.where(F.col("payment_id") != F.col("first.payment_id")).select(
         "payment_id",
         "uuid",

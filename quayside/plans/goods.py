@@ -45,7 +45,8 @@ def resolve_description(operations: DataFrame, entries: DataFrame) -> DataFrame:
     askers = operations.where(distrusted | own.isNull()).select(
         "operation_id", reference_key("reference").alias("shipment"), declaration_key("declaration_no").alias("serial")
     )
-    notes = lookup(lookup(askers, fine, ["shipment", "serial"]), coarse, ["shipment"]).drop("shipment", "serial")
+    with_fine = lookup(askers, fine, ["shipment", "serial"], salt="rows")
+    notes = lookup(with_fine, coarse, ["shipment"], salt="rows").drop("shipment", "serial")
     sources = {"fine": F.col("fine"), "own": own, "coarse": F.col("coarse")}
     source_names = (F.when(text.isNotNull(), name) for name, text in sources.items())
     chosen = {"goods": F.coalesce(*sources.values(), "goods"), "goods_source": F.coalesce(*source_names, F.lit("none"))}

@@ -14,7 +14,7 @@ from quayside.functions.money import MONEY, sum_money
 from quayside.functions.text import ColumnOrName, contains_any, folded, starts_with_any
 from quayside.operators.columns import Layout, project_layout, require_columns, union_drifting
 from quayside.operators.filters import ClientScope, DateRange, drop_matching, filter_contains, filter_excluding
-from quayside.operators.joins import salted_lookup
+from quayside.operators.joins import lookup
 from quayside.operators.ordering import RowNumber, over_groups, sort_report
 from quayside.plans.clearance import billed_operations
 from quayside.plans.defaults import CLIENT_GROUP, CLIENT_GROUP_PERIODS
@@ -70,7 +70,7 @@ def expense_lines(billed: DataFrame, payments: DataFrame) -> DataFrame:
         .withColumns({"invoice": folded("invoice_key"), "billed_on": parse_date("expense_date")})
         .select("invoice", "payment_id", *BILL_COLUMNS)
     )
-    lines = salted_lookup(shipments, bills, ["invoice"], "payment_id", "inner").withColumn("kind", F.lit(EXPENSE))
+    lines = lookup(shipments, bills, ["invoice"], "inner", salt="table").withColumn("kind", F.lit(EXPENSE))
     reported_elsewhere = contains_any("concept", TRADE_TAXES) & starts_with_any("reference", *DOCUMENTED_PREFIXES)
     return drop_matching(lines, reported_elsewhere).select(*LEDGER_COLUMNS)
 
@@ -79,8 +79,8 @@ def fee_lines(billed: DataFrame, invoices: DataFrame, stamps: DataFrame) -> Data
     """Add the agency's own bill to billed operations, once per header and tax stamp of the invoice."""
     number = F.concat_ws("", folded("prefix"), F.col("folio").cast("string"))
     headers = invoices.select("invoice_id", number.alias("invoice"))
-    invoiced = salted_lookup(billed, headers, {"invoice": invoice_key()}, "invoice_id")
-    return salted_lookup(invoiced, stamps.select("invoice_id", "uuid"), ["invoice_id"], "uuid").withColumns(
+    invoiced = lookup(billed, headers, {"invoice": invoice_key()}, salt="table")
+    return lookup(invoiced, stamps.select("invoice_id", "uuid"), ["invoice_id"], salt="table").withColumns(
         {
             "kind": F.lit(FEE),
             "billed_on": F.col("invoiced_on"),

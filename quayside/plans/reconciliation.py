@@ -16,7 +16,7 @@ from quayside.functions.money import or_zero
 from quayside.functions.text import NO_DATA, any_of, blank_to_null, is_missing, sentinel_to_null, starts_with_any
 from quayside.operators.columns import union_drifting
 from quayside.operators.dedup import keep_first, keep_latest, propagate_in_group
-from quayside.operators.joins import lookup, salted_lookup
+from quayside.operators.joins import lookup
 from quayside.operators.substrings import substring_join
 from quayside.plans import documents
 from quayside.plans.ledger import LEDGER_ORDER, ledger_from_tables
@@ -44,12 +44,8 @@ def overlay_by_amount(ledger: DataFrame, portal: DataFrame, unique: bool = False
     bills = portal.where("accepted").select("reference", "amount", "portal_id", F.struct(*overlaid).alias("bill"))
     if unique:
         bills = keep_latest(bills, ["reference", "amount"], ["portal_id"])
-    paired = salted_lookup(
-        ledger.withColumns({name: blank_to_null(name) for name in documents.PORTAL_TEXTS}),
-        bills,
-        {"reference": stripped_key("reference"), "amount": or_zero("total")},
-        spread_by="portal_id",
-    )
+    lines = ledger.withColumns({name: blank_to_null(name) for name in documents.PORTAL_TEXTS})
+    paired = lookup(lines, bills, {"reference": stripped_key("reference"), "amount": or_zero("total")}, salt="table")
     return paired.withColumns({name: F.coalesce(f"bill.{name}", name) for name in overlaid}).drop("bill")
 
 
@@ -102,7 +98,7 @@ def repair_from_archives(unified: DataFrame, bills: DataFrame) -> DataFrame:
         F.trim(sentinel_to_null("invoice_no")).alias("invoice_no"),
     )
     flagged = materialize(lines.where("flagged").withColumn("clues", clues))
-    matched = lookup(flagged, _first_mentions(flagged.select("clues").distinct(), bills), ["clues"])
+    matched = lookup(flagged, _first_mentions(flagged.select("clues").distinct(), bills), ["clues"], salt="rows")
 
     gaps = ledger_gaps()
     repairs = {

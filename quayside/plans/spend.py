@@ -13,10 +13,10 @@ from quayside.functions.keys import folded_key, invoice_key, known_key
 from quayside.functions.money import MONEY_TOTAL, equal_share, sum_money
 from quayside.functions.text import ColumnOrName, contains_any, empty_to_null, folded
 from quayside.operators.columns import union_drifting
-from quayside.operators.components import connected_components
+from quayside.operators.components import connected_components, with_group_totals
 from quayside.operators.edit_distance import single_edit_links
 from quayside.operators.filters import drop_matching, filter_excluding, filter_present
-from quayside.operators.joins import lookup, salted_lookup
+from quayside.operators.joins import lookup
 from quayside.operators.ordering import top_k
 from quayside.plans.clearance import with_target_status
 from quayside.plans.defaults import CUT_OFF
@@ -81,13 +81,8 @@ def vendor_spelling(vendor: ColumnOrName = "vendor") -> Column:
 def group_spellings(spellings: DataFrame) -> DataFrame:
     """Add to ``(spelling, payment_count)`` the most used spelling that single typos lead to."""
     components = connected_components(single_edit_links(spellings, "spelling"), "spelling", "link")
-    members = spellings.join(components, "spelling", "left")
-    members = members.withColumn("component", F.coalesce("component", "spelling"))
-    groups = members.groupBy("component").agg(
-        F.min_by("spelling", F.struct(-F.col("payment_count"), "spelling")).alias("canonical"),
-        F.count("*").alias("group_size"),
-    )
-    return lookup(members, groups, ["component"]).drop("component")
+    most_used = F.min_by("spelling", F.struct(-F.col("payment_count"), "spelling"))
+    return with_group_totals(spellings, components, "spelling", canonical=most_used, group_size=F.count("*"))
 
 
 def shipment_landed_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,14 +94,13 @@ def top_vendors_by_client(spark: SparkSession, data_dir: str, *, limit: int = 5)
     """The vendors that each client spent most on in each year, the treasury aside."""
     operations, payments = read_tables(spark, data_dir, "operations", "payments")
     bills = filter_excluding(payments, {"vendor": [TREASURY]}).select(
-        "payment_id",
         folded("invoice_key").alias("invoice"),
         F.year(parse_date("expense_date")).alias("expense_year"),
         known_key("vendor").alias("vendor"),
         "total",
     )
     by = ["client", "expense_year"]
-    charged = salted_lookup(invoice_clients(operations), bills, ["invoice"], "payment_id", "inner")
+    charged = lookup(bills, invoice_clients(operations), ["invoice"], "inner", salt="rows")
     spend = (
         filter_present(charged, *by, "vendor")
         .groupBy(*by, "vendor")

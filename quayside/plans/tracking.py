@@ -125,7 +125,7 @@ def consolidate_snapshots(rows: DataFrame, output: str, files: Sequence[str] = (
     order = [sheets.precedence(files), "file_name", "row_no"]
     latest = materialize(keep_latest(keyed, SHIPMENT_ID, order, copies=F.count("*")))
     repeated = latest.where(F.col("copies") > 1).select(*SHIPMENT_ID)
-    duplicates = materialize(lookup(keyed, repeated, SHIPMENT_ID, "left_semi"))
+    duplicates = materialize(lookup(keyed, repeated, SHIPMENT_ID, "left_semi", salt="rows"))
 
     def per_sheet(folder: str, table: DataFrame) -> dict[str, DataFrame]:
         return {

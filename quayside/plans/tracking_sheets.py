@@ -102,7 +102,7 @@ def sheet_records(
     """
     headers = sheet_headers(rows, files) if headers is None else headers
     body = _tracked(rows, files).where(F.col("row_no") > HEADER_ROW).select(*RECORD_ID, "modified_at", "cells")
-    named = lookup(body, headers.drop("modified_at"), SHEET_ID, "inner")
+    named = lookup(body, headers.drop("modified_at"), SHEET_ID, "inner", salt="rows")
     filled = F.filter(F.arrays_zip("names", "cells"), lambda cell: cell["names"].isNotNull() & (cell["cells"] != ""))
     records = with_costly_column(named, "values", F.map_from_entries(filled))
     return records.where(F.size("values") >= min_values).drop("names", "cells")

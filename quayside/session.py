@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -59,6 +59,11 @@ def min_split_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SPLIT_ROWS_SETTING, str(DEFAULT_MIN_SPLIT_ROWS)))
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's own estimate of a table's size, which takes no job. It errs upwards, most after joins."""
+    return int(df._jdf.queryExecution().analyzed().stats().sizeInBytes())
+
+
 def concurrently(*actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, so that small ones do not idle the cluster.
 

@@ -121,13 +121,14 @@ def _mark_repeats(batch: DataFrame) -> DataFrame:
     payments = batch.where(F.isnotnull("payment_id")).drop("first_payment_id")
     firsts = batch.where(F.isnull("payment_id")).select("uuid", "first_payment_id")
     is_repeat = F.coalesce(F.col("first_payment_id") < F.col("payment_id"), F.lit(False))
-    return lookup(payments, firsts, ["uuid"]).withColumn("is_repeat", is_repeat)
+    return lookup(payments, firsts, ["uuid"], salt="rows").withColumn("is_repeat", is_repeat)
 
 
 def _charge(payments: DataFrame, clients: DataFrame) -> DataFrame:
     """Add each payment's ``client``, and the ``period`` of its bill or else of its booking."""
-    charged = lookup(payments, clients, {"invoice": folded_key("invoice_key")}).fillna(UNASSIGNED, ["client"])
-    return charged.withColumn("period", period_of(F.coalesce(parse_date("expense_date"), F.to_date("recorded_at"))))
+    charged = lookup(payments, clients, {"invoice": folded_key("invoice_key")}, salt="rows")
+    period = period_of(F.coalesce(parse_date("expense_date"), F.to_date("recorded_at")))
+    return charged.fillna(UNASSIGNED, ["client"]).withColumn("period", period)
 
 
 def _add_up(increments: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from tests.comparison import assert_equals_sql
 # What a job meets at scale: nothing small enough to broadcast, and groups large enough to split.
 # The time zone is one whose clock changes skip midnight.
 AS_IF_LARGE = {
-    MIN_SPLIT_ROWS_SETTING: "2",
+    MIN_SPLIT_ROWS_SETTING: "1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "3",
     "spark.sql.session.timeZone": "America/Santiago",

@@ -20,16 +20,17 @@ from quayside.operators import columns, dedup, filters, ordering
 from quayside.operators.components import connected_components
 from quayside.operators.edit_distance import nearest_match, single_edit_links
 from quayside.operators.frequent import frequent_values
-from quayside.operators.joins import lookup, salted_lookup
+from quayside.operators.joins import lookup
 from quayside.operators.quantiles import exact_quantiles
 from quayside.operators.rules import with_labels, with_matching_rules
+from quayside.operators.skew import find_hot_keys
 from quayside.operators.substrings import substring_join
 from quayside.session import MIN_SPLIT_ROWS_SETTING
 from quayside.sources.tables import literal_table
 from tests.builders import frame
 from tests.comparison import assert_same_rows
 
-SPLIT_AND_UNSPLIT = [pytest.param("3", id="split"), pytest.param("100000", id="unsplit")]
+SPLIT_AND_UNSPLIT = [pytest.param("1", id="split"), pytest.param("100000", id="unsplit")]
 
 
 def random_texts(seed: int, count: int, alphabet: str, longest: int) -> list[str]:
@@ -115,14 +116,18 @@ def test_exclusions_differ_in_what_they_do_with_nulls(spark):
 
 @pytest.mark.parametrize("min_rows", SPLIT_AND_UNSPLIT)
 def test_lookups_equal_plain_joins(spark, settings, min_rows):
-    rows = literal_table(spark, "key int, id int", [(key, place) for place, key in enumerate([1, 1, 2, 3, 4, None])])
-    table = literal_table(
-        spark, "key bigint, n int", [(1, n) for n in range(30)] + [(2, 0)] * 9 + [(3, 0)] + [(None, 0)] * 9
-    )
+    row_keys, table_keys = [1] * 9 + [4] * 9 + [None] * 9 + [2, 3], [1] * 30 + [2] * 9 + [None] * 9 + [3]
+    rows = literal_table(spark, "key int, id int", [(key, place) for place, key in enumerate(row_keys)])
+    table = literal_table(spark, "key bigint, n int", [(key, place % 4) for place, key in enumerate(table_keys)])
+    cases = [
+        *product(["inner", "left", "left_semi", "left_anti"], [None, "rows"]),
+        ("inner", "table"),
+        ("left", "table"),
+    ]
     with settings({MIN_SPLIT_ROWS_SETTING: min_rows}):
-        assert_same_rows(salted_lookup(rows, table, ["key"], "n"), rows.join(table, "key", "left"))
-    for how in ("inner", "left", "left_semi", "left_anti"):
-        assert_same_rows(lookup(rows, table, ["key"], how), rows.join(table, "key", how))
+        assert all(bool(find_hot_keys(side, ["key"])) == (min_rows == "1") for side in (rows, table))
+        for how, salt in cases:
+            assert_same_rows(lookup(rows, table, ["key"], how, salt), rows.join(table, "key", how))
 
 
 def test_one_whole_row_is_kept_per_key_and_every_keyless_row(spark):

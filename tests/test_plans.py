@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.jobs import JOBS
 from quayside.operators.filters import DateRange
-from quayside.operators.joins import lookup, salted_lookup
+from quayside.operators.joins import lookup
 from quayside.operators.ordering import RowNumber, over_groups
 from quayside.plans.clearance import paid_operations
 from quayside.session import MIN_SPLIT_ROWS_SETTING
@@ -61,7 +61,14 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(skewed):
 def test_a_hot_key_on_the_right_of_a_left_join_is_split(spark, skewed):
     keys = spark.range(ROWS).toDF("key")
     assert busiest_share(lookup(keys, skewed, ["key"])) >= 0.5
-    assert busiest_share(salted_lookup(keys, skewed, ["key"], "id")) < 0.25
+    assert busiest_share(lookup(keys, skewed, ["key"], salt="table")) < 0.25
+
+
+def test_salting_does_not_depend_on_adaptive_execution(spark, settings, skewed):
+    keys = spark.range(ROWS).toDF("key")
+    with settings({"spark.sql.adaptive.enabled": "false"}):
+        assert busiest_share(lookup(skewed, keys, ["key"])) >= 0.5
+        assert busiest_share(lookup(skewed, keys, ["key"], salt="rows")) < 0.25
 
 
 def test_a_hot_group_is_numbered_by_many_tasks(skewed):
