@@ -67,7 +67,7 @@ class DateRange:
 def check_periods(periods: Iterable[str]) -> list[str]:
     """The distinct periods in order. They become folder names, so each must be written ``yyyy-MM``."""
     periods = sorted(set(periods))
-    if malformed := [period for period in periods if not re.fullmatch(r"\d{4}-(0[1-9]|1[0-2])", period)]:
+    if malformed := [period for period in periods if not re.fullmatch(r"\+?\d{4,}-(0[1-9]|1[0-2])", period)]:
         raise ValueError(f"periods are written yyyy-MM, unlike {', '.join(malformed)}")
     return periods
 

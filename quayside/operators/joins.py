@@ -36,6 +36,8 @@ def lookup(
     its key breaks the first condition, and a later grouping by that key the second. Joining on a
     hash of the key as well restores both, and gives the sort a cheap first column to compare.
     """
+    if salt == "table" and how not in ("left", "inner"):
+        raise ValueError(f"the table cannot be salted in a {how} join")
     values = on if isinstance(on, Mapping) else {name: name for name in on}
     types = {field.name: field.dataType for field in table.schema}
     wanted, offered = ([f"_{side}_{name}" for name in on] for side in ("wanted", "offered"))

@@ -9,12 +9,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.session import estimated_bytes, min_split_rows, shuffle_partitions
+from quayside.session import min_split_rows, shuffle_partitions, source_bytes
 
 # The sample has about this many rows of a key that is just large enough to be split.
 SAMPLED_ROWS = 100
-# A table smaller than this many bytes for each row of such a key is not even sampled.
+# Inputs too small to hold such a key, at this many stored bytes per row, are not even sampled.
 TYPICAL_ROW_BYTES = 100
+MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,7 @@ def find_hot_keys(df: DataFrame, key: Sequence[str]) -> HotKeys:
     which rows take part in it.
     """
     partitions, min_rows = shuffle_partitions(df.sparkSession), min_split_rows(df.sparkSession)
-    if estimated_bytes(df) < min_rows * TYPICAL_ROW_BYTES:
+    if source_bytes(df) < min_rows * TYPICAL_ROW_BYTES:
         return HotKeys({})
     fraction = min(1.0, SAMPLED_ROWS / min_rows)
     sample = df.select(*key).sample(fraction, seed=0)
@@ -49,4 +50,6 @@ def find_hot_keys(df: DataFrame, key: Sequence[str]) -> HotKeys:
 
 
 def _as_text(key: Sequence[str]) -> Column:
-    return F.to_json(F.array(F.lit("key"), *(F.col(name).cast("string") for name in key)))
+    """A text that is equal exactly when the keys are, whatever their columns are called."""
+    values = F.struct(*(F.col(name).alias(f"part_{place}") for place, name in enumerate(key)))
+    return F.to_json(values, {"timestampFormat": f"{MICROSECONDS}XXX", "timestampNTZFormat": MICROSECONDS})

@@ -79,8 +79,8 @@ def container_lists(layout: DataFrame) -> dict[str, DataFrame]:
 
 
 def write_container_lists(layout: DataFrame, output: str, periods: Sequence[str] = ()) -> list[DataFrame]:
-    """Write both lists for ``periods`` and every period of ``layout``, even where they are empty."""
-    periods = {*periods, *periods_in(layout)}
+    """Write both lists for ``periods``, by default those of ``layout``, even where they are empty."""
+    periods = periods or periods_in(layout)
     lists = container_lists(layout).items()
     return concurrently(*(partial(write_report, rows, f"{output}/{name}_containers", periods) for name, rows in lists))
 

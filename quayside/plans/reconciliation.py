@@ -54,12 +54,15 @@ def fill_from_documents(ledger: DataFrame, declarations: DataFrame) -> DataFrame
     printed = F.struct(parse_date("pay_date").alias("paid_on"), F.nullif("description", F.lit(NO_DATA)).alias("goods"))
     keyed = declarations.select(stripped_key("reference").alias("shipment"), "file_name", printed.alias("printed"))
     first = keep_first(keyed, ["shipment"], ["file_name"]).drop("file_name")
-    filled = lookup(ledger, first, {"shipment": stripped_key("reference")})
+    filled = lookup(ledger, first, {"shipment": stripped_key("reference")}, salt="rows")
     return filled.withColumns({name: F.coalesce(name, f"printed.{name}") for name in DECLARATION_FACTS}).drop("printed")
 
 
 def unify(ledger: DataFrame, portal: DataFrame, declarations: DataFrame) -> DataFrame:
-    """Overlay the portal, fill from declarations, then make each declaration's lines agree."""
+    """Overlay the portal, fill from declarations, then make each declaration's lines agree.
+
+    ``ledger`` is searched for hot shipments first, so pass a stored one.
+    """
     filled = materialize(fill_from_documents(overlay_by_amount(ledger, portal), declarations))
     keyed = filled.withColumn("declaration", F.trim(blank_to_null("declaration_no")))
     return propagate_in_group(keyed, ["period", "declaration"], DECLARATION_FACTS, UNIFIED_ORDER).drop("declaration")
@@ -156,7 +159,10 @@ def unified_ledger(
     It starts from the ledger stored at ``ledger_path``, or builds one from the tables.
     """
     output = output or new_folder(spark, "unified-ledger")
-    ledger = read_report(spark, ledger_path, "expense ledger") if ledger_path else ledger_from_tables(spark, data_dir)
+    if ledger_path:
+        ledger = read_report(spark, ledger_path, "expense ledger")
+    else:
+        ledger = materialize(ledger_from_tables(spark, data_dir))
     portal = documents.portal_invoice_load(spark, data_dir, output=f"{output}/portal")
     unified, path = unify(ledger, portal, documents.read_declarations(spark, data_dir)), f"{output}/ledger"
     return write_report(unified, path, stored_periods(spark, path))
@@ -174,7 +180,7 @@ def repaired_ledger(
     def read_unified() -> DataFrame:
         if unified_path:
             return read_report(spark, unified_path, "unified ledger")
-        return _unify_with_downloads(spark, data_dir, ledger_from_tables(spark, data_dir))
+        return _unify_with_downloads(spark, data_dir, materialize(ledger_from_tables(spark, data_dir)))
 
     read_bills = partial(documents.archive_invoice_fields, spark, data_dir, output=output)
     unified, bills = concurrently(read_unified, read_bills)

@@ -59,9 +59,10 @@ def min_split_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SPLIT_ROWS_SETTING, str(DEFAULT_MIN_SPLIT_ROWS)))
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Spark's own estimate of a table's size, which takes no job. It errs upwards, most after joins."""
-    return int(df._jdf.queryExecution().analyzed().stats().sizeInBytes())
+def source_bytes(df: DataFrame) -> int:
+    """The size of the largest input behind a table, as Spark knows it without running a job."""
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size()))
 
 
 def concurrently(*actions: Callable[[], Result]) -> list[Result]:

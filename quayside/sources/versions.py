@@ -31,11 +31,10 @@ class VersionedTable:
 
     def versions(self) -> list[int]:
         """The complete versions that still count, oldest first."""
-        seen = {
-            number: whole for number, whole in self._markers().items() if self.before is None or number < self.before
-        }
-        first = max((number for number, whole in seen.items() if whole), default=0)
-        return sorted(number for number in seen if number >= first)
+        is_whole = self._markers()
+        seen = sorted(version for version in is_whole if self.before is None or version < self.before)
+        first = max((version for version in seen if is_whole[version]), default=0)
+        return [version for version in seen if version >= first]
 
     def commit(self, df: DataFrame, version: int | None = None, by_period: bool = False, whole: bool = False) -> None:
         """Store the next version, or a given one. Committing a version again has no effect.

@@ -26,9 +26,8 @@ def start_tracking_latest(
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        latest = keep_latest(
-            with_row_key(sheet_records(batch), keys), SHIPMENT_ID, RECORD_ORDER, seen_count=F.count("*")
-        )
+        records = with_row_key(sheet_records(batch), keys)
+        latest = keep_latest(records, SHIPMENT_ID, RECORD_ORDER, seen_count=F.count("*"))
         store_batch(f"{output}/shipments", _merge_sightings, latest, batch_id)
 
     return start(rows.writeStream.foreachBatch(store), output, every)

@@ -24,34 +24,10 @@ DATE_TEXTS = [
 ]
 TIMES = ["2024-12-31 23:59:59.999999", "2025-01-01", "2025-04-01", "2025-04-01 00:00:00.000001", "2026-07-01"]
 AMOUNTS = [None, None, "0", "0.01", "-0.05", "100", "100", "24999", "24999.50", "25000", "99999999999.99"]
-REFERENCES = [
-    *NOTHING,
-    "LT25001",
-    "lt25001",
-    " LT25/001",
-    "LT25002",
-    "MNSI7",
-    "mnsi7\t",
-    " MNSI8",
-    "ALT9",
-    "AC25/1",
-    "/",
-]
-GOODS = [
-    *TEXTS,
-    *[
-        "ÁCIDO 5%",
-        "ácido 5% ",
-        " ÁCIDO 5%",
-        "ACIDO 5%",
-        "Bomba roja",
-        "BOMBA ROJA",
-        "BOMBA ROJAS",
-        "OMBA ROJ",
-        "AB",
-        "X",
-    ],
-]
+REFERENCES = [*NOTHING, "LT25001", "lt25001", " LT25/001", "LT25002", "MNSI7", "mnsi7\t", " MNSI8"]
+REFERENCES += ["ALT9", "AC25/1", "/"]
+GOODS = [*TEXTS, "ÁCIDO 5%", "ácido 5% ", " ÁCIDO 5%", "ACIDO 5%"]
+GOODS += ["Bomba roja", "BOMBA ROJA", "BOMBA ROJAS", "OMBA ROJ", "AB", "X"]
 POOLS = {
     "branch": [None, " ", *["CORRESPONSALIAS"] * 4, " corresponsalias ", "CORRESPONSALIAS NORTE", "CIUDAD DE MÉXICO"]
     + ["ciudad de méxico", "CIUDAD DE MEXICO", "AIFA ESTADO DE MEXICO", "VERACRUZ", "LAREDO"],

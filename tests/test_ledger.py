@@ -11,7 +11,7 @@ import pytest
 
 from quayside.errors import MissingColumnsError, MissingInputError
 from quayside.plans import close, documents, ledger, reconciliation
-from tests.builders import stored_rows, subfolders, write_tables, zip_bytes
+from tests.builders import frame, stored_rows, subfolders, write_tables, zip_bytes
 from tests.comparison import assert_same_rows
 
 
@@ -74,6 +74,14 @@ def test_each_stage_starts_from_the_stored_one_before(spark, data, output, caplo
     assert [row["archive_name"] for row in stored_rows(f"{output}/skipped_archives")] == ["a.zip"]
 
 
+def test_repeated_portal_bills_multiply_a_line_unless_only_one_is_wanted(spark, data):
+    bill = {"reference": "MNS1", "amount": "100"}
+    portal = documents.clean_portal(frame(spark, "portal_invoices", bill, bill))
+    line = ledger.ledger_from_tables(spark, data).where("payment_id = 1")
+    for unique, portal_ids in ((False, [(1,), (2,)]), (True, [(2,)])):
+        assert_same_rows(reconciliation.overlay_by_amount(line, portal, unique).select("portal_id"), portal_ids)
+
+
 def test_later_stages_stop_without_their_ledger(spark, data, output):
     with pytest.raises(MissingInputError, match="expense ledger"):
         reconciliation.unified_ledger(spark, data, ledger_path=f"{output}/absent")

@@ -142,12 +142,8 @@ def test_workbooks_give_their_values_by_position(spark, tmp_path):
 
 
 def test_documents_are_read_with_the_callers_page_decoder(spark, tmp_path):
-    for name, content in {
-        "LT1 [2].PDF": b"a\f\fb|c",
-        "bad.pdf": NOT_UTF8,
-        "empty.pdf": b"",
-        "x.pdf.part": b"a",
-    }.items():
+    files = {"LT1 [2].PDF": b"a\f\fb|c", "bad.pdf": NOT_UTF8, "empty.pdf": b"", "x.pdf.part": b"a"}
+    for name, content in files.items():
         (tmp_path / escape_name(name)).write_bytes(content)
     documents, skipped = downloads.scan_documents(spark, str(tmp_path))
     assert_same_rows(documents, [("LT1 [2].PDF", 3, "a\n\nb|c")])

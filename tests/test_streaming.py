@@ -39,14 +39,12 @@ def feed(request, spark, settings, monkeypatch, tmp_path, output):
             pq.write_table(arrow_table(name, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
 
         def run() -> None:
-            start(
-                *(read_arrivals(spark, str(tmp_path / name), name) for name in arrivals), output=output
-            ).awaitTermination()
+            streams = (read_arrivals(spark, str(tmp_path / name), name) for name in arrivals)
+            start(*streams, output=output).awaitTermination()
 
         if crash:
-            with patch.object(
-                DataStreamWriter, "foreachBatch", then_die
-            ), pytest.raises(StreamingQueryException, match="died"):
+            dying = patch.object(DataStreamWriter, "foreachBatch", then_die)
+            with dying, pytest.raises(StreamingQueryException, match="died"):
                 run()
         run()
 
