@@ -1,8 +1,8 @@
-"""Conditions that stop a job before it can publish a wrong or partial result."""
+"""Conditions that end a job, so that a wrong or partial result is never taken for a good one."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 
 class QuaysideError(Exception):
@@ -13,6 +13,14 @@ class MissingInputError(QuaysideError):
     """A table, file or earlier stage that the job cannot do without is absent or empty."""
 
 
+class FailedPeriodsError(QuaysideError):
+    """A job did what it could, but ``reasons`` says why some periods are still to be done."""
+
+    def __init__(self, reasons: Mapping[str, str]):
+        self.reasons = dict(reasons)
+        super().__init__("; ".join(f"{period} failed: {reason}" for period, reason in sorted(reasons.items())))
+
+
 class MissingColumnsError(QuaysideError):
     """An input lacks required columns; ``columns`` names all of them."""
 

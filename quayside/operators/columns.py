@@ -14,9 +14,9 @@ from quayside.errors import MissingColumnsError
 Layout = Mapping[str, str] | Sequence[str]
 
 
-def quoted(name: str) -> Column:
-    """The column of exactly this name, even if it has dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """How to refer to the column of exactly this name, even if it has dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def require_columns(df: DataFrame, names: Iterable[str], source: str = "input") -> DataFrame:
@@ -69,7 +69,7 @@ def resolve_columns(
     for standard, others in synonyms.items():
         found = (name if name in exact else loose.get(name.strip().lower()) for name in (standard, *others))
         if source := next(filter(None, found), None):
-            resolved[standard] = quoted(source)
+            resolved[standard] = F.col(quoted(source))
     return require_columns(df.select(*(value.alias(name) for name, value in resolved.items())), required)
 
 

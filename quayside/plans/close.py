@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.errors import MissingInputError
+from quayside.errors import FailedPeriodsError, MissingInputError
 from quayside.functions.keys import folded_key
 from quayside.functions.money import sum_money
 from quayside.operators.filters import ClientScope, check_periods
@@ -37,7 +37,7 @@ STAGE_FOLDERS = {
     REPAIR: "repaired",
     DELIVER: "delivery",
 }
-STATUS_COLUMNS = "period string, last_stage int, completed boolean, error string"
+STATUS_COLUMNS = "period string, completed boolean, error string"
 # The stage whose ledger each later stage depends on.
 LEDGER_NEEDED = {PORTAL: EXTRACT, DECLARATIONS: EXTRACT, UNIFY: EXTRACT, REPAIR: UNIFY, DELIVER: REPAIR}
 
@@ -129,8 +129,8 @@ class ExpenseClose:
         for period, reason in result.failed.items():
             log.error("the close of %s failed: %s", period, reason)
         errors = dict.fromkeys(result.completed) | result.failed
-        rows = [(period, last_stage, error is None, error) for period, error in sorted(errors.items())]
-        write_table(literal_table(self.spark, STATUS_COLUMNS, rows), f"{self.output}/status")
+        rows = [(period, error is None, error) for period, error in sorted(errors.items())]
+        write_table(literal_table(self.spark, STATUS_COLUMNS, rows), f"{self.output}/status/last_stage={last_stage}")
 
     def _ledger(self, stage: int, periods: Sequence[str]) -> DataFrame:
         path = self.folder(stage)
@@ -179,9 +179,14 @@ def monthly_expense_close(
     """Close some or all months from any stage, and summarise the ledgers that were delivered.
 
     Gathering the inputs and reconciling them are two separate runs, as they are when a person
-    checks the downloads in between.
+    checks the downloads in between. Months that fail are raised once the others are delivered.
     """
     close = ExpenseClose(spark, data_dir, output or new_folder(spark, "expense-close"), scope)
-    if first_stage < UNIFY:
-        periods = close.run(periods, first_stage, last_stage=DECLARATIONS).completed
-    return close.summary(close.run(periods, max(first_stage, UNIFY)).completed)
+    failed: dict[str, str] = {}
+    for first, last in ((first_stage, DECLARATIONS), (max(first_stage, UNIFY), DELIVER)):
+        if first <= last and (periods or not failed):
+            result = close.run(periods, first, last)
+            periods, failed = result.completed, failed | result.failed
+    if failed:
+        raise FailedPeriodsError(failed)
+    return close.summary(periods)

@@ -14,6 +14,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.errors import FailedPeriodsError
 from quayside.functions.customs import total_taxes
 from quayside.functions.dates import period_label, period_of, span_of
 from quayside.functions.keys import folded_key
@@ -110,7 +111,8 @@ def publish_layout(
             layout = materialize(customs_layout(known, entries, scope, dates))
             if deliver:
                 deliver(period, {"layout": layout, **container_lists(layout)})
-            totals = write_layout_bundle(layout, folder, [period]).agg(F.count("*"), sum_money("taxes")).first()
+            stored = write_layout_bundle(layout, folder, [period])
+            totals = stored.agg(F.count("*"), sum_money("taxes")).first()
             entry = LogEntry(period, REQUEST_SENT if on_request else SENT, PUBLISHED, run_day, *totals)
         except Exception as error:
             log.error("publishing %s failed and stays pending: %s", period, error)
@@ -150,7 +152,9 @@ def publish_monthly_layout(
 ) -> DataFrame:
     """Publish the layout that is due on a day, unless it was sent already; returns the log."""
     operations, entries = read_tables(spark, data_dir, "operations", "entry_references")
-    publish_layout(operations, entries, output, run_day, force, on_request, scope)
+    entry = publish_layout(operations, entries, output, run_day, force, on_request, scope)
+    if entry.error:
+        raise FailedPeriodsError({entry.period: entry.error})
     return PublishLog(spark, f"{output}/log").entries()
 
 

@@ -37,8 +37,8 @@ def start_period_reports(
     are held aside, unless the month is ``forced``. The log is consulted anew for every batch.
     """
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        spark, rows = batch.sparkSession, _duty_rows(batch)
+    def refresh(rows: DataFrame, batch_id: int) -> None:
+        spark = rows.sparkSession
         # The decision is stored first, so a replayed batch repeats it even if the log has moved on.
         decisions = VersionedTable(spark, f"{output}/decisions", before=batch_id + 1)
         is_closed = F.col("period").isin(*publish_log.sent_periods().difference(forced))
@@ -52,7 +52,9 @@ def start_period_reports(
         month_rows = read_batches(spark, published, appended).where(is_open) if touched else rows.limit(0)
         write_report(_duty_totals(month_rows, PUBLISHED), f"{output}/report")
 
-    return start(operations.writeStream.foreachBatch(refresh), output, every)
+    paid = paid_operations(operations).withColumn("taxes", customs.total_taxes())
+    duties = paid.select("operation_id", "period", "reference", "taxes")
+    return start(duties.writeStream.foreachBatch(refresh), output, every)
 
 
 def read_period_reports(spark: SparkSession, output: str) -> DataFrame:
@@ -92,11 +94,6 @@ def read_branch_volumes(spark: SparkSession, output: str) -> DataFrame:
     return read_batches(spark, f"{output}/weeks", newest_by(*WEEKLY_KEY))
 
 
-def _duty_rows(operations: DataFrame) -> DataFrame:
-    paid = paid_operations(operations).withColumn("taxes", customs.total_taxes())
-    return paid.select("operation_id", "period", "reference", "taxes")
-
-
 def _duty_totals(rows: DataFrame, state: str) -> DataFrame:
     return rows.groupBy("period", customs.funding_tier().alias("funding_tier"), F.lit(state).alias("state")).agg(
         F.count("*").alias("operation_count"),

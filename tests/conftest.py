@@ -47,6 +47,9 @@ def settings(spark):
             yield
         finally:
             for name, value in before.items():
-                spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
     return changed

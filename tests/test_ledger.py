@@ -9,7 +9,7 @@ from pathlib import Path
 
 import pytest
 
-from quayside.errors import MissingColumnsError, MissingInputError
+from quayside.errors import FailedPeriodsError, MissingColumnsError, MissingInputError
 from quayside.plans import close, documents, ledger, reconciliation
 from tests.builders import frame, stored_rows, subfolders, write_tables, zip_bytes
 from tests.comparison import assert_same_rows
@@ -97,11 +97,14 @@ def test_a_close_resumes_without_the_books_and_survives_a_damaged_period(spark,
     Path(output, "1_ledger", "period=2026-05", "part-zz-damaged.parquet").write_bytes(b"not a table")
 
     archives_only = write_tables(tmp_path / "archives", invoice_archives=DOWNLOADS["invoice_archives"])
-    resumed = close.ExpenseClose(spark, archives_only, output)
-    result = resumed.run(first_stage=close.UNIFY)
-    assert (result.completed, list(result.failed)) == (["2026-03"], ["2026-05"])
-    resumed.run(first_stage=close.DELIVER)
-    assert_same_rows(resumed.summary(result.completed), [("2026-03", 4, 4, 2, 1, 2, 207)])
+    with pytest.raises(FailedPeriodsError) as stop:
+        close.monthly_expense_close(spark, archives_only, first_stage=close.UNIFY, output=output)
+    assert list(stop.value.reasons) == ["2026-05"]
+    status = stored_rows(f"{output}/status/last_stage={close.DELIVER}")
+    assert [(row["period"], row["completed"]) for row in status] == [("2026-03", True), ("2026-05", False)]
+
+    redelivered = close.monthly_expense_close(spark, archives_only, first_stage=close.DELIVER, output=output)
+    assert_same_rows(redelivered, [("2026-03", 4, 4, 2, 1, 2, 207)])
 
 
 def test_a_close_goes_on_without_any_downloads(spark, tmp_path):

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside import cli
-from quayside.errors import MissingColumnsError
+from quayside.errors import FailedPeriodsError, MissingColumnsError
 from quayside.operators.filters import ClientScope, DateRange
 from quayside.plans import clearance, documents, kpis, layout, operation_reports, publishing, receivables
 from quayside.sources.tables import literal_table
@@ -127,6 +127,14 @@ def test_a_month_is_published_once_unless_forced_and_retried_after_a_failure(spa
     )
 
 
+def test_a_publishing_job_that_cannot_write_logs_the_month_as_pending_and_fails(spark, tmp_path):
+    data = write_tables(tmp_path / "data", operations=[operation("2026-03-02")])
+    (tmp_path / "monthly").write_text("a file where the bundle's folder should go")
+    with pytest.raises(FailedPeriodsError, match="2026-03 failed"):
+        publishing.publish_monthly_layout(spark, data, run_day=date(2026, 4, 1), output=str(tmp_path))
+    assert publishing.PublishLog(spark, f"{tmp_path}/log").entries().first().status == "pending"
+
+
 def test_kpi_facts_accept_synonyms_and_take_the_best_status_there_is(spark):
     exported = literal_table(
         spark,
