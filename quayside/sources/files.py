@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,6 +59,19 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.create(location, False).close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.create(location, False)) as stream:
+        stream.write(content)
+
+
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The full, escaped URI of a path, which means the same to every machine and library."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toUri().toASCIIString()
+
+
 def escape_name(name: str) -> str:
     """A name that is safe as a file name, and that Spark does not take for a hidden one."""
     escaped = quote(name, safe=" &(),")

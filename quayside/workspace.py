@@ -39,11 +39,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stage_table(df: DataFrame, purpose: str) -> DataFrame:
+def stage_table(df: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Like ``materialize``, but as Parquet: readers prune columns and see true size statistics.
 
     Loops need this, because a checkpoint inherits size estimates that multiply at every join.
     """
     path = new_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
