@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from quayside.functions.text import ColumnOrName
 from quayside.llm.arrays import bounds_of, pack, ranges, unpack
+from quayside.llm.columns import text_of
 from quayside.llm.pretokenizer import piece_bounds
 from quayside.llm.tokens import TOKEN_ID, PieceCache
-from quayside.llm.workers import prepare_workers, text_of, with_computed
+from quayside.llm.workers import prepare_workers, with_computed
 
 NO_MERGE = np.iinfo(np.int32).max
 # Merging in a matrix takes time quadratic in the length, so longer pieces are merged with a heap.

@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import chunks, pack, ranges, run_bounds, unpack
+from quayside.llm.columns import id_of
 from quayside.llm.tokens import TOKEN_ID
-from quayside.llm.workers import id_of, map_batches
+from quayside.llm.workers import map_batches
 from quayside.operators.columns import quoted
 from quayside.session import shuffle_partitions
 from quayside.workspace import stage_table

@@ -7,23 +7,36 @@ The folder holds ``documents`` (doc_id, text, source, ...), ``labels`` (doc_id,
 from __future__ import annotations
 
 import hashlib
+import logging
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import unpack
 from quayside.llm.bpe import decode_ids, encode_texts
+from quayside.llm.jaccard import jaccard_groups
+from quayside.llm.kmeans_tree import approximate_neighbours
+from quayside.llm.language_model import score_texts, train_language_model
 from quayside.llm.packing import pack_mixture
+from quayside.llm.pseudonyms import pseudonymise
 from quayside.llm.token_shards import read_token_shards, write_token_shards
 from quayside.llm.tokens import TOKEN_ID, tokenize, vocabulary_file
+from quayside.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
+from quayside.llm.toxicity_model import ToxicityModel
+from quayside.llm.voronoi_join import top_inner_products
 from quayside.sources.files import require_path
 from quayside.sources.tables import table_path
 from quayside.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
+KEY_SETTING, TRIAL_KEY = "spark.quayside.pseudonymSecret", "a public key for trial runs"
+NEIGHBOURS, QUERY_SPACING, QUANTISATION_SCALE = 10, 100, 1024
+TOXICITY_FOLDS, LANGUAGE_MODEL_FOLDS = 5, 10
 SEQUENCE_TOKENS = 2048
 PACKING_END_ID, SHARD_END_ID = 1, 2
 
@@ -33,6 +46,69 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(require_path(spark, table_path(data_dir, name), name))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten nearest that the k-means tree finds among all."""
+    return approximate_neighbours(*_embeddings_and_queries(spark, data_dir), NEIGHBOURS)
+
+
+def best_matching_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, exactly the ten of all with the highest inner product once quantised."""
+    return top_inner_products(*_embeddings_and_queries(spark, data_dir), NEIGHBOURS, QUANTISATION_SCALE)
+
+
+def held_out(folds: int) -> Column:
+    """Whether a document is in the one fold of so many that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == 0
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model of the folder's labels on these documents, without the held-out fold."""
+    return train_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out(TOXICITY_FOLDS)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score and verdict; those ``held_out`` show how well the model generalises."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scored = score_toxicity(docs, toxicity_model(spark, docs, data_dir))
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    return scored.select("doc_id", held_out(TOXICITY_FOLDS).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of copies and near copies, and the number of documents it is that similar to."""
+    groups = jaccard_groups(read_corpus_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    """The session's secret key. Without one, pseudonyms are made with a public key, so anyone can undo them."""
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        log.warning("%s is not set, so these pseudonyms are fit for trials only", KEY_SETTING)
+    return key or TRIAL_KEY
+
+
+def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with pseudonyms for its personal data, and what was replaced."""
+    changed = pseudonymise(read_corpus_table(spark, data_dir, "documents"), pseudonym_key(spark))
+    return changed.select("doc_id", "text", F.size("pii_kinds").alias("n_pseudonyms"), "pii_kinds")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability by a bigram model of the corpus, beside that by single words."""
+    docs, is_held_out = read_corpus_table(spark, data_dir, "documents"), held_out(LANGUAGE_MODEL_FOLDS)
+    model = train_language_model(docs.where(~is_held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        is_held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, its number of byte-level tokens and digests of its ids and of what they decode to."""
     ranks = vocabulary_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir)
@@ -66,6 +142,11 @@ def token_shard_contents(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
+def _embeddings_and_queries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return embeddings, embeddings.where(F.col("vec_id") % QUERY_SPACING == 0)
+
+
 def _digest_decimal_ids(token_ids: pa.Array) -> pa.Array:
     """The SHA-256 of each row's ids, written in decimal and joined by commas."""
     ids, bounds = unpack(token_ids, TOKEN_ID)

@@ -29,8 +29,9 @@ from pyspark.sql import functions as F
 
 from quayside.errors import QuaysideError
 from quayside.llm.arrays import CHUNK_BYTES, bounds_of, pack, run_bounds, unpack
+from quayside.llm.columns import id_of, text_of
 from quayside.llm.tokens import TOKEN_ID, tokenize
-from quayside.llm.workers import id_of, map_batches, text_of
+from quayside.llm.workers import map_batches
 from quayside.session import shuffle_partitions
 from quayside.sources.files import as_uri
 

@@ -20,7 +20,8 @@ from tokenizers import Tokenizer
 
 from quayside.errors import MissingInputError
 from quayside.llm.arrays import bounds_of, pack, unpack
-from quayside.llm.workers import text_of, with_computed
+from quayside.llm.columns import text_of
+from quayside.llm.workers import with_computed
 
 TOKEN_ID = np.dtype("<u4")
 CACHED_PIECES = 1 << 20

@@ -14,12 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import chunk_slices
-from quayside.operators.columns import quoted
+from quayside.llm.columns import unused_name
+from quayside.session import shuffle_partitions
 from quayside.sources.files import write_bytes
 from quayside.workspace import new_folder
 
 LIBRARY = Path(__file__).resolve().parents[1]
 BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+# One entry per word of this much text takes some tens of megabytes to sort.
+TEXT_BYTES_PER_BUCKET = 3 << 20
 
 _prepared: WeakSet[SparkContext] = WeakSet()
 
@@ -41,14 +44,10 @@ def prepare_workers(spark: SparkSession) -> None:
     _prepared.add(spark.sparkContext)
 
 
-def text_of(name: str) -> Column:
-    """A text column as workers expect it: never null, with any invalid UTF-8 replaced by U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(F.col(quoted(name)).cast("string"), F.lit("")))
-
-
-def id_of(name: str) -> Column:
-    """An integer id column, widened to 64 bits."""
-    return F.col(quoted(name)).cast("long")
+def text_buckets(texts: DataFrame, entries_per_word: int = 1) -> int:
+    """Into how many buckets to deal entries made from all of ``text``, so that each fits a worker's memory."""
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(4 * shuffle_partitions(texts.sparkSession), text_bytes * entries_per_word // TEXT_BYTES_PER_BUCKET)
 
 
 def map_batches(
@@ -77,11 +76,3 @@ def with_computed(
     scratch = unused_name(df)
     fields = {name: F.col(scratch)[name] for name in once.returnType.names}
     return df.withColumn(scratch, once(source)).withColumns(fields).drop(scratch)
-
-
-def unused_name(df: DataFrame, stem: str = "scratch") -> str:
-    """A column name that clashes with none of the table's."""
-    taken = {name.lower() for name in df.columns}
-    while stem in taken:
-        stem += "_"
-    return stem
