@@ -98,7 +98,7 @@ class PieceCache:
             self._pieces, self._ids, self._uses = self._pieces.take(kept), self._ids.take(kept), self._uses[kept] // 2
 
 
-class _WordwiseTokenizer:
+class WordwiseTokenizer:
     """A ``tokenizers`` model applied to distinct words, or to whole texts if its words depend on each other."""
 
     def __init__(self, definition: str):
@@ -127,8 +127,8 @@ class _WordwiseTokenizer:
 
 
 @lru_cache(maxsize=1)
-def _load(definition: str) -> _WordwiseTokenizer:
-    return _WordwiseTokenizer(definition)
+def _load(definition: str) -> WordwiseTokenizer:
+    return WordwiseTokenizer(definition)
 
 
 def _word_gaps(data: np.ndarray) -> np.ndarray:

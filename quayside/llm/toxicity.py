@@ -1,8 +1,8 @@
 """Scoring whole documents for toxicity with a bidirectional GRU over words and characters.
 
-Spark counts, over all labelled documents, how strongly each word and character gram points to
-toxicity. That fixes the network's vocabulary and its first vectors. The network is then fitted on a
-bounded sample, broadcast, and run over all overlapping windows of every text without a shuffle.
+Spark counts how strongly each word and character gram of the training sample points to toxicity.
+That fixes the network's vocabulary and its first vectors. The network is then fitted in numpy,
+broadcast, and run over all overlapping windows of every text without a shuffle.
 """
 
 from __future__ import annotations
@@ -16,17 +16,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import chunks, ranges, row_of_each, run_bounds
+from quayside.llm.arrays import chunks, ranges, reduce_rows, row_of_each, run_bounds
 from quayside.llm.columns import id_of, text_of, unused_name
 from quayside.llm.toxicity_model import Features, ToxicityModel
 from quayside.llm.words import Words
 from quayside.llm.workers import map_batches, with_computed
 from quayside.operators.columns import quoted
+from quayside.operators.dedup import keep_first
 from quayside.workspace import stage_table
 
 THRESHOLD = 0.5
 # A feature that fewer training documents have is left out of the vocabulary.
 MIN_DOCUMENTS = 3
+# Among n features, chance alone gives a few a log likelihood ratio of about this times log n.
+CHANCE_SURPRISE = 0.7
+# Evidence falls off steeply as soon as a feature is also found in clean texts.
+PURITY_POWER = 8
 
 
 def train_toxicity(
@@ -47,8 +52,8 @@ def train_toxicity(
     Both are chosen by a hash of the id, so partitioning does not matter.
 
     Rows with a null id or label teach nothing, a document labelled both ways is toxic, and copies
-    of a text count once. Without texts of both classes, the model gives all texts the verdict of
-    the one it saw, and clean if it saw none.
+    of a text, like most near copies, count once. Without texts of both classes, the model gives all
+    texts the verdict of the one it saw, and clean if it saw none.
     """
     texts = docs.select(id_of(id_col).alias("doc_id"), text_of(text_col).alias("text"))
     verdicts = labels.select(id_of(id_col).alias("doc_id"), (F.col(quoted(label_col)).cast("int") > 0).alias("toxic"))
@@ -89,7 +94,18 @@ def _examples(texts: DataFrame, verdicts: DataFrame, max_rows: int, seed: int) -
     first = [labelled.where(F.col("toxic") == value).orderBy(lot).limit(max_rows) for value in (False, True)]
     # At most 2 * max_rows ids, so the corpus is not shuffled to find their texts.
     chosen = texts.join(F.broadcast(first[0].union(first[1])), "doc_id")
-    return chosen.groupBy("text", "toxic").agg(F.min(lot).alias("lot"))
+    examples = with_computed(chosen.withColumn("lot", lot), F.col("text"), _fingerprints, "least long, greatest long")
+    # Otherwise every rare word of a toxic text with many near copies would look like evidence.
+    for fingerprint in ("least", "greatest"):
+        examples = keep_first(examples, ["toxic", fingerprint], ["lot", "text"])
+    return examples.select("text", "toxic", "lot")
+
+
+def _fingerprints(texts: pa.Array) -> dict[str, np.ndarray]:
+    """Two hashes, each of which near copies are likely to share."""
+    hashes, bounds = Words.of(texts).shingles(3)
+    ends = {"least": np.minimum, "greatest": np.maximum}
+    return {name: reduce_rows(end, hashes.view(np.int64), bounds) for name, end in ends.items()}
 
 
 def _vocabulary(examples: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
@@ -108,8 +124,8 @@ def _vocabulary(examples: DataFrame, max_features: int) -> tuple[np.ndarray, np.
     usual, share = (toxic[:1].sum() + 1) / (documents[:1].sum() + 2), toxic[1:] / documents[1:]
     share = share.clip(1e-9, 1 - 1e-9)
     surprise = documents[1:] * (share * np.log(share / usual) + (1 - share) * np.log((1 - share) / (1 - usual)))
-    sure = (surprise / math.log(len(share) + 2) - 0.6).clip(0, 1)
-    return table["feature"][1:].to_numpy(), sure * ((share - usual) / (1 - usual)).clip(0) ** 4
+    sure = (surprise / math.log(len(share) + 2) - CHANCE_SURPRISE).clip(0, 1)
+    return table["feature"][1:].to_numpy(), sure * ((share - usual) / (1 - usual)).clip(0) ** PURITY_POWER
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,7 +23,9 @@ GRAM_BYTES = 4
 WINDOWS_PER_PASS = 512
 # In each epoch, every text's most toxic window is found anew and then trained on for so many steps.
 EPOCHS, STEPS_PER_EPOCH, WINDOWS_PER_CLASS = 4, 60, 32
-WEIGHT_RATE, VECTOR_RATE, WORD_DROPOUT = 0.01, 0.3, 0.25
+WEIGHT_RATE, WORD_DROPOUT = 0.01, 0.25
+# Few texts are each drawn often. Vectors then move more slowly, or they would learn those texts by heart.
+VECTOR_RATE_PER_TEXT = 5e-5
 
 
 @dataclass(frozen=True)
@@ -91,8 +93,7 @@ class ToxicityModel:
     @classmethod
     def untrained(cls, features: np.ndarray, evidence: np.ndarray, rng: np.random.Generator) -> ToxicityModel:
         """Vectors start from each feature's ``evidence`` of toxicity (0 to 1), which lets few labels go far."""
-        vectors = np.zeros((len(features) + 1, VECTOR_SIZE), np.float32)
-        vectors[:-1] = rng.normal(0, 0.02, (len(features), VECTOR_SIZE)) + evidence[:, None]
+        vectors = np.tile(np.append(evidence, 0).astype(np.float32)[:, None], VECTOR_SIZE)
         return cls(features, vectors, gru.initial_weights(2 * VECTOR_SIZE, HIDDEN_SIZE, ATTENTION_SIZE, rng))
 
     def prepare(self, texts: pa.Array) -> Chunk:
@@ -127,9 +128,10 @@ class ToxicityModel:
             logits = self._window_logits(chunk) if epoch else logits
             worst = np.lexsort((-logits, owners))[run_bounds(owners)[:-1]]
             pools = worst[toxic[owners[worst]]], worst[~toxic[owners[worst]]], clean_windows
+            vector_rate = VECTOR_RATE_PER_TEXT * min(map(len, pools))
             for _ in range(STEPS_PER_EPOCH):
                 chosen = np.concatenate([rng.choice(pool, WINDOWS_PER_CLASS) for pool in pools])
-                self._learn(chunk, chosen, targets, optimizer, rng)
+                optimizer.step(self._learn(chunk, chosen, targets, vector_rate, rng))
 
     def _word_vectors(self, chunk: Chunk) -> np.ndarray:
         sums = reduce_rows(np.add, self.vectors.take(chunk.gram_rows, axis=0), chunk.gram_bounds)
@@ -145,9 +147,12 @@ class ToxicityModel:
         return logits
 
     def _learn(
-        self, chunk: Chunk, chosen: np.ndarray, targets: np.ndarray, optimizer: gru.Adam, rng: np.random.Generator
-    ) -> None:
-        """One step on some windows. Some words are seen by their characters only, as unseen words will be."""
+        self, chunk: Chunk, chosen: np.ndarray, targets: np.ndarray, vector_rate: float, rng: np.random.Generator
+    ) -> gru.Weights:
+        """Move the vectors by one step on some windows, and return the gradients of the weights.
+
+        Some words are seen by their characters only, as unseen words will be.
+        """
         places, present = chunk.windows.places(chosen)
         used, codes = np.unique(chunk.codes[places], return_inverse=True)
         counts = chunk.gram_bounds[used + 1] - chunk.gram_bounds[used]
@@ -157,12 +162,12 @@ class ToxicityModel:
 
         forward = gru.Pass(self.weights, _inputs(vectors, codes, present), present, training=True)
         d_weights, d_inputs = forward.gradients((gru.sigmoid(forward.logits) - targets) / len(targets))
-        optimizer.step(d_weights)
         moves = np.zeros_like(vectors)
-        np.add.at(moves, codes[present], -VECTOR_RATE * d_inputs.transpose(0, 2, 1)[present])
+        np.add.at(moves, codes[present], -vector_rate * d_inputs.transpose(0, 2, 1)[present])
         np.add.at(self.vectors, word_rows, moves[:, :VECTOR_SIZE])
         np.add.at(self.vectors, gram_rows, np.repeat(moves[:, VECTOR_SIZE:] / counts.clip(1)[:, None], counts, axis=0))
         self.vectors[-1] = 0
+        return d_weights
 
 
 def _inputs(vectors: np.ndarray, codes: np.ndarray, present: np.ndarray) -> np.ndarray:

@@ -10,6 +10,7 @@ from quayside.sources.tables import literal_table
 
 DOCUMENT_SCHEMA = "doc_id long, text string, source string"
 SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu".split()
+INSULTS = ("zorblax", "quixnog", "jyxtrap", "xylquor")
 
 # Deliberately awkward: gaps of every kind, contractions, many scripts, and one very long word and text.
 ODD_TEXTS = (
@@ -45,6 +46,19 @@ def odd_rows(ordinary: int = 30) -> list[tuple]:
     return [*rows, rows[1], (6, "another text under the same id", None), (None, "a text without an id", "site0")]
 
 
+def labelled_rows(first_id: int, end_id: int) -> tuple[list[tuple], list[tuple]]:
+    """Documents and their labels. Every fourth is toxic, by one or two insults somewhere in it."""
+    rows, labels = [], []
+    for doc_id in range(first_id, end_id):
+        rng, toxic = random.Random(doc_id), doc_id % 4 == 0
+        words = made_up_words(rng.randint(5, 150), doc_id)
+        for _ in range(rng.randint(1, 2) * toxic):
+            words.insert(rng.randint(0, len(words)), rng.choice(INSULTS))
+        rows.append((doc_id, " ".join(words), f"site{doc_id % 3}"))
+        labels.append((doc_id, int(toxic)))
+    return rows, labels
+
+
 def documents(spark: SparkSession, rows: list[tuple], partitions: int = 3) -> DataFrame:
     return literal_table(spark, DOCUMENT_SCHEMA, rows).repartition(partitions)
 
