@@ -10,11 +10,16 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from quayside.functions.text import ColumnOrName, all_of, as_column
+from quayside.operators.columns import quoted
 from quayside.operators.filters import filter_present
 from quayside.operators.skew import HotKeys, find_hot_keys
 
+# Hot rows are told apart by so many leading columns, among which tables have their id.
+SALTED_COLUMNS = 4
+
 
 def lookup(
     rows: DataFrame,
@@ -22,6 +27,7 @@ def lookup(
     on: Mapping[str, ColumnOrName] | Sequence[str],
     how: str = "left",
     salt: Literal["rows", "table"] | None = None,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
     """Add the other columns of ``table`` to ``rows``. Null keys match nothing.
 
@@ -29,7 +35,8 @@ def lookup(
 
     ``salt`` names the side that may have hot keys. Their rows are dealt to several tasks, and the
     other side's rows with those keys are copied to each. Finding them takes one more pass over that
-    side's keys, so it suits stored tables. The table can be salted in left and inner joins only.
+    side's keys, so it suits stored tables; for other rows, pass the ``stored`` table that they come
+    from, if it has their keys. The table can be salted in left and inner joins only.
 
     Other hot keys are left to adaptive execution, which splits them if both sides come straight
     from a shuffle and nothing later relies on the join's partitioning. A table just aggregated by
@@ -41,15 +48,15 @@ def lookup(
     values = on if isinstance(on, Mapping) else {name: name for name in on}
     types = {field.name: field.dataType for field in table.schema}
     wanted, offered = ([f"_{side}_{name}" for name in on] for side in ("wanted", "offered"))
-    left = rows.withColumns({key: as_column(values[name]).cast(types[name]) for key, name in zip(wanted, on)})
-    right = table.withColumnsRenamed(dict(zip(on, offered)))
+    keys = {key: as_column(values[name]).cast(types[name]) for key, name in zip(wanted, on)}
+    left, right = rows.withColumns(keys), table.withColumnsRenamed(dict(zip(on, offered)))
 
-    if salt == "rows" and (hot := find_hot_keys(left, wanted)):
+    if salt == "rows" and (hot := find_hot_keys(left if stored is None else stored.withColumns(keys), wanted)):
         joined = _join(*_deal(left, wanted, hot), *_copy(right, offered, hot), how)
     elif salt == "table" and (hot := find_hot_keys(filter_present(right, *offered), offered)):
         joined = _join(*_copy(left, wanted, hot), *_deal(right, offered, hot), how)
         # A hot key has matches, so a copy that found none under its own salt stands for no row.
-        joined = joined.where(F.isnotnull(offered[0]) | ~hot.include(wanted))
+        joined = joined.where(F.isnotnull(offered[0]) | ~hot.include_exactly(wanted))
     else:
         joined = _join(left, wanted, right, offered, how)
     return joined.drop(*wanted, *offered, _salt_name(wanted), _salt_name(offered))
@@ -61,15 +68,17 @@ def _join(left: DataFrame, left_key: list[str], right: DataFrame, right_key: lis
 
 
 def _deal(df: DataFrame, key: list[str], hot: HotKeys) -> tuple[DataFrame, list[str]]:
-    """Give hot rows the salt of their partition, which also parts exact copies and is the same on a retry."""
-    salt = F.when(hot.include(key), F.spark_partition_id() % max(hot.tasks.values())).otherwise(0)
+    """Salt hot rows by their leading values and their partition, which are the same on a retry."""
+    leading = [quoted(field.name) for field in df.schema if isinstance(field.dataType, AtomicType)][:SALTED_COLUMNS]
+    lot = F.hash(F.spark_partition_id(), *leading)
+    salt = F.when(hot.include(key), F.pmod(lot, hot.tasks_for(key))).otherwise(0)
     return df.withColumn(_salt_name(key), salt), [*key, _salt_name(key)]
 
 
 def _copy(df: DataFrame, key: list[str], hot: HotKeys) -> tuple[DataFrame, list[str]]:
-    """Repeat hot rows once for every salt."""
-    last_salt = F.when(hot.include(key), max(hot.tasks.values()) - 1).otherwise(0)
-    return df.withColumn(_salt_name(key), F.explode(F.sequence(F.lit(0), last_salt))), [*key, _salt_name(key)]
+    """Repeat hot rows once for every salt of their own key."""
+    salts = F.sequence(F.lit(0), hot.tasks_for(key) - 1)
+    return df.withColumn(_salt_name(key), F.explode(salts)), [*key, _salt_name(key)]
 
 
 def _salt_name(key: list[str]) -> str:

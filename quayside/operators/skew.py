@@ -5,51 +5,61 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.session import min_split_rows, shuffle_partitions, source_bytes
+from quayside.session import min_split_rows, shuffle_partitions
 
 # The sample has about this many rows of a key that is just large enough to be split.
 SAMPLED_ROWS = 100
-# Inputs too small to hold such a key, at this many stored bytes per row, are not even sampled.
-TYPICAL_ROW_BYTES = 100
-MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Each hot key, as text, with the number of ``tasks`` that its rows should be spread over."""
+    """By the hash of each hot key, the ``tasks`` that its rows should be spread over; and the keys as text."""
 
-    tasks: dict[str, int]
+    tasks: dict[int, int]
+    spellings: list[str]
 
     def __bool__(self) -> bool:
         return bool(self.tasks)
 
     def include(self, key: Sequence[str]) -> Column:
-        """Whether the values in the ``key`` columns are one of the hot keys."""
-        return _as_text(key).isin(*self.tasks)
+        """Whether the ``key`` columns hash like a hot key. That is cheap, and enough to place rows."""
+        return _hash(key).isin(*self.tasks)
+
+    def include_exactly(self, key: Sequence[str]) -> Column:
+        """Like ``include``, but false for another key that merely has the same hash."""
+        return self.include(key) & _spelling(key).isin(*self.spellings)
+
+    def tasks_for(self, key: Sequence[str]) -> Column:
+        """The number of tasks for the values in the ``key`` columns; 1 unless they are hot."""
+        numbers = (F.lit(number).cast("long") for number in chain.from_iterable(self.tasks.items()))
+        return F.when(self.include(key), F.element_at(F.create_map(*numbers), _hash(key))).otherwise(1).cast("int")
 
 
 def find_hot_keys(df: DataFrame, key: Sequence[str]) -> HotKeys:
-    """The keys with more than a fair share of rows; at most one for each shuffle partition.
+    """The keys with more than a fair share of the table's rows; so fewer than there are shuffle partitions.
 
     They are found in a sample of the key columns. That decides only how work is spread, and never
     which rows take part in it.
     """
     partitions, min_rows = shuffle_partitions(df.sparkSession), min_split_rows(df.sparkSession)
-    if source_bytes(df) < min_rows * TYPICAL_ROW_BYTES:
-        return HotKeys({})
     fraction = min(1.0, SAMPLED_ROWS / min_rows)
     sample = df.select(*key).sample(fraction, seed=0)
-    sizes = sample.groupBy(_as_text(key)).agg((F.count("*") / fraction).alias("rows"))
-    largest = dict(sizes.where(F.col("rows") > min_rows).orderBy(F.desc("rows")).limit(partitions).collect())
-    fair_share = max(min_rows, sum(largest.values()) / partitions)
-    return HotKeys({text: math.ceil(rows / fair_share) for text, rows in largest.items() if rows > fair_share})
+    named = sample.select(F.struct(_hash(key).alias("hash"), _spelling(key).alias("spelling")).alias("key"))
+    sizes = named.rollup("key").agg((F.count("*") / fraction).alias("rows"))
+    largest = dict(sizes.where(F.col("rows") > min_rows).orderBy(F.desc("rows")).limit(partitions + 1).collect())
+    fair_share = max(min_rows, largest.pop(None, 0) / partitions)
+    hot = {key: math.ceil(rows / fair_share) for key, rows in largest.items() if rows > fair_share}
+    return HotKeys({key.hash: tasks for key, tasks in hot.items()}, [key.spelling for key in hot])
+
+
+def _hash(key: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(0), *key)
 
 
-def _as_text(key: Sequence[str]) -> Column:
-    """A text that is equal exactly when the keys are, whatever their columns are called."""
-    values = F.struct(*(F.col(name).alias(f"part_{place}") for place, name in enumerate(key)))
-    return F.to_json(values, {"timestampFormat": f"{MICROSECONDS}XXX", "timestampNTZFormat": MICROSECONDS})
+def _spelling(key: Sequence[str]) -> Column:
+    return F.struct(*key).cast("string")

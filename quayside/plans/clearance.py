@@ -221,7 +221,7 @@ def operations_typed_load(spark: SparkSession, data_dir: str, *, output: str | N
     """
     output = output or new_folder(spark, "typed-operations")
     required = (*TYPED_LOAD_INPUTS, *STAGE_DATES.values())
-    typed = typed_operations(read_table(spark, data_dir, "operations", required, spread=True))
+    typed = typed_operations(read_table(spark, data_dir, "operations", required))
     table, usable = f"{output}/operations", F.isnull("reject_reason")
     accepted, rejected = concurrently(
         partial(write_report, typed.where(usable), table, stored_periods(spark, table)),

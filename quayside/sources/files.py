@@ -27,13 +27,6 @@ def require_path(spark: SparkSession, path: str, what: str) -> str:
     return path
 
 
-def is_file_under(spark: SparkSession, path: str, size: int) -> bool:
-    """Whether the path is a single file of fewer than ``size`` bytes."""
-    filesystem, location = _locate(spark, path)
-    status = filesystem.getFileStatus(location)
-    return status.isFile() and status.getLen() < size
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it does not exist."""
     filesystem, location = _locate(spark, folder)

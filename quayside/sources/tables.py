@@ -16,13 +16,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from quayside.operators.columns import normalize_headers, require_columns
 from quayside.session import concurrently
-from quayside.sources.files import any_data_file, is_file_under, require_path
+from quayside.sources.files import any_data_file, require_path
 
 log = logging.getLogger(__name__)
 
-# Spark scans a file below this size with few tasks; spreading it over this many is plenty.
-SMALL_FILE_BYTES, MAX_SPREAD = 16 << 20, 16
-
 _TEXT, _ID, _INT, _DATE, _TIME = T.StringType(), T.LongType(), T.IntegerType(), T.DateType(), T.TimestampNTZType()
 _MONEY, _RATE = T.DecimalType(18, 2), T.DecimalType(18, 6)
 
@@ -72,6 +69,10 @@ SCHEMAS = {
     "tracking_rows": _schema(
         (_TEXT, "file_name"), (_TIME, "modified_at"), (_TEXT, "sheet"), (_INT, "row_no"), (T.ArrayType(_TEXT), "cells")
     ),
+    "tracking_workbooks": _schema((_TEXT, "file_name"), (T.BinaryType(), "content"), (_TIME, "modified_at")),
+    "balance_changes": _schema(
+        (_ID, "change_id receivable_id"), (_MONEY, "balance"), (_TIME, "changed_at recorded_at")
+    ),
     "goods_catalog": _schema((_TEXT, "description list_name")),
     "label_rules": _schema((_TEXT, "rule_set"), (_INT, "priority"), (_TEXT, "field pattern label")),
 }
@@ -82,24 +83,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(
-    spark: SparkSession, data_dir: str, name: str, required: Iterable[str] | None = None, spread: bool = False
-) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, required: Iterable[str] | None = None) -> DataFrame:
     """Read a table with its declared types, tidying padded column names.
 
     Stops and names the ``required`` columns (by default, all declared ones) that it lacks, since
     Spark would read them as nulls. Other absent columns are left out, as are undeclared ones.
-
-    A table in one small file would keep just one core busy. Jobs that work hard on every row ask
-    to ``spread`` such a table over more cores; larger tables are never shuffled for this.
     """
     declared = {field.name: field.dataType for field in SCHEMAS[name]}
     path = require_path(spark, table_path(data_dir, name), name)
     stored = [column for column in spark.read.parquet(path).columns if column.strip() in declared]
     schema = T.StructType([T.StructField(column, declared[column.strip()]) for column in stored])
     table = normalize_headers(spark.read.schema(schema).parquet(path))
-    if spread and is_file_under(spark, path, SMALL_FILE_BYTES):
-        table = table.repartition(min(spark.sparkContext.defaultParallelism, MAX_SPREAD))
     return require_columns(table, declared if required is None else required, name)
 
 
