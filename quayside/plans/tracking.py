@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.errors import MissingInputError, QuaysideError
+from quayside.errors import MissingInputError
 from quayside.functions.dates import calendar_days, parse_date
 from quayside.functions.keys import composite_key, stripped_key
 from quayside.functions.text import all_of, folded
@@ -25,7 +26,7 @@ from quayside.session import concurrently
 from quayside.sources.files import escape_name
 from quayside.sources.sinks import write_bundle, write_findings, write_table
 from quayside.sources.tables import read_table, read_tables
-from quayside.workspace import materialize, new_folder
+from quayside.workspace import materialize, new_folder, stage_table
 
 Key = Sequence[str]
 
@@ -41,8 +42,8 @@ FIXED_KEYS = {PRODUCTIVE_SHEET: ["CONCAT"], OTHER_GOODS_SHEET: [DECLARATION, REF
 SHIPMENT_ID = ("sheet", "row_key")
 RECORD_ORDER = ("modified_at", "file_name", "row_no")
 LINEAGE = {"file_name": "source_file", "sheet": "source_sheet"}
-# The most columns that a spreadsheet can have.
-MAX_SHEET_WIDTH = 16_384
+# A sheet with more headings than this is written as several tables, which Spark plans and writes with ease.
+COLUMNS_PER_TABLE = 1000
 
 
 def choose_keys(
@@ -72,19 +73,17 @@ def with_row_key(records: DataFrame, keys: Mapping[str, Key]) -> DataFrame:
     return records.withColumn("row_key", _by_sheet(per_sheet))
 
 
-def summarize(keyed: DataFrame, headers: DataFrame, keys: Mapping[str, Key]) -> DataFrame:
-    """Per sheet: the key used, and how many files, records, duplicates and columns there were."""
-    copies, has_key = F.col("count"), F.isnotnull("row_key")
-    counts = (
-        keyed.groupBy(*SHIPMENT_ID)
-        .count()
-        .groupBy("sheet")
-        .agg(
-            F.sum(copies).alias("rows_read"),
-            F.sum(F.when(has_key, 1).otherwise(copies)).alias("rows_kept"),
-            F.sum(F.when(has_key, 0).otherwise(copies)).alias("keyless_rows"),
-            F.sum(F.when(has_key & (copies > 1), copies).otherwise(0)).alias("duplicate_rows"),
-        )
+def summarize(counted: DataFrame, headers: DataFrame, keys: Mapping[str, Key]) -> DataFrame:
+    """Per sheet: the key used, and how many files, records, duplicates and columns there were.
+
+    ``counted`` has the ``copies`` of each ``SHIPMENT_ID``; records without a key may be in any number of rows.
+    """
+    copies, has_key = F.col("copies"), F.isnotnull("row_key")
+    counts = counted.groupBy("sheet").agg(
+        F.sum(copies).alias("rows_read"),
+        F.sum(F.when(has_key, 1).otherwise(copies)).alias("rows_kept"),
+        F.sum(F.when(has_key, 0).otherwise(copies)).alias("keyless_rows"),
+        F.sum(F.when(has_key & (copies > 1), copies).otherwise(0)).alias("duplicate_rows"),
     )
     layouts = (
         headers.select("sheet", F.posexplode("names").alias("position", "name"))
@@ -97,10 +96,15 @@ def summarize(keyed: DataFrame, headers: DataFrame, keys: Mapping[str, Key]) ->
     )
 
 
-def widen(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Records as an ordinary table with a column for each name, then their source file and sheet."""
-    headings = distinct_names(names, taken=LINEAGE.values())
-    return records.select(*map(value_of, names), *LINEAGE).toDF(*headings, *LINEAGE.values())
+def widen(records: DataFrame, names: Sequence[str]) -> list[DataFrame]:
+    """Records as ordinary tables with a column for each name, then their source file and sheet.
+
+    There is one table for every ``COLUMNS_PER_TABLE`` names. Several also have ``source_row``, to join them by.
+    """
+    lineage = LINEAGE if len(names) <= COLUMNS_PER_TABLE else {"row_no": "source_row", **LINEAGE}
+    columns = zip(names, distinct_names(names, taken=lineage.values()))
+    groups = map(dict, batched(columns, COLUMNS_PER_TABLE))
+    return [records.select(*map(value_of, some), *lineage).toDF(*some.values(), *lineage.values()) for some in groups]
 
 
 def consolidate_snapshots(rows: DataFrame, output: str, files: Sequence[str] = ()) -> DataFrame:
@@ -108,9 +112,10 @@ def consolidate_snapshots(rows: DataFrame, output: str, files: Sequence[str] = (
 
     Later files win: by modification time, or by their place in ``files`` if that is given. A
     record wins whole, so a value that a desk has erased does not come back from an older file.
+    The kept records are also stored, under ``records``, with their values as one map.
     """
     sheets.require_files(rows, files)
-    records = materialize(sheets.sheet_records(rows, files))
+    records = stage_table(sheets.sheet_records(rows, files), "tracking-records")
     headers = materialize(sheets.contributing_headers(rows, records, files))
     problems = sheets.sheet_problems(rows, records, files)
     layouts, keys, _ = concurrently(
@@ -123,18 +128,19 @@ def consolidate_snapshots(rows: DataFrame, output: str, files: Sequence[str] = (
 
     keyed = with_row_key(records, keys)
     order = [sheets.precedence(files), "file_name", "row_no"]
-    latest = materialize(keep_latest(keyed, SHIPMENT_ID, order, copies=F.count("*")))
+    latest = write_table(keep_latest(keyed, SHIPMENT_ID, order, copies=F.count("*")), f"{output}/records")
     repeated = latest.where(F.col("copies") > 1).select(*SHIPMENT_ID)
-    duplicates = materialize(lookup(keyed, repeated, SHIPMENT_ID, "left_semi", salt="rows"))
+    duplicates = stage_table(lookup(keyed, repeated, SHIPMENT_ID, "left_semi", salt="rows"), "tracking-duplicates")
 
     def per_sheet(folder: str, table: DataFrame) -> dict[str, DataFrame]:
         return {
-            f"{folder}/{escape_name(sheet)}": widen(table.where(F.col("sheet") == sheet), names)
+            f"{folder}/{escape_name(sheet if number == 1 else f'{sheet} ({number})')}": part
             for sheet, names in layouts.items()
+            for number, part in enumerate(widen(table.where(F.col("sheet") == sheet), names), start=1)
         }
 
     duplicate_lists = per_sheet("duplicates", duplicates)
-    tables = {"summary": summarize(keyed, headers, keys), **duplicate_lists, **per_sheet("sheets", latest)}
+    tables = {"summary": summarize(latest, headers, keys), **duplicate_lists, **per_sheet("sheets", latest)}
     write_bundle(tables, output, optional=duplicate_lists)
     return latest.drop("copies")
 
@@ -194,19 +200,17 @@ def _by_sheet(texts: Mapping[str, Column]) -> Column:
 
 
 def _sheet_layouts(headers: DataFrame, files: Sequence[str]) -> dict[str, list[str]]:
-    """Each sheet's column names in order. They become a schema, so their number is checked."""
-    columns = sheets.merged_columns(headers, files).where(F.col("column_no") <= MAX_SHEET_WIDTH + 1)
+    """Each sheet's column names in order, which become its schema."""
+    columns = sheets.merged_columns(headers, files).select("sheet", "column_no", "column_name")
     layouts: dict[str, list[str]] = {}
-    for sheet, column_no, name in sorted(columns.select("sheet", "column_no", "column_name").collect()):
-        if column_no > MAX_SHEET_WIDTH:
-            raise QuaysideError(f"sheet {sheet} has more than {MAX_SHEET_WIDTH} different headings")
+    for sheet, _, name in sorted(columns.collect()):
         layouts.setdefault(sheet, []).append(name)
     return layouts
 
 
 def _read_keyed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, dict[str, Key]]:
     rows = read_table(spark, data_dir, "tracking_rows")
-    records = materialize(sheets.sheet_records(rows))
+    records = stage_table(sheets.sheet_records(rows), "tracking-records")
     headers = sheets.contributing_headers(rows, records)
     keys = choose_keys(records, headers)
     return with_row_key(records, keys), headers, keys
@@ -231,7 +235,8 @@ def tracking_consolidation(
 
 def tracking_consolidation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What consolidating each sheet comes to: its key, and the rows read, kept and repeated."""
-    return summarize(*_read_keyed(spark, data_dir))
+    keyed, headers, keys = _read_keyed(spark, data_dir)
+    return summarize(keyed.groupBy(*SHIPMENT_ID).agg(F.count("*").alias("copies")), headers, keys)
 
 
 def tracking_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

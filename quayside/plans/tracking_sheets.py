@@ -7,6 +7,8 @@ schema, and none of the files' headers has to be known when the job is planned.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +18,11 @@ from quayside.functions.text import all_of, empty_to_null, single_spaced
 from quayside.operators.columns import union_drifting, with_costly_column
 from quayside.operators.joins import lookup
 from quayside.operators.ordering import RowNumber, over_groups
+from quayside.session import concurrently
 from quayside.sources.downloads import scan_sheets, scan_workbooks
 from quayside.sources.sinks import write_findings
 from quayside.sources.tables import read_table
-from quayside.workspace import materialize, new_folder
+from quayside.workspace import materialize, new_folder, stage_table
 
 PRODUCTIVE_SHEET, OTHER_GOODS_SHEET = SHEETS = ("Track and Trace", "T&T No Productivo")
 WORKBOOK_SUFFIX, EARLIER_OUTPUT_MARK = ".xlsx", "CONSOLIDADO"
@@ -45,6 +48,17 @@ STANDARD_COLUMNS = {
 STANDARD_DEFAULTS = {"party": "CLIENTE"}
 
 
+@dataclass(frozen=True)
+class SheetForm:
+    """Which sheets of a workbook are tracked, and the row, from 0, that names their columns."""
+
+    names: Sequence[str] = SHEETS
+    header_row: int = HEADER_ROW
+
+
+USUAL_FORM = SheetForm()
+
+
 def skip_reason(files: Sequence[str] = ()) -> Column:
     """Why a file does not count, or null. With a list of ``files``, only those count."""
     name = F.col("file_name")
@@ -85,23 +99,28 @@ def rank_files(rows: DataFrame, files: Sequence[str] = ()) -> DataFrame:
     return ranked.select("file_name", "modified_at", "skip_reason", rank, "absent_sheets", "row_count")
 
 
-def sheet_headers(rows: DataFrame, files: Sequence[str] = ()) -> DataFrame:
+def sheet_headers(rows: DataFrame, files: Sequence[str] = (), form: SheetForm = USUAL_FORM) -> DataFrame:
     """Each sheet's cleaned column ``names`` by position; null for unnamed and repeated columns."""
     cleaned = F.transform("cells", lambda cell: empty_to_null(single_spaced(cell)))
     first_uses = F.transform("names", lambda name, place: F.when(F.array_position("names", name) == place + 1, name))
-    headers = _tracked(rows, files).where(F.col("row_no") == HEADER_ROW).withColumn("names", cleaned)
+    headers = _tracked(rows, files, form).where(F.col("row_no") == form.header_row).withColumn("names", cleaned)
     return with_costly_column(headers, "names", first_uses).select(*SHEET_ID, "modified_at", "names")
 
 
 def sheet_records(
-    rows: DataFrame, files: Sequence[str] = (), min_values: int = MIN_VALUES, headers: DataFrame | None = None
+    rows: DataFrame,
+    files: Sequence[str] = (),
+    min_values: int = MIN_VALUES,
+    headers: DataFrame | None = None,
+    form: SheetForm = USUAL_FORM,
 ) -> DataFrame:
     """The data rows of the tracking sheets, with their non-empty ``values`` by column name.
 
     ``headers`` may be a selection of ``sheet_headers``; columns added to it reach the records.
     """
-    headers = sheet_headers(rows, files) if headers is None else headers
-    body = _tracked(rows, files).where(F.col("row_no") > HEADER_ROW).select(*RECORD_ID, "modified_at", "cells")
+    headers = sheet_headers(rows, files, form) if headers is None else headers
+    tracked = _tracked(rows, files, form).select(*RECORD_ID, "modified_at", "cells")
+    body = tracked.where(F.col("row_no") > form.header_row)
     named = lookup(body, headers.drop("modified_at"), SHEET_ID, "inner", salt="rows")
     filled = F.filter(F.arrays_zip("names", "cells"), lambda cell: cell["names"].isNotNull() & (cell["cells"] != ""))
     records = with_costly_column(named, "values", F.map_from_entries(filled))
@@ -124,19 +143,29 @@ def contributing_headers(rows: DataFrame, records: DataFrame, files: Sequence[st
     return sheet_headers(rows, files).join(records.select(*SHEET_ID).distinct(), list(SHEET_ID), "left_semi")
 
 
-def sheet_problems(rows: DataFrame, records: DataFrame, files: Sequence[str] = ()) -> DataFrame:
-    """The sheets that yield nothing, as ``absent``, ``headerless`` or with ``no_records``."""
-    workbooks = rows.where(skip_reason(files).isNull()).select("file_name").distinct()
+def sheet_problems(
+    rows: DataFrame,
+    records: DataFrame,
+    files: Sequence[str] = (),
+    form: SheetForm = USUAL_FORM,
+    malformed: DataFrame | None = None,
+) -> DataFrame:
+    """The sheets that yield nothing: those listed as ``malformed``, ``absent``, ``headerless`` or ``no_records``."""
+    sightings = rows.select(*RECORD_ID, F.lit(False).alias("is_malformed"))
+    if malformed is not None:
+        sightings = union_drifting([sightings, malformed.select(*SHEET_ID, F.lit(True).alias("is_malformed"))])
+    workbooks = sightings.where(skip_reason(files).isNull()).select("file_name").distinct()
     evidence = union_drifting(
         [
-            workbooks.withColumn("sheet", F.explode(F.lit(list(SHEETS)))),
-            _tracked(rows, files).select(*RECORD_ID),
+            workbooks.withColumn("sheet", F.explode(F.lit(list(form.names)))),
+            _tracked(sightings, files, form),
             records.select(*SHEET_ID, F.col("row_no").alias("record_no")),
         ]
     )
     problem = (
-        F.when(F.count("row_no") == 0, "absent")
-        .when(F.count_if(F.col("row_no") == HEADER_ROW) == 0, "headerless")
+        F.when(F.bool_or("is_malformed"), "malformed")
+        .when(F.count("row_no") == 0, "absent")
+        .when(F.count_if(F.col("row_no") == form.header_row) == 0, "headerless")
         .when(F.count("record_no") == 0, "no_records")
     )
     return evidence.groupBy(*SHEET_ID).agg(problem.alias("problem")).where(F.isnotnull("problem"))
@@ -188,6 +217,30 @@ def read_tracking_rows(spark: SparkSession, data_dir: str, folder: str | None, o
     return rows
 
 
+def ingest_workbook_folder(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sheets: Sequence[str] = SHEETS,
+    header_row: int = HEADER_ROW,
+    output: str | None = None,
+) -> DataFrame:
+    """The records of the ``.xlsx`` workbooks in a folder. Unreadable files and barren sheets are reported.
+
+    ``header_row`` counts from 0. Earlier outputs are not even decoded.
+    """
+    output, form = output or new_folder(spark, "tracking-workbooks"), SheetForm(sheets, header_row)
+    rows, skipped = scan_workbooks(spark, data_dir, wanted=skip_reason().isNull())
+    records = stage_table(sheet_records(rows, form=form), "tracking-records")
+    problems = sheet_problems(rows, records, form=form, malformed=skipped.where(F.isnotnull("sheet")))
+    unreadable = skipped.where(F.isnull("sheet")).drop("sheet")
+    concurrently(
+        partial(write_findings, unreadable, f"{output}/skipped_files", "unreadable tracking files"),
+        partial(write_findings, problems, f"{output}/sheet_problems", "sheets without records"),
+    )
+    return records.select(*RECORD_ID, "modified_at", as_fields())
+
+
 def ingest_sheet_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """The records of a folder of exported sheets. Files that cannot be read are reported."""
     rows, skipped = scan_sheets(spark, folder)
@@ -195,8 +248,8 @@ def ingest_sheet_folder(spark: SparkSession, folder: str, output: str) -> DataFr
     return sheet_records(rows).select(*RECORD_ID, as_fields())
 
 
-def _tracked(rows: DataFrame, files: Sequence[str]) -> DataFrame:
-    return rows.where(skip_reason(files).isNull() & F.col("sheet").isin(*SHEETS))
+def _tracked(rows: DataFrame, files: Sequence[str], form: SheetForm) -> DataFrame:
+    return rows.where(skip_reason(files).isNull() & F.col("sheet").isin(*form.names))
 
 
 def _heading_for(synonyms: Sequence[str]) -> Column:
@@ -219,7 +272,7 @@ def snapshot_manifest(
 def tracking_sheet_records(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Every record of the tracking sheets, with where it came from. Barren sheets are reported."""
     rows = read_table(spark, data_dir, "tracking_rows")
-    records = materialize(sheet_records(rows))
+    records = stage_table(sheet_records(rows), "tracking-records")
     output = output or new_folder(spark, "tracking-records")
     write_findings(sheet_problems(rows, records), f"{output}/sheet_problems", "sheets without records")
     return records.select(*RECORD_ID, "modified_at", as_fields())

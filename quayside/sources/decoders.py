@@ -24,31 +24,29 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Decoder = Callable[[bytes], Iterable[dict]]
 PageDecoder = Callable[[bytes], Iterable[str | None]]
 
-ROWS_PER_BATCH = 10_000
+ROWS_PER_BATCH, CHARACTERS_PER_BATCH = 10_000, 16 << 20
+EMPTY_FILE = "empty file"
 PAGE_BREAK = "\f"
 
 
 def decode_files(files: DataFrame, decoder: Decoder, columns: str) -> DataFrame:
     """Replace each file's ``content`` by the rows that ``decoder`` yields, typed by ``columns``.
 
-    A file that the decoder fails on gives just one row, with the reason in ``error``.
+    If the decoder fails, the file's last row has the reason in ``error``. Running out of memory is
+    no fault of the file, and fails the task instead.
     """
     schema = StructType([*files.drop("content").schema, *StructType.fromDDL(f"{columns}, error string")])
     arrow_schema = to_arrow_schema(schema)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for file in batch.to_pylist():
-                content = file.pop("content")
-                try:
-                    rows += [file | row for row in decoder(content)]
-                except Exception as error:
-                    rows.append(file | {"error": f"{type(error).__name__}: {error}"})
-                if len(rows) >= ROWS_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-                    rows = []
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+        rows, characters = [], 0
+        for row in (row for batch in batches for file in batch.to_pylist() for row in _decoded(file, decoder)):
+            rows.append(row)
+            characters += len(row.get("text") or "")
+            if len(rows) >= ROWS_PER_BATCH or characters >= CHARACTERS_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                rows, characters = [], 0
+        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     return files.mapInArrow(decode, schema)
 
@@ -91,9 +89,21 @@ def zip_members(page_decoder: PageDecoder, content: bytes) -> Iterator[dict]:
             }
 
 
+def _decoded(file: dict, decoder: Decoder) -> Iterator[dict]:
+    content = file.pop("content")
+    try:
+        yield from (file | row for row in (decoder(content) if content else [{"error": EMPTY_FILE}]))
+    except MemoryError:
+        raise
+    except Exception as error:
+        yield file | {"error": f"{type(error).__name__}: {error}"}
+
+
 def _member_text(archive: zipfile.ZipFile, member: zipfile.ZipInfo, page_decoder: PageDecoder) -> str | None:
     try:
         return next(whole_document(page_decoder, archive.read(member)))["text"]
+    except MemoryError:
+        raise
     except Exception:
         # Damaged, encrypted or undecodable: the archive's other members are still of use.
         return None

@@ -5,20 +5,21 @@ No bad file stops a scan: each one returns the rows it could read and the files
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.sources import decoders, xlsx
 from quayside.sources.decoders import Decoder, PageDecoder
-from quayside.sources.files import empty_files, escape_name, scan_folder, unescape_name
+from quayside.sources.files import escape_name, unescape_name
+from quayside.sources.folders import scan_folder
 from quayside.sources.tables import SCHEMAS
-from quayside.workspace import materialize
+from quayside.workspace import stage_table
 
 SHEET_SEPARATOR = "@"
-EMPTY_FILE = "empty file"
 ROW_COLUMNS = "row_no int, cells array<string>"
 MEMBER_COLUMNS = "member_no int, member_name string, size_bytes bigint, is_pdf boolean, text string"
 
@@ -30,14 +31,18 @@ class Scan(NamedTuple):
     skipped: DataFrame
 
 
-def scan_workbooks(spark: SparkSession, folder: str, decoder: Decoder = xlsx.workbook_rows) -> Scan:
-    """Read every sheet of a folder's ``.xlsx`` files into the shape of ``tracking_rows``."""
-    files = scan_folder(spark, folder, "*.xlsx")
-    workbooks = files.withColumnRenamed("stored_name", "file_name")
+def scan_workbooks(
+    spark: SparkSession, folder: str, decoder: Decoder = xlsx.workbook_rows, wanted: Column | None = None
+) -> Scan:
+    """Read every sheet of a folder's ``.xlsx`` files into the shape of ``tracking_rows``.
+
+    ``wanted`` is a condition on ``file_name``. What is skipped has a ``sheet`` if only that is malformed.
+    """
+    workbooks = scan_folder(spark, folder, "*.xlsx").withColumnRenamed("stored_name", "file_name")
+    workbooks = workbooks if wanted is None else workbooks.where(wanted)
     decoded = decoders.decode_files(workbooks, decoder, f"sheet string, {ROW_COLUMNS}")
-    rows, skipped = _split_errors(decoded, "file_name")
-    empty = empty_files(files).select("stored_name", F.lit(EMPTY_FILE))
-    return Scan(rows.select(*SCHEMAS["tracking_rows"].names), skipped.union(empty))
+    rows, skipped = _split_errors(decoded, "file_name", "sheet")
+    return _without_skipped_sheets(rows.join(skipped.where(F.isnull("sheet")), "file_name", "anti"), skipped)
 
 
 def sheet_file_name(workbook: str, sheet: str) -> str:
@@ -54,9 +59,7 @@ def scan_sheets(spark: SparkSession, folder: str) -> Scan:
     lineage = [workbook.alias("file_name"), sheet.alias("sheet")]
     sheets = files.select(*lineage, "modified_at", "content")
     decoded = decoders.decode_files(sheets, decoders.csv_records, ROW_COLUMNS)
-    rows, skipped = _split_errors(decoded, "file_name", "sheet")
-    empty = empty_files(files).select(*lineage, F.lit(EMPTY_FILE))
-    return Scan(rows.select(*SCHEMAS["tracking_rows"].names), skipped.union(empty))
+    return _without_skipped_sheets(*_split_errors(decoded, "file_name", "sheet"))
 
 
 def scan_documents(spark: SparkSession, folder: str, page_decoder: PageDecoder = decoders.text_pages) -> Scan:
@@ -76,14 +79,26 @@ def archives_in_folder(spark: SparkSession, folder: str) -> DataFrame:
     return scan_folder(spark, folder, "*.zip").select(unescape_name("stored_name").alias("archive_name"), "content")
 
 
-def scan_archive_members(archives: DataFrame, page_decoder: PageDecoder = decoders.plain_text) -> Scan:
-    """One row per entry of every finished ``.zip`` download. Nested archives are not opened."""
+def scan_archive_members(
+    archives: DataFrame,
+    page_decoder: PageDecoder = decoders.plain_text,
+    extract: Callable[[DataFrame], DataFrame] = lambda members: members,
+) -> Scan:
+    """One row per entry of every finished ``.zip`` download. Nested archives are not opened.
+
+    ``extract`` may replace each row's ``text`` by what is needed of it, before the rows are stored.
+    """
     zips = archives.where(F.col("archive_name").endswith(".zip")).select("archive_name", "content")
     decoder = partial(decoders.zip_members, page_decoder)
-    return _split_errors(decoders.decode_files(zips, decoder, MEMBER_COLUMNS), "archive_name")
+    return _split_errors(extract(decoders.decode_files(zips, decoder, MEMBER_COLUMNS)), "archive_name")
 
 
 def _split_errors(decoded: DataFrame, *file_columns: str) -> Scan:
-    decoded = materialize(decoded)
+    decoded = stage_table(decoded, "decoded-files")
     failed = F.isnotnull("error")
     return Scan(decoded.where(~failed).drop("error"), decoded.where(failed).select(*file_columns, "error"))
+
+
+def _without_skipped_sheets(rows: DataFrame, skipped: DataFrame) -> Scan:
+    """Rows are passed on as they are decoded, so a sheet that breaks off has to be taken back."""
+    return Scan(rows.join(skipped, ["file_name", "sheet"], "anti").select(*SCHEMAS["tracking_rows"].names), skipped)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from contextlib import closing
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.errors import MissingInputError
@@ -59,6 +59,20 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, unless they exist."""
+    filesystem, location = _locate(spark, path)
+    if not filesystem.mkdirs(location):
+        raise OSError(f"cannot create {path}")
+
+
+def move_new(spark: SparkSession, source: str, target: str) -> None:
+    """Rename what this run has written to a path that is still free, so that it appears all at once."""
+    filesystem, location = _locate(spark, target)
+    if filesystem.exists(location) or not filesystem.rename(_locate(spark, source)[1], location):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def as_uri(spark: SparkSession, path: str) -> str:
     """The full, escaped URI of a path, which means the same to every machine and library."""
     filesystem, location = _locate(spark, path)
@@ -76,23 +90,6 @@ def unescape_name(name: ColumnOrName) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
 
 
-def scan_folder(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """``(stored_name, modified_at, content)`` for each non-empty file whose name fits ``glob``."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(require_path(spark, folder, "folder"))
-    return files.select(
-        F.substring_index("path", "/", -1).alias("stored_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        "content",
-    )
-
-
-def empty_files(scanned: DataFrame) -> DataFrame:
-    """The ``stored_name`` of each zero-length file that a ``scan_folder`` listed and passed over."""
-    listed = scanned.sparkSession.createDataFrame([(uri,) for uri in scanned.inputFiles()], "uri string")
-    names = listed.select(unescape_name(F.substring_index("uri", "/", -1)).alias("stored_name"))
-    return names.join(scanned, "stored_name", "left_anti")
-
-
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,7 +1,7 @@
 """The cell texts of an ``.xlsx`` workbook, read with the standard library.
 
 A workbook is a ZIP file of XML parts (ECMA-376). Only values are read: formulas give their saved
-result, and numbers that are formatted as dates give ISO text.
+result, numbers that are formatted as dates give ISO text, and other numbers their shortest decimal.
 """
 
 from __future__ import annotations
@@ -11,8 +11,10 @@ import posixpath
 import re
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from decimal import Decimal
 from functools import reduce
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -22,23 +24,31 @@ from pyspark import cloudpickle
 # Ship these functions with the task, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The built-in number formats that show a date.
-DATE_FORMAT_IDS = {"14", "15", "16", "17", "22"}
+# The built-in number formats that show a date; those from 27 on are of East Asian calendars.
+DATE_FORMAT_IDS = set(map(str, (14, 15, 16, 17, 22, 27, 28, 29, 30, 31, 36, 50, 51, 54, 57, 58)))
 # Larger numbers would fall after the year 9999, whatever their format says.
 MAX_DAY_NUMBER = 2_957_000
 
 
 def workbook_rows(content: bytes) -> Iterator[dict]:
-    """``sheet``, ``row_no`` from 0 and ``cells`` by position, for each stored row of each sheet."""
+    """``sheet``, ``row_no`` from 0 and ``cells`` by position, for each stored row of each sheet.
+
+    An empty sheet gives one empty row. A malformed one ends with a row that has an ``error``.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as package:
         workbook = _Workbook(package)
         for sheet, part in workbook.sheets.items():
             row_no = -1
-            for _, element in ElementTree.iterparse(package.open(part)):
-                if element.tag.endswith("}row"):
-                    row_no = int(element.get("r", row_no + 2)) - 1
-                    yield {"sheet": sheet, "row_no": row_no, "cells": workbook.cells(element)}
-                    element.clear()
+            try:
+                for _, element in ElementTree.iterparse(package.open(part)):
+                    if element.tag.endswith("}row"):
+                        row_no = int(element.get("r", row_no + 2)) - 1
+                        yield {"sheet": sheet, "row_no": row_no, "cells": workbook.cells(element)}
+                        element.clear()
+            except (ElementTree.ParseError, zipfile.BadZipFile, zlib.error, LookupError, ValueError) as error:
+                yield {"sheet": sheet, "error": f"{type(error).__name__}: {error}"}
+            if row_no < 0:
+                yield {"sheet": sheet, "row_no": 0, "cells": []}
 
 
 class _Workbook:
@@ -82,10 +92,15 @@ class _Workbook:
             return None
         if kind == "s":
             return self._texts[int(value)]
-        if kind == "n" and cell.get("s") in self._date_styles and 0 <= float(value) < MAX_DAY_NUMBER:
-            moment = self._day_zero + timedelta(seconds=round(float(value) * 86_400))
-            return moment.isoformat(" ").removesuffix(" 00:00:00")
-        return value
+        if kind == "b":
+            return "FALSE" if value in ("0", "false") else "TRUE"
+        if kind != "n":
+            return value
+        if cell.get("s", "0") in self._date_styles and 0 <= float(value) < MAX_DAY_NUMBER:
+            # The 1900 system counts a 29 February 1900 that never was.
+            days = float(value) + (self._day_zero.year < 1900 and float(value) < 60)
+            return (self._day_zero + timedelta(seconds=round(days * 86_400))).isoformat(" ").removesuffix(" 00:00:00")
+        return f"{Decimal(repr(float(value))).normalize():f}"
 
 
 def _text(item: Element) -> str:

@@ -86,3 +86,37 @@ def test_a_folder_of_workbooks_is_consolidated_directly(spark, tmp_path):
     (tmp_path / "mesa.xlsx").write_bytes(workbook_bytes({PRODUCTIVE_SHEET: rows}))
     latest = tracking.tracking_consolidation(spark, str(tmp_path), folder=str(tmp_path))
     assert_same_rows(latest.select("file_name", "row_no", "fields"), [("mesa.xlsx", 3, ["ETA=martes", "ID=7"])])
+
+
+def test_any_number_of_headings_is_written_in_groups_of_columns(spark, monkeypatch, output):
+    monkeypatch.setattr(tracking, "COLUMNS_PER_TABLE", 3)
+    tracking.consolidate_snapshots(frame(spark, "tracking_rows", *WORKBOOKS), output)
+    first, second = (stored_rows(f"{output}/sheets/{PRODUCTIVE_SHEET}{suffix}") for suffix in ("", " (2)"))
+    assert list(first[0]) == ["CONCAT", "Eta", "NOTA", "source_row", "source_file", "source_sheet"]
+    assert_same_rows([tuple(row.values())[:-1] for row in second], [("jueves", 2, "new.xlsx"), (None, 3, "old.xlsx")])
+    assert len(stored_rows(f"{output}/records")) == 3
+
+
+def test_workbooks_are_ingested_by_the_callers_form_and_every_bad_file_and_sheet_is_reported(spark, tmp_path, output):
+    header = '<row r="3">' + "".join(f'<c t="str"><v>{name}</v></c>' for name in "ABCDE") + "</row>"
+    values = ("<c><v>10.100000000000001</v></c>", "<c><v>1.2E2</v></c>", '<c t="b"><v>0</v></c>', "<c><f>A1</f></c>")
+    good = f'{header}<row r="6">{"".join(values)}<c s="1"><v>59</v></c></row>'
+    # The malformed sheet and the lock file are made up for the test.
+    files = {
+        "_mesa.xlsx": workbook_bytes({"Uno": good, "Dos": f"{good}<row><c>"}),
+        "bare.xlsx": workbook_bytes({"Uno": ""}),
+        "~$mesa.xlsx": b"locked",
+        "CONSOLIDADO.xlsx": b"never decoded",
+        "mesa.XLSX": workbook_bytes({"Uno": good}),
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    form = {"sheets": ["Uno", "Dos"], "header_row": 2}
+    records = tracking_sheets.ingest_workbook_folder(spark, str(tmp_path), **form, output=output)
+    fields = ["A=10.100000000000001", "B=120", "C=FALSE", "E=1900-02-28"]
+    assert_same_rows(records.drop("modified_at"), [("_mesa.xlsx", "Uno", 5, fields)])
+    assert [row["file_name"] for row in stored_rows(f"{output}/skipped_files")] == ["~$mesa.xlsx"]
+    assert_same_rows(
+        spark.read.parquet(f"{output}/sheet_problems"),
+        [("_mesa.xlsx", "Dos", "malformed"), ("bare.xlsx", "Uno", "headerless"), ("bare.xlsx", "Dos", "absent")],
+    )
