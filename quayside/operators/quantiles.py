@@ -16,12 +16,23 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, **quantiles: F
 
     Quantile q is the value at position q * n, rounded up; nothing is interpolated.
     """
-    counts = df.groupBy(*by, value).agg(F.count(value).alias("_rows")).where(F.col("_rows") > 0)
-    cumulative = over_groups(counts, by, [value], reached=RunningSum("_rows"), group_size=GroupSum("_rows"))
     reached, size = F.col("reached"), F.col("group_size")
-    return cumulative.groupBy(*by, "group_size").agg(
+    groups = _cumulative_counts(df, by, value).groupBy(*by, "group_size")
+    return groups.agg(
         *(
             F.min(F.when(reached * share.denominator >= size * share.numerator, F.col(value))).alias(name)
             for name, share in quantiles.items()
         )
     )
+
+
+def exact_median(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """The ``median`` of each group that has a non-null value; of an even number, the mean of the middle two."""
+    twice_reached, size = F.col("reached") * 2, F.col("group_size")
+    low, high = (F.min(F.when(past, F.col(value))) for past in (twice_reached >= size, twice_reached > size))
+    return _cumulative_counts(df, by, value).groupBy(*by).agg((low / 2 + high / 2).alias("median"))
+
+
+def _cumulative_counts(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    counts = df.groupBy(*by, value).agg(F.count(value).alias("_rows")).where(F.col("_rows") > 0)
+    return over_groups(counts, by, [value], reached=RunningSum("_rows"), group_size=GroupSum("_rows"))

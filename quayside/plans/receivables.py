@@ -106,7 +106,33 @@ def portfolio_totals(invoices: DataFrame) -> DataFrame:
     return lookup(totals.withColumns(shares), credit, {"client": "client"})
 
 
-def _read_statement_invoices(spark: SparkSession, data_dir: str, clients: Sequence[str], as_of: date) -> DataFrame:
+def open_counts(balance: str) -> dict[str, Column]:
+    """1 or 0 for whether a balance is ``open``, so neither null nor zero, and whether it is ``owed`` by the client."""
+    return {"open": (or_zero(balance) != 0).cast("long"), "owed": (or_zero(balance) > 0).cast("long")}
+
+
+def aging_buckets(balances: DataFrame) -> DataFrame:
+    """Per client, from rows with the ``balance``, ``open_counts`` and ``days_overdue`` of one or more invoices."""
+    days = F.col("days_overdue")
+    buckets = {
+        "not_due": days < 0,
+        "days_0_30": days.between(0, 30),
+        "days_31_60": days.between(31, 60),
+        "days_61_90": days.between(61, 90),
+        "days_over_90": days > 90,
+        "undated": days.isNull(),
+    }
+    per_client = balances.where(F.col("open") > 0).groupBy("client")
+    return per_client.agg(
+        F.sum("open").alias("open_count"),
+        sum_money("balance").alias("total_balance"),
+        *(sum_money("balance", condition).alias(name) for name, condition in buckets.items()),
+        F.max(F.when(F.col("owed") > 0, days)).alias("max_days_overdue"),
+    )
+
+
+def read_statement_invoices(spark: SparkSession, data_dir: str, clients: Sequence[str], as_of: date) -> DataFrame:
+    """The aged invoices of some or all clients of a data folder, with their business line."""
     receivables = read_table(spark, data_dir, "receivables", STATEMENT_INPUTS)
     aged = aged_invoices(filter_client_scope(receivables, ClientScope(names=clients)), as_of)
     return classify_business_line(aged, read_table(spark, data_dir, "label_rules"))
@@ -117,7 +143,7 @@ def account_statement(
 ) -> DataFrame:
     """Write the statements of some or all clients, one folder per business line, with their totals."""
     output = output or new_folder(spark, "statements")
-    rows = statement_rows(_read_statement_invoices(spark, data_dir, clients, as_of))
+    rows = statement_rows(read_statement_invoices(spark, data_dir, clients, as_of))
     shown = project_layout(rows, STATEMENT_COLUMNS, strict=False)
     stored, _ = concurrently(
         partial(write_split, shown, f"{output}/invoices", "business_line", ["client", *STATEMENT_ORDER]),
@@ -130,7 +156,7 @@ def account_statement_summary(
     spark: SparkSession, data_dir: str, *, clients: Sequence[str] = (), as_of: date = CUT_OFF
 ) -> DataFrame:
     """What each client owes per business line, and how much of it is overdue."""
-    return portfolio_totals(_read_statement_invoices(spark, data_dir, clients, as_of))
+    return portfolio_totals(read_statement_invoices(spark, data_dir, clients, as_of))
 
 
 def billable_invoices(spark: SparkSession, data_dir: str, *, as_of: date = CUT_OFF) -> DataFrame:
@@ -144,22 +170,8 @@ def billable_invoices(spark: SparkSession, data_dir: str, *, as_of: date = CUT_O
 
 def receivables_aging_buckets(spark: SparkSession, data_dir: str, *, as_of: date = CUT_OFF) -> DataFrame:
     """Each client's open balance, split by how long it has been overdue."""
-    days, balance = F.col("days_overdue"), F.col("balance")
-    buckets = {
-        "not_due": days < 0,
-        "days_0_30": days.between(0, 30),
-        "days_31_60": days.between(31, 60),
-        "days_61_90": days.between(61, 90),
-        "days_over_90": days > 90,
-        "undated": days.isNull(),
-    }
-    open_invoices = aged_invoices(read_table(spark, data_dir, "receivables"), as_of).where(balance != 0)
-    return open_invoices.groupBy("client").agg(
-        F.count("*").alias("open_count"),
-        sum_money(balance).alias("total_balance"),
-        *(sum_money(balance, condition).alias(name) for name, condition in buckets.items()),
-        F.max(F.when(balance > 0, days)).alias("max_days_overdue"),
-    )
+    invoices = aged_invoices(read_table(spark, data_dir, "receivables"), as_of)
+    return aging_buckets(invoices.withColumns(open_counts("balance")))
 
 
 def unbilled_deliveries(spark: SparkSession, data_dir: str, *, as_of: date = CUT_OFF) -> DataFrame:

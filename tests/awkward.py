@@ -44,6 +44,7 @@ POOLS = {
     "invoice_folio": [None, " ", *map(str, range(1, 25)), " 2 "],
     "prefix": [None, "c", "C ", "G"],
     "folio": [None, *range(1, 12)],
+    "receivable_id": list(range(1, 130)),
     "invoice_id": list(range(1, 30)),
     "invoice_key": [*NOTHING, "C", "1", " c1", *[f"C{number}" for number in range(1, 12)], "G1", "G2"],
     "invoice_no": [*NOTHING, "C1", " c2 ", "G1", "7", "Fx-77", " 4410 "],
@@ -118,8 +119,8 @@ MEMBER_NAMES = [
 
 
 def write_awkward_tables(folder: Path, seed: int = 7) -> str:
-    """Write all twelve tables; the same seed gives the same rows."""
-    chance = random.Random(seed)
+    """Write all the tables; the same seed gives the same rows."""
+    chance, other_chance = random.Random(seed), random.Random(seed + 1)
     sizes = {"operations": 300, "entry_references": 60, "payments": 200, "invoices": 25, "invoice_stamps": 30}
     sizes |= {"receivables": 120, "portal_invoices": 120, "goods_catalog": 20}
     tables = {name: [_row(name, chance) for _ in range(size)] for name, size in sizes.items()}
@@ -131,6 +132,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         tracking_rows=_tracking_rows(chance),
         declaration_pages=_pages(chance),
         invoice_archives=_archives(chance),
+        balance_changes=[_row("balance_changes", other_chance) for _ in range(400)],
     )
 
 
