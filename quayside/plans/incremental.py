@@ -10,7 +10,7 @@ import logging
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.customs import total_taxes
@@ -25,8 +25,8 @@ from quayside.plans.tracking import FIXED_KEYS, RECORD_ORDER, SHIPMENT_ID, Key,
 from quayside.plans.tracking_sheets import RECORD_ID, as_fields, read_tracking_rows, sheet_records
 from quayside.sources.sinks import periods_in
 from quayside.sources.tables import read_table, read_tables
-from quayside.sources.versions import VersionedTable
-from quayside.workspace import materialize, new_folder
+from quayside.sources.versions import BucketedTable, VersionedTable
+from quayside.workspace import materialize, new_folder, stage_table
 
 log = logging.getLogger(__name__)
 
@@ -45,31 +45,34 @@ def refresh_periods(table: VersionedTable, operations: DataFrame) -> list[str]:
         touched = periods_in(added)
         rows = union_drifting([stored.where(F.col("period").isin(touched)), added])
     if touched:
-        table.commit(rows, by_period=True)
+        table.commit(rows, by="period")
     return touched
 
 
 def merge_records(table: VersionedTable, records: DataFrame, keys: Mapping[str, Key] = FIXED_KEYS) -> int:
     """Merge tracking records of any age into a consolidated table; returns the rows that changed.
 
-    Only records that are new, or newer than the stored one, are written. New columns need no
-    change of schema, since a record's values are a map.
+    Only the buckets that the records fall in are read, and only those where one is new, or newer
+    than the stored one, are rewritten. New columns need no change of schema, since a record's values
+    are a map.
     """
-    candidates = with_row_key(records, keys).withColumn("is_stored", F.lit(False))
-    if table.versions():
-        rivals = table.history().select(*SHIPMENT_ID, *RECORD_ORDER, F.lit(True).alias("is_stored"))
-        candidates = union_drifting([candidates, rivals])
-    winners = keep_latest(_with_slot(candidates), ["slot"], [*RECORD_ORDER, "is_stored"])
-    changes = materialize(winners.where("not is_stored").drop("slot", "is_stored"))
-    changed = changes.count()
-    if changed or not table.versions():
-        table.commit(changes)
-    return changed
+    buckets, version = BucketedTable(table, [_slot()]), table.next_version()
+    stamped = with_row_key(records, keys).withColumns({"written_in": F.lit(version), "first_version": F.lit(version)})
+    candidates = stage_table(stamped, "new-records")
+    if version:
+        candidates = candidates.unionByName(buckets.read(buckets.buckets_of(candidates)))
+    ranked = candidates.withColumns({"slot": _slot(), "is_stored": F.col("written_in") < version})
+    winners = keep_latest(ranked, ["slot"], [*RECORD_ORDER, "is_stored"], first_version=F.min("first_version"))
+    winners = stage_table(winners.drop("slot", "is_stored"), "merged-records")
+    changes = dict(winners.where(F.col("written_in") == version).groupBy(buckets.bucket()).count().collect())
+    if changes or not version:
+        buckets.replace_buckets(winners.where(buckets.bucket().isin(*changes)))
+    return sum(changes.values())
 
 
 def consolidated_records(table: VersionedTable) -> DataFrame:
     """The current records of a merged table, with the versions that first and last wrote each."""
-    return keep_latest(_with_slot(table.history()), ["slot"], ["version"], first_version=F.min("version")).drop("slot")
+    return BucketedTable(table, [_slot()]).read().withColumnRenamed("written_in", "version")
 
 
 def single_class(described: DataFrame, catalog: DataFrame, rules: DataFrame, rule_set: str) -> DataFrame:
@@ -106,10 +109,10 @@ def reclassify(
     return change_log.snapshot()
 
 
-def _with_slot(records: DataFrame) -> DataFrame:
-    """Add what records compete for. One without a key competes only with its own stored copy."""
+def _slot() -> Column:
+    """What records compete for. One without a key competes only with its own stored copy."""
     keyless = F.when(F.isnull("row_key"), F.struct("file_name", "row_no"))
-    return records.withColumn("slot", F.struct(*SHIPMENT_ID, keyless.alias("keyless")))
+    return F.struct(*SHIPMENT_ID, keyless.alias("keyless"))
 
 
 def _class_changes(classified: DataFrame) -> DataFrame:
@@ -175,7 +178,7 @@ def tracking_upsert(
     The merge is applied twice, as it is when a failed job is retried.
     """
     table = VersionedTable(spark, output or new_folder(spark, "tracking-table"))
-    records = materialize(sheet_records(read_table(spark, data_dir, "tracking_rows")))
+    records = stage_table(sheet_records(read_table(spark, data_dir, "tracking_rows")), "tracking-records")
     in_first_year = F.year("modified_at") == first_year
     merge_records(table, records.where(in_first_year))
     loaded = table.versions()[-1]

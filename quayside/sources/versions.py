@@ -2,23 +2,24 @@
 
 Incremental jobs must not rewrite the files they are reading, nor leave half a change behind when
 interrupted. So each change goes to a new ``version=<n>`` folder, and counts only once its marker
-exists. A job decides what a version holds: the whole table, changed rows, or whole periods.
+exists. A job decides what a version holds: the whole table, added rows, or whole periods or buckets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.errors import MissingInputError
-from quayside.sources.files import list_names, touch
-from quayside.sources.sinks import stored_periods
+from quayside.functions.text import ColumnOrName
+from quayside.session import shuffle_partitions
+from quayside.sources.files import any_data_file, list_names, require_path, touch
 
-# Ends the marker of a version that makes all earlier ones needless.
-WHOLE = ".whole"
+# Reduces a table's stored rows together with new ones, each with its ``version``, to those it should hold.
+Merge = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -30,55 +31,105 @@ class VersionedTable:
     before: int | None = None
 
     def versions(self) -> list[int]:
-        """The complete versions that still count, oldest first."""
-        is_whole = self._markers()
-        seen = sorted(version for version in is_whole if self.before is None or version < self.before)
-        first = max((version for version in seen if is_whole[version]), default=0)
-        return [version for version in seen if version >= first]
+        """The complete versions, oldest first."""
+        return [version for version in self._committed() if self.before is None or version < self.before]
 
-    def commit(self, df: DataFrame, version: int | None = None, by_period: bool = False, whole: bool = False) -> None:
-        """Store the next version, or a given one. Committing a version again has no effect.
+    def next_version(self) -> int:
+        """The number after that of the newest complete version."""
+        return max(self._committed(), default=-1) + 1
 
-        A ``whole`` version takes the place of all those before it.
+    def commit(self, df: DataFrame, version: int | None = None, by: str | None = None) -> None:
+        """Store the next version, or a given one, with a folder for each value of ``by``.
+
+        Committing a version again has no effect.
         """
-        committed = self._markers()
-        if version is None:
-            version = max(committed, default=-1) + 1
-        if version not in committed:
-            writer = df.hint("rebalance", "period").write.partitionBy("period") if by_period else df.write
+        version = self.next_version() if version is None else version
+        if version not in self._committed():
+            writer = df.hint("rebalance", by).write.partitionBy(by) if by else df.write
             writer.option("partitionOverwriteMode", "static").parquet(self._folder(version), mode="overwrite")
-            touch(self.spark, f"{self.path}/_committed/{version}{WHOLE if whole else ''}")
+            touch(self.spark, f"{self.path}/_committed/{version}")
 
     def snapshot(self) -> DataFrame:
         """The rows of the newest version."""
         return self._read(map(self._folder, self.versions()[-1:])).drop("version")
 
-    def history(self) -> DataFrame:
-        """The rows of all ``versions``, with their ``version``."""
-        return self._read(map(self._folder, self.versions())).withColumn("version", F.col("version").cast("int"))
+    def history(self, like: DataFrame | None = None) -> DataFrame:
+        """The rows of all ``versions``, with their ``version``. A table ``like`` them makes it safe to have none."""
+        return self._read(map(self._folder, self.versions()), like)
 
     def periods(self) -> dict[str, int]:
         """The newest version of each period, where versions are stored by period."""
+        return self.newest_by("period")
+
+    def latest_periods(self) -> DataFrame:
+        """The newest rows of each period, where versions hold whole periods."""
+        return self.read_parts("period", self.periods()).drop("version")
+
+    def newest_by(self, column: str) -> dict[str, int]:
+        """The newest version with a folder for each value of a column."""
         return {
-            period: version
+            name.removeprefix(f"{column}="): version
             for version in self.versions()
-            for period in stored_periods(self.spark, self._folder(version))
+            for name in list_names(self.spark, self._folder(version))
+            if name.startswith(f"{column}=")
         }
 
-    def latest_periods(self) -> DataFrame:
-        """The newest rows of each period, where versions hold whole periods."""
-        folders = (f"{self._folder(version)}/period={period}" for period, version in self.periods().items())
-        return self._read(folders).drop("version")
+    def read_parts(self, column: str, versions: Mapping[str, int], like: DataFrame | None = None) -> DataFrame:
+        """The rows of some values of a column, each from the given version. No other folder is opened."""
+        return self._read((f"{self._folder(version)}/{column}={value}" for value, version in versions.items()), like)
 
-    def _markers(self) -> dict[int, bool]:
-        names = list_names(self.spark, f"{self.path}/_committed")
-        return {int(name.removesuffix(WHOLE)): name.endswith(WHOLE) for name in names if name[0].isdigit()}
+    def _committed(self) -> list[int]:
+        return sorted(int(name) for name in list_names(self.spark, f"{self.path}/_committed") if name.isdigit())
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
 
-    def _read(self, folders: Iterable[str]) -> DataFrame:
+    def _read(self, folders: Iterable[str], like: DataFrame | None = None) -> DataFrame:
         folders = list(folders)
-        if not folders:
+        if like is None and not folders:
             raise MissingInputError(f"nothing has been stored at {self.path}")
-        return self.spark.read.option("basePath", self.path).parquet(*folders)
+        schema = None if like is None else like.withColumn("version", F.lit(0)).schema
+        stored = self.spark.read.load(folders, "parquet", schema, basePath=self.path) if folders else like.limit(0)
+        return stored.withColumn("version", F.col("version").cast("int") if folders else F.lit(0))
+
+
+@dataclass(frozen=True)
+class BucketedTable:
+    """A table whose rows are hashed into buckets by a key. An update reads and rewrites only those it touches.
+
+    It has as many buckets as the session that first uses it has shuffle partitions.
+    """
+
+    store: VersionedTable
+    key: Sequence[ColumnOrName]
+
+    def bucket(self) -> Column:
+        """The bucket of a row."""
+        spark, folder = self.store.spark, f"{self.store.path}/_buckets"
+        if not any_data_file(spark, folder):
+            touch(spark, f"{folder}/{shuffle_partitions(spark)}")
+        return F.pmod(F.xxhash64(*self.key), int(any_data_file(spark, folder))).cast("int")
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that the rows' keys fall in."""
+        return [bucket for (bucket,) in rows.select(self.bucket()).distinct().collect()]
+
+    def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
+        """The current rows of some buckets, or of all."""
+        newest, columns = self.store.newest_by("bucket"), f"{self.store.path}/columns"
+        wanted = newest.keys() if buckets is None else newest.keys() & map(str, buckets)
+        like = self.store.spark.read.parquet(require_path(self.store.spark, columns, "stored table"))
+        return self.store.read_parts("bucket", {name: newest[name] for name in wanted}, like).drop("bucket", "version")
+
+    def replace_buckets(self, rows: DataFrame, version: int | None = None) -> None:
+        """Make the rows all that their buckets hold."""
+        if not self.store.versions():
+            rows.limit(0).write.parquet(f"{self.store.path}/columns", mode="overwrite")
+        self.store.commit(rows.withColumn("bucket", self.bucket()), version, by="bucket")
+
+    def update(self, rows: DataFrame, merge: Merge, version: int) -> None:
+        """Merge rows into their buckets, as the given version. They are read twice, so pass stored ones."""
+        both = rows.withColumn("version", F.lit(version))
+        if self.store.versions():
+            both = both.unionByName(self.read(self.buckets_of(rows)).withColumn("version", F.lit(version - 1)))
+        self.replace_buckets(merge(both), version)

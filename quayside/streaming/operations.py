@@ -18,13 +18,16 @@ from quayside.plans.clearance import paid_operations
 from quayside.plans.kpis import reference_count
 from quayside.plans.publishing import PublishLog
 from quayside.session import concurrently
+from quayside.sources.files import exists
 from quayside.sources.sinks import periods_in, read_report, write_report
+from quayside.sources.tables import literal_table
 from quayside.sources.versions import VersionedTable
-from quayside.streaming.runtime import appended, commit_to, newest_by, read_batches, start, store_batch
+from quayside.streaming.runtime import append_batch, keyed_table, replace_rows, start
 
 PUBLISHED, HELD = "published", "held"
 # An operation is late if it is recorded more than this many days after its duties were paid.
 RECORDING_GRACE_DAYS = 7
+DUTY_COLUMNS = "operation_id bigint, reference string, taxes decimal(28,2), period string"
 WEEKLY_KEY = ("week_start", "branch_type")
 
 
@@ -34,7 +37,8 @@ def start_period_reports(
     """Keep each month's duty totals current, recomputing only the months that a batch touches.
 
     A month that the log shows as sent must not change behind the client's back, so its late rows
-    are held aside, unless the month is ``forced``. The log is consulted anew for every batch.
+    are held aside. Forcing it publishes all its rows, those held so far too, whether or not any
+    more arrive. The log is consulted anew for every batch.
     """
 
     def refresh(rows: DataFrame, batch_id: int) -> None:
@@ -43,24 +47,35 @@ def start_period_reports(
         decisions = VersionedTable(spark, f"{output}/decisions", before=batch_id + 1)
         is_closed = F.col("period").isin(*publish_log.sent_periods().difference(forced))
         decisions.commit(rows.select("period", is_closed.alias("closed")).distinct(), batch_id)
-        touched = periods_in(decisions.snapshot().where("not closed"))
-        is_open, published = F.col("period").isin(touched), f"{output}/{PUBLISHED}_rows"
+        closed = dict(decisions.snapshot().collect())
+        is_held = F.col("period").isin([period for period in closed if closed[period]])
         concurrently(
-            partial(store_batch, published, appended, rows.where(is_open), batch_id, by_period=True),
-            partial(store_batch, f"{output}/{HELD}_rows", appended, rows.where(~is_open), batch_id),
+            partial(append_batch, f"{output}/{PUBLISHED}_rows", rows.where(~is_held), batch_id, "period"),
+            partial(append_batch, f"{output}/{HELD}_rows", rows.where(is_held), batch_id, "period"),
         )
-        month_rows = read_batches(spark, published, appended).where(is_open) if touched else rows.limit(0)
-        write_report(_duty_totals(month_rows, PUBLISHED), f"{output}/report")
+        _publish(spark, output, [period for period in closed if not closed[period] or period in forced], batch_id)
+
+    session = operations.sparkSession
+    if forced and exists(session, f"{output}/report"):
+        if waiting := periods_in(read_held_rows(session, output).where(F.col("period").isin(*forced))):
+            _publish(session, output, waiting, VersionedTable(session, f"{output}/{HELD}_rows").versions()[-1])
 
     paid = paid_operations(operations).withColumn("taxes", customs.total_taxes())
     duties = paid.select("operation_id", "period", "reference", "taxes")
     return start(duties.writeStream.foreachBatch(refresh), output, every)
 
 
+def read_held_rows(spark: SparkSession, output: str) -> DataFrame:
+    """The operations that came after their month was sent, and that no forced run has published since."""
+    report = read_report(spark, f"{output}/report", "duty report")
+    held = _stored_rows(spark, output, HELD).join(report.select("period", "through_batch").distinct(), "period", "left")
+    return held.where(F.col("version") > F.coalesce("through_batch", F.lit(-1))).drop("version", "through_batch")
+
+
 def read_period_reports(spark: SparkSession, output: str) -> DataFrame:
     """Duty totals per month and funding tier: those published, and those of the rows held aside."""
-    held = _duty_totals(read_batches(spark, f"{output}/{HELD}_rows", appended), HELD)
-    return read_report(spark, f"{output}/report", "duty report").unionByName(held)
+    held = _duty_totals(read_held_rows(spark, output), HELD)
+    return read_report(spark, f"{output}/report", "duty report").drop("through_batch").unionByName(held)
 
 
 def start_branch_volumes(operations: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -85,13 +100,24 @@ def start_branch_volumes(operations: DataFrame, output: str, every: str | None =
             F.count_if("is_late").alias("late_count"),
         )
     )
-    store = commit_to(f"{output}/weeks", newest_by(*WEEKLY_KEY))
+    store = replace_rows(f"{output}/weeks", WEEKLY_KEY)
     return start(counts.writeStream.outputMode("update").foreachBatch(store), output, every)
 
 
 def read_branch_volumes(spark: SparkSession, output: str) -> DataFrame:
     """The current counts of every week and branch type."""
-    return read_batches(spark, f"{output}/weeks", newest_by(*WEEKLY_KEY))
+    return keyed_table(spark, f"{output}/weeks", WEEKLY_KEY).read()
+
+
+def _stored_rows(spark: SparkSession, output: str, state: str) -> DataFrame:
+    return VersionedTable(spark, f"{output}/{state}_rows").history(like=literal_table(spark, DUTY_COLUMNS))
+
+
+def _publish(spark: SparkSession, output: str, periods: Collection[str], batch_id: int) -> None:
+    """Rewrite the report of some months from all their rows, and note in it up to which batch that was."""
+    rows = union_drifting(_stored_rows(spark, output, state) for state in (PUBLISHED, HELD))
+    totals = _duty_totals(rows.where(F.col("period").isin(*periods) & (F.col("version") <= batch_id)), PUBLISHED)
+    write_report(totals.withColumn("through_batch", F.lit(batch_id)), f"{output}/report")
 
 
 def _duty_totals(rows: DataFrame, state: str) -> DataFrame:

@@ -12,7 +12,11 @@ from quayside.operators.dedup import keep_latest
 from quayside.plans.documents import assemble_documents, extract_declarations
 from quayside.plans.tracking import FIXED_KEYS, RECORD_ORDER, SHIPMENT_ID, Key, with_row_key
 from quayside.plans.tracking_sheets import RECORD_ID, as_fields, sheet_records
-from quayside.streaming.runtime import commit_to, newest_by, read_batches, start, store_batch
+from quayside.streaming.runtime import append_batch, keyed_table, merge_batch, replace_rows, start
+
+# Records without a key are spread over the buckets by their file and row.
+SHIPMENT_BUCKET = (*SHIPMENT_ID, "keyless")
+DOCUMENT_ID = ("file_name",)
 
 
 def start_tracking_latest(
@@ -22,36 +26,45 @@ def start_tracking_latest(
 
     A workbook must arrive whole, as its rows are named by its own header. An older workbook that
     comes late adds to the count but replaces nothing. Neither result depends on arrival order, so
-    a batch stores just its own latest records and counts, without reading the table.
+    a batch's own latest records and counts are merged into the buckets that they fall in.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
         records = with_row_key(sheet_records(batch), keys)
         latest = keep_latest(records, SHIPMENT_ID, RECORD_ORDER, seen_count=F.count("*"))
-        store_batch(f"{output}/shipments", _merge_sightings, latest, batch_id)
+        placed = latest.withColumn("keyless", F.when(F.isnull("row_key"), F.xxhash64(*RECORD_ID)))
+        merge_batch(f"{output}/shipments", SHIPMENT_BUCKET, _merge_sightings, placed, batch_id)
 
     return start(rows.writeStream.foreachBatch(store), output, every)
 
 
 def read_tracking_latest(spark: SparkSession, output: str) -> DataFrame:
     """The current record of every shipment, and every record that has no key."""
-    current = read_batches(spark, f"{output}/shipments", _merge_sightings)
+    current = keyed_table(spark, f"{output}/shipments", SHIPMENT_BUCKET).read()
     return current.select(*RECORD_ID, "modified_at", "row_key", as_fields(), "seen_count")
 
 
 def start_declaration_intake(pages: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Extract each declaration's fields, and do so again whenever more of its pages arrive.
 
-    A field may run over a page break, so the state store keeps each document's pages.
+    A field may run over a page break, so pages are kept in a table, in buckets by document. A batch
+    reads the buckets of its own documents and extracts only those. The stream itself has no state.
     """
-    declarations = extract_declarations(assemble_documents(pages), "page_count", "last_fetched_at")
-    store = commit_to(f"{output}/declarations", newest_by("file_name"))
-    return start(declarations.writeStream.outputMode("update").foreachBatch(store), output, every)
+
+    def extract(batch: DataFrame, batch_id: int) -> None:
+        buckets = keyed_table(batch.sparkSession, f"{output}/pages", DOCUMENT_ID)
+        stored = append_batch(f"{output}/pages", batch.withColumn("bucket", buckets.bucket()), batch_id, "bucket")
+        nearby = stored.where(F.col("bucket").isin(buckets.buckets_of(batch)))
+        documents = assemble_documents(nearby.join(batch.select(*DOCUMENT_ID), list(DOCUMENT_ID), "semi"))
+        declarations = extract_declarations(documents, "page_count", "last_fetched_at")
+        replace_rows(f"{output}/declarations", DOCUMENT_ID)(declarations, batch_id)
+
+    return start(pages.writeStream.foreachBatch(extract), output, every)
 
 
 def read_declaration_intake(spark: SparkSession, output: str) -> DataFrame:
     """The fields of every declaration, from all of its pages so far."""
-    return read_batches(spark, f"{output}/declarations", newest_by("file_name"))
+    return keyed_table(spark, f"{output}/declarations", DOCUMENT_ID).read()
 
 
 def _merge_sightings(batches: DataFrame) -> DataFrame:

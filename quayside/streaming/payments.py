@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,13 +18,14 @@ from quayside.operators.joins import lookup
 from quayside.plans.documents import clean_portal
 from quayside.plans.spend import invoice_clients
 from quayside.session import concurrently
-from quayside.streaming.runtime import appended, commit_to, read_batches, start, store_batch
-from quayside.workspace import materialize, stage_table
+from quayside.sources.sinks import periods_in
+from quayside.streaming.runtime import append_batch, fixed_table, keyed_table, merge_batch, read_appended, start
+from quayside.workspace import stage_table
 
 UNASSIGNED = "UNASSIGNED"
+TOTALS_KEY = ("client", "period")
 MATCH_WINDOW = timedelta(days=90)
-# Watermarks need zoned timestamps. This covers whatever clock changes that conversion brings in.
-CLOCK_SLACK = timedelta(days=1)
+BILL_KEY = ("invoice", "amount")
 
 
 def start_expense_totals(
@@ -36,12 +37,13 @@ def start_expense_totals(
     under ``repeats``. A repeat may come years later, so the state keeps every UUID's first payment
     for good; each batch is handed that state for its own UUIDs along with its rows.
     """
-    clients = stage_table(invoice_clients(operations), "invoice-clients")
+    clients = fixed_table(invoice_clients(operations), "invoice")
     bills = payments.withColumn("uuid", known_key("uuid"))
     firsts = filter_present(bills, "uuid").groupBy("uuid").agg(F.min("payment_id").alias("first_payment_id"))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        marked = materialize(_charge(_mark_repeats(materialize(batch)), clients))
+        arrived = stage_table(batch.withColumn("invoice", folded_key("invoice_key")), "batch")
+        marked = stage_table(_charge(_mark_repeats(arrived), clients(arrived), arrived), "charged-payments")
         is_repeat = F.col("is_repeat")
         increments = marked.groupBy("client", "period").agg(
             F.count_if(~is_repeat).alias("payment_count"),
@@ -49,8 +51,8 @@ def start_expense_totals(
             F.count_if(is_repeat).alias("repeat_count"),
         )
         concurrently(
-            partial(store_batch, f"{output}/repeats", appended, marked.where(is_repeat).drop("is_repeat"), batch_id),
-            partial(store_batch, f"{output}/totals", _add_up, increments, batch_id),
+            partial(append_batch, f"{output}/repeats", marked.where(is_repeat).drop("is_repeat"), batch_id),
+            partial(merge_batch, f"{output}/totals", TOTALS_KEY, _add_up, increments, batch_id),
         )
 
     rows = bills.select("payment_id", "uuid", "invoice_key", "expense_date", "recorded_at", "total")
@@ -59,12 +61,12 @@ def start_expense_totals(
 
 def read_expense_totals(spark: SparkSession, output: str) -> DataFrame:
     """The current payments, spend and repeats of every client and month."""
-    return read_batches(spark, f"{output}/totals", _add_up)
+    return keyed_table(spark, f"{output}/totals", TOTALS_KEY).read()
 
 
 def read_repeated_bills(spark: SparkSession, output: str) -> DataFrame:
     """The payments left out of the totals so far, each with the ``first_payment_id`` of its bill."""
-    return read_batches(spark, f"{output}/repeats", appended)
+    return read_appended(spark, f"{output}/repeats")
 
 
 def start_portal_matches(
@@ -73,47 +75,60 @@ def start_portal_matches(
     operations: DataFrame,
     output: str,
     window: timedelta = MATCH_WINDOW,
-    disorder: timedelta = timedelta(days=1),
     every: str | None = None,
 ) -> StreamingQuery:
     """Pair payments and portal bills of the same shipment and amount, at most ``window`` apart.
 
-    Either may come first. Each stream must arrive in time order, give or take ``disorder``; that
-    lets the join forget a row once nothing can match it any more, which bounds its state.
+    Either may come first, and however late. Both sides are stored by month, and a batch is matched
+    with just the months around its own rows. These are batch joins, so hot keys are salted.
 
     Invoices are attached to the portal's rows rather than shipments to the payments. Payments are
     thus only ever shuffled by invoice and amount together, which spreads out a standing account.
     """
     links = operations.select(stripped_key("reference").alias("reference"), invoice_key().alias("invoice"))
-    invoices = stage_table(filter_present(links, "reference", "invoice").distinct(), "shipment-invoices")
-    delay = f"{int((disorder + CLOCK_SLACK).total_seconds())} seconds"
+    invoices = fixed_table(filter_present(links, "reference", "invoice").distinct(), "reference")
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        arrived = stage_table(batch.withColumn("period", period_of(F.coalesce("recorded_at", "fetched_at"))), "batch")
+        new_paid = filter_present(arrived, "payment_id").select(*paid.columns, "period")
+        new_bills = filter_present(arrived, "portal_id").select(*bills.columns, "period")
+        new_bills = lookup(new_bills, invoices(new_bills), ["reference"], "inner", salt="rows")
+        sides = concurrently(
+            partial(append_batch, f"{output}/payments", new_paid, batch_id, "period"),
+            partial(append_batch, f"{output}/bills", new_bills, batch_id, "period"),
+        )
+        append_batch(f"{output}/pairs", new_pairs(*sides, batch_id, window), batch_id)
+
     paid = filter_present(payments, folded_key("invoice_key")).select(
-        "payment_id",
-        folded_key("invoice_key").alias("paid_invoice"),
-        or_zero("total").alias("paid_amount"),
-        "recorded_at",
-        _event_time("recorded_at").alias("paid_time"),
-    ).withWatermark("paid_time", delay)
-    bills = (
-        clean_portal(portal, "fetched_at")
-        .where("accepted")
-        .withColumn("listed_time", _event_time("fetched_at"))
-        .withWatermark("listed_time", delay)
+        "payment_id", folded_key("invoice_key").alias("invoice"), or_zero("total").alias("amount"), "recorded_at"
     )
-    listed = lookup(bills, invoices, ["reference"], "inner")
+    accepted = clean_portal(portal, "fetched_at").where("accepted")
+    bills = accepted.select("portal_id", "reference", "amount", "fetched_at")
+    return start(union_drifting([paid, bills]).writeStream.foreachBatch(match), output, every)
+
+
+def new_pairs(paid: DataFrame, bills: DataFrame, version: int, window: timedelta = MATCH_WINDOW) -> DataFrame:
+    """The pairs of stored payments and bills in which the later to be stored is of this ``version``."""
+    is_new, reach = F.col("version") == version, F.expr(f"INTERVAL {int(window.total_seconds())} SECONDS")
+
+    def partners(new: DataFrame, time: str, stored: DataFrame) -> DataFrame:
+        first, last = F.trunc(F.to_date(F.col(time) - reach), "month"), F.to_date(F.col(time) + reach)
+        months = new.select(F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+        nearby = stored.where(F.col("period").isin(periods_in(months.select(period_of("month").alias("period")))))
+        return lookup(new, nearby.drop("period", "version"), BILL_KEY, "inner", salt="rows")
 
-    same_bill = (F.col("paid_invoice") == F.col("invoice")) & (F.col("paid_amount") == F.col("amount"))
-    in_time = _within("listed_time", "paid_time", window + CLOCK_SLACK) & _within("fetched_at", "recorded_at", window)
-    lag_days = calendar_days(F.to_date("recorded_at"), F.to_date("fetched_at"))
-    pairs = paid.join(listed, same_bill & in_time).select(
-        "payment_id", "portal_id", "reference", "amount", lag_days.alias("lag_days")
+    found = concurrently(
+        partial(partners, paid.where(is_new), "recorded_at", bills.where(~is_new)),
+        partial(partners, bills.where(is_new), "fetched_at", paid),
     )
-    return start(pairs.writeStream.foreachBatch(commit_to(f"{output}/pairs", appended)), output, every)
+    in_time = F.col("fetched_at").between(F.col("recorded_at") - reach, F.col("recorded_at") + reach)
+    lag_days = calendar_days(F.to_date("recorded_at"), F.to_date("fetched_at")).alias("lag_days")
+    return union_drifting(found).where(in_time).select("payment_id", "portal_id", "reference", "amount", lag_days)
 
 
 def read_portal_matches(spark: SparkSession, output: str) -> DataFrame:
     """All pairs found so far."""
-    return read_batches(spark, f"{output}/pairs", appended)
+    return read_appended(spark, f"{output}/pairs")
 
 
 def _mark_repeats(batch: DataFrame) -> DataFrame:
@@ -124,9 +139,9 @@ def _mark_repeats(batch: DataFrame) -> DataFrame:
     return lookup(payments, firsts, ["uuid"], salt="rows").withColumn("is_repeat", is_repeat)
 
 
-def _charge(payments: DataFrame, clients: DataFrame) -> DataFrame:
+def _charge(payments: DataFrame, clients: DataFrame, stored: DataFrame) -> DataFrame:
     """Add each payment's ``client``, and the ``period`` of its bill or else of its booking."""
-    charged = lookup(payments, clients, {"invoice": folded_key("invoice_key")}, salt="rows")
+    charged = lookup(payments, clients, ["invoice"], salt="rows", stored=stored).drop("invoice")
     period = period_of(F.coalesce(parse_date("expense_date"), F.to_date("recorded_at")))
     return charged.fillna(UNASSIGNED, ["client"]).withColumn("period", period)
 
@@ -137,13 +152,3 @@ def _add_up(increments: DataFrame) -> DataFrame:
         sum_money("total").alias("total"),
         F.sum("repeat_count").alias("repeat_count"),
     )
-
-
-def _event_time(time: str) -> Column:
-    """A time for the watermark, which starts in 1970 and would drop any mistyped earlier one."""
-    return F.greatest(F.col(time).cast("timestamp"), F.timestamp_seconds(F.lit(1)))
-
-
-def _within(time: str, other: str, distance: timedelta) -> Column:
-    interval = F.expr(f"INTERVAL {int(distance.total_seconds())} SECONDS")
-    return F.col(time).between(F.col(other) - interval, F.col(other) + interval)

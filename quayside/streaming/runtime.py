@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +11,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quayside.operators.dedup import keep_latest
 from quayside.sources.tables import SCHEMAS
-from quayside.sources.versions import VersionedTable
+from quayside.sources.versions import BucketedTable, Merge, VersionedTable
+from quayside.workspace import new_folder, stage_table
 
 BatchHandler = Callable[[DataFrame, int], None]
-# Turns the rows of several batches, each with its ``version``, into the table that they amount to.
-Merge = Callable[[DataFrame], DataFrame]
-
-# A reader never has to merge more batches than this.
-MAX_UNMERGED_BATCHES = 64
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -39,38 +36,38 @@ def start(writer: DataStreamWriter, output: str, every: str | None = None) -> St
     return writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()
 
 
-def appended(batches: DataFrame) -> DataFrame:
-    """The ``Merge`` of batches that only add rows."""
-    return batches.drop("version")
+def append_batch(path: str, rows: DataFrame, batch_id: int, by: str | None = None) -> DataFrame:
+    """Add a batch to a table that only grows, and return that table up to it, with each row's ``version``."""
+    table = VersionedTable(rows.sparkSession, path, before=batch_id + 1)
+    table.commit(rows, batch_id, by)
+    return table.history(like=rows)
+
 
+def read_appended(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of the batches appended so far."""
+    return VersionedTable(spark, path).history().drop("version")
 
-def newest_by(*key: str) -> Merge:
-    """The ``Merge`` of batches whose rows replace earlier ones with the same key."""
-    return lambda batches: keep_latest(batches, key, ["version"]).drop("version")
 
+def keyed_table(spark: SparkSession, path: str, key: Sequence[str], before: int | None = None) -> BucketedTable:
+    """A table with one row per key, as it stands, or as it stood ``before`` a batch."""
+    return BucketedTable(VersionedTable(spark, path, before), key)
 
-def store_batch(path: str, merge: Merge, rows: DataFrame, batch_id: int, by_period: bool = False) -> None:
-    """Add a batch to a table. It writes only its own rows, except that now and then it merges all."""
-    table = VersionedTable(rows.sparkSession, path, before=batch_id)
-    merge_now = len(table.versions()) >= MAX_UNMERGED_BATCHES and (not by_period or bool(table.periods()))
-    if merge_now:
-        rows = merge(rows.withColumn("version", F.lit(batch_id)).unionByName(table.history()))
-    table.commit(rows, batch_id, by_period, whole=merge_now)
 
+def merge_batch(path: str, key: Sequence[str], merge: Merge, rows: DataFrame, batch_id: int) -> None:
+    """Merge a batch into the buckets of a keyed table that it touches.
 
-def read_batches(spark: SparkSession, path: str, merge: Merge) -> DataFrame:
-    """The table that the batches stored so far amount to."""
-    return merge(VersionedTable(spark, path).history())
+    The rows are computed even if the batch is a replay and stored already, as its state has yet to be saved.
+    """
+    keyed_table(rows.sparkSession, path, key, batch_id).update(stage_table(rows, "batch"), merge, batch_id)
 
 
-def commit_to(path: str, merge: Merge) -> BatchHandler:
-    """A handler that stores the output of a stateful query."""
+def replace_rows(path: str, key: Sequence[str]) -> BatchHandler:
+    """A handler whose rows take the place of a keyed table's earlier ones."""
+    return partial(merge_batch, path, key, lambda rows: keep_latest(rows, key, ["version"]).drop("version"))
 
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in VersionedTable(batch.sparkSession, path).versions():
-            # The rows of a replayed batch are stored already, but its state has yet to be saved.
-            batch.write.format("noop").mode("append").save()
-        else:
-            store_batch(path, merge, batch, batch_id)
 
-    return commit
+def fixed_table(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """Store a table that batches look things up in. The result gives the buckets with a batch's keys."""
+    table = keyed_table(rows.sparkSession, new_folder(rows.sparkSession, "fixed-table"), [key])
+    table.replace_buckets(rows)
+    return lambda batch: table.read(table.buckets_of(batch))

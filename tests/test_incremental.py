@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -10,7 +11,7 @@ from quayside.plans import incremental
 from quayside.plans.tracking_sheets import as_fields, sheet_records
 from quayside.sources.tables import literal_table
 from quayside.sources.versions import VersionedTable
-from tests.builders import frame, sheet, write_tables
+from tests.builders import frame, sheet, subfolders, write_tables
 from tests.comparison import assert_same_rows
 
 
@@ -59,6 +60,22 @@ def test_a_merge_takes_newer_records_and_new_columns_but_never_older_records(spa
     )
 
 
+def test_a_merge_neither_reads_nor_rewrites_the_buckets_that_it_does_not_touch(spark, output):
+    def merge(file_name: str, day: str, keys: range) -> int:
+        rows = sheet(file_name, day, ["CONCAT", "ETA"], *([f"k{key}", day] for key in keys))
+        return incremental.merge_records(table, sheet_records(frame(spark, "tracking_rows", *rows)))
+
+    table = VersionedTable(spark, output)
+    merge("a.xlsx", "2026-01-01", range(40))
+    merge("b.xlsx", "2026-01-02", range(1))
+    (touched,) = subfolders(f"{output}/version=1")
+    # Reading any other bucket would now fail.
+    for file in Path(output, "version=0").glob("*/*.parquet"):
+        file.write_bytes(b"damaged for the test")
+    assert merge("c.xlsx", "2026-01-03", range(1)) == 1
+    assert subfolders(f"{output}/version=2") == [touched] != subfolders(f"{output}/version=0")
+
+
 def test_a_reclassification_is_logged_once_even_if_it_dies_before_logging(spark, output):
     table, log = VersionedTable(spark, f"{output}/classes"), VersionedTable(spark, f"{output}/changes")
     catalog = frame(

@@ -102,8 +102,6 @@ def test_a_version_counts_only_once_it_is_complete(spark, output):
     table.commit(report(spark, ("2026-02", 20)))
     table.commit(report(spark, ("2026-02", 99)), version=1)
     assert_same_rows(table.history(), [("2026-01", 1, 0), ("2026-02", 2, 0), ("2026-02", 20, 1)])
-    table.commit(report(spark, ("2026-03", 3)), whole=True)
-    assert_same_rows(table.history(), [("2026-03", 3, 2)])
     assert VersionedTable(spark, output, before=1).snapshot().count() == 2
 
 
@@ -147,7 +145,7 @@ def test_documents_are_read_with_the_callers_page_decoder(spark, tmp_path):
         (tmp_path / escape_name(name)).write_bytes(content)
     documents, skipped = downloads.scan_documents(spark, str(tmp_path))
     assert_same_rows(documents, [("LT1 [2].PDF", 3, "a\n\nb|c")])
-    assert_same_rows(skipped.select("file_name"), [("bad.pdf",)])
+    assert_same_rows(skipped.select("file_name"), [("bad.pdf",), ("empty.pdf",)])
     custom, _ = downloads.scan_documents(spark, str(tmp_path), lambda content: [None, *content.decode().split("|")])
     assert_same_rows(custom, [("LT1 [2].PDF", 3, "\na\f\fb\nc")])
 
@@ -167,6 +165,30 @@ def test_archives_in_a_folder(spark, tmp_path):
     assert_same_rows(skipped.select("archive_name"), [("cut.zip",)])
 
 
+def test_every_file_of_a_folder_is_read_or_reported_whatever_its_name_and_size(spark, tmp_path):
+    folder = tmp_path / "new downloads"
+    folder.mkdir()
+    files = {"_x.zip": zip_bytes({"a.pdf": "a"}), ".cut.zip": b"PK", "empty.zip": b"", ".x.pdf": b"b", "_y.pdf": b"c"}
+    for name, content in files.items():
+        (folder / name).write_bytes(content)
+    members, skipped = downloads.scan_archive_members(downloads.archives_in_folder(spark, str(folder)))
+    assert_same_rows(members.select("archive_name", "text"), [("_x.zip", "a")])
+    assert_same_rows(skipped.select("archive_name"), [(".cut.zip",), ("empty.zip",)])
+    assert_same_rows(downloads.scan_documents(spark, str(folder)).rows, [(".x.pdf", 1, "b"), ("_y.pdf", 1, "c")])
+
+
+def test_running_out_of_memory_is_not_blamed_on_the_file(spark, tmp_path):
+    def too_large(content: bytes):
+        raise MemoryError("made up for the test")
+
+    (tmp_path / "a.pdf").write_bytes(b"a")
+    (tmp_path / "a.zip").write_bytes(zip_bytes({"a.pdf": "a"}))
+    with pytest.raises(PySparkException, match="MemoryError"):
+        downloads.scan_documents(spark, str(tmp_path), too_large)
+    with pytest.raises(PySparkException, match="MemoryError"):
+        downloads.scan_archive_members(downloads.archives_in_folder(spark, str(tmp_path)), too_large)
+
+
 @pytest.fixture
 def embedded(spark):
     """A Derby database inside the session's JVM, and a function that runs statements on it."""

@@ -13,16 +13,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.plans.publishing import SENT, LogEntry, PublishLog
-from quayside.streaming import operations, paperwork, payments
+from quayside.streaming import balances, operations, paperwork, payments, runtime
 from quayside.streaming.runtime import read_arrivals
-from tests.builders import arrow_table, frame, sheet
+from tests.builders import arrow_table, frame, sheet, stored_rows, subfolders
 from tests.comparison import assert_same_rows
 
 
-@pytest.fixture(params=[pytest.param(64, id="batches apart"), pytest.param(1, id="batches merged")])
-def feed(request, spark, settings, monkeypatch, tmp_path, output):
+@pytest.fixture
+def feed(spark, settings, tmp_path, output):
     """Lands rows and runs a job on them. With ``crash``, it first dies after storing the batch."""
-    monkeypatch.setattr("quayside.streaming.runtime.MAX_UNMERGED_BATCHES", request.param)
     foreach_batch = DataStreamWriter.foreachBatch
 
     def then_die(writer, handle):
@@ -69,6 +68,25 @@ def test_sent_months_stay_closed_unless_forced(spark, feed, tmp_path, output):
     assert sorted(Path(output, "report", "period=2026-01").iterdir()) == january
 
 
+def test_forcing_a_month_later_publishes_the_rows_held_so_far(spark, feed, tmp_path, output):
+    def run(*forced: str, rows: int = 1) -> list[tuple]:
+        start = partial(operations.start_period_reports, publish_log=log, forced=forced)
+        if rows:
+            feed(start, operations=[{"pay_date": "2026-01-05", "reference": "R", "duty": 10}] * rows)
+        else:
+            start(read_arrivals(spark, str(tmp_path / "operations"), "operations"), output).awaitTermination()
+        totals = operations.read_period_reports(spark, output).select("state", "operation_count", "taxes")
+        return sorted(map(tuple, totals.collect()))
+
+    log = PublishLog(spark, str(tmp_path / "log"))
+    run()
+    log.record(LogEntry("2026-01", SENT))
+    assert run() == [("held", 1, 10), ("published", 1, 10)]
+    assert run("2026-01") == [("published", 3, 30)]
+    assert run() == [("held", 1, 10), ("published", 3, 30)]
+    assert run("2026-01", rows=0) == [("published", 4, 40)]
+
+
 def test_weekly_volumes_count_a_shipment_once_however_late_its_rows(spark, feed, output):
     def recorded(day: str, reference: str | None) -> dict:
         return {"pay_date": "2026-03-04", "recorded_at": day, "reference": reference}
@@ -135,3 +153,54 @@ def test_payments_and_portal_bills_pair_up_whichever_comes_first(spark, feed, ou
     feed(start, crash=True, payments=[payment(2, "2026-04-01", 7)], portal_invoices=[just_in_time, too_late])
     pairs = payments.read_portal_matches(spark, output).select("payment_id", "portal_id", "lag_days")
     assert_same_rows(pairs, [(1, 2, 90), (2, 1, -89)])
+
+
+def test_a_payment_far_out_of_order_still_pairs_however_files_are_batched(spark, tmp_path, output):
+    days = {1: "2026-03-20", 2: "2026-03-21", 3: "2026-03-15", 4: "2024-01-01"}
+    for name in ("payments", "portal_invoices"):
+        (tmp_path / name).mkdir()
+    for number, day in days.items():
+        payment = {"payment_id": number, "recorded_at": day, "invoice_key": "C1", "total": number}
+        pq.write_table(arrow_table("payments", [payment]), tmp_path / "payments" / f"{number}.parquet")
+    bills = [{"fetched_at": day, "reference": "MNS1", "amount": str(number)} for number, day in days.items()]
+    pq.write_table(arrow_table("portal_invoices", bills), tmp_path / "portal_invoices" / "all.parquet")
+
+    streams = (read_arrivals(spark, str(tmp_path / name), name, 1) for name in ("payments", "portal_invoices"))
+    link = frame(spark, "operations", {"invoice_series": "C", "invoice_folio": "1", "reference": "MNS1"})
+    payments.start_portal_matches(*streams, link, output).awaitTermination()
+    pairs = payments.read_portal_matches(spark, output).select("payment_id", "portal_id")
+    assert_same_rows(pairs, [(number, number) for number in days])
+
+
+def test_invoices_age_without_being_touched_and_an_older_change_replaces_nothing(spark, feed, output):
+    def change(change_id: int, receivable_id: int, day: str, balance: int | None) -> dict:
+        return {"change_id": change_id, "receivable_id": receivable_id, "changed_at": day, "balance": balance}
+
+    def ageing():
+        shown = ("client", "as_of", "open_count", "not_due", "days_31_60", "max_days_overdue")
+        return balances.read_receivables_aging(spark, output).select(*shown)
+
+    issued = ({"client": name, "status": "FACTURADA", "invoice_date": "1/1/2026", "credit_days": 30} for name in "abc")
+    start = partial(balances.start_receivables_aging, receivables=frame(spark, "receivables", *issued))
+    first = [change(1, 1, "2026-01-02", 10), change(2, 2, "2026-01-03", 0), change(3, 3, "2026-01-03", 7)]
+    feed(start, balance_changes=first)
+    assert_same_rows(ageing(), [("A", date(2026, 1, 3), 1, 10, 0, -28), ("C", date(2026, 1, 3), 1, 7, 0, -28)])
+    older, reopened = change(4, 1, "2026-01-01", 99), change(5, 2, "2026-01-03", -4)
+    erased, unknown = change(6, 3, "2026-01-04", None), change(7, 99, "2026-03-03", 5)
+    feed(start, crash=True, balance_changes=[older, reopened, erased, unknown])
+    assert_same_rows(ageing(), [("A", date(2026, 3, 3), 1, 0, 10, 31), ("B", date(2026, 3, 3), 1, 0, -4, None)])
+
+
+def test_a_batch_rewrites_no_appended_rows_and_only_its_own_buckets_however_many_came_before(spark, output):
+    rows, store = spark.range(100), runtime.replace_rows(f"{output}/keyed", ["id"])
+    runtime.append_batch(f"{output}/appended", rows, 0)
+    store(rows, 0)
+    for table in ("appended", "keyed"):
+        for empty_batch in range(1, 65):
+            Path(output, table, f"version={empty_batch}").mkdir()
+            Path(output, table, "_committed", str(empty_batch)).touch()
+
+    assert runtime.append_batch(f"{output}/appended", rows.limit(1), 65).count() == 101
+    store(rows.limit(1), 65)
+    assert len(stored_rows(f"{output}/appended/version=65")) == len(subfolders(f"{output}/keyed/version=65")) == 1
+    assert runtime.keyed_table(spark, f"{output}/keyed", ["id"]).read().count() == 100
