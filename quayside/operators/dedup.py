@@ -57,11 +57,12 @@ def duplicate_report(df: DataFrame, key: Sequence[str], order_by: Sequence[str])
 
 
 def propagate_in_group(
-    df: DataFrame, key: Sequence[str], columns: Sequence[str], order_by: Sequence[str]
+    df: DataFrame, key: Sequence[str], columns: Sequence[str], order_by: Sequence[str], stored: DataFrame | None = None
 ) -> DataFrame:
     """Overwrite each column with its last non-null value among the rows of the same key.
 
-    Rows with a null in their key keep their own values. ``df`` is read more than once.
+    Rows with a null in their key keep their own values. ``df`` is read more than once; see ``lookup``
+    for ``stored``.
     """
     position = sort_key(order_by)
     last_values = (
@@ -70,7 +71,7 @@ def propagate_in_group(
         .agg(*(F.max_by(name, F.when(F.isnotnull(name), position)).alias(f"_last_{name}") for name in columns))
     )
     return (
-        lookup(df, last_values, key, salt="rows")
+        lookup(df, last_values, key, salt="rows", stored=stored)
         .withColumns({name: F.coalesce(f"_last_{name}", name) for name in columns})
         .select(*df.columns)
     )

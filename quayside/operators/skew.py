@@ -27,12 +27,8 @@ class HotKeys:
         return bool(self.tasks)
 
     def include(self, key: Sequence[str]) -> Column:
-        """Whether the ``key`` columns hash like a hot key. That is cheap, and enough to place rows."""
-        return _hash(key).isin(*self.tasks)
-
-    def include_exactly(self, key: Sequence[str]) -> Column:
-        """Like ``include``, but false for another key that merely has the same hash."""
-        return self.include(key) & _spelling(key).isin(*self.spellings)
+        """Whether the ``key`` columns hold a hot key. Only rows with the hash of one are spelt out to make sure."""
+        return _hash(key).isin(*self.tasks) & _spelling(key).isin(*self.spellings)
 
     def tasks_for(self, key: Sequence[str]) -> Column:
         """The number of tasks for the values in the ``key`` columns; 1 unless they are hot."""

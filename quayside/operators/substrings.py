@@ -5,33 +5,39 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.text import ColumnOrName
 from quayside.operators.joins import lookup
+from quayside.operators.prefilter import keep_possible_matches
 
 ANCHOR_WIDTHS = (8, 4, 2, 1, 0)
 
 
-def substring_join(texts: DataFrame, text: str, needles: DataFrame, needle: str) -> DataFrame:
+def substring_join(texts: DataFrame, text: ColumnOrName, needles: DataFrame, needle: str) -> DataFrame:
     """Pair rows of ``texts`` and ``needles``, once for each place where the needle occurs.
 
     A needle is anchored by as many of its first characters as ``ANCHOR_WIDTHS`` allows. Sliding
     windows of those few widths over each text find where a needle of some length may start, and
     the text cut to that length is then looked up. No text is ever compared with a needle that it
-    does not contain, so the work does not blow up when millions of needles start alike.
+    does not contain, so the work does not blow up when millions of needles start alike. Windows
+    that are no anchor, and cuts that are no needle, are dropped before they are shuffled.
 
-    ``needles`` is read three times.
+    ``needles`` is read several times, so pass a stored table.
     """
     size = F.length(needle)
     width = F.coalesce(*(F.when(size >= choice, choice) for choice in ANCHOR_WIDTHS))
     anchors = needles.select(F.substr(needle, F.lit(1), width).alias("_anchor"), size.alias("_length"))
-    widths = needles.agg(F.collect_set(width)).first()[0]
+    widths, count = needles.agg(F.collect_set(width), F.count("*")).first()
     windows = (
         texts.withColumn("_width", F.explode(F.lit(widths).cast("array<int>")))
         .where(F.length(text) >= F.col("_width"))
         .withColumn("_start", F.explode(_window_starts(F.length(text), F.col("_width"))))
     )
-    starts = lookup(windows, anchors.distinct(), {"_anchor": F.substr(text, "_start", "_width")}, "inner")
+    window = F.substr(text, "_start", "_width")
+    anchored = keep_possible_matches(windows, window, anchors, "_anchor", count)
+    starts = lookup(anchored, anchors.distinct(), {"_anchor": window}, "inner")
     cuts = starts.withColumn(needle, F.substr(text, "_start", "_length")).where(size == F.col("_length"))
-    return lookup(cuts.drop("_width", "_start", "_length"), needles, [needle], "inner")
+    likely = keep_possible_matches(cuts.drop("_width", "_start", "_length"), needle, needles, needle, count)
+    return lookup(likely, needles, [needle], "inner")
 
 
 def _window_starts(text_size: Column, width: Column) -> Column:

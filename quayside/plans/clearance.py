@@ -26,7 +26,7 @@ from quayside.functions.text import empty_to_null, is_blank
 from quayside.operators.filters import ClientScope, DateRange, filter_client_scope, filter_date_range
 from quayside.plans.defaults import CUT_OFF
 from quayside.session import concurrently
-from quayside.sources.sinks import stored_periods, write_report, write_table
+from quayside.sources.sinks import read_report, stored_periods, write_report, write_table
 from quayside.sources.tables import read_table
 from quayside.workspace import new_folder
 
@@ -178,6 +178,16 @@ def typed_operations(operations: DataFrame) -> DataFrame:
     )
 
 
+def read_typed_operations(spark: SparkSession, path: str) -> DataFrame:
+    """All operations from the output of ``operations_typed_load``, so that date filters reach the scan.
+
+    Quarantined rows are included: one without a paid date may well have been invoiced.
+    """
+    accepted = read_report(spark, f"{path}/operations", "typed operations")
+    typed = accepted.unionByName(spark.read.parquet(f"{path}/quarantine"))
+    return typed.withColumn("reference", F.col("raw_reference")).drop("raw_reference", "period", "paid_on")
+
+
 def _if_blank(text: str, value: int | str, otherwise: Column) -> Column:
     return F.when(is_blank(text), value).otherwise(otherwise)
 

@@ -1,7 +1,8 @@
 """The monthly expense close, from extraction to delivery.
 
 Every stage stores its result and reads only stored results, so a close can pause for a person to
-check it, or fail, and be resumed from any stage.
+check it, or fail, and be resumed from any stage. What was read from declarations and archives is
+kept too, so the next close into the same folder decodes only new downloads.
 """
 
 from __future__ import annotations
@@ -16,14 +17,16 @@ from pyspark.sql import functions as F
 from quayside.errors import FailedPeriodsError, MissingInputError
 from quayside.functions.keys import folded_key
 from quayside.functions.money import sum_money
-from quayside.operators.filters import ClientScope, check_periods
+from quayside.operators.filters import ClientScope, DateRange, check_periods
 from quayside.plans import documents
 from quayside.plans.ledger import LEDGER_INPUTS, ledger_from_tables, ledger_operations, write_pieces
-from quayside.plans.reconciliation import unify, write_repaired
+from quayside.plans.paperwork_store import decode_new_files
+from quayside.plans.reconciliation import repair_from_archives, unify, write_repaired
 from quayside.session import concurrently
 from quayside.sources.files import exists, require_path
 from quayside.sources.sinks import periods_in, read_report, stored_periods, write_report, write_table
-from quayside.sources.tables import SCHEMAS, literal_table, read_table
+from quayside.sources.tables import SCHEMAS, literal_table, read_table, scan_optional
+from quayside.sources.versions import VersionedTable
 from quayside.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -73,6 +76,7 @@ class ExpenseClose:
     data_dir: str
     output: str
     scope: ClientScope | None = None
+    typed_path: str | None = None
 
     def run(
         self, periods: Sequence[str] | None = None, first_stage: int = EXTRACT, last_stage: int = DELIVER
@@ -139,16 +143,25 @@ class ExpenseClose:
         return read_report(self.spark, path, "ledger", periods)
 
     def _extract(self, result: CloseResult) -> None:
-        ledger = ledger_from_tables(self.spark, self.data_dir, self.scope)
-        result.attempt(
-            lambda chosen: write_report(ledger.where(F.col("period").isin(*chosen)), self.folder(EXTRACT), chosen)
-        )
+        def extract(chosen: Sequence[str]) -> None:
+            dates = DateRange.of_periods(*chosen) if chosen else None
+            ledger = ledger_from_tables(self.spark, self.data_dir, self.scope, dates, self.typed_path)
+            write_report(ledger.where(F.col("period").isin(*chosen)), self.folder(EXTRACT), chosen)
+
+        result.attempt(extract)
 
     def _load_portal(self) -> None:
         documents.portal_invoice_load(self.spark, self.data_dir, output=self.folder(PORTAL))
 
     def _load_declarations(self) -> None:
-        write_table(documents.read_declarations(self.spark, self.data_dir), self.folder(DECLARATIONS))
+        def extract(pages: DataFrame) -> DataFrame:
+            return documents.extract_declarations(documents.assemble_documents(pages))
+
+        write_table(self._decoded("declaration_pages", "file_name", extract), self.folder(DECLARATIONS))
+
+    def _decoded(self, table: str, name: str, decode: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        store = VersionedTable(self.spark, f"{self.output}/decoded/{table}")
+        return decode_new_files(store, scan_optional(self.spark, self.data_dir, table), name, decode)
 
     def _unify(self, periods: Sequence[str]) -> None:
         spark = self.spark
@@ -163,8 +176,13 @@ class ExpenseClose:
         write_report(unify(self._ledger(EXTRACT, periods), portal, declarations), self.folder(UNIFY), periods)
 
     def _repair(self, result: CloseResult) -> None:
-        bills = documents.archive_invoice_fields(self.spark, self.data_dir, output=self.output)
-        result.attempt(lambda chosen: write_repaired(self._ledger(UNIFY, chosen), bills, self.folder(REPAIR), chosen))
+        decoded = self._decoded("invoice_archives", "archive_name", documents.read_bills)
+        bills = documents.report_corrupt_archives(decoded, self.output)
+
+        def repair(chosen: Sequence[str]) -> None:
+            write_repaired(repair_from_archives(self._ledger(UNIFY, chosen), bills), self.folder(REPAIR), chosen)
+
+        result.attempt(repair)
 
 
 def monthly_expense_close(
@@ -174,14 +192,16 @@ def monthly_expense_close(
     periods: Sequence[str] | None = None,
     first_stage: int = EXTRACT,
     scope: ClientScope | None = None,
+    typed_path: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Close some or all months from any stage, and summarise the ledgers that were delivered.
 
     Gathering the inputs and reconciling them are two separate runs, as they are when a person
     checks the downloads in between. Months that fail are raised once the others are delivered.
+    ``typed_path`` is the output of ``operations_typed_load``, of which only the chosen months are read.
     """
-    close = ExpenseClose(spark, data_dir, output or new_folder(spark, "expense-close"), scope)
+    close = ExpenseClose(spark, data_dir, output or new_folder(spark, "expense-close"), scope, typed_path)
     failed: dict[str, str] = {}
     for first, last in ((first_stage, DECLARATIONS), (max(first_stage, UNIFY), DELIVER)):
         if first <= last and (periods or not failed):

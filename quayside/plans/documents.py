@@ -106,10 +106,26 @@ def read_declarations(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_declarations(assemble_documents(scan_optional(spark, data_dir, "declaration_pages")))
 
 
-def extract_bills(members: DataFrame) -> DataFrame:
-    """The vendor, payment date and goods of each document among archive members."""
-    fields = extraction.extract_repair_fields("text")
-    return members.where("is_pdf").withColumns(fields).select("archive_name", "member_no", "member_name", *fields)
+def with_bill_fields(members: DataFrame) -> DataFrame:
+    """Replace each archive member's ``text`` by the vendor, payment date and goods that it states."""
+    return members.withColumns(extraction.extract_repair_fields("text")).drop("text", "size_bytes")
+
+
+def read_bills(archives: DataFrame) -> DataFrame:
+    """The fields of each document in the archives; and a row with only an ``error`` for each corrupt archive."""
+    members, skipped = scan_archive_members(archives, extract=with_bill_fields)
+    return union_drifting([members.where("is_pdf").drop("is_pdf"), skipped])
+
+
+def report_corrupt_archives(bills: DataFrame, output: str) -> DataFrame:
+    """Write the corrupt archives among the result of ``read_bills``, and return the rest."""
+    corrupt = bills.where(F.isnotnull("error")).select("archive_name", "error")
+    write_findings(corrupt, f"{output}/skipped_archives", "corrupt archives")
+    return bills.where(F.isnull("error")).drop("error")
+
+
+def _read_archives(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
+    return archives_in_folder(spark, folder) if folder else scan_optional(spark, data_dir, "invoice_archives")
 
 
 def document_worklist(
@@ -164,8 +180,7 @@ def archive_member_scan(
 
     Archives come from the table of bytes, or from the files in ``folder``.
     """
-    archives = archives_in_folder(spark, folder) if folder else scan_optional(spark, data_dir, "invoice_archives")
-    members, skipped = scan_archive_members(archives)
+    members, skipped = scan_archive_members(_read_archives(spark, data_dir, folder))
     write_findings(skipped, f"{output or new_folder(spark, 'archives')}/skipped_archives", "corrupt archives")
     return members
 
@@ -174,4 +189,5 @@ def archive_invoice_fields(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, output: str | None = None
 ) -> DataFrame:
     """The vendor, payment date and goods on every vendor bill inside the archives."""
-    return extract_bills(archive_member_scan(spark, data_dir, folder=folder, output=output))
+    bills = read_bills(_read_archives(spark, data_dir, folder))
+    return report_corrupt_archives(bills, output or new_folder(spark, "archives"))

@@ -9,8 +9,10 @@ from quayside.functions.customs import DOCUMENTED_PREFIXES, is_correspondent
 from quayside.functions.keys import declaration_key, reference_key
 from quayside.functions.text import ColumnOrName, contains_any, empty_to_null
 from quayside.operators.joins import lookup
+from quayside.operators.prefilter import keep_possible_matches
 from quayside.operators.rules import with_labels
 from quayside.sources.tables import read_table, read_tables
+from quayside.workspace import stage_table
 
 CLASS_RULES, PARTNER_CLASS_RULES, FAMILY_RULES = "goods_class", "partner_class", "family"
 NO_CLASS, NO_FAMILY, NOT_LISTED = "SIN CLASIFICACION", "SIN FAMILIA", "none"
@@ -25,28 +27,31 @@ def best_descriptions(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
         declaration_key("declaration_no").alias("serial"),
         F.struct(F.upper(text), text.alias("text")).alias("note"),
     )
-    best = F.max("note")["text"]
-    per_declaration = notes.groupBy("shipment", "serial").agg(best.alias("fine"))
-    return per_declaration, notes.groupBy("shipment").agg(best.alias("coarse"))
+    per_declaration = stage_table(notes.groupBy("shipment", "serial").agg(F.max("note").alias("note")), "notes")
+    per_shipment = per_declaration.groupBy("shipment").agg(F.max("note")["text"].alias("coarse"))
+    return per_declaration.select("shipment", "serial", F.col("note.text").alias("fine")), per_shipment
 
 
-def resolve_description(operations: DataFrame, entries: DataFrame) -> DataFrame:
+def resolve_description(operations: DataFrame, entries: DataFrame, selective: bool = False) -> DataFrame:
     """Replace ``goods`` by the best description known, and name its ``goods_source``.
 
     Correspondents' own texts are unreliable, so there the declaration's intake note (``fine``)
     comes before the operation's text (``own``). The shipment's note (``coarse``) comes last.
 
     Only the keys of operations that can use a note are looked up. The wide rows are then shuffled
-    once, and by their unique ``operation_id``, which no large shipment can skew.
+    once, and by their unique ``operation_id``, which no large shipment can skew. If the operations
+    are a ``selective`` part of all, notes on other shipments are dropped as they are read.
     """
-    fine, coarse = best_descriptions(entries)
     own = empty_to_null(F.trim("goods"))
     distrusted = is_correspondent() | contains_any("reference", *DOCUMENTED_PREFIXES)
     askers = operations.where(distrusted | own.isNull()).select(
         "operation_id", reference_key("reference").alias("shipment"), declaration_key("declaration_no").alias("serial")
     )
+    if selective:
+        entries = keep_possible_matches(entries, reference_key("reference"), askers, "shipment")
+    fine, coarse = best_descriptions(entries)
     with_fine = lookup(askers, fine, ["shipment", "serial"], salt="rows")
-    notes = lookup(with_fine, coarse, ["shipment"], salt="rows").drop("shipment", "serial")
+    notes = lookup(with_fine, coarse, ["shipment"], salt="rows", stored=askers).drop("shipment", "serial")
     sources = {"fine": F.col("fine"), "own": own, "coarse": F.col("coarse")}
     source_names = (F.when(text.isNotNull(), name) for name, text in sources.items())
     chosen = {"goods": F.coalesce(*sources.values(), "goods"), "goods_source": F.coalesce(*source_names, F.lit("none"))}

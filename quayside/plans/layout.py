@@ -37,6 +37,7 @@ CONTAINER_COLUMNS = """
     direction operation_id period original_no amended_no operation_type declaration_code
     containers container_count gross_weight origin_country goods paid_on month_name container_type pallets packages
 """.split()
+LAYOUT_ORDER = ("branch", "operation_id")
 # Raw columns that feed a computed column, whether or not they are printed themselves.
 CARGO_INPUTS = (*PAID_DATE_COLUMNS, *DESCRIPTION_COLUMNS, "packaging")
 VEHICLE_INPUTS = ("rented_unit", "express_unit", "rented_plates", "express_plates")
@@ -52,7 +53,7 @@ def customs_layout(
     operations: DataFrame, entries: DataFrame, scope: ClientScope | None = None, dates: DateRange | None = None
 ) -> DataFrame:
     """One layout row per paid operation: values, duties, their funding, cargo and clearance days."""
-    cargo = _declared_cargo(paid_operations(operations, scope, dates), entries)
+    cargo = _declared_cargo(paid_operations(operations, scope, dates), entries, bool(scope or dates))
     computed = {
         "branch_type": customs.branch_type(),
         "taxes": customs.total_taxes(),
@@ -65,13 +66,13 @@ def customs_layout(
     return layout.select(*LAYOUT_COLUMNS)
 
 
-def container_lists(layout: DataFrame) -> dict[str, DataFrame]:
-    """For each of ``DIRECTIONS``, the layout rows that moved containers that way."""
+def container_lists(layout: DataFrame, *keep: str) -> dict[str, DataFrame]:
+    """For each of ``DIRECTIONS``, the layout rows that moved containers that way; ``keep`` adds columns."""
     moved = filter_positive(layout, "container_count").withColumn("month_name", month_name("paid_on"))
     return {
         direction: project_layout(
             filter_contains(moved, "operation_type", text).withColumn("direction", F.lit(direction)),
-            CONTAINER_COLUMNS,
+            [*CONTAINER_COLUMNS, *keep],
             source="layout",
         )
         for direction, text in DIRECTIONS.items()
@@ -87,13 +88,13 @@ def write_container_lists(layout: DataFrame, output: str, periods: Sequence[str]
 
 def write_layout_bundle(layout: DataFrame, output: str, periods: Sequence[str] = ()) -> DataFrame:
     """Write the layout by period and sorted by branch, then the container lists made from it."""
-    stored = write_report(layout, f"{output}/layout", periods, sort_by=["branch", "operation_id"], nulls_first=True)
+    stored = write_report(layout, f"{output}/layout", periods, sort_by=LAYOUT_ORDER, nulls_first=True)
     write_container_lists(stored, output, periods)
     return stored
 
 
-def _declared_cargo(paid: DataFrame, entries: DataFrame) -> DataFrame:
-    return with_packaging(resolve_description(paid, entries)).withColumns(customs.split_amendments())
+def _declared_cargo(paid: DataFrame, entries: DataFrame, selective: bool) -> DataFrame:
+    return with_packaging(resolve_description(paid, entries, selective)).withColumns(customs.split_amendments())
 
 
 def _read_operations(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
@@ -139,7 +140,7 @@ def container_report(
     """Write each month's import and export container lists, without the full layout."""
     operations = _read_operations(spark, data_dir, (*CONTAINER_COLUMNS, *CARGO_INPUTS))
     paid = paid_operations(filter_positive(operations, count_items("containers")), scope, dates)
-    cargo = _declared_cargo(paid, read_table(spark, data_dir, "entry_references"))
+    cargo = _declared_cargo(paid, read_table(spark, data_dir, "entry_references"), bool(scope or dates))
     shared = materialize(project_layout(cargo, CONTAINER_COLUMNS, strict=False))
     output = output or new_folder(spark, "containers")
     return union_drifting(write_container_lists(shared, output, dates.periods if dates else ()))

@@ -16,8 +16,10 @@ from quayside.operators.columns import Layout, project_layout, require_columns,
 from quayside.operators.filters import ClientScope, DateRange, drop_matching, filter_contains, filter_excluding
 from quayside.operators.joins import lookup
 from quayside.operators.ordering import RowNumber, over_groups, sort_report
-from quayside.plans.clearance import billed_operations
+from quayside.operators.prefilter import keep_possible_matches
+from quayside.plans.clearance import billed_operations, read_typed_operations
 from quayside.plans.defaults import CLIENT_GROUP, CLIENT_GROUP_PERIODS
+from quayside.session import concurrently
 from quayside.sources.sinks import CSV, read_report, write_report, write_table
 from quayside.sources.tables import read_table, read_tables
 from quayside.workspace import new_folder
@@ -103,17 +105,29 @@ def build_ledger(
     scope: ClientScope | None = None,
     dates: DateRange | None = None,
 ) -> DataFrame:
-    """Expense and fee lines together, filed under the month of the agency's invoice."""
+    """Expense and fee lines together, filed under the month of the agency's invoice.
+
+    With a scope or dates, payments on other invoices are dropped as they are read.
+    """
     billed = ledger_operations(operations, scope, dates)
-    fees = project_layout(fee_lines(billed, invoices, stamps), LEDGER_COLUMNS, strict=False)
-    return union_drifting([expense_lines(billed, payments), fees])
+    if scope or dates:
+        payments = keep_possible_matches(payments, folded("invoice_key"), billed, invoice_key())
+    expenses, fees = concurrently(lambda: expense_lines(billed, payments), lambda: fee_lines(billed, invoices, stamps))
+    return union_drifting([expenses, project_layout(fees, LEDGER_COLUMNS, strict=False)])
 
 
 def ledger_from_tables(
-    spark: SparkSession, data_dir: str, scope: ClientScope | None = None, dates: DateRange | None = None
+    spark: SparkSession,
+    data_dir: str,
+    scope: ClientScope | None = None,
+    dates: DateRange | None = None,
+    typed_path: str | None = None,
 ) -> DataFrame:
-    """``build_ledger`` over the tables of a data folder."""
-    operations = read_table(spark, data_dir, "operations", LEDGER_INPUTS)
+    """``build_ledger`` over the tables of a data folder, with the operations from ``typed_path`` if given."""
+    if typed_path:
+        operations = require_columns(read_typed_operations(spark, typed_path), LEDGER_INPUTS, "operations")
+    else:
+        operations = read_table(spark, data_dir, "operations", LEDGER_INPUTS)
     bills = read_tables(spark, data_dir, "payments", "invoices", "invoice_stamps")
     return build_ledger(operations, *bills, scope, dates)
 
@@ -172,10 +186,14 @@ def expense_ledger(
     *,
     scope: ClientScope | None = None,
     dates: DateRange | None = None,
+    typed_path: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Write each month's ledger of vendor bills and agency fees, sorted by shipment."""
-    ledger = ledger_from_tables(spark, data_dir, scope, dates)
+    """Write each month's ledger of vendor bills and agency fees, sorted by shipment.
+
+    ``typed_path`` is the output of ``operations_typed_load``, of which only the chosen dates are read.
+    """
+    ledger = ledger_from_tables(spark, data_dir, scope, dates, typed_path)
     output = output or new_folder(spark, "ledger")
     return write_report(ledger, output, dates.periods if dates else (), sort_by=LEDGER_ORDER)
 

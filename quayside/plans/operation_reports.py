@@ -41,6 +41,17 @@ SHARED_INPUTS = (
     "delay_reason_other",
 )
 TIMES_INPUTS = (*SHARED_INPUTS, "carrier", *clearance.STAGE_DATES.values())
+TIMES_COLUMNS = (
+    *HEADING,
+    "carrier",
+    *GOODS_COLUMNS,
+    *clearance.LEAD_TIMES,
+    *clearance.BANDS,
+    "reason",
+    "completeness",
+    "relative_day",
+)
+TIMES_ORDER = ("period", "operation_id", "catalog_class")
 
 
 def operation_times(
@@ -54,7 +65,7 @@ def operation_times(
 ) -> DataFrame:
     """Paid operations with their goods labels, lead times, bands and status added."""
     paid = clearance.paid_operations(operations, scope, dates)
-    classified = classify_goods(resolve_description(paid, entries), catalog, rules)
+    classified = classify_goods(resolve_description(paid, entries, bool(scope or dates)), catalog, rules)
     timed = clearance.with_status(clearance.with_bands(clearance.with_lead_times(classified)))
     return timed.withColumns({"branch_type": customs.branch_type(), "relative_day": relative_day("paid_on", as_of)})
 
@@ -70,7 +81,7 @@ def correspondent_operations(
 ) -> DataFrame:
     """Paid operations of the correspondent desks, with their goods labels and billing dates added."""
     paid = clearance.paid_operations(filter_contains(operations, "branch", customs.CORRESPONDENTS), scope, dates)
-    classified = classify_goods(resolve_description(paid, entries), catalog, rules, rule_set)
+    classified = classify_goods(resolve_description(paid, entries, bool(scope or dates)), catalog, rules, rule_set)
     dated = clearance.with_dates(classified, "entered_on", *BILLING_DATES)
     return dated.withColumns({"branch_type": customs.branch_type(), "reason": customs.delay_reason()})
 
@@ -82,21 +93,17 @@ def operation_times_report(
     scope: ClientScope | None = None,
     dates: DateRange | None = None,
     as_of: date = CUT_OFF,
+    ordered: bool = False,
     output: str | None = None,
 ) -> DataFrame:
-    """Write, by month, how long each declaration took at every stage and what it carried."""
+    """Write, by month, how long each declaration took at every stage and what it carried.
+
+    With ``ordered``, each month's files hold its rows by operation.
+    """
     operations = read_table(spark, data_dir, "operations", TIMES_INPUTS)
-    report = operation_times(operations, *read_tables(spark, data_dir, *GOODS_TABLES), scope, dates, as_of).select(
-        *HEADING,
-        "carrier",
-        *GOODS_COLUMNS,
-        *clearance.LEAD_TIMES,
-        *clearance.BANDS,
-        "reason",
-        "completeness",
-        "relative_day",
-    )
-    return write_report(report, output or new_folder(spark, "operation-times"), dates.periods if dates else ())
+    report = operation_times(operations, *read_tables(spark, data_dir, *GOODS_TABLES), scope, dates, as_of)
+    output, periods = output or new_folder(spark, "operation-times"), dates.periods if dates else ()
+    return write_report(report.select(*TIMES_COLUMNS), output, periods, sort_by=TIMES_ORDER if ordered else ())
 
 
 def correspondent_operations_report(

@@ -23,7 +23,7 @@ from quayside.plans.ledger import LEDGER_ORDER, ledger_from_tables
 from quayside.session import concurrently
 from quayside.sources.sinks import read_report, stored_periods, write_report
 from quayside.sources.tables import scan_optional
-from quayside.workspace import materialize, new_folder
+from quayside.workspace import new_folder, stage_table
 
 log = logging.getLogger(__name__)
 
@@ -53,19 +53,25 @@ def fill_from_documents(ledger: DataFrame, declarations: DataFrame) -> DataFrame
     """Fill absent payment dates and goods from the shipment's first declaration by file name."""
     printed = F.struct(parse_date("pay_date").alias("paid_on"), F.nullif("description", F.lit(NO_DATA)).alias("goods"))
     keyed = declarations.select(stripped_key("reference").alias("shipment"), "file_name", printed.alias("printed"))
-    first = keep_first(keyed, ["shipment"], ["file_name"]).drop("file_name")
+    first = stage_table(keep_first(keyed, ["shipment"], ["file_name"]).drop("file_name"), "first-declarations")
     filled = lookup(ledger, first, {"shipment": stripped_key("reference")}, salt="rows")
     return filled.withColumns({name: F.coalesce(name, f"printed.{name}") for name in DECLARATION_FACTS}).drop("printed")
 
 
 def unify(ledger: DataFrame, portal: DataFrame, declarations: DataFrame) -> DataFrame:
-    """Overlay the portal, fill from declarations, then make each declaration's lines agree.
+    """Overlay the portal, fill from declarations, then make each declaration's lines agree."""
+    return _complete(_stage_overlaid(ledger, portal), declarations)
 
-    ``ledger`` is searched for hot shipments first, so pass a stored one.
-    """
-    filled = materialize(fill_from_documents(overlay_by_amount(ledger, portal), declarations))
-    keyed = filled.withColumn("declaration", F.trim(blank_to_null("declaration_no")))
-    return propagate_in_group(keyed, ["period", "declaration"], DECLARATION_FACTS, UNIFIED_ORDER).drop("declaration")
+
+def _stage_overlaid(ledger: DataFrame, portal: DataFrame) -> DataFrame:
+    """The only stored copy of the whole ledger. Its keys are final, so later steps search it for hot ones."""
+    return stage_table(overlay_by_amount(ledger, portal), "ledger")
+
+
+def _complete(overlaid: DataFrame, declarations: DataFrame) -> DataFrame:
+    keyed, key = overlaid.withColumn("declaration", F.trim(blank_to_null("declaration_no"))), ["period", "declaration"]
+    filled = fill_from_documents(keyed, declarations)
+    return propagate_in_group(filled, key, DECLARATION_FACTS, UNIFIED_ORDER, stored=keyed).drop("declaration")
 
 
 def is_documented() -> Column:
@@ -88,20 +94,23 @@ def flag_incomplete(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn("flagged", is_documented() & any_of(ledger_gaps().values()))
 
 
-def repair_from_archives(unified: DataFrame, bills: DataFrame) -> DataFrame:
+def repair_from_archives(unified: DataFrame, bills: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Fill the gaps of flagged lines from the first archived bill whose file name mentions them.
 
-    A name may mention a line's shipment or UUID in any case, or its invoice number exactly.
-    Only flagged lines are shuffled. Both inputs are read more than once, so pass stored ones.
+    A name may mention a line's shipment or UUID in any case, or its invoice number exactly. Both
+    inputs are read more than once; if ``unified`` is not stored, pass the ``stored`` lines it comes from.
     """
-    lines = flag_incomplete(unified)
+    lines, stored = flag_incomplete(unified), unified if stored is None else stored
     clues = F.struct(
         known_key("reference").alias("reference"),
         known_key("uuid").alias("uuid"),
         F.trim(sentinel_to_null("invoice_no")).alias("invoice_no"),
     )
-    flagged = materialize(lines.where("flagged").withColumn("clues", clues))
-    matched = lookup(flagged, _first_mentions(flagged.select("clues").distinct(), bills), ["clues"], salt="rows")
+    seekers = lines.where("flagged").select(clues.alias("clues")).distinct()
+    mentions = _first_mentions(stage_table(seekers, "clues"), bills)
+    found = mentions.select("clues", F.struct("archive_name", "member_name", "bill").alias("found"))
+    looked_up = lookup(lines, found, {"clues": clues}, salt="rows", stored=stored)
+    matched = looked_up.withColumn("found", F.when(F.col("flagged"), F.col("found"))).select("*", "found.*")
 
     gaps = ledger_gaps()
     repairs = {
@@ -115,8 +124,7 @@ def repair_from_archives(unified: DataFrame, bills: DataFrame) -> DataFrame:
             "repaired": any_of(map(F.isnotnull, repairs.values())),
         }
     )
-    complete = lines.where("not flagged").withColumn("repaired", F.lit(False))
-    return union_drifting([repaired.select(*lines.columns, "archive_name", "member_name", "repaired"), complete])
+    return repaired.select(*lines.columns, "archive_name", "member_name", "repaired")
 
 
 def _first_mentions(searches: DataFrame, bills: DataFrame) -> DataFrame:
@@ -125,9 +133,8 @@ def _first_mentions(searches: DataFrame, bills: DataFrame) -> DataFrame:
     wanted = listed.where(F.isnotnull("clue")).withColumn("exact_case", F.col("kind") == "invoice_no")
     needles = wanted.select("clue", "exact_case", F.upper("clue").alias("needle")).distinct()
     member = ["archive_name", "member_no"]
-    names = bills.select(*member, "member_name", F.upper("member_name").alias("upper_name"))
     first_per_clue = (
-        substring_join(names, "upper_name", needles, "needle")
+        substring_join(bills.select(*member, "member_name"), F.upper("member_name"), needles, "needle")
         .where(~F.col("exact_case") | F.contains("member_name", "clue"))
         .groupBy("clue", "exact_case")
         .agg(F.min(F.struct(*member)).alias("member"))
@@ -138,17 +145,17 @@ def _first_mentions(searches: DataFrame, bills: DataFrame) -> DataFrame:
     return lookup(first, contents, member, "inner")
 
 
-def write_repaired(unified: DataFrame, bills: DataFrame, path: str, periods: Sequence[str] = ()) -> DataFrame:
-    """Repair a ledger, write it by period and log how many lines needed and got help."""
-    stored = write_report(repair_from_archives(unified, bills), path, periods)
+def write_repaired(repaired_lines: DataFrame, path: str, periods: Sequence[str] = ()) -> DataFrame:
+    """Write a repaired ledger by period, and log how many lines needed and got help."""
+    stored = write_report(repaired_lines, path, periods)
     flagged, repaired = stored.agg(F.count_if("flagged"), F.count_if("repaired")).first()
     log.info("%d incomplete ledger lines flagged, %d repaired", flagged, repaired)
     return stored
 
 
-def _unify_with_downloads(spark: SparkSession, data_dir: str, ledger: DataFrame) -> DataFrame:
-    portal = documents.clean_portal(scan_optional(spark, data_dir, "portal_invoices"))
-    return materialize(unify(ledger, portal, documents.read_declarations(spark, data_dir)))
+def _overlaid_and_unified(spark: SparkSession, data_dir: str, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+    overlaid = _stage_overlaid(ledger, documents.clean_portal(scan_optional(spark, data_dir, "portal_invoices")))
+    return overlaid, _complete(overlaid, documents.read_declarations(spark, data_dir))
 
 
 def unified_ledger(
@@ -159,10 +166,7 @@ def unified_ledger(
     It starts from the ledger stored at ``ledger_path``, or builds one from the tables.
     """
     output = output or new_folder(spark, "unified-ledger")
-    if ledger_path:
-        ledger = read_report(spark, ledger_path, "expense ledger")
-    else:
-        ledger = materialize(ledger_from_tables(spark, data_dir))
+    ledger = read_report(spark, ledger_path, "expense ledger") if ledger_path else ledger_from_tables(spark, data_dir)
     portal = documents.portal_invoice_load(spark, data_dir, output=f"{output}/portal")
     unified, path = unify(ledger, portal, documents.read_declarations(spark, data_dir)), f"{output}/ledger"
     return write_report(unified, path, stored_periods(spark, path))
@@ -177,25 +181,25 @@ def repaired_ledger(
     """
     output = output or new_folder(spark, "repaired-ledger")
 
-    def read_unified() -> DataFrame:
+    def read_ledger() -> tuple[DataFrame | None, DataFrame]:
         if unified_path:
-            return read_report(spark, unified_path, "unified ledger")
-        return _unify_with_downloads(spark, data_dir, materialize(ledger_from_tables(spark, data_dir)))
+            return None, read_report(spark, unified_path, "unified ledger")
+        return _overlaid_and_unified(spark, data_dir, ledger_from_tables(spark, data_dir))
 
     read_bills = partial(documents.archive_invoice_fields, spark, data_dir, output=output)
-    unified, bills = concurrently(read_unified, read_bills)
+    (stored, unified), bills = concurrently(read_ledger, read_bills)
     path = f"{output}/ledger"
-    return write_repaired(unified, bills, path, stored_periods(spark, path))
+    return write_repaired(repair_from_archives(unified, bills, stored), path, stored_periods(spark, path))
 
 
 def ledger_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines of each month still have gaps after extraction, unification and repair."""
     base, bills = concurrently(
-        partial(materialize, ledger_from_tables(spark, data_dir).select(*RECONCILED_COLUMNS)),
+        lambda: stage_table(ledger_from_tables(spark, data_dir).select(*RECONCILED_COLUMNS), "base-ledger"),
         partial(documents.archive_invoice_fields, spark, data_dir),
     )
-    unified = _unify_with_downloads(spark, data_dir, base)
-    stages = {"base": base, "unified": unified, "repaired": repair_from_archives(unified, bills)}
+    overlaid, unified = _overlaid_and_unified(spark, data_dir, base)
+    stages = {"base": base, "unified": unified, "repaired": repair_from_archives(unified, bills, overlaid)}
     lines = union_drifting(ledger.withColumn("stage", F.lit(stage)) for stage, ledger in stages.items())
     gaps = ledger_gaps()
     return (

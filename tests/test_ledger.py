@@ -114,6 +114,18 @@ def test_a_close_goes_on_without_any_downloads(spark, tmp_path):
     )
 
 
+def test_a_second_close_decodes_only_new_downloads(spark, data, tmp_path, output):
+    close.monthly_expense_close(spark, data, periods=["2026-03"], output=output)
+    new_archive = {"archive_name": "0.zip", "content": zip_bytes({"LT2.pdf": "PROVEEDOR: Nuevo"})}
+    downloads = DOWNLOADS | {"invoice_archives": [*DOWNLOADS["invoice_archives"], new_archive]}
+    later = write_tables(tmp_path / "later", **BOOKS, **downloads)
+    close.ExpenseClose(spark, later, output).run(["2026-03"], close.DECLARATIONS, close.REPAIR)
+    assert [row["archive_name"] for row in stored_rows(f"{output}/decoded/invoice_archives/version=1")] == ["0.zip"]
+    assert "version=1" not in subfolders(f"{output}/decoded/declaration_pages")
+    assert "Nuevo" in {row["vendor"] for row in stored_rows(f"{output}/5_repaired/period=2026-03")}
+    assert [row["archive_name"] for row in stored_rows(f"{output}/skipped_archives")] == ["a.zip"]
+
+
 def test_one_piece_can_be_fetched_alone(spark, data, output):
     ledger.ledger_split_by_reference(spark, data, output=output)
     for reference, operation_id in (("AC/3", 3), (None, 4)):

@@ -12,9 +12,14 @@ from quayside.jobs import JOBS
 from quayside.operators.filters import DateRange
 from quayside.operators.joins import lookup
 from quayside.operators.ordering import RowNumber, over_groups
+from quayside.operators.prefilter import keep_possible_matches
+from quayside.operators.skew import HotKeys, find_hot_keys
 from quayside.plans.clearance import paid_operations
+from quayside.plans.ledger import ledger_from_tables
 from quayside.session import MIN_SPLIT_ROWS_SETTING
 from quayside.sources.tables import read_table
+from quayside.streaming.payments import new_pairs
+from tests.comparison import assert_same_rows
 
 ROWS = 60_000
 # Spark's size thresholds, shrunk in proportion to the tables here.
@@ -71,6 +76,52 @@ def test_salting_does_not_depend_on_adaptive_execution(spark, settings, skewed):
         assert busiest_share(lookup(skewed, keys, ["key"], salt="rows")) < 0.25
 
 
+def test_a_hot_key_is_split_however_small_its_file(spark, settings, plan_of, output):
+    spark.range(0, ROWS, numPartitions=1).selectExpr("id DIV 59000 AS key", "id % 500 AS kind").write.parquet(output)
+    with settings(SCALED_DOWN | {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup(spark.range(2).toDF("key"), spark.read.parquet(output), ["key"], salt="table")
+        assert busiest_share(joined) < 0.3 and "to_json" not in plan_of(joined)
+
+
+def test_each_hot_key_gets_tasks_by_its_share_of_the_whole_table(spark, settings):
+    rows = spark.range(ROWS).selectExpr("CASE WHEN id % 10 < 4 THEN -1 WHEN id % 10 = 4 THEN -2 ELSE id END AS key")
+    with settings(SCALED_DOWN):
+        tasks = rows.where("key < 6").distinct().select("key", find_hot_keys(rows, ["key"]).tasks_for(["key"]))
+        assert_same_rows(tasks, [(-1, 7), (-2, 2), (5, 1)])
+
+
+def test_an_unmatched_row_is_kept_once_even_if_its_key_hashes_like_a_hot_one(spark, monkeypatch):
+    rows = spark.range(1).toDF("key")
+    colliding = HotKeys({rows.select(F.xxhash64(F.lit(0), "key")).first()[0]: 4}, ["another key"])
+    monkeypatch.setattr("quayside.operators.joins.find_hot_keys", lambda *_: colliding)
+    assert_same_rows(lookup(rows, spark.range(5, 6).selectExpr("id AS key", "id"), ["key"], salt="table"), [(0, None)])
+
+
+def test_the_portal_bills_of_a_hot_shipment_are_matched_by_many_tasks(spark, settings, skewed):
+    shared = ("CAST(5 AS decimal(18,2)) AS amount", "'2026-03' AS period", "0 AS version")
+    time = "TIMESTAMP_NTZ '2026-03-01'"
+    bills = skewed.selectExpr("id AS portal_id", "key AS reference", "key AS invoice", f"{time} AS fetched_at", *shared)
+    paid = spark.range(ROWS).selectExpr("id AS payment_id", "id AS invoice", f"{time} AS recorded_at", *shared)
+    with settings({"spark.sql.adaptive.enabled": "false"}):
+        assert busiest_share(new_pairs(paid, bills, 0)) < 0.25
+
+
+def test_a_prefilter_keeps_every_match_and_few_other_rows_without_shuffling_them(spark):
+    rows, wanted = spark.range(0, ROWS, numPartitions=3), spark.range(0, ROWS, 20)
+    kept = keep_possible_matches(rows, "id", wanted, "id").select("id", F.spark_partition_id()).collect()
+    assert set(range(0, ROWS, 20)) <= dict(kept).keys() and len(kept) < ROWS * 0.06
+    assert all(task == row_id * 3 // ROWS for row_id, task in kept)
+    assert keep_possible_matches(rows, "id", wanted.limit(0), "id").isEmpty()
+
+
+def test_one_months_ledger_reads_one_month_of_the_typed_table(spark, small_tables, plan_of, output):
+    JOBS["operations_typed_load"](spark, small_tables, output=output)
+    ledger = ledger_from_tables(spark, small_tables, dates=DateRange.of_periods("2025-03"), typed_path=output)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(invoiced_on,2025-03-01\)", plan_of(ledger))
+    assert not ledger.isEmpty()
+    assert_same_rows(ledger, ledger_from_tables(spark, small_tables).where("period = '2025-03'"))
+
+
 def test_a_hot_group_is_numbered_by_many_tasks(skewed):
     assert busiest_share(over_groups(skewed, ["key"], ["id"], number=RowNumber())) < 0.15
 
