@@ -24,3 +24,9 @@ LEGAL_ENTITIES = {
     "ORZIVA": ClientScope(names=("ORZIVA SA",)),
     "QUELVAR": ClientScope(patterns=("QUELVAR",), unit_prefixes=("GENERAL",)),
 }
+# The groups that get a two-monthly review of their own. They may overlap.
+REVIEWED_GROUPS = {"QUELVAR": ClientScope(patterns=("QUELVAR",)), "ALIANZA": CLIENT_GROUP}
+# Clients that are sent a statement although the books do not know them yet.
+NEW_CLIENTS = ("CLIENTE NUEVO SA",)
+# How clients' workbooks head the paid date, padding and dot included.
+PAID_ON_HEADING = " Día de pago."

@@ -8,20 +8,30 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions import customs
 from quayside.functions.dates import parse_date, period_of, span_of
-from quayside.functions.text import blank_to_null
-from quayside.operators.columns import resolve_columns, union_drifting
-from quayside.operators.filters import ClientScope, DateRange, filter_months, filter_present, legal_entity
+from quayside.functions.text import any_of, blank_to_null
+from quayside.operators.columns import require_columns, resolve_columns, union_drifting
+from quayside.operators.filters import (
+    ClientScope,
+    DateRange,
+    filter_client_scope,
+    filter_months,
+    filter_present,
+    legal_entity,
+)
 from quayside.operators.ordering import top_k
 from quayside.plans import clearance
-from quayside.plans.defaults import LEGAL_ENTITIES
+from quayside.plans.defaults import LEGAL_ENTITIES, REVIEWED_GROUPS
 from quayside.plans.goods import classify_family, resolve_description
 from quayside.plans.operation_reports import GOODS_TABLES, TIMES_INPUTS, operation_times
+from quayside.session import concurrently
+from quayside.sources.files import escape_name, require_path
 from quayside.sources.sinks import write_bundle
 from quayside.sources.tables import read_table, read_tables
 from quayside.workspace import new_folder, stage_table
@@ -43,6 +53,7 @@ PARTIES = {"agency": "AGENCIA", "client": "CLIENTE"}
 FACT_SYNONYMS = {
     "paid_on": ["Fecha de Pago"],
     "client": ["Cliente", "RAZON_SOCIAL"],
+    "business_unit": ["Unidad de Negocio"],
     "branch": ["Sucursal"],
     "reference": ["Referencia"],
     "family": ["Familia"],
@@ -55,6 +66,7 @@ FACT_SYNONYMS = {
     "completeness": ["VERIFICADOR"],
 }
 REQUIRED_FACTS = ("paid_on", "client", "branch", "reference", "family")
+KPI_COLUMNS = ("kpi", "span", "period", "member", "value")
 
 
 def reference_count(where: Column | None = None) -> Column:
@@ -135,13 +147,20 @@ def crosstab_delay_reasons(counts: DataFrame) -> DataFrame:
 
 
 def kpi_facts(
-    report: DataFrame, year: int | None = None, months: Sequence[int] = (), by_target: bool = False
+    report: DataFrame,
+    year: int | None = None,
+    months: Sequence[int] = (),
+    by_target: bool = False,
+    scope: ClientScope | None = None,
 ) -> DataFrame:
-    """The chosen months of an operation times report, under the standard column names.
+    """The chosen months and clients of an operation times report, under the standard column names.
 
     Optional columns that the report lacks are empty, except that delays fall to the client.
     """
     found = resolve_columns(report, FACT_SYNONYMS, REQUIRED_FACTS)
+    if scope and scope.unit_prefixes:
+        require_columns(found, ["business_unit"], "the report")
+    found = filter_client_scope(found, scope)
     if ("paid_on", "string") in found.dtypes:
         found = found.withColumn("paid_on", parse_date("paid_on"))
     no_text, no_days = F.lit(None).cast("string"), F.lit(None).cast("int")
@@ -163,43 +182,96 @@ def kpi_facts(
     )
 
 
+def kpi_groupings() -> list[tuple[Column, Column, dict[str, Column]]]:
+    """Each period and member that KPIs are split by, with ``ALL`` where they are not, and those KPIs."""
+    monthly, everything = F.col("period"), F.lit(ALL)
+
+    def by(member: str) -> dict[str, Column]:
+        return {
+            f"{member}_volume": reference_count(),
+            f"crossing_by_{member}": mean_days("entry_to_crossing"),
+            f"billing_by_{member}": mean_days("entry_to_stamp"),
+        }
+
+    return [
+        (monthly, F.col("client"), by("client")),
+        (monthly, F.col("branch"), by("branch")),
+        (everything, F.col("family"), {"family_volume": reference_count()}),
+        (everything, everything, {"amendments": reference_count(customs.is_amendment())}),
+        (monthly, everything, {"row_count": F.count("*")}),
+    ]
+
+
 def kpi_tables(facts: DataFrame) -> dict[str, DataFrame]:
-    """Each KPI as ``(kpi, span, period, member, value)``, with ``ALL`` for what it is not split by."""
-    monthly, whole_span, everyone = F.col("period"), F.lit(ALL), F.lit(ALL)
-    client, branch = F.col("client"), F.col("branch")
-    definitions = {
-        "client_volume": (monthly, client, reference_count()),
-        "branch_volume": (monthly, branch, reference_count()),
-        "family_volume": (whole_span, F.col("family"), reference_count()),
-        "amendments": (whole_span, everyone, reference_count(customs.is_amendment())),
-        "row_count": (monthly, everyone, F.count("*")),
-        "crossing_by_client": (monthly, client, mean_days("entry_to_crossing")),
-        "crossing_by_branch": (monthly, branch, mean_days("entry_to_crossing")),
-        "billing_by_client": (monthly, client, mean_days("entry_to_stamp")),
-        "billing_by_branch": (monthly, branch, mean_days("entry_to_stamp")),
-    }
-    return {
-        kpi: facts.where(member.isNotNull())
-        .groupBy(F.lit(kpi).alias("kpi"), "span", period.alias("period"), member.alias("member"))
-        .agg(value.cast("bigint").alias("value"))
-        for kpi, (period, member, value) in definitions.items()
-    }
+    """Each KPI as ``(kpi, span, period, member, value)``. Facts are aggregated once per grouping."""
+    groupings = kpi_groupings()
+    rows = union_drifting(
+        facts.where(member.isNotNull())
+        .groupBy("span", period.alias("period"), member.alias("member"))
+        .agg(*(value.cast("bigint").alias(kpi) for kpi, value in values.items()))
+        .unpivot(["span", "period", "member"], None, "kpi", "value")
+        for period, member, values in groupings
+    )
+    rows = stage_table(rows.select(*KPI_COLUMNS), "kpi-rows")
+    return {kpi: rows.where(F.col("kpi") == kpi) for *_, values in groupings for kpi in values}
+
+
+def on_time_shares(operations: DataFrame, **statuses: str) -> DataFrame:
+    """Per basis, period and branch type or ``ALL``: the shipments whose operations are all on time.
+
+    ``statuses`` names the status column of each basis.
+    """
+    shipments = (
+        operations.where(F.isnotnull("reference"))
+        .withColumn("branch_type", F.explode(F.array(customs.branch_type(), F.lit(ALL))))
+        .groupBy("period", "branch_type", "reference")
+        .agg(*(F.bool_and(F.col(status) == customs.ON_TIME).alias(basis) for basis, status in statuses.items()))
+    )
+    return (
+        shipments.unpivot(["period", "branch_type"], list(statuses), "basis", "on_time")
+        .groupBy("basis", "period", "branch_type")
+        .agg(F.count("*").alias("reference_count"), F.count_if("on_time").alias("on_time_count"))
+        .withColumn("on_time_pct", F.expr("100 * on_time_count div reference_count").cast("int"))
+    )
 
 
 def write_kpi_pack(facts: DataFrame, output: str) -> DataFrame:
     """Write every KPI table, the port ranking and the delay crosstab; returns the KPI rows."""
     facts = stage_table(facts, "kpi-facts")
+    return _write_pack(facts, kpi_tables(facts), output, port_volumes=volume_by_port(facts))
+
+
+def write_review_pack(facts: DataFrame, output: str) -> DataFrame:
+    """Like ``write_kpi_pack`` for stored facts, with port volumes and punctuality as two more KPIs."""
+    ports, shares = volume_by_port(facts), on_time_shares(facts, completeness="status")
+    span = span_of(F.to_date(F.concat("period", F.lit("-01"))))
+    further = {
+        "port_volume": ports.select("span", F.lit(ALL), "port", "reference_count"),
+        "on_time_pct": shares.select(span, "period", "branch_type", F.col("on_time_pct").cast("bigint")),
+    }
+    named = {kpi: rows.select(F.lit(kpi), "*").toDF(*KPI_COLUMNS) for kpi, rows in further.items()}
+    return _write_pack(facts, kpi_tables(facts) | named, output)
+
+
+def _write_pack(facts: DataFrame, kpis: Mapping[str, DataFrame], output: str, **extras: DataFrame) -> DataFrame:
     if facts.isEmpty():
         log.warning("the chosen months hold no operations, so the tables in %s are empty", output)
-    kpis = kpi_tables(facts)
-    extras = {
-        "port_volumes": volume_by_port(facts),
-        "delay_reason_crosstab": crosstab_delay_reasons(count_delay_reasons(facts)),
-    }
+    extras["delay_reason_crosstab"] = crosstab_delay_reasons(count_delay_reasons(facts))
     stored = write_bundle({**extras, **kpis}, output)
     return union_drifting(stored[kpi] for kpi in kpis)
 
 
+def _read_times(
+    spark: SparkSession, data_dir: str, scopes: Sequence[ClientScope], year: int | None, months: Sequence[int]
+) -> DataFrame:
+    """The operation times of any of the scopes' clients, or of all, from the first chosen month to the last."""
+    operations = read_table(spark, data_dir, "operations", TIMES_INPUTS)
+    if scopes:
+        operations = operations.where(any_of(scope.covers() for scope in scopes))
+    dates = DateRange.of_periods(*(f"{year:04d}-{month:02d}" for month in months or (1, 12))) if year else None
+    return operation_times(operations, *read_tables(spark, data_dir, *GOODS_TABLES), dates=dates)
+
+
 def _port(ports: Mapping[str, str]) -> Column:
     return F.coalesce(*(F.when(F.col("branch") == branch, port) for branch, port in ports.items()))
 
@@ -226,13 +298,41 @@ def kpi_pack(
     year: int | None = None,
     months: Sequence[int] = (),
     by_target: bool = False,
+    scope: ClientScope | None = None,
+    report_path: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Write all tables of the two-monthly meeting: volumes, amendments, lead times and delays."""
-    operations = read_table(spark, data_dir, "operations", TIMES_INPUTS)
-    dates = DateRange.of_periods(*(f"{year:04d}-{month:02d}" for month in months or (1, 12))) if year else None
-    report = operation_times(operations, *read_tables(spark, data_dir, *GOODS_TABLES), dates=dates)
-    return write_kpi_pack(kpi_facts(report, year, months, by_target), output or new_folder(spark, "kpis"))
+    """Write all tables of the two-monthly meeting: volumes, amendments, lead times and delays.
+
+    They are made from the raw tables, or from the operation times stored at ``report_path``. That
+    report may have the headings of an export, and a status column of its own.
+    """
+    if report_path:
+        report = spark.read.parquet(require_path(spark, report_path, "operation times report"))
+    else:
+        report = _read_times(spark, data_dir, [scope] if scope else [], year, months)
+    return write_kpi_pack(kpi_facts(report, year, months, by_target, scope), output or new_folder(spark, "kpis"))
+
+
+def client_group_review(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    groups: Mapping[str, ClientScope] = REVIEWED_GROUPS,
+    year: int | None = None,
+    months: Sequence[int] = (),
+    output: str | None = None,
+) -> DataFrame:
+    """Write each client group's review pack into a folder of its own, with no other client's figures in it."""
+    output = output or new_folder(spark, "group-reviews")
+    report = _read_times(spark, data_dir, list(groups.values()), year, months)
+    facts = stage_table(kpi_facts(report, year, months), "kpi-facts")
+
+    def review(name: str, scope: ClientScope) -> DataFrame:
+        rows = write_review_pack(filter_client_scope(facts, scope), f"{output}/{escape_name(name)}")
+        return rows.select(F.lit(name).alias("client_group"), "*")
+
+    return union_drifting(concurrently(*(partial(review, *group) for group in groups.items())))
 
 
 def port_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,22 +377,8 @@ def delay_reason_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def on_time_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly share of shipments with no delayed operation, by both definitions of delay."""
-    paid = _read_paid(spark, data_dir).where(F.isnotnull("reference"))
-    shipments = (
-        clearance.with_target_status(clearance.with_status(paid))
-        .withColumn("branch_type", F.explode(F.array("branch_type", F.lit(ALL))))
-        .groupBy("period", "branch_type", "reference")
-        .agg(
-            F.bool_and(F.col("status") == customs.ON_TIME).alias("completeness"),
-            F.bool_and(F.col("target_status") == customs.ON_TIME).alias("target"),
-        )
-    )
-    return (
-        shipments.unpivot(["period", "branch_type"], ["completeness", "target"], "basis", "on_time")
-        .groupBy("basis", "period", "branch_type")
-        .agg(F.count("*").alias("reference_count"), F.count_if("on_time").alias("on_time_count"))
-        .withColumn("on_time_pct", F.expr("100 * on_time_count div reference_count").cast("int"))
-    )
+    paid = clearance.with_target_status(clearance.with_status(_read_paid(spark, data_dir)))
+    return on_time_shares(paid, completeness="status", target="target_status")
 
 
 def delayed_by_product(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from quayside.plans.clearance_sql import CLEARANCE_LEAD_TIMES, OPERATION_STATUS
 from quayside.plans.documents_sql import LEGAL_ENTITY
 from quayside.plans.goods_sql import GOODS_CLASSIFICATION, GOODS_DESCRIPTIONS
 from quayside.plans.operation_reports_sql import OPERATION_TIMES_REPORT
-from quayside.plans.terms_sql import OPERATION_FACTS, blank, half_even, span, trimmed
+from quayside.plans.terms_sql import OPERATION_FACTS, blank, folded, half_even, span, trimmed
 
 _PORTS = {
     "AICM": "CIUDAD DE MÉXICO",
@@ -110,6 +110,23 @@ SELECT basis, period, branch_type, count(*) AS reference_count, count(*) FILTER
     CAST(100 * on_time_count // reference_count AS INTEGER) AS on_time_pct
 FROM shipments GROUP BY 1, 2, 3"""
 
+
+def _review(group: str, condition: str) -> str:
+    return f"""(
+WITH operations AS (SELECT * FROM main.operations WHERE {condition})
+SELECT '{group}' AS client_group, * FROM (
+    SELECT * FROM ({KPI_PACK})
+    UNION ALL SELECT 'port_volume', span, 'ALL', port, reference_count FROM ({PORT_VOLUMES})
+    UNION ALL
+    SELECT 'on_time_pct', {span("CAST(period || '-01' AS DATE)")}, period, branch_type, on_time_pct
+    FROM ({ON_TIME_RATE}) WHERE basis = 'completeness'))"""
+
+
+_QUELVAR = f"contains({folded('client')}, 'QUELVAR')"
+_ALIANZA = f"""{folded("client")} IN ('BRUNDEX SA', 'ORZIVA SA')
+    OR {_QUELVAR} AND starts_with({folded("business_unit")}, 'GENERAL')"""
+CLIENT_GROUP_REVIEW = f"{_review('QUELVAR', _QUELVAR)} UNION ALL {_review('ALIANZA', _ALIANZA)}"
+
 _DELAYED = f"SELECT * FROM ({_PAID}) WHERE status = 'DELAYED' AND branch IS NOT NULL AND reference IS NOT NULL"
 
 DELAYED_BY_PRODUCT = f"""

@@ -1,11 +1,13 @@
 """Sending each month's customs layout once, and the calendar that this follows.
 
 A stored log says how far each period has come, so the job is safe to run as often as one likes.
+A bundle is never changed once it is published: a forced run adds a revision that takes its place.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import astuple, dataclass
 from datetime import date, timedelta
@@ -14,22 +16,25 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.errors import FailedPeriodsError
+from quayside.errors import FailedPeriodsError, MissingInputError
 from quayside.functions.customs import total_taxes
 from quayside.functions.dates import period_label, period_of, span_of
 from quayside.functions.keys import folded_key
 from quayside.functions.money import or_zero, sum_money
 from quayside.operators.filters import ClientScope, DateRange
+from quayside.operators.ordering import sort_report
 from quayside.plans.clearance import paid_operations
-from quayside.plans.layout import container_lists, customs_layout, write_layout_bundle
+from quayside.plans.layout import DIRECTIONS, LAYOUT_ORDER, container_lists, customs_layout
+from quayside.sources.files import list_names, make_folder, move_new
+from quayside.sources.sinks import write_bundle, write_table
 from quayside.sources.tables import literal_table, read_table, read_tables
 from quayside.sources.versions import VersionedTable
-from quayside.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 SENT, REQUEST_SENT, PENDING = "sent", "request_sent", "pending"
 PUBLISHED, SKIPPED, FAILED = "published", "skipped", "failed"
+REVISION = "revision="
 LOG_COLUMNS = (
     "period string, status string, outcome string, run_day date, row_count bigint, taxes decimal(28,2), error string"
 )
@@ -95,24 +100,31 @@ def publish_layout(
     """Publish last month's bundle from the operations recorded before ``run_day``, and log the run.
 
     A period already sent is skipped unless ``force`` replaces it. ``on_request`` publishes the
-    month to date in a folder of its own and leaves the period open. ``deliver`` receives the
-    period and its tables; if it fails nothing is published, and the next run tries again. The
-    period is marked only after its bundle is written.
+    month to date in a folder of its own and leaves the period open.
+
+    The whole bundle is first written aside. ``deliver`` then receives the period and those stored
+    tables, one rename publishes them, and last the period is marked. If any of this fails, what was
+    published before stays as it was, and the next run tries again.
     """
-    publish_log = PublishLog(operations.sparkSession, f"{output}/log")
+    spark = operations.sparkSession
+    publish_log = PublishLog(spark, f"{output}/log")
     dates = target_dates(run_day, on_request)
     (period,) = dates.periods
     if not (force or on_request) and period in publish_log.sent_periods():
         entry = LogEntry(period, SENT, SKIPPED, run_day)
     else:
         known = operations.where(F.col("recorded_at") < F.lit(run_day).cast("timestamp_ntz"))
-        folder = f"{output}/requests/{run_day}" if on_request else f"{output}/monthly"
+        folder = f"{output}/requests/{run_day}" if on_request else f"{output}/monthly/{period}"
+        staged = f"{output}/_staging/{uuid.uuid4().hex}"
         try:
-            layout = materialize(customs_layout(known, entries, scope, dates))
+            ordered = sort_report(customs_layout(known, entries, scope, dates), LAYOUT_ORDER, nulls_first=True)
+            layout = write_table(ordered, f"{staged}/layout")
+            tables = {"layout": layout, **write_bundle(container_lists(layout), staged)}
+            totals = layout.agg(F.count("*"), sum_money("taxes")).first()
+            make_folder(spark, folder)
             if deliver:
-                deliver(period, {"layout": layout, **container_lists(layout)})
-            stored = write_layout_bundle(layout, folder, [period])
-            totals = stored.agg(F.count("*"), sum_money("taxes")).first()
+                deliver(period, tables)
+            move_new(spark, staged, f"{folder}/{REVISION}{_last_revision(spark, folder) + 1}")
             entry = LogEntry(period, REQUEST_SENT if on_request else SENT, PUBLISHED, run_day, *totals)
         except Exception as error:
             log.error("publishing %s failed and stays pending: %s", period, error)
@@ -121,6 +133,19 @@ def publish_layout(
     return entry
 
 
+def published_bundle(spark: SparkSession, output: str, period: str) -> dict[str, DataFrame]:
+    """The layout and container lists that are in force for a period."""
+    folder = f"{output}/monthly/{period}"
+    if not (revision := _last_revision(spark, folder)):
+        raise MissingInputError(f"{period} has not been published in {output}")
+    return {name: spark.read.parquet(f"{folder}/{REVISION}{revision}/{name}") for name in ("layout", *DIRECTIONS)}
+
+
+def _last_revision(spark: SparkSession, folder: str) -> int:
+    names = (name for name in list_names(spark, folder) if name.startswith(REVISION))
+    return max((int(name.removeprefix(REVISION)) for name in names), default=0)
+
+
 def month_calendar(df: DataFrame, day: str) -> DataFrame:
     """A row for every month from the earliest ``day`` to the latest, with its ``row_count``."""
     counts = df.groupBy(F.trunc(day, "month").alias("first_day")).agg(F.count("*").alias("row_count"))

@@ -6,6 +6,7 @@ from datetime import date
 from decimal import Decimal
 from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,6 +30,17 @@ def ids(folder: str) -> list[int]:
     return [row["operation_id"] for row in stored_rows(folder)]
 
 
+def published_ids(spark, output: str) -> list[int]:
+    return [row.operation_id for row in publishing.published_bundle(spark, output, "2026-03")["layout"].collect()]
+
+
+def test_operation_times_can_be_written_in_order(spark, tmp_path, output):
+    rows = [operation("2026-03-02", operation_id=number * 37 % 50) for number in range(50)]
+    data = write_tables(tmp_path, operations=rows)
+    operation_reports.operation_times_report(spark, data, ordered=True, output=output)
+    assert ids(f"{output}/period=2026-03") == list(range(50))
+
+
 def test_a_scoped_rerun_of_operation_times_touches_only_its_month(spark, tmp_path, output):
     rows = [
         operation("2026-02-27"),
@@ -104,14 +116,14 @@ def test_a_month_is_published_once_unless_forced_and_retried_after_a_failure(spa
         raise ConnectionError(f"no route for {len(tables)} tables")
 
     assert run(date(2026, 4, 1), deliver=refuse).status == "pending"
-    assert not Path(output, "monthly").exists()
+    assert not list(Path(output, "monthly").rglob("*.parquet"))
     assert run(date(2026, 4, 2)).taxes == Decimal(5)
     run(date(2026, 4, 3))
-    assert ids(f"{output}/monthly/layout/period=2026-03") == [1]
+    assert published_ids(spark, output) == [1]
     run(date(2026, 4, 3), force=True)
-    assert ids(f"{output}/monthly/layout/period=2026-03") == [1, 2]
+    assert published_ids(spark, output) == [1, 2]
     run(date(2026, 4, 4), on_request=True)
-    assert ids(f"{output}/requests/2026-04-04/layout/period=2026-04") == [3]
+    assert ids(f"{output}/requests/2026-04-04/revision=1/layout") == [3]
 
     log = publishing.PublishLog(spark, f"{output}/log")
     assert log.sent_periods() == {"2026-03"}
@@ -127,6 +139,26 @@ def test_a_month_is_published_once_unless_forced_and_retried_after_a_failure(spa
     )
 
 
+def test_a_bundle_that_cannot_be_completed_is_neither_delivered_nor_published(spark, output):
+    def run(day: int, **options) -> str:
+        entry = publishing.publish_layout(operations, notes, output, date(2026, 4, day), deliver=deliver, **options)
+        return entry.outcome
+
+    def deliver(period, tables):
+        delivered.append(tables["layout"].count())
+
+    rows = [operation("2026-03-02"), operation("2026-03-30", recorded_at="2026-04-05")]
+    operations, notes, delivered = frame(spark, "operations", *rows), frame(spark, "entry_references"), []
+    lists_unwritable = patch.object(publishing, "write_bundle", side_effect=OSError("disk full"))
+    with lists_unwritable:
+        assert run(1) == "failed"
+    assert not delivered and not Path(output, "monthly").exists()
+    assert run(2) == "published"
+    with lists_unwritable:
+        assert run(9, force=True) == "failed"
+    assert delivered == [1] and published_ids(spark, output) == [1]
+
+
 def test_a_publishing_job_that_cannot_write_logs_the_month_as_pending_and_fails(spark, tmp_path):
     data = write_tables(tmp_path / "data", operations=[operation("2026-03-02")])
     (tmp_path / "monthly").write_text("a file where the bundle's folder should go")
@@ -167,6 +199,41 @@ def test_the_kpi_bundle_covers_the_chosen_months_and_warns_if_they_are_empty(spa
     assert "hold no operations" in caplog.text
 
 
+def test_a_kpi_pack_is_made_from_an_exported_report_with_its_own_status_for_one_client(spark, tmp_path, output):
+    def delays(report) -> list[tuple]:
+        path = str(tmp_path / str(len(report.columns)))
+        report.write.parquet(path)
+        pack = kpis.kpi_pack(spark, str(tmp_path), report_path=path, scope=ClientScope(["acme"]), output=output)
+        assert_same_rows(pack.where("kpi = 'client_volume'").select("member", "value"), [("ACME", 1)])
+        return [(row["reason"], row["first_client"]) for row in stored_rows(f"{output}/delay_reason_crosstab")]
+
+    exported = literal_table(
+        spark,
+        "`Fecha de Pago` string, Cliente string, Sucursal string, Referencia string, Familia string,"
+        " MotivoRetraso string, ESTATUS string, VERIFICADOR int",
+        [("02/03/2026", client, "VERACRUZ", f"VZ {client}", "X", "CLIMA", "DELAYED", 1) for client in ("ACME", "B")],
+    )
+    assert delays(exported) == [("CLIMA", 1)]
+    assert delays(exported.drop("ESTATUS")) == []
+    with pytest.raises(MissingColumnsError, match="client"):
+        delays(exported.drop("ESTATUS", "Cliente"))
+
+
+def test_each_group_reviews_only_its_own_rows_and_a_rerun_leaves_the_others_alone(spark, tmp_path, output, caplog):
+    done = {"delivery_date": "5/3/2026", "invoice_date": "6/3/2026"}
+    rows = [operation("2026-03-02", **done), operation("2026-03-02", client="ACME SUR", reference="VZ2")]
+    data = write_tables(tmp_path, operations=[*rows, operation("2026-03-02", client="OTRO", reference="VZ3")])
+    groups = {"one": ClientScope(names=["ACME"]), "both": ClientScope(patterns=["ACME"])}
+    review = kpis.client_group_review(spark, data, groups=groups, output=output)
+    shown = review.where("kpi = 'port_volume' AND value > 0 OR kpi = 'on_time_pct' AND member = 'ALL'")
+    assert_same_rows(shown.select("client_group", "value"), [("one", 1), ("one", 100), ("both", 2), ("both", 50)])
+
+    files = sorted(Path(output, "both").rglob("*"))
+    assert kpis.client_group_review(spark, data, groups={"one": groups["one"]}, year=2020, output=output).isEmpty()
+    assert "hold no operations" in caplog.text and sorted(Path(output, "both").rglob("*")) == files
+    assert len(subfolders(f"{output}/one")) == 12 and "delay_reason_crosstab" in subfolders(f"{output}/one")
+
+
 def test_statements_are_split_by_line_in_order_and_without_absent_display_columns(spark, tmp_path, output):
     def invoice(day, balance, goods="gasa", client="ACME"):
         return {"status": "FACTURADA", "client": client, "invoice_date": day, "balance": balance, "goods": goods}
