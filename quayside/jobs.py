@@ -3,8 +3,10 @@
 from quayside.models import arrival, goods_class
 from quayside.plans import (
     activity,
+    balances,
     clearance,
     close,
+    deliveries,
     documents,
     expense_audits,
     goods,
@@ -42,6 +44,7 @@ JOBS = {
         publishing.period_calendar,
         publishing.layout_restatements,
         kpis.kpi_pack,
+        kpis.client_group_review,
         kpis.port_volumes,
         kpis.client_branch_pivot,
         kpis.entity_month_pivot,
@@ -64,6 +67,10 @@ JOBS = {
         receivables.billable_invoices,
         receivables.receivables_aging_buckets,
         receivables.unbilled_deliveries,
+        balances.receivables_month_end_history,
+        balances.client_payment_behaviour,
+        deliveries.client_statement_delivery,
+        deliveries.customs_reports_delivery,
         ledger.agency_fee_lines,
         ledger.expense_ledger,
         ledger.scoped_ledger_extract,
@@ -88,6 +95,7 @@ JOBS = {
         spend.top_vendors_by_client,
         spend.vendor_spelling_groups,
         spend.client_scorecard,
+        tracking_sheets.ingest_workbook_folder,
         tracking_sheets.snapshot_manifest,
         tracking_sheets.tracking_sheet_records,
         tracking_sheets.tracking_sheet_problems,

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.jobs import JOBS
 from quayside.plans import (
     activity_sql,
+    balances_sql,
     clearance_sql,
     close_sql,
+    deliveries_sql,
     documents_sql,
     expense_audits_sql,
     goods_sql,
@@ -77,6 +79,11 @@ STATEMENTS = {
     "billable_invoices": receivables_sql.BILLABLE_INVOICES,
     "receivables_aging_buckets": receivables_sql.RECEIVABLES_AGING_BUCKETS,
     "unbilled_deliveries": receivables_sql.UNBILLED_DELIVERIES,
+    "client_group_review": kpis_sql.CLIENT_GROUP_REVIEW,
+    "receivables_month_end_history": balances_sql.RECEIVABLES_MONTH_END_HISTORY,
+    "client_payment_behaviour": balances_sql.CLIENT_PAYMENT_BEHAVIOUR,
+    "client_statement_delivery": deliveries_sql.CLIENT_STATEMENT_DELIVERY,
+    "customs_reports_delivery": deliveries_sql.CUSTOMS_REPORTS_DELIVERY,
     "agency_fee_lines": ledger_sql.AGENCY_FEE_LINES,
     "expense_ledger": ledger_sql.EXPENSE_LEDGER,
     "scoped_ledger_extract": ledger_sql.SCOPED_LEDGER_EXTRACT,
@@ -162,6 +169,7 @@ def test_only_estimates_models_and_stateful_jobs_lack_a_statement():
         "delay_risk_model",
         "delivery_days_model",
         "copy_database",
+        "ingest_workbook_folder",
         "add_operations",
         "add_tracking_files",
         "publish_monthly_layout",
