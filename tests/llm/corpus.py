@@ -1,12 +1,13 @@
-"""Small corpora, all made up for the tests."""
+"""Small corpora, all made up for the tests, and SQL over the sample ones."""
 
 from __future__ import annotations
 
 import random
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.sources.tables import literal_table
+from quayside.sources.tables import literal_table, table_path
 
 DOCUMENT_SCHEMA = "doc_id long, text string, source string"
 SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu".split()
@@ -66,3 +67,10 @@ def documents(spark: SparkSession, rows: list[tuple], partitions: int = 3) -> Da
 def with_clashes(df: DataFrame, *names: str) -> DataFrame:
     """Extra columns named like an operator's own, and one whose name needs quoting."""
     return df.selectExpr("*", *(f"'extra' AS `{name}`" for name in (*names, "scratch", "odd.name")))
+
+
+def run_sql(data_dir: str, sql: str) -> list[tuple]:
+    with duckdb.connect() as connection:
+        for name in ("documents", "embeddings", "labels", "pages"):
+            connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
+        return connection.execute(sql).fetchall()
