@@ -57,21 +57,21 @@ def duplicate_report(df: DataFrame, key: Sequence[str], order_by: Sequence[str])
 
 
 def propagate_in_group(
-    df: DataFrame, key: Sequence[str], columns: Sequence[str], order_by: Sequence[str], stored: DataFrame | None = None
+    df: DataFrame, key: Sequence[str], columns: Sequence[str], order_by: Sequence[str], source: DataFrame | None = None
 ) -> DataFrame:
     """Overwrite each column with its last non-null value among the rows of the same key.
 
-    Rows with a null in their key keep their own values. ``df`` is read more than once; see ``lookup``
-    for ``stored``.
+    Rows with a null in their key keep their own values. ``df`` is read more than once, unless the
+    values are to come from the rows of another ``source``.
     """
     position = sort_key(order_by)
     last_values = (
-        filter_present(df, *key)
+        filter_present(df if source is None else source, *key)
         .groupBy(*key)
         .agg(*(F.max_by(name, F.when(F.isnotnull(name), position)).alias(f"_last_{name}") for name in columns))
     )
     return (
-        lookup(df, last_values, key, salt="rows", stored=stored)
+        lookup(df, last_values, key, salt="rows")
         .withColumns({name: F.coalesce(f"_last_{name}", name) for name in columns})
         .select(*df.columns)
     )

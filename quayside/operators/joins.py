@@ -27,7 +27,7 @@ def lookup(
     on: Mapping[str, ColumnOrName] | Sequence[str],
     how: str = "left",
     salt: Literal["rows", "table"] | None = None,
-    stored: DataFrame | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add the other columns of ``table`` to ``rows``. Null keys match nothing.
 
@@ -35,8 +35,8 @@ def lookup(
 
     ``salt`` names the side that may have hot keys. Their rows are dealt to several tasks, and the
     other side's rows with those keys are copied to each. Finding them takes one more pass over that
-    side's keys, so it suits stored tables; for other rows, pass the ``stored`` table that they come
-    from, if it has their keys. The table can be salted in left and inner joins only.
+    side's keys, so it suits stored tables, unless they are already known as ``hot``. The
+    table can be salted in left and inner joins only.
 
     Other hot keys are left to adaptive execution, which splits them if both sides come straight
     from a shuffle and nothing later relies on the join's partitioning. A table just aggregated by
@@ -48,12 +48,14 @@ def lookup(
     values = on if isinstance(on, Mapping) else {name: name for name in on}
     types = {field.name: field.dataType for field in table.schema}
     wanted, offered = ([f"_{side}_{name}" for name in on] for side in ("wanted", "offered"))
-    keys = {key: as_column(values[name]).cast(types[name]) for key, name in zip(wanted, on)}
-    left, right = rows.withColumns(keys), table.withColumnsRenamed(dict(zip(on, offered)))
+    left = rows.withColumns({key: as_column(values[name]).cast(types[name]) for key, name in zip(wanted, on)})
+    right = table.withColumnsRenamed(dict(zip(on, offered)))
 
-    if salt == "rows" and (hot := find_hot_keys(left if stored is None else stored.withColumns(keys), wanted)):
+    if salt and hot is None:
+        hot = find_hot_keys(left, wanted) if salt == "rows" else find_hot_keys(filter_present(right, *offered), offered)
+    if salt == "rows" and hot:
         joined = _join(*_deal(left, wanted, hot), *_copy(right, offered, hot), how)
-    elif salt == "table" and (hot := find_hot_keys(filter_present(right, *offered), offered)):
+    elif salt == "table" and hot:
         joined = _join(*_copy(left, wanted, hot), *_deal(right, offered, hot), how)
         # A hot key has matches, so a copy that found none under its own salt stands for no row.
         joined = joined.where(F.isnotnull(offered[0]) | ~hot.include(wanted))

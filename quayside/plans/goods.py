@@ -11,6 +11,8 @@ from quayside.functions.text import ColumnOrName, contains_any, empty_to_null
 from quayside.operators.joins import lookup
 from quayside.operators.prefilter import keep_possible_matches
 from quayside.operators.rules import with_labels
+from quayside.operators.skew import find_hot_keys
+from quayside.session import concurrently
 from quayside.sources.tables import read_table, read_tables
 from quayside.workspace import stage_table
 
@@ -49,9 +51,10 @@ def resolve_description(operations: DataFrame, entries: DataFrame, selective: bo
     )
     if selective:
         entries = keep_possible_matches(entries, reference_key("reference"), askers, "shipment")
-    fine, coarse = best_descriptions(entries)
-    with_fine = lookup(askers, fine, ["shipment", "serial"], salt="rows")
-    notes = lookup(with_fine, coarse, ["shipment"], salt="rows", stored=askers).drop("shipment", "serial")
+    (fine, coarse), hot = concurrently(lambda: best_descriptions(entries), lambda: find_hot_keys(askers, ["shipment"]))
+    # Only a hot shipment can have a hot declaration.
+    with_fine = lookup(askers, fine, ["shipment", "serial"], salt="rows" if hot else None)
+    notes = lookup(with_fine, coarse, ["shipment"], salt="rows", hot=hot).drop("shipment", "serial").hint("merge")
     sources = {"fine": F.col("fine"), "own": own, "coarse": F.col("coarse")}
     source_names = (F.when(text.isNotNull(), name) for name, text in sources.items())
     chosen = {"goods": F.coalesce(*sources.values(), "goods"), "goods_source": F.coalesce(*source_names, F.lit("none"))}

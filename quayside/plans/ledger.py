@@ -17,6 +17,7 @@ from quayside.operators.filters import ClientScope, DateRange, drop_matching, fi
 from quayside.operators.joins import lookup
 from quayside.operators.ordering import RowNumber, over_groups, sort_report
 from quayside.operators.prefilter import keep_possible_matches
+from quayside.operators.skew import find_hot_keys
 from quayside.plans.clearance import billed_operations, read_typed_operations
 from quayside.plans.defaults import CLIENT_GROUP, CLIENT_GROUP_PERIODS
 from quayside.session import concurrently
@@ -81,8 +82,11 @@ def fee_lines(billed: DataFrame, invoices: DataFrame, stamps: DataFrame) -> Data
     """Add the agency's own bill to billed operations, once per header and tax stamp of the invoice."""
     number = F.concat_ws("", folded("prefix"), F.col("folio").cast("string"))
     headers = invoices.select("invoice_id", number.alias("invoice"))
-    invoiced = lookup(billed, headers, {"invoice": invoice_key()}, salt="table")
-    return lookup(invoiced, stamps.select("invoice_id", "uuid"), ["invoice_id"], salt="table").withColumns(
+    invoiced, hot = concurrently(
+        lambda: lookup(billed, headers, {"invoice": invoice_key()}, salt="table"),
+        lambda: find_hot_keys(stamps.where(F.isnotnull("invoice_id")), ["invoice_id"]),
+    )
+    return lookup(invoiced, stamps.select("invoice_id", "uuid"), ["invoice_id"], salt="table", hot=hot).withColumns(
         {
             "kind": F.lit(FEE),
             "billed_on": F.col("invoiced_on"),

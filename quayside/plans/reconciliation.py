@@ -17,6 +17,7 @@ from quayside.functions.text import NO_DATA, any_of, blank_to_null, is_missing,
 from quayside.operators.columns import union_drifting
 from quayside.operators.dedup import keep_first, keep_latest, propagate_in_group
 from quayside.operators.joins import lookup
+from quayside.operators.skew import find_hot_keys
 from quayside.operators.substrings import substring_join
 from quayside.plans import documents
 from quayside.plans.ledger import LEDGER_ORDER, ledger_from_tables
@@ -49,29 +50,36 @@ def overlay_by_amount(ledger: DataFrame, portal: DataFrame, unique: bool = False
     return paired.withColumns({name: F.coalesce(f"bill.{name}", name) for name in overlaid}).drop("bill")
 
 
-def fill_from_documents(ledger: DataFrame, declarations: DataFrame) -> DataFrame:
-    """Fill absent payment dates and goods from the shipment's first declaration by file name."""
+def first_declarations(declarations: DataFrame) -> DataFrame:
+    """The payment date and goods that are ``printed`` on each shipment's first declaration by file name, stored."""
     printed = F.struct(parse_date("pay_date").alias("paid_on"), F.nullif("description", F.lit(NO_DATA)).alias("goods"))
     keyed = declarations.select(stripped_key("reference").alias("shipment"), "file_name", printed.alias("printed"))
-    first = stage_table(keep_first(keyed, ["shipment"], ["file_name"]).drop("file_name"), "first-declarations")
+    return stage_table(keep_first(keyed, ["shipment"], ["file_name"]).drop("file_name"), "first-declarations")
+
+
+def fill_from_documents(ledger: DataFrame, first: DataFrame) -> DataFrame:
+    """Fill absent payment dates and goods from the ``first_declarations``."""
     filled = lookup(ledger, first, {"shipment": stripped_key("reference")}, salt="rows")
     return filled.withColumns({name: F.coalesce(name, f"printed.{name}") for name in DECLARATION_FACTS}).drop("printed")
 
 
 def unify(ledger: DataFrame, portal: DataFrame, declarations: DataFrame) -> DataFrame:
     """Overlay the portal, fill from declarations, then make each declaration's lines agree."""
-    return _complete(_stage_overlaid(ledger, portal), declarations)
-
+    return _overlaid_and_unified(ledger, portal, declarations)[1]
 
-def _stage_overlaid(ledger: DataFrame, portal: DataFrame) -> DataFrame:
-    """The only stored copy of the whole ledger. Its keys are final, so later steps search it for hot ones."""
-    return stage_table(overlay_by_amount(ledger, portal), "ledger")
 
+def _overlaid_and_unified(ledger: DataFrame, portal: DataFrame, declarations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first is the only stored copy of the whole ledger. Its keys are final, so it is searched for hot ones.
 
-def _complete(overlaid: DataFrame, declarations: DataFrame) -> DataFrame:
-    keyed, key = overlaid.withColumn("declaration", F.trim(blank_to_null("declaration_no"))), ["period", "declaration"]
-    filled = fill_from_documents(keyed, declarations)
-    return propagate_in_group(filled, key, DECLARATION_FACTS, UNIFIED_ORDER, stored=keyed).drop("declaration")
+    From there a whole line is shuffled once: it takes either its declaration's values or its shipment's.
+    """
+    overlaid, first = concurrently(
+        lambda: stage_table(overlay_by_amount(ledger, portal), "ledger"), partial(first_declarations, declarations)
+    )
+    keyed = overlaid.withColumn("declaration", F.trim(blank_to_null("declaration_no")))
+    filled, key, declared = fill_from_documents(keyed, first), ["period", "declaration"], F.isnotnull("declaration")
+    agreed = propagate_in_group(keyed.where(declared), key, DECLARATION_FACTS, UNIFIED_ORDER, source=filled)
+    return overlaid, agreed.unionByName(filled.where(~declared)).drop("declaration")
 
 
 def is_documented() -> Column:
@@ -107,9 +115,12 @@ def repair_from_archives(unified: DataFrame, bills: DataFrame, stored: DataFrame
         F.trim(sentinel_to_null("invoice_no")).alias("invoice_no"),
     )
     seekers = lines.where("flagged").select(clues.alias("clues")).distinct()
-    mentions = _first_mentions(stage_table(seekers, "clues"), bills)
+    mentions, hot = concurrently(
+        lambda: _first_mentions(stage_table(seekers, "clues"), bills),
+        lambda: find_hot_keys(stored.select(clues.alias("clues")), ["clues"]),
+    )
     found = mentions.select("clues", F.struct("archive_name", "member_name", "bill").alias("found"))
-    looked_up = lookup(lines, found, {"clues": clues}, salt="rows", stored=stored)
+    looked_up = lookup(lines, found, {"clues": clues}, salt="rows", hot=hot)
     matched = looked_up.withColumn("found", F.when(F.col("flagged"), F.col("found"))).select("*", "found.*")
 
     gaps = ledger_gaps()
@@ -131,7 +142,7 @@ def _first_mentions(searches: DataFrame, bills: DataFrame) -> DataFrame:
     """For each distinct ``clues``, the first bill whose name contains one of them."""
     listed = searches.select("clues", "clues.*").unpivot("clues", None, "kind", "clue")
     wanted = listed.where(F.isnotnull("clue")).withColumn("exact_case", F.col("kind") == "invoice_no")
-    needles = wanted.select("clue", "exact_case", F.upper("clue").alias("needle")).distinct()
+    needles = stage_table(wanted.select("clue", "exact_case", F.upper("clue").alias("needle")).distinct(), "needles")
     member = ["archive_name", "member_no"]
     first_per_clue = (
         substring_join(bills.select(*member, "member_name"), F.upper("member_name"), needles, "needle")
@@ -153,9 +164,9 @@ def write_repaired(repaired_lines: DataFrame, path: str, periods: Sequence[str]
     return stored
 
 
-def _overlaid_and_unified(spark: SparkSession, data_dir: str, ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
-    overlaid = _stage_overlaid(ledger, documents.clean_portal(scan_optional(spark, data_dir, "portal_invoices")))
-    return overlaid, _complete(overlaid, documents.read_declarations(spark, data_dir))
+def _downloads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    portal = documents.clean_portal(scan_optional(spark, data_dir, "portal_invoices"))
+    return portal, documents.read_declarations(spark, data_dir)
 
 
 def unified_ledger(
@@ -184,7 +195,8 @@ def repaired_ledger(
     def read_ledger() -> tuple[DataFrame | None, DataFrame]:
         if unified_path:
             return None, read_report(spark, unified_path, "unified ledger")
-        return _overlaid_and_unified(spark, data_dir, ledger_from_tables(spark, data_dir))
+        ledger, downloads = concurrently(*(partial(read, spark, data_dir) for read in (ledger_from_tables, _downloads)))
+        return _overlaid_and_unified(ledger, *downloads)
 
     read_bills = partial(documents.archive_invoice_fields, spark, data_dir, output=output)
     (stored, unified), bills = concurrently(read_ledger, read_bills)
@@ -198,7 +210,7 @@ def ledger_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: stage_table(ledger_from_tables(spark, data_dir).select(*RECONCILED_COLUMNS), "base-ledger"),
         partial(documents.archive_invoice_fields, spark, data_dir),
     )
-    overlaid, unified = _overlaid_and_unified(spark, data_dir, base)
+    overlaid, unified = _overlaid_and_unified(base, *_downloads(spark, data_dir))
     stages = {"base": base, "unified": unified, "repaired": repair_from_archives(unified, bills, overlaid)}
     lines = union_drifting(ledger.withColumn("stage", F.lit(stage)) for stage, ledger in stages.items())
     gaps = ledger_gaps()

@@ -15,6 +15,7 @@ from quayside.functions.money import or_zero, sum_money
 from quayside.operators.columns import union_drifting
 from quayside.operators.filters import filter_present
 from quayside.operators.joins import lookup
+from quayside.operators.skew import HotKeys, find_hot_keys
 from quayside.plans.documents import clean_portal
 from quayside.plans.spend import invoice_clients
 from quayside.session import concurrently
@@ -43,7 +44,8 @@ def start_expense_totals(
 
     def add(batch: DataFrame, batch_id: int) -> None:
         arrived = stage_table(batch.withColumn("invoice", folded_key("invoice_key")), "batch")
-        marked = stage_table(_charge(_mark_repeats(arrived), clients(arrived), arrived), "charged-payments")
+        hot = find_hot_keys(arrived, ["invoice"])
+        marked = stage_table(_charge(_mark_repeats(arrived), clients(arrived), hot), "charged-payments")
         is_repeat = F.col("is_repeat")
         increments = marked.groupBy("client", "period").agg(
             F.count_if(~is_repeat).alias("payment_count"),
@@ -139,9 +141,9 @@ def _mark_repeats(batch: DataFrame) -> DataFrame:
     return lookup(payments, firsts, ["uuid"], salt="rows").withColumn("is_repeat", is_repeat)
 
 
-def _charge(payments: DataFrame, clients: DataFrame, stored: DataFrame) -> DataFrame:
+def _charge(payments: DataFrame, clients: DataFrame, hot: HotKeys) -> DataFrame:
     """Add each payment's ``client``, and the ``period`` of its bill or else of its booking."""
-    charged = lookup(payments, clients, ["invoice"], salt="rows", stored=stored).drop("invoice")
+    charged = lookup(payments, clients, ["invoice"], salt="rows", hot=hot).drop("invoice")
     period = period_of(F.coalesce(parse_date("expense_date"), F.to_date("recorded_at")))
     return charged.fillna(UNASSIGNED, ["client"]).withColumn("period", period)
 
