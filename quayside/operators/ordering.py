@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quayside.functions.money import or_zero
 from quayside.functions.text import ColumnOrName, as_column
 from quayside.operators.skew import find_hot_keys
+from quayside.session import shuffle_partitions
 from quayside.workspace import materialize
 
 # Slices are dealt to tasks by hash, which comes out more even if each task gets several.
@@ -129,11 +130,17 @@ def over_groups(df: DataFrame, by: Sequence[str], order_by: Sequence[ColumnOrNam
         return rows.withColumns(in_one_task)
 
     is_hot, slice_count = hot.include(by), sum(hot.tasks.values()) * SLICES_PER_TASK
-    ranged = rows.where(is_hot).repartitionByRange(slice_count, *by, *order)
-    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+    sliced = _slice(rows.where(is_hot), slice_count, *by, *order)
     return rows.where(~is_hot).withColumns(in_one_task).unionByName(_over_slices(sliced, by, order_by, measures))
 
 
+def over_table(df: DataFrame, order_by: Sequence[ColumnOrName], **measures: Measure) -> DataFrame:
+    """Like ``over_groups`` with all rows in one group, which is always sliced for all tasks."""
+    slice_count = shuffle_partitions(df.sparkSession)
+    sliced = _slice(materialize(df), slice_count, *map(F.asc_nulls_last, order_by))
+    return _over_slices(sliced, [], order_by, measures)
+
+
 def top_k(df: DataFrame, by: Sequence[str], measure: str, tie_break: str, k: int) -> DataFrame:
     """The ``k`` rows of each group with the greatest ``measure``, numbered in ``rank_no``.
 
@@ -152,6 +159,10 @@ def _whole(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
+def _slice(df: DataFrame, count: int, *order: ColumnOrName) -> DataFrame:
+    return materialize(df.repartitionByRange(count, *order).withColumn("_slice", F.spark_partition_id()))
+
+
 def _over_slices(
     sliced: DataFrame, by: Sequence[str], order_by: Sequence[ColumnOrName], measures: Mapping[str, Measure]
 ) -> DataFrame:

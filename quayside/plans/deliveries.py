@@ -29,8 +29,8 @@ from quayside.workspace import new_folder, stage_table
 
 STATEMENT_LAYOUT = receivables.STATEMENT_COLUMNS[receivables.STATEMENT_COLUMNS.index("invoice_no") :]
 STATEMENT_TOTALS = ("total_balance", "overdue_balance", "current_balance", "overdue_pct", "current_pct")
-# The sheet that a client without invoices receives: its name, and what it says of the client and the invoices.
-NOTICE_SHEET, NO_CLIENT, NO_INVOICES = "MENSAJE", "N/A", "SIN INFORMACIÓN"
+# The name and text of the sheet that a client without invoices receives.
+NOTICE_SHEET, NO_INVOICES = "MENSAJE", "SIN INFORMACIÓN"
 LAYOUT, TIMES, ALL_PERIODS = "layout", "times", "ALL"
 
 
@@ -55,7 +55,7 @@ def statement_lines(rows: DataFrame, clients: DataFrame, as_of: date, headings:
     totals = stage_table(receivables.portfolio_totals(rows).withColumn("as_of", F.lit(as_of)), "statement-totals")
     header = as_cells(totals, ["client", "as_of", "credit_days", *STATEMENT_TOTALS])
     opening = F.array(header, F.lit(list(headings.values())))
-    notice = F.lit([[NO_CLIENT, f"{as_of:%d/%m/%Y}", "0"], [NOTICE_SHEET], [NO_INVOICES]])
+    notice = F.lit([[receivables.NO_CLIENT, f"{as_of:%d/%m/%Y}", "0"], [NOTICE_SHEET], [NO_INVOICES]])
     unbilled = clients.join(totals, "client", "anti").withColumn("sheet", F.lit(NOTICE_SHEET))
     place = sort_key(receivables.STATEMENT_ORDER).alias("place")
     invoices = rows.select("client", sheet, place, as_cells(rows, headings))

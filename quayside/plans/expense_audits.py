@@ -179,4 +179,4 @@ def expense_outliers(spark: SparkSession, data_dir: str, *, min_group_size: int
         .where(F.col("group_size") >= min_group_size)
         .withColumn("upper_limit", (q3 + (q3 - q1) * spread).cast(MONEY_TOTAL))
     )
-    return lookup(bills, limits, ["concept"], "inner").where(F.col("subtotal") > F.col("upper_limit"))
+    return lookup(bills, limits, ["concept"], "inner", salt="rows").where(F.col("subtotal") > F.col("upper_limit"))

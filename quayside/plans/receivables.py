@@ -23,11 +23,13 @@ from quayside.plans.clearance import with_dates
 from quayside.plans.defaults import CUT_OFF
 from quayside.session import concurrently
 from quayside.sources.sinks import write_split, write_table
-from quayside.sources.tables import read_table, read_tables
+from quayside.sources.tables import literal_table, read_table, read_tables
 from quayside.workspace import new_folder
 
 ISSUED, DRAFT = "FACTURADA", "PROFORMA"
 BUSINESS_LINE_RULES, NO_BUSINESS_LINE = "business_line", "Sin Ubicación"
+# Stands for the client in the heading of a statement without invoices.
+NO_CLIENT = "N/A"
 
 STATEMENT_INPUTS = ("receivable_id", "status", "client", "invoice_date", "credit_days", "balance", *RULE_FIELDS)
 STATEMENT_ORDER = ("invoiced_on", "receivable_id")
@@ -138,16 +140,26 @@ def read_statement_invoices(spark: SparkSession, data_dir: str, clients: Sequenc
     return classify_business_line(aged, read_table(spark, data_dir, "label_rules"))
 
 
+def _write_summary(totals: DataFrame, path: str) -> None:
+    if write_table(totals, path).isEmpty():
+        zeros = {name: F.lit(0).cast(kind) for name, kind in totals.dtypes if kind != "string"}
+        heading = literal_table(totals.sparkSession, "client string, business_line string", [(NO_CLIENT, None)])
+        write_table(heading.withColumns(zeros), path)
+
+
 def account_statement(
     spark: SparkSession, data_dir: str, *, clients: Sequence[str] = (), as_of: date = CUT_OFF, output: str | None = None
 ) -> DataFrame:
-    """Write the statements of some or all clients, one folder per business line, with their totals."""
+    """Write the statements of some or all clients, one folder per business line, with their totals.
+
+    Without any invoice, the totals are one heading for client ``N/A``, with no credit days.
+    """
     output = output or new_folder(spark, "statements")
     rows = statement_rows(read_statement_invoices(spark, data_dir, clients, as_of))
     shown = project_layout(rows, STATEMENT_COLUMNS, strict=False)
     stored, _ = concurrently(
         partial(write_split, shown, f"{output}/invoices", "business_line", ["client", *STATEMENT_ORDER]),
-        partial(write_table, portfolio_totals(rows), f"{output}/summary"),
+        partial(_write_summary, portfolio_totals(rows), f"{output}/summary"),
     )
     return stored
 

@@ -259,6 +259,12 @@ def test_statements_are_split_by_line_in_order_and_without_absent_display_column
     assert_same_rows(summary.select("total_balance", "overdue_pct"), [(7, 143)])
 
 
+def test_an_empty_statement_has_a_heading_but_no_rows(spark, tmp_path, output):
+    assert receivables.account_statement(spark, write_tables(tmp_path), output=output).isEmpty()
+    (heading,) = stored_rows(f"{output}/summary")
+    assert (heading["client"], heading["credit_days"], heading["total_balance"]) == ("N/A", 0, 0)
+
+
 def test_worklists_are_written_per_entity_with_unrouted_shipments_apart(spark, tmp_path, output):
     rows = [
         {"invoice_date": "5/3/2026", "reference": name, "client": client}
