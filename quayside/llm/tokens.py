@@ -7,16 +7,16 @@ form a training loader reads, and Spark moves it without handling each element.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
-from functools import lru_cache
+from collections.abc import Callable, Sequence
+from functools import cached_property, lru_cache
 from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
+from pyspark.sql import DataFrame, SparkSession
+from tokenizers import AddedToken, Tokenizer
 
 from quayside.errors import MissingInputError
 from quayside.llm.arrays import bounds_of, pack, unpack
@@ -25,9 +25,12 @@ from quayside.llm.workers import with_computed
 
 TOKEN_ID = np.dtype("<u4")
 CACHED_PIECES = 1 << 20
-PIECES_PER_CALL = 4096
-# Made-up text with every kind of gap, to see whether a tokenizer looks across white space.
-GAP_PROBE = "One two  three\nfour \n five,\tsix's 'll 78 9  é é ́x\r\n\r\n. "
+PIECES_PER_CALL = 128
+SEPARATOR = "\x01"
+# Made-up text with every kind of gap, to see whether a tokenizer looks across the places where texts are cut.
+GAP_PROBE = "One two  three\nfour \n five,\tsix's 'll 78 9 \xa0é é ́x.\nAnd,so...\r\n\r\n. "
+
+Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -42,20 +45,30 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int | None = None, te
     """Add ``token_ids`` and ``n_tokens`` by a ``tokenizers`` file, with ``end_id`` after each text.
 
     No special tokens are added, and their spellings in a text are ordinary text. A null text is
-    empty. Every row is kept, and columns with the new names are replaced. Only the submitting
-    machine needs the file.
+    empty. Every row is kept, and columns with the new names are replaced.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    encoder = shared_encoder(docs.sparkSession, tokenizer_path, end_id)
 
     def encode(texts: pa.Array) -> dict:
-        ids, bounds = _load(definition.value).encode(texts)
-        if end_id is not None:
-            ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+        ids, bounds = encoder(texts)
         return {"token_ids": pack(ids, bounds), "n_tokens": np.diff(bounds)}
 
     return with_computed(docs, text_of(text_col), encode, "token_ids binary, n_tokens long")
 
 
+def shared_encoder(spark: SparkSession, tokenizer_path: str, end_id: int | None = None) -> Encoder:
+    """A function for tasks that gives the ``(ids, bounds)`` of texts. Only the submitting machine needs the file."""
+    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+
+    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, bounds = _load(definition.value).encode(texts)
+        if end_id is None:
+            return ids, bounds
+        return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+
+    return encode
+
+
 class PieceCache:
     """The ids of pieces of text, so that a worker encodes a word once rather than at every use.
 
@@ -103,27 +116,49 @@ class WordwiseTokenizer:
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._cache = PieceCache(self._encode_pieces)
-        self._by_words = True
-        whole = self._tokenizer.encode(GAP_PROBE, add_special_tokens=False).ids
-        self._by_words = self.encode(pa.array([GAP_PROBE]))[0].tolist() == whole
+        self._definition, self._joining = definition, _plain_tokenizer(definition)
+        whole = self._joining.encode(GAP_PROBE, add_special_tokens=False).ids
+        self._joining.add_tokens([AddedToken(SEPARATOR, normalized=True)])
+        self._by_words, self._cache = True, PieceCache(self._encode_pieces)
+        if self.encode(pa.array([GAP_PROBE]))[0].tolist() != whole:
+            self._by_words, self._cache = False, PieceCache(self._encode_pieces)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """``(ids, bounds)`` of the texts."""
         data, bounds = unpack(texts, np.uint8)
         is_cut = _word_gaps(data) if self._by_words else np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
         return self._cache.encode(data, np.flatnonzero(is_cut), bounds)
 
     def _encode_pieces(self, pieces: pa.BinaryArray) -> pa.BinaryArray:
-        parts = []
-        for some in batched(pieces.cast(pa.string()).to_numpy(zero_copy_only=False), PIECES_PER_CALL):
-            ids = [piece.ids for piece in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            parts.append(pack(np.fromiter(chain.from_iterable(ids), TOKEN_ID), bounds_of(list(map(len, ids)))))
-        return pa.concat_arrays(parts)
+        calls = batched(pieces.cast(pa.string()).to_numpy(zero_copy_only=False), PIECES_PER_CALL)
+        ids, lengths = zip(*map(self._encode_joined if self._by_words else self._encode_each, calls))
+        return pack(np.concatenate(ids), bounds_of(np.concatenate(lengths)))
+
+    def _encode_joined(self, pieces: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Much of the library's cost is per text, so words go as one text with a token between them."""
+        (encoded,) = self._joining.encode_batch_fast([SEPARATOR.join(pieces)], add_special_tokens=False)
+        ids = np.array(encoded.ids, TOKEN_ID)
+        gaps = np.flatnonzero(ids == self._joining.token_to_id(SEPARATOR))
+        if len(gaps) != len(pieces) - 1:
+            return self._encode_each(pieces)
+        return np.delete(ids, gaps), np.diff(gaps, prepend=-1, append=len(ids)) - 1
+
+    def _encode_each(self, pieces: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [piece.ids for piece in self._unchanged.encode_batch_fast(pieces, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), TOKEN_ID), np.array(list(map(len, ids)))
+
+    @cached_property
+    def _unchanged(self) -> Tokenizer:
+        return _plain_tokenizer(self._definition)
+
+
+def _plain_tokenizer(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
 
 
 @lru_cache(maxsize=1)
@@ -132,9 +167,15 @@ def _load(definition: str) -> WordwiseTokenizer:
 
 
 def _word_gaps(data: np.ndarray) -> np.ndarray:
-    """Where a cut changes no token: before white space that ends a word, and before the space that leads one."""
-    visible, space = (data > 0x20) & (data < 0x7F), data == 0x20
+    """Where a cut changes no token, judging by ASCII bytes alone.
+
+    That is after a word, before the space or after the single line break that leads one, and
+    between a letter and a full stop or comma.
+    """
+    visible, space, line_break = (data > ord(" ")) & (data < 0x7F), data == ord(" "), data == ord("\n")
+    letter, stop = (data >= ord("a")) & (data <= ord("z")), (data == ord(".")) | (data == ord(","))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = visible[:-1] & (space[1:] | (data[1:] == 0x0A))
+    is_cut[1:-1] = visible[:-1] & (space[1:] | line_break[1:]) | letter[:-1] & stop[1:]
     is_cut[:-2] |= space[:-1] & visible[1:]
+    is_cut[2:-1] |= visible[:-2] & line_break[1:-1] & visible[2:]
     return is_cut

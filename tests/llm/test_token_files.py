@@ -43,7 +43,7 @@ def library_ids(name: str, text: str | None, *more: int) -> bytes:
 
 @pytest.mark.parametrize("kind", [(BYTES,), (WORDS,), (BYTES, True)])
 @trials(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.text("   \n\r\t  \x1c\x85'slaZΣé́1.東", max_size=20), max_size=5))
+@given(st.lists(st.text("   \n\r\t  \x01\x1c\x85,'slaZΣé́1.東", max_size=20), max_size=5))
 def test_encoding_word_by_word_equals_encoding_whole_texts(kind, texts):
     library, wordwise = both_tokenizers(*kind)
     ids, bounds = wordwise.encode(pa.array(texts, pa.string()))
