@@ -11,6 +11,7 @@ from quayside.operators.columns import union_drifting
 from quayside.operators.joins import lookup
 from quayside.operators.ordering import Previous, over_groups
 from quayside.operators.quantiles import exact_median
+from quayside.operators.skew import find_hot_keys
 from quayside.plans.receivables import aged_invoices, open_counts
 from quayside.sources.tables import read_tables
 from quayside.workspace import materialize
@@ -31,7 +32,7 @@ def month_end_balances(changes: DataFrame, receivables: DataFrame) -> DataFrame:
     movement, month = or_zero("balance") - or_zero("before"), _month("changed_at")
     overdue_from = F.when(F.isnotnull("due_on"), F.greatest(month, _month("due_on")))
     moved = materialize(
-        lookup(ordered, terms, ["receivable_id"], "inner", salt="rows", stored=changes)
+        lookup(ordered, terms, ["receivable_id"], "inner", salt="rows", hot=find_hot_keys(changes, ["receivable_id"]))
         .groupBy("client", month.alias("month"), overdue_from.alias("overdue_from"))
         .agg(
             sum_money(movement, movement > 0).alias("increases"),
