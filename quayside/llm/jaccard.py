@@ -5,13 +5,15 @@ o = ceil(threshold * n) with any partner, so its first n - o + m hold at least m
 document picks its own m: a longer prefix meets more documents, but asks m matches of a candidate
 before it is verified. Two documents can only link if their prefixes share the smaller of their m.
 
-Documents meet in the *circle* of the first document that has one of their prefix tokens. A large
-circle is cut into tiles of bounded size, each solved with matrix products. A tile gives a spanning
-forest and link counts rather than pairs, and exact copies enter as one document.
+The documents with a token in their prefix meet in the *circle* of the most typical of them, so a
+family of near copies mostly shares one circle. A large circle is cut into tiles of bounded size,
+each solved with matrix products. A tile gives a spanning forest and link counts rather than pairs,
+and exact copies enter as one document.
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 import numpy as np
@@ -25,12 +27,13 @@ from quayside.llm.shingle_sets import shingle_sets
 from quayside.operators.columns import with_costly_column
 from quayside.operators.components import connected_components
 from quayside.operators.joins import lookup
+from quayside.session import shuffle_partitions
 from quayside.workspace import stage_table
 
 SHINGLE_WORDS, THRESHOLD = 5, 0.75
-# One side of a tile has about this many documents, or fewer if they have this many tokens together.
-TILE_DOCUMENTS, TILE_TOKENS = 512, 500_000
-COLUMNS_PER_PRODUCT = 2048
+# A side of a tile has at most about so many documents and tokens. To use idle cores, it shrinks to the minimum.
+MAX_TILE_DOCUMENTS, MAX_TILE_TOKENS, MIN_TILE_DOCUMENTS = 2048, 500_000, 128
+ROWS_PER_PRODUCT, COLUMNS_PER_PRODUCT = 512, 1024
 # Up to this many rows to drop are broadcast, at 16 bytes of key each. More are joined by a shuffle.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -148,9 +151,12 @@ def _with_prefixes(documents: DataFrame, shares: DataFrame, ratio: Fraction) ->
         F.sort_array(F.collect_list(F.struct("frequency", "token", "weight"))).alias("ordered"),
         F.min(F.when(F.isnotnull("option.cost"), F.col("option"))).alias("option"),
         F.sum("weight").alias("shared"),
+        F.sum(others * F.col("weight")).alias("company"),
     )
     # Equal sets get the same node. A set with a shingle of its own equals no other.
     own = F.when(F.col("shared") < F.col("n_shingles"), F.col("document"))
+    # With a partner of more shingles than this, even all that the set shares would be too little.
+    max_partner = F.expr(f"shared * {ratio.numerator + ratio.denominator} div {ratio.numerator} - n_shingles")
     return sets.select(
         "document",
         "doc_id",
@@ -160,32 +166,39 @@ def _with_prefixes(documents: DataFrame, shares: DataFrame, ratio: Fraction) ->
         F.col("ordered.weight").alias("weights"),
         "option.prefix_length",
         "option.matches",
+        (F.col("company") / F.col("n_shingles")).alias("typicality"),
+        max_partner.alias("max_partner"),
     )
 
 
 def _distinct_sets(sets: DataFrame) -> DataFrame:
-    same = (F.first(name).alias(name) for name in ("n_shingles", "tokens", "weights", "prefix_length", "matches"))
+    same = (F.first(name).alias(name) for name in sets.drop("document", "doc_id", "node").columns)
     distinct = sets.groupBy("node").agg(*same, F.count("*").alias("copies"), F.min("doc_id").alias("least_id"))
     return stage_table(distinct, "distinct-sets")
 
 
 def _circles(distinct: DataFrame, ratio: Fraction, count_links: bool) -> DataFrame:
-    """Each set once per ``circle`` it is in. It is ``settled`` there if it is known to link with the circle's first."""
+    """Each set once per ``circle`` it is in. It is ``settled`` there if it is known to link with the circle's head."""
     prefix = F.slice("tokens", 1, F.col("prefix_length").cast("int"))
-    postings = distinct.select("node", F.explode(prefix).alias("token"))
-    firsts = postings.groupBy("token").agg(F.min("node").alias("circle"), F.count("*").alias("size"))
-    met = lookup(postings, firsts.where(F.col("size") > 1).drop("size"), ["token"], "inner", salt="rows")
+    postings = distinct.select("node", "n_shingles", "max_partner", "typicality", F.explode(prefix).alias("token"))
+    lists = postings.groupBy("token").agg(
+        F.max_by("node", F.struct("typicality", "node")).alias("circle"),
+        F.min("n_shingles").alias("smallest"),
+        F.count("*").alias("size"),
+    )
+    met = lookup(postings, lists.where(F.col("size") > 1), ["token"], "inner", salt="rows")
+    met = met.where(F.col("smallest") <= F.col("max_partner"))
     circles = met.groupBy("node").agg(F.sort_array(F.collect_set("circle")).alias("circles"))
-    members = distinct.drop("least_id").join(circles, "node")
+    members = distinct.drop("least_id", "typicality", "max_partner").join(circles, "node")
     members = members.select("*", F.posexplode("circles").alias("earlier", "circle"))
     if count_links:
         return stage_table(members.withColumn("settled", F.lit(False)), "circles")
 
     weighted = F.arrays_zip("tokens", "weights")
-    first = distinct.select("node", weighted.alias("its_tokens"), F.col("n_shingles").alias("its_size"))
+    heads = distinct.select("node", weighted.alias("its_tokens"), F.col("n_shingles").alias("its_size"))
     # A token's weight is the same in every set, so after sorting, a common token stands next to itself.
     both = F.sort_array(F.concat(weighted, "its_tokens"))
-    merged = with_costly_column(lookup(members, first, {"node": "circle"}), "both", both)
+    merged = with_costly_column(lookup(members, heads, {"node": "circle"}), "both", both)
     twice = F.filter("both", lambda entry, place: entry.tokens == F.get("both", place + 1).tokens)
     shared = F.aggregate(twice, F.lit(0).cast("long"), lambda total, entry: total + entry.weights)
     sizes = F.col("n_shingles") + F.col("its_size")
@@ -195,7 +208,9 @@ def _circles(distinct: DataFrame, ratio: Fraction, count_links: bool) -> DataFra
 
 def _solve_tiles(members: DataFrame, ratio: Fraction) -> DataFrame:
     """``(node, root, n_links)``: a node that ``node`` reaches, and some of its links."""
-    slices = F.ceil(F.greatest(F.count("*") / TILE_DOCUMENTS, F.sum(F.size("tokens")) / TILE_TOKENS))
+    count, busy = F.count("*"), F.lit(2 * math.sqrt(shuffle_partitions(members.sparkSession)))
+    to_fit = F.greatest(count / MAX_TILE_DOCUMENTS, F.sum(F.size("tokens")) / MAX_TILE_TOKENS)
+    slices = F.ceil(F.greatest(to_fit, F.least(count / MIN_TILE_DOCUMENTS, busy)))
     halves = members.groupBy("circle", "settled").agg(slices.alias("slices"))
     sizes = halves.groupBy("circle").agg(
         F.sum(F.when(~F.col("settled"), F.col("slices"))).alias("open_slices"), F.sum("slices").alias("slices")
@@ -217,34 +232,34 @@ def _solve_tiles(members: DataFrame, ratio: Fraction) -> DataFrame:
 
 
 def _solve(tile: pa.Table, ratio: Fraction) -> pa.Table:
-    nodes, sizes, copies, matches, slices = (
-        tile[name].to_numpy() for name in ("node", "n_shingles", "copies", "matches", "slice")
-    )
-    left, right = (np.flatnonzero(slices == tile[side][0].as_py()) for side in ("low", "high"))
+    names = ("node", "n_shingles", "copies", "matches", "prefix_length", "earlier", "slice")
+    nodes, sizes, copies, matches, prefix_lengths, earlier_circles, slices = (tile[name].to_numpy() for name in names)
+    low, high = (np.flatnonzero(slices == tile[side][0].as_py()) for side in ("low", "high"))
     tokens, circles = _Lists(tile["tokens"], tile["weights"]), _Lists(tile["circles"])
 
-    in_prefixes = tokens.common(left, right, tile["prefix_length"].to_numpy())
-    candidate = in_prefixes >= np.minimum.outer(matches[left], matches[right])
-    # A pair is decided once: in the first circle that has both, and in one order.
-    candidate &= circles.common(left, right, tile["earlier"].to_numpy()) == 0
-    candidate &= (slices[left, None] != slices[right]) | (left[:, None] < right)
-    rows, columns = candidate.any(axis=1), candidate.any(axis=0)
-    left, right, candidate = left[rows], right[columns], candidate[np.ix_(rows, columns)]
-
-    shared = tokens.common(left, right, tokens.lengths)
-    union = np.add.outer(sizes[left], sizes[right]) - shared
-    linked = candidate & (shared * ratio.denominator >= union * ratio.numerator)
-    n_links = np.zeros(len(nodes), np.int64)
-    n_links[left] += linked @ copies[right]
-    n_links[right] += copies[left] @ linked
-    roots, has_links = _roots(len(nodes), left, right, linked), n_links > 0
+    roots, n_links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
+    for first in range(0, len(low), ROWS_PER_PRODUCT):
+        left = low[first : first + ROWS_PER_PRODUCT]
+        candidate = tokens.common(left, high, prefix_lengths) >= np.minimum.outer(matches[left], matches[high])
+        # A pair is decided once: in the first circle that has both, and in one order.
+        candidate &= circles.common(left, high, earlier_circles) == 0
+        candidate &= (slices[left, None] != slices[high]) | (left[:, None] < high)
+        rows, columns = candidate.any(axis=1), candidate.any(axis=0)
+        left, right, candidate = left[rows], high[columns], candidate[np.ix_(rows, columns)]
+
+        shared = tokens.common(left, right, tokens.lengths)
+        union = np.add.outer(sizes[left], sizes[right]) - shared
+        linked = candidate & (shared * ratio.denominator >= union * ratio.numerator)
+        n_links[left] += linked @ copies[right]
+        n_links[right] += copies[left] @ linked
+        rows, columns = np.nonzero(linked & (roots[left, None] != roots[right]))
+        roots = _unite(roots, np.stack([left[rows], right[columns]]))
+    has_links = n_links > 0
     return pa.table({"node": nodes[has_links], "root": nodes[roots[has_links]], "n_links": n_links[has_links]})
 
 
-def _roots(count: int, left: np.ndarray, right: np.ndarray, linked: np.ndarray) -> np.ndarray:
-    """For each member of a tile, the first member that it reaches."""
-    rows, columns = np.nonzero(linked)
-    ends, roots = np.stack([left[rows], right[columns]]), np.arange(count)
+def _unite(roots: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each member of a tile, the first member that it reaches once these links are added."""
     while (ends := ends[:, roots[ends[0]] != roots[ends[1]]]).size:
         np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
         while (roots != roots[roots]).any():

@@ -58,7 +58,7 @@ def corpus_with_copies() -> list[tuple]:
 
 @pytest.fixture
 def small_tiles(monkeypatch, settings):
-    monkeypatch.setattr(jaccard, "TILE_DOCUMENTS", 16)
+    monkeypatch.setattr(jaccard, "MAX_TILE_DOCUMENTS", 16)
     with settings({"spark.quayside.minSplitRows": "20", "spark.sql.execution.arrow.maxRecordsPerBatch": "25"}):
         yield
 
@@ -76,6 +76,15 @@ def test_skipping_settled_pairs_loses_no_component_at_another_threshold_and_size
     assert_same_rows(found.select("doc_id", "n_shingles", "component_id"), [row[:3] for row in all_pairs(rows, 0.6, 2)])
 
 
+def test_a_third_of_the_rows_as_near_copies_and_a_third_as_copies_of_one_text(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "MIN_TILE_DOCUMENTS", 2000)
+    base = prose(60, 1)
+    texts = [text for number in range(1200) for text in (f"{base} tail{number}", base, prose(20, number + 2))]
+    found = jaccard_groups(documents(spark, [(place, text, None) for place, text in enumerate(texts)]))
+    expected = [(place, place, 0) if place % 3 == 2 else (place, 0, 2399) for place in range(3600)]
+    assert_same_rows(found.select("doc_id", "component_id", "n_links"), expected)
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, jaccard.MAX_BROADCAST_ROWS])
 def test_one_row_of_each_group_stays_with_its_columns(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(jaccard, "MAX_BROADCAST_ROWS", broadcast_rows)
