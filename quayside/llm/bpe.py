@@ -62,6 +62,21 @@ def decode_ids(token_ids: ColumnOrName, ranks_path: str) -> Column:
     return F.arrow_udf(decode, "binary")(token_ids)
 
 
+def round_trip(docs: DataFrame, ranks_path: str, text_col: str = "text") -> DataFrame:
+    """Encode and decode in one pass, to audit a vocabulary: add ``ids`` as an array, and their ``decoded`` bytes.
+
+    Rows are treated as by ``encode_texts``.
+    """
+    ranks = docs.sparkSession.sparkContext.broadcast(Path(ranks_path).read_bytes())
+
+    def there_and_back(texts: pa.Array) -> dict:
+        codec = _load(ranks.value)
+        ids, bounds = codec.encode(texts)
+        return {"ids": pa.ListArray.from_arrays(bounds, ids.view(np.int32)), "decoded": codec.decode(ids, bounds)}
+
+    return with_computed(docs, text_of(text_col), there_and_back, "ids array<int>, decoded binary")
+
+
 class BytePairCodec:
     """Encodes and decodes the chunks of one task."""
 

@@ -6,25 +6,19 @@ The folder holds ``documents`` (doc_id, text, source, ...), ``labels`` (doc_id,
 
 from __future__ import annotations
 
-import hashlib
 import logging
-from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import unpack
-from quayside.llm.bpe import decode_ids, encode_texts
+from quayside.llm.bpe import round_trip
 from quayside.llm.jaccard import jaccard_groups
 from quayside.llm.kmeans_tree import approximate_neighbours
 from quayside.llm.language_model import score_texts, train_language_model
 from quayside.llm.packing import pack_mixture
 from quayside.llm.pseudonyms import pseudonymise
 from quayside.llm.token_shards import read_token_shards, write_token_shards
-from quayside.llm.tokens import TOKEN_ID, tokenize, vocabulary_file
+from quayside.llm.tokens import tokenize, vocabulary_file
 from quayside.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
 from quayside.llm.toxicity_model import ToxicityModel
 from quayside.llm.voronoi_join import top_inner_products
@@ -112,10 +106,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, its number of byte-level tokens and digests of its ids and of what they decode to."""
     ranks = vocabulary_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir)
-    encoded = encode_texts(read_corpus_table(spark, data_dir, "documents"), ranks)
-    ids_digest = F.arrow_udf(_digest_decimal_ids, "string")("token_ids")
-    decoded_digest = F.sha2(decode_ids("token_ids", ranks), 256)
-    return encoded.select("doc_id", "n_tokens", ids_digest.alias("ids_sha256"), decoded_digest.alias("decoded_sha256"))
+    return round_trip(read_corpus_table(spark, data_dir, "documents"), ranks).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -145,12 +141,3 @@ def token_shard_contents(
 def _embeddings_and_queries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
     return embeddings, embeddings.where(F.col("vec_id") % QUERY_SPACING == 0)
-
-
-def _digest_decimal_ids(token_ids: pa.Array) -> pa.Array:
-    """The SHA-256 of each row's ids, written in decimal and joined by commas."""
-    ids, bounds = unpack(token_ids, TOKEN_ID)
-    numerals = pc.binary_join_element_wise(pa.array(np.arange(ids.max(initial=0) + 1)).cast(pa.string()), ",", "")
-    text, numeral_bounds = unpack(numerals.take(ids), np.uint8)
-    rows = (text[start:end][:-1] for start, end in pairwise(numeral_bounds[bounds].tolist()))
-    return pa.array([hashlib.sha256(row).hexdigest() for row in rows], pa.string())

@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import unpack
-from quayside.llm.bpe import BytePairCodec, decode_ids, encode_texts
+from quayside.llm.bpe import BytePairCodec, decode_ids, encode_texts, round_trip
 from quayside.llm.pretokenizer import piece_bounds
 from quayside.llm.tokens import TOKEN_ID, vocabulary_file
 from tests.llm.corpus import documents, odd_rows, with_clashes
@@ -64,15 +64,15 @@ def test_letters_and_digits_of_recent_unicode_versions_are_classed_as_the_librar
 def test_odd_rows_keep_their_columns_and_get_ids_offsets_and_their_text_back(spark):
     rows, path = odd_rows(), vocabulary_file(RANKS)
     encoded = encode_texts(with_clashes(documents(spark, rows), "token_ids", "N_TOKENS"), path)
-    result = encoded.withColumn("decoded", decode_ids("token_ids", path)).collect()
+    result = round_trip(encoded, path).withColumn("unpacked", decode_ids("token_ids", path)).collect()
     assert len(result) == len(rows)
     for row in result:
         expected = library_encoding().encode_ordinary(row.text or "")
         lengths = map(len, library_encoding().decode_tokens_bytes(expected))
-        assert np.frombuffer(row.token_ids, TOKEN_ID).tolist() == expected
+        assert np.frombuffer(row.token_ids, TOKEN_ID).tolist() == row.ids == expected
         assert np.frombuffer(row.token_offsets, TOKEN_ID).tolist() == list(accumulate(lengths, initial=0))[:-1]
         assert (row.n_tokens, row.decoded.decode()) == (len(expected), row.text or "")
-        assert row.scratch == row["odd.name"] == "extra"
+        assert row.unpacked == row.decoded and row.scratch == row["odd.name"] == "extra"
 
 
 def test_invalid_bytes_null_ids_and_empty_tables(spark):
