@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quayside.llm.columns import unused_name
 from quayside.operators.columns import quoted, require_columns
 from quayside.operators.joins import lookup
-from quayside.operators.ordering import Measure, Next, over_groups
+from quayside.operators.ordering import Measure, Next, over_groups, over_table
 from quayside.sources.files import unescape_name
 from quayside.workspace import stage_table
 
@@ -94,14 +94,16 @@ def judge_captures(
 def as_of_join(events: DataFrame, intervals: DataFrame, key: str, time: str, name: str) -> DataFrame:
     """Add to each event, as the struct ``name``, the interval of its ``key`` that holds at its ``time``, if any.
 
-    Events and the starts of intervals are sorted into one timeline per key, along which the latest
-    interval is carried. That costs no more for a key with a long history, and a hot key's timeline
-    is cut into stretches for several tasks.
+    Events and the starts of intervals are sorted by key and time into one line, along which the
+    latest interval is carried. The line is cut into even stretches wherever they fall, so neither a
+    hot key, a long history nor many events at one moment can load one task more than another.
     """
     starts = intervals.select(key, F.col("valid_from").alias(time), F.struct(*intervals.columns).alias("opening"))
-    timeline = events.unionByName(starts, allowMissingColumns=True)
-    carried = over_groups(timeline, [key], [time, F.isnull("opening")], latest=LastKnown("opening"))
-    holding = F.when(_is_before(F.col(time), F.col("latest.valid_to")), F.col("latest"))
+    timeline = events.unionByName(starts, allowMissingColumns=True).withColumn("origin", F.spark_partition_id())
+    order = [key, time, F.isnull("opening"), F.xxhash64("origin", *events.columns)]
+    carried = over_table(timeline, order, latest=LastKnown("opening"))
+    holds = (F.col("latest")[key] == F.col(key)) & _is_before(F.col(time), F.col("latest.valid_to"))
+    holding = F.when(holds, F.col("latest"))
     return carried.where(F.isnull("opening")).select(*events.columns, holding.alias(name))
 
 
