@@ -33,6 +33,8 @@ END = hash_values(pa.array([b""]))[0]
 PSEUDO_COUNT = 0.1
 # A context gets up to MAX_TRUST of the weight, and half of that once it was seen HALF_TRUST_COUNT times.
 MAX_TRUST, HALF_TRUST_COUNT = 0.8, 200
+# Workers score less text at a time than usual, as they also hold the filter.
+SCORED_BYTES = 1 << 20
 MODEL_SCHEMA = "segment long, bits binary, words array<long>, counts array<long>"
 
 
@@ -81,7 +83,9 @@ def train_language_model(docs: DataFrame, order: int = 2, text_col: str = "text"
     table = stage_table(blocks.groupBy("bucket").applyInArrow(_build, MODEL_SCHEMA), "language-model")
     in_segment = F.aggregate("counts", F.lit(0).cast("long"), lambda total, count: total + count)
     totals = table.agg(F.sum(in_segment), F.sum(F.size("counts")), F.sum(F.length("bits"))).first()
-    return LanguageModel(table, order, segments, *(total or 0 for total in totals))
+    tokens, distinct_tokens, stored_bytes = (total or 0 for total in totals)
+    # An empty segment is not stored, but takes one word of the filter.
+    return LanguageModel(table, order, segments, tokens, distinct_tokens, stored_bytes + 8 * segments)
 
 
 def score_texts(
@@ -123,7 +127,7 @@ def score_texts(
     schema = "n_tokens long, n_known long, base_score double, rare_words array<long>, "
     schema += "keys array<long>" if whole_filter is None else "score double"
     texts = docs.select(id_of(id_col).alias("doc_id"), text_of(text_col).alias("text"))
-    rows = with_computed(texts, F.col("text"), measure, schema).drop("text")
+    rows = with_computed(texts, F.col("text"), measure, schema, SCORED_BYTES).drop("text")
     rows = stage_table(rows.withColumn("row", F.monotonically_increasing_id()), "text-scores")
 
     # So far, rare words were scored as unknown.

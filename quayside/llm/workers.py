@@ -8,12 +8,13 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 from weakref import WeakSet
 
+import numpy as np
 import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import chunk_slices
+from quayside.llm.arrays import CHUNK_BYTES, chunk_slices
 from quayside.llm.columns import unused_name
 from quayside.session import shuffle_partitions
 from quayside.sources.files import write_bytes
@@ -59,7 +60,11 @@ def map_batches(
 
 
 def with_computed(
-    df: DataFrame, source: Column, compute: Callable[[pa.Array], dict[str, pa.Array | np.ndarray]], schema: str
+    df: DataFrame,
+    source: Column,
+    compute: Callable[[pa.Array], dict[str, pa.Array | np.ndarray]],
+    schema: str,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` derives from chunks of a text or binary value.
 
@@ -68,8 +73,8 @@ def with_computed(
     prepare_workers(df.sparkSession)
 
     def in_chunks(values: pa.Array) -> pa.Array:
-        parts = [pa.record_batch(compute(values[rows])).to_struct_array() for rows in chunk_slices(values)]
-        return pa.concat_arrays(parts)
+        parts = (compute(values[rows]) for rows in chunk_slices(values, chunk_bytes))
+        return pa.concat_arrays([pa.record_batch(part).to_struct_array() for part in parts])
 
     # Spark would otherwise copy the call into any filter on its result, and so run it twice.
     once = F.arrow_udf(in_chunks, f"struct<{schema}>").asNondeterministic()
