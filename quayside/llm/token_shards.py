@@ -28,9 +28,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.errors import QuaysideError
-from quayside.llm.arrays import CHUNK_BYTES, bounds_of, pack, run_bounds, unpack
+from quayside.llm.arrays import CHUNK_BYTES, bounds_of, chunks, pack, run_bounds
 from quayside.llm.columns import id_of, text_of
-from quayside.llm.tokens import TOKEN_ID, tokenize
+from quayside.llm.tokens import TOKEN_ID, Encoder, shared_encoder
 from quayside.llm.workers import map_batches
 from quayside.session import shuffle_partitions
 from quayside.sources.files import as_uri
@@ -72,11 +72,11 @@ def write_token_shards(
     shards_uri = as_uri(spark, f"{folder}/shards")
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     texts = docs.select(id_of(id_col).alias("doc_id"), text_of(text_col).alias("text"))
-    encoded = tokenize(texts.repartitionByRange(*order).sortWithinPartitions(*order), tokenizer_path, end_id)
+    encoder = shared_encoder(spark, tokenizer_path, end_id)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = FileSystem.from_uri(shards_uri)
-        documents = chain.from_iterable(_plain_documents(batch, id_bytes) for batch in batches)
+        documents = chain.from_iterable(_plain_documents(chunk, encoder, id_bytes) for chunk in chunks(batches, "text"))
         for first in documents:
             storage.create_dir(root)
             name = f"{uuid.uuid4().hex}.tokens.zst"
@@ -85,7 +85,7 @@ def write_token_shards(
             yield pa.RecordBatch.from_pylist([{"shard": name, **summary}], SHARD_ROW)
 
     schema = "shard string, first_doc_id long, last_doc_id long, n_documents long, n_tokens long"
-    shards = map_batches(encoded.select("doc_id", "token_ids"), write, schema)
+    shards = map_batches(texts.repartitionByRange(*order).sortWithinPartitions(*order), write, schema)
     # This window sees one short row per file.
     so_far = Window.orderBy("shard_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     manifest = shards.withColumn("shard_no", F.monotonically_increasing_id()).withColumns(
@@ -199,8 +199,8 @@ class ShardReader:
         return table
 
 
-def _plain_documents(batch: pa.RecordBatch, id_bytes: int) -> Iterator[tuple[int | None, bytes]]:
-    ids, bounds = unpack(batch["token_ids"], TOKEN_ID)
+def _plain_documents(batch: pa.RecordBatch, encoder: Encoder, id_bytes: int) -> Iterator[tuple[int | None, bytes]]:
+    ids, bounds = encoder(batch["text"])
     if int(ids.max(initial=0)) >> 8 * id_bytes:
         raise ValueError(f"id {ids.max()} does not fit {id_bytes} bytes")
     return zip(batch["doc_id"].to_pylist(), pack(ids.astype(f"<u{id_bytes}"), bounds).to_pylist())
