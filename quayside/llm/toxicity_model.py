@@ -23,7 +23,7 @@ GRAM_BYTES = 4
 WINDOWS_PER_PASS = 512
 # In each epoch, every text's most toxic window is found anew and then trained on for so many steps.
 EPOCHS, STEPS_PER_EPOCH, WINDOWS_PER_CLASS = 4, 60, 32
-WEIGHT_RATE, WORD_DROPOUT = 0.01, 0.25
+WEIGHT_RATE, WORD_DROPOUT, INPUT_NOISE = 0.01, 0.25, 0.1
 # Few texts are each drawn often. Vectors then move more slowly, or they would learn those texts by heart.
 VECTOR_RATE_PER_TEXT = 5e-5
 
@@ -151,7 +151,8 @@ class ToxicityModel:
     ) -> gru.Weights:
         """Move the vectors by one step on some windows, and return the gradients of the weights.
 
-        Some words are seen by their characters only, as unseen words will be.
+        Some words are seen by their characters only, as unseen words will be. Noise on the inputs
+        keeps the network from blowing up differences between vectors that are too small to mean anything.
         """
         places, present = chunk.windows.places(chosen)
         used, codes = np.unique(chunk.codes[places], return_inverse=True)
@@ -160,7 +161,9 @@ class ToxicityModel:
         gram_rows = chunk.gram_rows[ranges(chunk.gram_bounds[used], counts)]
         vectors = self._word_vectors(Chunk(codes, chunk.windows, word_rows, gram_rows, bounds_of(counts)))
 
-        forward = gru.Pass(self.weights, _inputs(vectors, codes, present), present, training=True)
+        inputs = _inputs(vectors, codes, present)
+        inputs += INPUT_NOISE * rng.standard_normal(inputs.shape, np.float32)
+        forward = gru.Pass(self.weights, inputs, present, training=True)
         d_weights, d_inputs = forward.gradients((gru.sigmoid(forward.logits) - targets) / len(targets))
         moves = np.zeros_like(vectors)
         np.add.at(moves, codes[present], -vector_rate * d_inputs.transpose(0, 2, 1)[present])
