@@ -8,14 +8,15 @@ broadcast, and run over all overlapping windows of every text without a shuffle.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.text import any_of
 from quayside.llm.arrays import chunks, ranges, reduce_rows, row_of_each, run_bounds
 from quayside.llm.columns import id_of, text_of, unused_name
 from quayside.llm.toxicity_model import Features, ToxicityModel
@@ -60,10 +61,9 @@ def train_toxicity(
     examples = stage_table(_examples(texts, verdicts, max_rows, seed), "toxicity-examples")
     features, evidence = _vocabulary(examples, max_features)
 
-    in_class = Window.partitionBy("toxic").orderBy("lot")
-    fitting = examples.where(F.octet_length("text") <= max_bytes)
-    sample = fitting.withColumn("so_far", F.sum(F.octet_length("text")).over(in_class))
-    sample = sample.where(F.col("so_far") <= max_bytes).toArrow().sort_by([("lot", "ascending"), ("text", "ascending")])
+    short = examples.where(F.octet_length("text") <= max_bytes)
+    fits = ((F.col("toxic") == toxic) & (F.col("lot") <= last) for toxic, last in _last_to_fit(short, max_bytes))
+    sample = short.where(any_of(fits)).toArrow().sort_by("lot")
 
     rng = np.random.default_rng(seed)
     model = ToxicityModel.untrained(features, evidence, rng)
@@ -93,14 +93,24 @@ def _examples(texts: DataFrame, verdicts: DataFrame, max_rows: int, seed: int) -
     lot = F.xxhash64(F.lit(seed), "doc_id")
     first = [labelled.where(F.col("toxic") == value).orderBy(lot).limit(max_rows) for value in (False, True)]
     # At most 2 * max_rows ids, so the corpus is not shuffled to find their texts.
-    chosen = texts.join(F.broadcast(first[0].union(first[1])), "doc_id")
-    examples = with_computed(chosen.withColumn("lot", lot), F.col("text"), _fingerprints, "least long, greatest long")
+    chosen = texts.join(F.broadcast(first[0].union(first[1])), "doc_id").withColumn("lot", F.xxhash64(lot, "text"))
+    examples = with_computed(chosen, F.col("text"), _fingerprints, "least long, greatest long")
     # Otherwise every rare word of a toxic text with many near copies would look like evidence.
     for fingerprint in ("least", "greatest"):
-        examples = keep_first(examples, ["toxic", fingerprint], ["lot", "text"])
+        examples = keep_first(examples, ["toxic", fingerprint], ["lot"])
     return examples.select("text", "toxic", "lot")
 
 
+def _last_to_fit(examples: DataFrame, max_bytes: int) -> Iterable[tuple[bool, int]]:
+    """For each class, the greatest lot up to which its texts fit."""
+    room, last = dict.fromkeys((False, True), max_bytes), {}
+    for toxic, lot, size in sorted(examples.select("toxic", "lot", F.octet_length("text")).collect()):
+        room[toxic] -= size
+        if room[toxic] >= 0:
+            last[toxic] = lot
+    return last.items()
+
+
 def _fingerprints(texts: pa.Array) -> dict[str, np.ndarray]:
     """Two hashes, each of which near copies are likely to share."""
     hashes, bounds = Words.of(texts).shingles(3)
