@@ -239,23 +239,25 @@ def _write_social_security(value: Column, digits: Column) -> Column:
     return F.format_string("%03d-%02d-%04d", area, digits[1] + 1, digits[2] + 1)
 
 
-def _national_digits(value: Column) -> Column:
-    numerals = _each_numeral(F.right(_numerals(value), F.lit(10)))
-    return F.transform(numerals, lambda digit, place: digit - _national_floor(value, place))
+def _national_numerals(value: Column) -> Column:
+    return _each_numeral(F.right(_numerals(value), F.lit(10)))
+
 
+def _by_place(value: Column, assigned: int, unassigned: int, other: int) -> Column:
+    """A choice for each numeral. Area codes and exchanges are assigned if they start with 2 to 9, and stay so."""
 
-def _national_floor(value: Column, place: Column) -> Column:
-    """An area code starts with 2 to 9, and so does an exchange unless this one starts with 0 or 1."""
-    return F.when((place == 0) | (place == 3) & _numerals(value).rlike("[2-9].{6}$"), 2).otherwise(0)
+    def choice(numeral: Column, place: Column) -> Column:
+        return F.when(~place.isin(0, 3), other).when(numeral >= 2, assigned).otherwise(unassigned)
 
+    return F.transform(_national_numerals(value), choice)
 
-def _national_radices(value: Column) -> Column:
-    exchange = F.when(_national_floor(value, F.lit(3)) > 0, 8).otherwise(2)
-    return F.array(*map(F.lit, (8, 10, 10)), exchange, *[F.lit(10)] * 6)
+
+def _national_digits(value: Column) -> Column:
+    return F.zip_with(_national_numerals(value), _by_place(value, 2, 0, 0), lambda numeral, least: numeral - least)
 
 
 def _write_national(value: Column, digits: Column) -> Column:
-    numerals = _joined(F.transform(digits, lambda digit, place: digit + _national_floor(value, place)))
+    numerals = _joined(F.zip_with(digits, _by_place(value, 2, 0, 0), lambda digit, least: digit + least))
     return _let(numerals, lambda numerals: _refilled(value, numerals))
 
 
@@ -331,11 +333,13 @@ SOCIAL_SECURITY = Format(
     radices=lambda value: F.lit([898, 99, 9999]),
     write=_write_social_security,
 )
+# A country code or brackets mark a phone number, even a mistyped one. Without them, its area code must be assigned.
 NORTH_AMERICAN_PHONE = Format(
     "phone",
-    r"\+1[2-9][0-9]{9}|(?:\+?1[ .-]?)?(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])[0-9]{3}[ .-][0-9]{4}",
+    r"\+1(?:[ .-]?[0-9]{3}){2}[ .-]?[0-9]{4}"
+    r"|(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[2-9][0-9]{2}[ .-])[0-9]{3}[ .-][0-9]{4}",
     digits=_national_digits,
-    radices=_national_radices,
+    radices=lambda value: _by_place(value, 8, 2, 10),
     write=_write_national,
 )
 # The first three numerals, which hold the country code, are kept.

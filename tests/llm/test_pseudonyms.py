@@ -22,6 +22,8 @@ VALUES = {
     "GB82WEST12345698765432": "iban",
     "+1 (202) 555-0143": "phone",
     "202.555.0143": "phone",
+    "+1 (102) 555-0143": "phone",
+    "+1 1025550143": "phone",
     "+44 20 7946 0958": "phone",
     "192.0.2.44": "ipv4",
     "078-05-1120": "ssn",
@@ -38,6 +40,7 @@ HARMLESS = (
     "256.1.1.1",
     "1.2.3.4.5",
     "666-05-1120",
+    "102-555-0143",
     "2023-02-29",
     "1848-03-18",
     "0.4111111111111111",
@@ -83,6 +86,7 @@ def test_equal_values_stay_linked_however_they_are_written(outcomes):
     assert numerals(new["4111 1111 1111 1111"]) == new["4111111111111111"]
     assert new["GB82 WEST 1234 5698 7654 32"].replace(" ", "") == new["GB82WEST12345698765432"]
     assert numerals(new["+1 (202) 555-0143"]) == "1" + numerals(new["202.555.0143"])
+    assert numerals(new["+1 (102) 555-0143"]) == numerals(new["+1 1025550143"])
     assert new["Ana.Ruiz+7@mail.example.com"].lower() == new["ana.ruiz+7@mail.example.com"]
     layouts = {"2024-02-29": "%Y-%m-%d", "29/02/2024": "%d/%m/%Y", "02/29/2024": "%m/%d/%Y", "29.02.2024": "%d.%m.%Y"}
     assert len({datetime.strptime(new[value], layout) for value, layout in layouts.items()}) == 1
@@ -94,7 +98,8 @@ def test_pseudonyms_are_valid_distinct_and_depend_on_the_key(spark, outcomes):
     days = [str(date(1999, 1, 1) + timedelta(days)) for days in range(400)]
     people = [f"{area:03}-01-0001" for area in range(500, 900) if area != 666]
     phones = [f"(202) {exchange}-01{line:02}" for exchange in (155, 555) for line in range(100)]
-    values = [*cards, *addresses, *days, *people, *phones]
+    mistyped = [f"({area:03}) 555-0100" for area in range(200)]
+    values = [*cards, *addresses, *days, *people, *phones, *mistyped]
     new = {value: pseudonym for value, (pseudonym, _) in replaced(spark, [*values, *VALUES], "another key").items()}
 
     assert len({new[value] for value in values}) == len(values)
@@ -103,6 +108,7 @@ def test_pseudonyms_are_valid_distinct_and_depend_on_the_key(spark, outcomes):
     assert all(1900 <= date.fromisoformat(new[day]).year <= 2099 for day in days)
     assert not any(re.match("000|666|9|.*-00-|.*0000", new[person]) for person in people)
     assert all(re.match(r"\([2-9]..\) " + ("[01]" if " 155" in phone else "[2-9]"), new[phone]) for phone in phones)
+    assert all(re.match(r"\([01]..\) [2-9]", new[phone]) for phone in mistyped)
     iban = new["GB82WEST12345698765432"]
     assert int("".join(str(int(mark, 36)) for mark in iban[4:] + iban[:4])) % 97 == 1
     assert all(new[value] != outcomes[value][0] for value in VALUES)
