@@ -6,9 +6,10 @@ document picks its own m: a longer prefix meets more documents, but asks m match
 before it is verified. Two documents can only link if their prefixes share the smaller of their m.
 
 The documents with a token in their prefix meet in the *circle* of the most typical of them, so a
-family of near copies mostly shares one circle. A large circle is cut into tiles of bounded size,
-each solved with matrix products. A tile gives a spanning forest and link counts rather than pairs,
-and exact copies enter as one document.
+family of near copies mostly shares one circle. Those so near its head that they must link with each
+other form a *clique*, whose links are counted without comparing its members. The rest of a large
+circle is cut into tiles of bounded size, each solved with matrix products. A tile gives a spanning
+forest and link counts rather than pairs, and exact copies enter as one document.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import bounds_of, ranges, row_of_each
@@ -27,6 +28,7 @@ from quayside.llm.shingle_sets import shingle_sets
 from quayside.operators.columns import with_costly_column
 from quayside.operators.components import connected_components
 from quayside.operators.joins import lookup
+from quayside.operators.skew import HotKeys, find_hot_keys
 from quayside.session import shuffle_partitions
 from quayside.workspace import stage_table
 
@@ -36,6 +38,7 @@ MAX_TILE_DOCUMENTS, MAX_TILE_TOKENS, MIN_TILE_DOCUMENTS = 2048, 500_000, 128
 ROWS_PER_PRODUCT, COLUMNS_PER_PRODUCT = 512, 1024
 # Up to this many rows to drop are broadcast, at 16 bytes of key each. More are joined by a shuffle.
 MAX_BROADCAST_ROWS = 1_000_000
+SET_COLUMNS = ("node", "n_shingles", "copies", "tokens", "weights", "prefix_length", "matches")
 
 
 def jaccard_groups(
@@ -55,8 +58,8 @@ def jaccard_groups(
     without an id link like any other; ``group`` tells components apart even if they have no id at
     all. Other columns are ignored.
 
-    Counting links means comparing all near copies of a text with each other. Without
-    ``count_links``, those that link with a common one are not compared, and there is no ``n_links``.
+    To count links, near copies that are in no common clique are compared with each other. Without
+    ``count_links``, none that link with a common head are compared, and there is no ``n_links``.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and a shingle needs a word")
@@ -65,7 +68,8 @@ def jaccard_groups(
     documents, shares = shingle_sets(texts, shingle_words)
     sets = stage_table(_with_prefixes(documents, shares, ratio), "shingle-sets")
     distinct = _distinct_sets(sets)
-    found = stage_table(_solve_tiles(_circles(distinct, ratio, count_links), ratio), "jaccard-links")
+    in_circles, known = (_find_cliques if count_links else _tie_to_heads)(distinct, _circles(distinct), ratio)
+    found = stage_table(_solve_tiles(in_circles, ratio).unionByName(known), "jaccard-links")
 
     ties = found.select(F.explode(F.array("node", "root")).alias("node"), "root")
     groups = connected_components(ties, "node", "root").join(
@@ -177,58 +181,111 @@ def _distinct_sets(sets: DataFrame) -> DataFrame:
     return stage_table(distinct, "distinct-sets")
 
 
-def _circles(distinct: DataFrame, ratio: Fraction, count_links: bool) -> DataFrame:
-    """Each set once per ``circle`` it is in. It is ``settled`` there if it is known to link with the circle's head."""
+def _circles(distinct: DataFrame) -> DataFrame:
+    """For each node, the ``circles`` it is in, named by their heads, and the most typical head as ``leader``."""
     prefix = F.slice("tokens", 1, F.col("prefix_length").cast("int"))
     postings = distinct.select("node", "n_shingles", "max_partner", "typicality", F.explode(prefix).alias("token"))
     lists = postings.groupBy("token").agg(
-        F.max_by("node", F.struct("typicality", "node")).alias("circle"),
+        F.max(F.struct("typicality", "node")).alias("head"),
         F.min("n_shingles").alias("smallest"),
         F.count("*").alias("size"),
     )
     met = lookup(postings, lists.where(F.col("size") > 1), ["token"], "inner", salt="rows")
-    met = met.where(F.col("smallest") <= F.col("max_partner"))
-    circles = met.groupBy("node").agg(F.sort_array(F.collect_set("circle")).alias("circles"))
-    members = distinct.drop("least_id", "typicality", "max_partner").join(circles, "node")
-    members = members.select("*", F.posexplode("circles").alias("earlier", "circle"))
-    if count_links:
-        return stage_table(members.withColumn("settled", F.lit(False)), "circles")
+    by_node = met.where(F.col("smallest") <= F.col("max_partner")).groupBy("node")
+    circles, leader = F.sort_array(F.collect_set("head.node")), F.max("head")["node"]
+    return stage_table(by_node.agg(circles.alias("circles"), leader.alias("leader")), "circles")
+
+
+def _find_cliques(distinct: DataFrame, circles: DataFrame, ratio: Fraction) -> tuple[DataFrame, DataFrame]:
+    """Each set once per circle with its ``clique``, if any; and ``(node, root, n_links)`` within the cliques.
+
+    Two sets that hold a and b of the h shingles that their leader shares have at least a + b - h in
+    common. That is enough to link if each would so link with a set of its own size and overlap.
+    """
+    sets = distinct.select(*SET_COLUMNS).join(circles, "node")
+    compared = _beside_heads(sets, distinct, "leader", find_hot_keys(circles, ["leader"]))
+    is_close = _links(2 * F.col("overlap") - F.col("its_shared"), 2 * F.col("n_shingles"), ratio)
+    clique = F.when(is_close, F.col("leader")).alias("clique")
+    sets = stage_table(compared.select(*SET_COLUMNS, "circles", clique), "cliques")
+
+    close = sets.select("node", "copies", "clique").where(F.isnotnull("clique"))
+    totals = close.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("rows"))
+    n_links = (F.col("rows") - F.col("copies")).alias("n_links")
+    return _per_circle(sets), lookup(close, totals, ["clique"], "inner", salt="rows").select("node", "root", n_links)
+
+
+def _tie_to_heads(distinct: DataFrame, circles: DataFrame, ratio: Fraction) -> tuple[DataFrame, DataFrame]:
+    """Like ``_find_cliques`` where only reach matters: all that link with a circle's head pass for a clique there."""
+    members = _per_circle(distinct.select(*SET_COLUMNS).join(circles.drop("leader"), "node"))
+    compared = _beside_heads(members, distinct, "circle", find_hot_keys(_per_circle(circles), ["circle"]))
+    clique = F.when(_links(F.col("overlap"), F.col("n_shingles") + F.col("its_size"), ratio), F.col("circle"))
+    members = stage_table(compared.select(*members.columns, clique.alias("clique")), "circle-members")
+    tied = members.where(F.isnotnull("clique"))
+    return members, tied.select("node", F.col("circle").alias("root"), F.lit(0).alias("n_links"))
+
+
+def _per_circle(sets: DataFrame) -> DataFrame:
+    return sets.select("*", F.posexplode("circles").alias("earlier", "circle"))
+
+
+def _beside_heads(sets: DataFrame, distinct: DataFrame, head: str, hot: HotKeys) -> DataFrame:
+    """Add each set's ``overlap`` with the one that ``head`` names, with ``its_size`` and ``its_shared`` shingles."""
+
+    def weight(entries: Column) -> Column:
+        return F.aggregate(entries, F.lit(0).cast("long"), lambda total, entry: total + entry.weights)
 
     weighted = F.arrays_zip("tokens", "weights")
-    heads = distinct.select("node", weighted.alias("its_tokens"), F.col("n_shingles").alias("its_size"))
+    its = {"its_tokens": weighted, "its_size": F.col("n_shingles"), "its_shared": weight(weighted)}
+    paired = lookup(sets, distinct.withColumns(its).select("node", *its), {"node": head}, salt="rows", hot=hot)
     # A token's weight is the same in every set, so after sorting, a common token stands next to itself.
-    both = F.sort_array(F.concat(weighted, "its_tokens"))
-    merged = with_costly_column(lookup(members, heads, {"node": "circle"}), "both", both)
+    merged = with_costly_column(paired, "both", F.sort_array(F.concat(weighted, "its_tokens")))
     twice = F.filter("both", lambda entry, place: entry.tokens == F.get("both", place + 1).tokens)
-    shared = F.aggregate(twice, F.lit(0).cast("long"), lambda total, entry: total + entry.weights)
-    sizes = F.col("n_shingles") + F.col("its_size")
-    links = shared * (ratio.denominator + ratio.numerator) >= sizes * ratio.numerator
-    return stage_table(merged.select(*members.columns, links.alias("settled")), "circles")
+    return merged.withColumn("overlap", weight(twice))
 
 
-def _solve_tiles(members: DataFrame, ratio: Fraction) -> DataFrame:
-    """``(node, root, n_links)``: a node that ``node`` reaches, and some of its links."""
-    count, busy = F.count("*"), F.lit(2 * math.sqrt(shuffle_partitions(members.sparkSession)))
-    to_fit = F.greatest(count / MAX_TILE_DOCUMENTS, F.sum(F.size("tokens")) / MAX_TILE_TOKENS)
-    slices = F.ceil(F.greatest(to_fit, F.least(count / MIN_TILE_DOCUMENTS, busy)))
-    halves = members.groupBy("circle", "settled").agg(slices.alias("slices"))
-    sizes = halves.groupBy("circle").agg(
-        F.sum(F.when(~F.col("settled"), F.col("slices"))).alias("open_slices"), F.sum("slices").alias("slices")
+def _links(overlap: Column, both_sizes: Column, ratio: Fraction) -> Column:
+    return overlap * (ratio.denominator + ratio.numerator) >= both_sizes * ratio.numerator
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Each member once for every tile ``(circle, low, high)`` that pairs its ``slice`` with another or itself.
+
+    A circle's largest clique is *settled*, and its other members are *open*. Open members fill the
+    first slices and meet every slice. Settled ones need only meet the open.
+    """
+    busy = F.lit(2 * math.sqrt(shuffle_partitions(members.sparkSession)))
+
+    def slices(count: Column, tokens: Column) -> Column:
+        to_fit = F.greatest(count / MAX_TILE_DOCUMENTS, tokens / MAX_TILE_TOKENS)
+        return F.ceil(F.greatest(to_fit, F.least(count / MIN_TILE_DOCUMENTS, busy)))
+
+    parts = members.groupBy("circle", "clique").agg(F.count("*").alias("sets"), F.sum(F.size("tokens")).alias("tokens"))
+    largest = F.max(F.when(F.isnotnull("clique"), F.struct("sets", "tokens", "clique"))).alias("largest")
+    totals = parts.groupBy("circle").agg(largest, F.sum("sets").alias("sets"), F.sum("tokens").alias("tokens"))
+    settled_sets, settled_tokens = F.zeroifnull("largest.sets"), F.zeroifnull("largest.tokens")
+    open_slices = slices(F.col("sets") - settled_sets, F.col("tokens") - settled_tokens)
+    sizes = totals.where(open_slices > 0).select(
+        "circle",
+        F.col("largest.clique").alias("settled_clique"),
+        open_slices.alias("open_slices"),
+        (open_slices + slices(settled_sets, settled_tokens)).alias("slices"),
     )
-    # Open members fill the first slices and meet every slice. Settled ones need only meet the open.
-    sliced = lookup(members, sizes.where(F.isnotnull("open_slices")), ["circle"], "inner", salt="rows")
-    opened, settled = F.col("open_slices"), F.col("settled")
+    sliced = lookup(members, sizes, ["circle"], "inner", salt="rows")
+    opened, settled = F.col("open_slices"), F.col("clique") == F.col("settled_clique")
     own = F.when(settled, opened + F.pmod("node", F.col("slices") - opened)).otherwise(F.pmod("node", opened))
     other = F.explode(F.sequence(F.lit(0), F.when(settled, opened).otherwise(F.col("slices")) - 1))
-    tiles = sliced.withColumns({"slice": own, "other": other}).withColumns(
-        {"low": F.least("slice", "other"), "high": F.greatest("slice", "other")}
-    )
+    paired = sliced.withColumns({"slice": own, "other": other})
+    tiles = paired.withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
+    return tiles.select(*members.columns, "slice", "low", "high")
+
+
+def _solve_tiles(members: DataFrame, ratio: Fraction) -> DataFrame:
+    """``(node, root, n_links)``: a node that ``node`` reaches, and some of its links outside its clique."""
 
     def solve(tile: pa.Table) -> pa.Table:
         return _solve(tile, ratio)
 
-    solved = tiles.groupBy("circle", "low", "high").applyInArrow(solve, "node long, root long, n_links long")
-    return solved.union(members.where("settled").select("node", "circle", F.lit(0)))
+    return _tiles(members).groupBy("circle", "low", "high").applyInArrow(solve, "node long, root long, n_links long")
 
 
 def _solve(tile: pa.Table, ratio: Fraction) -> pa.Table:
@@ -236,12 +293,14 @@ def _solve(tile: pa.Table, ratio: Fraction) -> pa.Table:
     nodes, sizes, copies, matches, prefix_lengths, earlier_circles, slices = (tile[name].to_numpy() for name in names)
     low, high = (np.flatnonzero(slices == tile[side][0].as_py()) for side in ("low", "high"))
     tokens, circles = _Lists(tile["tokens"], tile["weights"]), _Lists(tile["circles"])
+    cliques, alone = tile["clique"].fill_null(0).to_numpy(), tile["clique"].is_null().to_numpy()
 
     roots, n_links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
     for first in range(0, len(low), ROWS_PER_PRODUCT):
         left = low[first : first + ROWS_PER_PRODUCT]
         candidate = tokens.common(left, high, prefix_lengths) >= np.minimum.outer(matches[left], matches[high])
-        # A pair is decided once: in the first circle that has both, and in one order.
+        # A pair is decided once: by its clique, or else in the first circle that has both, and in one order.
+        candidate &= (cliques[left, None] != cliques[high]) | alone[left, None] | alone[high]
         candidate &= circles.common(left, high, earlier_circles) == 0
         candidate &= (slices[left, None] != slices[high]) | (left[:, None] < high)
         rows, columns = candidate.any(axis=1), candidate.any(axis=0)

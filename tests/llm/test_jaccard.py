@@ -85,6 +85,20 @@ def test_a_third_of_the_rows_as_near_copies_and_a_third_as_copies_of_one_text(sp
     assert_same_rows(found.select("doc_id", "component_id", "n_links"), expected)
 
 
+def test_close_copies_are_counted_without_being_compared(spark):
+    def sets(*rows: tuple):
+        schema = "node long, n_shingles long, copies long, tokens array<long>, weights array<long>"
+        table = spark.createDataFrame(rows, schema).selectExpr("*", "1L AS prefix_length", "1L AS matches")
+        return table, table.selectExpr("node", "array(0L) AS circles", "0L AS leader")
+
+    # Any two of the close ones have 90 of 120 shingles in common. The far one has one too many for that.
+    close, far = [(node, 105, 2, [7], [90]) for node in range(50)], (50, 106, 1, [7], [90])
+    members, known = jaccard._find_cliques(*sets(*close, far), Fraction(3, 4))
+    assert_same_rows(known, [(node, 0, 98) for node in range(50)])
+    assert jaccard._tiles(members.where("node < 50")).isEmpty()
+    assert jaccard._solve_tiles(members, Fraction(3, 4)).isEmpty()
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, jaccard.MAX_BROADCAST_ROWS])
 def test_one_row_of_each_group_stays_with_its_columns(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(jaccard, "MAX_BROADCAST_ROWS", broadcast_rows)
