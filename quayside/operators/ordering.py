@@ -122,7 +122,14 @@ def over_groups(df: DataFrame, by: Sequence[str], order_by: Sequence[ColumnOrNam
 
     With no ``by``, the table is one group. ``df`` is materialized, as it is read more than once.
     """
-    rows, order = materialize(df), [F.asc_nulls_last(value) for value in order_by]
+    return over_stored_groups(materialize(df), by, order_by, **measures)
+
+
+def over_stored_groups(
+    rows: DataFrame, by: Sequence[str], order_by: Sequence[ColumnOrName], **measures: Measure
+) -> DataFrame:
+    """``over_groups`` for rows that are cheap to read again."""
+    order = [F.asc_nulls_last(value) for value in order_by]
     window = Window.partitionBy(*by).orderBy(*order)
     in_one_task = {name: measure.result(window, F.lit(None)) for name, measure in measures.items()}
     hot = find_hot_keys(rows, by)
