@@ -71,6 +71,6 @@ def with_clashes(df: DataFrame, *names: str) -> DataFrame:
 
 def run_sql(data_dir: str, sql: str) -> list[tuple]:
     with duckdb.connect() as connection:
-        for name in ("documents", "embeddings", "labels", "pages"):
+        for name in ("documents", "embeddings", "labels", "pages", "conversations"):
             connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
         return connection.execute(sql).fetchall()
