@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -87,6 +87,12 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str, limit: int = CHUNK_BY
     return (batch[rows] for batch in batches for rows in chunk_slices(batch[column], limit))
 
 
+def groups_of(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each value of an integer column that the batches are sorted by, and its rows, still in batches."""
+    pieces = (batch[start:end] for batch in batches for start, end in pairwise(run_bounds(batch[column].to_numpy())))
+    return groupby(pieces, key=lambda piece: piece[column][0].as_py())
+
+
 def blocks_by_bucket(buckets: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
     """One row per bucket with its share of each column packed, so a shuffle moves blocks rather than entries."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
