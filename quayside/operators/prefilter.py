@@ -8,9 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.text import ColumnOrName
+from quayside.operators.joins import lookup
 
-# A Bloom filter with one 64-bit word for every few keys, up to 16 MB. More keys let more rows slip through.
-KEYS_PER_WORD, MAX_WORDS, BITS_PER_KEY = 4, 1 << 21, 4
+# A Bloom filter with a 64-bit word for every few keys lets about one other row in 200 through, at any size.
+KEYS_PER_WORD, BITS_PER_KEY, WORDS_PER_BLOCK = 4, 4, 16
+# The filter of this many keys takes 128 MB.
+MAX_BROADCAST_KEYS = 1 << 26
 
 
 def keep_possible_matches(
@@ -18,23 +21,34 @@ def keep_possible_matches(
 ) -> DataFrame:
     """All rows whose key occurs in ``others``, and by chance a few more. The keys must have the same type.
 
-    ``rows`` is only filtered, by a Bloom filter of bounded size that is built from ``others``.
+    ``rows`` is only filtered, by a Bloom filter that has a block for each range of key hashes. Many tasks
+    build the blocks, which are then broadcast. Keys too many for that are joined by their hashes instead.
     ``key_count``, if it is roughly known, saves a pass over ``others``.
     """
-    hashes = others.where(F.isnotnull(other_key)).select(F.xxhash64(other_key).alias("hash"))
+    hashes = others.where(F.isnotnull(other_key)).select(F.xxhash64(other_key).alias("_hash"))
     if key_count is None:
-        key_count = hashes.agg(F.approx_count_distinct("hash")).first()[0]
-    size = min(MAX_WORDS, 1 + key_count // KEYS_PER_WORD)
-
-    def place(hashed: Column) -> Column:
-        return (F.shiftrightunsigned(hashed, 32) % size).cast("int")
-
-    marks = hashes.select(place(F.col("hash")).alias("place"), _mask(F.col("hash")).alias("bits"))
-    blank = rows.sparkSession.range(size, numPartitions=1).select(F.col("id").cast("int"), F.lit(0))
-    words = marks.union(blank).groupBy("place").agg(F.bit_or("bits").alias("bits"))
-    whole = words.agg(F.sort_array(F.collect_list(F.struct("place", "bits")))["bits"]).scalar()
-    hashed = F.xxhash64(key)
-    return rows.where(F.bitwise_not(F.get(whole, place(hashed))).bitwiseAND(_mask(hashed)) == 0)
+        key_count = hashes.agg(F.approx_count_distinct("_hash")).first()[0]
+    known, sought = F.col("_hash"), F.xxhash64(key)
+    if key_count > MAX_BROADCAST_KEYS:
+        return lookup(rows, hashes.distinct(), {"_hash": sought}, "left_semi", salt="rows")
+
+    def block(hashed: Column) -> Column:
+        return F.shiftrightunsigned(hashed, 32) % (1 + key_count // (KEYS_PER_WORD * WORDS_PER_BLOCK))
+
+    marks = hashes.select(block(known).alias("_block"), _word(known).alias("word"), _mask(known).alias("bits"))
+    words = ", ".join(f"bit_or(if(word = {word}, bits, 0L))" for word in range(WORDS_PER_BLOCK))
+    blocks = marks.groupBy("_block").agg(F.expr(f"array({words})").alias("_words"))
+    all_set = F.bitwise_not(F.get("_words", _word(sought))).bitwiseAND(_mask(sought)) == 0
+    return rows.join(F.broadcast(blocks), (block(sought) == F.col("_block")) & all_set, "left_semi")
+
+
+def keep_matches(rows: DataFrame, others: DataFrame, key: str, key_count: int | None = None) -> DataFrame:
+    """Just the rows whose ``key`` occurs in ``others``. Hardly any other row is shuffled."""
+    return keep_possible_matches(rows, key, others, key, key_count).join(others.select(key), key, "left_semi")
+
+
+def _word(hashed: Column) -> Column:
+    return F.shiftright(hashed, 6 * BITS_PER_KEY).bitwiseAND(WORDS_PER_BLOCK - 1).cast("int")
 
 
 def _mask(hashed: Column) -> Column:

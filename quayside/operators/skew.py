@@ -42,11 +42,20 @@ def find_hot_keys(df: DataFrame, key: Sequence[str]) -> HotKeys:
     They are found in a sample of the key columns. That decides only how work is spread, and never
     which rows take part in it.
     """
+    fraction = min(1.0, SAMPLED_ROWS / min_split_rows(df.sparkSession))
+    return _hottest(df.select(*key).sample(fraction, seed=0), key, F.lit(1 / fraction))
+
+
+def hot_among(counts: DataFrame, key: Sequence[str], rows: str) -> HotKeys:
+    """Like ``find_hot_keys``, from a table that states how many ``rows`` each key has."""
+    large = counts.where(F.col(rows) > min_split_rows(counts.sparkSession))
+    return _hottest(large.select(*key, rows).distinct(), key, F.col(rows))
+
+
+def _hottest(df: DataFrame, key: Sequence[str], weight: Column) -> HotKeys:
     partitions, min_rows = shuffle_partitions(df.sparkSession), min_split_rows(df.sparkSession)
-    fraction = min(1.0, SAMPLED_ROWS / min_rows)
-    sample = df.select(*key).sample(fraction, seed=0)
-    named = sample.select(F.struct(_hash(key).alias("hash"), _spelling(key).alias("spelling")).alias("key"))
-    sizes = named.rollup("key").agg((F.count("*") / fraction).alias("rows"))
+    name = F.struct(_hash(key).alias("hash"), _spelling(key).alias("spelling"))
+    sizes = df.select(name.alias("key"), weight.alias("weight")).rollup("key").agg(F.sum("weight").alias("rows"))
     largest = dict(sizes.where(F.col("rows") > min_rows).orderBy(F.desc("rows")).limit(partitions + 1).collect())
     fair_share = max(min_rows, largest.pop(None, 0) / partitions)
     hot = {key: math.ceil(rows / fair_share) for key, rows in largest.items() if rows > fair_share}

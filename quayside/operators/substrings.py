@@ -1,45 +1,85 @@
-"""A "text contains needle" join made of equi-joins, for two sides of any size."""
+"""A "text contains needle" join made of equi-joins, for two sides of any size.
+
+A *gram* is a few consecutive characters. An index counts each gram's occurrences in the texts and in the
+needles, and every needle is anchored on its rarest gram. References that all start alike are thus found by
+their serial numbers, and a needle with a gram that no text has is dropped at once.
+
+Where a text has an anchor, it is cut to the place and length of the needles anchored so, and the cut is
+looked up. No text is ever compared with a needle that it does not contain.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.text import ColumnOrName
+from quayside.functions.text import ColumnOrName, as_column
 from quayside.operators.joins import lookup
 from quayside.operators.prefilter import keep_possible_matches
+from quayside.operators.skew import hot_among
+from quayside.workspace import stage_table
 
-ANCHOR_WIDTHS = (8, 4, 2, 1, 0)
+# A needle's grams are of the first width that it is long enough for.
+GRAM_WIDTHS = (8, 4, 2, 1, 0)
 
 
 def substring_join(texts: DataFrame, text: ColumnOrName, needles: DataFrame, needle: str) -> DataFrame:
     """Pair rows of ``texts`` and ``needles``, once for each place where the needle occurs.
 
-    A needle is anchored by as many of its first characters as ``ANCHOR_WIDTHS`` allows. Sliding
-    windows of those few widths over each text find where a needle of some length may start, and
-    the text cut to that length is then looked up. No text is ever compared with a needle that it
-    does not contain, so the work does not blow up when millions of needles start alike. Windows
-    that are no anchor, and cuts that are no needle, are dropped before they are shuffled.
-
-    ``needles`` is read several times, so pass a stored table.
+    Both are read several times, so pass stored tables.
     """
-    size = F.length(needle)
-    width = F.coalesce(*(F.when(size >= choice, choice) for choice in ANCHOR_WIDTHS))
-    anchors = needles.select(F.substr(needle, F.lit(1), width).alias("_anchor"), size.alias("_length"))
-    widths, count = needles.agg(F.collect_set(width), F.count("*")).first()
-    windows = (
-        texts.withColumn("_width", F.explode(F.lit(widths).cast("array<int>")))
-        .where(F.length(text) >= F.col("_width"))
-        .withColumn("_start", F.explode(_window_starts(F.length(text), F.col("_width"))))
+    widths, count = needles.agg(F.collect_set(_width(needle)), F.count("*")).first()
+    grams = text_grams(texts, text, widths)
+    anchors = stage_table(rarest_grams(grams, needles, needle), "anchors")
+    # A short needle may have no rare gram. The index tells which those are, so that their texts are spread out.
+    hot_grams = hot_among(anchors, ["_gram"], "in_texts")
+    hot_needles = hot_among(anchors, [needle], "in_texts") if hot_grams else hot_grams
+
+    shapes = anchors.select("_gram", "_offset", F.length(needle).alias("_length")).distinct()
+    anchored = keep_possible_matches(grams, "_gram", anchors, "_gram", count)
+    placed = lookup(anchored, shapes, ["_gram"], "inner", salt="rows", hot=hot_grams).where("_start > _offset")
+    cuts = placed.withColumn(needle, F.substr("_text", F.col("_start") - F.col("_offset"), "_length"))
+    whole = cuts.where(F.length(needle) == F.col("_length")).drop("_text", "_gram", "_start", "_length")
+    sought = lookup(needles, anchors.select(needle, "_offset"), [needle], "inner")
+    return lookup(whole, sought, [needle, "_offset"], "inner", salt="rows", hot=hot_needles).drop("_offset")
+
+
+def text_grams(texts: DataFrame, text: ColumnOrName, widths: Sequence[int]) -> DataFrame:
+    """Each row once for every ``_gram`` of those widths in its ``_text``, with the gram's ``_start`` from 1."""
+    size, width = F.length("_text"), F.col("_width")
+    # The empty needle is found once, at the first place.
+    starts = F.sequence(F.lit(1), F.when(width == 0, 1).otherwise(size - width + 1))
+    return (
+        texts.withColumn("_text", as_column(text))
+        .withColumn("_width", F.explode(F.lit(list(widths)).cast("array<int>")))
+        .where(size >= width)
+        .withColumn("_start", F.explode(starts))
+        .withColumn("_gram", F.substr("_text", "_start", "_width"))
+        .drop("_width")
     )
-    window = F.substr(text, "_start", "_width")
-    anchored = keep_possible_matches(windows, window, anchors, "_anchor", count)
-    starts = lookup(anchored, anchors.distinct(), {"_anchor": window}, "inner")
-    cuts = starts.withColumn(needle, F.substr(text, "_start", "_length")).where(size == F.col("_length"))
-    likely = keep_possible_matches(cuts.drop("_width", "_start", "_length"), needle, needles, needle, count)
-    return lookup(likely, needles, [needle], "inner")
 
 
-def _window_starts(text_size: Column, width: Column) -> Column:
-    """Every position where a window fits. The empty needle is found once, at the first."""
-    return F.sequence(F.lit(1), F.when(width == 0, 1).otherwise(text_size - width + 1))
+def rarest_grams(grams: DataFrame, needles: DataFrame, needle: str) -> DataFrame:
+    """For each needle that may occur, its anchor: the ``_gram``, its ``_offset``, and its count ``in_texts``.
+
+    The candidates overlap by half and cover the needle, so every character has a say at a few grams each.
+    """
+    width = _width(needle)
+    last = F.length(needle) - width
+    offsets = F.array_union(F.sequence(F.lit(0), last, F.greatest(F.shiftright(width, 1), F.lit(1))), F.array(last))
+    candidates = needles.select(needle, F.explode(offsets).alias("_offset"))
+    candidates = candidates.withColumn("_gram", F.substr(needle, F.col("_offset") + 1, width))
+
+    sightings = grams.select("_gram", F.lit(True).alias("in_text")).union(candidates.select("_gram", F.lit(False)))
+    index = sightings.groupBy("_gram").agg(F.count_if("in_text").alias("in_texts"), F.count("*").alias("frequency"))
+    shared = index.where("in_texts > 0 AND frequency > in_texts")
+    counted = lookup(candidates, shared, ["_gram"], salt="rows")
+    # A gram that no text has is without a frequency, and so comes first.
+    rarest = counted.groupBy(needle).agg(F.min(F.struct("frequency", "_offset", "_gram", "in_texts")).alias("anchor"))
+    return rarest.select(needle, "anchor.*").where(F.isnotnull("frequency")).drop("frequency")
+
+
+def _width(needle: str) -> Column:
+    return F.coalesce(*(F.when(F.length(needle) >= width, width) for width in GRAM_WIDTHS))

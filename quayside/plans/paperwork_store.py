@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.prefilter import keep_possible_matches
+from quayside.operators.prefilter import keep_matches
 from quayside.sources.versions import VersionedTable
 from quayside.workspace import stage_table
 
@@ -25,7 +25,7 @@ def decode_new_files(
     new = stage_table(files.join(store.history(), edition, "anti") if store.versions() else files, "new-files")
     new_count = new.count()
     if new_count or not store.versions():
-        wanted = keep_possible_matches(downloads, name, new, name, new_count).join(new, name, "semi")
+        wanted = keep_matches(downloads, new, name, new_count)
         store.commit(new.join(decode(wanted).withColumn("decoded", F.lit(True)), name, "left"))
     current = store.history().join(files, edition, "semi").where("decoded")
     return current.drop("fetched_at", "parts", "decoded", "version")

@@ -12,8 +12,9 @@ from quayside.jobs import JOBS
 from quayside.operators.filters import DateRange
 from quayside.operators.joins import lookup
 from quayside.operators.ordering import RowNumber, over_groups
-from quayside.operators.prefilter import keep_possible_matches
+from quayside.operators.prefilter import MAX_BROADCAST_KEYS, keep_possible_matches
 from quayside.operators.skew import HotKeys, find_hot_keys
+from quayside.operators.substrings import rarest_grams, text_grams
 from quayside.plans.clearance import paid_operations
 from quayside.plans.ledger import ledger_from_tables
 from quayside.session import MIN_SPLIT_ROWS_SETTING
@@ -114,6 +115,24 @@ def test_a_prefilter_keeps_every_match_and_few_other_rows_without_shuffling_them
     assert keep_possible_matches(rows, "id", wanted.limit(0), "id").isEmpty()
 
 
+@pytest.mark.parametrize("keys", [1000, 12_000_000])
+def test_a_prefilter_keeps_its_error_rate_as_keys_grow(spark, keys):
+    assert keep_possible_matches(spark.range(-ROWS, 0), "id", spark.range(keys), "id", keys).count() < ROWS * 0.01
+
+
+def test_keys_too_many_to_broadcast_are_joined_instead(spark, plan_of):
+    kept = keep_possible_matches(spark.range(ROWS), "id", spark.range(0, ROWS, 20), "id", MAX_BROADCAST_KEYS + 1)
+    assert kept.columns == ["id"] and kept.count() == ROWS // 20 and "bit_or" not in plan_of(kept)
+
+
+def test_a_million_needles_with_one_prefix_give_no_hot_anchor(spark):
+    needles = spark.range(1_000_000).selectExpr("concat('MNSI2500', lpad(id, 6, '0')) AS needle")
+    grams = text_grams(needles.selectExpr("concat(needle, '.') AS name"), "name", [8])
+    per_anchor = rarest_grams(grams, needles, "needle").groupBy("_gram", "in_texts").count()
+    total, most_needles, most_texts = per_anchor.agg(F.sum("count"), F.max("count"), F.max("in_texts")).first()
+    assert total == 1_000_000 and most_needles <= 2 and most_texts <= 200
+
+
 def test_one_months_ledger_reads_one_month_of_the_typed_table(spark, small_tables, plan_of, output):
     JOBS["operations_typed_load"](spark, small_tables, output=output)
     ledger = ledger_from_tables(spark, small_tables, dates=DateRange.of_periods("2025-03"), typed_path=output)
