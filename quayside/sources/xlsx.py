@@ -24,10 +24,8 @@ from pyspark import cloudpickle
 # Ship these functions with the task, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The built-in number formats that show a date; those from 27 on are of East Asian calendars.
-DATE_FORMAT_IDS = set(map(str, (14, 15, 16, 17, 22, 27, 28, 29, 30, 31, 36, 50, 51, 54, 57, 58)))
-# Larger numbers would fall after the year 9999, whatever their format says.
-MAX_DAY_NUMBER = 2_957_000
+# The built-in number formats that show a date; those from 27 on are of East Asian and Thai calendars.
+DATE_FORMAT_IDS = set(map(str, (14, 15, 16, 17, 22, *range(27, 32), 34, 35, 36, *range(50, 59), 71, 72, 73, 74, 77, 81)))
 
 
 def workbook_rows(content: bytes) -> Iterator[dict]:
@@ -73,6 +71,8 @@ class _Workbook:
         self._date_styles = {str(place) for place, style in cell_styles if style.get("numFmtId") in date_formats}
         from_1904 = any(item.get("date1904") in ("1", "true") for item in book.iterfind("{*}workbookPr"))
         self._day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
+        # Both date systems end with the year 9999. A larger number is no date, whatever its format says.
+        self._last_second = (datetime.max - self._day_zero) // timedelta(seconds=1)
 
     def cells(self, row: Element) -> list[str | None]:
         """A row's values, with nulls for the cells that it skips."""
@@ -96,10 +96,11 @@ class _Workbook:
             return "FALSE" if value in ("0", "false") else "TRUE"
         if kind != "n":
             return value
-        if cell.get("s", "0") in self._date_styles and 0 <= float(value) < MAX_DAY_NUMBER:
+        if cell.get("s", "0") in self._date_styles and 0 <= float(value) < self._last_second // 86_400 + 1:
             # The 1900 system counts a 29 February 1900 that never was.
             days = float(value) + (self._day_zero.year < 1900 and float(value) < 60)
-            return (self._day_zero + timedelta(seconds=round(days * 86_400))).isoformat(" ").removesuffix(" 00:00:00")
+            moment = self._day_zero + timedelta(seconds=min(round(days * 86_400), self._last_second))
+            return moment.isoformat(" ").removesuffix(" 00:00:00")
         return f"{Decimal(repr(float(value))).normalize():f}"
 
 
@@ -110,5 +111,9 @@ def _text(item: Element) -> str:
 
 
 def _shows_date(format_code: str) -> bool:
-    """Whether a number format has a day or year outside its quoted, bracketed and escaped parts."""
-    return bool(re.search("[dy]", re.sub(r'"[^"]*"|\[[^\]]*]|\\.', "", format_code), re.IGNORECASE))
+    """Whether a number format has a day, month or year outside its quoted, bracketed and escaped parts.
+
+    An ``m`` is the month, unless it follows hours or comes before seconds.
+    """
+    codes = re.sub(r'"[^"]*"|\[(?![hs]+])[^\]]*]|[\\_*].|am/pm', "", format_code.lower())
+    return bool(re.search("[dmy]", re.sub(r"h[^a-z]*mm?(?!m)|(?<!m)mm?[^a-z]*s", "", codes)))
