@@ -27,3 +27,12 @@ class MissingColumnsError(QuaysideError):
     def __init__(self, source: str, columns: Iterable[str]):
         self.columns = list(columns)
         super().__init__(f"{source} lacks required columns: {', '.join(self.columns)}")
+
+
+class UnbalancedLoadError(QuaysideError):
+    """A load did not write what it read. ``gaps`` has the rows and the amount that each such source is short of."""
+
+    def __init__(self, gaps: Mapping[str, tuple], figures_path: str):
+        self.gaps = dict(gaps)
+        named = (f"{source} ({rows} rows, {amount})" for source, (rows, amount) in gaps.items())
+        super().__init__(f"unaccounted for: {', '.join(named)}; nothing is published, see {figures_path}")

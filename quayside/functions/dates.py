@@ -84,6 +84,11 @@ def period_of(day: ColumnOrName) -> Column:
     return F.date_format(as_column(day).cast("date"), PERIOD_FORMAT)
 
 
+def first_day_of(period: ColumnOrName) -> Column:
+    """The first day of a month that is written ``yyyy-MM``."""
+    return F.to_date(F.concat(period, F.lit("-01")))
+
+
 def span_of(day: ColumnOrName) -> Column:
     """The first period of the day's two-month block: January-February, March-April and so on."""
     return period_of(F.add_months(day, F.month(day) % 2 - 1))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.text import (
     ColumnOrName,
+    as_column,
     empty_to_null,
     folded,
     null_to_empty,
@@ -53,6 +54,11 @@ def invoice_key(series: ColumnOrName = "invoice_series", folio: ColumnOrName = "
     return F.when(F.trim(folio) != "", invoice_number(series, folio))
 
 
+def header_key(prefix: ColumnOrName = "prefix", folio: ColumnOrName = "folio") -> Column:
+    """The ``invoice_key`` that an invoice header stands for."""
+    return empty_to_null(F.concat_ws("", folded(prefix), as_column(folio).cast("string")))
+
+
 def composite_key(*parts: ColumnOrName) -> Column:
     """Several cells as one key. Empty parts keep their place; null if all are empty."""
     joined = F.concat_ws(KEY_SEPARATOR, *(null_to_empty(stripped(part)) for part in parts))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,19 @@ from quayside.plans.layout import (
     customs_layout,
 )
 from quayside.plans.operation_reports import GOODS_TABLES, TIMES_COLUMNS, TIMES_ORDER, operation_times
-from quayside.sources.sheets import as_cells, headings_of, plain_headings, with_stale_sheets_emptied, write_sheets
+from quayside.session import concurrently
+from quayside.sources.bundles import MonthlyBundles
+from quayside.sources.sheets import (
+    SHEET,
+    SHEET_AS_READ,
+    arrange_lines,
+    as_cells,
+    headings_of,
+    lines_as_read,
+    number_lines,
+    plain_headings,
+    write_sheets,
+)
 from quayside.sources.tables import literal_table, read_table, read_tables
 from quayside.workspace import new_folder, stage_table
 
@@ -103,7 +116,6 @@ def client_statement_delivery(
 
     headings = {name: heading for name, heading in headings_of(layout).items() if name in rows.columns}
     lines = statement_lines(rows, addressed.dropna().distinct(), as_of, headings)
-    lines = with_stale_sheets_emptied(lines, output, "client", "sheet")
     width = max(len(headings), 3 + len(STATEMENT_TOTALS))
     return write_sheets(lines, output, ["client", "sheet"], ["part", "place"], width)
 
@@ -120,7 +132,7 @@ def customs_reports_delivery(
     """Write each month's layout and container lists, and the operation times of all months, as ordered sheets.
 
     ``layouts`` gives columns and headings for any of ``layout``, ``import``, ``export`` and ``times``.
-    Returns the lines as read back. A rerun replaces only its own months' sheets.
+    Returns the lines as read back. A rerun replaces only its own months' bundles, each whole or not at all.
     """
     output = output or new_folder(spark, "customs-reports")
     headings = {report: headings_of(layouts.get(report, usual)) for report, usual in CUSTOMS_LAYOUTS.items()}
@@ -130,13 +142,16 @@ def customs_reports_delivery(
     for report, rows in {LAYOUT: layout, **container_lists(layout), TIMES: times}.items():
         require_columns(rows, headings[report], f"the {report} report")
 
-    def write(report: str, rows: DataFrame, order: Sequence[str], months: DataFrame | None = None) -> DataFrame:
-        lines = report_lines(rows, headings[report], order, months).withColumn("report", F.lit(report))
-        return write_sheets(lines, output, ["period", "report"], ["place"], len(headings[report]))
+    def write(report: str, rows: DataFrame, order: Sequence[str], months: DataFrame | None = None) -> None:
+        lines = report_lines(rows, headings[report], order, months)
+        bundles.add_arranged([report], arrange_lines(lines, ["period"], ["place"], len(headings[report])))
 
-    layout = stage_table(layout, "customs-layout")
+    bundles, layout = MonthlyBundles(spark, output, file_format=SHEET), stage_table(layout, "customs-layout")
     asked = literal_table(spark, "period string", [(period,) for period in (dates.periods if dates else ())])
     months = layout.select("period").union(asked).distinct()
     monthly = {LAYOUT: layout, **container_lists(layout, "branch")}
-    stored = [write(report, rows, LAYOUT_ORDER, months) for report, rows in monthly.items()]
-    return union_drifting([*stored, write(TIMES, times, TIMES_ORDER)]).select("report", "period", "line_no", "cells")
+    writes = (partial(write, report, rows, LAYOUT_ORDER, months) for report, rows in monthly.items())
+    concurrently(*writes, partial(write, TIMES, times, TIMES_ORDER))
+    stored = bundles.publish(SHEET_AS_READ).items()
+    lines = (lines_as_read(sheets, ["period"]).withColumn("report", F.lit(report)) for report, sheets in stored)
+    return number_lines(union_drifting(lines), ["report", "period"])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions.customs import DOCUMENTED_PREFIXES, is_correspondent
 from quayside.functions.keys import declaration_key, reference_key
 from quayside.functions.text import ColumnOrName, contains_any, empty_to_null
+from quayside.operators.columns import require_columns
 from quayside.operators.joins import lookup
 from quayside.operators.prefilter import keep_possible_matches
 from quayside.operators.rules import with_labels
@@ -34,7 +35,7 @@ def best_descriptions(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     return per_declaration.select("shipment", "serial", F.col("note.text").alias("fine")), per_shipment
 
 
-def resolve_description(operations: DataFrame, entries: DataFrame, selective: bool = False) -> DataFrame:
+def resolve_description(operations: DataFrame, entries: DataFrame | None, selective: bool = False) -> DataFrame:
     """Replace ``goods`` by the best description known, and name its ``goods_source``.
 
     Correspondents' own texts are unreliable, so there the declaration's intake note (``fine``)
@@ -43,7 +44,11 @@ def resolve_description(operations: DataFrame, entries: DataFrame, selective: bo
     Only the keys of operations that can use a note are looked up. The wide rows are then shuffled
     once, and by their unique ``operation_id``, which no large shipment can skew. If the operations
     are a ``selective`` part of all, notes on other shipments are dropped as they are read.
+
+    Operations that come from the store are described already, and take None for ``entries``.
     """
+    if entries is None:
+        return require_columns(operations, ["goods_source"], "the described operations")
     own = empty_to_null(F.trim("goods"))
     distrusted = is_correspondent() | contains_any("reference", *DOCUMENTED_PREFIXES)
     askers = operations.where(distrusted | own.isNull()).select(

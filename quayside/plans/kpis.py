@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions import customs
-from quayside.functions.dates import parse_date, period_of, span_of
+from quayside.functions.dates import first_day_of, parse_date, period_of, span_of
 from quayside.functions.text import any_of, blank_to_null
 from quayside.operators.columns import require_columns, resolve_columns, union_drifting
 from quayside.operators.filters import (
@@ -31,8 +31,8 @@ from quayside.plans.defaults import LEGAL_ENTITIES, REVIEWED_GROUPS
 from quayside.plans.goods import classify_family, resolve_description
 from quayside.plans.operation_reports import GOODS_TABLES, TIMES_INPUTS, operation_times
 from quayside.session import concurrently
+from quayside.sources.bundles import write_bundle
 from quayside.sources.files import escape_name, require_path
-from quayside.sources.sinks import write_bundle
 from quayside.sources.tables import read_table, read_tables
 from quayside.workspace import new_folder, stage_table
 
@@ -202,18 +202,21 @@ def kpi_groupings() -> list[tuple[Column, Column, dict[str, Column]]]:
     ]
 
 
-def kpi_tables(facts: DataFrame) -> dict[str, DataFrame]:
-    """Each KPI as ``(kpi, span, period, member, value)``. Facts are aggregated once per grouping."""
-    groupings = kpi_groupings()
-    rows = union_drifting(
+def kpi_rows(facts: DataFrame) -> DataFrame:
+    """All KPIs as ``(kpi, span, period, member, value)``. Facts are aggregated once per grouping."""
+    return union_drifting(
         facts.where(member.isNotNull())
         .groupBy("span", period.alias("period"), member.alias("member"))
         .agg(*(value.cast("bigint").alias(kpi) for kpi, value in values.items()))
         .unpivot(["span", "period", "member"], None, "kpi", "value")
-        for period, member, values in groupings
-    )
-    rows = stage_table(rows.select(*KPI_COLUMNS), "kpi-rows")
-    return {kpi: rows.where(F.col("kpi") == kpi) for *_, values in groupings for kpi in values}
+        for period, member, values in kpi_groupings()
+    ).select(*KPI_COLUMNS)
+
+
+def kpi_tables(facts: DataFrame) -> dict[str, DataFrame]:
+    """The ``kpi_rows`` as a table for each KPI."""
+    rows = stage_table(kpi_rows(facts), "kpi-rows")
+    return {kpi: rows.where(F.col("kpi") == kpi) for *_, values in kpi_groupings() for kpi in values}
 
 
 def on_time_shares(operations: DataFrame, **statuses: str) -> DataFrame:
@@ -244,7 +247,7 @@ def write_kpi_pack(facts: DataFrame, output: str) -> DataFrame:
 def write_review_pack(facts: DataFrame, output: str) -> DataFrame:
     """Like ``write_kpi_pack`` for stored facts, with port volumes and punctuality as two more KPIs."""
     ports, shares = volume_by_port(facts), on_time_shares(facts, completeness="status")
-    span = span_of(F.to_date(F.concat("period", F.lit("-01"))))
+    span = span_of(first_day_of("period"))
     further = {
         "port_volume": ports.select("span", F.lit(ALL), "port", "reference_count"),
         "on_time_pct": shares.select(span, "period", "branch_type", F.col("on_time_pct").cast("bigint")),

@@ -3,22 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions import customs
 from quayside.functions.dates import month_name
-from quayside.functions.text import count_items, first_non_blank
+from quayside.functions.text import contains_any, count_items, first_non_blank
 from quayside.operators.columns import project_layout, union_drifting
-from quayside.operators.filters import ClientScope, DateRange, filter_contains, filter_positive
+from quayside.operators.filters import ClientScope, DateRange, filter_positive
 from quayside.plans.clearance import PAID_DATE_COLUMNS, paid_operations, payment_days, with_dates
 from quayside.plans.goods import DESCRIPTION_COLUMNS, resolve_description
-from quayside.session import concurrently
-from quayside.sources.sinks import periods_in, write_report
+from quayside.sources.bundles import MonthlyBundles
 from quayside.sources.tables import SCHEMAS, read_table
-from quayside.workspace import materialize, new_folder
+from quayside.workspace import new_folder
 
 # Each container list, and the text in the operation type that puts a declaration on it.
 DIRECTIONS = {"import": "Importación", "export": "Exportación"}
@@ -50,7 +48,7 @@ def with_packaging(operations: DataFrame) -> DataFrame:
 
 
 def customs_layout(
-    operations: DataFrame, entries: DataFrame, scope: ClientScope | None = None, dates: DateRange | None = None
+    operations: DataFrame, entries: DataFrame | None, scope: ClientScope | None = None, dates: DateRange | None = None
 ) -> DataFrame:
     """One layout row per paid operation: values, duties, their funding, cargo and clearance days."""
     cargo = _declared_cargo(paid_operations(operations, scope, dates), entries, bool(scope or dates))
@@ -66,34 +64,27 @@ def customs_layout(
     return layout.select(*LAYOUT_COLUMNS)
 
 
-def container_lists(layout: DataFrame, *keep: str) -> dict[str, DataFrame]:
-    """For each of ``DIRECTIONS``, the layout rows that moved containers that way; ``keep`` adds columns."""
-    moved = filter_positive(layout, "container_count").withColumn("month_name", month_name("paid_on"))
-    return {
-        direction: project_layout(
-            filter_contains(moved, "operation_type", text).withColumn("direction", F.lit(direction)),
-            [*CONTAINER_COLUMNS, *keep],
-            source="layout",
-        )
-        for direction, text in DIRECTIONS.items()
-    }
+def container_moves(layout: DataFrame, *keep: str) -> DataFrame:
+    """The layout rows that moved containers, once for each ``direction`` that they name; ``keep`` adds columns."""
+    named = (F.when(contains_any("operation_type", text), direction) for direction, text in DIRECTIONS.items())
+    moved = filter_positive(layout, "container_count").withColumn("direction", F.explode(F.array(*named)))
+    listed = moved.where(F.isnotnull("direction")).withColumn("month_name", month_name("paid_on"))
+    return project_layout(listed, [*CONTAINER_COLUMNS, *keep], source="layout")
 
 
-def write_container_lists(layout: DataFrame, output: str, periods: Sequence[str] = ()) -> list[DataFrame]:
-    """Write both lists for ``periods``, by default those of ``layout``, even where they are empty."""
-    periods = periods or periods_in(layout)
-    lists = container_lists(layout).items()
-    return concurrently(*(partial(write_report, rows, f"{output}/{name}_containers", periods) for name, rows in lists))
+def container_lists(layout: DataFrame, *keep: str) -> dict[str, DataFrame]:
+    """The ``container_moves`` as a list for each of ``DIRECTIONS``."""
+    moves = container_moves(layout, *keep)
+    return {direction: moves.where(F.col("direction") == direction) for direction in DIRECTIONS}
 
 
-def write_layout_bundle(layout: DataFrame, output: str, periods: Sequence[str] = ()) -> DataFrame:
-    """Write the layout by period and sorted by branch, then the container lists made from it."""
-    stored = write_report(layout, f"{output}/layout", periods, sort_by=LAYOUT_ORDER, nulls_first=True)
-    write_container_lists(stored, output, periods)
-    return stored
+def add_container_lists(bundles: MonthlyBundles, layout: DataFrame) -> None:
+    """Write both lists for each period's bundle, in one pass over the layout."""
+    moves = container_moves(layout).withColumn("report", F.col("direction"))
+    bundles.add_arranged(list(DIRECTIONS), moves.hint("rebalance", "report", "period"))
 
 
-def _declared_cargo(paid: DataFrame, entries: DataFrame, selective: bool) -> DataFrame:
+def _declared_cargo(paid: DataFrame, entries: DataFrame | None, selective: bool) -> DataFrame:
     return with_packaging(resolve_description(paid, entries, selective)).withColumns(customs.split_amendments())
 
 
@@ -123,10 +114,13 @@ def customs_layout_report(
     dates: DateRange | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Write each month's customs layout together with its two container lists."""
+    """Publish each month's customs layout, sorted by branch, and its two container lists as one bundle."""
     operations = _read_operations(spark, data_dir, (*LAYOUT_COLUMNS, *LAYOUT_INPUTS))
     layout = customs_layout(operations, read_table(spark, data_dir, "entry_references"), scope, dates)
-    return write_layout_bundle(layout, output or new_folder(spark, "customs-layout"), dates.periods if dates else ())
+    bundles = MonthlyBundles(spark, output or new_folder(spark, "customs-layout"), dates.periods if dates else ())
+    bundles.add("layout", layout, LAYOUT_ORDER, nulls_first=True)
+    add_container_lists(bundles, bundles.staged("layout"))
+    return bundles.publish()["layout"]
 
 
 def container_report(
@@ -137,10 +131,10 @@ def container_report(
     dates: DateRange | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Write each month's import and export container lists, without the full layout."""
+    """Publish each month's import and export container lists as one bundle, without the full layout."""
     operations = _read_operations(spark, data_dir, (*CONTAINER_COLUMNS, *CARGO_INPUTS))
     paid = paid_operations(filter_positive(operations, count_items("containers")), scope, dates)
     cargo = _declared_cargo(paid, read_table(spark, data_dir, "entry_references"), bool(scope or dates))
-    shared = materialize(project_layout(cargo, CONTAINER_COLUMNS, strict=False))
-    output = output or new_folder(spark, "containers")
-    return union_drifting(write_container_lists(shared, output, dates.periods if dates else ()))
+    bundles = MonthlyBundles(spark, output or new_folder(spark, "containers"), dates.periods if dates else ())
+    add_container_lists(bundles, cargo)
+    return union_drifting(bundles.publish().values())

@@ -16,7 +16,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.errors import FailedPeriodsError, MissingInputError
+from quayside.errors import FailedPeriodsError
 from quayside.functions.customs import total_taxes
 from quayside.functions.dates import period_label, period_of, span_of
 from quayside.functions.keys import folded_key
@@ -25,8 +25,9 @@ from quayside.operators.filters import ClientScope, DateRange
 from quayside.operators.ordering import sort_report
 from quayside.plans.clearance import paid_operations
 from quayside.plans.layout import DIRECTIONS, LAYOUT_ORDER, container_lists, customs_layout
-from quayside.sources.files import list_names, make_folder, move_new
-from quayside.sources.sinks import write_bundle, write_table
+from quayside.sources.bundles import REVISION, current_folder, current_revision
+from quayside.sources.files import make_folder, move_new
+from quayside.sources.sinks import write_table, write_tables
 from quayside.sources.tables import literal_table, read_table, read_tables
 from quayside.sources.versions import VersionedTable
 
@@ -34,7 +35,6 @@ log = logging.getLogger(__name__)
 
 SENT, REQUEST_SENT, PENDING = "sent", "request_sent", "pending"
 PUBLISHED, SKIPPED, FAILED = "published", "skipped", "failed"
-REVISION = "revision="
 LOG_COLUMNS = (
     "period string, status string, outcome string, run_day date, row_count bigint, taxes decimal(28,2), error string"
 )
@@ -119,12 +119,12 @@ def publish_layout(
         try:
             ordered = sort_report(customs_layout(known, entries, scope, dates), LAYOUT_ORDER, nulls_first=True)
             layout = write_table(ordered, f"{staged}/layout")
-            tables = {"layout": layout, **write_bundle(container_lists(layout), staged)}
+            tables = {"layout": layout, **write_tables(container_lists(layout), staged)}
             totals = layout.agg(F.count("*"), sum_money("taxes")).first()
             make_folder(spark, folder)
             if deliver:
                 deliver(period, tables)
-            move_new(spark, staged, f"{folder}/{REVISION}{_last_revision(spark, folder) + 1}")
+            move_new(spark, staged, f"{folder}/{REVISION}{current_revision(spark, folder) + 1}")
             entry = LogEntry(period, REQUEST_SENT if on_request else SENT, PUBLISHED, run_day, *totals)
         except Exception as error:
             log.error("publishing %s failed and stays pending: %s", period, error)
@@ -135,15 +135,8 @@ def publish_layout(
 
 def published_bundle(spark: SparkSession, output: str, period: str) -> dict[str, DataFrame]:
     """The layout and container lists that are in force for a period."""
-    folder = f"{output}/monthly/{period}"
-    if not (revision := _last_revision(spark, folder)):
-        raise MissingInputError(f"{period} has not been published in {output}")
-    return {name: spark.read.parquet(f"{folder}/{REVISION}{revision}/{name}") for name in ("layout", *DIRECTIONS)}
-
-
-def _last_revision(spark: SparkSession, folder: str) -> int:
-    names = (name for name in list_names(spark, folder) if name.startswith(REVISION))
-    return max((int(name.removeprefix(REVISION)) for name in names), default=0)
+    folder = current_folder(spark, f"{output}/monthly/{period}", period)
+    return {name: spark.read.parquet(f"{folder}/{name}") for name in ("layout", *DIRECTIONS)}
 
 
 def month_calendar(df: DataFrame, day: str) -> DataFrame:

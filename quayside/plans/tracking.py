@@ -23,8 +23,9 @@ from quayside.plans import tracking_sheets as sheets
 from quayside.plans.clearance import with_dates
 from quayside.plans.tracking_sheets import OTHER_GOODS_SHEET, PRODUCTIVE_SHEET, RECORD_ID, as_fields, value_of
 from quayside.session import concurrently
+from quayside.sources.bundles import write_bundle
 from quayside.sources.files import escape_name
-from quayside.sources.sinks import write_bundle, write_findings, write_table
+from quayside.sources.sinks import write_findings, write_table
 from quayside.sources.tables import read_table, read_tables
 from quayside.workspace import materialize, new_folder, stage_table
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,6 +16,13 @@ CONCURRENT_JOBS = 8
 # A group of at most this many rows is not worth splitting over several tasks.
 MIN_SPLIT_ROWS_SETTING, DEFAULT_MIN_SPLIT_ROWS = "spark.quayside.minSplitRows", 50_000
 
+# Streaming state outgrows memory, as late rows are never dropped. A batch should save only what it changed.
+STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 # Results do not depend on these settings; speed does.
 SETTINGS = {
     # Broadcast a join side only after measuring it, and split the partitions of hot keys.
@@ -26,11 +34,7 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # A report has a folder per month. Ten years of them are listed faster without a job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
-    # Streaming state outgrows memory, as late rows are never dropped.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_STORE_SETTINGS,
     # Keep checkpoints small, and let Spark discard those that nothing refers to any more.
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -49,6 +53,22 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of a session's settings for a while. A stream that is started meanwhile keeps them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways the session splits a shuffle, and so how far a hot group is worth spreading."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

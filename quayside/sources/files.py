@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from urllib.parse import quote
 
@@ -10,8 +12,12 @@ from pyspark.sql import functions as F
 
 from quayside.errors import MissingInputError
 from quayside.functions.text import ColumnOrName
+from quayside.session import Result
 
 HIDDEN_PREFIXES = (".", "_")
+CONCURRENT_REQUESTS = 8
+# Spark may triple the length of a folder's name as it escapes it, and file systems allow 255 bytes.
+LONGEST_NAME, KEPT_OF_LONG_NAME, DIGEST_LENGTH = 80, 40, 32
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -59,6 +65,19 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def for_each(request: Callable[[str], Result], names: Iterable[str]) -> list[Result]:
+    """Make a request to the storage for each name, a few at a time, since most of its time is spent waiting."""
+    with ThreadPoolExecutor(CONCURRENT_REQUESTS) as pool:
+        return list(pool.map(request, names))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and those above it, unless they exist."""
     filesystem, location = _locate(spark, path)
@@ -73,6 +92,12 @@ def move_new(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full form of a path, as Spark takes it."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def as_uri(spark: SparkSession, path: str) -> str:
     """The full, escaped URI of a path, which means the same to every machine and library."""
     filesystem, location = _locate(spark, path)
@@ -90,6 +115,14 @@ def unescape_name(name: ColumnOrName) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
 
 
+def folder_name(name: ColumnOrName) -> Column:
+    """A name of any length and script as a partition value: URL-encoded, or else its start and a digest."""
+    encoded = F.url_encode(name)
+    start = F.regexp_replace(F.substring(encoded, 1, KEPT_OF_LONG_NAME), "%.?$", "")
+    shortened = F.concat(start, F.lit("~"), F.substring(F.sha2(name, 256), 1, DIGEST_LENGTH))
+    return F.when(F.length(encoded).between(1, LONGEST_NAME), encoded).otherwise(shortened)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

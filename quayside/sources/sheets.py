@@ -7,6 +7,7 @@ large one is written by several tasks. Cells that a line does not have are left
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +15,18 @@ from pyspark.sql import functions as F
 from quayside.functions.dates import format_date
 from quayside.functions.text import null_to_empty
 from quayside.operators.columns import Layout, quoted, union_drifting
+from quayside.operators.joins import lookup
 from quayside.operators.ordering import RowNumber, over_groups, sort_report
-from quayside.sources.files import any_data_file
+from quayside.sources.files import exists, folder_name
 from quayside.sources.sinks import CSV
 from quayside.workspace import materialize, stage_table
 
+SHEET = CSV | {"header": "false"}
 # Without these, Spark would read an empty cell as one that the line does not have.
-KEEP_EMPTY_CELLS = {"nullValue": "\0absent\0", "emptyValue": ""}
+SHEET_AS_READ = SHEET | {"nullValue": "\0absent\0", "emptyValue": ""}
+NAMES = "_names"
+# Up to this many owners' folders are read back by name. For more, all folders are read and the others dropped.
+FEW_OWNERS = 10_000
 
 
 def plain_headings(columns: Iterable[str]) -> dict[str, str]:
@@ -40,43 +46,44 @@ def as_cells(df: DataFrame, columns: Iterable[str]) -> Column:
     return F.array(*(null_to_empty(value.cast("string")) for value in values)).alias("cells")
 
 
-def write_sheets(lines: DataFrame, path: str, by: Sequence[str], order_by: Sequence[str], width: int) -> DataFrame:
-    """Replace the sheets that the values of ``by`` name with ``lines``, each of at most ``width`` ``cells``.
+def arrange_lines(lines: DataFrame, by: Sequence[str], order_by: Sequence[str], width: int) -> DataFrame:
+    """Lines of at most ``width`` ``cells``, ready to be written: in ascending order, nulls first, a column per cell."""
+    cells = (f"get(cells, {place}) AS cell_{place}" for place in range(width))
+    return sort_report(stage_table(lines, "sheet-lines"), [*by, *order_by], nulls_first=True).selectExpr(*by, *cells)
 
-    Lines are in ascending order, nulls first. Returns those sheets as they read back: ``by``,
-    ``line_no`` from 0, and ``cells``.
-    """
-    lines = stage_table(lines, "sheet-lines")
-    folders = {name: F.url_encode(name) for name in by}
-    cells = (F.get("cells", place).alias(f"cell_{place}") for place in range(width))
-    arranged = sort_report(lines.withColumns(folders), [*by, *order_by], nulls_first=True).select(*by, *cells)
-    options = CSV | {"header": "false", "partitionOverwriteMode": "dynamic"}
-    arranged.write.save(path, mode="overwrite", partitionBy=list(by), **options)
-
-    stored = _read_lines(lines.sparkSession, path, by, width).join(lines.select(*by).distinct(), list(by), "semi")
-    numbered = over_groups(stored, by, ["file", "place"], line_no=RowNumber())
+
+def lines_as_read(stored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The ``cells`` of each line in a scan of sheets, with its ``place`` among their files."""
+    place = F.struct(stored.metadataColumn("_metadata")["file_name"].alias("file"), F.monotonically_increasing_id())
+    cells = F.array_compact(F.array(*(name for name in stored.columns if name not in by)))
+    return stored.select(*by, place.alias("place"), cells.alias("cells")).where(F.size("cells") > 0)
+
+
+def number_lines(lines: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``by``, ``line_no`` from 0, and ``cells``, for ``lines_as_read``."""
+    numbered = over_groups(lines, by, ["place"], line_no=RowNumber())
     return numbered.select(*by, (F.col("line_no") - 1).alias("line_no"), "cells")
 
 
-def with_stale_sheets_emptied(lines: DataFrame, path: str, owner: str, sheet: str) -> DataFrame:
-    """Add a line without cells for each stored sheet that one of these owners no longer has."""
-    if not any_data_file(lines.sparkSession, path):
-        return lines
-    current = materialize(lines.select(owner, sheet).distinct())
-    stored = _read_lines(lines.sparkSession, path, [owner, sheet], 1).select(owner, sheet).distinct()
-    return union_drifting([lines, stored.join(current, owner, "semi").join(current, [owner, sheet], "anti")])
-
-
-def _read_lines(spark: SparkSession, path: str, by: Sequence[str], width: int) -> DataFrame:
-    cells = [f"cell_{place}" for place in range(width)]
-    schema = ", ".join(f"{name} string" for name in (*cells, *by))
-    return (
-        spark.read.load(path, schema=schema, **CSV | {"header": "false"} | KEEP_EMPTY_CELLS)
-        .select(
-            *(null_to_empty(F.url_decode(name)).alias(name) for name in by),
-            F.col("_metadata.file_name").alias("file"),
-            F.monotonically_increasing_id().alias("place"),
-            F.array_compact(F.array(*cells)).alias("cells"),
-        )
-        .where(F.size("cells") > 0)
-    )
+def write_sheets(lines: DataFrame, path: str, by: Sequence[str], order_by: Sequence[str], width: int) -> DataFrame:
+    """Replace the sheets of some owners, and return their ``number_lines`` as they read back.
+
+    ``by`` names a sheet, its owner first. Any name will do: a long one is shortened for its folder, and the
+    table ``_names`` says what each folder stands for. Sheets that an owner no longer has are emptied.
+    """
+    spark, by, folders = lines.sparkSession, list(by), [f"{name}_folder" for name in by]
+    in_folders = {name: folder_name(name) for name in by}
+    current = stage_table(lines.select(*by).distinct().withColumns(dict(zip(folders, in_folders.values()))), "sheets")
+    index = f"{path}/{NAMES}"
+    known = materialize(spark.read.schema(current.schema).parquet(index)) if exists(spark, index) else current.limit(0)
+    current.join(known, by, "anti").write.parquet(index, mode="append")
+
+    stale = known.join(current, by[0], "semi").join(current, by, "anti").select(*by)
+    arranged = arrange_lines(union_drifting([lines, stale]).withColumns(in_folders), by, order_by, width)
+    arranged.write.save(path, mode="overwrite", partitionBy=by, partitionOverwriteMode="dynamic", **SHEET)
+
+    owners = [owner for (owner,) in current.select(folders[0]).distinct().take(FEW_OWNERS + 1)]
+    own = [f"{path}/{by[0]}={quote(owner, safe='+')}" for owner in owners] if 0 < len(owners) <= FEW_OWNERS else path
+    stored = lines_as_read(spark.read.load(own, schema=arranged.schema, basePath=path, **SHEET_AS_READ), by)
+    named = lookup(stored.withColumnsRenamed(dict(zip(by, folders))), current, folders, "inner")
+    return number_lines(named, by)

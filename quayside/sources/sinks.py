@@ -7,13 +7,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quayside.operators.columns import quoted
 from quayside.operators.filters import check_periods
 from quayside.operators.ordering import sort_report
 from quayside.session import concurrently
-from quayside.sources.files import any_data_file, exists, list_names, require_path
+from quayside.sources.files import any_data_file, exists, folder_name, list_names, require_path
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +39,12 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return _read_back(df, path)
 
 
+def write_tables(tables: Mapping[str, DataFrame], path: str) -> dict[str, DataFrame]:
+    """Write several tables side by side, each in the subfolder of its name."""
+    writes = (partial(write_table, table, f"{path}/{name}") for name, table in tables.items())
+    return dict(zip(tables, concurrently(*writes)))
+
+
 def write_report(
     df: DataFrame,
     path: str,
@@ -93,37 +98,25 @@ def write_split(df: DataFrame, path: str, by: str, sort_by: Sequence[str]) -> Da
 
     The column also stays in the files, as folder names cannot carry every value faithfully.
     """
-    parts = sort_report(df.withColumn("part", F.url_encode(by)), ["part", *sort_by])
+    parts = sort_report(df.withColumn("part", folder_name(by)), ["part", *sort_by])
     parts.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy="part")
     if not any(name.startswith("part=") for name in list_names(df.sparkSession, path)):
         df.limit(0).write.parquet(f"{path}/part={PLACEHOLDER}")
     return _read_back(df, path)
 
 
-def write_bundle(tables: Mapping[str, DataFrame], path: str, optional: Iterable[str] = ()) -> dict[str, DataFrame]:
-    """Write several tables as one report, each in the subfolder of its name.
-
-    An ``optional`` table without rows is left out, unless it has an earlier version to replace.
-    """
-    optional = set(optional)
-
-    def write(name: str, table: DataFrame) -> DataFrame:
-        folder = f"{path}/{name}"
-        if name in optional and not exists(table.sparkSession, folder) and table.isEmpty():
-            return table
-        return write_table(table, folder)
-
-    return dict(zip(tables, concurrently(*(partial(write, name, table) for name, table in tables.items()))))
-
-
 def write_findings(df: DataFrame, path: str, what: str) -> DataFrame:
     """Write a list of problems in full, and warn with the first few of them."""
-    stored = write_table(df, path)
-    if examples := stored.take(LOGGED_FINDINGS):
-        log.warning("%s (all are listed in %s): %s", what, path, "; ".join(str(tuple(row)) for row in examples))
+    warn_of(stored := write_table(df, path), path, what)
     return stored
 
 
+def warn_of(findings: DataFrame, path: str, what: str) -> None:
+    """Log the first few of the problems that are stored at a path, if there are any."""
+    if examples := findings.take(LOGGED_FINDINGS):
+        log.warning("%s (all are listed in %s): %s", what, path, "; ".join(str(tuple(row)) for row in examples))
+
+
 def _period_folder(path: str, period: str) -> str:
     return f"{path}/period={period}"
 

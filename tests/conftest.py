@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import os
-from contextlib import contextmanager
+from functools import partial
 
 import pytest
 
-from quayside.session import build_session
+from quayside.session import build_session, changed_settings
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -43,19 +43,4 @@ def output(tmp_path) -> str:
 @pytest.fixture
 def settings(spark):
     """A context manager that changes session settings for a while."""
-
-    @contextmanager
-    def changed(values: dict[str, str]):
-        before = {name: spark.conf.get(name, None) for name in values}
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
-
-    return changed
+    return partial(changed_settings, spark)

@@ -5,14 +5,18 @@ from __future__ import annotations
 import csv
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from quayside.errors import MissingColumnsError
 from quayside.operators.filters import DateRange
 from quayside.plans.deliveries import client_statement_delivery, customs_reports_delivery
+from quayside.sources.bundles import MonthlyBundles, current_folder
 from quayside.sources.sheets import write_sheets
-from tests.builders import write_tables
+from quayside.sources.sinks import write_split
+from quayside.sources.tables import literal_table
+from tests.builders import stored_rows, write_tables
 from tests.comparison import assert_same_rows
 
 
@@ -50,6 +54,14 @@ def test_a_statement_replaces_a_clients_notice_and_leaves_other_clients_alone(sp
 
 
 def test_customs_reports_take_the_callers_headings_and_a_rerun_replaces_only_its_months(spark, tmp_path, output):
+    def in_force(period: str, report: str) -> list[list[str]]:
+        return opened(current_folder(spark, f"{output}/period={period}"), f"report={report}")
+
+    def all_but_exports(bundles, names, rows, write=MonthlyBundles.add_arranged):
+        if "export" in names:
+            raise OSError("disk full")
+        write(bundles, names, rows)
+
     imported = {"operation_type": "Importación", "containers": "A"}
     rows = [
         {"pay_date": "2026-03-02", "branch": "VERACRUZ", **imported},
@@ -63,14 +75,17 @@ def test_customs_reports_take_the_callers_headings_and_a_rerun_replaces_only_its
 
     layouts = dict.fromkeys(["layout", "import", "export", "times"], {"paid_on": " Pago."})
     customs_reports_delivery(spark, data, layouts=layouts, output=output)
-    assert opened(output, "period=2026-03", "report=import") == [[" Pago."], ["03/03/2026"], ["02/03/2026"]]
-    assert opened(output, "period=2026-03", "report=export") == [[" Pago."]]
-    assert opened(output, "period=ALL", "report=times") == [[" Pago."], ["01/02/2026"], ["02/03/2026"], ["03/03/2026"]]
+    assert in_force("2026-03", "import") == [[" Pago."], ["03/03/2026"], ["02/03/2026"]]
+    assert in_force("2026-03", "export") == [[" Pago."]]
+    assert in_force("ALL", "times") == [[" Pago."], ["01/02/2026"], ["02/03/2026"], ["03/03/2026"]]
 
     march, nothing = DateRange.of_periods("2026-03"), write_tables(tmp_path / "empty")
+    with patch.object(MonthlyBundles, "add_arranged", all_but_exports), pytest.raises(OSError, match="disk full"):
+        customs_reports_delivery(spark, nothing, dates=march, layouts=layouts, output=output)
+    assert len(in_force("2026-03", "layout")) == len(in_force("2026-03", "import")) == 3
     assert customs_reports_delivery(spark, nothing, dates=march, layouts=layouts, output=output).count() == 4
-    assert opened(output, "period=2026-03", "report=layout") == [[" Pago."]]
-    assert opened(output, "period=2026-02", "report=layout") == [[" Pago."], ["01/02/2026"]]
+    assert in_force("2026-03", "layout") == [[" Pago."]]
+    assert in_force("2026-02", "layout") == [[" Pago."], ["01/02/2026"]]
 
 
 def test_a_large_sheet_is_written_by_several_tasks_and_reads_back_in_order(spark, settings, output):
@@ -79,3 +94,18 @@ def test_a_large_sheet_is_written_by_several_tasks_and_reads_back_in_order(spark
         stored = write_sheets(lines, output, ["client"], ["place"], width=3)
     assert len(list(Path(output, "client=A").glob("*.csv"))) > 1
     assert_same_rows(stored, [("A", place, [str(place), ""]) for place in range(500)])
+
+
+def test_any_name_is_delivered_and_a_rerun_for_one_client_opens_no_other_clients_file(spark, tmp_path, output):
+    def lines(*clients: str):
+        rows = [(client, client, 0, [client]) for client in clients]
+        return literal_table(spark, "client string, sheet string, place int, cells array<string>", rows)
+
+    names = ["Ж" * 300, "Ж" * 299 + "Я", "*" * 80, "../a=b/{c} 100%", ""]
+    assert_same_rows(write_sheets(lines(*names), output, ["client", "sheet"], ["place"], 2), lines(*names))
+    assert_same_rows(write_split(lines(*names), str(tmp_path / "split"), "client", ["place"]), lines(*names))
+    for file in Path(output).glob("client=*/*/*.csv"):
+        file.write_bytes(b"deliberately corrupted for the test, so that its checksum fails")
+    again = lines(*names[1:4])
+    assert_same_rows(write_sheets(again, output, ["client", "sheet"], ["place"], 2), again)
+    assert sorted(row["client"] for row in stored_rows(f"{output}/_names")) == sorted(names)

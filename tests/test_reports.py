@@ -15,6 +15,7 @@ from quayside import cli
 from quayside.errors import FailedPeriodsError, MissingColumnsError
 from quayside.operators.filters import ClientScope, DateRange
 from quayside.plans import clearance, documents, kpis, layout, operation_reports, publishing, receivables
+from quayside.sources.bundles import current_folder, read_bundles
 from quayside.sources.tables import literal_table
 from tests.builders import frame, stored_rows, subfolders, write_tables
 from tests.comparison import assert_same_rows
@@ -82,12 +83,12 @@ def test_the_layout_bundle_is_sorted_and_has_both_lists(spark, tmp_path, output)
         operation("2026-03-04", branch=None),
     ]
     layout.customs_layout_report(spark, write_tables(tmp_path, operations=rows), output=output)
-    assert ids(f"{output}/layout/period=2026-03") == [3, 2, 1]
-    assert list(stored_rows(f"{output}/layout/period=2026-03")[0]) == [
+    assert ids(f"{output}/period=2026-03/revision=1/report=layout") == [3, 2, 1]
+    assert list(stored_rows(f"{output}/period=2026-03/revision=1/report=layout")[0]) == [
         name for name in layout.LAYOUT_COLUMNS if name != "period"
     ]
-    assert ids(f"{output}/import_containers/period=2026-03") == [1]
-    exports = spark.read.parquet(f"{output}/export_containers")
+    assert ids(f"{output}/period=2026-03/revision=1/report=import") == [1]
+    exports = read_bundles(spark, output, ["export"])["export"].drop("revision")
     assert exports.isEmpty() and set(exports.columns) == set(layout.CONTAINER_COLUMNS)
 
 
@@ -149,7 +150,7 @@ def test_a_bundle_that_cannot_be_completed_is_neither_delivered_nor_published(sp
 
     rows = [operation("2026-03-02"), operation("2026-03-30", recorded_at="2026-04-05")]
     operations, notes, delivered = frame(spark, "operations", *rows), frame(spark, "entry_references"), []
-    lists_unwritable = patch.object(publishing, "write_bundle", side_effect=OSError("disk full"))
+    lists_unwritable = patch.object(publishing, "write_tables", side_effect=OSError("disk full"))
     with lists_unwritable:
         assert run(1) == "failed"
     assert not delivered and not Path(output, "monthly").exists()
@@ -193,7 +194,8 @@ def test_the_kpi_bundle_covers_the_chosen_months_and_warns_if_they_are_empty(spa
     )
     pack = kpis.kpi_pack(spark, data, year=2026, months=[1, 3], output=output)
     assert_same_rows(pack.where("kpi = 'row_count'").select("period", "value"), [("2026-01", 1), ("2026-03", 1)])
-    assert len(subfolders(output)) == 11 and {"port_volumes", "delay_reason_crosstab"} < set(subfolders(output))
+    tables = subfolders(current_folder(spark, output))
+    assert len(tables) == 11 and {"port_volumes", "delay_reason_crosstab"} < set(tables)
     assert "hold no operations" not in caplog.text
     assert kpis.kpi_pack(spark, data, year=2020, output=output).isEmpty()
     assert "hold no operations" in caplog.text
@@ -205,7 +207,8 @@ def test_a_kpi_pack_is_made_from_an_exported_report_with_its_own_status_for_one_
         report.write.parquet(path)
         pack = kpis.kpi_pack(spark, str(tmp_path), report_path=path, scope=ClientScope(["acme"]), output=output)
         assert_same_rows(pack.where("kpi = 'client_volume'").select("member", "value"), [("ACME", 1)])
-        return [(row["reason"], row["first_client"]) for row in stored_rows(f"{output}/delay_reason_crosstab")]
+        crosstab = stored_rows(f"{current_folder(spark, output)}/delay_reason_crosstab")
+        return [(row["reason"], row["first_client"]) for row in crosstab]
 
     exported = literal_table(
         spark,
@@ -231,7 +234,8 @@ def test_each_group_reviews_only_its_own_rows_and_a_rerun_leaves_the_others_alon
     files = sorted(Path(output, "both").rglob("*"))
     assert kpis.client_group_review(spark, data, groups={"one": groups["one"]}, year=2020, output=output).isEmpty()
     assert "hold no operations" in caplog.text and sorted(Path(output, "both").rglob("*")) == files
-    assert len(subfolders(f"{output}/one")) == 12 and "delay_reason_crosstab" in subfolders(f"{output}/one")
+    tables = subfolders(current_folder(spark, f"{output}/one"))
+    assert len(tables) == 12 and "delay_reason_crosstab" in tables
 
 
 def test_statements_are_split_by_line_in_order_and_without_absent_display_columns(spark, tmp_path, output):

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quayside import workspace
 from quayside.errors import MissingColumnsError, MissingInputError, QuaysideError
-from quayside.sources import database, downloads, sinks, tables
+from quayside.sources import bundles, database, downloads, sinks, tables
 from quayside.sources.files import escape_name
 from quayside.sources.tables import literal_table
 from quayside.sources.versions import VersionedTable
@@ -85,10 +85,23 @@ def test_a_sorted_period_is_in_order_across_its_files(spark, settings, output):
 
 def test_a_bundle_leaves_out_empty_optional_tables_but_never_keeps_stale_ones(spark, output):
     full, empty = report(spark, ("2026-01", 1)), report(spark)
-    sinks.write_bundle({"main": empty, "once": full, "never": empty}, output, optional=["once", "never"])
-    sinks.write_bundle({"once": empty}, output, optional=["once"])
-    assert subfolders(output) == ["main", "once"]
-    assert stored_rows(f"{output}/once") == []
+    bundles.write_bundle({"main": empty, "once": full, "never": empty}, output, optional=["once", "never"])
+    assert subfolders(bundles.current_folder(spark, output)) == ["main", "once"]
+    bundles.write_bundle({"main": full, "once": empty}, output, optional=["once"])
+    assert subfolders(bundles.current_folder(spark, output)) == ["main"]
+
+
+def test_a_failed_or_overtaken_run_leaves_the_bundle_in_force_whole(spark, output):
+    bundles.write_bundle(dict.fromkeys("ab", report(spark, ("2026-01", 1))), output)
+    broken = spark.range(1).select(F.raise_error("interrupted").cast("int").alias("n"))
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        bundles.write_bundle({"a": report(spark, ("2026-01", 2)), "b": broken}, output)
+    assert [stored_rows(f"{bundles.current_folder(spark, output)}/{name}")[0]["n"] for name in "ab"] == [1, 1]
+
+    slow = bundles.Run(spark, output)
+    bundles.write_bundle({"a": report(spark)}, output)
+    with pytest.raises(QuaysideError, match="has published"):
+        slow.publish()
 
 
 def test_a_version_counts_only_once_it_is_complete(spark, output):

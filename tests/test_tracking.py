@@ -22,15 +22,15 @@ WORKBOOKS = [
 
 def test_each_sheet_is_written_with_every_column_seen(spark, output):
     tracking.consolidate_snapshots(frame(spark, "tracking_rows", *WORKBOOKS), output)
-    rows = stored_rows(f"{output}/sheets/{PRODUCTIVE_SHEET}")
+    rows = stored_rows(f"{output}/revision=1/sheets/{PRODUCTIVE_SHEET}")
     assert list(rows[0]) == ["CONCAT", "Eta", "NOTA", "ETA (2)", "source_file", "source_sheet"]
     assert_same_rows(
         [tuple(row.values())[:-1] for row in rows],
         [(" K1", None, None, "jueves", "new.xlsx"), (None, "martes", "sin clave", None, "old.xlsx")],
     )
-    assert subfolders(f"{output}/duplicates") == [PRODUCTIVE_SHEET]
-    assert len(stored_rows(f"{output}/duplicates/{PRODUCTIVE_SHEET}")) == 2
-    assert {row["key_used"] for row in stored_rows(f"{output}/summary")} == {"CONCAT", "ID"}
+    assert subfolders(f"{output}/revision=1/duplicates") == [PRODUCTIVE_SHEET]
+    assert len(stored_rows(f"{output}/revision=1/duplicates/{PRODUCTIVE_SHEET}")) == 2
+    assert {row["key_used"] for row in stored_rows(f"{output}/revision=1/summary")} == {"CONCAT", "ID"}
     assert_same_rows(spark.read.parquet(f"{output}/sheet_problems"), [("old.xlsx", OTHER_GOODS_SHEET, "absent")])
 
 
@@ -91,7 +91,7 @@ def test_a_folder_of_workbooks_is_consolidated_directly(spark, tmp_path):
 def test_any_number_of_headings_is_written_in_groups_of_columns(spark, monkeypatch, output):
     monkeypatch.setattr(tracking, "COLUMNS_PER_TABLE", 3)
     tracking.consolidate_snapshots(frame(spark, "tracking_rows", *WORKBOOKS), output)
-    first, second = (stored_rows(f"{output}/sheets/{PRODUCTIVE_SHEET}{suffix}") for suffix in ("", " (2)"))
+    first, second = (stored_rows(f"{output}/revision=1/sheets/{PRODUCTIVE_SHEET}{suffix}") for suffix in ("", " (2)"))
     assert list(first[0]) == ["CONCAT", "Eta", "NOTA", "source_row", "source_file", "source_sheet"]
     assert_same_rows([tuple(row.values())[:-1] for row in second], [("jueves", 2, "new.xlsx"), (None, 3, "old.xlsx")])
     assert len(stored_rows(f"{output}/records")) == 3
