@@ -18,15 +18,16 @@ from quayside.functions.text import NO_DATA, blank_to_null, folded
 from quayside.operators.columns import union_drifting, with_costly_column
 from quayside.operators.filters import ClientScope, DateRange, filter_prefix, legal_entity
 from quayside.operators.ordering import GroupSize, RowNumber, over_groups
+from quayside.operators.substrings import substring_join
 from quayside.plans.clearance import billed_operations
 from quayside.plans.defaults import LEGAL_ENTITIES
 from quayside.session import concurrently
 from quayside.sources.decoders import PageDecoder, text_pages
 from quayside.sources.downloads import archives_in_folder, scan_archive_members, scan_documents
 from quayside.sources.files import escape_name
-from quayside.sources.sinks import write_bundle, write_findings, write_report, write_table
+from quayside.sources.sinks import write_findings, write_report, write_table, write_tables
 from quayside.sources.tables import read_table, scan_optional
-from quayside.workspace import new_folder
+from quayside.workspace import new_folder, stage_table
 
 log = logging.getLogger(__name__)
 
@@ -65,7 +66,7 @@ def load_portal(portal: DataFrame, output: str) -> DataFrame:
     """Write the ``accepted`` rows, and a ``quarantine`` of the others with their amount as written."""
     cleaned = clean_portal(portal.withColumn("amount_text", F.col("amount")), "amount_text")
     tables = {"accepted": cleaned.where("accepted").drop("amount_text"), "quarantine": cleaned.where("not accepted")}
-    stored = write_bundle(tables, output)
+    stored = write_tables(tables, output)
     return stored["accepted"].unionByName(stored["quarantine"].drop("amount_text"))
 
 
@@ -84,10 +85,10 @@ def assemble_documents(pages: DataFrame) -> DataFrame:
 
 
 def ingest_document_folder(
-    spark: SparkSession, folder: str, output: str, page_decoder: PageDecoder = text_pages
+    spark: SparkSession, folder: str, output: str, page_decoder: PageDecoder = text_pages, nested: bool = False
 ) -> DataFrame:
     """One text for each document in a folder. Files that cannot be decoded are reported."""
-    documents, skipped = scan_documents(spark, folder, page_decoder)
+    documents, skipped = scan_documents(spark, folder, page_decoder, nested)
     write_findings(skipped, f"{output}/skipped_files", "documents that could not be decoded")
     return documents
 
@@ -117,6 +118,16 @@ def read_bills(archives: DataFrame) -> DataFrame:
     return union_drifting([members.where("is_pdf").drop("is_pdf"), skipped])
 
 
+def find_mentions(members: DataFrame, clues: DataFrame) -> DataFrame:
+    """Pair stored archive members with each ``clue`` for every place where their ``member_name`` has it.
+
+    A clue of the ``kind`` ``invoice_no`` must be there exactly. Others are upper-case, and found in any case.
+    """
+    needles = stage_table(clues.withColumn("needle", F.upper("clue")), "needles")
+    found = substring_join(members, F.upper("member_name"), needles, "needle").drop("needle")
+    return found.where((F.col("kind") != "invoice_no") | F.contains("member_name", "clue"))
+
+
 def report_corrupt_archives(bills: DataFrame, output: str) -> DataFrame:
     """Write the corrupt archives among the result of ``read_bills``, and return the rest."""
     corrupt = bills.where(F.isnotnull("error")).select("archive_name", "error")
@@ -124,8 +135,8 @@ def report_corrupt_archives(bills: DataFrame, output: str) -> DataFrame:
     return bills.where(F.isnull("error")).drop("error")
 
 
-def _read_archives(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
-    return archives_in_folder(spark, folder) if folder else scan_optional(spark, data_dir, "invoice_archives")
+def _read_archives(spark: SparkSession, data_dir: str, folder: str | None, nested: bool) -> DataFrame:
+    return archives_in_folder(spark, folder, nested) if folder else scan_optional(spark, data_dir, "invoice_archives")
 
 
 def document_worklist(
@@ -154,15 +165,15 @@ def portal_invoice_load(spark: SparkSession, data_dir: str, *, output: str | Non
 
 
 def declaration_table(
-    spark: SparkSession, data_dir: str, *, folder: str | None = None, output: str | None = None
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, nested: bool = False, output: str | None = None
 ) -> DataFrame:
     """Write the numbers, dates, amount and goods printed on every downloaded declaration.
 
-    Documents come from the table of pages, or from the files in ``folder``.
+    Documents come from the table of pages, or from the files in ``folder``, and if ``nested`` below it.
     """
     output = output or new_folder(spark, "declarations")
     if folder:
-        downloads = documents = ingest_document_folder(spark, folder, output)
+        downloads = documents = ingest_document_folder(spark, folder, output, nested=nested)
     else:
         downloads = scan_optional(spark, data_dir, "declaration_pages")
         documents = assemble_documents(downloads)
@@ -174,20 +185,20 @@ def declaration_table(
 
 
 def archive_member_scan(
-    spark: SparkSession, data_dir: str, *, folder: str | None = None, output: str | None = None
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, nested: bool = False, output: str | None = None
 ) -> DataFrame:
     """List and read what the downloaded ZIP archives hold, reporting the corrupt ones.
 
-    Archives come from the table of bytes, or from the files in ``folder``.
+    Archives come from the table of bytes, or from the files in ``folder``, and if ``nested`` below it.
     """
-    members, skipped = scan_archive_members(_read_archives(spark, data_dir, folder))
+    members, skipped = scan_archive_members(_read_archives(spark, data_dir, folder, nested))
     write_findings(skipped, f"{output or new_folder(spark, 'archives')}/skipped_archives", "corrupt archives")
     return members
 
 
 def archive_invoice_fields(
-    spark: SparkSession, data_dir: str, *, folder: str | None = None, output: str | None = None
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, nested: bool = False, output: str | None = None
 ) -> DataFrame:
     """The vendor, payment date and goods on every vendor bill inside the archives."""
-    bills = read_bills(_read_archives(spark, data_dir, folder))
+    bills = read_bills(_read_archives(spark, data_dir, folder, nested))
     return report_corrupt_archives(bills, output or new_folder(spark, "archives"))

@@ -6,10 +6,12 @@ schema, and none of the files' headers has to be known when the job is planned.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,10 +103,8 @@ def rank_files(rows: DataFrame, files: Sequence[str] = ()) -> DataFrame:
 
 def sheet_headers(rows: DataFrame, files: Sequence[str] = (), form: SheetForm = USUAL_FORM) -> DataFrame:
     """Each sheet's cleaned column ``names`` by position; null for unnamed and repeated columns."""
-    cleaned = F.transform("cells", lambda cell: empty_to_null(single_spaced(cell)))
-    first_uses = F.transform("names", lambda name, place: F.when(F.array_position("names", name) == place + 1, name))
-    headers = _tracked(rows, files, form).where(F.col("row_no") == form.header_row).withColumn("names", cleaned)
-    return with_costly_column(headers, "names", first_uses).select(*SHEET_ID, "modified_at", "names")
+    headers = _tracked(rows, files, form).where(F.col("row_no") == form.header_row)
+    return _with_names(headers, F.col("cells")).select(*SHEET_ID, "modified_at", "names")
 
 
 def sheet_records(
@@ -121,10 +121,29 @@ def sheet_records(
     headers = sheet_headers(rows, files, form) if headers is None else headers
     tracked = _tracked(rows, files, form).select(*RECORD_ID, "modified_at", "cells")
     body = tracked.where(F.col("row_no") > form.header_row)
-    named = lookup(body, headers.drop("modified_at"), SHEET_ID, "inner", salt="rows")
-    filled = F.filter(F.arrays_zip("names", "cells"), lambda cell: cell["names"].isNotNull() & (cell["cells"] != ""))
-    records = with_costly_column(named, "values", F.map_from_entries(filled))
-    return records.where(F.size("values") >= min_values).drop("names", "cells")
+    return _as_records(lookup(body, headers.drop("modified_at"), SHEET_ID, "inner", salt="rows"), min_values)
+
+
+def streamed_sheet_records(rows: DataFrame, form: SheetForm = USUAL_FORM) -> DataFrame:
+    """``sheet_records`` of a stream in which every sheet arrives within one batch.
+
+    Joining a stream to its own headers would keep all its rows in state. Instead a sheet, which the
+    workbook format limits to about a million rows, passes through one task that hands out its header.
+    """
+
+    def share_header(sheet: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in sheet:
+            waiting.append(batch)
+            if len(header := batch["names"].drop_null()):
+                for part in chain(waiting, sheet):
+                    yield part.drop_columns("names").append_column("names", header.take(pa.repeat(0, len(part))))
+
+    tracked = _tracked(rows, (), form).where(F.col("row_no") >= form.header_row)
+    heading = F.when(F.col("row_no") == form.header_row, F.col("cells"))
+    marked = _with_names(tracked, heading).select(*RECORD_ID, "modified_at", "cells", "names")
+    named = marked.groupBy(*SHEET_ID).applyInArrow(share_header, marked.schema)
+    return _as_records(named.where(F.col("row_no") > form.header_row), MIN_VALUES)
 
 
 def value_of(name: str | Column) -> Column:
@@ -223,14 +242,15 @@ def ingest_workbook_folder(
     *,
     sheets: Sequence[str] = SHEETS,
     header_row: int = HEADER_ROW,
+    nested: bool = False,
     output: str | None = None,
 ) -> DataFrame:
     """The records of the ``.xlsx`` workbooks in a folder. Unreadable files and barren sheets are reported.
 
-    ``header_row`` counts from 0. Earlier outputs are not even decoded.
+    ``header_row`` counts from 0. Earlier outputs are not even decoded. With ``nested``, subfolders are read too.
     """
     output, form = output or new_folder(spark, "tracking-workbooks"), SheetForm(sheets, header_row)
-    rows, skipped = scan_workbooks(spark, data_dir, wanted=skip_reason().isNull())
+    rows, skipped = scan_workbooks(spark, data_dir, wanted=skip_reason().isNull(), nested=nested)
     records = stage_table(sheet_records(rows, form=form), "tracking-records")
     problems = sheet_problems(rows, records, form=form, malformed=skipped.where(F.isnotnull("sheet")))
     unreadable = skipped.where(F.isnull("sheet")).drop("sheet")
@@ -252,6 +272,18 @@ def _tracked(rows: DataFrame, files: Sequence[str], form: SheetForm) -> DataFram
     return rows.where(skip_reason(files).isNull() & F.col("sheet").isin(*form.names))
 
 
+def _with_names(rows: DataFrame, headings: Column) -> DataFrame:
+    cleaned = F.transform(headings, lambda cell: empty_to_null(single_spaced(cell)))
+    first_uses = F.transform("names", lambda name, place: F.when(F.array_position("names", name) == place + 1, name))
+    return with_costly_column(rows.withColumn("names", cleaned), "names", first_uses)
+
+
+def _as_records(named: DataFrame, min_values: int) -> DataFrame:
+    filled = F.filter(F.arrays_zip("names", "cells"), lambda cell: cell["names"].isNotNull() & (cell["cells"] != ""))
+    records = with_costly_column(named, "values", F.map_from_entries(filled))
+    return records.where(F.size("values") >= min_values).drop("names", "cells")
+
+
 def _heading_for(synonyms: Sequence[str]) -> Column:
     """The first synonym among a sheet's ``names``: as written, else the rightmost in any case."""
 

@@ -1,7 +1,7 @@
 """Turning the bytes of files into rows, which is all that tasks use Python for.
 
 A decoder takes one file's bytes and yields dictionaries. Spark spreads the files over tasks and
-hands them over in Arrow batches.
+hands them over in Arrow batches, as their bytes or as the address to read them from.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ import io
 import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -18,10 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from quayside.sources.storage import Root, StorageError
+
 # Ship these functions with the task, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Decoder = Callable[[bytes], Iterable[dict]]
+Decoder = Callable[[bytes], Iterable[dict]] | Callable[[BinaryIO], Iterable[dict]]
 PageDecoder = Callable[[bytes], Iterable[str | None]]
 
 ROWS_PER_BATCH, CHARACTERS_PER_BATCH = 10_000, 16 << 20
@@ -29,18 +33,20 @@ EMPTY_FILE = "empty file"
 PAGE_BREAK = "\f"
 
 
-def decode_files(files: DataFrame, decoder: Decoder, columns: str) -> DataFrame:
+def decode_files(files: DataFrame, decoder: Decoder, columns: str, seeking: bool = False) -> DataFrame:
     """Replace each file's ``content`` by the rows that ``decoder`` yields, typed by ``columns``.
 
-    If the decoder fails, the file's last row has the reason in ``error``. Running out of memory is
+    A ``seeking`` decoder is given the open file, which then need not fit in memory. If the decoder fails,
+    the file's last row has the reason in ``error``. Running out of memory, or a storage that fails, is
     no fault of the file, and fails the task instead.
     """
     schema = StructType([*files.drop("content").schema, *StructType.fromDDL(f"{columns}, error string")])
     arrow_schema = to_arrow_schema(schema)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, characters = [], 0
-        for row in (row for batch in batches for file in batch.to_pylist() for row in _decoded(file, decoder)):
+        rows, characters, roots = [], 0, cache(Root)
+        listed = (file for batch in batches for file in batch.to_pylist())
+        for row in (row for file in listed for row in _decoded(file, decoder, seeking, roots)):
             rows.append(row)
             characters += len(row.get("text") or "")
             if len(rows) >= ROWS_PER_BATCH or characters >= CHARACTERS_PER_BATCH:
@@ -75,9 +81,9 @@ def whole_document(page_decoder: PageDecoder, content: bytes) -> Iterator[dict]:
     yield {"page_count": len(pages), "text": "\n".join(pages)}
 
 
-def zip_members(page_decoder: PageDecoder, content: bytes) -> Iterator[dict]:
-    """Every directory entry of a ZIP file, with the ``text`` of the readable ``.pdf`` ones."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+def zip_members(page_decoder: PageDecoder | None, file: BinaryIO) -> Iterator[dict]:
+    """Every directory entry of a ZIP file; given a page decoder, with the ``text`` of the readable ``.pdf`` ones."""
+    with zipfile.ZipFile(file) as archive:
         for member_no, member in enumerate(archive.infolist(), start=1):
             is_pdf = member.filename.lower().endswith(".pdf")
             yield {
@@ -85,15 +91,20 @@ def zip_members(page_decoder: PageDecoder, content: bytes) -> Iterator[dict]:
                 "member_name": member.filename,
                 "size_bytes": member.file_size,
                 "is_pdf": is_pdf,
-                "text": _member_text(archive, member, page_decoder) if is_pdf else None,
+                "text": _member_text(archive, member, page_decoder) if is_pdf and page_decoder else None,
             }
 
 
-def _decoded(file: dict, decoder: Decoder) -> Iterator[dict]:
+def _decoded(file: dict, decoder: Decoder, seeking: bool, roots: Callable[[str], Root]) -> Iterator[dict]:
     content = file.pop("content")
     try:
-        yield from (file | row for row in (decoder(content) if content else [{"error": EMPTY_FILE}]))
-    except MemoryError:
+        is_address = isinstance(content, dict)
+        with roots(content["root"]).open(content["path"]) if is_address else io.BytesIO(content) as opened:
+            size = opened.seek(0, io.SEEK_END)
+            opened.seek(0)
+            rows = decoder(opened if seeking else opened.read()) if size else [{"error": EMPTY_FILE}]
+            yield from (file | row for row in rows)
+    except (MemoryError, StorageError):
         raise
     except Exception as error:
         yield file | {"error": f"{type(error).__name__}: {error}"}
@@ -102,7 +113,7 @@ def _decoded(file: dict, decoder: Decoder) -> Iterator[dict]:
 def _member_text(archive: zipfile.ZipFile, member: zipfile.ZipInfo, page_decoder: PageDecoder) -> str | None:
     try:
         return next(whole_document(page_decoder, archive.read(member)))["text"]
-    except MemoryError:
+    except (MemoryError, StorageError):
         raise
     except Exception:
         # Damaged, encrypted or undecodable: the archive's other members are still of use.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quayside.sources import decoders, xlsx
 from quayside.sources.decoders import Decoder, PageDecoder
 from quayside.sources.files import escape_name, unescape_name
-from quayside.sources.folders import scan_folder
+from quayside.sources.folders import list_folder, pack_by_size, relative_path, scan_folder
 from quayside.sources.tables import SCHEMAS
 from quayside.workspace import stage_table
 
@@ -32,14 +32,24 @@ class Scan(NamedTuple):
 
 
 def scan_workbooks(
-    spark: SparkSession, folder: str, decoder: Decoder = xlsx.workbook_rows, wanted: Column | None = None
+    spark: SparkSession,
+    folder: str,
+    decoder: Decoder = xlsx.workbook_rows,
+    wanted: Column | None = None,
+    nested: bool = False,
 ) -> Scan:
     """Read every sheet of a folder's ``.xlsx`` files into the shape of ``tracking_rows``.
 
-    ``wanted`` is a condition on ``file_name``. What is skipped has a ``sheet`` if only that is malformed.
+    ``wanted`` is a condition on ``file_name``, which for a ``nested`` file is its path. What is skipped has
+    a ``sheet`` if only that is malformed.
     """
-    workbooks = scan_folder(spark, folder, "*.xlsx").withColumnRenamed("stored_name", "file_name")
-    workbooks = workbooks if wanted is None else workbooks.where(wanted)
+    files = list_folder(spark, folder, "*.xlsx", nested).withColumn("file_name", relative_path("stored_name"))
+    return decode_workbooks(files if wanted is None else files.where(wanted), decoder)
+
+
+def decode_workbooks(files: DataFrame, decoder: Decoder = xlsx.workbook_rows) -> Scan:
+    """``scan_workbooks`` for the files of a stored listing, each with its ``file_name``."""
+    workbooks = pack_by_size(files).select("file_name", "modified_at", "content")
     decoded = decoders.decode_files(workbooks, decoder, f"sheet string, {ROW_COLUMNS}")
     rows, skipped = _split_errors(decoded, "file_name", "sheet")
     return _without_skipped_sheets(rows.join(skipped.where(F.isnull("sheet")), "file_name", "anti"), skipped)
@@ -62,21 +72,24 @@ def scan_sheets(spark: SparkSession, folder: str) -> Scan:
     return _without_skipped_sheets(*_split_errors(decoded, "file_name", "sheet"))
 
 
-def scan_documents(spark: SparkSession, folder: str, page_decoder: PageDecoder = decoders.text_pages) -> Scan:
-    """``(file_name, page_count, text)`` for each non-empty ``.pdf`` file in a folder.
+def scan_documents(
+    spark: SparkSession, folder: str, page_decoder: PageDecoder = decoders.text_pages, nested: bool = False
+) -> Scan:
+    """``(file_name, page_count, text)`` for each non-empty ``.pdf`` file in a folder, or ``nested`` below it.
 
     ``page_decoder`` turns a file's bytes into page texts; pass one built on a PDF library for
     binary documents.
     """
-    files = scan_folder(spark, folder, "*.[pP][dD][fF]")
+    files = scan_folder(spark, folder, "*.[pP][dD][fF]", nested)
     documents = files.select(unescape_name("stored_name").alias("file_name"), "content")
     decoder = partial(decoders.whole_document, page_decoder)
     return _split_errors(decoders.decode_files(documents, decoder, "page_count int, text string"), "file_name")
 
 
-def archives_in_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of ZIP files as the ``(archive_name, content)`` table that other scans take."""
-    return scan_folder(spark, folder, "*.zip").select(unescape_name("stored_name").alias("archive_name"), "content")
+def archives_in_folder(spark: SparkSession, folder: str, nested: bool = False) -> DataFrame:
+    """A folder of ZIP files as the ``(archive_name, content)`` that other scans take. ``nested`` ones go by path."""
+    name = relative_path(unescape_name("stored_name"))
+    return scan_folder(spark, folder, "*.zip", nested).select(name.alias("archive_name"), "content")
 
 
 def scan_archive_members(
@@ -90,7 +103,18 @@ def scan_archive_members(
     """
     zips = archives.where(F.col("archive_name").endswith(".zip")).select("archive_name", "content")
     decoder = partial(decoders.zip_members, page_decoder)
-    return _split_errors(extract(decoders.decode_files(zips, decoder, MEMBER_COLUMNS)), "archive_name")
+    return _split_errors(extract(decoders.decode_files(zips, decoder, MEMBER_COLUMNS, seeking=True)), "archive_name")
+
+
+def scan_archive_tree(spark: SparkSession, root: str) -> Scan:
+    """The entries, without their texts, of every ``.zip`` file below a folder, with its ``folder`` and name.
+
+    Only the directory at the end of each archive is read. What is skipped is named by its ``path``.
+    """
+    names = "folder", unescape_name("stored_name").alias("archive_name"), relative_path("stored_name").alias("path")
+    zips = scan_folder(spark, root, "*.zip", nested=True).select(*names, "content")
+    listed = decoders.decode_files(zips, partial(decoders.zip_members, None), MEMBER_COLUMNS, seeking=True)
+    return _split_errors(listed.drop("text"), "path")
 
 
 def _split_errors(decoded: DataFrame, *file_columns: str) -> Scan:

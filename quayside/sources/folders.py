@@ -1,46 +1,90 @@
 """A folder of downloads as a table, with every file accounted for.
 
-Spark's own file sources pass over empty files and names that start with ``_`` or ``.``, and say
-nothing. So an executor lists the folder, and the files are then dealt out to be read. Neither names
-nor contents reach the submitting machine. The folder may be on any storage that PyArrow reaches.
+Spark's own file sources pass over empty files and names that start with ``_`` or ``.``, and gather all
+names on the submitting machine. Here executors list a tree level by level, with each level's subfolders
+dealt out among them, and the files are then packed into tasks by size. A row's ``content`` is only the
+file's address: the task that decodes a file is the one that reads it.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from fnmatch import fnmatchcase
 from itertools import batched
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quayside.session import shuffle_partitions
+from quayside.functions.text import ColumnOrName, as_column, empty_to_null
+from quayside.operators.columns import union_drifting
+from quayside.operators.ordering import RunningSum, over_table
 from quayside.sources.files import as_uri, require_path
+from quayside.sources.storage import Root
+from quayside.workspace import stage_table
 
-NAMES_PER_BATCH = 10_000
+NAMES_PER_BATCH, FOLDERS_PER_TASK = 10_000, 1000
+# Opening a file takes about as long as decoding this many bytes.
+OPENING_COST, BYTES_PER_TASK = 16 << 10, 64 << 20
+LISTING = "stored_name string, is_folder boolean, file_bytes bigint, modified_at timestamp_ntz, folder string"
 
 
-def scan_folder(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """``(stored_name, modified_at, content)`` for each file whose name fits ``glob``. Times are in UTC."""
+def scan_folder(spark: SparkSession, folder: str, glob: str = "*", nested: bool = False) -> DataFrame:
+    """The files of ``list_folder``, spread over tasks by ``pack_by_size``."""
+    return pack_by_size(list_folder(spark, folder, glob, nested))
+
+
+def list_folder(spark: SparkSession, folder: str, glob: str = "*", nested: bool = False) -> DataFrame:
+    """``(stored_name, file_bytes, modified_at, folder, content)`` for each file whose name fits ``glob``.
+
+    With ``nested``, files at any depth are listed, and ``folder`` is the path down to each. Times are in UTC.
+    """
     uri = as_uri(spark, require_path(spark, folder, "folder"))
 
-    def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = FileSystem.from_uri(uri)
-        entries = storage.get_file_info(FileSelector(root))
-        fitting = (entry for entry in entries if entry.is_file and fnmatchcase(entry.base_name, glob))
-        for files in batched(fitting, NAMES_PER_BATCH):
-            times = pa.array([file.mtime_ns // 1000 for file in files], pa.timestamp("us"))
-            yield pa.record_batch({"stored_name": [file.base_name for file in files], "modified_at": times})
-
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = FileSystem.from_uri(uri)
-        for batch in batches:
-            for place, name in enumerate(batch["stored_name"].to_pylist()):
-                with storage.open_input_stream(f"{root}/{name}", compression=None) as file:
-                    yield batch.slice(place, 1).append_column("content", pa.array([file.read()], pa.binary()))
-
-    listing = "stored_name string, modified_at timestamp_ntz"
-    listed = spark.range(1, numPartitions=1).mapInArrow(list_files, listing)
-    dealt = listed.repartition(shuffle_partitions(spark), "stored_name")
-    return dealt.mapInArrow(read_files, f"{listing}, content binary")
+    def list_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        root = Root(uri)
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            wanted = (found for found in root.entries(path) if found.is_folder or fnmatchcase(found.name, glob))
+            for entries in batched(wanted, NAMES_PER_BATCH):
+                names, is_folder, sizes, times = map(list, zip(*entries))
+                listed = {"stored_name": names, "is_folder": is_folder, "file_bytes": sizes}
+                listed |= {"modified_at": pa.array(times, pa.timestamp("us")), "folder": [path] * len(names)}
+                yield pa.record_batch(listed)
+
+    levels, pending = [], spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
+    while True:
+        levels.append(stage_table(pending.mapInArrow(list_level, LISTING), "listing"))
+        subfolders = levels[-1].where("is_folder").select(relative_path("stored_name").alias("path"))
+        if not (count := nested and subfolders.count()):
+            break
+        tasks = max(min(count, spark.sparkContext.defaultParallelism), count // FOLDERS_PER_TASK)
+        pending = subfolders.repartition(tasks, "path")
+    files = union_drifting(levels).where("NOT is_folder").drop("is_folder")
+    return files.withColumn("content", file_address(uri, relative_path("stored_name")))
+
+
+def pack_by_size(files: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
+    """Spread a stored listing so that all tasks get about as many bytes, opening costs included.
+
+    The files are laid end to end, largest first, and the line is cut into equal lengths. So a file that is
+    more than a task's share has a task to itself, and those tasks start first.
+    """
+    cost = F.col("file_bytes") + OPENING_COST
+    count, total = files.agg(F.count("*"), F.sum(cost)).first()
+    if count <= 1:
+        return files
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, math.ceil(total / bytes_per_task))
+    lined_up = over_table(files, [-cost, "content"], through=RunningSum(cost))
+    task = F.floor((F.col("through") - cost) / (total / tasks)).cast("int")
+    return lined_up.withColumn("task", task).repartitionById(tasks, "task").select(*files.columns)
+
+
+def relative_path(name: ColumnOrName) -> Column:
+    """A listed name, after the ``folder`` that it lies in."""
+    return F.concat_ws("/", empty_to_null("folder"), name)
+
+
+def file_address(uri: str, path: ColumnOrName) -> Column:
+    """What stands for a file's ``content`` until it is decoded."""
+    return F.struct(F.lit(uri).alias("root"), as_column(path).alias("path"))
