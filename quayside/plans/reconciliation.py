@@ -18,7 +18,6 @@ from quayside.operators.columns import union_drifting
 from quayside.operators.dedup import keep_first, keep_latest, propagate_in_group
 from quayside.operators.joins import lookup
 from quayside.operators.skew import find_hot_keys
-from quayside.operators.substrings import substring_join
 from quayside.plans import documents
 from quayside.plans.ledger import LEDGER_ORDER, ledger_from_tables
 from quayside.session import concurrently
@@ -64,14 +63,9 @@ def fill_from_documents(ledger: DataFrame, first: DataFrame) -> DataFrame:
 
 
 def unify(ledger: DataFrame, portal: DataFrame, declarations: DataFrame) -> DataFrame:
-    """Overlay the portal, fill from declarations, then make each declaration's lines agree."""
-    return _overlaid_and_unified(ledger, portal, declarations)[1]
+    """Overlay the portal, fill from declarations, then make each declaration's lines agree.
 
-
-def _overlaid_and_unified(ledger: DataFrame, portal: DataFrame, declarations: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The first is the only stored copy of the whole ledger. Its keys are final, so it is searched for hot ones.
-
-    From there a whole line is shuffled once: it takes either its declaration's values or its shipment's.
+    After the overlay a whole line is shuffled once: it takes either its declaration's values or its shipment's.
     """
     overlaid, first = concurrently(
         lambda: stage_table(overlay_by_amount(ledger, portal), "ledger"), partial(first_declarations, declarations)
@@ -79,7 +73,7 @@ def _overlaid_and_unified(ledger: DataFrame, portal: DataFrame, declarations: Da
     keyed = overlaid.withColumn("declaration", F.trim(blank_to_null("declaration_no")))
     filled, key, declared = fill_from_documents(keyed, first), ["period", "declaration"], F.isnotnull("declaration")
     agreed = propagate_in_group(keyed.where(declared), key, DECLARATION_FACTS, UNIFIED_ORDER, source=filled)
-    return overlaid, agreed.unionByName(filled.where(~declared)).drop("declaration")
+    return agreed.unionByName(filled.where(~declared)).drop("declaration")
 
 
 def is_documented() -> Column:
@@ -102,26 +96,24 @@ def flag_incomplete(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn("flagged", is_documented() & any_of(ledger_gaps().values()))
 
 
-def repair_from_archives(unified: DataFrame, bills: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+def repair_from_archives(unified: DataFrame, bills: DataFrame) -> DataFrame:
     """Fill the gaps of flagged lines from the first archived bill whose file name mentions them.
 
-    A name may mention a line's shipment or UUID in any case, or its invoice number exactly. Both
-    inputs are read more than once; if ``unified`` is not stored, pass the ``stored`` lines it comes from.
+    A name may mention a line's shipment or UUID in any case, or its invoice number exactly. Only flagged
+    lines are joined; the others pass by without a shuffle. Pass stored tables, as both are read more than once.
     """
-    lines, stored = flag_incomplete(unified), unified if stored is None else stored
+    lines = flag_incomplete(unified)
     clues = F.struct(
         known_key("reference").alias("reference"),
         known_key("uuid").alias("uuid"),
         F.trim(sentinel_to_null("invoice_no")).alias("invoice_no"),
     )
-    seekers = lines.where("flagged").select(clues.alias("clues")).distinct()
-    mentions, hot = concurrently(
-        lambda: _first_mentions(stage_table(seekers, "clues"), bills),
-        lambda: find_hot_keys(stored.select(clues.alias("clues")), ["clues"]),
+    flagged = lines.where("flagged").withColumn("clues", clues)
+    found, hot = concurrently(
+        lambda: _first_mentions(stage_table(flagged.select("clues").distinct(), "clues"), bills),
+        lambda: find_hot_keys(flagged, ["clues"]),
     )
-    found = mentions.select("clues", F.struct("archive_name", "member_name", "bill").alias("found"))
-    looked_up = lookup(lines, found, {"clues": clues}, salt="rows", hot=hot)
-    matched = looked_up.withColumn("found", F.when(F.col("flagged"), F.col("found"))).select("*", "found.*")
+    matched = lookup(flagged, found, ["clues"], salt="rows", hot=hot)
 
     gaps = ledger_gaps()
     repairs = {
@@ -135,22 +127,16 @@ def repair_from_archives(unified: DataFrame, bills: DataFrame, stored: DataFrame
             "repaired": any_of(map(F.isnotnull, repairs.values())),
         }
     )
-    return repaired.select(*lines.columns, "archive_name", "member_name", "repaired")
+    complete = lines.where("NOT flagged").withColumn("repaired", F.lit(False))
+    return union_drifting([repaired.select(*lines.columns, "archive_name", "member_name", "repaired"), complete])
 
 
 def _first_mentions(searches: DataFrame, bills: DataFrame) -> DataFrame:
     """For each distinct ``clues``, the first bill whose name contains one of them."""
-    listed = searches.select("clues", "clues.*").unpivot("clues", None, "kind", "clue")
-    wanted = listed.where(F.isnotnull("clue")).withColumn("exact_case", F.col("kind") == "invoice_no")
-    needles = stage_table(wanted.select("clue", "exact_case", F.upper("clue").alias("needle")).distinct(), "needles")
-    member = ["archive_name", "member_no"]
-    first_per_clue = (
-        substring_join(bills.select(*member, "member_name"), F.upper("member_name"), needles, "needle")
-        .where(~F.col("exact_case") | F.contains("member_name", "clue"))
-        .groupBy("clue", "exact_case")
-        .agg(F.min(F.struct(*member)).alias("member"))
-    )
-    mentions = lookup(wanted, first_per_clue, ["clue", "exact_case"], "inner")
+    member, clue = ["archive_name", "member_no"], ["kind", "clue"]
+    wanted = searches.select("clues", "clues.*").unpivot("clues", None, *clue).where(F.isnotnull("clue"))
+    named = documents.find_mentions(bills.select(*member, "member_name"), wanted.select(*clue).distinct())
+    mentions = lookup(wanted, named.groupBy(*clue).agg(F.min(F.struct(*member)).alias("member")), clue, "inner")
     first = mentions.groupBy("clues").agg(F.min("member").alias("member")).select("clues", "member.*")
     contents = bills.select(*member, "member_name", F.struct("vendor", "pay_date", "goods").alias("bill"))
     return lookup(first, contents, member, "inner")
@@ -192,16 +178,16 @@ def repaired_ledger(
     """
     output = output or new_folder(spark, "repaired-ledger")
 
-    def read_ledger() -> tuple[DataFrame | None, DataFrame]:
+    def read_ledger() -> DataFrame:
         if unified_path:
-            return None, read_report(spark, unified_path, "unified ledger")
+            return read_report(spark, unified_path, "unified ledger")
         ledger, downloads = concurrently(*(partial(read, spark, data_dir) for read in (ledger_from_tables, _downloads)))
-        return _overlaid_and_unified(ledger, *downloads)
+        return stage_table(unify(ledger, *downloads), "unified-ledger")
 
     read_bills = partial(documents.archive_invoice_fields, spark, data_dir, output=output)
-    (stored, unified), bills = concurrently(read_ledger, read_bills)
+    unified, bills = concurrently(read_ledger, read_bills)
     path = f"{output}/ledger"
-    return write_repaired(repair_from_archives(unified, bills, stored), path, stored_periods(spark, path))
+    return write_repaired(repair_from_archives(unified, bills), path, stored_periods(spark, path))
 
 
 def ledger_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,8 +196,8 @@ def ledger_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: stage_table(ledger_from_tables(spark, data_dir).select(*RECONCILED_COLUMNS), "base-ledger"),
         partial(documents.archive_invoice_fields, spark, data_dir),
     )
-    overlaid, unified = _overlaid_and_unified(base, *_downloads(spark, data_dir))
-    stages = {"base": base, "unified": unified, "repaired": repair_from_archives(unified, bills, overlaid)}
+    unified = stage_table(unify(base, *_downloads(spark, data_dir)), "unified-ledger")
+    stages = {"base": base, "unified": unified, "repaired": repair_from_archives(unified, bills)}
     lines = union_drifting(ledger.withColumn("stage", F.lit(stage)) for stage, ledger in stages.items())
     gaps = ledger_gaps()
     return (
