@@ -7,8 +7,9 @@ exists. A job decides what a version holds: the whole table, added rows, or whol
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 from quayside.errors import MissingInputError
 from quayside.functions.text import ColumnOrName
 from quayside.session import shuffle_partitions
-from quayside.sources.files import any_data_file, list_names, require_path, touch
+from quayside.sources.files import any_data_file, exists, list_names, read_bytes, require_path, touch, write_bytes
 
 # Reduces a table's stored rows together with new ones, each with its ``version``, to those it should hold.
 Merge = Callable[[DataFrame], DataFrame]
+NEWEST_FOLDERS = "_newest.json"
+LAYERS_PER_MERGE = 8
 
 
 @dataclass(frozen=True)
@@ -34,6 +37,12 @@ class VersionedTable:
         """The complete versions, oldest first."""
         return [version for version in self._committed() if self.before is None or version < self.before]
 
+    def latest(self) -> int | None:
+        """The newest complete version, if any. Where that is the one just ``before``, no folder is listed."""
+        if self.before is not None and self._is_committed(self.before - 1):
+            return self.before - 1
+        return max(self.versions(), default=None)
+
     def next_version(self) -> int:
         """The number after that of the newest complete version."""
         return max(self._committed(), default=-1) + 1
@@ -44,14 +53,23 @@ class VersionedTable:
         Committing a version again has no effect.
         """
         version = self.next_version() if version is None else version
-        if version not in self._committed():
-            writer = df.hint("rebalance", by).write.partitionBy(by) if by else df.write
-            writer.option("partitionOverwriteMode", "static").parquet(self._folder(version), mode="overwrite")
-            touch(self.spark, f"{self.path}/_committed/{version}")
+        if self._is_committed(version):
+            return
+        folder, writer = self._folder(version), df.hint("rebalance", by).write.partitionBy(by) if by else df.write
+        writer.option("partitionOverwriteMode", "static").parquet(folder, mode="overwrite")
+        if by:
+            written = (name.removeprefix(f"{by}=") for name in list_names(self.spark, folder) if "=" in name)
+            newest = replace(self, before=version).newest_folders() | dict.fromkeys(written, version)
+            write_bytes(self.spark, f"{folder}/{NEWEST_FOLDERS}", json.dumps(newest).encode())
+        touch(self.spark, f"{self.path}/_committed/{version}")
 
     def snapshot(self) -> DataFrame:
         """The rows of the newest version."""
-        return self._read(map(self._folder, self.versions()[-1:])).drop("version")
+        return self.read_versions([] if (latest := self.latest()) is None else [latest]).drop("version")
+
+    def read_versions(self, versions: Iterable[int]) -> DataFrame:
+        """The rows of some versions, with their ``version``."""
+        return self._read(map(self._folder, versions))
 
     def history(self, like: DataFrame | None = None) -> DataFrame:
         """The rows of all ``versions``, with their ``version``. A table ``like`` them makes it safe to have none."""
@@ -59,25 +77,24 @@ class VersionedTable:
 
     def periods(self) -> dict[str, int]:
         """The newest version of each period, where versions are stored by period."""
-        return self.newest_by("period")
+        return self.newest_folders()
 
     def latest_periods(self) -> DataFrame:
         """The newest rows of each period, where versions hold whole periods."""
         return self.read_parts("period", self.periods()).drop("version")
 
-    def newest_by(self, column: str) -> dict[str, int]:
-        """The newest version with a folder for each value of a column."""
-        return {
-            name.removeprefix(f"{column}="): version
-            for version in self.versions()
-            for name in list_names(self.spark, self._folder(version))
-            if name.startswith(f"{column}=")
-        }
+    def newest_folders(self) -> dict[str, int]:
+        """The newest version with a folder for each value. Every commit notes this, so no earlier one is opened."""
+        latest = self.latest()
+        return {} if latest is None else json.loads(read_bytes(self.spark, f"{self._folder(latest)}/{NEWEST_FOLDERS}"))
 
     def read_parts(self, column: str, versions: Mapping[str, int], like: DataFrame | None = None) -> DataFrame:
         """The rows of some values of a column, each from the given version. No other folder is opened."""
         return self._read((f"{self._folder(version)}/{column}={value}" for value, version in versions.items()), like)
 
+    def _is_committed(self, version: int) -> bool:
+        return exists(self.spark, f"{self.path}/_committed/{version}")
+
     def _committed(self) -> list[int]:
         return sorted(int(name) for name in list_names(self.spark, f"{self.path}/_committed") if name.isdigit())
 
@@ -116,7 +133,7 @@ class BucketedTable:
 
     def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
         """The current rows of some buckets, or of all."""
-        newest, columns = self.store.newest_by("bucket"), f"{self.store.path}/columns"
+        newest, columns = self.store.newest_folders(), f"{self.store.path}/columns"
         wanted = newest.keys() if buckets is None else newest.keys() & map(str, buckets)
         like = self.store.spark.read.parquet(require_path(self.store.spark, columns, "stored table"))
         return self.store.read_parts("bucket", {name: newest[name] for name in wanted}, like).drop("bucket", "version")
@@ -127,9 +144,39 @@ class BucketedTable:
             rows.limit(0).write.parquet(f"{self.store.path}/columns", mode="overwrite")
         self.store.commit(rows.withColumn("bucket", self.bucket()), version, by="bucket")
 
-    def update(self, rows: DataFrame, merge: Merge, version: int) -> None:
-        """Merge rows into their buckets, as the given version. They are read twice, so pass stored ones."""
-        both = rows.withColumn("version", F.lit(version))
-        if self.store.versions():
-            both = both.unionByName(self.read(self.buckets_of(rows)).withColumn("version", F.lit(version - 1)))
-        self.replace_buckets(merge(both), version)
+
+@dataclass(frozen=True)
+class LayeredTable:
+    """A table that is the ``merge`` of its batches, of which each is stored alone, as a layer.
+
+    So a batch writes what it holds, however many keys it touches. To keep the layers few, every eighth
+    batch absorbs the seven before it, every 64th the seven layers of eight as well, and so on.
+    """
+
+    store: VersionedTable
+    merge: Merge
+
+    def add(self, rows: DataFrame, version: int) -> None:
+        """Store a batch as the given version. Versions count from 0, without gaps."""
+        merged = rows.withColumn("version", F.lit(version))
+        if absorbed := set(_layers(version)) - set(_layers(version + 1)):
+            merged = merged.unionByName(self.store.read_versions(absorbed))
+        self.store.commit(self.merge(merged), version)
+
+    def layers(self) -> DataFrame:
+        """The rows of the current layers, not yet merged, each with its ``version``."""
+        return self.store.read_versions([] if (latest := self.store.latest()) is None else _layers(latest + 1))
+
+    def read(self) -> DataFrame:
+        """The table as it stands."""
+        return self.merge(self.layers())
+
+
+def _layers(batches: int) -> Iterator[int]:
+    """The versions that between them hold so many first batches."""
+    size = 1
+    while batches:
+        while batches % (size * LAYERS_PER_MERGE) == 0:
+            size *= LAYERS_PER_MERGE
+        yield batches - 1
+        batches -= size

@@ -12,12 +12,13 @@ from quayside.functions.dates import calendar_days
 from quayside.functions.money import sum_money
 from quayside.operators.dedup import keep_latest
 from quayside.operators.joins import lookup
+from quayside.operators.prefilter import keep_matches
 from quayside.plans.balances import CHANGE_ORDER
 from quayside.plans.receivables import aged_invoices, aging_buckets, open_counts
 from quayside.session import concurrently
 from quayside.sources.tables import literal_table
 from quayside.sources.versions import VersionedTable
-from quayside.streaming.runtime import fixed_table, keyed_table, merge_batch, start
+from quayside.streaming.runtime import fixed_table, merge_batch, merged_table, newest_rows, start
 from quayside.workspace import stage_table
 
 INVOICE_KEY, DUE_KEY = ("receivable_id",), ("client", "due_on")
@@ -37,18 +38,18 @@ def start_receivables_aging(
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         newest = stage_table(_latest(batch.drop("recorded_at")), "batch")
-        invoices = keyed_table(spark, f"{output}/invoices", INVOICE_KEY, batch_id)
+        invoices = merged_table(spark, f"{output}/invoices", newest_rows(INVOICE_KEY), batch_id)
         known = lookup(newest, terms(newest), INVOICE_KEY, "inner")
-        before = invoices.read(invoices.buckets_of(newest)) if batch_id else known.limit(0)
+        before = invoices.merge(keep_matches(invoices.layers(), newest, *INVOICE_KEY)) if batch_id else known.limit(0)
         after = stage_table(_latest(before.unionByName(known)), "balances")
         difference = _add_up(_signed(after, 1).unionByName(_signed(before, -1)))
         difference = difference.where("balance <> 0 OR open <> 0 OR owed <> 0")
         as_of, *_ = concurrently(
             partial(_advance_clock, VersionedTable(spark, f"{output}/clock", batch_id), newest, batch_id),
-            partial(invoices.replace_buckets, after, batch_id),
-            partial(merge_batch, f"{output}/due_dates", DUE_KEY, _add_up, difference, batch_id),
+            partial(invoices.add, after, batch_id),
+            partial(merge_batch, f"{output}/due_dates", _add_up, difference, batch_id),
         )
-        due = keyed_table(spark, f"{output}/due_dates", DUE_KEY, batch_id + 1).read()
+        due = merged_table(spark, f"{output}/due_dates", _add_up, batch_id + 1).read()
         aged = aging_buckets(due.withColumn("days_overdue", calendar_days("due_on", as_of)))
         shown = aged.select("client", as_of.alias("as_of"), *aged.columns[1:])
         VersionedTable(spark, f"{output}/aging").commit(shown, batch_id)

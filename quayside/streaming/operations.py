@@ -5,15 +5,17 @@ from __future__ import annotations
 from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions import customs
-from quayside.functions.dates import calendar_days, week_start
+from quayside.functions.dates import calendar_days, first_day_of, span_of, week_start
 from quayside.functions.keys import folded_key
 from quayside.functions.money import sum_money
+from quayside.operators.bitmaps import count_bitmaps, merge_bitmaps, to_bitmaps
 from quayside.operators.columns import union_drifting
+from quayside.operators.filters import filter_present
 from quayside.plans.clearance import paid_operations
 from quayside.plans.kpis import reference_count
 from quayside.plans.publishing import PublishLog
@@ -22,53 +24,64 @@ from quayside.sources.files import exists
 from quayside.sources.sinks import periods_in, read_report, write_report
 from quayside.sources.tables import literal_table
 from quayside.sources.versions import VersionedTable
-from quayside.streaming.runtime import append_batch, keyed_table, replace_rows, start
+from quayside.streaming.runtime import merge_batch, merged_table, newest_rows
+from quayside.streaming.state import attach_ids, start_stateful, with_dictionary
+from quayside.workspace import stage_table
 
 PUBLISHED, HELD = "published", "held"
 # An operation is late if it is recorded more than this many days after its duties were paid.
 RECORDING_GRACE_DAYS = 7
 DUTY_COLUMNS = "operation_id bigint, reference string, taxes decimal(28,2), period string"
-WEEKLY_KEY = ("week_start", "branch_type")
+MONTH_COLUMNS = (
+    "funding_tier string, id_range bigint, bitmap binary, operation_count bigint, taxes decimal(28,2), period string"
+)
+FIGURES = ("operation_count", "reference_count", "taxes")
+MONTHLY_KEY, WEEKLY_KEY = ("period", "funding_tier"), ("week_start", "branch_type")
 
 
 def start_period_reports(
     operations: DataFrame, output: str, publish_log: PublishLog, forced: Collection[str] = (), every: str | None = None
 ) -> StreamingQuery:
-    """Keep each month's duty totals current, recomputing only the months that a batch touches.
+    """Keep each month's duty totals current, without reading any operation twice.
+
+    A dictionary in the state store gives each shipment an id. A month is kept as its sums and as bitmaps
+    of those ids, and a batch is merged into the months that it touches.
 
     A month that the log shows as sent must not change behind the client's back, so its late rows
     are held aside. Forcing it publishes all its rows, those held so far too, whether or not any
     more arrive. The log is consulted anew for every batch.
     """
 
-    def refresh(rows: DataFrame, batch_id: int) -> None:
-        spark = rows.sparkSession
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        spark, arrived = batch.sparkSession, stage_table(batch, "batch")
+        rows = filter_present(arrived, "period").select(*duties.columns)
         # The decision is stored first, so a replayed batch repeats it even if the log has moved on.
         decisions = VersionedTable(spark, f"{output}/decisions", before=batch_id + 1)
         is_closed = F.col("period").isin(*publish_log.sent_periods().difference(forced))
         decisions.commit(rows.select("period", is_closed.alias("closed")).distinct(), batch_id)
         closed = dict(decisions.snapshot().collect())
-        is_held = F.col("period").isin([period for period in closed if closed[period]])
+        held = rows.where(F.col("period").isin([period for period in closed if closed[period]]))
         concurrently(
-            partial(append_batch, f"{output}/{PUBLISHED}_rows", rows.where(~is_held), batch_id, "period"),
-            partial(append_batch, f"{output}/{HELD}_rows", rows.where(is_held), batch_id, "period"),
+            partial(VersionedTable(spark, f"{output}/held_rows").commit, held, batch_id, "period"),
+            lambda: _add_to_months(attach_ids(arrived, "reference"), output, closed, batch_id),
         )
         _publish(spark, output, [period for period in closed if not closed[period] or period in forced], batch_id)
 
     session = operations.sparkSession
     if forced and exists(session, f"{output}/report"):
         if waiting := periods_in(read_held_rows(session, output).where(F.col("period").isin(*forced))):
-            _publish(session, output, waiting, VersionedTable(session, f"{output}/{HELD}_rows").versions()[-1])
+            _publish(session, output, waiting, VersionedTable(session, f"{output}/months").latest())
 
     paid = paid_operations(operations).withColumn("taxes", customs.total_taxes())
     duties = paid.select("operation_id", "period", "reference", "taxes")
-    return start(duties.writeStream.foreachBatch(refresh), output, every)
+    return start_stateful(with_dictionary(duties, "reference", "operation_id"), output, every, refresh)
 
 
 def read_held_rows(spark: SparkSession, output: str) -> DataFrame:
     """The operations that came after their month was sent, and that no forced run has published since."""
     report = read_report(spark, f"{output}/report", "duty report")
-    held = _stored_rows(spark, output, HELD).join(report.select("period", "through_batch").distinct(), "period", "left")
+    rows = VersionedTable(spark, f"{output}/held_rows").history(like=literal_table(spark, DUTY_COLUMNS))
+    held = rows.join(report.select("period", "through_batch").distinct(), "period", "left")
     return held.where(F.col("version") > F.coalesce("through_batch", F.lit(-1))).drop("version", "through_batch")
 
 
@@ -78,6 +91,12 @@ def read_period_reports(spark: SparkSession, output: str) -> DataFrame:
     return read_report(spark, f"{output}/report", "duty report").drop("through_batch").unionByName(held)
 
 
+def read_span_totals(spark: SparkSession, output: str) -> DataFrame:
+    """Duty totals per two-month span over all tiers, held rows included. A shipment counts once in its span."""
+    months = _stored_months(spark, output, None, None).withColumn("span", span_of(first_day_of("period")))
+    return count_bitmaps(months, ["span"], "reference_count", **_sums()).select("span", *FIGURES)
+
+
 def start_branch_volumes(operations: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep weekly counts of operations, shipments and late recordings per branch type.
 
@@ -100,24 +119,39 @@ def start_branch_volumes(operations: DataFrame, output: str, every: str | None =
             F.count_if("is_late").alias("late_count"),
         )
     )
-    store = replace_rows(f"{output}/weeks", WEEKLY_KEY)
-    return start(counts.writeStream.outputMode("update").foreachBatch(store), output, every)
+    return start_stateful(counts, output, every, partial(merge_batch, f"{output}/weeks", newest_rows(WEEKLY_KEY)))
 
 
 def read_branch_volumes(spark: SparkSession, output: str) -> DataFrame:
     """The current counts of every week and branch type."""
-    return keyed_table(spark, f"{output}/weeks", WEEKLY_KEY).read()
+    return merged_table(spark, f"{output}/weeks", newest_rows(WEEKLY_KEY)).read()
+
+
+def _sums() -> dict[str, Column]:
+    return {"operation_count": F.sum("operation_count"), "taxes": sum_money("taxes")}
+
+
+def _stored_months(spark: SparkSession, output: str, periods: Collection[str] | None, before: int | None) -> DataFrame:
+    """The bitmaps and sums of some months, or of all, from all their rows before a batch."""
+    months = VersionedTable(spark, f"{output}/months", before)
+    wanted = {period: version for period, version in months.periods().items() if periods is None or period in periods}
+    return months.read_parts("period", wanted, like=literal_table(spark, MONTH_COLUMNS)).drop("version")
 
 
-def _stored_rows(spark: SparkSession, output: str, state: str) -> DataFrame:
-    return VersionedTable(spark, f"{output}/{state}_rows").history(like=literal_table(spark, DUTY_COLUMNS))
+def _add_to_months(rows: DataFrame, output: str, periods: Collection[str], batch_id: int) -> None:
+    tiered = rows.withColumns({"funding_tier": customs.funding_tier(), "operation_count": F.lit(1)})
+    added = to_bitmaps(tiered, MONTHLY_KEY, "reference_id", **_sums())
+    both = added.unionByName(_stored_months(rows.sparkSession, output, periods, batch_id))
+    merged = merge_bitmaps(both, MONTHLY_KEY, **_sums())
+    VersionedTable(rows.sparkSession, f"{output}/months").commit(merged, batch_id, "period")
 
 
 def _publish(spark: SparkSession, output: str, periods: Collection[str], batch_id: int) -> None:
-    """Rewrite the report of some months from all their rows, and note in it up to which batch that was."""
-    rows = union_drifting(_stored_rows(spark, output, state) for state in (PUBLISHED, HELD))
-    totals = _duty_totals(rows.where(F.col("period").isin(*periods) & (F.col("version") <= batch_id)), PUBLISHED)
-    write_report(totals.withColumn("through_batch", F.lit(batch_id)), f"{output}/report")
+    """Rewrite the report of some months, and note in it up to which batch that was."""
+    months = _stored_months(spark, output, periods, batch_id + 1)
+    totals = count_bitmaps(months, MONTHLY_KEY, "reference_count", **_sums())
+    state, through = F.lit(PUBLISHED).alias("state"), F.lit(batch_id).alias("through_batch")
+    write_report(totals.select(*MONTHLY_KEY, state, *FIGURES, through), f"{output}/report")
 
 
 def _duty_totals(rows: DataFrame, state: str) -> DataFrame:

@@ -8,40 +8,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.operators.dedup import keep_latest
 from quayside.plans.documents import assemble_documents, extract_declarations
 from quayside.plans.tracking import FIXED_KEYS, RECORD_ORDER, SHIPMENT_ID, Key, with_row_key
-from quayside.plans.tracking_sheets import RECORD_ID, as_fields, sheet_records
-from quayside.streaming.runtime import append_batch, keyed_table, merge_batch, replace_rows, start
-
-# Records without a key are spread over the buckets by their file and row.
-SHIPMENT_BUCKET = (*SHIPMENT_ID, "keyless")
+from quayside.plans.tracking_sheets import RECORD_ID, as_fields, streamed_sheet_records
+from quayside.streaming.runtime import (
+    BatchHandler,
+    append_batch,
+    keyed_table,
+    merge_batch,
+    merged_table,
+    newest_rows,
+    start,
+)
+from quayside.streaming.state import latest_per_key, read_latest, start_stateful
+
+LATEST_COLUMNS = (*RECORD_ID, "modified_at", "row_key", "fields", "seen_count")
 DOCUMENT_ID = ("file_name",)
 
 
 def start_tracking_latest(
-    rows: DataFrame, output: str, keys: Mapping[str, Key] = FIXED_KEYS, every: str | None = None
+    rows: DataFrame,
+    output: str,
+    keys: Mapping[str, Key] = FIXED_KEYS,
+    every: str | None = None,
+    on_update: BatchHandler | None = None,
 ) -> StreamingQuery:
     """Keep the latest record of each tracked shipment, and how often the shipment was seen.
 
     A workbook must arrive whole, as its rows are named by its own header. An older workbook that
-    comes late adds to the count but replaces nothing. Neither result depends on arrival order, so
-    a batch's own latest records and counts are merged into the buckets that they fall in.
+    comes late adds to the count but replaces nothing. The records are held per shipment in the state
+    store, so a batch writes only its own. ``on_update`` may pass those on to another system.
     """
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        records = with_row_key(sheet_records(batch), keys)
-        latest = keep_latest(records, SHIPMENT_ID, RECORD_ORDER, seen_count=F.count("*"))
-        placed = latest.withColumn("keyless", F.when(F.isnull("row_key"), F.xxhash64(*RECORD_ID)))
-        merge_batch(f"{output}/shipments", SHIPMENT_BUCKET, _merge_sightings, placed, batch_id)
-
-    return start(rows.writeStream.foreachBatch(store), output, every)
+    keyed = with_row_key(streamed_sheet_records(rows), keys)
+    records = keyed.select(*RECORD_ID, "modified_at", "row_key", as_fields())
+    return start_stateful(latest_per_key(records, SHIPMENT_ID, RECORD_ORDER), output, every, on_update)
 
 
-def read_tracking_latest(spark: SparkSession, output: str) -> DataFrame:
-    """The current record of every shipment, and every record that has no key."""
-    current = keyed_table(spark, f"{output}/shipments", SHIPMENT_BUCKET).read()
-    return current.select(*RECORD_ID, "modified_at", "row_key", as_fields(), "seen_count")
+def read_tracking_latest(spark: SparkSession, output: str, after_batch: int | None = None) -> DataFrame:
+    """The record of every shipment, and every record that has no key: now, or as it was after some batch."""
+    return read_latest(spark, output, after_batch).select(*LATEST_COLUMNS)
 
 
 def start_declaration_intake(pages: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -57,15 +62,11 @@ def start_declaration_intake(pages: DataFrame, output: str, every: str | None =
         nearby = stored.where(F.col("bucket").isin(buckets.buckets_of(batch)))
         documents = assemble_documents(nearby.join(batch.select(*DOCUMENT_ID), list(DOCUMENT_ID), "semi"))
         declarations = extract_declarations(documents, "page_count", "last_fetched_at")
-        replace_rows(f"{output}/declarations", DOCUMENT_ID)(declarations, batch_id)
+        merge_batch(f"{output}/declarations", newest_rows(DOCUMENT_ID), declarations, batch_id)
 
     return start(pages.writeStream.foreachBatch(extract), output, every)
 
 
 def read_declaration_intake(spark: SparkSession, output: str) -> DataFrame:
     """The fields of every declaration, from all of its pages so far."""
-    return keyed_table(spark, f"{output}/declarations", DOCUMENT_ID).read()
-
-
-def _merge_sightings(batches: DataFrame) -> DataFrame:
-    return keep_latest(batches.drop("version"), SHIPMENT_ID, RECORD_ORDER, seen_count=F.sum("seen_count"))
+    return merged_table(spark, f"{output}/declarations", newest_rows(DOCUMENT_ID)).read()

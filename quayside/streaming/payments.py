@@ -15,16 +15,16 @@ from quayside.functions.money import or_zero, sum_money
 from quayside.operators.columns import union_drifting
 from quayside.operators.filters import filter_present
 from quayside.operators.joins import lookup
+from quayside.operators.prefilter import keep_possible_matches
 from quayside.operators.skew import HotKeys, find_hot_keys
 from quayside.plans.documents import clean_portal
 from quayside.plans.spend import invoice_clients
 from quayside.session import concurrently
 from quayside.sources.sinks import periods_in
-from quayside.streaming.runtime import append_batch, fixed_table, keyed_table, merge_batch, read_appended, start
+from quayside.streaming.runtime import append_batch, fixed_table, merge_batch, merged_table, read_appended, start
 from quayside.workspace import stage_table
 
 UNASSIGNED = "UNASSIGNED"
-TOTALS_KEY = ("client", "period")
 MATCH_WINDOW = timedelta(days=90)
 BILL_KEY = ("invoice", "amount")
 
@@ -54,7 +54,7 @@ def start_expense_totals(
         )
         concurrently(
             partial(append_batch, f"{output}/repeats", marked.where(is_repeat).drop("is_repeat"), batch_id),
-            partial(merge_batch, f"{output}/totals", TOTALS_KEY, _add_up, increments, batch_id),
+            partial(merge_batch, f"{output}/totals", _add_up, increments, batch_id),
         )
 
     rows = bills.select("payment_id", "uuid", "invoice_key", "expense_date", "recorded_at", "total")
@@ -63,7 +63,7 @@ def start_expense_totals(
 
 def read_expense_totals(spark: SparkSession, output: str) -> DataFrame:
     """The current payments, spend and repeats of every client and month."""
-    return keyed_table(spark, f"{output}/totals", TOTALS_KEY).read()
+    return merged_table(spark, f"{output}/totals", _add_up).read()
 
 
 def read_repeated_bills(spark: SparkSession, output: str) -> DataFrame:
@@ -82,7 +82,7 @@ def start_portal_matches(
     """Pair payments and portal bills of the same shipment and amount, at most ``window`` apart.
 
     Either may come first, and however late. Both sides are stored by month, and a batch is matched
-    with just the months around its own rows. These are batch joins, so hot keys are salted.
+    with just its own keys in the months around its rows. These are batch joins, so hot keys are salted.
 
     Invoices are attached to the portal's rows rather than shipments to the payments. Payments are
     thus only ever shuffled by invoice and amount together, which spreads out a standing account.
@@ -117,7 +117,8 @@ def new_pairs(paid: DataFrame, bills: DataFrame, version: int, window: timedelta
         first, last = F.trunc(F.to_date(F.col(time) - reach), "month"), F.to_date(F.col(time) + reach)
         months = new.select(F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
         nearby = stored.where(F.col("period").isin(periods_in(months.select(period_of("month").alias("period")))))
-        return lookup(new, nearby.drop("period", "version"), BILL_KEY, "inner", salt="rows")
+        likely = keep_possible_matches(nearby, F.xxhash64(*BILL_KEY), new, F.xxhash64(*BILL_KEY))
+        return lookup(new, likely.drop("period", "version"), BILL_KEY, "inner", salt="rows")
 
     found = concurrently(
         partial(partners, paid.where(is_new), "recorded_at", bills.where(~is_new)),

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quayside.operators.dedup import keep_latest
 from quayside.sources.tables import SCHEMAS
-from quayside.sources.versions import BucketedTable, Merge, VersionedTable
+from quayside.sources.versions import BucketedTable, LayeredTable, Merge, VersionedTable
 from quayside.workspace import new_folder, stage_table
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -25,6 +24,11 @@ def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch:
     return spark.readStream.schema(SCHEMAS[table]).options(**limits).parquet(folder)
 
 
+def progress_folder(output: str) -> str:
+    """Where a job saves its offsets and its state."""
+    return f"{output}/progress"
+
+
 def start(writer: DataStreamWriter, output: str, every: str | None = None) -> StreamingQuery:
     """Resume from the progress saved under ``output``.
 
@@ -32,7 +36,7 @@ def start(writer: DataStreamWriter, output: str, every: str | None = None) -> St
     ``"15 minutes"`` at which to keep looking for files.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()
+    return writer.option("checkpointLocation", progress_folder(output)).trigger(**trigger).start()
 
 
 def append_batch(path: str, rows: DataFrame, batch_id: int, by: str | None = None) -> DataFrame:
@@ -47,22 +51,27 @@ def read_appended(spark: SparkSession, path: str) -> DataFrame:
     return VersionedTable(spark, path).history().drop("version")
 
 
-def keyed_table(spark: SparkSession, path: str, key: Sequence[str], before: int | None = None) -> BucketedTable:
-    """A table with one row per key, as it stands, or as it stood ``before`` a batch."""
-    return BucketedTable(VersionedTable(spark, path, before), key)
+def keyed_table(spark: SparkSession, path: str, key: Sequence[str]) -> BucketedTable:
+    """A table in buckets by a key."""
+    return BucketedTable(VersionedTable(spark, path), key)
+
+
+def merged_table(spark: SparkSession, path: str, merge: Merge, before: int | None = None) -> LayeredTable:
+    """A table that batches are merged into, as it stands, or as it stood ``before`` a batch."""
+    return LayeredTable(VersionedTable(spark, path, before), merge)
 
 
-def merge_batch(path: str, key: Sequence[str], merge: Merge, rows: DataFrame, batch_id: int) -> None:
-    """Merge a batch into the buckets of a keyed table that it touches.
+def merge_batch(path: str, merge: Merge, rows: DataFrame, batch_id: int) -> None:
+    """Add a batch to a ``merged_table``.
 
     The rows are computed even if the batch is a replay and stored already, as its state has yet to be saved.
     """
-    keyed_table(rows.sparkSession, path, key, batch_id).update(stage_table(rows, "batch"), merge, batch_id)
+    merged_table(rows.sparkSession, path, merge).add(stage_table(rows, "batch"), batch_id)
 
 
-def replace_rows(path: str, key: Sequence[str]) -> BatchHandler:
-    """A handler whose rows take the place of a keyed table's earlier ones."""
-    return partial(merge_batch, path, key, lambda rows: keep_latest(rows, key, ["version"]).drop("version"))
+def newest_rows(key: Sequence[str]) -> Merge:
+    """A merge in which a key's row takes the place of those from earlier batches."""
+    return lambda rows: keep_latest(rows, key, ["version"]).drop("version")
 
 
 def fixed_table(rows: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from quayside.plans.publishing import SENT, LogEntry, PublishLog
 from quayside.streaming import balances, operations, paperwork, payments, runtime
 from quayside.streaming.runtime import read_arrivals
-from tests.builders import arrow_table, frame, sheet, stored_rows, subfolders
+from tests.builders import arrow_table, frame, sheet, stored_rows
 from tests.comparison import assert_same_rows
 
 
@@ -191,16 +191,20 @@ def test_invoices_age_without_being_touched_and_an_older_change_replaces_nothing
     assert_same_rows(ageing(), [("A", date(2026, 3, 3), 1, 0, 10, 31), ("B", date(2026, 3, 3), 1, 0, -4, None)])
 
 
-def test_a_batch_rewrites_no_appended_rows_and_only_its_own_buckets_however_many_came_before(spark, output):
-    rows, store = spark.range(100), runtime.replace_rows(f"{output}/keyed", ["id"])
-    runtime.append_batch(f"{output}/appended", rows, 0)
-    store(rows, 0)
-    for table in ("appended", "keyed"):
-        for empty_batch in range(1, 65):
-            Path(output, table, f"version={empty_batch}").mkdir()
-            Path(output, table, "_committed", str(empty_batch)).touch()
+def test_a_batch_rewrites_no_appended_rows_however_many_came_before(spark, output):
+    rows = spark.range(100)
+    runtime.append_batch(output, rows, 0)
+    for empty_batch in range(1, 65):
+        Path(output, f"version={empty_batch}").mkdir()
+        Path(output, "_committed", str(empty_batch)).touch()
+    assert runtime.append_batch(output, rows.limit(1), 65).count() == 101
+    assert len(stored_rows(f"{output}/version=65")) == 1
 
-    assert runtime.append_batch(f"{output}/appended", rows.limit(1), 65).count() == 101
-    store(rows.limit(1), 65)
-    assert len(stored_rows(f"{output}/appended/version=65")) == len(subfolders(f"{output}/keyed/version=65")) == 1
-    assert runtime.keyed_table(spark, f"{output}/keyed", ["id"]).read().count() == 100
+
+def test_a_merged_batch_writes_only_its_own_keys_and_every_eighth_absorbs_the_layers_before_it(spark, output):
+    table = runtime.merged_table(spark, output, runtime.newest_rows(["id"]))
+    for batch in range(10):
+        table.add(spark.range(batch, batch + 2 if batch else 100).selectExpr("id", f"{batch} AS batch"), batch)
+    assert [len(stored_rows(f"{output}/version={batch}")) for batch in (1, 6, 7, 8)] == [2, 2, 100, 2]
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"version=7", "version=8", "version=9"}
+    assert_same_rows(table.read(), [(key, min(key, 9) if key <= 10 else 0) for key in range(100)])
