@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.customs import CORRESPONDENTS, DOCUMENTED_PREFIXES
 from quayside.functions.dates import format_date, parse_date
-from quayside.functions.keys import folded_key, invoice_key, invoice_number
+from quayside.functions.keys import folded_key, header_key, invoice_key, invoice_number
 from quayside.functions.money import MONEY, sum_money
 from quayside.functions.text import ColumnOrName, contains_any, folded, starts_with_any
 from quayside.operators.columns import Layout, project_layout, require_columns, union_drifting
@@ -23,7 +23,7 @@ from quayside.plans.defaults import CLIENT_GROUP, CLIENT_GROUP_PERIODS
 from quayside.session import concurrently
 from quayside.sources.sinks import CSV, read_report, write_report, write_table
 from quayside.sources.tables import read_table, read_tables
-from quayside.workspace import new_folder
+from quayside.workspace import new_folder, stage_table
 
 EXPENSE, FEE = "expense", "fee"
 AGENCY, AGENCY_FEE = "AGENCIA ADUANAL", "HONORARIOS DE AGENCIA"
@@ -32,6 +32,7 @@ TREASURY, TRADE_TAXES = "TESORERIA DE LA FEDERACION", "IMPUESTOS AL COMERCIO EXT
 NOT_EXPENSES = {"vendor": [TREASURY], "concept": ["RECTIFICACION DE PEDIMENTO", "SERVICIOS CORRESPONSALES"]}
 NO_REFERENCE = "SIN REFERENCIA"
 
+BILL_TABLES = ("payments", "invoices", "invoice_stamps")
 AMOUNTS = ("subtotal", "vat", "withholding", "total")
 SHIPMENT_COLUMNS = (
     "operation_type",
@@ -61,32 +62,43 @@ def ledger_operations(
     return billed.withColumn("paid_on", parse_date("declaration_pay_date"))
 
 
+def vendor_bills(payments: DataFrame, *key: str) -> DataFrame:
+    """The ``key`` and printed columns of the payments, with their ``billed_on``, that are passed on to clients."""
+    return filter_excluding(payments, NOT_EXPENSES).select(*key, "payment_id", *BILL_COLUMNS)
+
+
 def expense_lines(billed: DataFrame, payments: DataFrame) -> DataFrame:
     """A line for each of the ``ledger_operations`` and each vendor bill on its invoice.
 
-    The two documented correspondents report trade taxes themselves, so those are left out. The
-    join is salted because a client's standing account puts a great many bills on one invoice.
+    The join is salted because a client's standing account puts a great many bills on one invoice.
     """
     shipments = billed.select("period", "operation_id", *SHIPMENT_COLUMNS, invoice_key().alias("invoice"))
-    bills = (
-        filter_excluding(payments, NOT_EXPENSES)
-        .withColumns({"invoice": folded("invoice_key"), "billed_on": parse_date("expense_date")})
-        .select("invoice", "payment_id", *BILL_COLUMNS)
-    )
-    lines = lookup(shipments, bills, ["invoice"], "inner", salt="table").withColumn("kind", F.lit(EXPENSE))
+    typed = payments.withColumns({"invoice": folded("invoice_key"), "billed_on": parse_date("expense_date")})
+    return as_expense_lines(lookup(shipments, vendor_bills(typed, "invoice"), ["invoice"], "inner", salt="table"))
+
+
+def as_expense_lines(pairs: DataFrame) -> DataFrame:
+    """Pairs of an operation and a vendor bill as ledger lines.
+
+    The two documented correspondents report trade taxes themselves, so those are left out.
+    """
     reported_elsewhere = contains_any("concept", TRADE_TAXES) & starts_with_any("reference", *DOCUMENTED_PREFIXES)
-    return drop_matching(lines, reported_elsewhere).select(*LEDGER_COLUMNS)
+    return drop_matching(pairs, reported_elsewhere).withColumn("kind", F.lit(EXPENSE)).select(*LEDGER_COLUMNS)
 
 
 def fee_lines(billed: DataFrame, invoices: DataFrame, stamps: DataFrame) -> DataFrame:
     """Add the agency's own bill to billed operations, once per header and tax stamp of the invoice."""
-    number = F.concat_ws("", folded("prefix"), F.col("folio").cast("string"))
-    headers = invoices.select("invoice_id", number.alias("invoice"))
+    headers = invoices.select("invoice_id", header_key().alias("invoice"))
     invoiced, hot = concurrently(
         lambda: lookup(billed, headers, {"invoice": invoice_key()}, salt="table"),
         lambda: find_hot_keys(stamps.where(F.isnotnull("invoice_id")), ["invoice_id"]),
     )
-    return lookup(invoiced, stamps.select("invoice_id", "uuid"), ["invoice_id"], salt="table", hot=hot).withColumns(
+    return as_fee_lines(lookup(invoiced, stamps.select("invoice_id", "uuid"), ["invoice_id"], salt="table", hot=hot))
+
+
+def as_fee_lines(stamped: DataFrame) -> DataFrame:
+    """Give operations, each with the ``uuid`` of a stamp, the columns of a bill from the agency."""
+    return stamped.withColumns(
         {
             "kind": F.lit(FEE),
             "billed_on": F.col("invoiced_on"),
@@ -101,6 +113,11 @@ def fee_lines(billed: DataFrame, invoices: DataFrame, stamps: DataFrame) -> Data
     )
 
 
+def union_expenses_and_fees(expenses: DataFrame, fees: DataFrame) -> DataFrame:
+    """Both kinds of line as one ledger."""
+    return union_drifting([expenses, project_layout(fees, LEDGER_COLUMNS, strict=False)])
+
+
 def build_ledger(
     operations: DataFrame,
     payments: DataFrame,
@@ -111,13 +128,17 @@ def build_ledger(
 ) -> DataFrame:
     """Expense and fee lines together, filed under the month of the agency's invoice.
 
-    With a scope or dates, payments on other invoices are dropped as they are read.
+    With a scope or dates, the payments, headers and stamps of other invoices are dropped as they are read.
     """
     billed = ledger_operations(operations, scope, dates)
     if scope or dates:
-        payments = keep_possible_matches(payments, folded("invoice_key"), billed, invoice_key())
+        wanted = stage_table(billed.select(invoice_key().alias("invoice")), "invoices")
+        count = wanted.count()
+        payments = keep_possible_matches(payments, folded("invoice_key"), wanted, "invoice", count)
+        invoices = stage_table(keep_possible_matches(invoices, header_key(), wanted, "invoice", count), "headers")
+        stamps = keep_possible_matches(stamps, "invoice_id", invoices, "invoice_id")
     expenses, fees = concurrently(lambda: expense_lines(billed, payments), lambda: fee_lines(billed, invoices, stamps))
-    return union_drifting([expenses, project_layout(fees, LEDGER_COLUMNS, strict=False)])
+    return union_expenses_and_fees(expenses, fees)
 
 
 def ledger_from_tables(
@@ -132,7 +153,7 @@ def ledger_from_tables(
         operations = require_columns(read_typed_operations(spark, typed_path), LEDGER_INPUTS, "operations")
     else:
         operations = read_table(spark, data_dir, "operations", LEDGER_INPUTS)
-    bills = read_tables(spark, data_dir, "payments", "invoices", "invoice_stamps")
+    bills = read_tables(spark, data_dir, *BILL_TABLES)
     return build_ledger(operations, *bills, scope, dates)
 
 

@@ -52,11 +52,12 @@ TIMES_COLUMNS = (
     "relative_day",
 )
 TIMES_ORDER = ("period", "operation_id", "catalog_class")
+CORRESPONDENT_COLUMNS = (*HEADING, *GOODS_COLUMNS, "entered_on", "crossing_date", *BILLING_DATES, "reason")
 
 
 def operation_times(
     operations: DataFrame,
-    entries: DataFrame,
+    entries: DataFrame | None,
     catalog: DataFrame,
     rules: DataFrame,
     scope: ClientScope | None = None,
@@ -72,7 +73,7 @@ def operation_times(
 
 def correspondent_operations(
     operations: DataFrame,
-    entries: DataFrame,
+    entries: DataFrame | None,
     catalog: DataFrame,
     rules: DataFrame,
     scope: ClientScope | None = None,
@@ -119,5 +120,5 @@ def correspondent_operations_report(
     date_texts = (clearance.STAGE_DATES[name] for name in ("entered_on", *BILLING_DATES))
     operations = read_table(spark, data_dir, "operations", (*SHARED_INPUTS, *date_texts))
     rows = correspondent_operations(operations, *read_tables(spark, data_dir, *GOODS_TABLES), scope, dates, rule_set)
-    report = rows.select(*HEADING, *GOODS_COLUMNS, "entered_on", "crossing_date", *BILLING_DATES, "reason")
+    report = rows.select(*CORRESPONDENT_COLUMNS)
     return write_report(report, output or new_folder(spark, "correspondent-operations"), dates.periods)

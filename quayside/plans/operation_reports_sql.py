@@ -17,9 +17,12 @@ JOIN ({LEAD_TIME_BANDS}) bands USING (operation_id)
 JOIN ({OPERATION_STATUS}) s USING (operation_id)
 WHERE paid_on IS NOT NULL"""
 
-CORRESPONDENT_OPERATIONS_REPORT = f"""
+CORRESPONDENT_OPERATIONS = f"""
 SELECT {_HEADING}, g.goods, goods_class, family, entered_on, crossing_date, received_on, invoiced_on, stamped_on, reason
 FROM ({OPERATION_FACTS}) o
 JOIN ({classified_by("partner_class")}) g USING (operation_id)
 JOIN ({OPERATION_STATUS}) s USING (operation_id)
-WHERE contains({folded("branch")}, 'CORRESPONSALIAS') AND paid_on BETWEEN DATE '2023-01-01' AND DATE '2024-12-31'"""
+WHERE contains({folded("branch")}, 'CORRESPONSALIAS') AND paid_on IS NOT NULL"""
+
+CORRESPONDENT_OPERATIONS_REPORT = f"""
+SELECT * FROM ({CORRESPONDENT_OPERATIONS}) WHERE paid_on BETWEEN DATE '2023-01-01' AND DATE '2024-12-31'"""
