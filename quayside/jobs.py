@@ -4,9 +4,12 @@ from quayside.models import arrival, goods_class
 from quayside.plans import (
     activity,
     balances,
+    bill_assignment,
+    billing_load,
     clearance,
     close,
     deliveries,
+    document_index,
     documents,
     expense_audits,
     goods,
@@ -15,13 +18,16 @@ from quayside.plans import (
     kpis,
     layout,
     ledger,
+    monthly_reports,
     operation_reports,
     publishing,
     receivables,
     reconciliation,
     spend,
+    store,
     tracking,
     tracking_sheets,
+    volumes,
 )
 from quayside.sources import database
 
@@ -43,6 +49,11 @@ JOBS = {
         publishing.publish_monthly_layout,
         publishing.period_calendar,
         publishing.layout_restatements,
+        billing_load.checked_billing_load,
+        billing_load.stored_expense_ledger,
+        store.ledger_from_store,
+        monthly_reports.load_report_store,
+        monthly_reports.publish_monthly_reports,
         kpis.kpi_pack,
         kpis.client_group_review,
         kpis.port_volumes,
@@ -54,6 +65,7 @@ JOBS = {
         kpis.on_time_rate,
         kpis.delayed_by_product,
         kpis.delayed_references,
+        volumes.exact_reference_volumes,
         activity.entry_to_payment_summary,
         activity.duty_funding_summary,
         activity.repeated_declarations,
@@ -81,6 +93,8 @@ JOBS = {
         documents.declaration_table,
         documents.archive_member_scan,
         documents.archive_invoice_fields,
+        document_index.index_archive_tree,
+        bill_assignment.portal_bill_assignment,
         reconciliation.unified_ledger,
         reconciliation.repaired_ledger,
         reconciliation.ledger_gap_report,

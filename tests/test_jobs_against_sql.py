@@ -11,6 +11,7 @@ from quayside.jobs import JOBS
 from quayside.plans import (
     activity_sql,
     balances_sql,
+    billing_load_sql,
     clearance_sql,
     close_sql,
     deliveries_sql,
@@ -29,6 +30,7 @@ from quayside.plans import (
     spend_sql,
     tracking_sheets_sql,
     tracking_sql,
+    volumes_sql,
 )
 from quayside.session import MIN_SPLIT_ROWS_SETTING
 from quayside.workspace import materialize
@@ -97,6 +99,9 @@ STATEMENTS = {
     "unified_ledger": reconciliation_sql.UNIFIED_LEDGER,
     "repaired_ledger": reconciliation_sql.REPAIRED_LEDGER,
     "ledger_gap_report": reconciliation_sql.LEDGER_GAP_REPORT,
+    "checked_billing_load": billing_load_sql.CHECKED_BILLING_LOAD,
+    "stored_expense_ledger": ledger_sql.EXPENSE_LEDGER,
+    "exact_reference_volumes": volumes_sql.EXACT_REFERENCE_VOLUMES,
     "monthly_expense_close": close_sql.MONTHLY_EXPENSE_CLOSE,
     "portal_match_audit": expense_audits_sql.PORTAL_MATCH_AUDIT,
     "declaration_crosscheck": expense_audits_sql.DECLARATION_CROSSCHECK,
@@ -160,7 +165,7 @@ def test_a_job_equals_its_statement(inputs, runs, kind, name):
     assert_equals_sql(runs[name, kind].result(), data_dir, STATEMENTS[name])
 
 
-def test_only_estimates_models_and_stateful_jobs_lack_a_statement():
+def test_only_estimates_models_searches_and_stateful_jobs_lack_a_statement():
     assert JOBS.keys() - STATEMENTS.keys() == {
         "approx_lead_time_percentiles",
         "approx_reference_volumes",
@@ -173,4 +178,9 @@ def test_only_estimates_models_and_stateful_jobs_lack_a_statement():
         "add_operations",
         "add_tracking_files",
         "publish_monthly_layout",
+        "load_report_store",
+        "ledger_from_store",
+        "publish_monthly_reports",
+        "index_archive_tree",
+        "portal_bill_assignment",
     }
