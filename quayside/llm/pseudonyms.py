@@ -5,14 +5,20 @@ Feistel network permutes all such rows, and the result is written back between t
 punctuation, with fresh check digits. So a pseudonym is as long and as valid as its value, equal
 values get equal pseudonyms in every document, and different values get different ones. No table of
 values is kept, and nothing is shuffled.
+
+Every place where a value could start is checked on its own, and overlaps are resolved only among the
+valid values. So a number that stands next to a value neither hides it nor changes its pseudonym.
 """
 
 from __future__ import annotations
 
 import hashlib
+import unicodedata
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
+from functools import cache
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +31,12 @@ FEISTEL_STEPS = 10
 FIRST_DAY, DAY_RADICES = date(1900, 1, 1), (17, 4297)
 # A value does not start or end inside a word or a dotted number. A time of day may follow a date.
 BEFORE, AFTER = r"(?<![A-Za-z0-9])(?<![0-9]\.)", r"(?:(?![A-Za-z0-9])|(?=T[0-9]))(?!\.[0-9])"
+# Enough text to judge a value by. Only an e-mail address has more than 46 characters.
+EXCERPT = r"(?:[^\s@]{1,64}@\S{1,256})?.{0,48}"
+# No value has more places within it where another could start.
+MAX_INNER_STARTS = 184
+# Even the rarer side of the dates is missed so often in a row for only one key in a billion.
+MAX_WALK = 64
 
 
 @dataclass(frozen=True)
@@ -32,7 +44,8 @@ class Format:
     """One way to write a ``kind`` of value. Formats of the same kind share their pseudonyms.
 
     For a text that fits ``pattern`` and ``is_valid``, ``digits`` and ``radices`` give two integer
-    arrays of equal length, and ``write`` puts other digits in their place.
+    arrays of equal length, and ``write`` puts other digits in their place. If ``side`` divides the
+    rows of digits in two, a pseudonym is on the same side as its value.
     """
 
     kind: str
@@ -41,6 +54,9 @@ class Format:
     radices: Callable[[Column], Column]
     write: Callable[[Column, Column], Column]
     is_valid: Callable[[Column], Column] = lambda value: F.lit(True)
+    side: Callable[[Column], Column] | None = None
+    # Whether a value gives way to a later one that overlaps it and does not.
+    is_doubtful: Callable[[Column], Column] = lambda value: F.lit(False)
 
 
 def pseudonymise(
@@ -54,8 +70,10 @@ def pseudonymise(
 
     By default that is e-mail addresses, IBANs, card numbers, IPv4 addresses, US social security
     numbers, dates and phone numbers; see ``standard_formats``. Anything that fails its check stays
-    as it is, as does all other text. A null text stays null and has no kinds. Every row and column
-    is kept, but for an earlier ``kinds_col``.
+    as it is, as does all other text. Of overlapping values, the first is taken.
+
+    A null or empty text stays so and has no kinds. A very long one is searched whole, in linear time.
+    Every row is kept, repeats too, and every column but an earlier ``kinds_col``. An empty table stays empty.
 
     A digest of ``key`` is part of the query plan, so guard plans and event logs like the key itself.
     """
@@ -63,15 +81,21 @@ def pseudonymise(
         raise ValueError("pseudonyms need a key")
     formats = standard_formats() if formats is None else formats
     secret = hashlib.sha256(key.encode()).hexdigest()
-    pattern = f"{BEFORE}(?:{'|'.join(one.pattern for one in formats)}){AFTER}"
+    start = f"{BEFORE}(?=(?:{'|'.join(one.pattern for one in formats)}){AFTER})"
     text, found = F.col(quoted(text_col)), unused_name(docs, "found")
+    # The space gives a value at the very start a piece before it, like any other.
+    padded = F.concat(F.lit(" "), text)
+    excerpts = F.regexp_extract_all(padded, F.lit(f"{start}(?=({EXCERPT}))"), 1)
+    candidates = F.transform(excerpts, lambda excerpt: _replacement(excerpt, formats, secret))
 
-    values = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(pattern), 0)).otherwise(F.array())
-    marked = with_costly_column(docs, found, F.transform(values, lambda value: _replacement(value, formats, secret)))
-    pieces = F.zip_with(F.split(text, pattern), F.col(found)["text"], lambda kept, new: F.concat_ws("", kept, new))
-    changed = {text_col: F.when(F.size(found) > 0, F.array_join(pieces, "")).otherwise(text)}
+    def rewritten(values: Column) -> Column:
+        pieces = F.split(padded, start)
+        return F.when(F.exists(values, F.isnotnull), _let(pieces, lambda pieces: _rewrite(pieces, values)))
+
+    marked = with_costly_column(docs, found, F.when(text.rlike("[0-9@]"), _let(candidates, rewritten)))
+    changed = {text_col: F.coalesce(F.substr(F.col(found)["text"], F.lit(2)), text)}
     if kinds_col:
-        changed[kinds_col] = F.array_compact(F.col(found)["kind"])
+        changed[kinds_col] = F.coalesce(F.col(found)["kinds"], F.array())
     return marked.withColumns(changed).drop(found)
 
 
@@ -100,10 +124,13 @@ def feistel(digits: Column, radices: Column, tweak: Column) -> Column:
 
 
 def standard_formats(day_first: bool = True) -> list[Format]:
-    """The built-in formats. A date with slashes is read in the other order only if it has to be."""
+    """The built-in formats. A date with slashes is read in the other order only if it has to be.
+
+    A date that can be read both ways gets such a date for its pseudonym, and no other date does.
+    """
     slashed = ["dd/MM/yyyy", "MM/dd/yyyy"] if day_first else ["MM/dd/yyyy", "dd/MM/yyyy"]
     dates = map(date_format, ("yyyy-MM-dd", "dd.MM.yyyy", *slashed))
-    return [EMAIL, IBAN, CARD, IPV4, SOCIAL_SECURITY, *dates, NORTH_AMERICAN_PHONE, INTERNATIONAL_PHONE]
+    return [EMAIL, IBAN, UNLISTED_IBAN, CARD, IPV4, SOCIAL_SECURITY, *dates, NORTH_AMERICAN_PHONE, INTERNATIONAL_PHONE]
 
 
 def date_format(layout: str) -> Format:
@@ -113,35 +140,108 @@ def date_format(layout: str) -> Format:
     def number(value: Column) -> Column:
         return F.datediff(F.try_to_date(value, layout), F.lit(FIRST_DAY))
 
+    def day(digits: Column) -> Column:
+        return F.date_add(F.lit(FIRST_DAY), digits[0] * low + digits[1])
+
     return Format(
         "date",
         "".join("[0-9]" if mark.isalpha() else f"\\{mark}" for mark in layout),
         digits=lambda value: F.array(F.floor(number(value) / low), number(value) % low),
         radices=lambda value: F.lit(list(DAY_RADICES)),
-        write=lambda value, digits: F.date_format(F.date_add(F.lit(FIRST_DAY), digits[0] * low + digits[1]), layout),
+        write=lambda value, digits: F.date_format(day(digits), layout),
         is_valid=lambda value: number(value).between(0, high * low - 1),
+        side=lambda digits: F.dayofmonth(day(digits)) <= 12,
     )
 
 
-def _replacement(value: Column, formats: Sequence[Format], secret: str) -> Column:
-    """``(kind, text)`` by the first format that takes the value; a null kind and the value if none does."""
+def _replacement(excerpt: Column, formats: Sequence[Format], secret: str) -> Column:
+    """``(kind, text, is_doubtful)`` by the first format with a valid value at the excerpt's start; else null."""
 
     def reading(number: int, one: Format) -> Column:
-        parts = {"format": F.lit(number), "kind": F.lit(one.kind)}
-        parts |= {"digits": one.digits(value).cast("array<int>"), "radices": one.radices(value).cast("array<int>")}
-        read = F.struct(*(part.alias(name) for name, part in parts.items()))
-        return F.when(value.rlike(f"^(?:{one.pattern})$"), F.when(one.is_valid(value), read))
+        def checked(value: Column) -> Column:
+            parts = {"format": F.lit(number), "kind": F.lit(one.kind), "value": value, "doubt": one.is_doubtful(value)}
+            parts |= {"digits": one.digits(value).cast("array<int>"), "radices": one.radices(value).cast("array<int>")}
+            read = F.struct(*(part.alias(name) for name, part in parts.items()))
+            return F.when(value != "", F.when(one.is_valid(value), read))
+
+        return _let(F.regexp_extract(excerpt, f"^(?:{one.pattern}){AFTER}", 0), checked)
+
+    def replaced(read: Column) -> Column:
+        def by_format(choose: Callable[[Format], Column | None]) -> Column:
+            choices = ((number, choose(one)) for number, one in enumerate(formats))
+            cases = (F.when(read["format"] == number, choice) for number, choice in choices if choice is not None)
+            return F.coalesce(*cases, F.lit(None))
 
-    def replace(read: Column) -> Column:
-        def written(digits: Column) -> Column:
-            ways = (F.when(read["format"] == number, one.write(value, digits)) for number, one in enumerate(formats))
-            return F.coalesce(*ways)
+        def arrived(digits: Column) -> Column:
+            same_side = by_format(lambda one: one.side and one.side(digits) == one.side(read["digits"]))
+            return F.struct(digits.alias("digits"), F.coalesce(same_side, F.lit(True)).alias("done"))
+
+        def walk(state: Column, _: Column) -> Column:
+            """Following a permutation until it returns to one side permutes that side."""
+            further = _let(feistel(state["digits"], read["radices"], tweak), arrived)
+            return F.when(state["done"], state).otherwise(further)
 
         tweak = F.concat_ws(",", F.lit(secret), read["kind"], read["radices"].cast("array<string>"))
-        text = F.when(F.isnull(read), value).otherwise(_let(feistel(read["digits"], read["radices"], tweak), written))
-        return F.struct(read["kind"].alias("kind"), text.alias("text"))
+        unmoved = F.struct(read["digits"].alias("digits"), F.lit(False).alias("done"))
+        moved = F.aggregate(F.sequence(F.lit(1), F.lit(MAX_WALK)), unmoved, walk)["digits"]
+        text = _let(moved, lambda digits: by_format(lambda one: one.write(read["value"], digits)))
+        found = F.struct(read["kind"].alias("kind"), text.alias("text"), read["doubt"].alias("is_doubtful"))
+        return F.when(F.isnotnull(read), found)
+
+    return _let(F.coalesce(*(reading(number, one) for number, one in enumerate(formats))), replaced)
+
+
+def _rewrite(pieces: Column, values: Column) -> Column:
+    """The new ``text`` and its ``kinds``. Piece i + 1 runs from where ``values[i]`` starts to the next start."""
+
+    def inner_starts(value: Column, place: Column) -> Column:
+        def advance(so_far: Column, piece: Column) -> Column:
+            end = so_far[0] + F.length(piece)
+            return F.when(so_far[0] < size, F.array(end, so_far[1] + (end < size).cast("int"))).otherwise(so_far)
+
+        size, nothing = F.length(value["text"]), F.array(F.lit(0), F.lit(0))
+        later = F.aggregate(_run(pieces, place + 1, F.lit(MAX_INNER_STARTS)), nothing, advance)[1]
+        return F.when(F.length(pieces[place + 1]) >= size, 0).otherwise(later)
+
+    def claim(value: Column, place: Column) -> Column:
+        """How many later starts a value covers; null if it is invalid or gives way."""
+
+        def unless_doubted(inner: Column) -> Column:
+            is_contested = F.exists(_run(values, place, inner + 1), lambda other: ~other["is_doubtful"])
+            return F.when(value["is_doubtful"] & is_contested, None).otherwise(inner)
 
-    return _let(F.coalesce(*(reading(number, one) for number, one in enumerate(formats))), replace)
+        return F.when(F.isnotnull(value), _let(inner_starts(value, place), unless_doubted))
+
+    def assemble(claims: Column) -> Column:
+        def stretch(place: Column) -> Column:
+            value, covered = values[place], F.array_join(_run(pieces, place + 1, claims[place] + 1), "")
+            new = F.struct(F.overlay(covered, value["text"], 1).alias("text"), value["kind"].alias("kind"))
+            kept = F.struct(pieces[place + 1].alias("text"), F.lit(None).cast("string").alias("kind"))
+            return F.when(F.isnull(claims[place]), kept).otherwise(new)
+
+        def joined(stretches: Column) -> Column:
+            text = F.concat(pieces[0], F.array_join(stretches["text"], ""))
+            return F.struct(text.alias("text"), F.array_compact(stretches["kind"]).alias("kinds"))
+
+        return _let(F.transform(_uncovered(claims), stretch), joined)
+
+    return _let(F.transform(values, claim), assemble)
+
+
+def _uncovered(claims: Column) -> Column:
+    """The places that remain if, from left to right, each skips as many others as it claims.
+
+    SQL can only append to an array by copying it. Written as ``place:claim;`` for a pattern to consume,
+    the same scan takes linear time.
+    """
+    entries = F.transform(claims, lambda claim, place: F.format_string("%d:%d;", place, F.zeroifnull(claim)))
+    skips = "|".join(f"{count};(?:[^;]*+;){{{count}}}" for count in range(MAX_INNER_STARTS + 1))
+    return F.regexp_extract_all(F.array_join(entries, ""), F.lit(f"([0-9]+):(?:{skips})"), 1).cast("array<int>")
+
+
+def _run(values: Column, first: Column, count: Column) -> Column:
+    """Some elements of an array, with nulls beyond its end. Unlike ``slice``, this does not copy all of it."""
+    return F.transform(F.sequence(first, first + count - 1), lambda place: F.get(values, place))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -266,56 +366,105 @@ def _address_marks(value: Column) -> Column:
     return F.regexp_extract_all(F.regexp_replace(value, r"\.[^.]*$", ""), F.lit("."), 0)
 
 
-def _by_class(mark: Column, lower: int, upper: int, numeral: int) -> Column:
-    code = F.ascii(mark)
-    classes = {("a", "z"): lower, ("A", "Z"): upper, ("0", "9"): numeral}
-    return F.coalesce(*(F.when(code.between(*map(ord, ends)), choice) for ends, choice in classes.items()))
+@cache
+def _alphabets() -> str:
+    """SQL for the ``[first code point, size]`` of each run of like letters, marks or numerals.
+
+    They come from a frozen version of Unicode, so that pseudonyms stay the same. A run of capitals ends
+    where that of its small letters does, which keeps the two cases of an address linked.
+    """
 
+    def likeness(code: int) -> tuple[str, int]:
+        return unicodedata.ucd_3_2_0.category(chr(code)), ord(chr(code).swapcase()[0]) - code
 
-def _first_of_class(mark: Column) -> Column:
-    return _by_class(mark, *map(ord, "aA0"))
+    runs = (list(run) for (category, _), run in groupby(range(1 << 16), likeness) if category[0] in "LMN")
+    return f"from_json('{[[run[0], len(run)] for run in runs if len(run) > 1]}', 'array<array<int>>')"
 
 
-def _place_in_class(mark: Column) -> Column:
-    return F.coalesce(F.ascii(mark) - _first_of_class(mark), F.lit(0))
+def _alphabet_of(mark: Column) -> Column:
+    """The run that a character is in. Punctuation is alone in its own, and so stays as it is."""
 
+    def around(code: Column) -> Column:
+        runs = F.filter(F.expr(_alphabets()), lambda run: (code - run[0]).between(0, run[1] - 1))
+        plain = (F.when(code.between(*map(ord, ends)), F.lit([ord(ends[0]), size])) for ends, size in ASCII_RUNS)
+        return F.coalesce(*plain, F.when(code > 127, F.get(runs, 0)), F.array(code, F.lit(1)))
 
-def _size_of_class(mark: Column) -> Column:
-    return F.coalesce(_by_class(mark, 26, 26, 10), F.lit(1))
+    return _let(F.ascii(mark), around)
 
 
 def _write_email(value: Column, digits: Column) -> Column:
-    marks = F.zip_with(
-        _address_marks(value), digits, lambda mark, digit: F.coalesce(F.char(_first_of_class(mark) + digit), mark)
-    )
+    def character(mark: Column, digit: Column) -> Column:
+        return F.decode(F.unhex(F.lpad(F.hex(_alphabet_of(mark)[0] + digit), 8, "0")), "UTF-32")
+
+    marks = F.zip_with(_address_marks(value), digits, character)
     return F.concat(F.array_join(marks, ""), F.regexp_extract(value, r"\.[^.]*$", 0))
 
 
+def _by_country(countries: dict[int, str], rest: str) -> str:
+    """A pattern for any of the country codes, followed by ``rest`` as often as that country says."""
+    return "|".join(f"(?:{'|'.join(codes.split())})(?:{rest}){{{count}}}" for count, codes in countries.items())
+
+
+def _iban_format(pattern: str) -> Format:
+    """The country and any letters of the bank are kept."""
+    return _decimal_format("iban", pattern, lambda value: _iban_remainder(value) == 1, 2, mend=_with_iban_check)
+
+
+ASCII_RUNS = (("az", 26), ("AZ", 26), ("09", 10))
+# Thai, Lao, kana and Chinese characters. They are written without spaces, so an address ends where they meet others.
+UNSPACED = r"[\u0e00-\u0eff\u3040-\u9fff]"
+LETTER = rf"[\p{{L}}\p{{M}}&&[^{UNSPACED[1:-1]}]]"
+# The countries of the IBAN registry, by the number of characters that follow their code.
+IBAN_COUNTRIES = {
+    13: "NO",
+    14: "BE",
+    16: "DK FI FK FO GL NL SD",
+    17: "MK SI",
+    18: "AT BA EE KZ LT LU MN XK",
+    19: "CH HR LI LV",
+    20: "BG BH CR DE GB GE IE ME RS VA",
+    21: "AE GI IL IQ OM SO TL",
+    22: "AD CZ ES MD PK RO SA SE SK TN VG",
+    23: "LY PT ST",
+    24: "IS TR",
+    25: "BI DJ FR GR IT MC MR SM",
+    26: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    27: "BR EG PS QA UA",
+    28: "JO KW MU YE",
+    29: "MT SC",
+    30: "LC",
+    31: "RU",
+}
+# The calling codes whose numbers have one usual length, by the number of numerals that follow the code.
+PHONE_COUNTRIES = {
+    8: "45 47 65 852",
+    9: "27 31 33 34 40 41 48 56 351 380 420 421",
+    10: "7 30 44 52 57 90 91",
+}
 OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
 
-# Letters stay letters of the same case and numerals numerals; all else, and the top-level domain, is kept.
+# Letters stay letters of the same script and case, and numerals numerals. All else, and the top-level domain, is kept.
 EMAIL = Format(
     "email",
-    r"[\p{L}0-9][\p{L}0-9._%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
-    digits=lambda value: F.transform(_address_marks(value), _place_in_class),
-    radices=lambda value: F.transform(_address_marks(value), _size_of_class),
+    rf"(?=[^\s@]{{1,64}}+@)(?:(?<!{LETTER})[{LETTER}0-9][{LETTER}0-9._%+-]*+|{UNSPACED}{{1,8}})"
+    rf"@(?:[\p{{L}}\p{{M}}0-9-]{{1,63}}\.){{1,8}}(?:[A-Za-z]{{2,24}}|{LETTER}{{2,24}}|{UNSPACED}{{2}})",
+    digits=lambda value: F.transform(_address_marks(value), lambda mark: F.ascii(mark) - _alphabet_of(mark)[0]),
+    radices=lambda value: F.transform(_address_marks(value), lambda mark: _alphabet_of(mark)[1]),
     write=_write_email,
 )
-# The country and any letters of the bank are kept.
-IBAN = _decimal_format(
-    "iban",
-    "[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)",
-    lambda value: _iban_remainder(value) == 1,
-    kept_first=2,
-    mend=_with_iban_check,
-)
-# The first numeral, which tells the card's network, is kept.
-CARD = _decimal_format(
-    "card",
-    "[1-9](?:[0-9]{12,18}|[0-9]{3}(?:[ -][0-9]{4}){3}|[0-9]{3}[ -][0-9]{6}[ -][0-9]{4,5})",
-    lambda value: F.call_function("luhn_check", _numerals(value)),
-    kept_first=1,
-    check_digit=_luhn_digit,
+IBAN = _iban_format(f"(?=[A-Z]{{2}}[0-9]{{2}})(?:{_by_country(IBAN_COUNTRIES, ' ?[A-Z0-9]')})")
+UNLISTED_IBAN = _iban_format("[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9]{1,3})?)")
+# The first numeral, which tells the card's network, is kept. One in ten runs of a year and three groups of a
+# card passes the check by chance, so a number that no major network issues is doubtful.
+CARD = replace(
+    _decimal_format(
+        "card",
+        "[1-9](?:[0-9]{12,18}|[0-9]{3}(?:[ -][0-9]{4}){3}|[0-9]{3}[ -][0-9]{6}[ -][0-9]{4,5})",
+        lambda value: F.call_function("luhn_check", _numerals(value)),
+        kept_first=1,
+        check_digit=_luhn_digit,
+    ),
+    is_doubtful=lambda value: ~value.rlike("^(?:2[2-7]|[3-6])"),
 )
 # Each octet keeps its number of numerals.
 IPV4 = Format(
@@ -342,7 +491,12 @@ NORTH_AMERICAN_PHONE = Format(
     radices=lambda value: _by_place(value, 8, 2, 10),
     write=_write_national,
 )
-# The first three numerals, which hold the country code, are kept.
+# The first three numerals, which hold the country code, are kept. Where the code does not tell the length, a number
+# ends with the group that gives it eleven numerals, so that it does not run on into another.
 INTERNATIONAL_PHONE = _decimal_format(
-    "phone", r"\+[2-9](?:[ .-]?[0-9]){7,14}", lambda value: F.lit(True), kept_first=3
+    "phone",
+    rf"\+(?:{_by_country(PHONE_COUNTRIES, '[ .-]?[0-9]')}|[2-9](?:[ .-]?[0-9]){{10,14}}?)(?!-[0-9])"
+    r"|\+[2-9](?:[ .-]?[0-9]){7,14}",
+    lambda value: F.lit(True),
+    kept_first=3,
 )

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import ipaddress
+import random
 import re
 from datetime import date, datetime, timedelta
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from quayside.llm.pseudonyms import feistel, pseudonymise
@@ -137,3 +140,72 @@ def test_a_long_text_full_of_neighbouring_values(spark):
     row = pseudonymise(documents(spark, [(1, text, None)]), KEY).first()
     assert shape(row.text) == shape(text) and len(set(row.text.splitlines())) == 1
     assert row.pii_kinds == ["phone", "card", "ipv4", "email", "date"] * 500
+
+
+def plain_feistel(kind: str, digits: list[int], radices: list[int]) -> list[int]:
+    tweak, state = [hashlib.sha256(KEY.encode()).hexdigest(), kind, *radices], list(digits)
+    for step in range(1, 11):
+        seed = hashlib.sha256(",".join(map(str, [*tweak, step, *state[1 - step % 2 :: 2]])).encode()).hexdigest()
+        for place in range(step % 2, len(state), 2):
+            drawn = xxhash.xxh64(place.to_bytes(4, "little"), xxhash.xxh64_intdigest(seed.encode(), 42)).digest()
+            state[place] = (state[place] + int.from_bytes(drawn, signed=True)) % radices[place]
+    return state
+
+
+def plain_pseudonym(kind: str, value: str) -> str:
+    if kind == "date":
+        day = first = date.fromisoformat(value)
+        while day is first or (day.day <= 12) != (first.day <= 12):
+            high, low = plain_feistel(kind, divmod((day - date(1900, 1, 1)).days, 4297), [17, 4297])
+            day = date(1900, 1, 1) + timedelta(high * 4297 + low)
+        return str(day)
+    old, kept = numerals(value), {"card": 1, "iban": 2, "phone": 3}[kind]
+    body = list(map(int, old[kept : -1 if kind == "card" else None]))
+    new = old[:kept] + "".join(map(str, plain_feistel(kind, body, [10] * len(body))))
+    filling = iter(with_luhn(new) if kind == "card" else new)
+    written = re.sub("[0-9]", lambda _: next(filling), value)
+    return with_iban_check(written) if kind == "iban" else written
+
+
+def with_luhn(start: str) -> str:
+    return next(start + last for last in "0123456789" if passes_luhn(start + last))
+
+
+def with_iban_check(value: str) -> str:
+    number = int("".join(str(int(mark, 36)) for mark in f"{value[4:]}{value[:2]}00".replace(" ", "")))
+    return f"{value[:2]}{98 - number % 97:02}{value[4:]}"
+
+
+def test_values_among_random_words_and_numbers_get_the_pseudonyms_of_a_plain_version(spark):
+    def filled(layout: str) -> str:
+        return re.sub("#", lambda _: rng.choice("0123456789"), layout)
+
+    rng, rows = random.Random(0), []
+    ibans = ("BE00 #### #### ####", "ES00 0### 0### 0### 0### ####", "FR00 0### 0### 0### 0### #M## #A#")
+    makers = {
+        "card": lambda: " ".join(re.findall("....", with_luhn(filled("4" + "#" * 14)))),
+        "iban": lambda: with_iban_check(filled(rng.choice(ibans))),
+        "phone": lambda: filled(rng.choice(["+44 20 #### ####", "+47 ## ## ## ##", "+49 30 #### ####"])),
+        "date": lambda: str(date(1950, 1, 1) + timedelta(rng.randrange(30_000))),
+    }
+    for place in range(300):
+        parts = []
+        for kind in rng.choices(list(makers), k=3):
+            neighbour = rng.choice(["in", "BBVA", "100 EUR", "24 hours", "7", filled("19##"), filled("20##")])
+            parts += [(neighbour, neighbour), (value := makers[kind](), plain_pseudonym(kind, value))]
+        rows.append((place, *map(" ".join, zip(*parts[rng.randint(0, 1) :]))))
+    changed = pseudonymise(documents(spark, rows), KEY).select("doc_id", "text")
+    assert_same_rows(changed, [(place, expected) for place, _, expected in rows])
+
+
+def test_addresses_in_any_script_lose_their_names_and_slashed_dates_never_collide(spark):
+    addresses = ["иван.петров@example.com", "Иван.Петров@example.com", "ana@münchen.de", "张伟@example.cn", "a@почта.рф"]
+    days = [date(1995, 1, 1) + timedelta(number) for number in range(3650)]
+    month_first = [f"{day:%m/%d/%Y}" for day in days]
+    new = {value: pseudonym for value, (pseudonym, _) in replaced(spark, [*addresses, *month_first]).items()}
+    for address in addresses:
+        names, others = (re.split("[.@]", text)[:-1] for text in (address, new[address]))
+        assert len(new[address]) == len(address) and not {name for name in names if len(name) > 1} & set(others)
+    assert re.fullmatch("[а-я]{4}[.][а-я]{6}@[a-z]{7}.com", new[addresses[0]])
+    assert new[addresses[1]].lower() == new[addresses[0]]
+    assert len({datetime.strptime(new[value], "%m/%d/%Y") for value in month_first}) == len(days)
