@@ -35,6 +35,8 @@ PSEUDO_COUNT = 0.1
 MAX_TRUST, HALF_TRUST_COUNT = 0.8, 200
 # Workers score less text at a time than usual, as they also hold the filter.
 SCORED_BYTES = 1 << 20
+# Segments decide which n-grams the filter confuses, so their number must not follow the session's settings.
+MIN_SEGMENTS = 512
 MODEL_SCHEMA = "segment long, bits binary, words array<long>, counts array<long>"
 
 
@@ -69,7 +71,7 @@ def train_language_model(docs: DataFrame, order: int = 2, text_col: str = "text"
     if order < 1:
         raise ValueError("the order must be at least 1")
     texts = docs.select(text_of(text_col).alias("text"))
-    segments = text_buckets(texts, entries_per_word=max(1, order - 1))
+    segments = text_buckets(texts, entries_per_word=max(1, order - 1), at_least=MIN_SEGMENTS)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
@@ -103,8 +105,8 @@ def score_texts(
     and ``n_known`` counts the tokens seen in training. Exact counts of the ``max_broadcast_words``
     commonest words are broadcast; all other words are joined.
 
-    A null text is empty and scores its end alone. Repeated rows and rows without an id are scored
-    like any other. Other columns are ignored.
+    A null text is empty and scores its end alone. Very long texts, repeated rows and rows without
+    an id are scored whole, like any other. Other columns are ignored, and an empty table gives no rows.
     """
     context, order, total = docs.sparkSession.sparkContext, model.order, model.smoothed_total
     common = context.broadcast(_common_words(model, max_broadcast_words))

@@ -45,10 +45,14 @@ def prepare_workers(spark: SparkSession) -> None:
     _prepared.add(spark.sparkContext)
 
 
-def text_buckets(texts: DataFrame, entries_per_word: int = 1) -> int:
-    """Into how many buckets to deal entries made from all of ``text``, so that each fits a worker's memory."""
+def text_buckets(texts: DataFrame, entries_per_word: int = 1, at_least: int | None = None) -> int:
+    """Into how many buckets to deal entries made from all of ``text``, so that each fits a worker's memory.
+
+    By default there are also enough for all tasks. Given ``at_least``, the number depends on the texts alone.
+    """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(4 * shuffle_partitions(texts.sparkSession), text_bytes * entries_per_word // TEXT_BYTES_PER_BUCKET)
+    at_least = at_least or 4 * shuffle_partitions(texts.sparkSession)
+    return max(at_least, text_bytes * entries_per_word // TEXT_BYTES_PER_BUCKET)
 
 
 def map_batches(

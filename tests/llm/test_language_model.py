@@ -89,3 +89,12 @@ def test_empty_tables(spark):
     model = train_language_model(nothing)
     assert score_texts(nothing, model).collect() == []
     assert in_order(score_texts(documents(spark, [(1, "two words", None)]), model).collect()) == [(1, 3, 0, 0, 0)]
+
+
+def test_scores_do_not_depend_on_the_number_of_shuffle_partitions(spark, settings):
+    def scores(partitions: str) -> list:
+        with settings({"spark.sql.shuffle.partitions": partitions}):
+            return sorted(score_texts(docs, train_language_model(docs)).select("doc_id", "score").collect())
+
+    docs = documents(spark, [(seed, prose(200, seed), None) for seed in range(100)])
+    assert scores("4") == scores("16")
