@@ -15,6 +15,7 @@ from quayside.llm.columns import unused_name
 from quayside.operators.columns import quoted, require_columns
 from quayside.operators.joins import lookup
 from quayside.operators.ordering import Measure, Next, over_groups, over_table
+from quayside.operators.prefilter import keep_possible_matches
 from quayside.sources.files import unescape_name
 from quayside.workspace import stage_table
 
@@ -22,6 +23,8 @@ from quayside.workspace import stage_table
 ACTIONS = ["remove", "allow", "block"]
 # Groups 1 and 2 are host and path. Unlike ``parse_url``, this takes patterns and sloppy URLs too.
 URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)(?::[0-9]*)?(/[^?#\s]*|)"
+# The ASCII, ideographic, full-width and half-width dots, which all separate the labels of a host.
+FULL_STOPS = "[.。．｡]"
 
 
 class LastKnown(Measure):
@@ -74,14 +77,16 @@ def judge_captures(
     """Add ``blocked``, and as ``listing`` the interval that decided it: the narrowest one active at fetch time.
 
     The narrowest pattern has the longest domain, and then the longest path. Hosts compare without
-    case; schemes, credentials, ports, queries and fragments do not matter. A capture that nothing
-    covers, or that lacks a host or a time, is not blocked and has a null ``listing``. Every row is
-    kept, repeats too, and columns with the two new names are replaced.
+    case; schemes, credentials, ports, queries, fragments, percent escapes and dot segments do not matter.
+    A capture that nothing covers, or that lacks a host or a time, is not blocked and has a null ``listing``.
+    URLs of any length are judged. Every row is kept, repeats too, and columns with the two new names are
+    replaced. An empty list blocks nothing, and no captures give no rows.
     """
     intervals = stage_table(validity_intervals(entries), "list-intervals")
     url, time = F.col(quoted(url_col)).cast("string"), F.col(quoted(time_col)).try_cast("timestamp")
     fetches = captures.select(url.alias("url"), time.alias("time")).dropna()
-    covered = lookup(_with_patterns(fetches, intervals), intervals.select("pattern").distinct(), ["pattern"], "semi")
+    # Most fetches share a pattern such as ``com``, so they are filtered where they lie rather than joined on it.
+    covered = keep_possible_matches(_with_patterns(fetches, intervals), "pattern", intervals, "pattern")
 
     active = as_of_join(covered, intervals, "pattern", "time", "listing").where(F.isnotnull("listing"))
     listing = unused_name(captures, "listing")
@@ -120,9 +125,27 @@ def _with_patterns(fetches: DataFrame, intervals: DataFrame) -> DataFrame:
 
 
 def _url_parts(url: Column) -> tuple[Column, Column]:
-    """The labels of the host and the segments of the path, with percent escapes undone."""
-    host, path = F.lower(F.regexp_extract(url, URL, 1)), F.regexp_extract(url, URL, 2)
-    return F.array_remove(F.split(host, r"\."), ""), F.array_remove(F.split(unescape_name(path), "/"), "")
+    """The labels of the host and the segments of the path, read as a browser would."""
+    slashed = F.replace(url, F.lit("\\"), F.lit("/"))
+    host, path = (_unescaped(F.regexp_extract(slashed, URL, group)) for group in (1, 2))
+    return F.array_remove(F.split(F.lower(host), FULL_STOPS), ""), _resolved(path)
+
+
+def _unescaped(part: Column) -> Column:
+    """A stray percent sign stays, and does not shield the escapes around it."""
+    decoded = unescape_name(F.regexp_replace(part, "%(?![0-9A-Fa-f]{2})", "%25"))
+    return F.when(part.contains("%"), decoded).otherwise(part)
+
+
+def _resolved(path: Column) -> Column:
+    """The segments that a path leads to: ``.`` stays where it is, and ``..`` goes up, but not past the root."""
+
+    def follow(above: Column, segment: Column) -> Column:
+        parent = F.slice(above, 1, F.greatest(F.size(above) - 1, F.lit(0)))
+        return F.when(segment == "..", parent).otherwise(F.concat(above, F.array(segment)))
+
+    segments = F.array_remove(F.array_remove(F.split(path, "/"), ""), ".")
+    return F.when(path.contains("/.."), F.aggregate(segments, F.slice(segments, 1, 0), follow)).otherwise(segments)
 
 
 def _pattern(labels: Column, segments: Column) -> Column:

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from datetime import datetime, timedelta
 
+from pyspark.sql import functions as F
+
+from quayside.llm import url_filter
 from quayside.llm.url_filter import judge_captures, validity_intervals
 from quayside.sources.tables import literal_table
 from tests.comparison import assert_same_rows
@@ -102,3 +106,27 @@ def test_empty_lists_and_empty_captures(spark):
     captures = literal_table(spark, CAPTURE_SCHEMA, [("http://bad.example", day(11), None)])
     assert [row.blocked for row in judge_captures(captures, literal_table(spark, ENTRY_SCHEMA)).collect()] == [False]
     assert judge_captures(captures.limit(0), literal_table(spark, ENTRY_SCHEMA, ENTRIES)).collect() == []
+
+
+def test_dot_segments_and_escapes_evade_no_block(spark):
+    entries = [entry("example.com/bad", "block", 0), entry("evil.com", "block", 0)]
+    blocked = "example.com/./bad example.com/x/../bad example.com/../../bad example.com/x/%2E%2e/bad example.com/%62ad/%"
+    blocked = [*blocked.split(), "%65vil.com", "EVIL。com/x", "example.com\\bad", "evil.com\\@example.com"]
+    allowed = ["example.com/bad/../ok", "example.com/bad..", "example.com/..bad"]
+    captures = literal_table(spark, CAPTURE_SCHEMA, [(f"https://{url}", day(1), url) for url in blocked + allowed])
+    judged = judge_captures(captures, literal_table(spark, ENTRY_SCHEMA, entries))
+    assert_same_rows(judged.select("expected", "blocked"), [(url, url in blocked) for url in blocked + allowed])
+
+
+def test_fetches_under_one_blocked_top_level_domain_are_never_gathered_by_it(spark, settings, monkeypatch):
+    def spied(events, *others, join=url_filter.as_of_join):
+        for rows in (events, joined := join(events, *others)):
+            assert max(Counter(rows.select(F.spark_partition_id()).collect()).values()) < 20_000 / 2
+        return joined
+
+    captures = spark.range(20_000, numPartitions=8).selectExpr("id || '.com' AS url", "DATE '2025-02-01' AS fetched_at")
+    monkeypatch.setattr(url_filter, "as_of_join", spied)
+    unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(unaided):
+        judged = judge_captures(captures, literal_table(spark, ENTRY_SCHEMA, [entry("com", "block", 0)]))
+        assert judged.where("blocked").count() == 20_000
