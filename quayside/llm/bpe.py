@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+from array import array
 from functools import cached_property, lru_cache
 from pathlib import Path
 
@@ -25,7 +26,7 @@ from quayside.llm.tokens import TOKEN_ID, PieceCache
 from quayside.llm.workers import prepare_workers, with_computed
 
 NO_MERGE = np.iinfo(np.int32).max
-# Merging in a matrix takes time quadratic in the length, so longer pieces are merged with a heap.
+# Merging in a matrix takes time quadratic in the length, so longer pieces are merged one by one.
 MATRIX_WIDTH = 48
 
 
@@ -33,8 +34,9 @@ def encode_texts(docs: DataFrame, ranks_path: str, text_col: str = "text") -> Da
     """Add ``token_ids``, ``n_tokens`` and ``token_offsets``, without any special tokens.
 
     ``token_offsets`` is packed like the ids and tells at which byte of the UTF-8 text each token
-    starts, so a run of ids decodes to a known span. A null text is empty and has no ids. Every row
-    is kept, and columns with the new names are replaced.
+    starts, so a run of ids decodes to a known span. A null text is empty and has no ids. A very long
+    text, or word, is encoded whole. Every row is kept, repeats too, so an empty table stays empty.
+    Columns with the new names are replaced.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(Path(ranks_path).read_bytes())
 
@@ -65,16 +67,18 @@ def decode_ids(token_ids: ColumnOrName, ranks_path: str) -> Column:
 def round_trip(docs: DataFrame, ranks_path: str, text_col: str = "text") -> DataFrame:
     """Encode and decode in one pass, to audit a vocabulary: add ``ids`` as an array, and their ``decoded`` bytes.
 
-    Rows are treated as by ``encode_texts``.
+    ``token_offsets`` says where in those each id's bytes start. Rows are treated as by ``encode_texts``.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(Path(ranks_path).read_bytes())
 
     def there_and_back(texts: pa.Array) -> dict:
         codec = _load(ranks.value)
         ids, bounds = codec.encode(texts)
-        return {"ids": pa.ListArray.from_arrays(bounds, ids.view(np.int32)), "decoded": codec.decode(ids, bounds)}
+        listed, offsets = pa.ListArray.from_arrays(bounds, ids.view(np.int32)), codec.offsets(ids, bounds)
+        return {"ids": listed, "decoded": codec.decode(ids, bounds), "token_offsets": pack(offsets, bounds)}
 
-    return with_computed(docs, text_of(text_col), there_and_back, "ids array<int>, decoded binary")
+    schema = "ids array<int>, decoded binary, token_offsets binary"
+    return with_computed(docs, text_of(text_col), there_and_back, schema)
 
 
 class BytePairCodec:
@@ -133,27 +137,51 @@ class BytePairCodec:
             changed = np.concatenate([best[best > starts[pieces]] - 1, best[after > 0]])
             pair_ranks[changed] = self._rank_of_pairs(ids[changed], ids[changed + 1])
 
-    def _merge_long(self, piece: bytes) -> list[int]:
-        end_of = {start: start + 1 for start in range(len(piece))}
-        start_of = {end: start for start, end in end_of.items()}
-        pairs: list[tuple[int, int, int, int]] = []
-
-        def offer(middle: int) -> None:
-            if 0 < middle < len(piece):
-                start, end = start_of[middle], end_of[middle]
-                if (rank := self._ranks.get(piece[start:end])) is not None:
-                    heapq.heappush(pairs, (rank, start, middle, end))
-
-        for middle in range(1, len(piece)):
-            offer(middle)
-        while pairs:
-            _, start, middle, end = heapq.heappop(pairs)
-            if end_of.get(start) == middle and end_of.get(middle) == end:
-                del end_of[middle]
-                end_of[start], start_of[end] = end, start
+    def _merge_long(self, piece: bytes) -> array:
+        """Merge the best pair, leftmost first, until none is left; in integer arrays, as a piece may be huge.
+
+        Pairs wait in one array per rank, and a rank's are merged from left to right. The rare pair that a
+        merge makes with a rank no worse than the current one goes ahead of them, through a heap.
+        """
+        size, current = len(piece), -1
+        end_of, start_of = array("i", range(1, size + 1)), array("i", range(-1, size))
+        waiting: dict[int, array] = {}
+        ranks_ahead: list[int] = []
+        urgent: list[tuple[int, int]] = []
+
+        def rank_at(start: int) -> int | None:
+            middle = end_of[start] if start >= 0 else 0
+            return self._ranks.get(piece[start : end_of[middle]]) if 0 < middle < size else None
+
+        def offer(start: int) -> None:
+            if (rank := rank_at(start)) is None:
+                return
+            if rank <= current:
+                heapq.heappush(urgent, (rank, start))
+            elif rank in waiting:
+                waiting[rank].append(start)
+            else:
+                waiting[rank] = array("i", [start])
+                heapq.heappush(ranks_ahead, rank)
+
+        def merge(rank: int, start: int) -> None:
+            if rank_at(start) == rank:
+                middle = end_of[start]
+                end_of[start], end_of[middle] = end_of[middle], 0
+                start_of[end_of[start]] = start
+                offer(start_of[start])
                 offer(start)
-                offer(end)
-        return [self._ranks[piece[start:end]] for start, end in end_of.items()]
+
+        for start in range(size):
+            offer(start)
+        while ranks_ahead:
+            starts = waiting.pop(current := heapq.heappop(ranks_ahead))
+            np.frombuffer(starts, np.intc).sort()
+            for start in starts:
+                merge(current, start)
+                while urgent:
+                    merge(*heapq.heappop(urgent))
+        return array("i", (self._ranks[piece[start:end]] for start, end in enumerate(end_of) if end))
 
     def _rank_of_pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys, ranks = self._pairs

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import tracemalloc
 from functools import cache
 from itertools import accumulate, pairwise
 from pathlib import Path
@@ -82,3 +83,13 @@ def test_invalid_bytes_null_ids_and_empty_tables(spark):
     row = broken.select(decode_ids("token_ids", path), decode_ids(F.lit(None).cast("binary"), path)).first()
     assert tuple(row) == ("a�b".encode(), b"")
     assert encode_texts(documents(spark, []), path).select(decode_ids("token_ids", path)).collect() == []
+
+
+def test_unbroken_words_equal_the_library_in_a_few_bytes_of_memory_for_each_of_theirs():
+    codec, rng = BytePairCodec(Path(vocabulary_file(RANKS)).read_bytes()), np.random.default_rng(0)
+    for letters in ("a", "ab", "etaoinshr", "=-*", "é東я"):
+        word = "".join(rng.choice(list(letters), 20_000))
+        tracemalloc.start()
+        ids, (_, peak) = codec._merge_long(word.encode()), tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        assert list(ids) == library_encoding().encode_ordinary(word) and peak < 30 * len(word.encode())
