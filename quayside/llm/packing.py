@@ -8,6 +8,9 @@ into windows, so only the very last window has room left.
 What a queue has sent after any number of turns, and so its deficit, follows from that number alone.
 A task therefore picks the schedule up exactly where the documents before its own left it, and the
 result is that of a single sequential packer however the table is partitioned.
+
+A wheel serves up to 64 queues. With more sources, each wheel's stream is a queue of a wheel above it.
+So every source has its own queue and deficit, and a document needs to know only the wheels it passes.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +30,8 @@ from quayside.llm.columns import id_of
 from quayside.llm.tokens import TOKEN_ID
 from quayside.llm.workers import map_batches
 from quayside.operators.columns import quoted
+from quayside.operators.joins import lookup
+from quayside.operators.ordering import RowNumber, over_table
 from quayside.session import shuffle_partitions
 from quayside.workspace import stage_table
 
@@ -33,6 +39,7 @@ from quayside.workspace import stage_table
 CREDIT_UNITS = 1 << 16
 # Each queue is cut into this many stretches per shuffle partition, so that a large source loads all tasks alike.
 STRETCHES_PER_PARTITION = 8
+QUEUES_PER_WHEEL = 64
 PIECE_SCHEMA = (
     "doc_id long, source string, start long, length long, doc_tokens long, "
     "sequence_id long, offset long, token_ids binary"
@@ -69,8 +76,8 @@ def pack_mixture(
     tokenized: DataFrame,
     window: int = 2048,
     weights: Mapping[str, float] | None = None,
+    shares: Mapping[str, float] | None = None,
     packet: int = 16,
-    max_queues: int = 256,
     seed: int = 0,
     id_col: str = "doc_id",
     source_col: str = "source",
@@ -80,18 +87,21 @@ def pack_mixture(
     A piece has its document's ``doc_id``, ``source`` and ``doc_tokens``; its ``start``, ``length``
     and ``token_ids``; and its ``sequence_id`` and ``offset`` there. Every id is in exactly one piece.
 
-    ``weights`` divide among the sources they name the share that those have together. Any other
-    source keeps its share of the corpus, so without weights all run out together. A source that has
-    run out leaves its room to the others. A larger ``packet`` gives longer pieces and lets a window
-    stray further from the targets. Each queue is in an order shuffled by ``seed``.
+    ``shares`` gives sources their part of every window, such as 0.3. ``weights`` divide among the sources
+    they name the part that those have together. Otherwise the room goes by size, so without either all
+    sources run out together. A source that has run out leaves its room to the others. A larger ``packet``
+    gives longer pieces and lets a window stray further from the targets. Each queue is in an order
+    shuffled by ``seed``.
 
-    The named sources and the ``max_queues`` largest have a queue each; smaller ones share one with
-    the null source. Repeated rows and rows without an id are packed like any other, documents with
-    null or no ids give no pieces, and other columns are ignored.
+    Null is a source like any other. Repeated rows and rows without an id are packed like any other, a very
+    long document spans many windows, and one with null or no ids gives no pieces, as does an empty table.
+    Other columns are ignored.
     """
-    weights = dict(weights or {})
-    if min(window, packet) < 1 or not all(0 < weight < math.inf for weight in weights.values()):
-        raise ValueError("window, packet and weights must be positive")
+    weights, shares = dict(weights or {}), dict(shares or {})
+    if min(window, packet) < 1 or not all(0 < part < math.inf for part in (*weights.values(), *shares.values())):
+        raise ValueError("window, packet, weights and shares must be positive")
+    if math.fsum(shares.values()) > 1 or shares.keys() & weights.keys():
+        raise ValueError("shares add up to at most 1, and no source has both a share and a weight")
     ids = F.coalesce("token_ids", F.lit(b""))
     documents = tokenized.select(
         id_of(id_col).alias("doc_id"),
@@ -100,15 +110,15 @@ def pack_mixture(
         ids.alias("token_ids"),
     )
     documents = stage_table(documents, "tokens", compression="zstd")
-    sources, totals = _queue_totals(documents, weights, max_queues)
-    quanta = np.maximum(1, np.rint(_shares(sources, totals, weights) * window * CREDIT_UNITS)).astype(np.int64)
-    schedule = Schedule(totals, quanta, packet)
+    queues, top_wheel = _build_wheels(_queues(documents, weights, shares, window))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_pieces(chunk, schedule, window) for chunk in chunks(batches, "token_ids"))
+        for chunk in chunks(batches, "token_ids"):
+            for start, end in pairwise(run_bounds(chunk["queue"].to_numpy() // QUEUES_PER_WHEEL)):
+                wheels = (*chunk["wheels"][start].as_py(), top_wheel)
+                yield _pieces(chunk[start:end], [Schedule(*np.array(wheel), packet) for wheel in wheels], window)
 
-    queue = F.coalesce(F.array_position(F.lit(sources).cast("array<string>"), F.col("source")), F.lit(0))
-    return map_batches(_line_up(documents.where(F.col("doc_tokens") > 0), queue, seed), cut, PIECE_SCHEMA)
+    return map_batches(_line_up(documents.where(F.col("doc_tokens") > 0), queues, seed), cut, PIECE_SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:
@@ -125,58 +135,76 @@ def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -
     return sequences.select("sequence_id", "n_tokens", offsets, F.concat(ids, padding).alias("token_ids"))
 
 
-def _queue_totals(documents: DataFrame, weights: Mapping[str, float], max_queues: int) -> tuple[list[str], np.ndarray]:
-    """The sources of queues 1, 2, ..., and the tokens of each queue from the shared queue 0 on."""
-    sizes = documents.rollup("source").agg(F.sum("doc_tokens").alias("tokens"), F.grouping("source").alias("is_all"))
-    first = [F.desc("is_all"), F.col("source").isin(*weights).desc(), F.desc("tokens"), "source"]
-    largest = sizes.where(F.isnotnull("source") | (F.col("is_all") == 1)).orderBy(*first)
-    rows = largest.limit(1 + len(weights) + max_queues).collect()
-    own = dict(sorted((row.source, row.tokens) for row in rows[1:]))
-    shared = rows[0].tokens - sum(own.values()) if rows else 0
-    return list(own), np.array([shared, *own.values()], np.int64)
-
-
-def _shares(sources: list[str], totals: np.ndarray, weights: Mapping[str, float]) -> np.ndarray:
-    shares = totals / max(1, totals.sum())
-    named = {queue: weights[source] for queue, source in enumerate(sources, 1) if source in weights}
-    together = shares[list(named)].sum()
-    for queue, weight in named.items():
-        shares[queue] = together * weight / sum(named.values())
-    return shares
-
-
-def _line_up(documents: DataFrame, queue: Column, seed: int) -> DataFrame:
-    """Add each document's ``queue`` and the tokens ``ahead`` of it there.
+def _queues(documents: DataFrame, weights: Mapping[str, float], shares: Mapping[str, float], window: int) -> DataFrame:
+    """Each ``source`` with its ``queue``, numbered from 0, its ``tokens``, and the ``quantum`` it earns in a turn."""
+    sizes = stage_table(documents.groupBy("source").agg(F.sum("doc_tokens").alias("tokens")), "sources")
+    name = F.when(F.col("source").isin(*weights, *shares), F.col("source"))
+    named = dict(sizes.where("tokens > 0").groupBy(name).sum("tokens").collect())
+    parts = {source: shares[source] for source in named.keys() & shares}
+    per_token = (1 - math.fsum(parts.values())) / max(1, sum(named[source] for source in named.keys() - parts))
+    weighed = {source: weights[source] for source in named.keys() & weights}
+    together = per_token * sum(named[source] for source in weighed)
+    parts |= {source: together * weight / math.fsum(weighed.values()) for source, weight in weighed.items()}
+
+    own = (F.when(F.col("source") == source, float(part)) for source, part in parts.items())
+    quantum = F.greatest(F.rint(F.coalesce(*own, F.col("tokens") * per_token) * window * CREDIT_UNITS), F.lit(1))
+    numbered = over_table(sizes.where("tokens > 0"), ["source"], queue=RowNumber())
+    return stage_table(numbered.withColumns({"queue": F.col("queue") - 1, "quantum": quantum.cast("long")}), "queues")
+
+
+def _build_wheels(queues: DataFrame) -> tuple[DataFrame, list[list[int]]]:
+    """Each queue with the ``wheels`` that it passes below the top one, and that. A wheel is ``[totals, quanta]``."""
+    members = F.sort_array(F.collect_list(F.struct("queue", "tokens", "quantum")))
+    wheel = F.array(members["tokens"], members["quantum"])
+    passing = queues.select("source", "queue", F.array().cast("array<array<array<long>>>").alias("wheels"))
+    level, count, span = queues, queues.count(), QUEUES_PER_WHEEL
+    while count > span:
+        above = level.groupBy(F.expr(f"queue DIV {QUEUES_PER_WHEEL}"))
+        level = above.agg(F.sum("tokens"), F.sum("quantum"), wheel).toDF("queue", "tokens", "quantum", "wheel")
+        passing = lookup(passing, level.select("queue", "wheel"), {"queue": F.expr(f"queue DIV {span}")})
+        passing = passing.withColumn("wheels", F.concat("wheels", F.array("wheel"))).drop("wheel")
+        span *= QUEUES_PER_WHEEL
+    return passing, level.agg(wheel).first()[0]
+
+
+def _line_up(documents: DataFrame, queues: DataFrame, seed: int) -> DataFrame:
+    """Add each document's ``queue``, its ``wheels``, and the tokens ``ahead`` of it in the queue.
 
     A queue is ordered by a hash, whose leading bits cut it into stretches. Running totals are taken
     within each stretch and over the stretches' sums, so no task sees a whole source.
     """
     bits = (shuffle_partitions(documents.sparkSession) * STRETCHES_PER_PARTITION).bit_length()
-    lot = F.xxhash64(F.lit(seed), "doc_id", "doc_tokens")
-    placed = documents.withColumns({"queue": queue, "lot": lot, "stretch": F.shiftright(lot, 64 - bits)})
+    lot, owner = F.xxhash64(F.lit(seed), "doc_id", "doc_tokens"), F.struct("source")
+    placed = documents.withColumns({"owner": owner, "lot": lot, "stretch": F.shiftright(lot, 64 - bits)})
 
     def before(tokens: str, group: list[str], order: list[str]) -> Column:
         rows = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return F.sum(tokens).over(rows) - F.col(tokens)
 
-    stretches = placed.groupBy("queue", "stretch").agg(F.sum("doc_tokens").alias("tokens"))
-    carried = stretches.select("queue", "stretch", before("tokens", ["queue"], ["stretch"]).alias("carried"))
-    within = before("doc_tokens", ["queue", "stretch"], ["lot", "doc_id", "source", "token_ids"])
-    lined_up = placed.join(carried, ["queue", "stretch"]).withColumn("ahead", F.col("carried") + within)
-    return lined_up.select("doc_id", "source", "queue", "ahead", "token_ids")
+    stretches = placed.groupBy("owner", "stretch").agg(F.sum("doc_tokens").alias("tokens"))
+    stretches = stretches.join(queues.select(owner.alias("owner"), "queue", "wheels"), "owner")
+    carried = stretches.withColumn("carried", before("tokens", ["owner"], ["stretch"]))
+    within = before("doc_tokens", ["owner", "stretch"], ["lot", "doc_id", "token_ids"])
+    lined_up = placed.join(carried, ["owner", "stretch"]).withColumn("ahead", F.col("carried") + within)
+    return lined_up.select("doc_id", "source", "queue", "wheels", "ahead", "token_ids")
 
 
-def _pieces(documents: pa.RecordBatch, schedule: Schedule, window: int) -> pa.RecordBatch:
+def _pieces(documents: pa.RecordBatch, wheels: list[Schedule], window: int) -> pa.RecordBatch:
+    """The pieces of documents that all pass the same wheels, of which the last gives the final stream."""
     ids, bounds = unpack(documents["token_ids"], TOKEN_ID)
-    queues, ahead, sizes = documents["queue"].to_numpy(), documents["ahead"].to_numpy(), np.diff(bounds)
-
-    # Of a document's packets, keep those that open a turn, and of these the ones that follow other tokens.
-    rows, places = _cut_at_multiples(ahead, sizes, schedule.packet)
-    opening = run_bounds(rows, schedule.turn_of(queues[rows], places))[:-1]
-    rows, places = rows[opening], places[opening]
-    sent_at = schedule.stream_place(queues[rows], places)
-    opening = run_bounds(rows, sent_at - places)[:-1]
-    rows, sent_at, starts = rows[opening], sent_at[opening], (places - ahead[rows])[opening]
+    queues, sent_at, sizes = documents["queue"].to_numpy(), documents["ahead"].to_numpy(), np.diff(bounds)
+    # Runs of tokens that are still together: their document, their start in it, and their place in the stream.
+    rows, starts = np.arange(len(sizes)), np.zeros_like(sizes)
+    for wheel in wheels:
+        queues, own = np.divmod(queues, QUEUES_PER_WHEEL)
+        # Of a run's packets, keep those that open a turn, and of these the ones that follow other tokens.
+        runs, places = _cut_at_multiples(sent_at, np.diff(bounds[rows] + starts, append=len(ids)), wheel.packet)
+        opening = run_bounds(runs, wheel.turn_of(own[rows[runs]], places))[:-1]
+        runs, places = runs[opening], places[opening]
+        onward = wheel.stream_place(own[rows[runs]], places)
+        opening = run_bounds(runs, onward - places)[:-1]
+        runs, places = runs[opening], places[opening]
+        rows, starts, sent_at = rows[runs], starts[runs] + places - sent_at[runs], onward[opening]
 
     runs, piece_sent_at = _cut_at_multiples(sent_at, np.diff(bounds[rows] + starts, append=len(ids)), window)
     rows, starts = rows[runs], starts[runs] + piece_sent_at - sent_at[runs]

@@ -79,11 +79,30 @@ def test_weights_hold_until_a_source_runs_out_and_then_the_others_fill_its_room(
     assert sum(windows, Counter()) == {"a": 6000, "b": 6000}
 
 
-def test_odd_rows_and_more_sources_than_queues(spark):
+def test_a_share_raises_one_source_while_it_lasts(spark):
+    rows = [(doc_id, "books" if doc_id < 10 else "web", 128) for doc_id in range(100)]
+    windows = tokens_by_window(pack_mixture(tokenized(spark, rows), WINDOW, shares={"books": 0.5}).collect())
+    assert windows == [{"books": 128, "web": 128}] * 10 + [{"web": WINDOW}] * 40
+
+
+def test_each_of_hundreds_of_sources_keeps_its_own_target_through_nested_wheels(spark):
+    rows = [(doc_id, f"site{doc_id % 300}", 100 + doc_id % 150) for doc_id in range(600)]
+    pieces = pack_mixture(tokenized(spark, rows), WINDOW, packet=4).orderBy("sequence_id", "offset").collect()
+    totals, sent, place = sum(tokens_by_window(pieces), Counter()), Counter(), 0
+    everything, rebuilt = totals.total(), {doc_id: b"" for doc_id, *_ in rows}
+    for piece in pieces:
+        assert divmod(place, WINDOW) == (piece.sequence_id, piece.offset)
+        assert abs(sent[piece.source] - totals[piece.source] * place / everything) <= 12
+        sent[piece.source] += piece.length
+        place, rebuilt[piece.doc_id] = place + piece.length, rebuilt[piece.doc_id] + piece.token_ids
+    assert rebuilt == {doc_id: ids(doc_id, count) for doc_id, _, count in rows}
+
+
+def test_odd_rows_and_many_tiny_sources(spark):
     rows = [(1, "a", 300), (1, "a", 300), (None, "b", 5), (2, None, 1), (3, "c", 0), (4, "d", None)]
     rows += [(doc_id, f"site{doc_id}", 3) for doc_id in range(10, 40)]
     docs = with_clashes(tokenized(spark, rows), "queue", "start", "offset", "doc_tokens")
-    pieces = pack_mixture(docs, WINDOW, max_queues=2)
+    pieces = pack_mixture(docs, WINDOW)
     lengths = [(1, 600), (None, 5), (2, 1), *((doc_id, 3) for doc_id in range(10, 40))]
     assert_same_rows(pieces.groupBy("doc_id").sum("length"), lengths)
     assert_same_rows(assemble_sequences(pieces, WINDOW).select("n_tokens"), [(WINDOW,), (WINDOW,), (696 % WINDOW,)])
