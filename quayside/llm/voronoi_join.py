@@ -1,12 +1,12 @@
 """Exact top-k by inner product, as a Voronoi kNN join (Lu, Shen, Chen and Ooi, VLDB 2012).
 
-Inner products obey no triangle inequality, so vectors are first lifted onto the unit sphere: a row
-is scaled by the longest row and given one more component to make up its length, and a query is
-normalised. The nearer a row is there, the higher its inner product (Bachrach et al., 2014).
+Rows and queries join the cell of the pivot that points most nearly their way. Angles obey the triangle
+inequality, so a row's length and its angle to a pivot bound its inner product with any query of that
+pivot's cell. Likewise a cell's widest angle and extreme lengths bound the products of all its rows.
 
-Rows and queries then join the cell of their nearest pivot. Small summaries of the cells bound how
-far the k-th neighbour of any query in a cell can be. A row is copied only to the groups of queries
-within whose bound it lies, and each group is solved exactly, on the original integers.
+Each query first searches the cells next to it, where its k-th score sets a *bar* that any better row must
+reach. The query then visits only the cells that can reach its bar, and a row is copied only to the groups of
+queries whose lowest bar it can reach. Each group is solved exactly, on the original integers.
 """
 
 from __future__ import annotations
@@ -14,10 +14,11 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm import vectors
@@ -27,8 +28,12 @@ from quayside.llm.workers import map_batches
 from quayside.session import concurrently
 from quayside.workspace import stage_table
 
-# Distances on the unit sphere, even near zero, are rounded by far less than this.
-SLACK = 1e-5
+# Angles, even near zero, are rounded by far less than this.
+SLACK = 1e-6
+# The inner product of two shorter vectors fits 64 bits.
+MAX_LENGTH = 2**31
+FIRST_ROWS_PER_NEIGHBOUR = 8
+VISITOR_COLUMNS = ["vec_id", "vector", "cells", "block"]
 
 
 class NegativeProduct:
@@ -40,66 +45,84 @@ class NegativeProduct:
         return -(queries @ rows.T)
 
     def exact(self, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        if np.abs(np.einsum("ij,ij->i", queries, rows)).max() >= 2**63:
-            raise OverflowError("an inner product does not fit 64 bits; use a smaller scale")
         return -np.einsum("ij,ij->i", queries.astype(np.int64), rows.astype(np.int64))
 
 
 @dataclass(frozen=True)
-class Sphere:
-    """Lifts vectors of up to ``dimensions`` components; no row is longer than ``longest``."""
+class Cells:
+    """By pivot: how many members its cell has, their ``widest`` angle to it, and their least and greatest value."""
 
-    dimensions: int
-    longest: float
+    counts: np.ndarray
+    widest: np.ndarray
+    least: np.ndarray
+    greatest: np.ndarray
 
-    def rows(self, column: pa.Array) -> np.ndarray:
-        """Rows keep their lengths relative to each other."""
-        scaled = as_matrix(column, self.dimensions) / (self.longest or 1)
-        return np.column_stack([scaled, np.sqrt(np.maximum(1 - squared_norms(scaled), 0))])
+    @classmethod
+    def of(cls, members: DataFrame, value: str, pivots: int) -> Cells:
+        """Summarise a table with ``cell``, ``angle`` and that value."""
+        summary = np.zeros((4, pivots))
+        figures = F.count("*"), F.max("angle"), F.min(value), F.max(value)
+        for cell, *found in members.groupBy("cell").agg(*figures).collect():
+            summary[:, cell] = found
+        return cls(summary[0].astype(np.int64), *summary[1:])
 
-    def queries(self, column: pa.Array) -> np.ndarray:
-        """A zero query stays at the centre, equally far from every row."""
-        points = as_matrix(column, self.dimensions)
-        lengths = np.sqrt(squared_norms(points)).clip(min=1)
-        return np.column_stack([points / lengths[:, None], np.zeros(len(points))])
+
+@dataclass(frozen=True)
+class RowIndex:
+    """The unit ``pivots``, the ``cells`` of the rows with their lengths, and their layout in ``blocks``."""
+
+    pivots: np.ndarray
+    cells: Cells
+    blocks: CellLayout
+
+    def place_rows(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """Each row with its block."""
+        blocks = self.blocks.block_of(batch["cell"].to_numpy(), batch["lot"].to_numpy())
+        yield batch.select(["vec_id", "vector", "cell"]).append_column("block", pa.array(blocks))
+
+    def visit_nearest(self, batch: pa.RecordBatch, rows: int) -> Iterator[pa.RecordBatch]:
+        """Each query for the blocks of its nearest cells, until those hold so many rows."""
+        width = len(self.pivots) + self.blocks.blocks * self.pivots.shape[1]
+        for queries in (batch[some] for some in row_slices(len(batch), width)):
+            order = np.argsort(_polar(queries["vector"], self.pivots)[1])
+            sizes = self.cells.counts[order]
+            visitors, places = np.nonzero((sizes > 0) & (np.cumsum(sizes, axis=1) - sizes < rows))
+            yield self.blocks.route(queries, visitors, order[visitors, places]).select(VISITOR_COLUMNS)
 
 
 @dataclass(frozen=True)
 class JoinPlan:
-    """What the cells' summaries say about who must meet whom. All arrays are by pivot.
+    """Who must meet whom. ``asking`` has the cells of the queries with their bars; a task solves a group in a block."""
 
-    Any row that a query of cell i wants is within ``reach[i]`` of pivot i, and in a cell j with
-    ``needs[i, j]``. Queries are laid out in ``groups`` and rows in ``blocks``; a task solves one of each.
-    """
-
-    sphere: Sphere
-    pivots: np.ndarray
-    reach: np.ndarray
-    needs: np.ndarray
+    index: RowIndex
+    asking: Cells
     groups: CellLayout
-    blocks: CellLayout
 
     def copy_rows(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """Each row once for every group with a cell that reaches it."""
-        asking = np.flatnonzero(np.diff(self.groups.bounds))
-        parts, groups = self.groups.blocks_of(asking)
+        """Each row once for every group with a cell whose lowest bar it can reach."""
+        cells, blocks = np.flatnonzero(self.asking.counts), self.index.blocks
+        parts, groups = self.groups.blocks_of(cells)
         runs = run_bounds(groups)[:-1]
-        width = len(parts) + len(runs) * self.sphere.dimensions
-        for rows in (batch[some] for some in row_slices(len(batch) if len(asking) else 0, width)):
-            reached = _distances(self.sphere.rows(rows["vector"]), self.pivots[asking]) <= self.reach[asking]
+        width = len(parts) + len(runs) * self.index.pivots.shape[1]
+        for rows in (batch[some] for some in row_slices(len(batch) if len(cells) else 0, width)):
+            lengths, angles = _polar(rows["vector"], self.index.pivots[cells])
+            reached = lengths[:, None] * _best_cosine(angles, self.asking.widest[cells]) >= self.asking.least[cells]
             places, wanting = np.nonzero(np.logical_or.reduceat(reached[:, parts], runs, axis=1))
-            blocks = self.blocks.block_of(rows["cell"].to_numpy(), rows["lot"].to_numpy())[places]
-            tasks = groups[runs[wanting]] * self.blocks.blocks + blocks
+            own = blocks.block_of(rows["cell"].to_numpy(), rows["lot"].to_numpy())[places]
+            tasks = groups[runs[wanting]] * blocks.blocks + own
             yield rows.select(["vec_id", "vector", "cell"]).take(places).append_column("block", pa.array(tasks))
 
     def copy_queries(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """Each query once for every block with a cell that its own needs."""
-        width = len(self.pivots) + self.blocks.blocks * self.sphere.dimensions
-        for queries in (batch[some] for some in row_slices(len(batch), width)):
-            routed = self.blocks.route(queries, *np.nonzero(self.needs[queries["cell"].to_numpy()]))
+        """Each query once for every block with a cell that can reach its own bar."""
+        pivots, cells, blocks = self.index.pivots, self.index.cells, self.index.blocks
+        for queries in (batch[some] for some in row_slices(len(batch), len(pivots) + blocks.blocks * pivots.shape[1])):
+            cosines = _best_cosine(_polar(queries["vector"], pivots)[1], cells.widest)
+            best = cosines * np.where(cosines > 0, cells.greatest, cells.least)
+            needs = (best >= queries["bar"].to_numpy()[:, None]) & (cells.counts > 0)
+            routed = blocks.route(queries, *np.nonzero(needs))
             groups = self.groups.block_of(routed["cell"].to_numpy(), routed["lot"].to_numpy())
-            tasks = groups * self.blocks.blocks + routed["block"].to_numpy()
-            yield routed.select(["vec_id", "vector", "cells"]).append_column("block", pa.array(tasks))
+            tasks = groups * blocks.blocks + routed["block"].to_numpy()
+            yield routed.drop_columns("block").append_column("block", pa.array(tasks)).select(VISITOR_COLUMNS)
 
 
 def top_inner_products(
@@ -119,6 +142,9 @@ def top_inner_products(
     row with its own id. Rows without an id, and vectors that are null or hold null or non-finite
     components, take no part. Shorter vectors count as filled up with zeros. Repeated rows are
     separate candidates but one query. Empty tables give no rows. Other columns are ignored.
+
+    A vector whose scaled length is ``MAX_LENGTH`` or more has products that no score could hold. Like an
+    infinite one, it takes no part; a smaller ``scale`` lets it in.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -137,17 +163,32 @@ def replicate(
     rows: DataFrame, queries: DataFrame, k: int, max_pivots: int, group_queries: int
 ) -> tuple[DataFrame, DataFrame]:
     """The copies of rows and of queries that the tasks need, as ``search_blocks`` takes them."""
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
-    count, dimensions, longest = rows.agg(F.count("*"), F.max(F.size("vector")), F.max(length)).first()
-    sphere, wanted = Sphere(dimensions or 0, longest or 0), max(1, min(max_pivots, math.isqrt(count)))
-    sample = sphere.rows(vectors.sample_rows(rows, count, 32 * wanted, seed=0)["vector"])
-    centre = np.zeros((1, sample.shape[1]))
-    pivots = vectors.k_means(sample, wanted, np.random.default_rng(0)) if len(sample) else centre
-
-    rows, queries = concurrently(
-        lambda: _into_cells(rows, pivots, sphere.rows), lambda: _into_cells(queries, pivots, sphere.queries)
-    )
-    shared = rows.sparkSession.sparkContext.broadcast(_plan(rows, queries, sphere, pivots, k, group_queries))
+    spark = rows.sparkSession
+    count, dimensions = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
+    wanted = max(1, min(max_pivots, math.isqrt(count)))
+    sample = as_matrix(vectors.sample_rows(rows, count, 32 * wanted, seed=0)["vector"], dimensions or 1)
+    sample = _directions(sample if len(sample) else np.zeros((1, sample.shape[1])))
+    pivots = _directions(vectors.k_means(sample, wanted, np.random.default_rng(0)))
+
+    rows, queries = concurrently(lambda: _into_cells(rows, pivots), lambda: _into_cells(queries, pivots))
+    cells = Cells.of(rows, "length", len(pivots))
+    index = RowIndex(pivots, cells, CellLayout.of(spark, cells.counts, pivots.shape[1]))
+    nearest = partial(RowIndex.visit_nearest, rows=FIRST_ROWS_PER_NEIGHBOUR * k)
+    nearby = vectors.search_blocks(*_copies(index, rows, RowIndex.place_rows, queries, nearest), NegativeProduct(), k)
+    kth = nearby.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "cost")
+    # Bars are per unit of a query's length. A zero query, or one with fewer than k rows nearby, has none.
+    bar = F.coalesce(F.try_divide(-F.col("cost"), "length"), F.lit(-math.inf))
+    queries = stage_table(queries.join(kth, "vec_id", "left").withColumn("bar", bar).drop("cost"), "voronoi-queries")
+
+    asking = Cells.of(queries, "bar", len(pivots))
+    plan = JoinPlan(index, asking, CellLayout(bounds_of(asking.counts), group_queries))
+    return _copies(plan, rows, JoinPlan.copy_rows, queries, JoinPlan.copy_queries)
+
+
+def _copies(
+    plan: RowIndex | JoinPlan, rows: DataFrame, copy_rows: Callable, queries: DataFrame, copy_queries: Callable
+) -> tuple[DataFrame, DataFrame]:
+    shared = rows.sparkSession.sparkContext.broadcast(plan)
 
     def copied(df: DataFrame, copy: Callable, extra: str) -> DataFrame:
         def copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,63 +196,44 @@ def replicate(
 
         return map_batches(df, copies, f"vec_id long, vector array<double>, {extra}, block long")
 
-    return copied(rows, JoinPlan.copy_rows, "cell long"), copied(queries, JoinPlan.copy_queries, "cells array<long>")
+    return copied(rows, copy_rows, "cell long"), copied(queries, copy_queries, "cells array<long>")
 
 
 def _quantised(df: DataFrame, scale: float, id_col: str, vector_col: str) -> DataFrame:
+    def add_square(total: Column, value: Column) -> Column:
+        return total + (value * scale) ** 2
+
+    fits = F.aggregate("vector", F.lit(0.0), add_square) < float(MAX_LENGTH) ** 2
     whole = F.transform("vector", lambda value: F.floor(value * scale).cast("double"))
-    return vectors.usable_vectors(df, id_col, vector_col).withColumn("vector", whole)
+    return vectors.usable_vectors(df, id_col, vector_col).where(fits).withColumn("vector", whole)
 
 
-def _into_cells(df: DataFrame, pivots: np.ndarray, lift: Callable[[pa.Array], np.ndarray]) -> DataFrame:
-    """Store each vector with the ``cell`` of its nearest pivot and its ``distance`` from that."""
+def _into_cells(df: DataFrame, pivots: np.ndarray) -> DataFrame:
+    """Store each vector with its ``length``, the ``cell`` of its nearest pivot, and its ``angle`` to that."""
     shared = df.sparkSession.sparkContext.broadcast(pivots)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points = lift(batch["vector"])
-            cells = vectors.nearest_centres(points, shared.value)
-            distances = np.sqrt(squared_norms(points - shared.value[cells]))
-            yield batch.append_column("cell", pa.array(cells)).append_column("distance", pa.array(distances))
+        for rows in (batch[some] for batch in batches for some in row_slices(len(batch), len(shared.value))):
+            lengths, angles = _polar(rows["vector"], shared.value)
+            columns = [*rows.columns, lengths, angles.argmin(axis=1), angles.min(axis=1)]
+            yield pa.record_batch(columns, ["vec_id", "vector", "length", "cell", "angle"])
 
-    placed = map_batches(df, place, "vec_id long, vector array<double>, cell long, distance double")
+    placed = map_batches(df, place, "vec_id long, vector array<double>, length double, cell long, angle double")
     return stage_table(placed.select("*", vectors.lot()), "voronoi-cells")
 
 
-def _plan(
-    rows: DataFrame, queries: DataFrame, sphere: Sphere, pivots: np.ndarray, k: int, group_queries: int
-) -> JoinPlan:
-    (row_counts, row_radii), (query_counts, query_radii), innermost = concurrently(
-        lambda: _extent(rows, len(pivots)), lambda: _extent(queries, len(pivots)), lambda: _innermost(rows, k + 1)
-    )
-    between = _distances(pivots, pivots)
-    # Of k + 1 rows with different ids, at least k are candidates for any query.
-    known, inner_cells, inner_distances = np.full(len(pivots), np.inf), *innermost
-    for some in row_slices(len(pivots) if len(inner_cells) > k else 0, len(inner_cells)):
-        known[some] = np.partition(between[some][:, inner_cells] + inner_distances, k)[:, k]
-    # A query's k-th neighbour is within its cell's radius plus ``known`` of it, and so one radius more of the pivot.
-    reach = 2 * query_radii + known + SLACK
-    needs = (between - row_radii <= reach[:, None]) & (row_counts > 0)
-    blocks = CellLayout.of(rows.sparkSession, row_counts, sphere.dimensions)
-    return JoinPlan(sphere, pivots, reach, needs, CellLayout(bounds_of(query_counts), group_queries), blocks)
-
-
-def _extent(members: DataFrame, cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each cell's number of members, and the distance of the farthest from the pivot."""
-    counts, radii = np.zeros(cells, np.int64), np.zeros(cells)
-    for cell, count, radius in members.groupBy("cell").agg(F.count("*"), F.max("distance")).collect():
-        counts[cell], radii[cell] = count, radius
-    return counts, radii
-
-
-def _innermost(rows: DataFrame, per_cell: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cells and distances of each cell's rows nearest to its pivot, one for each id."""
-    order = Window.partitionBy("cell").orderBy("distance", "vec_id")
-    first = rows.select("vec_id", "cell", "distance", F.row_number().over(order).alias("place"))
-    found = first.where(F.col("place") <= per_cell).toArrow()
-    _, distinct = np.unique(found["vec_id"].to_numpy(), return_index=True)
-    return found["cell"].to_numpy()[distinct], found["distance"].to_numpy()[distinct]
-
-
-def _distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return np.sqrt(vectors.squared_distances(points, others))
+def _directions(points: np.ndarray) -> np.ndarray:
+    """The points at unit length. Any direction will do for zero."""
+    points = np.where(points.any(axis=1)[:, None], points, 1)
+    return points / np.sqrt(squared_norms(points))[:, None]
+
+
+def _polar(column: pa.Array, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's length and its angle to every pivot. Components that no row has cannot matter."""
+    points = as_matrix(column, pivots.shape[1])
+    return np.sqrt(squared_norms(points)), np.arccos((_directions(points) @ pivots.T).clip(-1, 1))
+
+
+def _best_cosine(angles: np.ndarray, widest: np.ndarray) -> np.ndarray:
+    """The greatest cosine between a vector at this angle to a pivot and any within ``widest`` of the pivot."""
+    return np.cos((angles - widest).clip(0)) + SLACK

@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 
 from quayside.llm.kmeans_tree import KMeansTree, TreeIndex, approximate_neighbours
-from quayside.llm.vectors import CellLayout, usable_vectors
-from quayside.llm.voronoi_join import replicate, top_inner_products
+from quayside.llm.vectors import CellLayout, search_blocks, usable_vectors
+from quayside.llm.voronoi_join import NegativeProduct, replicate, top_inner_products
 from quayside.sources.tables import literal_table
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import with_clashes
@@ -99,8 +99,26 @@ def test_the_voronoi_join_copies_rows_only_to_groups_that_need_them(spark):
     assert 2400 <= members.count() < 2400 * 12 / 2
 
 
+def test_loose_clusters_of_unequal_lengths_are_joined_exactly_with_few_copies(spark):
+    stretched = np.random.default_rng(1).lognormal(sigma=0.6, size=2400)
+    loose = [(vec_id, [round(100 * x * stretched[vec_id]) for x in v]) for vec_id, v in clustered(2400, 0.4)]
+    rows = usable_vectors(table(spark, loose), "vec_id", "embedding")
+    members, visitors = replicate(rows, rows.where("vec_id < 240"), k=5, max_pivots=64, group_queries=20)
+    assert members.count() < 2400 * 12 / 4
+    assert visitors.selectExpr("vec_id", "explode(cells)").distinct().count() < 240 * 48 / 2
+    found = search_blocks(members, visitors, NegativeProduct(), 5).selectExpr("query_id", "rank", "vec_id", "-cost")
+    assert_same_rows(found, highest_products(loose, loose[:240], 5, 1))
+
+
+def test_queries_that_point_away_from_all_rows_find_the_shortest(spark):
+    rows = [(vec_id, [abs(x) + 1 for x in vector]) for vec_id, vector in clustered(900, 0.5)]
+    queries = [(vec_id, [-x for x in vector]) for vec_id, vector in rows[::30]]
+    found = top_inner_products(table(spark, rows), table(spark, queries), 3, 64, group_queries=4)
+    assert_same_rows(found, highest_products(rows, queries, 3, 64))
+
+
 def test_the_voronoi_join_on_odd_rows(spark):
-    df = with_clashes(table(spark, ODD + UNUSABLE), "vector", "cell", "score", "distance")
+    df = with_clashes(table(spark, [*ODD, *UNUSABLE, (904, [1e30, 1.0])]), "vector", "cell", "score", "distance")
     assert_same_rows(top_inner_products(df, df, 3, scale=4), highest_products(ODD, ODD, 3, 4))
 
 
