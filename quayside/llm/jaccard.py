@@ -56,7 +56,7 @@ def jaccard_groups(
     links with. A text with fewer than ``shingle_words`` words is one shingle. A null text, like one
     without words, has none and links with nothing. Repeated rows are copies of each other. Rows
     without an id link like any other; ``group`` tells components apart even if they have no id at
-    all. Other columns are ignored.
+    all. A very long text is compared whole. Other columns are ignored, and an empty table gives no rows.
 
     To count links, near copies that are in no common clique are compared with each other. Without
     ``count_links``, none that link with a common head are compared, and there is no ``n_links``.

@@ -7,6 +7,7 @@ The folder holds ``documents`` (doc_id, text, source, ...), ``labels`` (doc_id,
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from quayside.llm.kmeans_tree import approximate_neighbours
 from quayside.llm.language_model import score_texts, train_language_model
 from quayside.llm.packing import pack_mixture
 from quayside.llm.pseudonyms import pseudonymise
-from quayside.llm.token_shards import read_token_shards, write_token_shards
+from quayside.llm.token_shards import fetch_documents, read_token_shards, write_token_shards
 from quayside.llm.tokens import tokenize, vocabulary_file
 from quayside.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
 from quayside.llm.toxicity_model import ToxicityModel
@@ -31,7 +32,7 @@ log = logging.getLogger(__name__)
 KEY_SETTING, TRIAL_KEY = "spark.quayside.pseudonymSecret", "a public key for trial runs"
 NEIGHBOURS, QUERY_SPACING, QUANTISATION_SCALE = 10, 100, 1024
 TOXICITY_FOLDS, LANGUAGE_MODEL_FOLDS = 5, 10
-SEQUENCE_TOKENS = 2048
+SEQUENCE_TOKENS, RAISED_SHARE = 2048, 0.25
 PACKING_END_ID, SHARD_END_ID = 1, 2
 
 
@@ -104,13 +105,14 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Per document, its number of byte-level tokens and digests of its ids and of what they decode to."""
+    """Per document, its number of byte-level tokens and digests of its ids, what they decode to, and where."""
     ranks = vocabulary_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir)
     return round_trip(read_corpus_table(spark, data_dir, "documents"), ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.crc32("token_offsets").alias("offsets_crc32"),
     )
 
 
@@ -121,23 +123,51 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source")
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, tokenizer_dir: str | None = None, shares: Mapping[str, float] | None = None
+) -> DataFrame:
     """Tokenise documents with the word-level vocabulary and pack them; see ``pack_mixture``."""
     tokenized = tokenize(docs, vocabulary_file("word_bpe_49k.json", tokenizer_dir), PACKING_END_ID)
-    return pack_mixture(tokenized, SEQUENCE_TOKENS)
+    return pack_mixture(tokenized, SEQUENCE_TOKENS, shares=shares)
+
+
+def raised_source_mixture(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each sequence's tokens by source, if the source with the fewest documents gets a quarter while it lasts."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    rarest = docs.where(F.isnotnull("source")).groupBy("source").count().orderBy("count", "source").take(1)
+    shares = {row.source: RAISED_SHARE for row in rarest}
+    tokens = pack_documents(docs, tokenizer_dir, shares).groupBy("sequence_id", "source")
+    target = F.when(F.col("source").isin(list(shares)), RAISED_SHARE)
+    return tokens.agg(F.sum("length").alias("n_tokens")).withColumn("target_share", target)
 
 
 def token_shard_contents(
     spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write all documents as seekable token shards, and list each document as it is read back from them."""
-    output = output or new_folder(spark, "token-shards")
-    tokenizer = vocabulary_file("byte_bpe_50k.json", tokenizer_dir)
-    write_token_shards(read_corpus_table(spark, data_dir, "documents"), output, tokenizer, SHARD_END_ID, id_bytes=2)
-    stored = read_token_shards(spark, output)
+    folder = _store_shards(read_corpus_table(spark, data_dir, "documents"), output, tokenizer_dir)
+    stored = read_token_shards(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
+def corpus_shard_lookup(
+    spark: SparkSession, data_dir: str, wanted: DataFrame | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Store all documents as token shards, and fetch the ``wanted`` ones, decompressing only their frames.
+
+    By default these are the documents with an ``@``, as a privacy review would ask for them.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    wanted = docs.where(F.col("text").contains("@")) if wanted is None else wanted
+    return fetch_documents(_store_shards(docs, None, tokenizer_dir), wanted)
+
+
+def _store_shards(docs: DataFrame, output: str | None, tokenizer_dir: str | None) -> str:
+    output = output or new_folder(docs.sparkSession, "token-shards")
+    write_token_shards(docs, output, vocabulary_file("byte_bpe_50k.json", tokenizer_dir), SHARD_END_ID, id_bytes=2)
+    return output
+
+
 def _embeddings_and_queries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
     return embeddings, embeddings.where(F.col("vec_id") % QUERY_SPACING == 0)

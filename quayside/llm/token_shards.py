@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.errors import QuaysideError
-from quayside.llm.arrays import CHUNK_BYTES, bounds_of, chunks, pack, run_bounds
+from quayside.llm.arrays import CHUNK_BYTES, bounds_of, chunks, groups_of, pack, ranges, run_bounds
 from quayside.llm.columns import id_of, text_of
 from quayside.llm.tokens import TOKEN_ID, Encoder, shared_encoder
 from quayside.llm.workers import map_batches
@@ -39,6 +39,7 @@ INDEX_MAGIC, SEEK_TABLE_MAGIC, FOOTER_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
 SKIPPABLE_HEADER, ID_WIDTH, FOOTER = struct.Struct("<II"), struct.Struct("<I"), struct.Struct("<IBI")
 SEEK_ENTRY = np.dtype([("compressed", "<u4"), ("plain", "<u4"), ("checksum", "<u4")])
+DOCUMENT_ROW = "doc_id long, start long, n_tokens long, token_ids binary"
 SHARD_ROW = pa.schema(
     {"shard": pa.string(), **dict.fromkeys(("first_doc_id", "last_doc_id", "n_documents", "n_tokens"), pa.int64())}
 )
@@ -64,7 +65,8 @@ def write_token_shards(
     Texts are shuffled once, into ranges of ids, and tokenised as they are written. ``id_bytes`` may
     be 2 if every id fits. A null text is empty, repeated rows are all written, rows with equal ids
     are ordered by text, and those without an id come last. An empty table gives an empty manifest.
-    Other columns are ignored. The folder may be on any storage that both Spark and PyArrow reach.
+    A very long text is still one frame. Other columns are ignored. The folder may be on any storage
+    that both Spark and PyArrow reach.
     """
     if id_bytes not in (2, 4):
         raise ValueError("ids take 2 or 4 bytes")
@@ -120,7 +122,40 @@ def read_token_shards(spark: SparkSession, folder: str, doc_ids: Sequence[int] |
                     yield from ShardReader(source).documents(wanted, row["start"])
 
     spread = shards.repartitionByRange(shuffle_partitions(spark), "shard_no")
-    return map_batches(spread, read, "doc_id long, start long, n_tokens long, token_ids binary")
+    return map_batches(spread, read, DOCUMENT_ROW)
+
+
+def fetch_documents(folder: str, wanted: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """``read_token_shards`` for a table of ids, which may be of any size.
+
+    Each id is sent to the shards whose range covers it, so no other shard is opened, and no other frame
+    decompressed. An id that is asked for twice counts once; null and unknown ids give no row.
+    """
+    spark = wanted.sparkSession
+    shards_uri = as_uri(spark, f"{folder}/shards")
+    # One short row per file, as in Spark's own index of a table.
+    listed = read_manifest(spark, folder).where(F.isnotnull("first_doc_id")).toArrow().sort_by("shard_no")
+    manifest = spark.sparkContext.broadcast(listed)
+
+    def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        firsts, lasts = (manifest.value[name].to_numpy() for name in ("first_doc_id", "last_doc_id"))
+        for ids in (batch["doc_id"].to_numpy() for batch in batches):
+            first_shard = np.searchsorted(lasts, ids)
+            counts = np.searchsorted(firsts, ids, "right") - first_shard
+            yield pa.record_batch({"shard": ranges(first_shard, counts), "doc_id": np.repeat(ids, counts)})
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = FileSystem.from_uri(shards_uri)
+        for number, requests in groups_of(batches, "shard"):
+            (shard,) = manifest.value.slice(number, 1).to_pylist()
+            with storage.open_input_file(f"{root}/{shard['shard']}") as source:
+                reader = ShardReader(source)
+                for request in requests:
+                    yield from reader.documents(request["doc_id"].to_numpy(), shard["start"])
+
+    ids = wanted.select(id_of(id_col).alias("doc_id")).dropna().distinct()
+    requests = map_batches(ids, address, "shard long, doc_id long").repartition(shuffle_partitions(spark), "shard")
+    return map_batches(requests.sortWithinPartitions("shard", "doc_id"), read, DOCUMENT_ROW)
 
 
 def write_shard(sink: pa.NativeFile, documents: Iterable[tuple[int | None, bytes]], id_bytes: int, level: int) -> dict:

@@ -74,7 +74,8 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", name: str = "score") -> DataFrame:
     """Add the probability, from 0 to 1, that the text's most toxic window is toxic.
 
-    A null text, like one without words, scores 0. Every row is kept, and a column of that name is replaced.
+    A null text, like one without words, scores 0. A very long one has all its windows scored. Every row is
+    kept, repeats too, so an empty table stays empty. A column of that name is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return with_computed(docs, text_of(text_col), lambda texts: {name: shared.value.score(texts)}, f"`{name}` double")

@@ -57,3 +57,10 @@ def test_every_stage_acts_on_all_that_the_one_before_kept(spark, monkeypatch, da
 
 def test_an_empty_corpus_gives_no_pieces(spark, data_folder):
     assert corpus_pipeline.run(spark, data_folder([], [])).isEmpty()
+
+
+def test_the_command_stops_without_a_secret(spark, monkeypatch, capsys, output):
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", "corpus", output])
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main()
+    assert "pseudonymSecret" in capsys.readouterr().err

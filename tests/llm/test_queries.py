@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import struct
 import zlib
 from itertools import accumulate
 
@@ -10,6 +11,7 @@ import pytest
 
 from quayside.llm import queries, queries_sql
 from tests.comparison import assert_same_rows
+from tests.conftest import sample_folder
 from tests.llm.corpus import run_sql
 from tests.llm.test_bpe import library_encoding
 from tests.llm.test_token_files import BYTES, WORDS, library_ids
@@ -55,11 +57,19 @@ def test_toxicity_is_predicted_for_held_out_documents(spark, medium_tables):
     assert sum(right) >= 0.95 * len(right)
 
 
+def test_most_held_out_toxic_documents_are_found_given_enough_labels(spark):
+    labels = dict(run_sql(folder := sample_folder("sf0.1"), "SELECT doc_id, toxic FROM labels"))
+    scores = queries.toxicity_scores(spark, folder).where("held_out").collect()
+    found, accused = ([row.predicted for row in scores if labels.get(row.doc_id) == label] for label in (1, 0))
+    assert sum(found) >= 0.85 * len(found) and sum(accused) <= 0.02 * len(accused)
+
+
 def test_byte_level_digests_are_those_of_the_library(spark, small_tables, texts):
     def expected(doc_id: int, text: str) -> tuple:
         ids = library_encoding().encode_ordinary(text)
         digests = (hashlib.sha256(part.encode()).hexdigest() for part in (",".join(map(str, ids)), text))
-        return doc_id, len(ids), *digests
+        offsets = list(accumulate(map(len, library_encoding().decode_tokens_bytes(ids)), initial=0))[:-1]
+        return doc_id, len(ids), *digests, zlib.crc32(struct.pack(f"<{len(ids)}I", *offsets))
 
     assert_same_rows(queries.bpe_round_trip(spark, small_tables), [expected(*item) for item in texts.items()])
 
@@ -77,3 +87,15 @@ def test_pieces_hold_all_the_librarys_ids_in_as_few_sequences_as_can_be(spark, s
     assert all(row.ids_crc32 == zlib.crc32(ids[row.doc_id][4 * row.start :][: 4 * row.length]) for row in pieces)
     assert sum(row.length for row in pieces) == total
     assert max(row.sequence_id for row in pieces) == (total - 1) // queries.SEQUENCE_TOKENS
+
+
+def test_the_documents_of_a_review_are_fetched_from_the_shards(spark, small_tables, texts):
+    expected = [(key, library_ids(BYTES, text, queries.SHARD_END_ID)) for key, text in texts.items() if "@" in text]
+    assert expected
+    assert_same_rows(queries.corpus_shard_lookup(spark, small_tables).select("doc_id", "token_ids"), expected)
+
+
+def test_the_raised_source_has_a_quarter_of_every_sequence_until_it_runs_out(spark, medium_tables):
+    raised = sorted(queries.raised_source_mixture(spark, medium_tables).where("target_share > 0").collect())
+    assert [row.sequence_id for row in raised] == list(range(len(raised)))
+    assert sum(row.n_tokens for row in raised[:-1]) == pytest.approx(512 * (len(raised) - 1), abs=512)

@@ -18,7 +18,14 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from quayside.llm.arrays import pack, unpack
-from quayside.llm.token_shards import CorruptShardError, ShardReader, read_token_shards, write_shard, write_token_shards
+from quayside.llm.token_shards import (
+    CorruptShardError,
+    ShardReader,
+    fetch_documents,
+    read_token_shards,
+    write_shard,
+    write_token_shards,
+)
 from quayside.llm.tokens import TOKEN_ID, PieceCache, WordwiseTokenizer, tokenize, vocabulary_file
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents, odd_rows, with_clashes
@@ -113,3 +120,14 @@ def test_damage_is_noticed_and_harms_only_its_own_frame():
     for cut in (whole[:-1], whole[1:], b""):
         with pytest.raises(CorruptShardError):
             ShardReader(pa.BufferReader(cut))
+
+
+def test_a_table_of_ids_fetches_its_documents_and_opens_no_other_shard(spark, output):
+    rows = odd_rows()
+    manifest = write_token_shards(documents(spark, rows), output, vocabulary_file(BYTES), documents_per_shard=1)
+    for shard in manifest.where("first_doc_id IS NULL OR first_doc_id NOT IN (3, 6, 30)").collect():
+        Path(output, "shards", shard.shard).write_bytes(b"damaged")
+    wanted = spark.sql("SELECT explode(array(3, 3, 4, 6, 30, NULL, -5, 99999)) AS doc_id")
+    expected = [(doc_id, library_ids(BYTES, text)) for doc_id, text, _ in rows if doc_id in (3, 6, 30)]
+    assert_same_rows(fetch_documents(output, with_clashes(wanted, "shard")).select("doc_id", "token_ids"), expected)
+    assert fetch_documents(output, wanted.limit(0)).collect() == []
