@@ -23,22 +23,38 @@ from quayside.workspace import stage_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labels finds toxic. Null and empty texts stay."""
+    """Drop the documents that a model of the folder's labels finds toxic.
+
+    Null and empty texts stay, and a very long one is judged by all its windows. Repeated rows go or stay
+    together. All columns are kept, whatever their names, and an empty table stays empty.
+    """
     return drop_toxic(docs, queries.toxicity_model(spark, docs, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of copies and near copies. Null and empty texts stay."""
+    """Keep the document with the least id of each group of copies and near copies, and one of repeated rows.
+
+    Null and empty texts stay, and a very long one is compared whole. All columns are kept, whatever their
+    names, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give personal data pseudonyms of the same length, so ``n_chars`` stays true. Null texts stay null."""
+    """Give personal data pseudonyms of the same length, so ``n_chars`` stays true.
+
+    Null and empty texts stay so, and a very long one is searched whole. Every row and column is kept,
+    repeats too, and an empty table stays empty.
+    """
     return pseudonymise(docs, queries.pseudonym_key(spark), kinds_col=None)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into the pieces of evenly mixed sequences. A null text is just an end id."""
+    """Cut the documents into the pieces of evenly mixed sequences.
+
+    A null or empty text is just an end id, and a very long one spans many sequences. Repeated rows are
+    packed again, and a null source is one of its own. Other columns are left out. No documents give no pieces.
+    """
     return queries.pack_documents(docs).withColumn("ids_crc32", F.crc32("token_ids"))
 
 
@@ -63,7 +79,10 @@ def main() -> None:
     parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the sequences")
     arguments = parser.parse_args()
-    pieces = run(build_session(name="corpus pipeline"), arguments.data_dir)
+    spark = build_session(name="corpus pipeline")
+    if not spark.conf.get(queries.KEY_SETTING, None):
+        parser.error(f"set {queries.KEY_SETTING}, or anyone could undo the pseudonyms")
+    pieces = run(spark, arguments.data_dir)
     assemble_sequences(pieces, queries.SEQUENCE_TOKENS).write.parquet(arguments.output)
 
 
