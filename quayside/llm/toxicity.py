@@ -27,7 +27,7 @@ from quayside.operators.dedup import keep_first
 from quayside.workspace import stage_table
 
 THRESHOLD = 0.5
-# A feature that fewer training documents have is left out of the vocabulary.
+# A feature that fewer training documents have gets no vector of its own.
 MIN_DOCUMENTS = 3
 # Among n features, chance alone gives a few a log likelihood ratio of about this times log n.
 CHANCE_SURPRISE = 0.7
@@ -48,9 +48,10 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` marks 1 (toxic) or 0. Only their texts are inputs.
 
-    The vocabulary, of at most ``max_features``, comes from up to ``max_rows`` labelled documents of
-    each class. Of these, whole texts of up to ``max_bytes`` per class are collected to train on.
-    Both are chosen by a hash of the id, so partitioning does not matter.
+    The vocabulary comes from up to ``max_rows`` labelled documents of each class. Of these, whole texts of
+    up to ``max_bytes`` per class are collected to train on. Both are chosen by a hash of the id, so
+    partitioning does not matter. The ``max_features`` most telling features have a vector of their own.
+    No other is dropped: they are hashed into shared vectors, which are trained too.
 
     Rows with a null id or label teach nothing, a document labelled both ways is toxic, and copies
     of a text, like most near copies, count once. Without texts of both classes, the model gives all

@@ -14,12 +14,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from quayside.llm import gru
-from quayside.llm.arrays import bounds_of, ranges, reduce_rows, row_of_each, run_bounds, unpack
+from quayside.llm.arrays import bounds_of, ranges, reduce_rows, row_of_each, run_bounds, scramble, unpack
 from quayside.llm.words import Words, hash_values
 
 WINDOW_WORDS, STRIDE_WORDS = 32, 24
 VECTOR_SIZE, HIDDEN_SIZE, ATTENTION_SIZE = 8, 16, 8
 GRAM_BYTES = 4
+SHARED_ROWS = 1 << 16
 WINDOWS_PER_PASS = 512
 # In each epoch, every text's most toxic window is found anew and then trained on for so many steps.
 EPOCHS, STEPS_PER_EPOCH, WINDOWS_PER_CLASS = 4, 60, 32
@@ -84,7 +85,7 @@ class Chunk:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``vectors`` has a row for each of the ``features``, and a last row of zeros for all others."""
+    """``vectors`` has a row for each of the ``features``, then rows that all others share by hash, and one of zeros."""
 
     features: np.ndarray
     vectors: np.ndarray
@@ -93,14 +94,16 @@ class ToxicityModel:
     @classmethod
     def untrained(cls, features: np.ndarray, evidence: np.ndarray, rng: np.random.Generator) -> ToxicityModel:
         """Vectors start from each feature's ``evidence`` of toxicity (0 to 1), which lets few labels go far."""
-        vectors = np.tile(np.append(evidence, 0).astype(np.float32)[:, None], VECTOR_SIZE)
+        vectors = np.tile(np.pad(evidence, (0, SHARED_ROWS + 1)).astype(np.float32)[:, None], VECTOR_SIZE)
         return cls(features, vectors, gru.initial_weights(2 * VECTOR_SIZE, HIDDEN_SIZE, ATTENTION_SIZE, rng))
 
     def prepare(self, texts: pa.Array) -> Chunk:
         """Split texts into words and windows, and look their features up."""
         words = Words.of(texts)
         found, known = Features.of(words), pa.array(self.features)
-        rows = pc.index_in(np.concatenate([found.words, found.grams]), known).fill_null(len(known)).to_numpy()
+        features = np.concatenate([found.words, found.grams])
+        shared = len(known) + (scramble(features) % SHARED_ROWS).astype(np.int32)
+        rows = pc.coalesce(pc.index_in(features, known), shared).to_numpy()
         return Chunk(words.codes, Windows.of(words), *np.split(rows, [len(found.words)]), found.gram_bounds)
 
     def score(self, texts: pa.Array) -> np.ndarray:
@@ -157,7 +160,7 @@ class ToxicityModel:
         places, present = chunk.windows.places(chosen)
         used, codes = np.unique(chunk.codes[places], return_inverse=True)
         counts = chunk.gram_bounds[used + 1] - chunk.gram_bounds[used]
-        word_rows = np.where(rng.random(len(used)) < WORD_DROPOUT, len(self.features), chunk.word_rows[used])
+        word_rows = np.where(rng.random(len(used)) < WORD_DROPOUT, len(self.vectors) - 1, chunk.word_rows[used])
         gram_rows = chunk.gram_rows[ranges(chunk.gram_bounds[used], counts)]
         vectors = self._word_vectors(Chunk(codes, chunk.windows, word_rows, gram_rows, bounds_of(counts)))
 

@@ -40,6 +40,36 @@ def test_gradients_equal_finite_differences():
             assert (after - before) / 1e-7 == pytest.approx(gradient[place], abs=1e-4)
 
 
+def test_the_batched_pass_equals_a_plain_one_over_each_sequence():
+    def states(direction: str, steps: np.ndarray) -> list[np.ndarray]:
+        found = [np.zeros(2)]
+        for step in steps:
+            given = np.split(weights[f"{direction}_input"] @ step + weights[f"{direction}_bias"][:, 0], 3)
+            recalled = np.split(weights[f"{direction}_state"] @ found[-1], 3)
+            reset, update = (1 / (1 + np.exp(-given[gate] - recalled[gate])) for gate in (0, 1))
+            found.append(update * found[-1] + (1 - update) * np.tanh(given[2] + reset * recalled[2]))
+        return found[1:]
+
+    def logit(steps: np.ndarray, length: int) -> float:
+        """Both directions run through the padding; only attention leaves it out."""
+        both = np.hstack([states("forward", steps), states("backward", steps[::-1])[::-1]])[:length]
+        attention = np.exp([weights["focus"] @ np.tanh(weights["attention"] @ state) for state in both])
+        return weights["output"] @ np.average(both, axis=0, weights=attention) + weights["output_bias"][0]
+
+    rng, lengths = np.random.default_rng(1), [5, 3, 1, 4]
+    weights = {name: rng.normal(size=value.shape) for name, value in gru.initial_weights(3, 2, 2, rng).items()}
+    inputs = rng.normal(size=(5, 3, 4))
+    expected = [logit(inputs[:, :, place], length) for place, length in enumerate(lengths)]
+    assert gru.Pass(weights, inputs, np.arange(5)[:, None] < lengths).logits == pytest.approx(expected)
+
+
+def test_features_beyond_the_vocabulary_still_count(spark):
+    rows, labels = labelled_rows(1000, 1400)
+    model = train_toxicity(documents(spark, rows), literal_table(spark, LABEL_SCHEMA, labels), max_features=1)
+    vectors = model.vectors[model.prepare(pa.array([" ".join(INSULTS)])).word_rows]
+    assert len(model.features) == 1 and vectors.any(axis=1).all()
+
+
 def test_windows_overlap_cover_every_word_and_stay_within_their_text():
     words = Words.of(pa.array([prose(length, length) for length in range(100)]))
     windows = Windows.of(words)
