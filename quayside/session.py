@@ -28,6 +28,8 @@ SETTINGS = {
     # Broadcast a join side only after measuring it, and split the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A small report still has a file per month, which one task should not write one after the other.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Beyond 2,000 partitions Spark reports only average block sizes, which would hide hot keys.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Streams and loops repeat the same plans, which should not be compiled anew each time.

@@ -128,21 +128,14 @@ class MonthlyBundles:
                     file_name, content = blanks[name]
                     files.write_bytes(run.spark, f"{bundle}/report={name}/{file_name}", content)
 
+        def read_back(name: str) -> DataFrame:
+            reports = [f"{folder}/report={name}" for folder in folders]
+            return _load(self._shapes[name][1], run.output, reports, read_as or self._format)
+
         files.for_each(assemble, periods)
         folders = files.for_each(run.publish, [f"period={period}" for period in periods])
-        if not folders:
-            return {name: self.staged(name) for name in self._shapes}
-        return {
-            name: _load(like, run.output, [f"{folder}/report={name}" for folder in folders], read_as or self._format)
-            for name, (_, like) in self._shapes.items()
-        }
-
-    def _blank_file(self, name: str) -> tuple[str, bytes]:
-        """The name and bytes of a file that has a report's columns and no rows."""
-        spark, folder = self._run.spark, f"{self._run.staging}/{name}-blank"
-        self._shapes[name][1].drop("period").limit(0).write.save(folder, **self._format)
-        file_name = files.any_data_file(spark, folder)
-        return file_name, files.read_bytes(spark, f"{folder}/{file_name}")
+        reads = (partial(read_back if folders else self.staged, name) for name in written)
+        return dict(zip(written, concurrently(*reads)))
 
 
 def read_bundles(
