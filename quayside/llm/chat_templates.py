@@ -135,7 +135,11 @@ def _one_of(texts: Sequence[str]) -> str:
 
 INSTRUCT = ChatTemplate(
     controls=("<s>", "</s>", "[INST]", "[/INST]", "[SYSTEM_PROMPT]", "[/SYSTEM_PROMPT]", "[TURN]", "[/TURN]"),
-    frames={"system": ("[SYSTEM_PROMPT]", "[/SYSTEM_PROMPT]"), "user": ("[INST]", "[/INST]"), "assistant": ("", "</s>")},
+    frames={
+        "system": ("[SYSTEM_PROMPT]", "[/SYSTEM_PROMPT]"),
+        "user": ("[INST]", "[/INST]"),
+        "assistant": ("", "</s>"),
+    },
     named=("[TURN]", "\n", "[/TURN]"),
     begin="<s>",
 )

@@ -104,7 +104,8 @@ def test_a_dominant_conversation_is_rendered_in_parts_by_several_tasks_without_p
 
 def test_a_broken_text_parses_to_a_last_null_turn(spark):
     texts = literal_table(spark, "text string", [("<s>[INST]a[/INST]b[INST]",), ("",), (None,)])
-    assert [row[0] for row in texts.select(INSTRUCT.parse(F.col("text"))).collect()] == [[("user", "a"), None], [], None]
+    parsed = texts.select(INSTRUCT.parse(F.col("text"))).collect()
+    assert [row[0] for row in parsed] == [[("user", "a"), None], [], None]
 
 
 @pytest.mark.parametrize(

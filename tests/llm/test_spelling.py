@@ -31,7 +31,7 @@ def cut(words: Words, count: int) -> Shards:
 @pytest.mark.parametrize("words_per_shard", [100_000, 90])
 def test_equals_brute_force_however_the_trie_is_cut(spark, words_per_shard):
     rng, letters = random.Random(1), "aabbcdeéßz東🙂"
-    words = {"".join(rng.choices(letters, k=length)) for length in (1, 2, 3, 4, 6, 9, 30, 62, 63, 64) for _ in range(25)}
+    words = {"".join(rng.choices(letters, k=length)) for length in (1, 2, 3, 4, 6, 9, 30, 62, 63, 64) * 25}
     for _ in range(1000):
         word = rng.choice(sorted(words))
         place = rng.randint(0, len(word))

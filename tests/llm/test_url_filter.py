@@ -110,8 +110,8 @@ def test_empty_lists_and_empty_captures(spark):
 
 def test_dot_segments_and_escapes_evade_no_block(spark):
     entries = [entry("example.com/bad", "block", 0), entry("evil.com", "block", 0)]
-    blocked = "example.com/./bad example.com/x/../bad example.com/../../bad example.com/x/%2E%2e/bad example.com/%62ad/%"
-    blocked = [*blocked.split(), "%65vil.com", "EVIL。com/x", "example.com\\bad", "evil.com\\@example.com"]
+    paths = ("/./bad", "/x/../bad", "/../../bad", "/x/%2E%2e/bad", "/%62ad/%", "\\bad")
+    blocked = [*(f"example.com{path}" for path in paths), "%65vil.com", "EVIL。com/x", "evil.com\\@example.com"]
     allowed = ["example.com/bad/../ok", "example.com/bad..", "example.com/..bad"]
     captures = literal_table(spark, CAPTURE_SCHEMA, [(f"https://{url}", day(1), url) for url in blocked + allowed])
     judged = judge_captures(captures, literal_table(spark, ENTRY_SCHEMA, entries))
