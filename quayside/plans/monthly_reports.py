@@ -140,5 +140,5 @@ def publish_monthly_reports(
 
     add("layout", customs_layout(paid, None, scope), LAYOUT_ORDER, nulls_first=True)
     concurrently(add_containers, add_times_and_kpis, add_correspondents, add_ledger)
-    published = bundles.publish()
-    return control_totals({name: rows.withColumn("revision", F.lit(bundles.number)) for name, rows in published.items()})
+    published = bundles.publish().items()
+    return control_totals({name: rows.withColumn("revision", F.lit(bundles.number)) for name, rows in published})

@@ -1,4 +1,4 @@
-"""Turning the bytes of files into rows, which is all that tasks use Python for.
+"""Turning the bytes of files into rows.
 
 A decoder takes one file's bytes and yields dictionaries. Spark spreads the files over tasks and
 hands them over in Arrow batches, as their bytes or as the address to read them from.

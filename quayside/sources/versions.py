@@ -138,11 +138,11 @@ class BucketedTable:
         like = self.store.spark.read.parquet(require_path(self.store.spark, columns, "stored table"))
         return self.store.read_parts("bucket", {name: newest[name] for name in wanted}, like).drop("bucket", "version")
 
-    def replace_buckets(self, rows: DataFrame, version: int | None = None) -> None:
+    def replace_buckets(self, rows: DataFrame) -> None:
         """Make the rows all that their buckets hold."""
         if not self.store.versions():
             rows.limit(0).write.parquet(f"{self.store.path}/columns", mode="overwrite")
-        self.store.commit(rows.withColumn("bucket", self.bucket()), version, by="bucket")
+        self.store.commit(rows.withColumn("bucket", self.bucket()), by="bucket")
 
 
 @dataclass(frozen=True)

@@ -27,7 +27,7 @@ _registering = threading.Lock()
 
 @dataclass(frozen=True)
 class TableLayout:
-    """A folder for each value of ``partition_by``; in it, a sorted file for each of the ``buckets`` of ``bucket_by``."""
+    """A folder for each value of ``partition_by``, with a sorted file for each of ``buckets`` by ``bucket_by``."""
 
     partition_by: str
     bucket_by: Sequence[str] = ()

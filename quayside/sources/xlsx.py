@@ -25,7 +25,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The built-in number formats that show a date; those from 27 on are of East Asian and Thai calendars.
-DATE_FORMAT_IDS = set(map(str, (14, 15, 16, 17, 22, *range(27, 32), 34, 35, 36, *range(50, 59), 71, 72, 73, 74, 77, 81)))
+DATE_FORMAT_IDS = set("14 15 16 17 22 27 28 29 30 31 34 35 36 50 51 52 53 54 55 56 57 58 71 72 73 74 77 81".split())
 
 
 def workbook_rows(content: bytes) -> Iterator[dict]:

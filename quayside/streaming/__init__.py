@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current as files arrive.
 
-Each ``start_*`` function takes streams made by ``runtime.read_arrivals`` and an output folder, and
-has a ``read_*`` companion that returns the table as it stands. Progress is saved in the same
-folder, and a batch is stored under its own number, so a restart loses and repeats nothing.
+Each ``start_*`` function takes streams made by ``runtime.read_arrivals``, or a folder to follow, and an
+output folder. It has a ``read_*`` companion that returns the table as it stands. Progress is saved in
+the same folder, and a batch is stored under its own number, so a restart loses and repeats nothing.
 """

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 from datetime import date, timedelta
 from itertools import combinations
 
@@ -47,7 +47,8 @@ def test_the_days_chosen_are_the_earliest_of_least_cost(one, other):
     needed, offered = sorted(map(sorted, (one, other)), key=len)
     best = min(combinations(offered, len(needed)), key=lambda days: sum(abs(a - b) for a, b in zip(days, needed)))
     days = sorted({*needed, *offered})
-    assert choose_days(days, *([side.count(day) for day in days] for side in (needed, offered))) == list(map(best.count, days))
+    needed, offered, best = ([side.count(day) for day in days] for side in (needed, offered, best))
+    assert choose_days(days, needed, offered) == best
 
 
 def test_small_groups_equal_an_exhaustive_search(spark):
@@ -60,7 +61,8 @@ def test_small_groups_equal_an_exhaustive_search(spark):
 
 def test_a_dominant_group_is_paired_exactly_without_candidate_pairs(spark):
     def side(count: int, spacing: int):
-        return spark.range(count).selectExpr("0 AS key", f"date_from_unix_date(int(id DIV 100 * {spacing})) AS day", "id")
+        day = f"date_from_unix_date(int(id DIV 100 * {spacing})) AS day"
+        return spark.range(count).selectExpr("0 AS key", day, "id")
 
     with changed_settings(spark, {MIN_SPLIT_ROWS_SETTING: "5000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         pairs = pair_by_day(side(100_000, 1), side(50_000, 2), ["key"]).toArrow().to_pydict()
@@ -83,7 +85,8 @@ def test_the_sample_ledger_takes_each_bill_once_and_keeps_its_totals(spark, medi
     assigned = portal_bill_assignment(spark, medium_tables, output=output).collect()
     assert_same_rows(assigned, map(completed, lines))
     unused = [row["portal_id"] for row in stored_rows(f"{output}/unused_bills")]
-    assert taken and Counter([*unused, *(row.portal_id for row in assigned if row.portal_id is not None)]) == Counter(list(bills))
+    used = [row.portal_id for row in assigned if row.portal_id is not None]
+    assert used and sorted(used + unused) == sorted(bills)
 
 
 def test_without_a_portal_list_no_line_is_paired_and_without_a_ledger_the_job_stops(spark, tmp_path, output):

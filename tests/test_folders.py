@@ -48,7 +48,8 @@ def test_a_few_huge_files_among_small_ones_give_even_tasks(spark):
     share = 20_000_000
     sizes = spark.range(5000).selectExpr("id AS content", f"if(id % 1000 = 0, {share}, id * 7 % 90000) AS file_bytes")
     packed = pack_by_size(sizes, bytes_per_task=share).withColumn("task", F.spark_partition_id())
-    tasks = packed.groupBy("task").agg(F.sum(sizes.file_bytes + OPENING_COST), F.count("*"), F.max("file_bytes")).collect()
+    cost = F.col("file_bytes") + OPENING_COST
+    tasks = packed.groupBy("task").agg(F.sum(cost), F.count("*"), F.max("file_bytes")).collect()
     assert sum(count for _, _, count, _ in tasks) == 5000
     assert max(load for _, load, _, _ in tasks) < share * 1.01
     assert [count for _, _, count, largest in tasks if largest == share] == [1] * 5
@@ -129,7 +130,7 @@ def test_each_version_of_a_workbook_is_taken_once_and_what_it_overrode_returns(s
     put(folder / "copy.XLSX", tracking_workbook(a="no workbook"), 900)
     b_old = ("B", "_old.xlsx", "ESTATUS=old", 1, 1)
     assert catch_up() == [("A", ".new.xlsx", "ESTATUS=new", 2, 1), b_old, ("C", ".new.xlsx", "ESTATUS=new", 1, 1)]
-    assert [row.file_name for row in workbooks.read_unreadable_workbooks(spark, output).collect()] == ["half saved.xlsx"]
+    assert_same_rows(workbooks.read_unreadable_workbooks(spark, output).select("file_name"), [("half saved.xlsx",)])
 
     # Same size and time: were this file read again, its records would be lost.
     put(folder / "_old.xlsx", bytes(len(old)), 100)

@@ -26,10 +26,12 @@ def test_a_batch_writes_in_proportion_to_itself_on_a_far_larger_table_after_a_re
     def land_and_run(name: str, day: int, spacing: int) -> dict[Path, int]:
         place = f"concat('{name}', id DIV 100000, '.xlsx') AS file_name", "'Track and Trace' AS sheet"
         place += (f"TIMESTAMP_NTZ '2026-01-0{day}' AS modified_at",)
-        body = spark.range(0, TABLE_KEYS, spacing).selectExpr(*place, "int(id + 2) AS row_no", f"array(string(id), '{name}') AS cells")
+        cells = f"array(string(id), '{name}') AS cells"
+        body = spark.range(0, TABLE_KEYS, spacing).selectExpr(*place, "int(id + 2) AS row_no", cells)
         headers = spark.range(0, TABLE_KEYS, 100_000).selectExpr(*place, "1", "array('CONCAT', 'ESTATUS')")
         body.union(headers).write.parquet(str(tmp_path / "rows"), mode="append")
-        paperwork.start_tracking_latest(read_arrivals(spark, str(tmp_path / "rows"), "tracking_rows"), output).awaitTermination()
+        arrivals = read_arrivals(spark, str(tmp_path / "rows"), "tracking_rows")
+        paperwork.start_tracking_latest(arrivals, output).awaitTermination()
         return {file: file.stat().st_size for file in Path(output).rglob("*") if file.is_file()}
 
     with pytest.raises(MissingInputError):
@@ -39,13 +41,14 @@ def test_a_batch_writes_in_proportion_to_itself_on_a_far_larger_table_after_a_re
     assert 0 < written < 3 * sum(loaded.values()) * BATCH_KEYS / TABLE_KEYS
 
     def statuses(after_batch: int | None):
-        return paperwork.read_tracking_latest(spark, output, after_batch).groupBy(F.get("fields", 1), "seen_count").count()
+        table = paperwork.read_tracking_latest(spark, output, after_batch)
+        return table.groupBy(F.get("fields", 1), "seen_count").count()
 
     assert_same_rows(statuses(None), [("ESTATUS=old", 1, TABLE_KEYS - BATCH_KEYS), ("ESTATUS=new", 2, BATCH_KEYS)])
     assert_same_rows(statuses(0), [("ESTATUS=old", 1, TABLE_KEYS)])
 
 
-def test_a_month_counts_shipments_exactly_without_its_earlier_rows_and_spans_merge_months(spark, settings, tmp_path, output):
+def test_a_month_counts_shipments_without_its_earlier_rows_and_spans_merge_months(spark, settings, tmp_path, output):
     def land_and_run(*rows: tuple) -> None:
         for earlier in landing.glob("*.parquet"):
             earlier.write_bytes(b"deliberately corrupted for the test")
@@ -81,7 +84,8 @@ def test_merged_bitmaps_count_as_distinct_rows_do(spark):
     assert len(set(dictionary.agg(F.count("*"), F.max("value_id"), F.count_distinct("value_id")).first())) == 1
     bitmaps = to_bitmaps(rows.join(dictionary, "value", "left"), ["month"], "value_id")
     span = F.expr("month DIV 2").alias("span")
-    assert_same_rows(count_bitmaps(bitmaps.select("*", span), ["span"], "n"), rows.groupBy(span).agg(F.count_distinct("value")))
+    expected = rows.groupBy(span).agg(F.count_distinct("value"))
+    assert_same_rows(count_bitmaps(bitmaps.select("*", span), ["span"], "n"), expected)
 
 
 def test_stored_volumes_cover_months_that_are_not_adjacent(spark, tmp_path, output):

@@ -79,7 +79,8 @@ def test_rows_that_join_nothing_are_set_aside_as_they_came_and_the_figures_add_u
     store = Store.open(spark, loaded[1])
     rejected = store.plain("quarantine/payments").select("reason", "invoice_key", "total")
     assert_same_rows(rejected, [("no_operation", "C9", 7), ("no_key", " ", 5)])
-    assert_same_rows(store.plain("quarantine/operations").select("reason", "invoice_date"), [("not_billed", "PENDIENTE")])
+    unbilled = store.plain("quarantine/operations").select("reason", "invoice_date")
+    assert_same_rows(unbilled, [("not_billed", "PENDIENTE")])
     figures = [
         ("operations", 126, 1260, 125, 1250, 1, 10),
         ("payments", 3006, 3016, 3004, 3004, 2, 12),
@@ -91,7 +92,8 @@ def test_rows_that_join_nothing_are_set_aside_as_they_came_and_the_figures_add_u
 
 def test_months_chosen_through_the_calendar_open_no_other_months_files(spark, loaded, tmp_path, output):
     data, store = loaded[0], copytree(loaded[1], tmp_path / "moved")
-    others = [file for file in store.glob("revision=1/*/*=*/*.parquet") if not re.search("2026-03|onward", file.parent.name)]
+    files = store.glob("revision=1/*/*=*/*.parquet")
+    others = [file for file in files if not re.search("2026-03|onward", file.parent.name)]
     assert {file.parents[1].name for file in others} >= {"operations", "payments", "invoices", "paid_operations"}
     for file in others:
         file.write_bytes(b"deliberately corrupted for the test")
@@ -125,11 +127,11 @@ def test_a_rerun_replaces_only_its_own_bundles_and_a_failed_one_replaces_nothing
 
 
 def test_a_load_that_loses_a_row_names_its_source_and_leaves_the_earlier_store(spark, loaded, tmp_path, monkeypatch):
+    def losing_a_payment(name: str, rows, in_cells=billing_load._in_cells):
+        return in_cells(name, rows.where("invoice <> 'C3'") if name == "payments" else rows)
+
     data, store = loaded[0], copytree(loaded[1], tmp_path / "store")
-    in_cells = billing_load._in_cells
-    monkeypatch.setattr(
-        billing_load, "_in_cells", lambda name, rows: in_cells(name, rows.where(f"NOT ('{name}', invoice) <=> ('payments', 'C3')"))
-    )
+    monkeypatch.setattr(billing_load, "_in_cells", losing_a_payment)
     with pytest.raises(UnbalancedLoadError, match="payments") as stopped:
         billing_load.checked_billing_load(spark, data, output=str(store))
     assert stopped.value.gaps == {"payments": (1, Decimal(1))}
