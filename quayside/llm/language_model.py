@@ -36,7 +36,7 @@ MAX_TRUST, HALF_TRUST_COUNT = 0.8, 200
 # Workers score less text at a time than usual, as they also hold the filter.
 SCORED_BYTES = 1 << 20
 # Segments decide which n-grams the filter confuses, so their number must not follow the session's settings.
-MIN_SEGMENTS = 512
+MIN_SEGMENTS = 32
 MODEL_SCHEMA = "segment long, bits binary, words array<long>, counts array<long>"
 
 
