@@ -18,6 +18,7 @@ from quayside.functions.money import sum_money
 from quayside.operators.columns import union_drifting
 from quayside.operators.dedup import keep_latest
 from quayside.operators.joins import lookup
+from quayside.operators.prefilter import keep_possible_matches
 from quayside.operators.rules import with_matching_rules
 from quayside.plans import goods
 from quayside.plans.clearance import paid_operations
@@ -25,7 +26,7 @@ from quayside.plans.tracking import FIXED_KEYS, RECORD_ORDER, SHIPMENT_ID, Key,
 from quayside.plans.tracking_sheets import RECORD_ID, as_fields, read_tracking_rows, sheet_records
 from quayside.sources.sinks import periods_in
 from quayside.sources.tables import read_table, read_tables
-from quayside.sources.versions import BucketedTable, VersionedTable
+from quayside.sources.versions import BucketedTable, LayeredTable, VersionedTable
 from quayside.workspace import materialize, new_folder, stage_table
 
 log = logging.getLogger(__name__)
@@ -52,27 +53,27 @@ def refresh_periods(table: VersionedTable, operations: DataFrame) -> list[str]:
 def merge_records(table: VersionedTable, records: DataFrame, keys: Mapping[str, Key] = FIXED_KEYS) -> int:
     """Merge tracking records of any age into a consolidated table; returns the rows that changed.
 
-    Only the buckets that the records fall in are read, and only those where one is new, or newer
-    than the stored one, are rewritten. New columns need no change of schema, since a record's values
-    are a map.
+    Only the buckets that the records fall in are read, and hardly any row but their rivals is shuffled.
+    The records that are new, or newer than the stored ones, are written as a layer of their own.
+    New columns need no change of schema, since a record's values are a map.
     """
     buckets, version = BucketedTable(table, [_slot()]), table.next_version()
     stamped = with_row_key(records, keys).withColumns({"written_in": F.lit(version), "first_version": F.lit(version)})
-    candidates = stage_table(stamped, "new-records")
+    candidates = stage_table(stamped.withColumn("bucket", buckets.bucket()), "new-records")
     if version:
-        candidates = candidates.unionByName(buckets.read(buckets.buckets_of(candidates)))
+        nearby = _record_layers(table).layers(buckets.buckets_of(candidates)).drop("version")
+        candidates = candidates.unionByName(keep_possible_matches(nearby, _slot(), candidates, _slot()))
     ranked = candidates.withColumns({"slot": _slot(), "is_stored": F.col("written_in") < version})
     winners = keep_latest(ranked, ["slot"], [*RECORD_ORDER, "is_stored"], first_version=F.min("first_version"))
-    winners = stage_table(winners.drop("slot", "is_stored"), "merged-records")
-    changes = dict(winners.where(F.col("written_in") == version).groupBy(buckets.bucket()).count().collect())
-    if changes or not version:
-        buckets.replace_buckets(winners.where(buckets.bucket().isin(*changes)))
-    return sum(changes.values())
+    changed = stage_table(winners.where(~F.col("is_stored")).drop("slot", "is_stored"), "changed-records")
+    if (change_count := changed.count()) or not version:
+        _record_layers(table).add(changed, version)
+    return change_count
 
 
 def consolidated_records(table: VersionedTable) -> DataFrame:
     """The current records of a merged table, with the versions that first and last wrote each."""
-    return BucketedTable(table, [_slot()]).read().withColumnRenamed("written_in", "version")
+    return _record_layers(table).read().drop("bucket").withColumnRenamed("written_in", "version")
 
 
 def single_class(described: DataFrame, catalog: DataFrame, rules: DataFrame, rule_set: str) -> DataFrame:
@@ -115,6 +116,13 @@ def _slot() -> Column:
     return F.struct(*SHIPMENT_ID, keyless.alias("keyless"))
 
 
+def _record_layers(table: VersionedTable) -> LayeredTable:
+    def newest(records: DataFrame) -> DataFrame:
+        return keep_latest(records.withColumn("slot", _slot()), ["slot"], ["written_in"]).drop("slot", "version")
+
+    return LayeredTable(table, newest, "bucket")
+
+
 def _class_changes(classified: DataFrame) -> DataFrame:
     changed = classified.where(F.col("old_class") != F.col("goods_class"))
     return changed.select("operation_id", "goods", "old_class", F.col("goods_class").alias("new_class"), "priority")

@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quayside.errors import MissingInputError
 from quayside.functions.text import ColumnOrName
@@ -21,7 +22,7 @@ from quayside.sources.files import any_data_file, exists, list_names, read_bytes
 
 # Reduces a table's stored rows together with new ones, each with its ``version``, to those it should hold.
 Merge = Callable[[DataFrame], DataFrame]
-NEWEST_FOLDERS = "_newest.json"
+NEWEST_FOLDERS, COLUMNS = "_newest.json", "_columns.json"
 LAYERS_PER_MERGE = 8
 
 
@@ -61,6 +62,7 @@ class VersionedTable:
             written = (name.removeprefix(f"{by}=") for name in list_names(self.spark, folder) if "=" in name)
             newest = replace(self, before=version).newest_folders() | dict.fromkeys(written, version)
             write_bytes(self.spark, f"{folder}/{NEWEST_FOLDERS}", json.dumps(newest).encode())
+            write_bytes(self.spark, f"{folder}/{COLUMNS}", df.schema.json().encode())
         touch(self.spark, f"{self.path}/_committed/{version}")
 
     def snapshot(self) -> DataFrame:
@@ -85,13 +87,32 @@ class VersionedTable:
 
     def newest_folders(self) -> dict[str, int]:
         """The newest version with a folder for each value. Every commit notes this, so no earlier one is opened."""
-        latest = self.latest()
-        return {} if latest is None else json.loads(read_bytes(self.spark, f"{self._folder(latest)}/{NEWEST_FOLDERS}"))
+        return {} if (latest := self.latest()) is None else self._note(latest, NEWEST_FOLDERS)
 
     def read_parts(self, column: str, versions: Mapping[str, int], like: DataFrame | None = None) -> DataFrame:
         """The rows of some values of a column, each from the given version. No other folder is opened."""
         return self._read((f"{self._folder(version)}/{column}={value}" for value, version in versions.items()), like)
 
+    def read_values(self, column: str, versions: Sequence[int], values: Iterable | None = None) -> DataFrame:
+        """The rows that some versions hold for some values of a column, or for all. No other folder is listed."""
+        if not versions:
+            raise MissingInputError(f"nothing has been stored at {self.path}")
+        fields = StructType.fromJson(self._note(max(versions), COLUMNS))
+        like = self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields))
+        if values is None:
+            return self._read(map(self._folder, versions), like)
+        wanted = set(map(str, values))
+        folders = (
+            f"{self._folder(version)}/{column}={value}"
+            for version in versions
+            for value, newest in self._note(version, NEWEST_FOLDERS).items()
+            if newest == version and value in wanted
+        )
+        return self._read(folders, like)
+
+    def _note(self, version: int, name: str) -> dict:
+        return json.loads(read_bytes(self.spark, f"{self._folder(version)}/{name}"))
+
     def _is_committed(self, version: int) -> bool:
         return exists(self.spark, f"{self.path}/_committed/{version}")
 
@@ -151,26 +172,31 @@ class LayeredTable:
 
     So a batch writes what it holds, however many keys it touches. To keep the layers few, every eighth
     batch absorbs the seven before it, every 64th the seven layers of eight as well, and so on.
+    With ``by``, a layer has a folder for each value of that column, and readers may ask for just some.
     """
 
     store: VersionedTable
     merge: Merge
+    by: str | None = None
 
     def add(self, rows: DataFrame, version: int) -> None:
         """Store a batch as the given version. Versions count from 0, without gaps."""
         merged = rows.withColumn("version", F.lit(version))
         if absorbed := set(_layers(version)) - set(_layers(version + 1)):
-            merged = merged.unionByName(self.store.read_versions(absorbed))
-        self.store.commit(self.merge(merged), version)
+            merged = merged.unionByName(self._read(sorted(absorbed)))
+        self.store.commit(self.merge(merged), version, self.by)
 
-    def layers(self) -> DataFrame:
-        """The rows of the current layers, not yet merged, each with its ``version``."""
-        return self.store.read_versions([] if (latest := self.store.latest()) is None else _layers(latest + 1))
+    def layers(self, values: Iterable | None = None) -> DataFrame:
+        """The rows of the current layers, not yet merged, each with its ``version``: all, or those of some values."""
+        return self._read([] if (latest := self.store.latest()) is None else list(_layers(latest + 1)), values)
 
     def read(self) -> DataFrame:
         """The table as it stands."""
         return self.merge(self.layers())
 
+    def _read(self, versions: Sequence[int], values: Iterable | None = None) -> DataFrame:
+        return self.store.read_values(self.by, versions, values) if self.by else self.store.read_versions(versions)
+
 
 def _layers(batches: int) -> Iterator[int]:
     """The versions that between them hold so many first batches."""

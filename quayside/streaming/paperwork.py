@@ -13,7 +13,7 @@ from quayside.plans.tracking import FIXED_KEYS, RECORD_ORDER, SHIPMENT_ID, Key,
 from quayside.plans.tracking_sheets import RECORD_ID, as_fields, streamed_sheet_records
 from quayside.streaming.runtime import (
     BatchHandler,
-    append_batch,
+    keep_batch,
     keyed_table,
     merge_batch,
     merged_table,
@@ -57,9 +57,9 @@ def start_declaration_intake(pages: DataFrame, output: str, every: str | None =
     """
 
     def extract(batch: DataFrame, batch_id: int) -> None:
-        buckets = keyed_table(batch.sparkSession, f"{output}/pages", DOCUMENT_ID)
-        stored = append_batch(f"{output}/pages", batch.withColumn("bucket", buckets.bucket()), batch_id, "bucket")
-        nearby = stored.where(F.col("bucket").isin(buckets.buckets_of(batch)))
+        buckets = keyed_table(batch.sparkSession, f"{output}/kept_pages", DOCUMENT_ID)
+        kept = keep_batch(buckets.store.path, batch.withColumn("bucket", buckets.bucket()), batch_id, "bucket")
+        nearby = kept(buckets.buckets_of(batch))
         documents = assemble_documents(nearby.join(batch.select(*DOCUMENT_ID), list(DOCUMENT_ID), "semi"))
         declarations = extract_declarations(documents, "page_count", "last_fetched_at")
         merge_batch(f"{output}/declarations", newest_rows(DOCUMENT_ID), declarations, batch_id)

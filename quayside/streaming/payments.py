@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,7 +21,15 @@ from quayside.plans.documents import clean_portal
 from quayside.plans.spend import invoice_clients
 from quayside.session import concurrently
 from quayside.sources.sinks import periods_in
-from quayside.streaming.runtime import append_batch, fixed_table, merge_batch, merged_table, read_appended, start
+from quayside.streaming.runtime import (
+    append_batch,
+    fixed_table,
+    keep_batch,
+    merge_batch,
+    merged_table,
+    read_appended,
+    start,
+)
 from quayside.workspace import stage_table
 
 UNASSIGNED = "UNASSIGNED"
@@ -91,15 +99,17 @@ def start_portal_matches(
     invoices = fixed_table(filter_present(links, "reference", "invoice").distinct(), "reference")
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        arrived = stage_table(batch.withColumn("period", period_of(F.coalesce("recorded_at", "fetched_at"))), "batch")
+        time = F.coalesce("recorded_at", "fetched_at")
+        arrived = stage_table(batch.withColumn("period", period_of(time)), "batch")
         new_paid = filter_present(arrived, "payment_id").select(*paid.columns, "period")
         new_bills = filter_present(arrived, "portal_id").select(*bills.columns, "period")
         new_bills = lookup(new_bills, invoices(new_bills), ["reference"], "inner", salt="rows")
-        sides = concurrently(
-            partial(append_batch, f"{output}/payments", new_paid, batch_id, "period"),
-            partial(append_batch, f"{output}/bills", new_bills, batch_id, "period"),
+        kept_paid, kept_bills, months = concurrently(
+            partial(keep_batch, f"{output}/kept_payments", new_paid, batch_id, "period"),
+            partial(keep_batch, f"{output}/kept_bills", new_bills, batch_id, "period"),
+            partial(_months_around, arrived, time, window),
         )
-        append_batch(f"{output}/pairs", new_pairs(*sides, batch_id, window), batch_id)
+        append_batch(f"{output}/pairs", new_pairs(kept_paid(months), kept_bills(months), batch_id, window), batch_id)
 
     paid = filter_present(payments, folded_key("invoice_key")).select(
         "payment_id", folded_key("invoice_key").alias("invoice"), or_zero("total").alias("amount"), "recorded_at"
@@ -111,12 +121,10 @@ def start_portal_matches(
 
 def new_pairs(paid: DataFrame, bills: DataFrame, version: int, window: timedelta = MATCH_WINDOW) -> DataFrame:
     """The pairs of stored payments and bills in which the later to be stored is of this ``version``."""
-    is_new, reach = F.col("version") == version, F.expr(f"INTERVAL {int(window.total_seconds())} SECONDS")
+    is_new, reach = F.col("version") == version, _interval(window)
 
     def partners(new: DataFrame, time: str, stored: DataFrame) -> DataFrame:
-        first, last = F.trunc(F.to_date(F.col(time) - reach), "month"), F.to_date(F.col(time) + reach)
-        months = new.select(F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
-        nearby = stored.where(F.col("period").isin(periods_in(months.select(period_of("month").alias("period")))))
+        nearby = stored.where(F.col("period").isin(_months_around(new, F.col(time), window)))
         likely = keep_possible_matches(nearby, F.xxhash64(*BILL_KEY), new, F.xxhash64(*BILL_KEY))
         return lookup(new, likely.drop("period", "version"), BILL_KEY, "inner", salt="rows")
 
@@ -134,6 +142,17 @@ def read_portal_matches(spark: SparkSession, output: str) -> DataFrame:
     return read_appended(spark, f"{output}/pairs")
 
 
+def _interval(window: timedelta) -> Column:
+    return F.expr(f"INTERVAL {int(window.total_seconds())} SECONDS")
+
+
+def _months_around(rows: DataFrame, time: Column, window: timedelta) -> list[str]:
+    """The periods that come within ``window`` of any row's time."""
+    first, last = F.trunc(F.to_date(time - _interval(window)), "month"), F.to_date(time + _interval(window))
+    months = rows.select(F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    return periods_in(months.select(period_of("month").alias("period")))
+
+
 def _mark_repeats(batch: DataFrame) -> DataFrame:
     """Join the two kinds of row in a batch: payments, and the first payment of each of their bills."""
     payments = batch.where(F.isnotnull("payment_id")).drop("first_payment_id")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quayside.operators.dedup import keep_latest
@@ -39,11 +40,21 @@ def start(writer: DataStreamWriter, output: str, every: str | None = None) -> St
     return writer.option("checkpointLocation", progress_folder(output)).trigger(**trigger).start()
 
 
-def append_batch(path: str, rows: DataFrame, batch_id: int, by: str | None = None) -> DataFrame:
-    """Add a batch to a table that only grows, and return that table up to it, with each row's ``version``."""
-    table = VersionedTable(rows.sparkSession, path, before=batch_id + 1)
-    table.commit(rows, batch_id, by)
-    return table.history(like=rows)
+def append_batch(path: str, rows: DataFrame, batch_id: int) -> None:
+    """Add a batch to a result that only grows. No earlier batch is listed, read or rewritten."""
+    VersionedTable(rows.sparkSession, path).commit(rows, batch_id)
+
+
+def keep_batch(path: str, rows: DataFrame, batch_id: int, by: str) -> Callable[[Iterable], DataFrame]:
+    """Keep a batch for later ones to look back on, in layers with a folder for each value of ``by``.
+
+    The result gives all rows up to this batch that have some values, each with its own batch as ``version``.
+    It opens those values' folders in the current layers, of which there are 17 after 500 batches.
+    """
+    store = VersionedTable(rows.sparkSession, path, before=batch_id + 1)
+    table = LayeredTable(store, lambda layers: layers.drop("version"), by)
+    table.add(rows.withColumn("arrived_in", F.lit(batch_id)), batch_id)
+    return lambda values: table.layers(values).drop("version").withColumnRenamed("arrived_in", "version")
 
 
 def read_appended(spark: SparkSession, path: str) -> DataFrame:

@@ -11,7 +11,7 @@ from quayside.plans import incremental
 from quayside.plans.tracking_sheets import as_fields, sheet_records
 from quayside.sources.tables import literal_table
 from quayside.sources.versions import VersionedTable
-from tests.builders import frame, sheet, subfolders, write_tables
+from tests.builders import frame, sheet, stored_rows, subfolders, write_tables
 from tests.comparison import assert_same_rows
 
 
@@ -60,7 +60,7 @@ def test_a_merge_takes_newer_records_and_new_columns_but_never_older_records(spa
     )
 
 
-def test_a_merge_neither_reads_nor_rewrites_the_buckets_that_it_does_not_touch(spark, output):
+def test_a_merge_reads_only_its_own_buckets_and_writes_only_its_own_records(spark, output):
     def merge(file_name: str, day: str, keys: range) -> int:
         rows = sheet(file_name, day, ["CONCAT", "ETA"], *([f"k{key}", day] for key in keys))
         return incremental.merge_records(table, sheet_records(frame(spark, "tracking_rows", *rows)))
@@ -71,9 +71,29 @@ def test_a_merge_neither_reads_nor_rewrites_the_buckets_that_it_does_not_touch(s
     (touched,) = subfolders(f"{output}/version=1")
     # Reading any other bucket would now fail.
     for file in Path(output, "version=0").glob("*/*.parquet"):
-        file.write_bytes(b"damaged for the test")
+        if file.parent.name != touched:
+            file.write_bytes(b"damaged for the test")
     assert merge("c.xlsx", "2026-01-03", range(1)) == 1
     assert subfolders(f"{output}/version=2") == [touched] != subfolders(f"{output}/version=0")
+    loaded, *merged = (len(stored_rows(f"{output}/version={version}/{touched}")) for version in range(3))
+    assert loaded > 1 and merged == [1, 1]
+
+
+def test_the_eighth_merge_absorbs_the_earlier_layers_and_drops_what_was_replaced(spark, output):
+    table = VersionedTable(spark, output)
+    for day, keys in enumerate(("abc", "b"), start=1):
+        rows = sheet(f"{day}.xlsx", f"2026-01-0{day}", ["CONCAT", "ETA"], *([key, "x"] for key in keys))
+        incremental.merge_records(table, sheet_records(frame(spark, "tracking_rows", *rows)))
+    nothing = table.read_values("bucket", [1], []).drop("version")
+    for version in range(2, 7):
+        table.commit(nothing, version, "bucket")
+    rows = sheet("8.xlsx", "2026-01-08", ["CONCAT", "ETA"], ["c", "x"], ["d", "x"])
+    incremental.merge_records(table, sheet_records(frame(spark, "tracking_rows", *rows)))
+
+    current = incremental.consolidated_records(table).select("row_key", "first_version", "version")
+    assert_same_rows(current, [("A", 0, 0), ("B", 0, 1), ("C", 0, 7), ("D", 7, 7)])
+    assert {Path(file).parts[-3] for file in current.inputFiles()} == {"version=7"}
+    assert table.snapshot().count() == 4
 
 
 def test_a_reclassification_is_logged_once_even_if_it_dies_before_logging(spark, output):

@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.plans.publishing import SENT, LogEntry, PublishLog
+from quayside.sources import versions
 from quayside.streaming import balances, operations, paperwork, payments, runtime
 from quayside.streaming.runtime import read_arrivals
 from tests.builders import arrow_table, frame, sheet, stored_rows
@@ -197,7 +198,9 @@ def test_a_batch_rewrites_no_appended_rows_however_many_came_before(spark, outpu
     for empty_batch in range(1, 65):
         Path(output, f"version={empty_batch}").mkdir()
         Path(output, "_committed", str(empty_batch)).touch()
-    assert runtime.append_batch(output, rows.limit(1), 65).count() == 101
+    with patch.object(versions, "list_names", side_effect=AssertionError("a folder was listed")):
+        runtime.append_batch(output, rows.limit(1), 65)
+    assert runtime.read_appended(spark, output).count() == 101
     assert len(stored_rows(f"{output}/version=65")) == 1
 
 
@@ -208,3 +211,18 @@ def test_a_merged_batch_writes_only_its_own_keys_and_every_eighth_absorbs_the_la
     assert [len(stored_rows(f"{output}/version={batch}")) for batch in (1, 6, 7, 8)] == [2, 2, 100, 2]
     assert {Path(file).parent.name for file in table.read().inputFiles()} == {"version=7", "version=8", "version=9"}
     assert_same_rows(table.read(), [(key, min(key, 9) if key <= 10 else 0) for key in range(100)])
+
+
+def test_looking_back_opens_the_wanted_folders_of_few_layers_and_rows_keep_their_batch(spark, output):
+    def keep(batch: int):
+        rows = spark.range(0 if batch in (0, 4) else 3).selectExpr("id", "concat('2026-0', id + 1) AS period")
+        return runtime.keep_batch(output, rows, batch, "period")
+
+    assert keep(0)(["2026-02"]).isEmpty()
+    *_, kept = map(keep, range(1, 9))
+    february = kept(["2026-02", "2031-01"])
+    opened = {Path(file).parts[-3:-1] for file in february.inputFiles()}
+    assert opened == {("version=7", "period=2026-02"), ("version=8", "period=2026-02")}
+    assert_same_rows(february, [(1, batch, "2026-02") for batch in (1, 2, 3, 5, 6, 7, 8)])
+    replayed = keep(7)(["2026-02"])
+    assert_same_rows(replayed, february.where("version < 8"))
