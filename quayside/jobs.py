@@ -25,6 +25,7 @@ from quayside.plans import (
     reconciliation,
     spend,
     store,
+    store_refresh,
     tracking,
     tracking_sheets,
     volumes,
@@ -53,6 +54,7 @@ JOBS = {
         billing_load.stored_expense_ledger,
         store.ledger_from_store,
         monthly_reports.load_report_store,
+        store_refresh.refresh_store,
         monthly_reports.publish_monthly_reports,
         kpis.kpi_pack,
         kpis.client_group_review,

@@ -49,7 +49,7 @@ def write_billing_tables(sources: Mapping[str, DataFrame], folder: str, buckets:
     accounts = {name: LoadAccount(amount) for name, amount in AMOUNTS.items()}
 
     def land(name: str) -> DataFrame:
-        return stage_table(accounts[name].watch(READ, sources[name]).withColumns(_typed_columns(name)), name)
+        return stage_table(accounts[name].watch(READ, sources[name]).withColumns(typed_columns(name)), name)
 
     landed = concurrently(*(partial(land, name) for name in AMOUNTS))
     largest = max(account.tally(READ).rows for account in accounts.values())
@@ -58,7 +58,7 @@ def write_billing_tables(sources: Mapping[str, DataFrame], folder: str, buckets:
     is_stored = F.col("outcome") == STORED
 
     def store(name: str) -> None:
-        layout = TableLayout("period" if name == "operations" else "shelf", CELL, buckets)
+        layout = TableLayout(folder_column(name), CELL, buckets)
         watch = partial(accounts[name].watch, STORED, counted=F.col("copy_no") == 0)
         save_table(_in_cells(name, judged[name].where(is_stored).drop("outcome")), f"{folder}/{name}", layout, watch)
 
@@ -66,7 +66,8 @@ def write_billing_tables(sources: Mapping[str, DataFrame], folder: str, buckets:
         rejected = judged[name].where(~is_stored).select(F.col("outcome").alias("reason"), *sources[name].columns)
         write_table(accounts[name].watch(SET_ASIDE, rejected), f"{folder}/quarantine/{name}")
 
-    calendar = partial(write_table, _calendar(judged["operations"].where(is_stored)), f"{folder}/{BILLING_CALENDAR}")
+    months = billing_calendar(judged["operations"].where(is_stored))
+    calendar = partial(write_table, months, f"{folder}/{BILLING_CALENDAR}")
     concurrently(*(partial(step, name) for step in (store, set_aside) for name in AMOUNTS), calendar)
     settle(spark, accounts, f"{folder}/figures")
 
@@ -105,7 +106,13 @@ def load_summary(store: Store) -> DataFrame:
     return union_drifting(concurrently(*(partial(outcomes, name) for name in AMOUNTS)))
 
 
-def _typed_columns(name: str) -> dict[str, Column]:
+def folder_column(name: str) -> str:
+    """What a source is partitioned by in the store."""
+    return "period" if name == "operations" else "shelf"
+
+
+def typed_columns(name: str) -> dict[str, Column]:
+    """The keys and dates that the store adds to a source's own columns."""
     invoiced_on = parse_date("invoice_date")
     return {
         "operations": {"invoice": invoice_key(), "invoiced_on": invoiced_on, "period": period_of(invoiced_on)},
@@ -155,7 +162,8 @@ def _in_cells(name: str, rows: DataFrame) -> DataFrame:
     return dated.drop(*GRID[1:])
 
 
-def _calendar(billed: DataFrame) -> DataFrame:
+def billing_calendar(billed: DataFrame) -> DataFrame:
+    """The months that have stored operations, each with the ``shelves`` of its invoices."""
     shelves = billed.groupBy("period").agg(F.sort_array(F.collect_set("shelf")).alias("shelves"))
     return month_calendar(billed, "invoiced_on").join(shelves, "period")
 

@@ -2,15 +2,17 @@
 
 Spark knows of buckets only through its catalog, which may not outlive the session. So a table's layout is
 saved beside its files, and whoever opens it registers it anew, as an external table. It is never changed.
+An amended table is a new one, which borrows the folders that stayed the same from where they lie.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import posixpath
 import threading
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.columns import quoted
 from quayside.session import shuffle_partitions
-from quayside.sources.files import qualified, read_bytes, require_path, write_bytes
+from quayside.sources.files import list_names, qualified, read_bytes, require_path, write_bytes
 
 LAYOUT_FILE = "_layout.json"
 
@@ -35,9 +37,16 @@ class TableLayout:
 
 
 def save_table(
-    df: DataFrame, path: str, layout: TableLayout, watch: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    df: DataFrame,
+    path: str,
+    layout: TableLayout,
+    watch: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    borrowed: Mapping[str, str] | None = None,
 ) -> None:
-    """Write a new table. ``watch`` may observe its rows, after their last shuffle."""
+    """Write a new table. ``watch`` may observe its rows, after their last shuffle.
+
+    ``borrowed`` gives further partitions, each with the relative path of a folder that has the same layout.
+    """
     spark, name = df.sparkSession, f"quayside_{uuid.uuid4().hex}"
     if layout.bucket_by:
         bucket = F.pmod(F.hash(*layout.bucket_by), layout.buckets)
@@ -49,22 +58,59 @@ def save_table(
     else:
         watch(df.hint("rebalance", layout.partition_by)).write.parquet(path, partitionBy=layout.partition_by)
     columns = ", ".join(f"{quoted(column)} {kind}" for column, kind in df.dtypes)
-    write_bytes(spark, f"{path}/{LAYOUT_FILE}", json.dumps({"id": name, "columns": columns, **asdict(layout)}).encode())
+    saved = {"id": name, "columns": columns, "borrowed": dict(borrowed or {}), **asdict(layout)}
+    write_bytes(spark, f"{path}/{LAYOUT_FILE}", json.dumps(saved).encode())
+
+
+def amend_table(earlier: str, values: Collection[str], rows: DataFrame, path: str, way_back: str) -> None:
+    """Write a table like the ``earlier`` one, but for the partitions of some values, which hold just ``rows``.
+
+    ``way_back`` leads to the earlier table from where the new one will be opened, so both can be moved together.
+    """
+    spark = rows.sparkSession
+    layout = table_layout(spark, earlier)
+    prefix = f"{layout.partition_by}="
+    own = {name.removeprefix(prefix): name for name in list_names(spark, earlier) if name.startswith(prefix)}
+    folders = (_saved(spark, earlier)["borrowed"] | own).items()
+    borrowed = {value: posixpath.normpath(f"{way_back}/{folder}") for value, folder in folders if value not in values}
+    save_table(rows, path, layout, borrowed=borrowed)
+
+
+def table_layout(spark: SparkSession, path: str) -> TableLayout:
+    """The layout that a table was saved with."""
+    saved = _saved(spark, path)
+    return TableLayout(saved["partition_by"], saved["bucket_by"], saved["buckets"])
 
 
 def open_table(spark: SparkSession, path: str) -> DataFrame:
     """A table that ``save_table`` wrote, wherever it has been moved since. None of its data files is opened."""
-    saved = json.loads(read_bytes(spark, require_path(spark, f"{path}/{LAYOUT_FILE}", "stored table")))
-    location = qualified(spark, path)
+    saved, location = _saved(spark, path), qualified(spark, path)
     name = "quayside_" + hashlib.sha256(f"{saved['id']} {location}".encode()).hexdigest()[:32]
     key = ", ".join(saved["bucket_by"])
     buckets = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {saved['buckets']} BUCKETS" if key else ""
-    literal = location.replace("\\", "\\\\").replace("'", "\\'")
+
+    def partition(value: str, folder: str) -> str:
+        # Spark would read a folder that has been expired as an empty partition.
+        found = require_path(spark, qualified(spark, f"{location}/{folder}"), "borrowed folder")
+        return f"PARTITION ({saved['partition_by']} = {_literal(value)}) LOCATION {_literal(found)}"
+
     with _registering:
         if not spark.catalog.tableExists(name):
+            borrowed = " ".join(partition(value, folder) for value, folder in saved["borrowed"].items())
             spark.sql(
                 f"CREATE TABLE {name} ({saved['columns']}) USING parquet"
-                f" PARTITIONED BY ({saved['partition_by']}) {buckets} LOCATION '{literal}'"
+                f" PARTITIONED BY ({saved['partition_by']}) {buckets} LOCATION {_literal(location)}"
             )
             spark.catalog.recoverPartitions(name)
+            if borrowed:
+                spark.sql(f"ALTER TABLE {name} ADD {borrowed}")
     return spark.table(name)
+
+
+def _saved(spark: SparkSession, path: str) -> dict:
+    content = read_bytes(spark, require_path(spark, f"{path}/{LAYOUT_FILE}", "stored table"))
+    return {"borrowed": {}} | json.loads(content)
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -179,6 +179,7 @@ def test_only_estimates_models_searches_and_stateful_jobs_lack_a_statement():
         "add_tracking_files",
         "publish_monthly_layout",
         "load_report_store",
+        "refresh_store",
         "ledger_from_store",
         "publish_monthly_reports",
         "index_archive_tree",
