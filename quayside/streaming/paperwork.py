@@ -20,7 +20,7 @@ from quayside.streaming.runtime import (
     newest_rows,
     start,
 )
-from quayside.streaming.state import latest_per_key, read_latest, start_stateful
+from quayside.streaming.state import latest_per_key, read_changes, read_latest, start_stateful
 
 LATEST_COLUMNS = (*RECORD_ID, "modified_at", "row_key", "fields", "seen_count")
 DOCUMENT_ID = ("file_name",)
@@ -49,6 +49,14 @@ def read_tracking_latest(spark: SparkSession, output: str, after_batch: int | No
     return read_latest(spark, output, after_batch).select(*LATEST_COLUMNS)
 
 
+def read_tracking_changes(spark: SparkSession, output: str, after_batch: int = -1) -> DataFrame:
+    """For each batch after a given one, the record and count that it left for every shipment that it saw.
+
+    Upserting these in ``batch_id`` order keeps a copy of the table current, at the reader's own pace.
+    """
+    return read_changes(spark, output, after_batch).select("batch_id", *LATEST_COLUMNS)
+
+
 def start_declaration_intake(pages: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Extract each declaration's fields, and do so again whenever more of its pages arrive.
 

@@ -2,12 +2,13 @@
 
 A batch looks up and writes only its own keys. RocksDB keeps the rest on the executors' disks, and the
 checkpoint gains just a log of the batch's changes, so a batch costs what it holds however large the table
-has grown. Spark's state data source reads the table, as of any batch that the checkpoint still has.
+has grown. Spark's state data source reads the table, as of any batch that the checkpoint still has,
+or just the logs of some batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from quayside.operators.columns import union_drifting
 from quayside.operators.filters import filter_present
 from quayside.operators.joins import lookup
 from quayside.session import STATE_STORE_SETTINGS, changed_settings
-from quayside.sources.files import any_data_file
+from quayside.sources.files import list_names
 from quayside.streaming.runtime import BatchHandler, progress_folder, start
 
 
@@ -46,13 +47,30 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str])
 
 def read_latest(spark: SparkSession, output: str, after_batch: int | None = None) -> DataFrame:
     """All rows that a ``latest_per_key`` query holds, or held after some batch. It may be running."""
-    progress = progress_folder(output)
-    if not any_data_file(spark, f"{progress}/commits"):
+    kept_batches(spark, output)
+    return _read_state(spark, output, {} if after_batch is None else {"batchId": after_batch})
+
+
+def read_changes(spark: SparkSession, output: str, after_batch: int = -1) -> DataFrame:
+    """The rows that each batch after a given one left in a ``latest_per_key`` table, with its ``batch_id``.
+
+    Only those batches' logs are read, so following the table costs what changes in it. Pass the greatest
+    ``batch_id`` seen so far. A reader that is behind all ``kept_batches`` is stopped, rather than miss a change.
+    """
+    kept = kept_batches(spark, output)
+    if after_batch + 1 < kept.start:
+        raise MissingInputError(f"batch {after_batch + 1} has expired in {output}; read the whole table again")
+    logs = {"changeStartBatchId": min(after_batch + 1, kept[-1]), "changeEndBatchId": kept[-1]}
+    changes = _read_state(spark, output, {"readChangeFeed": True, **logs}, "batch_id")
+    return changes if after_batch < kept[-1] else changes.limit(0)
+
+
+def kept_batches(spark: SparkSession, output: str) -> range:
+    """The completed batches that can still be read: about the last ``spark.sql.streaming.minBatchesToRetain``."""
+    completed = [int(name) for name in list_names(spark, f"{progress_folder(output)}/commits") if name.isdigit()]
+    if not completed:
         raise MissingInputError(f"no batch has been completed in {output}")
-    options = {} if after_batch is None else {"batchId": after_batch}
-    state = spark.read.format("statestore").options(**options).load(progress)
-    named = state.select("key", "value.*").toDF("key", "row", "seen_count")
-    return named.select("key.*", "row.*", "seen_count").drop("own_group")
+    return range(min(completed), max(completed) + 1)
 
 
 def with_dictionary(rows: DataFrame, value: str, serial: str) -> DataFrame:
@@ -78,5 +96,13 @@ def attach_ids(batch: DataFrame, value: str) -> DataFrame:
     return lookup(batch.where(~is_entry).drop(f"{value}_id"), entries, [value], salt="rows")
 
 
+def _read_state(spark: SparkSession, output: str, options: Mapping[str, int], *extra: str) -> DataFrame:
+    # The logs are in RocksDB's format, which a session with the default state store would not recognise.
+    with changed_settings(spark, STATE_STORE_SETTINGS):
+        state = spark.read.format("statestore").options(**options).load(progress_folder(output))
+    named = state.select(*extra, "key", "value.*").toDF(*extra, "key", "row", "seen_count")
+    return named.select(*extra, "key.*", "row.*", "seen_count").drop("own_group")
+
+
 def _discard(batch: DataFrame, batch_id: int) -> None:
     batch.write.format("noop").mode("append").save()
