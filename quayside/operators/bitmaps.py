@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.filters import filter_present
@@ -46,5 +46,18 @@ def count_bitmaps(bitmaps: DataFrame, by: Sequence[str], name: str, **totals: Co
     return merged.groupBy(*by).agg(F.sum(F.bitmap_count("bitmap")).alias(name), *_named(totals))
 
 
+def count_unshared(by: Sequence[str], position: str, reach: int) -> Column:
+    """How many ids of a bitmap its group lacks at the next ``reach`` positions, or if negative, the last ones.
+
+    The bitmaps must be merged by group and position. A window holds one id range, so a row for each position.
+    """
+    ordered = Window.partitionBy(*by, "id_range").orderBy(position)
+
+    def ids_within(*ends: int) -> Column:
+        return F.bitmap_count(F.bitmap_or_agg("bitmap").over(ordered.rangeBetween(min(ends), max(ends))))
+
+    return ids_within(0, reach) - ids_within(1 if reach > 0 else -1, reach) if reach else F.bitmap_count("bitmap")
+
+
 def _named(totals: dict[str, Column]) -> list[Column]:
     return [total.alias(name) for name, total in totals.items()]

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quayside.errors import QuaysideError
 from quayside.functions.dates import first_day_of, span_of
-from quayside.operators.bitmaps import build_dictionary, count_bitmaps, to_bitmaps
+from quayside.operators.bitmaps import build_dictionary, count_bitmaps, count_unshared, to_bitmaps
+from quayside.operators.columns import union_drifting
 from quayside.operators.filters import ClientScope, check_periods, filter_present
 from quayside.operators.joins import lookup
 from quayside.plans.clearance import paid_operations
@@ -19,6 +21,7 @@ from quayside.workspace import new_folder, stage_table
 
 DIMENSIONS = ("client", "branch", "family")
 MEMBER = ("dimension", "member")
+TRAILING_MONTHS = 12
 
 
 def monthly_bitmaps(facts: DataFrame) -> DataFrame:
@@ -37,6 +40,38 @@ def volumes_by_grain(bitmaps: DataFrame) -> DataFrame:
     return count_bitmaps(covered, [*MEMBER, "grain", "first_period"], "reference_count")
 
 
+def rolling_volumes(bitmaps: DataFrame, months: int = TRAILING_MONTHS) -> DataFrame:
+    """For each member and month with operations: its shipments, the new ones, the last months' and the year's.
+
+    No bitmap is copied to the windows it is in. A month adds the shipments that the months before it lack, and
+    on leaving the window takes away those that the months after it lack. These numbers are then summed in order.
+    """
+    first_day, month = first_day_of("period"), F.col("month")
+    dated = bitmaps.withColumns({"year": F.year(first_day), "month": F.year(first_day) * 12 + F.month(first_day)})
+    counts = {
+        "reference_count": F.bitmap_count("bitmap"),
+        "first_seen_count": count_unshared(MEMBER, "month", Window.unboundedPreceding),
+        "gained": count_unshared(MEMBER, "month", 1 - months),
+        "first_in_year": count_unshared([*MEMBER, "year"], "month", Window.unboundedPreceding),
+    }
+    counted = dated.withColumns({**counts, "lost": count_unshared(MEMBER, "month", months - 1)})
+    entering = stage_table(counted.drop("bitmap"), "volume-steps")
+    leaving = entering.select(*MEMBER, (month + months).alias("month"), (-F.col("lost")).alias("gained"))
+
+    named = (F.max(name).alias(name) for name in ("period", "year"))
+    steps = union_drifting([entering, leaving]).groupBy(*MEMBER, "month")
+    so_far, year_so_far = (Window.partitionBy(*by).orderBy("month") for by in (MEMBER, [*MEMBER, "year"]))
+    totals = steps.agg(*named, *(F.sum(name).alias(name) for name in counts)).select(
+        *MEMBER,
+        "period",
+        "reference_count",
+        "first_seen_count",
+        F.sum("gained").over(so_far).alias("trailing_count"),
+        F.sum("first_in_year").over(year_so_far).alias("year_to_date_count"),
+    )
+    return filter_present(totals, "period")
+
+
 def stored_volumes(spark: SparkSession, output: str, periods: Sequence[str]) -> DataFrame:
     """Each member's shipments over any months, adjacent or not, from what ``exact_reference_volumes`` stored."""
     bitmaps = spark.read.parquet(f"{current_folder(spark, output, 'shipment bitmaps')}/bitmaps")
@@ -50,9 +85,29 @@ def exact_reference_volumes(
 
     Operations are read once, into monthly bitmaps. Every count comes from merging the stored months.
     """
+    return volumes_by_grain(_store_bitmaps(spark, data_dir, scope, output))
+
+
+def rolling_reference_volumes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    months: int = TRAILING_MONTHS,
+    scope: ClientScope | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Every client's, branch's and family's shipments per month: all, new, over the last months, and year to date.
+
+    A shipment with declarations in several months counts once in each figure, which sums of months would miss.
+    """
+    if months < 1:
+        raise QuaysideError("a trailing count needs at least one month")
+    return rolling_volumes(_store_bitmaps(spark, data_dir, scope, output), months)
+
+
+def _store_bitmaps(spark: SparkSession, data_dir: str, scope: ClientScope | None, output: str | None) -> DataFrame:
     operations, entries, rules = read_tables(spark, data_dir, "operations", "entry_references", "label_rules")
     labelled = classify_family(resolve_description(paid_operations(operations, scope), entries, bool(scope)), rules)
     facts = labelled.withColumn("client", F.trim("client")).select("period", "reference", *DIMENSIONS)
     bitmaps = monthly_bitmaps(stage_table(facts, "volume-facts")).sortWithinPartitions("period")
-    stored = write_bundle({"bitmaps": bitmaps}, output or new_folder(spark, "shipment-bitmaps"))
-    return volumes_by_grain(stored["bitmaps"])
+    return write_bundle({"bitmaps": bitmaps}, output or new_folder(spark, "shipment-bitmaps"))["bitmaps"]

@@ -12,3 +12,19 @@ EXACT_REFERENCE_VOLUMES = f"WITH facts AS MATERIALIZED ({OPERATION_TIMES_REPORT}
     for dimension, member in _MEMBERS.items()
     for grain, first in _GRAINS.items()
 )
+
+_SIGHTINGS = " UNION ".join(
+    f"""SELECT '{dimension}' AS dimension, {member} AS member, date_trunc('month', paid_on) AS seen_in, reference
+        FROM facts WHERE {member} IS NOT NULL"""
+    for dimension, member in _MEMBERS.items()
+)
+
+ROLLING_REFERENCE_VOLUMES = f"""
+WITH facts AS MATERIALIZED ({OPERATION_TIMES_REPORT}), sightings AS MATERIALIZED ({_SIGHTINGS})
+SELECT dimension, member, {period("shown")} AS period,
+    count(DISTINCT reference) FILTER (WHERE seen_in = shown) AS reference_count,
+    count(DISTINCT reference) - count(DISTINCT reference) FILTER (WHERE seen_in < shown) AS first_seen_count,
+    count(DISTINCT reference) FILTER (WHERE seen_in + INTERVAL 12 MONTH > shown) AS trailing_count,
+    count(DISTINCT reference) FILTER (WHERE year(seen_in) = year(shown)) AS year_to_date_count
+FROM (SELECT DISTINCT dimension, member, seen_in AS shown FROM sightings) JOIN sightings USING (dimension, member)
+WHERE seen_in <= shown GROUP BY 1, 2, 3"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from pathlib import Path
 from unittest.mock import patch
 
@@ -11,12 +12,14 @@ from pyspark.sql import functions as F
 from quayside.errors import MissingInputError
 from quayside.operators.bitmaps import build_dictionary, count_bitmaps, to_bitmaps
 from quayside.plans.publishing import PublishLog
-from quayside.plans.volumes import exact_reference_volumes, stored_volumes
+from quayside.plans.volumes import MEMBER, exact_reference_volumes, rolling_volumes, stored_volumes
+from quayside.session import STATE_STORE_SETTINGS
 from quayside.sources import versions
+from quayside.sources.tables import literal_table
 from quayside.sources.versions import VersionedTable
-from quayside.streaming import operations, paperwork
+from quayside.streaming import operations, paperwork, state
 from quayside.streaming.runtime import read_arrivals
-from tests.builders import frame, write_tables
+from tests.builders import frame, sheet, write_tables
 from tests.comparison import assert_same_rows
 
 BATCH_KEYS, TABLE_KEYS = 10_000, 1_000_000
@@ -48,6 +51,34 @@ def test_a_batch_writes_in_proportion_to_itself_on_a_far_larger_table_after_a_re
     assert_same_rows(statuses(0), [("ESTATUS=old", 1, TABLE_KEYS)])
 
 
+def test_changes_come_from_their_own_batches_logs_in_any_session(spark, tmp_path, output):
+    def land_and_run(name: str, day: int, *keys: str | None) -> None:
+        records = ([key, name, "-"] for key in keys)
+        rows = sheet(f"{name}.xlsx", f"2026-01-0{day}", ["CONCAT", "ESTATUS", "ETA"], *records)
+        frame(plain, "tracking_rows", *rows).write.parquet(landing, mode="append")
+        paperwork.start_tracking_latest(read_arrivals(plain, landing, "tracking_rows"), output).awaitTermination()
+
+    def changes(after_batch: int):
+        feed = paperwork.read_tracking_changes(plain, output, after_batch)
+        return feed.select("batch_id", "row_key", "file_name", "seen_count")
+
+    plain, landing = spark.newSession(), str(tmp_path / "rows")
+    plain.conf.set("spark.sql.shuffle.partitions", 2)
+    for setting in STATE_STORE_SETTINGS:
+        plain.conf.unset(setting)
+    land_and_run("new", 5, "A", "B", "B")
+    land_and_run("old", 1, "B", "C", None)
+    second = [(1, "B", "new.xlsx", 3), (1, "C", "old.xlsx", 1), (1, None, "old.xlsx", 1)]
+    assert_same_rows(changes(-1), [(0, "A", "new.xlsx", 1), (0, "B", "new.xlsx", 2), *second])
+
+    for log in (first_logs := list(Path(output).rglob("1.changelog"))):
+        log.write_bytes(b"deliberately corrupted for the test")
+    assert first_logs and changes(1).isEmpty()
+    assert_same_rows(changes(0), second)
+    with patch.object(state, "list_names", return_value=["1"]), pytest.raises(MissingInputError, match="batch 0"):
+        changes(-1)
+
+
 def test_a_month_counts_shipments_without_its_earlier_rows_and_spans_merge_months(spark, settings, tmp_path, output):
     def land_and_run(*rows: tuple) -> None:
         for earlier in landing.glob("*.parquet"):
@@ -94,3 +125,23 @@ def test_stored_volumes_cover_months_that_are_not_adjacent(spark, tmp_path, outp
     exact_reference_volumes(spark, write_tables(tmp_path / "data", operations=rows), output=output)
     expected = [("client", "ACME", 2), ("family", "SIN FAMILIA", 2)]
     assert_same_rows(stored_volumes(spark, output, ["2026-01", "2026-03"]), expected)
+
+
+@pytest.mark.parametrize("months", [1, 3])
+def test_rolling_counts_equal_unions_of_sets_across_gaps_years_and_id_ranges(spark, months):
+    def period(month: int) -> str:
+        return f"{2025 + month // 12}-{month % 12 + 1:02d}"
+
+    def within(first: int, last: int) -> int:
+        return len(set().union(*(ids for month, ids in seen.items() if first <= month <= last)) - {None})
+
+    def figures(month: int) -> tuple:
+        first_seen, trailing = within(0, month) - within(0, month - 1), within(month + 1 - months, month)
+        return period(month), within(month, month), first_seen, trailing, within(month - month % 12, month)
+
+    rng = random.Random(0)
+    seen = {month: rng.sample(range(1, 200_000, 9_000), 6) for month in (8, 9, 10, 12, 13, 17, 19, 30)} | {11: [None]}
+    rows = [("client", "ACME", period(month), shipment) for month, ids in seen.items() for shipment in ids]
+    facts = literal_table(spark, "dimension string, member string, period string, id long", rows)
+    bitmaps = to_bitmaps(facts, ["period", *MEMBER], "id")
+    assert_same_rows(rolling_volumes(bitmaps, months).drop(*MEMBER), map(figures, seen))
