@@ -25,6 +25,7 @@ from quayside.plans import (
     reconciliation,
     spend,
     store,
+    store_changes,
     store_refresh,
     tracking,
     tracking_sheets,
@@ -55,7 +56,10 @@ JOBS = {
         store.ledger_from_store,
         monthly_reports.load_report_store,
         store_refresh.refresh_store,
+        store_refresh.compact_store,
         monthly_reports.publish_monthly_reports,
+        store_changes.update_monthly_reports,
+        store_changes.restate_ledger,
         kpis.kpi_pack,
         kpis.client_group_review,
         kpis.port_volumes,
@@ -68,6 +72,7 @@ JOBS = {
         kpis.delayed_by_product,
         kpis.delayed_references,
         volumes.exact_reference_volumes,
+        volumes.rolling_reference_volumes,
         activity.entry_to_payment_summary,
         activity.duty_funding_summary,
         activity.repeated_declarations,

@@ -43,6 +43,7 @@ CONTROL_COLUMNS = {
     "kpis": "value",
 }
 LABELLING_TABLES = ("goods_catalog", "label_rules")
+REPORT_SOURCES = (*AMOUNTS, *operation_reports.GOODS_TABLES)
 
 Review = Callable[[str, DataFrame], None]
 
@@ -71,13 +72,9 @@ def published_totals(spark: SparkSession, output: str) -> DataFrame:
     return control_totals(read_bundles(spark, output, CONTROL_COLUMNS))
 
 
-def load_report_store(spark: SparkSession, data_dir: str, *, output: str, buckets: int | None = None) -> DataFrame:
-    """Load all that the monthly reports need into a store, and return the figures of its billing tables.
-
-    It is a billing store as ``checked_billing_load`` makes one, that also has the paid operations by month.
-    """
-    names = (*AMOUNTS, *operation_reports.GOODS_TABLES)
-    raw, run = dict(zip(names, read_tables(spark, data_dir, *names))), Run(spark, output)
+def write_report_store(raw: Mapping[str, DataFrame], output: str, buckets: int | None = None) -> Store:
+    """Publish the ``REPORT_SOURCES`` as the next revision of the store at ``output``."""
+    run = Run(raw["operations"].sparkSession, output)
     paid = paid_operations(raw["operations"])
 
     def store_paid() -> None:
@@ -88,7 +85,16 @@ def load_report_store(spark: SparkSession, data_dir: str, *, output: str, bucket
     small |= {name: raw[name] for name in LABELLING_TABLES}
     concurrently(partial(write_billing_tables, raw, run.staging, buckets), store_paid)
     write_tables(small, run.staging)
-    return Store(spark, run.publish()).plain("figures")
+    return Store(run.spark, run.publish())
+
+
+def load_report_store(spark: SparkSession, data_dir: str, *, output: str, buckets: int | None = None) -> DataFrame:
+    """Load all that the monthly reports need into a store, and return the figures of its billing tables.
+
+    It is a billing store as ``checked_billing_load`` makes one, that also has the paid operations by month.
+    """
+    raw = dict(zip(REPORT_SOURCES, read_tables(spark, data_dir, *REPORT_SOURCES)))
+    return write_report_store(raw, output, buckets).plain("figures")
 
 
 def publish_monthly_reports(

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from quayside.functions.text import all_of
 from quayside.operators.filters import ClientScope, check_periods
 from quayside.plans import ledger
-from quayside.sources.bundles import current_folder
+from quayside.sources.bundles import REVISION, current_folder
 from quayside.sources.files import require_path
 from quayside.sources.sinks import periods_in, write_report
 from quayside.sources.warehouse import open_table
@@ -49,9 +49,11 @@ class Store:
     folder: str
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> Store:
-        """The revision that is in force. A load that ends meanwhile does not change what is read from it."""
-        return cls(spark, current_folder(spark, path, "a store"))
+    def open(cls, spark: SparkSession, path: str, revision: int | None = None) -> Store:
+        """A revision, by default that in force. A load that ends meanwhile does not change what is read from it."""
+        if revision is None:
+            return cls(spark, current_folder(spark, path, "a store"))
+        return cls(spark, require_path(spark, f"{path}/{REVISION}{revision}", f"revision {revision} of the store"))
 
     def table(self, name: str) -> DataFrame:
         """A whole partitioned table, copies included."""

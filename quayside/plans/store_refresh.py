@@ -1,7 +1,7 @@
-"""Bringing a store up to date with late and corrected rows, without loading it again.
+"""Bringing a store up to date with late, corrected and withdrawn rows, without loading it again.
 
 Where a row lies, and whether it is set aside, depends on the other rows of its invoice and on nothing else.
-So a refresh *reopens* the invoices that the new rows have, and those of the rows that they replace. All rows
+So a refresh *reopens* the invoices that the new rows have, and those of the rows that go. All rows
 of these invoices, stored or in quarantine, go through the checked load once more. The folders that lose or
 gain a row are then rewritten, and the new revision borrows all others from the earlier ones. Of those, only
 keys and dates are read.
@@ -32,7 +32,7 @@ from quayside.sources.bundles import Run
 from quayside.sources.files import exists
 from quayside.sources.sinks import write_table, write_tables
 from quayside.sources.tables import SCHEMAS, literal_table, read_table, table_path
-from quayside.sources.warehouse import amend_table, table_layout
+from quayside.sources.warehouse import TableLayout, amend_table, save_table, table_layout
 from quayside.workspace import new_folder, stage_table
 
 # New rows take the place of all earlier ones with the same key. Stamps have no id, so they go by their header's.
@@ -44,22 +44,30 @@ KEYS = {
 }
 NAMING_AN_INVOICE = ("operations", "payments", "invoices")
 NOTES = "entry_references"
+# The rows that were deleted at the source: the name of each one's table, and its key there.
+WITHDRAWALS, WITHDRAWAL_COLUMNS = "withdrawals", "source string, id bigint"
 
+Tables = Mapping[str, DataFrame]
 
-def apply_extract(spark: SparkSession, extract: Mapping[str, DataFrame], path: str) -> Store:
+
+def apply_extract(spark: SparkSession, extract: Tables, path: str) -> Store:
     """Publish the store at ``path`` anew, as a load of its sources with the extract's rows would leave it.
 
     The extract may have any of the four billing tables; applying it twice gives the same rows as once. A header's
     stamps must come all together. For a report store, operations must come with all ``entry_references`` of their
     shipments; notes on other operations wait for the next load. If anything fails, the store stays as it was.
+
+    ``withdrawals`` are applied first, so a row that is sent as well stays. Null and unknown ids withdraw nothing.
+    Rows that joined only what is withdrawn go to quarantine.
     """
-    if not extract.keys() & KEYS.keys():
-        raise MissingInputError(f"the extract has none of {', '.join(KEYS)}")
+    if not extract.keys() & {*KEYS, WITHDRAWALS}:
+        raise MissingInputError(f"the extract has none of {', '.join(KEYS)} and {WITHDRAWALS}")
     store = Store.open(spark, path)
     has_reports = exists(spark, f"{store.folder}/{PAID_OPERATIONS}")
     if has_reports and "operations" in extract and NOTES not in extract:
         raise MissingInputError(f"operations for a report store need their {NOTES}")
     extract = {name: literal_table(spark, SCHEMAS[name]) for name in (*KEYS, NOTES)} | dict(extract)
+    withdrawn = _withdrawn_keys(extract.get(WITHDRAWALS, literal_table(spark, WITHDRAWAL_COLUMNS)))
     aside = _for_each(lambda name: store.plain(f"quarantine/{name}"), KEYS)
 
     def land(name: str) -> DataFrame:
@@ -67,25 +75,39 @@ def apply_extract(spark: SparkSession, extract: Mapping[str, DataFrame], path: s
         return stage_table(require_columns(extract[name], columns, name).select(*columns), name)
 
     arrived, run = _for_each(land, KEYS), Run(spark, path)
-    steps = [partial(_refresh_billing, store, aside, arrived, run.staging)]
+    going = {name: arrived[name].select(key).union(withdrawn[name]) for name, key in KEYS.items()}
+    steps = [partial(_refresh_billing, store, aside, going, arrived, run.staging)]
     if has_reports:
-        steps.append(partial(_refresh_paid, store, arrived["operations"], extract[NOTES], run.staging))
+        operations = going["operations"], arrived["operations"]
+        steps.append(partial(_refresh_paid, store, *operations, extract[NOTES], run.staging))
     concurrently(*steps)
-    if Store.open(spark, path) != store:
-        raise QuaysideError(f"another run has published {path} meanwhile; apply the extract again")
-    return Store(spark, run.publish())
+    return _succeed(store, run)
+
+
+def _succeed(store: Store, run: Run) -> Store:
+    """Publish what a run has made from a revision, unless that would undo a later one."""
+    if Store.open(store.spark, run.output) != store:
+        raise QuaysideError(f"another run has published {run.output} meanwhile; run this one again")
+    return Store(store.spark, run.publish())
 
 
-def _refresh_billing(
-    store: Store, aside: Mapping[str, DataFrame], arrived: Mapping[str, DataFrame], folder: str
-) -> None:
-    spark, reopened = store.spark, _reopened_rows(store, aside, arrived)
+def _withdrawn_keys(withdrawals: DataFrame) -> Tables:
+    given = require_columns(withdrawals, ["source", "id"], WITHDRAWALS)
+    if stray := given.where(F.isnull("source") | ~F.col("source").isin(*KEYS)).first():
+        raise QuaysideError(f"rows cannot be withdrawn from {stray.source}, only from {', '.join(KEYS)}")
+    known = filter_present(given, "id")
+    return {name: known.where(F.col("source") == name).select(F.col("id").cast("long")) for name in KEYS}
+
+
+def _refresh_billing(store: Store, aside: Tables, going: Tables, arrived: Tables, folder: str) -> None:
+    """Write the billing tables without the rows whose keys are ``going``, and with those that ``arrived``."""
+    spark, reopened = store.spark, _reopened_rows(store, aside, going, arrived)
 
     def current_rows(name: str) -> DataFrame:
         (key, by), columns = reopened[name].columns, arrived[name].columns
         stored = store.table(name).where(F.col(by).isin(_folders(reopened[name], by)) & (F.col("copy_no") == 0))
         earlier = stored.select(*columns).union(aside[name].select(*columns))
-        unchanged = reopened[name].select(key).subtract(arrived[name].select(key))
+        unchanged = reopened[name].select(key).subtract(going[name])
         return arrived[name].unionByName(earlier.join(unchanged, key, "left_semi"))
 
     judged = Store(spark, new_folder(spark, "reopened-invoices"))
@@ -105,12 +127,9 @@ def _refresh_billing(
     concurrently(*(partial(step, name) for step in (shelve, set_aside) for name in KEYS), figures)
 
 
-def _reopened_rows(
-    store: Store, aside: Mapping[str, DataFrame], arrived: Mapping[str, DataFrame]
-) -> dict[str, DataFrame]:
+def _reopened_rows(store: Store, aside: Tables, going: Tables, arrived: Tables) -> Tables:
     """For each source, the keys of the rows to judge anew, each with the folder that holds it now, if any."""
-    sent = {name: arrived[name].select(KEYS[name]) for name in KEYS}
-    sent["invoices"] = sent["invoices"].union(sent["invoice_stamps"])
+    sent = {**going, "invoices": going["invoices"].union(going["invoice_stamps"])}
 
     def places(name: str) -> DataFrame:
         rows = union_drifting([store.table(name), aside[name].withColumns(typed_columns(name))])
@@ -135,9 +154,9 @@ def _reopened_rows(
     return reopened | {"invoice_stamps": reopened["invoices"]}
 
 
-def _refresh_paid(store: Store, operations: DataFrame, notes: DataFrame, folder: str) -> None:
+def _refresh_paid(store: Store, going: DataFrame, operations: DataFrame, notes: DataFrame, folder: str) -> None:
     places = store.table(PAID_OPERATIONS).select("operation_id", "period")
-    replaced = stage_table(keep_matches(places, operations, "operation_id"), "resent-rows")
+    replaced = stage_table(keep_matches(places, going, "operation_id"), "resent-rows")
     paid = stage_table(resolve_description(paid_operations(operations), notes), "paid-operations")
     calendar = month_calendar(_splice(store, PAID_OPERATIONS, replaced, paid, folder), "paid_on")
     labelling = {name: store.plain(name) for name in LABELLING_TABLES}
@@ -168,8 +187,32 @@ def refresh_store(spark: SparkSession, data_dir: str, *, output: str) -> DataFra
     """Apply a folder of late and corrected rows to a store, and return the figures of the invoices reopened.
 
     The folder may have any of the four billing tables. A row replaces the stored one with its id, and stamps
-    replace all of their header's. Only the months and shelves that this touches are rewritten.
+    replace all of their header's. A table ``withdrawals`` may name rows to remove, by ``source`` table and ``id``.
+    Only the months and shelves that this touches are rewritten.
     """
     present = (name for name in (*KEYS, NOTES) if exists(spark, table_path(data_dir, name)))
     extract = _for_each(lambda name: read_table(spark, data_dir, name, () if name in KEYS else None), present)
+    if exists(spark, withdrawals := table_path(data_dir, WITHDRAWALS)):
+        extract[WITHDRAWALS] = spark.read.parquet(withdrawals)
     return apply_extract(spark, extract, output).plain("figures")
+
+
+def compact_store(spark: SparkSession, data_dir: str, *, buckets: int | None = None) -> DataFrame:
+    """Rewrite the store in a folder as a revision that borrows nothing, and return the figures of that load.
+
+    Earlier revisions may then be expired. The store's own rows, quarantine included, go through the checked
+    load, so no source is needed. By default, ``buckets`` follows the size that the store has grown to.
+    """
+    store, run = Store.open(spark, data_dir), Run(spark, data_dir)
+
+    def source_rows(name: str) -> DataFrame:
+        aside = store.plain(f"quarantine/{name}").drop("reason")
+        return store.table(name).where(F.col("copy_no") == 0).select(*aside.columns).union(aside)
+
+    steps = [partial(write_billing_tables, _for_each(source_rows, KEYS), run.staging, buckets)]
+    if exists(spark, f"{store.folder}/{PAID_OPERATIONS}"):
+        paid = store.table(PAID_OPERATIONS), f"{run.staging}/{PAID_OPERATIONS}", TableLayout("period")
+        small = _for_each(store.plain, (PAID_CALENDAR, *LABELLING_TABLES))
+        steps += [partial(save_table, *paid), partial(write_tables, small, run.staging)]
+    concurrently(*steps)
+    return _succeed(store, run).plain("figures")

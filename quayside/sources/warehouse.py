@@ -68,12 +68,17 @@ def amend_table(earlier: str, values: Collection[str], rows: DataFrame, path: st
     ``way_back`` leads to the earlier table from where the new one will be opened, so both can be moved together.
     """
     spark = rows.sparkSession
-    layout = table_layout(spark, earlier)
-    prefix = f"{layout.partition_by}="
-    own = {name.removeprefix(prefix): name for name in list_names(spark, earlier) if name.startswith(prefix)}
-    folders = (_saved(spark, earlier)["borrowed"] | own).items()
+    folders = partition_folders(spark, earlier).items()
     borrowed = {value: posixpath.normpath(f"{way_back}/{folder}") for value, folder in folders if value not in values}
-    save_table(rows, path, layout, borrowed=borrowed)
+    save_table(rows, path, table_layout(spark, earlier), borrowed=borrowed)
+
+
+def partition_folders(spark: SparkSession, path: str) -> dict[str, str]:
+    """Each partition's value, and the way from the table to its folder, be that its own or a borrowed one."""
+    saved = _saved(spark, path)
+    prefix = f"{saved['partition_by']}="
+    own = {name.removeprefix(prefix): name for name in list_names(spark, path) if name.startswith(prefix)}
+    return saved["borrowed"] | own
 
 
 def table_layout(spark: SparkSession, path: str) -> TableLayout:

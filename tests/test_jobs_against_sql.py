@@ -102,6 +102,7 @@ STATEMENTS = {
     "checked_billing_load": billing_load_sql.CHECKED_BILLING_LOAD,
     "stored_expense_ledger": ledger_sql.EXPENSE_LEDGER,
     "exact_reference_volumes": volumes_sql.EXACT_REFERENCE_VOLUMES,
+    "rolling_reference_volumes": volumes_sql.ROLLING_REFERENCE_VOLUMES,
     "monthly_expense_close": close_sql.MONTHLY_EXPENSE_CLOSE,
     "portal_match_audit": expense_audits_sql.PORTAL_MATCH_AUDIT,
     "declaration_crosscheck": expense_audits_sql.DECLARATION_CROSSCHECK,
@@ -180,6 +181,9 @@ def test_only_estimates_models_searches_and_stateful_jobs_lack_a_statement():
         "publish_monthly_layout",
         "load_report_store",
         "refresh_store",
+        "compact_store",
+        "update_monthly_reports",
+        "restate_ledger",
         "ledger_from_store",
         "publish_monthly_reports",
         "index_archive_tree",
