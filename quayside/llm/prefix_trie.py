@@ -6,6 +6,10 @@ the splitters, the *skeleton*, is broadcast. One pass over a sorted shard then f
 node, and gives each skeleton node it meets a share that is simply added to those of other shards.
 
 Copies of one conversation are sorted by id, so even they are split between shards.
+
+A long conversation has a path for each of its segments, and the segments with one anchor make a trie of their
+own. The later tries are swept beforehand. What each holds is credited to its least member, summed back along
+that conversation, and so handed to every node above it.
 """
 
 from __future__ import annotations
@@ -26,21 +30,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.llm.arrays import groups_of
-from quayside.llm.chat import clean_turns
-from quayside.llm.columns import id_of
+from quayside.llm.conversation_paths import DIGEST_BYTES, STEP_BYTES, TURNS_PER_SEGMENT, conversation_paths
 from quayside.llm.workers import map_batches
 from quayside.operators.columns import union_drifting
-from quayside.operators.joins import lookup
+from quayside.operators.ordering import Previous, RunningSum, over_groups
 from quayside.session import shuffle_partitions
 from quayside.workspace import stage_table
 
-# A step is the start of the SHA-256 of a turn's role and text, then the text's length.
-DIGEST_BYTES, LENGTH_BYTES = 16, 4
-STEP_BYTES = DIGEST_BYTES + LENGTH_BYTES
 TURNS_PER_SHARD, MAX_SHARDS, SAMPLES_PER_SHARD, MAX_SKELETON_NODES = 1 << 20, 1 << 16, 16, 1 << 20
 ROWS_PER_BATCH = 10_000
 ADDED_UP = ("n_convs", "n_children", "n_leaves", "saved_tokens")
-SWEPT_NUMBERS = ("slot", "parent_slot", "depth", "conv_id", "parent_conv_id", *ADDED_UP)
+# A node's level is its number of steps. Level 0 only holds the anchors together, which are at level 1.
+ANCHOR_LEVEL = 1
+SWEPT_NUMBERS = ("slot", "parent_slot", "level", "depth", "conv_id", "parent_conv_id", *ADDED_UP)
 SWEPT = pa.schema([*((name, pa.int64()) for name in SWEPT_NUMBERS), ("ends", pa.list_(pa.int64()))])
 
 
@@ -57,6 +59,7 @@ def prefix_trie(
     may_tie: bool = True,
     turns_per_shard: int = TURNS_PER_SHARD,
     max_skeleton_nodes: int = MAX_SKELETON_NODES,
+    turns_per_segment: int = TURNS_PER_SEGMENT,
 ) -> PrefixTrie:
     """The trie of ``(conv_id, turn, role, text)`` rows, with a node for each distinct run of first turns.
 
@@ -69,21 +72,48 @@ def prefix_trie(
     ``conversations`` may list further ids; those without turns end at the root. A null role or text is
     empty, a null turn comes first, and rows with a null id take no part. Rows that tie on ``turn`` go by
     role, then text, and repeated rows are repeated turns; ``may_tie=False`` saves looking for them. Texts of
-    any length are compared by a 128-bit digest, and a conversation takes 20 bytes a turn in one task. Other
+    any length are compared by a 128-bit digest, and a conversation may have any number of turns. Other
     columns are left out, whatever their names. Without conversations there is no node, not even a root.
 
-    The last two arguments bound the size of a task and of what is broadcast, and change no result.
+    The last three arguments bound the size of a task, of what is broadcast and of a row, and change no result.
     """
-    paths = stage_table(_paths(turns, conversations, may_tie), "conversation-paths")
+    build = partial(_build, turns_per_shard=turns_per_shard, max_skeleton_nodes=max_skeleton_nodes)
+    paths = conversation_paths(turns, conversations, may_tie, turns_per_segment)
+    paths = paths.withColumn("below", F.array().cast("array<long>"))
+    if not (later := paths.where("top > 0")).isEmpty():
+        paths = _credit(paths, build(later).nodes.where(F.col("level") == ANCHOR_LEVEL), turns_per_segment)
+    nodes, endings = build(paths)
+    # The first anchor is the root. Each other one repeats the last node of the segment before it.
+    is_root = F.col("depth") == 0
+    nodes = nodes.where(is_root | (F.col("level") > ANCHOR_LEVEL)).drop("level")
+    return PrefixTrie(nodes.withColumn("parent_conv_id", F.when(~is_root, F.col("parent_conv_id"))), endings)
+
+
+def _credit(paths: DataFrame, anchors: DataFrame, turns_per_segment: int) -> DataFrame:
+    """Give each segment the children, leaves and saved tokens ``below`` it that its conversation answers for."""
+    figures = anchors.select("conv_id", F.col("depth").alias("top"), "n_children", "n_leaves", "saved_tokens")
+    is_part = (F.length("path") > turns_per_segment * STEP_BYTES) | (F.col("top") > 0)
+    credited = paths.where(is_part).join(figures, ["conv_id", "top"], "left").fillna(0)
+    sums = {"children": Previous("n_children"), "leaves": RunningSum("n_leaves"), "saved": RunningSum("saved_tokens")}
+    summed = over_groups(credited, ["conv_id"], [-F.col("top")], **sums)
+    children = F.coalesce("children", F.lit(0))
+    below = F.array(children, F.col("leaves") - F.col("n_leaves"), F.col("saved") - F.col("saved_tokens"))
+    parts = summed.withColumn("below", below).select(*paths.columns)
+    return paths.where(~is_part).unionByName(stage_table(parts, "credited-segments"))
+
+
+def _build(paths: DataFrame, turns_per_shard: int, max_skeleton_nodes: int) -> PrefixTrie:
+    """The trie of stored ``(conv_id, top, path, below)``, anchors included, with each node's ``level``."""
     splitters = _choose_splitters(paths, turns_per_shard, max_skeleton_nodes)
     skeleton = paths.sparkSession.sparkContext.broadcast(Skeleton(splitters))
-    dealt = map_batches(paths, partial(_deal, skeleton), "conv_id long, path binary, shard int")
+    with_shard = "conv_id long, top long, path binary, below array<long>, shard int"
+    dealt = map_batches(paths, partial(_deal, skeleton), with_shard)
     shards = dealt.repartitionById(len(splitters) + 1, "shard").sortWithinPartitions("shard", "path", "conv_id")
     schema = ", ".join([*(f"{name} long" for name in SWEPT_NUMBERS), "ends array<long>"])
     swept = stage_table(map_batches(shards, partial(_sweep_shards, skeleton), schema), "trie-shards")
 
     finished, shares = swept.where(F.isnull("slot")), swept.where(F.isnotnull("slot"))
-    reduced = shares.groupBy("slot", "parent_slot", "depth").agg(
+    reduced = shares.groupBy("slot", "parent_slot", "level", "depth").agg(
         F.min("conv_id").alias("conv_id"), *(F.sum(name).alias(name) for name in ADDED_UP)
     )
     # One row for each node of the skeleton.
@@ -96,6 +126,7 @@ def prefix_trie(
         F.coalesce("above", "parent_conv_id").alias("parent_conv_id"),
         *ADDED_UP,
         F.coalesce("ends_sha256", own_digest).alias("ends_sha256"),
+        "level",
     )
     named = swept.join(parents.toDF("slot", "least"), "slot", "left")
     endings = named.select(F.explode("ends").alias("member"), F.coalesce("least", "conv_id").alias("conv_id"), "depth")
@@ -141,6 +172,7 @@ class _Node:
 
     slot: int | None
     parent_slot: int | None
+    level: int
     depth: int
     text_length: int
     conv_id: int
@@ -152,13 +184,21 @@ class _Node:
     ends: list[int] = field(default_factory=list)
     waiting: list[_Node] = field(default_factory=list)
 
+    def take_in(self, conv_id: int, n_convs: int, children: int = 0, leaves: int = 0, saved: int = 0) -> None:
+        """Note a member, and add the ``n_convs`` that go on from here and the figures of nodes further down."""
+        self.conv_id = min(self.conv_id, conv_id)
+        self.n_convs += n_convs
+        self.n_children += children
+        self.n_leaves += leaves
+        self.saved_tokens += saved
+
 
-def _sweep(skeleton: Skeleton, shard: int, conversations: Iterable[tuple[bytes, int]]) -> Iterator[_Node]:
+def _sweep(skeleton: Skeleton, shard: int, batches: Iterable[pa.RecordBatch]) -> Iterator[_Node]:
     """The nodes of one sorted shard. Only those on the way to the current conversation are open."""
     edges, trail, previous = skeleton.edges_around(shard), [], b""
 
-    def close_below(depth: int) -> Iterator[_Node]:
-        while len(trail) > depth + 1:
+    def close_below(level: int) -> Iterator[_Node]:
+        while len(trail) > level + 1:
             node = trail.pop()
             owned = int(node.slot is None or skeleton.owners[node.slot] == shard)
             node.n_leaves += owned * (node.n_convs == 0)
@@ -168,51 +208,31 @@ def _sweep(skeleton: Skeleton, shard: int, conversations: Iterable[tuple[bytes,
                 node.waiting[-1].parent_conv_id = node.conv_id
                 yield node.waiting.pop()
             if trail:
-                parent = trail[-1]
-                parent.conv_id = min(parent.conv_id, node.conv_id)
-                parent.n_convs += node.n_convs
-                parent.n_children += owned
-                parent.n_leaves += node.n_leaves
-                parent.saved_tokens += node.saved_tokens
+                trail[-1].take_in(node.conv_id, node.n_convs, owned, node.n_leaves, node.saved_tokens)
             if trail and node.parent_slot is None:
                 trail[-1].waiting.append(node)
             else:
                 yield node
 
-    for path, conv_id in conversations:
+    for path, conv_id, top, below in _rows(batches, "path", "conv_id", "top", "below"):
         shared = _shared_steps(previous, path)
         yield from close_below(shared)
         if not trail:
-            trail.append(_Node(0, None, 0, 0, conv_id))
+            trail.append(_Node(0, None, 0, -1, 0, conv_id))
         for step in _steps(path, shared):
-            above = trail[-1].slot
+            above, level = trail[-1].slot, len(trail)
             length = int.from_bytes(step[DIGEST_BYTES:])
-            trail.append(_Node(edges.get((above, step)), above, len(trail), length, conv_id))
-        trail[-1].ends.append(conv_id)
+            trail.append(_Node(edges.get((above, step)), above, level, top + level - ANCHOR_LEVEL, length, conv_id))
+        if ends_here := len(path) % STEP_BYTES == 0:
+            trail[-1].ends.append(conv_id)
+        trail[-1].take_in(conv_id, int(not ends_here), *below)
         previous = path
     yield from close_below(-1)
 
 
-def _paths(turns: DataFrame, conversations: DataFrame | None, may_tie: bool) -> DataFrame:
-    """``(conv_id, path)``. Texts are digested where they are read; only those that must break a tie travel."""
-    rows, tie_break = clean_turns(turns), F.lit(None).cast("int")
-    if may_tie:
-        place = F.struct("conv_id", "turn")
-        tied = stage_table(rows.groupBy(place.alias("place")).count().where("count > 1"), "tied-turns")
-        rows = lookup(rows, tied, {"place": place}, salt="rows")
-        tie_break = F.when(F.isnotnull("count"), F.struct("role", "text"))
-    digest = F.substring(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256), 1, 2 * DIGEST_BYTES)
-    step = F.concat(digest, F.lpad(F.hex(F.length("text")), 2 * LENGTH_BYTES, "0"))
-    steps = rows.select("conv_id", F.struct("turn", tie_break.alias("tie_break"), step.alias("step")).alias("said"))
-    if conversations is not None:
-        steps = union_drifting([steps, conversations.select(id_of("conv_id").alias("conv_id"))])
-    path = F.unhex(F.array_join(F.sort_array(F.collect_list("said"))["step"], ""))
-    return steps.where(F.isnotnull("conv_id")).groupBy("conv_id").agg(path.alias("path"))
-
-
 def _choose_splitters(paths: DataFrame, turns_per_shard: int, max_nodes: int) -> list[tuple[bytes, int]]:
     """Evenly spaced conversations of a sample that is weighted by turns. If they are too long, their starts."""
-    weight = F.length("path") / STEP_BYTES + 1
+    weight = F.length("path") / STEP_BYTES
     count, total = paths.agg(F.count("*"), F.sum(weight)).first()
     if not count:
         return []
@@ -231,13 +251,13 @@ def _choose_splitters(paths: DataFrame, turns_per_shard: int, max_nodes: int) ->
 
 def _deal(skeleton: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        shards = [skeleton.value.shard_of(*conversation) for conversation in _conversations([batch])]
+        shards = [skeleton.value.shard_of(*place) for place in _rows([batch], "path", "conv_id")]
         yield batch.append_column("shard", pa.array(shards, pa.int32()))
 
 
 def _sweep_shards(skeleton: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for shard, rows in groups_of(batches, "shard"):
-        for nodes in batched(_sweep(skeleton.value, shard, _conversations(rows)), ROWS_PER_BATCH):
+        for nodes in batched(_sweep(skeleton.value, shard, rows), ROWS_PER_BATCH):
             yield pa.record_batch([[getattr(node, name) for node in nodes] for name in SWEPT.names], schema=SWEPT)
 
 
@@ -257,12 +277,12 @@ def _digest_shared_ends(shares: DataFrame) -> DataFrame:
     return map_batches(in_order, fold, "slot long, ends_sha256 string")
 
 
-def _conversations(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[bytes, int]]:
-    return (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["conv_id"].to_pylist()))
+def _rows(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[tuple]:
+    return (row for batch in batches for row in zip(*(batch[name].to_pylist() for name in columns)))
 
 
 def _steps(path: bytes, skipped: int = 0) -> Iterator[bytes]:
-    return (path[start : start + STEP_BYTES] for start in range(skipped * STEP_BYTES, len(path), STEP_BYTES))
+    return (path[place * STEP_BYTES : (place + 1) * STEP_BYTES] for place in range(skipped, len(path) // STEP_BYTES))
 
 
 def _shared_steps(one: bytes, other: bytes) -> int:

@@ -6,9 +6,12 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.llm import prefix_trie as tries
+from quayside.llm.conversation_paths import STEP_BYTES, TURNS_PER_SEGMENT, conversation_paths
 from quayside.llm.prefix_trie import prefix_trie
+from quayside.session import MIN_SPLIT_ROWS_SETTING
 from quayside.sources.tables import literal_table
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, with_clashes
@@ -33,7 +36,15 @@ def as_rows(conversations) -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    "limits", [{}, {"turns_per_shard": 100}, {"turns_per_shard": 200, "max_skeleton_nodes": 40}], ids=str
+    "limits",
+    [
+        {},
+        {"turns_per_shard": 100},
+        {"turns_per_shard": 200, "max_skeleton_nodes": 40},
+        {"turns_per_segment": 1},
+        {"turns_per_segment": 3, "turns_per_shard": 300, "max_skeleton_nodes": 40},
+    ],
+    ids=str,
 )
 def test_equals_brute_force_however_it_is_split(spark, limits):
     conversations = branching_conversations()
@@ -48,12 +59,31 @@ def test_equals_brute_force_however_it_is_split(spark, limits):
 
 
 def test_copies_of_one_conversation_are_split_between_shards(spark):
-    paths = tries._paths(turns(spark, as_rows(branching_conversations())), None, may_tie=False).cache()
+    paths = conversation_paths(turns(spark, as_rows(branching_conversations())), None, may_tie=False).cache()
     skeleton = tries.Skeleton(tries._choose_splitters(paths, 300, 1000))
     sizes = Counter(skeleton.shard_of(bytes(row.path), row.conv_id) for row in paths.collect())
     assert len(sizes) > 8 and max(sizes.values()) < 200
 
 
+def test_equal_segments_after_other_turns_or_in_another_order_stay_apart(spark, settings):
+    texts = ["aabbcc", "bbaacc", "aabbcc", "aabb", "xabbcc", "aabbc", "ab" * 60, "ab" * 59 + "c", "ab" * 30]
+    conversations = {-place: [("user", letter) for letter in text] for place, text in enumerate(texts)}
+    with settings({MIN_SPLIT_ROWS_SETTING: "40", "spark.sql.shuffle.partitions": "4"}):
+        nodes = prefix_trie(turns(spark, as_rows(conversations)), may_tie=False, turns_per_segment=2).nodes
+        assert_same_rows(nodes, trie_nodes(conversations))
+
+
+def test_a_conversation_with_a_third_of_all_turns_fills_no_row_and_no_shard(spark):
+    said = "'user' AS role", "string(id) AS text"
+    rows = spark.range(300_000).selectExpr("if(id < 100000, 0, id DIV 10) AS conv_id", "id AS turn", *said)
+    paths = conversation_paths(rows, may_tie=False)
+    assert paths.agg(F.max(F.length("path"))).first()[0] // STEP_BYTES == TURNS_PER_SEGMENT + 1
+    skeleton, steps = tries.Skeleton(tries._choose_splitters(paths, 20_000, 100_000)), Counter()
+    for row in paths.collect():
+        steps[skeleton.shard_of(bytes(row.path), row.conv_id)] += len(row.path) // STEP_BYTES
+    assert max(steps.values()) < 50_000
+
+
 def test_nulls_ties_repeats_long_texts_and_clashing_columns(spark):
     rows = [(place // 2, 0, "user", text) for place, text in enumerate(ODD_TEXTS * 2)]
     rows += [(50, 1, "user", "b"), (50, 1, "user", "a"), (50, None, None, None), (50, 1, "user", "a")]
