@@ -38,13 +38,13 @@ def month_folders(store: Store) -> MonthFolders:
     """For each month, the folders that its reports read. They are named from the store's root, which may move."""
 
     def folders_of(name: str) -> dict[str, str]:
-        table, folders = f"{posixpath.basename(store.folder)}/{name}", {}
-        if name != PAID_OPERATIONS or exists(store.spark, f"{store.folder}/{name}"):
-            folders = partition_folders(store.spark, f"{store.folder}/{name}")
+        table = f"{posixpath.basename(store.folder)}/{name}"
+        folders = partition_folders(store.spark, f"{store.folder}/{name}")
         return {value: posixpath.normpath(f"{table}/{folder}") for value, folder in folders.items()}
 
     months, shelved = defaultdict(list), [folders_of(name) for name in BILL_TABLES]
-    for name in ("operations", PAID_OPERATIONS):
+    has_reports = exists(store.spark, f"{store.folder}/{PAID_OPERATIONS}")
+    for name in ("operations", PAID_OPERATIONS) if has_reports else ("operations",):
         for period, folder in folders_of(name).items():
             months[period].append(folder)
     for period, shelves in store.plain(BILLING_CALENDAR).select("period", "shelves").collect():
