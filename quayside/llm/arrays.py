@@ -93,9 +93,14 @@ def groups_of(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[
     return groupby(pieces, key=lambda piece: piece[column][0].as_py())
 
 
+def bucket_order(buckets: np.ndarray) -> np.ndarray:
+    """The order in which ``blocks_by_bucket`` packs entries: by bucket, and otherwise as they come."""
+    return np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+
+
 def blocks_by_bucket(buckets: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
     """One row per bucket with its share of each column packed, so a shuffle moves blocks rather than entries."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    order = bucket_order(buckets)
     bounds = run_bounds(buckets[order])
     packed = {name: pack(values[order], bounds) for name, values in columns.items()}
     return {"bucket": pa.array(buckets[order[bounds[:-1]]], pa.int64()), **packed}

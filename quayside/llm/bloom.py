@@ -47,16 +47,20 @@ class LogFrequencyFilter:
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """The count that each key's highest unbroken level stands for."""
+        return LEVEL_COUNTS[self.levels(keys)]
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's highest unbroken level, in one byte."""
         segments = segment_of(keys, len(self.bounds) - 1)
         starts, sizes = self.bounds[segments], np.diff(self.bounds).astype(np.uint64)[segments]
-        levels, climbing = np.zeros(len(keys), np.intp), np.arange(len(keys))
+        levels, climbing = np.zeros(len(keys), np.uint8), np.arange(len(keys))
         for level in range(1, len(LEVEL_COUNTS)):
             places, masks = _probe(keys[climbing], level, sizes[climbing])
             climbing = climbing[self.words[starts[climbing] + places] & masks == masks]
             if not len(climbing):
                 break
             levels[climbing] = level
-        return LEVEL_COUNTS[levels]
+        return levels
 
 
 def _probe(keys: np.ndarray, levels: np.ndarray | int, sizes: np.ndarray | np.uint64) -> tuple[np.ndarray, np.ndarray]:

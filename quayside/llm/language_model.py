@@ -2,8 +2,8 @@
 
 Training counts every n-gram of every text, with nothing pruned: chunks tally their own, and one
 shuffle brings each n-gram to the task that builds its segment of the filter. Scoring broadcasts the
-filter and shuffles no text. A filter beyond the broadcast limit stays where it is, and the distinct
-n-grams to score are sent to its segments instead, with the same result.
+filter and shuffles no text. A filter beyond the broadcast limit stays where it is. Each chunk then sends
+its distinct n-grams to the segments in packed blocks, and gets a byte back for each, with the same result.
 
 Tokens are the ``words`` of a text and then an end mark, which is also the context of a first word.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +20,26 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import blocks_by_bucket, bounds_of, chunks, ranges, reduce_rows, run_bounds, scramble, unpack
-from quayside.llm.bloom import LogFrequencyFilter, build_segment, segment_of
+from quayside.llm.arrays import (
+    CHUNK_BYTES,
+    blocks_by_bucket,
+    bounds_of,
+    bucket_order,
+    chunks,
+    pack,
+    ranges,
+    reduce_rows,
+    run_bounds,
+    scramble,
+    unpack,
+)
+from quayside.llm.bloom import LEVEL_COUNTS, LogFrequencyFilter, build_segment, segment_of
 from quayside.llm.columns import id_of, text_of
 from quayside.llm.words import Words, hash_values
 from quayside.llm.workers import map_batches, text_buckets, with_computed
+from quayside.operators.columns import union_drifting
 from quayside.operators.joins import lookup
-from quayside.workspace import stage_table
+from quayside.workspace import stage_shuffled, stage_table
 
 # No word is empty, so the empty word can mark the end.
 END = hash_values(pa.array([b""]))[0]
@@ -37,7 +51,11 @@ MAX_TRUST, HALF_TRUST_COUNT = 0.8, 200
 SCORED_BYTES = 1 << 20
 # Segments decide which n-grams the filter confuses, so their number must not follow the session's settings.
 MIN_SEGMENTS = 32
+# Chunks ask the segments in so many waves, each of which reuses the disk space of the one before.
+WAVES = 4
 MODEL_SCHEMA = "segment long, bits binary, words array<long>, counts array<long>"
+# The parts of a chunk's ``Words`` from which all its n-grams follow, and their types.
+CODED_WORDS = {"hashes": np.uint64, "codes": np.int32, "bounds": np.int64}
 
 
 @dataclass(frozen=True)
@@ -75,14 +93,14 @@ def train_language_model(docs: DataFrame, order: int = 2, text_col: str = "text"
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "text"):
-            keys, bounds = _ngram_keys(chunk["text"], order)
+            keys, bounds = _ngram_keys(_coded(chunk["text"]), order)
             for size, (all_keys, fits) in enumerate(zip(keys, _fitting(bounds, order)), 1):
                 grams, counts = np.unique(all_keys[fits], return_counts=True)
                 blocks = blocks_by_bucket(segment_of(grams, segments), keys=grams, counts=counts.astype(np.uint32))
                 yield pa.record_batch({**blocks, "are_words": np.full(len(blocks["bucket"]), size == 1)})
 
     blocks = map_batches(texts, tally, "bucket long, keys binary, counts binary, are_words boolean")
-    table = stage_table(blocks.groupBy("bucket").applyInArrow(_build, MODEL_SCHEMA), "language-model")
+    table = stage_shuffled(blocks.groupBy("bucket").applyInArrow(_build, MODEL_SCHEMA), "language-model")
     in_segment = F.aggregate("counts", F.lit(0).cast("long"), lambda total, count: total + count)
     totals = table.agg(F.sum(in_segment), F.sum(F.size("counts")), F.sum(F.length("bits"))).first()
     tokens, distinct_tokens, stored_bytes = (total or 0 for total in totals)
@@ -113,7 +131,8 @@ def score_texts(
     whole_filter = context.broadcast(_gather(model)) if model.filter_bytes <= max_broadcast_bytes else None
 
     def measure(texts: pa.Array) -> dict:
-        keys, bounds = _ngram_keys(texts, order)
+        coded = _coded(texts)
+        keys, bounds = _ngram_keys(coded, order)
         counts = _once_per_key(keys[0], lambda distinct: _exact_counts(distinct, *common.value))
         found = {
             "n_tokens": np.diff(bounds),
@@ -122,15 +141,17 @@ def score_texts(
             "rare_words": pa.ListArray.from_arrays(bounds_of(counts == 0)[bounds], keys[0, counts == 0]),
         }
         if whole_filter is None:
-            return found | {"keys": pa.ListArray.from_arrays(bounds * order, keys.T.ravel())}
+            in_first_row = np.sign(np.arange(len(bounds)))
+            return found | {name: pack(values, in_first_row * len(values)) for name, values in coded.items()}
         probed = np.stack([_once_per_key(grams, whole_filter.value.counts) for grams in keys])
         return found | {"score": _log_probabilities(probed, bounds, total)}
 
     schema = "n_tokens long, n_known long, base_score double, rare_words array<long>, "
-    schema += "keys array<long>" if whole_filter is None else "score double"
+    schema += ", ".join(f"{name} binary" for name in CODED_WORDS) if whole_filter is None else "score double"
+    chunk_bytes = CHUNK_BYTES if whole_filter is None else SCORED_BYTES
     texts = docs.select(id_of(id_col).alias("doc_id"), text_of(text_col).alias("text"))
-    rows = with_computed(texts, F.col("text"), measure, schema, SCORED_BYTES).drop("text")
-    rows = stage_table(rows.withColumn("row", F.monotonically_increasing_id()), "text-scores")
+    rows = with_computed(texts, F.col("text"), measure, schema, chunk_bytes).drop("text")
+    rows = stage_table(rows.withColumn("row", F.monotonically_increasing_id()), "text-scores", "zstd")
 
     # So far, rare words were scored as unknown.
     rare = rows.select("row", F.explode("rare_words").alias("word"))
@@ -146,14 +167,19 @@ def score_texts(
     )
 
 
-def _ngram_keys(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """By size and token, the key of the n-gram that ends with it; and the bounds of each text's tokens."""
+def _coded(texts: pa.Array) -> dict[str, np.ndarray]:
     words = Words.of(texts)
-    tokens = np.insert(words.hashes[words.codes], words.bounds[1:], END)
+    return {name: np.asarray(getattr(words, name), kind) for name, kind in CODED_WORDS.items()}
+
+
+def _ngram_keys(coded: dict[str, np.ndarray], order: int) -> tuple[np.ndarray, np.ndarray]:
+    """By size and token, the key of the n-gram that ends with it; and the bounds of each text's tokens."""
+    bounds = coded["bounds"]
+    tokens = np.insert(coded["hashes"][coded["codes"]], bounds[1:], END)
     keys = [scramble(tokens)]
     for _ in range(1, order):
         keys.append(scramble(np.roll(keys[-1], 1) + tokens))
-    return np.stack(keys).view(np.int64), words.bounds + np.arange(len(words.bounds))
+    return np.stack(keys).view(np.int64), bounds + np.arange(len(bounds))
 
 
 def _fitting(bounds: np.ndarray, order: int) -> np.ndarray:
@@ -218,26 +244,55 @@ def _once_per_key(keys: np.ndarray, count: Callable[[np.ndarray], np.ndarray]) -
 
 
 def _score_at_segments(rows: DataFrame, model: LanguageModel) -> DataFrame:
-    """``(row, score)`` without a broadcast. Only distinct n-grams travel, so a common one is no hot key there."""
-    order, total = model.order, model.smoothed_total
+    """``(row, score)`` without a broadcast. A chunk asks for an n-gram once, so a common one is no hot key.
+
+    A chunk's rows have consecutive numbers. It goes by the first of them, which holds its ``CODED_WORDS``.
+    Answers keep the order of the questions, so neither says where in a text its n-gram stands.
+    """
+    order, segments, total = model.order, model.segments, model.smoothed_total
+
+    def grams_of(chunk: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        keys, bounds = _ngram_keys({name: unpack(chunk[name], kind)[0] for name, kind in CODED_WORDS.items()}, order)
+        coded = pc.dictionary_encode(pa.array(keys.ravel()))
+        return coded.dictionary.to_numpy(), coded.indices.to_numpy().reshape(keys.shape), bounds
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
+            grams = grams_of(chunk)[0]
+            blocks = blocks_by_bucket(segment_of(grams, segments), keys=grams)
+            yield pa.record_batch({**blocks, "chunk": pa.repeat(chunk["chunk"][0], len(blocks["bucket"]))})
 
     def probe(asked: pa.Table, segment: pa.Table) -> pa.Table:
+        if not len(asked):
+            return asked.select(["chunk", "bucket"]).append_column("levels", pa.array([], pa.binary()))
         words = unpack(segment["bits"], np.uint64)[0] if len(segment) else np.zeros(1, np.uint64)
-        counts = LogFrequencyFilter(words, bounds_of([len(words)])).counts(asked["key"].to_numpy())
-        return pa.table({"key": asked["key"], "count": counts})
-
-    def score(counts: pa.Array) -> pa.Array:
-        bounds = bounds_of(counts.value_lengths().to_numpy()) // order
-        return pa.array(_log_probabilities(counts.flatten().to_numpy().reshape(-1, order).T, bounds, total))
-
-    grams = rows.select("row", F.posexplode("keys").alias("place", "key"))
-    # A corpus larger than the training set asks each segment in several parts of about its own size.
-    parts = 1 + (rows.agg(F.sum("n_tokens")).first()[0] or 0) // max(model.tokens, 1 << 20)
-    asked = grams.select("key").distinct()
-    asked = asked.withColumns({"segment": F.pmod("key", model.segments), "part": F.pmod(F.xxhash64("key"), parts)})
+        keys, bounds = unpack(asked["keys"], np.int64)
+        levels = _once_per_key(keys, LogFrequencyFilter(words, bounds_of([len(words)])).levels)
+        return asked.select(["chunk", "bucket"]).append_column("levels", pack(levels, bounds))
+
+    def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        grams, places, bounds = grams_of(chunk)
+        counts, levels = np.empty(len(grams)), unpack(answers.sort_by("bucket")["levels"], np.uint8)[0]
+        counts[bucket_order(segment_of(grams, segments))] = LEVEL_COUNTS[levels]
+        scores = _log_probabilities(counts[places], bounds, total)
+        return pa.table({"row": chunk["chunk"][0].as_py() + np.arange(len(scores)), "score": scores})
+
+    def wave(after: int, through: int) -> DataFrame:
+        stored = rows.where(is_first & F.col("row").between(after + 1, through))
+        stored = stored.select(F.col("row").alias("chunk"), *CODED_WORDS)
+        asked = map_batches(stored, ask, "bucket long, keys binary, chunk long")
+        asked = asked.withColumn("part", F.pmod(F.xxhash64("chunk"), parts))
+        groups = asked.groupBy("bucket", "part").cogroup(held.groupBy("segment", "part"))
+        answers = groups.applyInArrow(probe, "chunk long, bucket long, levels binary")
+        answers = stage_shuffled(answers, "levels", "zstd")
+        scores = stored.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(score, "row long, score double")
+        return stage_shuffled(scores, "model-scores")
+
+    is_first, shares = F.length("bounds") > 0, [place / WAVES for place in range(1, WAVES)]
+    tokens, cuts = rows.agg(F.sum("n_tokens"), F.percentile_approx(F.when(is_first, F.col("row")), shares)).first()
+    # A wave larger than the training set asks each segment in several parts of about its own size.
+    parts = 1 + (tokens or 0) // WAVES // max(model.tokens, 1 << 20)
     every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1)))
     held = model.table.select("segment", "bits", every_part.alias("part"))
-    groups = asked.groupBy("segment", "part").cogroup(held.groupBy("segment", "part"))
-    answers = lookup(grams, groups.applyInArrow(probe, "key long, count double"), ["key"], "inner", salt="rows")
-    in_order = answers.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("place", "count"))).alias("answers"))
-    return in_order.select("row", F.arrow_udf(score, "double")("answers.count").alias("score"))
+    edges = sorted({-1, *(cuts or ()), np.iinfo(np.int64).max})
+    return union_drifting(wave(after, through) for after, through in pairwise(edges))

@@ -14,6 +14,7 @@ from quayside.llm.arrays import bounds_of
 from quayside.llm.bloom import LEVEL_BASE, LogFrequencyFilter, build_segment, segment_of
 from quayside.llm.language_model import HALF_TRUST_COUNT, MAX_TRUST, score_texts, train_language_model
 from tests.llm.corpus import documents, made_up_words, odd_rows, prose, with_clashes
+from tests.shuffles import with_shuffle_bytes
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -98,3 +99,15 @@ def test_scores_do_not_depend_on_the_number_of_shuffle_partitions(spark, setting
 
     docs = documents(spark, [(seed, prose(200, seed), None) for seed in range(100)])
     assert scores("4") == scores("16")
+
+
+def test_a_filter_too_large_to_broadcast_gives_the_same_scores_on_little_disk(spark, output):
+    documents(spark, [(seed, prose(500, seed), None) for seed in range(200)]).repartition(9).write.parquet(output)
+    docs = spark.read.parquet(output)
+
+    def scores(**limits) -> dict:
+        return dict(score_texts(docs, train_language_model(docs), **limits).select("doc_id", "score").collect())
+
+    asked, size = with_shuffle_bytes(spark, lambda: scores(max_broadcast_bytes=0))
+    assert asked == pytest.approx(scores(), rel=1e-12)
+    assert size < 3 * 500 * 200
