@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from quayside.llm.arrays import blocks_by_bucket, chunks, reduce_rows, row_of_each, run_bounds, scramble, unpack
 from quayside.llm.words import Words
-from quayside.llm.workers import map_batches, text_buckets
+from quayside.llm.workers import map_batches, map_buckets, text_buckets
 from quayside.operators.joins import lookup
 from quayside.workspace import stage_table
 
@@ -48,7 +48,7 @@ def shingle_sets(texts: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
     ordered = texts.withColumn("text_hash", F.xxhash64("text")).sortWithinPartitions("doc_id", "text_hash")
     numbered = ordered.withColumn("document", F.monotonically_increasing_id())
     blocks = map_batches(numbered, partial(_shingle, size=size, buckets=text_buckets(texts)), BLOCK_SCHEMA)
-    counted = blocks.groupBy("bucket").applyInArrow(_count, ENTRY_SCHEMA)
+    counted = map_buckets(blocks, _count, ENTRY_SCHEMA)
     entries = stage_table(counted, "shingle-counts", compression="zstd")
 
     def of_kind(kind: int, *names: str) -> DataFrame:
