@@ -74,7 +74,9 @@ def pack_by_size(files: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> Data
     count, total = files.agg(F.count("*"), F.sum(cost)).first()
     if count <= 1:
         return files
-    tasks = max(files.sparkSession.sparkContext.defaultParallelism, math.ceil(total / bytes_per_task))
+    # Equal tasks end together, so one task more than there are cores would double the time.
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * math.ceil(total / bytes_per_task / cores)
     lined_up = over_table(files, [-cost, "content"], through=RunningSum(cost))
     task = F.floor((F.col("through") - cost) / (total / tasks)).cast("int")
     return lined_up.withColumn("task", task).repartitionById(tasks, "task").select(*files.columns)

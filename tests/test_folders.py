@@ -6,6 +6,7 @@ import os
 from collections import Counter
 from pathlib import Path
 from unittest.mock import patch
+from xml.etree import ElementPath
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -160,3 +161,19 @@ def test_every_valid_day_is_a_date():
     cells = "".join(f'<c s="1"><v>{number}</v></c>' for number in (1, 61, 2958465, 2958465.999999, 2958466, -1))
     (row,) = xlsx.workbook_rows(workbook_bytes({"T": f"<row>{cells}</row>"}))
     assert row["cells"] == ["1900-01-01", "1900-03-01", "9999-12-31", "9999-12-31 23:59:59", "2958466", "-1"]
+
+
+def test_cells_are_read_without_a_path_search_each():
+    cells = '<c r="B1" t="s"><v>0</v></c><c><is><t>a</t><r><t>_x000D_b</t></r></is></c><c r="E1"><v>1.50</v></c>'
+    content = workbook_bytes({"T": f"<row>{cells}</row>" * 200}, ["<r><t>rich</t></r>"] * 200)
+    with patch.object(ElementPath, "iterfind", wraps=ElementPath.iterfind) as search:
+        rows = list(xlsx.workbook_rows(content))
+    assert [row["cells"] for row in rows] == [[None, "rich", "a\rb", None, "1.5"]] * 200
+    assert search.call_count < 20
+
+
+def test_packed_files_keep_all_cores_busy_to_the_end(spark):
+    cores = spark.sparkContext.defaultParallelism
+    files = spark.range(20 * (cores + 1)).selectExpr("id AS content", "0L AS file_bytes")
+    packed = pack_by_size(files, bytes_per_task=20 * OPENING_COST)
+    assert len(set(packed.select(F.spark_partition_id()).collect())) == 2 * cores
