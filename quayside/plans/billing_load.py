@@ -33,8 +33,8 @@ from quayside.workspace import new_folder, stage_table
 # Each source, and the money column by which it is checked.
 AMOUNTS = {"operations": "fee_total", "payments": "total", "invoices": None, "invoice_stamps": None}
 NO_PERIOD = "NONE"
-# Over three years of months, a bucket's files then have about half a million rows each.
-ROWS_PER_BUCKET, MIN_BUCKETS, MAX_BUCKETS = 20_000_000, 2, 100_000
+# One task sorts and joins a bucket's files of all the months that are read, so together they must fit its memory.
+ROWS_PER_BUCKET, MIN_BUCKETS, MAX_BUCKETS = 400_000, 2, 100_000
 # Cells fall in buckets by hash, which comes out more even if each bucket gets several.
 CELLS_PER_BUCKET = 4
 GRID = ("shelf", "first_period", "grid_rows", "grid_columns")
@@ -53,7 +53,7 @@ def write_billing_tables(sources: Mapping[str, DataFrame], folder: str, buckets:
 
     landed = concurrently(*(partial(land, name) for name in AMOUNTS))
     largest = max(account.tally(READ).rows for account in accounts.values())
-    buckets = buckets or min(MAX_BUCKETS, max(MIN_BUCKETS, math.ceil(largest / ROWS_PER_BUCKET)))
+    buckets = buckets or bucket_count(spark, largest)
     judged = judge_rows(*landed, most_slices=buckets * CELLS_PER_BUCKET)
     is_stored = F.col("outcome") == STORED
 
@@ -72,6 +72,12 @@ def write_billing_tables(sources: Mapping[str, DataFrame], folder: str, buckets:
     settle(spark, accounts, f"{folder}/figures")
 
 
+def bucket_count(spark: SparkSession, rows: int) -> int:
+    """Enough buckets for each to fit one task, and for every core to get one once the rows are worth splitting."""
+    for_cores = min(spark.sparkContext.defaultParallelism, rows // (ROWS_PER_BUCKET // CELLS_PER_BUCKET))
+    return min(MAX_BUCKETS, max(MIN_BUCKETS, for_cores, math.ceil(rows / ROWS_PER_BUCKET)))
+
+
 def judge_rows(
     operations: DataFrame, payments: DataFrame, invoices: DataFrame, stamps: DataFrame, most_slices: int
 ) -> dict[str, DataFrame]:

@@ -20,6 +20,7 @@ from quayside.plans.ledger_sql import EXPENSE_LEDGER
 from quayside.plans.store import Store, choose_months
 from quayside.session import MIN_SPLIT_ROWS_SETTING, changed_settings
 from quayside.sources.bundles import read_bundles
+from quayside.sources.warehouse import table_layout
 from tests.builders import frame, stored_rows, subfolders, write_tables
 from tests.comparison import assert_equals_sql, assert_same_rows
 
@@ -160,3 +161,12 @@ def test_absent_columns_and_stores_are_named(spark, tmp_path, output):
     assert not Path(output).exists()
     with pytest.raises(MissingInputError, match="a store has not been published"):
         monthly_reports.publish_monthly_reports(spark, output)
+
+
+def test_a_larger_load_gets_more_buckets_rather_than_larger_ones(spark, output):
+    sources = {name: frame(spark, name, TABLES[name][0]) for name in billing_load.AMOUNTS}
+    bills = spark.range(1_000_000).toDF("payment_id").crossJoin(sources["payments"].drop("payment_id"))
+    billing_load.write_billing_tables(sources | {"payments": bills}, output)
+    assert table_layout(spark, f"{output}/payments").buckets >= 3
+    assert Store(spark, output).ledger(choose_months()).where("kind = 'expense'").count() == 1_000_000
+    assert all(rows / billing_load.bucket_count(spark, rows) < 500_000 for rows in (10**7, 10**8, 10**10))
