@@ -9,14 +9,14 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import format_date
 from quayside.functions.text import null_to_empty
 from quayside.operators.columns import Layout, quoted, union_drifting
 from quayside.operators.joins import lookup
-from quayside.operators.ordering import RowNumber, over_groups, sort_report
+from quayside.operators.ordering import sort_report
 from quayside.sources.files import exists, folder_name
 from quayside.sources.sinks import CSV
 from quayside.workspace import materialize, stage_table
@@ -53,16 +53,25 @@ def arrange_lines(lines: DataFrame, by: Sequence[str], order_by: Sequence[str],
 
 
 def lines_as_read(stored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The ``cells`` of each line in a scan of sheets, with its ``place`` among their files."""
-    place = F.struct(stored.metadataColumn("_metadata")["file_name"].alias("file"), F.monotonically_increasing_id())
-    cells = F.array_compact(F.array(*(name for name in stored.columns if name not in by)))
-    return stored.select(*by, place.alias("place"), cells.alias("cells")).where(F.size("cells") > 0)
+    """The ``cells`` of each line in a scan of sheets, with its ``file`` and a ``place``.
+
+    As cells may hold line breaks, Spark reads a file in one piece. Its lines thus have consecutive places.
+    """
+    names = [name for name in stored.columns if name not in by]
+    file, place = stored.metadataColumn("_metadata")["file_name"], F.monotonically_increasing_id()
+    filled = stored.where(F.coalesce(*names).isNotNull())
+    return filled.select(*by, file.alias("file"), place.alias("place"), F.array_compact(F.array(*names)).alias("cells"))
 
 
 def number_lines(lines: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``by``, ``line_no`` from 0, and ``cells``, for ``lines_as_read``."""
-    numbered = over_groups(lines, by, ["place"], line_no=RowNumber())
-    return numbered.select(*by, (F.col("line_no") - 1).alias("line_no"), "cells")
+    """``by``, ``line_no`` from 0, and ``cells``, for ``lines_as_read``. Only files are sorted, and no lines."""
+    stored, source = stage_table(lines, "lines-read"), F.struct(*by, "file")
+    files = stored.groupBy(*by, "file").agg(F.count("*").alias("lines"), F.max("place").alias("last"))
+    # A sheet has one file for each task that wrote to it, so this window stays small.
+    last_no = F.sum("lines").over(Window.partitionBy(*by).orderBy("file")) - 1
+    shifts = stage_table(files.select(source.alias("_source"), (last_no - F.col("last")).alias("_shift")), "files-read")
+    numbered = lookup(stored, shifts, {"_source": source}, "inner")
+    return numbered.select(*by, (F.col("place") + F.col("_shift")).alias("line_no"), "cells")
 
 
 def write_sheets(lines: DataFrame, path: str, by: Sequence[str], order_by: Sequence[str], width: int) -> DataFrame:

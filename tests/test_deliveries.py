@@ -18,6 +18,7 @@ from quayside.sources.sinks import write_split
 from quayside.sources.tables import literal_table
 from tests.builders import stored_rows, write_tables
 from tests.comparison import assert_same_rows
+from tests.shuffles import with_shuffle_bytes
 
 
 def opened(*folder: str) -> list[list[str]]:
@@ -109,3 +110,14 @@ def test_any_name_is_delivered_and_a_rerun_for_one_client_opens_no_other_clients
     again = lines(*names[1:4])
     assert_same_rows(write_sheets(again, output, ["client", "sheet"], ["place"], 2), again)
     assert sorted(row["client"] for row in stored_rows(f"{output}/_names")) == sorted(names)
+
+
+def test_lines_are_numbered_as_they_read_back_without_being_shuffled(spark, settings, output):
+    cells = "array(string(id DIV 2), concat(sha2(string(id), 256), '\\n')) AS cells"
+    lines = spark.range(10_000).selectExpr("string(id % 2) AS client", "id AS place", cells)
+    many_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxPartitionBytes": "32k"}
+    with settings(many_tasks):
+        stored = write_sheets(lines, output, ["client"], ["place"], width=2)
+    rows, size = with_shuffle_bytes(spark, stored.collect)
+    assert len(rows) == 10_000 and all(row.cells[0] == str(row.line_no) for row in rows)
+    assert size < 10_000
