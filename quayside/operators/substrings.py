@@ -2,7 +2,8 @@
 
 A *gram* is a few consecutive characters. An index counts each gram's occurrences in the texts and in the
 needles, and every needle is anchored on its rarest gram. References that all start alike are thus found by
-their serial numbers, and a needle with a gram that no text has is dropped at once.
+their serial numbers, and a needle with a gram that no text has is dropped at once. Most such needles never
+reach the index, as a filter of the texts' grams is first asked for their last one.
 
 Where a text has an anchor, it is cut to the place and length of the needles anchored so, and the cut is
 looked up. No text is ever compared with a needle that it does not contain.
@@ -30,9 +31,10 @@ def substring_join(texts: DataFrame, text: ColumnOrName, needles: DataFrame, nee
 
     Both are read several times, so pass stored tables.
     """
-    widths, count = needles.agg(F.collect_set(_width(needle)), F.count("*")).first()
-    grams = text_grams(texts, text, widths)
+    grams = text_grams(texts, text, needles.agg(F.collect_set(_width(needle))).first()[0])
+    needles = stage_table(keep_possible_matches(needles, F.right(needle, _width(needle)), grams, "_gram"), "needles")
     anchors = stage_table(rarest_grams(grams, needles, needle), "anchors")
+    count = anchors.count()
     # A short needle may have no rare gram. The index tells which those are, so that their texts are spread out.
     hot_grams = hot_among(anchors, ["_gram"], "in_texts")
     hot_needles = hot_among(anchors, [needle], "in_texts") if hot_grams else hot_grams
@@ -42,8 +44,11 @@ def substring_join(texts: DataFrame, text: ColumnOrName, needles: DataFrame, nee
     placed = lookup(anchored, shapes, ["_gram"], "inner", salt="rows", hot=hot_grams).where("_start > _offset")
     cuts = placed.withColumn(needle, F.substr("_text", F.col("_start") - F.col("_offset"), "_length"))
     whole = cuts.where(F.length(needle) == F.col("_length")).drop("_text", "_gram", "_start", "_length")
+    # Where an anchor has many shapes, most cuts are no needle, and each would take its whole row through the shuffle.
+    cut = F.struct(needle, "_offset")
+    likely = keep_possible_matches(whole, cut, anchors, cut, count)
     sought = lookup(needles, anchors.select(needle, "_offset"), [needle], "inner")
-    return lookup(whole, sought, [needle, "_offset"], "inner", salt="rows", hot=hot_needles).drop("_offset")
+    return lookup(likely, sought, [needle, "_offset"], "inner", salt="rows", hot=hot_needles).drop("_offset")
 
 
 def text_grams(texts: DataFrame, text: ColumnOrName, widths: Sequence[int]) -> DataFrame:

@@ -14,13 +14,14 @@ from quayside.operators.joins import lookup
 from quayside.operators.ordering import RowNumber, over_groups
 from quayside.operators.prefilter import MAX_BROADCAST_KEYS, keep_possible_matches
 from quayside.operators.skew import HotKeys, find_hot_keys
-from quayside.operators.substrings import rarest_grams, text_grams
+from quayside.operators.substrings import rarest_grams, substring_join, text_grams
 from quayside.plans.clearance import paid_operations
 from quayside.plans.ledger import ledger_from_tables
 from quayside.session import MIN_SPLIT_ROWS_SETTING
 from quayside.sources.tables import read_table
 from quayside.streaming.payments import new_pairs
 from tests.comparison import assert_same_rows
+from tests.shuffles import with_shuffle_bytes
 
 ROWS = 60_000
 # Spark's size thresholds, shrunk in proportion to the tables here.
@@ -171,3 +172,12 @@ def test_a_top_list_is_cut_before_the_shuffle(spark, small_tables, plan_of):
 )
 def test_matching_uses_neither_all_pairs_nor_python(spark, small_tables, plan_of, name):
     assert not re.search("Cartesian|NestedLoop|EvalPython", plan_of(JOBS[name](spark, small_tables)))
+
+
+def test_needles_that_no_text_can_contain_are_not_shuffled(spark, settings):
+    needles = spark.range(ROWS).selectExpr("id", "md5(string(id)) AS needle")
+    texts = spark.range(20).selectExpr("concat('bill ', md5(string(id)), '.pdf') AS name")
+    with settings(SCALED_DOWN):
+        found, size = with_shuffle_bytes(spark, lambda: substring_join(texts, "name", needles, "needle").collect())
+    assert sorted(row.id for row in found) == list(range(20))
+    assert size < 20 * ROWS
