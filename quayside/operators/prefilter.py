@@ -25,12 +25,34 @@ def keep_possible_matches(
     build the blocks, which are then broadcast. Keys too many for that are joined by their hashes instead.
     ``key_count``, if it is roughly known, saves a pass over ``others``.
     """
-    hashes = others.where(F.isnotnull(other_key)).select(F.xxhash64(other_key).alias("_hash"))
-    if key_count is None:
-        key_count = hashes.agg(F.approx_count_distinct("_hash")).first()[0]
-    known, sought = F.col("_hash"), F.xxhash64(key)
+    hashes, key_count = _hashes(others, other_key, key_count)
+    if key_count > MAX_BROADCAST_KEYS:
+        return lookup(rows, hashes.distinct(), {"_hash": F.xxhash64(key)}, "left_semi", salt="rows")
+    return rows.join(*_filter(hashes, key_count, key), "left_semi")
+
+
+def split_possible_matches(
+    rows: DataFrame, key: ColumnOrName, others: DataFrame, other_key: ColumnOrName
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur in ``others``, and the rest, which an outer join need not shuffle.
+
+    Each part reads ``rows``. If the keys are too many for a filter, all rows are in the first.
+    """
+    hashes, key_count = _hashes(others, other_key)
     if key_count > MAX_BROADCAST_KEYS:
-        return lookup(rows, hashes.distinct(), {"_hash": sought}, "left_semi", salt="rows")
+        return rows, rows.limit(0)
+    blocks, passes = _filter(hashes, key_count, key)
+    return rows.join(blocks, passes, "left_semi"), rows.join(blocks, passes, "left_anti")
+
+
+def _hashes(others: DataFrame, key: ColumnOrName, count: int | None = None) -> tuple[DataFrame, int]:
+    hashes = others.where(F.isnotnull(key)).select(F.xxhash64(key).alias("_hash"))
+    return hashes, hashes.agg(F.approx_count_distinct("_hash")).first()[0] if count is None else count
+
+
+def _filter(hashes: DataFrame, key_count: int, key: ColumnOrName) -> tuple[DataFrame, Column]:
+    """The blocks of a Bloom filter, and the condition on which a row's ``key`` passes one."""
+    known, sought = F.col("_hash"), F.xxhash64(key)
 
     def block(hashed: Column) -> Column:
         return F.shiftrightunsigned(hashed, 32) % (1 + key_count // (KEYS_PER_WORD * WORDS_PER_BLOCK))
@@ -39,7 +61,7 @@ def keep_possible_matches(
     words = ", ".join(f"bit_or(if(word = {word}, bits, 0L))" for word in range(WORDS_PER_BLOCK))
     blocks = marks.groupBy("_block").agg(F.expr(f"array({words})").alias("_words"))
     all_set = F.bitwise_not(F.get("_words", _word(sought))).bitwiseAND(_mask(sought)) == 0
-    return rows.join(F.broadcast(blocks), (block(sought) == F.col("_block")) & all_set, "left_semi")
+    return F.broadcast(blocks), (block(sought) == F.col("_block")) & all_set
 
 
 def keep_matches(rows: DataFrame, others: DataFrame, key: str, key_count: int | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from quayside.functions.text import NO_DATA, any_of, blank_to_null, is_missing,
 from quayside.operators.columns import union_drifting
 from quayside.operators.dedup import keep_first, keep_latest, propagate_in_group
 from quayside.operators.joins import lookup
+from quayside.operators.prefilter import split_possible_matches
 from quayside.operators.skew import find_hot_keys
 from quayside.plans import documents
 from quayside.plans.ledger import LEDGER_ORDER, ledger_from_tables
@@ -38,14 +39,16 @@ def overlay_by_amount(ledger: DataFrame, portal: DataFrame, unique: bool = False
     """Pair lines with the portal's bills of the same shipment and amount, whose values then win.
 
     A line that several bills fit is repeated for each, as told by ``portal_id``; with ``unique``,
-    it takes only the last of them.
+    it takes only the last of them. Lines that no bill can fit pass by without a shuffle.
     """
     overlaid = ("paid_on", *documents.PORTAL_TEXTS)
     bills = portal.where("accepted").select("reference", "amount", "portal_id", F.struct(*overlaid).alias("bill"))
     if unique:
         bills = keep_latest(bills, ["reference", "amount"], ["portal_id"])
     lines = ledger.withColumns({name: blank_to_null(name) for name in documents.PORTAL_TEXTS})
-    paired = lookup(lines, bills, {"reference": stripped_key("reference"), "amount": or_zero("total")}, salt="table")
+    key = {"reference": stripped_key("reference"), "amount": or_zero("total").cast(bills.schema["amount"].dataType)}
+    likely, others = split_possible_matches(lines, F.struct(*key.values()), bills, F.struct(*key))
+    paired = union_drifting([lookup(likely, bills, key, salt="table"), others])
     return paired.withColumns({name: F.coalesce(f"bill.{name}", name) for name in overlaid}).drop("bill")
 
 

@@ -8,11 +8,13 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.errors import FailedPeriodsError, MissingColumnsError, MissingInputError
 from quayside.plans import close, documents, ledger, reconciliation
 from tests.builders import frame, stored_rows, subfolders, write_tables, zip_bytes
 from tests.comparison import assert_same_rows
+from tests.shuffles import with_shuffle_bytes
 
 
 def billed(folio: int, reference: str | None, invoice_date: str = "5/3/2026") -> dict:
@@ -165,3 +167,19 @@ def test_the_declaration_table_reads_a_folder_and_is_not_written_without_documen
     (folder / "lt9.pdf").write_text("PEDIMENTO:\f12 34")
     table = documents.declaration_table(spark, str(tmp_path), folder=str(folder), output=output)
     assert_same_rows(table.select("reference", "declaration_no"), [("LT9", "1234")])
+
+
+def many_lines(spark, data):
+    """One line as it is, and 20,000 like it with a reference and UUID of their own."""
+    line = ledger.ledger_from_tables(spark, data).where("payment_id = 1").localCheckpoint()
+    own = {"reference": F.concat(F.lit("AC"), "id"), "uuid": F.sha2(F.col("id").cast("string"), 256)}
+    return line.unionByName(spark.range(20_000).crossJoin(F.broadcast(line)).withColumns(own).drop("id"))
+
+
+def test_lines_that_no_portal_bill_fits_are_not_shuffled(spark, settings, data):
+    portal = documents.clean_portal(frame(spark, "portal_invoices", {"reference": "MNS1", "amount": "100"}))
+    lines = many_lines(spark, data)
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows, size = with_shuffle_bytes(spark, lambda: reconciliation.overlay_by_amount(lines, portal).collect())
+    assert len(rows) == 20_001 and [row.portal_id for row in rows if row.portal_id] == [1]
+    assert size < 200_000
