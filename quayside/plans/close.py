@@ -180,7 +180,8 @@ class ExpenseClose:
         bills = documents.report_corrupt_archives(decoded, self.output)
 
         def repair(chosen: Sequence[str]) -> None:
-            write_repaired(repair_from_archives(self._ledger(UNIFY, chosen), bills), self.folder(REPAIR), chosen)
+            lines = repair_from_archives(self._ledger(UNIFY, chosen), bills, by_period=True)
+            write_repaired(lines, self.folder(REPAIR), chosen, by_period=True)
 
         result.attempt(repair)
 

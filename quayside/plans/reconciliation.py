@@ -99,11 +99,13 @@ def flag_incomplete(ledger: DataFrame) -> DataFrame:
     return ledger.withColumn("flagged", is_documented() & any_of(ledger_gaps().values()))
 
 
-def repair_from_archives(unified: DataFrame, bills: DataFrame) -> DataFrame:
+def repair_from_archives(unified: DataFrame, bills: DataFrame, by_period: bool = False) -> DataFrame:
     """Fill the gaps of flagged lines from the first archived bill whose file name mentions them.
 
     A name may mention a line's shipment or UUID in any case, or its invoice number exactly. Only flagged
     lines are joined; the others pass by without a shuffle. Pass stored tables, as both are read more than once.
+
+    If the ledger is stored ``by_period``, its joined lines are gathered by period again, ready to be written.
     """
     lines = flag_incomplete(unified)
     clues = F.struct(
@@ -130,6 +132,8 @@ def repair_from_archives(unified: DataFrame, bills: DataFrame) -> DataFrame:
             "repaired": any_of(map(F.isnotnull, repairs.values())),
         }
     )
+    if by_period:
+        repaired = repaired.hint("rebalance", "period")
     complete = lines.where("NOT flagged").withColumn("repaired", F.lit(False))
     return union_drifting([repaired.select(*lines.columns, "archive_name", "member_name", "repaired"), complete])
 
@@ -145,9 +149,11 @@ def _first_mentions(searches: DataFrame, bills: DataFrame) -> DataFrame:
     return lookup(first, contents, member, "inner")
 
 
-def write_repaired(repaired_lines: DataFrame, path: str, periods: Sequence[str] = ()) -> DataFrame:
+def write_repaired(
+    repaired_lines: DataFrame, path: str, periods: Sequence[str] = (), by_period: bool = False
+) -> DataFrame:
     """Write a repaired ledger by period, and log how many lines needed and got help."""
-    stored = write_report(repaired_lines, path, periods)
+    stored = write_report(repaired_lines, path, periods, by_period=by_period)
     flagged, repaired = stored.agg(F.count_if("flagged"), F.count_if("repaired")).first()
     log.info("%d incomplete ledger lines flagged, %d repaired", flagged, repaired)
     return stored

@@ -52,17 +52,20 @@ def write_report(
     sort_by: Sequence[str] = (),
     nulls_first: bool = False,
     file_format: Mapping[str, str] = PARQUET,
+    by_period: bool = False,
 ) -> DataFrame:
     """Write one folder per ``period``, replacing this run's periods and no others.
 
     This run's periods are those it has rows for, plus ``periods``; one without rows is written
     empty, so that rows of an earlier run do not linger. With ``sort_by``, a period's files hold
     its rows in that order when taken by name. Either way a large period spans many tasks.
+    Unsorted rows that are spread over tasks ``by_period`` already are written without a shuffle.
     """
     spark, folder_of, periods = df.sparkSession, partial(_period_folder, path), check_periods(periods)
     # A period that this run replaces loses the file noted here.
     witnesses = {period: any_data_file(spark, folder_of(period)) for period in stored_periods(spark, path)}
-    arranged = sort_report(df, ["period", *sort_by], nulls_first) if sort_by else df.hint("rebalance", "period")
+    gathered = df if by_period else df.hint("rebalance", "period")
+    arranged = sort_report(df, ["period", *sort_by], nulls_first) if sort_by else gathered
     arranged.write.save(path, mode="overwrite", partitionBy="period", partitionOverwriteMode="dynamic", **file_format)
 
     untouched = {period for period, name in witnesses.items() if exists(spark, f"{folder_of(period)}/{name}")}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quayside.errors import FailedPeriodsError, MissingColumnsError, MissingInputError
 from quayside.plans import close, documents, ledger, reconciliation
+from quayside.sources.sinks import write_report
 from tests.builders import frame, stored_rows, subfolders, write_tables, zip_bytes
 from tests.comparison import assert_same_rows
 from tests.shuffles import with_shuffle_bytes
@@ -183,3 +184,11 @@ def test_lines_that_no_portal_bill_fits_are_not_shuffled(spark, settings, data):
         rows, size = with_shuffle_bytes(spark, lambda: reconciliation.overlay_by_amount(lines, portal).collect())
     assert len(rows) == 20_001 and [row.portal_id for row in rows if row.portal_id] == [1]
     assert size < 200_000
+
+
+def test_the_repair_stage_does_not_shuffle_complete_lines(spark, data, output):
+    closing = close.ExpenseClose(spark, data, output)
+    write_report(many_lines(spark, data), closing.folder(close.UNIFY))
+    result, size = with_shuffle_bytes(spark, lambda: closing.run(first_stage=close.REPAIR, last_stage=close.REPAIR))
+    assert not result.failed and spark.read.parquet(closing.folder(close.REPAIR)).count() == 20_001
+    assert size < 200_000
