@@ -139,12 +139,12 @@ def target_status(
 
 
 def duration_bucket(days: ColumnOrName, over: str = "más de 16 días", invalid: str = "SIN DATO") -> Column:
-    """The band of a duration: ``over`` beyond the last band, ``invalid`` if null or negative."""
-    days = as_column(days)
-    band = F.when(days.isNull() | (days < 0), invalid)
-    for last_day, label in DURATION_BANDS.items():
-        band = band.when(days <= last_day, label)
-    return band.otherwise(over)
+    """The band of a duration in whole days: ``over`` beyond the last band, ``invalid`` if null or negative."""
+    beyond = max(DURATION_BANDS) + 1
+    bands = (DURATION_BANDS[min(last for last in DURATION_BANDS if last >= day)] for day in range(beyond))
+    # Looking the band up computes the duration once, and not once for every comparison.
+    place = F.least(F.greatest(days, F.lit(-1)), F.lit(beyond)) + 1
+    return F.get(F.lit([invalid, *bands, over]), place.cast("int"))
 
 
 def parse_packaging(packaging: ColumnOrName = "packaging", pattern: str = CONTAINER_PATTERN) -> dict[str, Column]:

@@ -1,7 +1,8 @@
 """Loading the ledger's four sources into the typed store, with every row accounted for.
 
-Each source is scanned once, into a copy, as a view may change between two scans. From there a row is either
-stored or set aside with its reason. ``store`` describes how the stored tables are laid out.
+A source that may change between two scans, as a view does, is scanned once, into a copy. A row is either stored
+or set aside with its reason. That is decided from the keys alone, so a whole operation or payment is shuffled
+just once, into its bucket. ``store`` describes how the stored tables are laid out.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from quayside.functions.money import sum_money
 from quayside.operators.columns import union_drifting
 from quayside.operators.filters import filter_present
 from quayside.operators.joins import lookup
+from quayside.operators.prefilter import keep_matches
 from quayside.plans.ledger import BILL_TABLES, LEDGER_INPUTS
 from quayside.plans.publishing import month_calendar
 from quayside.plans.store import BILLING_CALENDAR, CELL, Store, ledger_from_store
@@ -37,36 +39,41 @@ NO_PERIOD = "NONE"
 ROWS_PER_BUCKET, MIN_BUCKETS, MAX_BUCKETS = 400_000, 2, 100_000
 # Cells fall in buckets by hash, which comes out more even if each bucket gets several.
 CELLS_PER_BUCKET = 4
-GRID = ("shelf", "first_period", "grid_rows", "grid_columns")
+GRID_SIZE = ("grid_rows", "grid_columns")
 
 
-def write_billing_tables(sources: Mapping[str, DataFrame], folder: str, buckets: int | None = None) -> None:
+def write_billing_tables(
+    sources: Mapping[str, DataFrame], folder: str, buckets: int | None = None, *, fixed: bool = False
+) -> None:
     """Fill a new folder with the four tables, their ``quarantine``, a calendar and the load's ``figures``.
 
+    Sources that are ``fixed``, as Parquet files are, give the same rows at every scan and so are not copied first.
     Stops, naming the source, unless the rows and amounts read equal those stored plus those set aside.
     """
     spark = sources["operations"].sparkSession
     accounts = {name: LoadAccount(amount) for name, amount in AMOUNTS.items()}
 
     def land(name: str) -> DataFrame:
+        if fixed:
+            accounts[name].take_stock(READ, sources[name])
+            return sources[name].withColumns(typed_columns(name))
         return stage_table(accounts[name].watch(READ, sources[name]).withColumns(typed_columns(name)), name)
 
     landed = concurrently(*(partial(land, name) for name in AMOUNTS))
     largest = max(account.tally(READ).rows for account in accounts.values())
     buckets = buckets or bucket_count(spark, largest)
-    judged = judge_rows(*landed, most_slices=buckets * CELLS_PER_BUCKET)
-    is_stored = F.col("outcome") == STORED
+    kept, rejected = judge_rows(*landed, buckets)
 
     def store(name: str) -> None:
         layout = TableLayout(folder_column(name), CELL, buckets)
         watch = partial(accounts[name].watch, STORED, counted=F.col("copy_no") == 0)
-        save_table(_in_cells(name, judged[name].where(is_stored).drop("outcome")), f"{folder}/{name}", layout, watch)
+        save_table(kept[name], f"{folder}/{name}", layout, watch, in_buckets=True)
 
     def set_aside(name: str) -> None:
-        rejected = judged[name].where(~is_stored).select(F.col("outcome").alias("reason"), *sources[name].columns)
-        write_table(accounts[name].watch(SET_ASIDE, rejected), f"{folder}/quarantine/{name}")
+        rows = rejected[name].select("reason", *sources[name].columns).hint("rebalance")
+        write_table(accounts[name].watch(SET_ASIDE, rows), f"{folder}/quarantine/{name}")
 
-    months = billing_calendar(judged["operations"].where(is_stored))
+    months = billing_calendar(kept["operations"].where(F.col("copy_no") == 0))
     calendar = partial(write_table, months, f"{folder}/{BILLING_CALENDAR}")
     concurrently(*(partial(step, name) for step in (store, set_aside) for name in AMOUNTS), calendar)
     settle(spark, accounts, f"{folder}/figures")
@@ -79,24 +86,39 @@ def bucket_count(spark: SparkSession, rows: int) -> int:
 
 
 def judge_rows(
-    operations: DataFrame, payments: DataFrame, invoices: DataFrame, stamps: DataFrame, most_slices: int
-) -> dict[str, DataFrame]:
-    """Each stored, typed source with every row's ``outcome``, and the ``GRID`` of its invoice."""
-    headers = lookup(invoices, stamps.groupBy("invoice_id").agg(F.count("*").alias("stamp_count")), ["invoice_id"])
-    grids = stage_table(_grids(operations, payments, headers, most_slices), "invoice-grids")
-    operations, payments, headers = concurrently(
-        *(partial(lookup, rows, grids, ["invoice"], salt="rows") for rows in (operations, payments, headers))
-    )
-    is_unmatched = F.isnull("shelf")
-    known = headers.where(~is_unmatched).select("invoice_id", "invoice", *GRID)
-    unbilled = F.when(F.isnull("invoice"), "no_key").when(is_unmatched, "no_operation")
-    faults = {
-        "operations": (operations, F.when(F.isnull("invoiced_on"), "not_billed")),
-        "payments": (payments, unbilled),
-        "invoices": (headers, unbilled),
-        "invoice_stamps": (lookup(stamps, known, ["invoice_id"], salt="rows"), F.when(is_unmatched, "no_invoice")),
+    operations: DataFrame, payments: DataFrame, invoices: DataFrame, stamps: DataFrame, buckets: int
+) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Of each typed source, the rows to store, in a partition for each bucket; and the rest, with a ``reason``."""
+    stamp_counts = stamps.groupBy("invoice_id").agg(F.count("*").alias("stamp_count"))
+    headers = stage_table(lookup(invoices, stamp_counts, ["invoice_id"]), "headers")
+    grids = stage_table(_grids(operations, payments, headers, buckets * CELLS_PER_BUCKET), "invoice-grids")
+    unbilled = grids.where(F.isnull("shelf")).select("invoice")
+
+    def judge_stamps() -> DataFrame:
+        known = lookup(headers.select("invoice_id", "invoice"), filter_present(grids, "shelf"), ["invoice"], "inner")
+        return stage_table(lookup(stamps, known, ["invoice_id"], salt="rows"), "stamps")
+
+    def without_operation(rows: DataFrame, count: int) -> DataFrame:
+        keyless = rows.where(F.isnull("invoice")).withColumn("reason", F.lit("no_key"))
+        unmatched = keep_matches(rows, unbilled, "invoice", count).withColumn("reason", F.lit("no_operation"))
+        return keyless.unionByName(unmatched)
+
+    stamps, unbilled_count = concurrently(judge_stamps, unbilled.count)
+    shelved = partial(_shelved, grids=grids, buckets=buckets)
+    billed_stamps = filter_present(stamps, "shelf").withColumnRenamed("first_period", "period")
+    kept = {
+        "operations": shelved("operations", filter_present(operations, "invoiced_on")),
+        "payments": shelved("payments", filter_present(payments, "invoice")),
+        "invoices": shelved("invoices", filter_present(headers, "invoice")),
+        "invoice_stamps": _in_cells("invoice_stamps", billed_stamps).repartition(buckets, *CELL),
+    }
+    rejected = {
+        "operations": operations.where(F.isnull("invoiced_on")).withColumn("reason", F.lit("not_billed")),
+        "payments": without_operation(payments, unbilled_count),
+        "invoices": without_operation(headers, unbilled_count),
+        "invoice_stamps": stamps.where(F.isnull("shelf")).withColumn("reason", F.lit("no_invoice")),
     }
-    return {name: rows.withColumn("outcome", fault.otherwise(STORED)) for name, (rows, fault) in faults.items()}
+    return kept, rejected
 
 
 def load_summary(store: Store) -> DataFrame:
@@ -129,7 +151,7 @@ def typed_columns(name: str) -> dict[str, Column]:
 
 
 def _grids(operations: DataFrame, payments: DataFrame, headers: DataFrame, most_slices: int) -> DataFrame:
-    """The ``GRID`` of each invoice that a billed operation has. An ordinary one is a single cell."""
+    """Each invoice's ``GRID_SIZE``, a single cell for an ordinary one. It has no ``shelf`` unless it is billed."""
 
     def slices(rows: Column) -> Column:
         wanted = F.ceil(rows / min_split_rows(operations.sparkSession))
@@ -149,7 +171,27 @@ def _grids(operations: DataFrame, payments: DataFrame, headers: DataFrame, most_
         slices(F.count("period")).alias("grid_rows"),
         slices(F.greatest(F.sum("payment_count"), F.sum("stamp_count"))).alias("grid_columns"),
     )
-    return filter_present(grids, "invoice", "shelf")
+    return filter_present(grids, "invoice")
+
+
+def _shelved(name: str, rows: DataFrame, grids: DataFrame, buckets: int) -> DataFrame:
+    """Rows in their cells, a partition for each bucket. Payments and headers without a ``shelf`` are left out.
+
+    Only the few invoices that are split decide where a row goes, so their grids are broadcast. All other
+    grids meet their rows in the bucket, where the join needs no shuffle of its own. It leaves the rows in the
+    order of their cells, which spares the writer most of its costlier sort.
+    """
+    cell_count = F.col("grid_rows") * F.col("grid_columns")
+    split = F.broadcast(grids.where(cell_count > 1).select("invoice", *GRID_SIZE))
+    sizes = {size: F.coalesce(size, F.when(F.isnotnull("invoice"), 1)) for size in GRID_SIZE}
+    placed = _in_cells(name, rows.join(split, "invoice", "left").withColumns(sizes)).repartition(buckets, *CELL)
+
+    cells = filter_present(grids, "shelf").withColumn("cell", F.explode(F.sequence(F.lit(0), cell_count - 1)))
+    dated = () if name == "operations" else (F.col("first_period").alias("period"),)
+    # Without the distinct, both shuffles would feed the join directly, and Spark would choose their partitions anew.
+    shelves = cells.repartition(buckets, *CELL).select(*CELL, "shelf", *dated).distinct().hint("merge")
+    shelved = placed.join(shelves, list(CELL), "left" if name == "operations" else "inner")
+    return shelved.select(*rows.columns, "shelf", "copy_no", "cell", *(["period"] if dated else []))
 
 
 def _in_cells(name: str, rows: DataFrame) -> DataFrame:
@@ -164,14 +206,12 @@ def _in_cells(name: str, rows: DataFrame) -> DataFrame:
         lot = F.hash("payment_id") if name == "payments" else F.hash("invoice_id", "uuid")
         copies, cell = height, copy_no * width + F.pmod(lot, width)
     placed = rows.withColumn("copy_no", F.explode(F.sequence(F.lit(0), copies - 1))).withColumn("cell", cell)
-    dated = placed if name == "operations" else placed.withColumn("period", F.col("first_period"))
-    return dated.drop(*GRID[1:])
+    return placed.drop(*GRID_SIZE)
 
 
 def billing_calendar(billed: DataFrame) -> DataFrame:
     """The months that have stored operations, each with the ``shelves`` of its invoices."""
-    shelves = billed.groupBy("period").agg(F.sort_array(F.collect_set("shelf")).alias("shelves"))
-    return month_calendar(billed, "invoiced_on").join(shelves, "period")
+    return month_calendar(billed, "invoiced_on", shelves=F.sort_array(F.collect_set("shelf"))).where("row_count > 0")
 
 
 def load_billing_store(spark: SparkSession, data_dir: str, output: str, buckets: int | None = None) -> Store:
@@ -179,7 +219,7 @@ def load_billing_store(spark: SparkSession, data_dir: str, output: str, buckets:
     operations = read_table(spark, data_dir, "operations", LEDGER_INPUTS)
     sources = dict(zip(AMOUNTS, [operations, *read_tables(spark, data_dir, *BILL_TABLES)]))
     run = Run(spark, output)
-    write_billing_tables(sources, run.staging, buckets)
+    write_billing_tables(sources, run.staging, buckets, fixed=True)
     return Store(spark, run.publish())
 
 

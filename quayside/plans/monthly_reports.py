@@ -72,8 +72,13 @@ def published_totals(spark: SparkSession, output: str) -> DataFrame:
     return control_totals(read_bundles(spark, output, CONTROL_COLUMNS))
 
 
-def write_report_store(raw: Mapping[str, DataFrame], output: str, buckets: int | None = None) -> Store:
-    """Publish the ``REPORT_SOURCES`` as the next revision of the store at ``output``."""
+def write_report_store(
+    raw: Mapping[str, DataFrame], output: str, buckets: int | None = None, *, fixed: bool = False
+) -> Store:
+    """Publish the ``REPORT_SOURCES`` as the next revision of the store at ``output``.
+
+    Sources that are ``fixed``, as Parquet files are, are loaded without being copied first.
+    """
     run = Run(raw["operations"].sparkSession, output)
     paid = paid_operations(raw["operations"])
 
@@ -83,8 +88,8 @@ def write_report_store(raw: Mapping[str, DataFrame], output: str, buckets: int |
 
     small = {PAID_CALENDAR: month_calendar(paid, "paid_on").where("row_count > 0")}
     small |= {name: raw[name] for name in LABELLING_TABLES}
-    concurrently(partial(write_billing_tables, raw, run.staging, buckets), store_paid)
-    write_tables(small, run.staging)
+    store_billing = partial(write_billing_tables, raw, run.staging, buckets, fixed=fixed)
+    concurrently(store_billing, store_paid, partial(write_tables, small, run.staging))
     return Store(run.spark, run.publish())
 
 
@@ -94,7 +99,7 @@ def load_report_store(spark: SparkSession, data_dir: str, *, output: str, bucket
     It is a billing store as ``checked_billing_load`` makes one, that also has the paid operations by month.
     """
     raw = dict(zip(REPORT_SOURCES, read_tables(spark, data_dir, *REPORT_SOURCES)))
-    return write_report_store(raw, output, buckets).plain("figures")
+    return write_report_store(raw, output, buckets, fixed=True).plain("figures")
 
 
 def publish_monthly_reports(

@@ -13,7 +13,7 @@ from dataclasses import astuple, dataclass
 from datetime import date, timedelta
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.errors import FailedPeriodsError
@@ -139,12 +139,17 @@ def published_bundle(spark: SparkSession, output: str, period: str) -> dict[str,
     return {name: spark.read.parquet(f"{folder}/{name}") for name in ("layout", *DIRECTIONS)}
 
 
-def month_calendar(df: DataFrame, day: str) -> DataFrame:
-    """A row for every month from the earliest ``day`` to the latest, with its ``row_count``."""
-    counts = df.groupBy(F.trunc(day, "month").alias("first_day")).agg(F.count("*").alias("row_count"))
+def month_calendar(df: DataFrame, day: str, **figures: Column) -> DataFrame:
+    """A row for every month from the earliest ``day`` to the latest, with its ``row_count`` and other aggregates."""
+    figures = {"row_count": F.count("*"), **figures}
+    own = F.struct(*(figure.alias(name) for name, figure in figures.items()))
+    counts = df.groupBy(F.trunc(day, "month").alias("first_day")).agg(own.alias("own"))
     every_month = F.sequence(F.min("first_day"), F.max("first_day"), F.expr("INTERVAL 1 MONTH"))
-    months = counts.agg(every_month.alias("months")).select(F.explode("months").alias("first_day"))
-    return months.join(counts, "first_day", "left").select(
+    # A join of the months with their counts would read the rows twice.
+    by_month = F.map_from_entries(F.collect_list(F.when(F.isnotnull("first_day"), F.struct("first_day", "own"))))
+    span = counts.agg(every_month.alias("months"), by_month.alias("by_month"))
+    months = span.select(F.explode("months").alias("first_day"), "by_month")
+    return months.withColumn("own", F.try_element_at("by_month", "first_day")).select(
         period_of("first_day").alias("period"),
         period_label("first_day").alias("label"),
         "first_day",
@@ -154,7 +159,8 @@ def month_calendar(df: DataFrame, day: str) -> DataFrame:
         F.add_months("first_day", 1).alias("publish_on"),
         F.add_months("first_day", -2).alias("lookback_from"),
         F.date_sub("first_day", 1).alias("lookback_to"),
-        or_zero("row_count").alias("row_count"),
+        or_zero("own.row_count").alias("row_count"),
+        *(f"own.{name}" for name in figures if name != "row_count"),
     )
 
 

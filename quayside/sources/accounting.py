@@ -42,6 +42,10 @@ class LoadAccount:
         figures = F.count_if(counted).alias("rows"), sum_money(self.amount, counted).alias("amount")
         return rows.observe(self._observations[flow], *figures)
 
+    def take_stock(self, flow: str, rows: DataFrame) -> None:
+        """Count rows that are not written as they are. Only their amounts are read."""
+        self.watch(flow, rows.select(self.amount)).write.save(format="noop", mode="append")
+
     def tally(self, flow: str) -> Tally:
         """The figures of a flow that has been written."""
         return Tally(**self._observations[flow].get)

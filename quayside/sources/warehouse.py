@@ -42,16 +42,18 @@ def save_table(
     layout: TableLayout,
     watch: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     borrowed: Mapping[str, str] | None = None,
+    in_buckets: bool = False,
 ) -> None:
     """Write a new table. ``watch`` may observe its rows, after their last shuffle.
 
     ``borrowed`` gives further partitions, each with the relative path of a folder that has the same layout.
+    Rows that are ``in_buckets`` already, with a task for each, are written without a shuffle.
     """
     spark, name = df.sparkSession, f"quayside_{uuid.uuid4().hex}"
     if layout.bucket_by:
         bucket = F.pmod(F.hash(*layout.bucket_by), layout.buckets)
-        writer = watch(df.repartition(shuffle_partitions(spark), layout.partition_by, bucket)).write
-        writer = writer.bucketBy(layout.buckets, *layout.bucket_by).sortBy(*layout.bucket_by)
+        arranged = df if in_buckets else df.repartition(shuffle_partitions(spark), layout.partition_by, bucket)
+        writer = watch(arranged).write.bucketBy(layout.buckets, *layout.bucket_by).sortBy(*layout.bucket_by)
         writer.saveAsTable(name, "parquet", partitionBy=layout.partition_by, path=qualified(spark, path))
         # The table is external, so this forgets its name and leaves its files.
         spark.sql(f"DROP TABLE {name}")

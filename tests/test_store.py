@@ -8,6 +8,7 @@ from datetime import date
 from decimal import Decimal
 from pathlib import Path
 from shutil import copytree
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,14 +18,19 @@ from quayside.operators.filters import ClientScope
 from quayside.plans import billing_load, monthly_reports
 from quayside.plans.layout import LAYOUT_COLUMNS
 from quayside.plans.ledger_sql import EXPENSE_LEDGER
+from quayside.plans.publishing import month_calendar
 from quayside.plans.store import Store, choose_months
 from quayside.session import MIN_SPLIT_ROWS_SETTING, changed_settings
 from quayside.sources.bundles import read_bundles
 from quayside.sources.warehouse import table_layout
 from tests.builders import frame, stored_rows, subfolders, write_tables
 from tests.comparison import assert_equals_sql, assert_same_rows
+from tests.shuffles import with_shuffle_bytes
 
 STANDING_BILLS = 3000
+# So many rows carry a text of this length, which does not compress, to show how often whole rows are shuffled.
+WIDE_ROWS, TEXT_BYTES = 2000, 2048
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def billed(folio: str | None, month: int, **others) -> dict:
@@ -37,6 +43,23 @@ def paid(invoice: str | None, total: int = 1) -> dict:
     return {"invoice_key": invoice, "vendor": "V", "concept": "FLETE", "total": total}
 
 
+def long_text(number: str):
+    return F.concat(*(F.sha2(F.concat_ws(" ", number, F.lit(part)), 512) for part in range(TEXT_BYTES // 128)))
+
+
+def wide_sources(spark) -> dict:
+    """An operation and a bill with a long text for each of many invoices of March."""
+    numbers = spark.range(1, WIDE_ROWS + 1, numPartitions=2)
+    operations = numbers.crossJoin(F.broadcast(frame(spark, "operations", billed("1", 3))))
+    payments = numbers.crossJoin(F.broadcast(frame(spark, "payments", paid("C1"))))
+    folio, row_id = F.col("id").cast("string"), F.col("id")
+    bill = {"payment_id": row_id, "invoice_key": F.concat(F.lit("C"), folio), "uuid": long_text("id")}
+    return {name: frame(spark, name) for name in billing_load.AMOUNTS} | {
+        "operations": operations.withColumns({"operation_id": row_id, "invoice_folio": folio}).drop("id"),
+        "payments": payments.withColumns(bill).drop("id"),
+    }
+
+
 # C1 is a standing account with many stamps, C2 spans January and March, C3 is of May, and C4 has many operations.
 TABLES = {
     "operations": [
@@ -170,3 +193,34 @@ def test_a_larger_load_gets_more_buckets_rather_than_larger_ones(spark, output):
     assert table_layout(spark, f"{output}/payments").buckets >= 3
     assert Store(spark, output).ledger(choose_months()).where("kind = 'expense'").count() == 1_000_000
     assert all(rows / billing_load.bucket_count(spark, rows) < 500_000 for rows in (10**7, 10**8, 10**10))
+
+
+def test_a_load_shuffles_a_whole_bill_once_and_writes_one_file_for_each_bucket(spark, settings, output):
+    sources = wide_sources(spark)
+    with settings(NO_BROADCASTS):
+        _, shuffled = with_shuffle_bytes(spark, lambda: billing_load.write_billing_tables(sources, output, buckets=3))
+    assert shuffled < 1.5 * WIDE_ROWS * TEXT_BYTES
+    for table in ("payments/shelf", "operations/period"):
+        assert len(list(Path(output).glob(f"{table}=2026-03/*.parquet"))) == 3
+    assert Store(spark, output).ledger(choose_months()).where("kind = 'expense'").count() == WIDE_ROWS
+
+
+def test_a_load_from_files_does_not_copy_them_first(spark, loaded, output):
+    with patch.object(billing_load, "stage_table", wraps=billing_load.stage_table) as stage:
+        figures = monthly_reports.load_report_store(spark, loaded[0], output=output)
+    assert not {call.args[1] for call in stage.call_args_list} & billing_load.AMOUNTS.keys()
+    assert_same_rows(figures, map(tuple, Store.open(spark, loaded[1]).plain("figures").collect()))
+
+
+def test_a_calendar_reads_its_rows_once_and_has_the_months_without_any(spark):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def count_row(day):
+        scanned.add(1)
+        return day
+
+    days = spark.createDataFrame([(date(2026, 1, 5),), (date(2026, 1, 9),), (date(2026, 3, 1),), (None,)], "day date")
+    counted = days.select(F.udf(count_row, "date").asNondeterministic()("day").alias("day"))
+    months = month_calendar(counted, "day").select("period", "row_count").collect()
+    assert sorted(map(tuple, months)) == [("2026-01", 2), ("2026-02", 0), ("2026-03", 1)]
+    assert scanned.value == 4
