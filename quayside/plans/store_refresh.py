@@ -157,7 +157,7 @@ def _reopened_rows(store: Store, aside: Tables, going: Tables, arrived: Tables)
 def _refresh_paid(store: Store, going: DataFrame, operations: DataFrame, notes: DataFrame, folder: str) -> None:
     places = store.table(PAID_OPERATIONS).select("operation_id", "period")
     replaced = stage_table(keep_matches(places, going, "operation_id"), "resent-rows")
-    paid = stage_table(resolve_description(paid_operations(operations), notes), "paid-operations")
+    paid = stage_table(resolve_description(paid_operations(operations), notes, selective=True), "paid-operations")
     calendar = month_calendar(_splice(store, PAID_OPERATIONS, replaced, paid, folder), "paid_on")
     labelling = {name: store.plain(name) for name in LABELLING_TABLES}
     write_tables({PAID_CALENDAR: calendar.where("row_count > 0"), **labelling}, folder)

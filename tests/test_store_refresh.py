@@ -8,6 +8,7 @@ from shutil import copytree
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.errors import MissingColumnsError, MissingInputError, QuaysideError
 from quayside.plans import store_refresh
@@ -21,7 +22,17 @@ from quayside.streaming.runtime import read_arrivals
 from quayside.streaming.store import start_store_refresh
 from tests.builders import frame, subfolders, write_tables
 from tests.comparison import assert_equals_sql, assert_same_rows
-from tests.test_store import STANDING_BILLS, TABLES, billed, paid
+from tests.shuffles import with_shuffle_bytes
+from tests.test_store import (
+    NO_BROADCASTS,
+    STANDING_BILLS,
+    TABLES,
+    TEXT_BYTES,
+    WIDE_ROWS,
+    billed,
+    long_text,
+    paid,
+)
 
 SPLITTING = {MIN_SPLIT_ROWS_SETTING: "50", "spark.sql.shuffle.partitions": "2"}
 # C9 is billed at last, which frees its rows from quarantine. C3 gains an earlier month, and the header of an
@@ -125,3 +136,15 @@ def test_a_store_that_has_lost_a_borrowed_folder_says_so(spark, refreshed, tmp_p
     copytree(f"{refreshed}/revision=2", tmp_path / "revision=2")
     with pytest.raises(MissingInputError, match="borrowed folder not found at .*revision=1/payments/shelf=2026-03"):
         Store.open(spark, str(tmp_path)).table("payments")
+
+
+def test_a_refresh_does_not_shuffle_the_notes_on_other_shipments(spark, settings, refreshed, tmp_path):
+    store = str(copytree(refreshed, tmp_path / "store"))
+    others = spark.range(WIDE_ROWS).select(F.concat(F.lit("X"), "id"), F.lit("1"), long_text("id"))
+    notes = frame(spark, "entry_references", {"reference": "LT7", "goods": "SUERO"}).union(others)
+    extract = {"operations": frame(spark, "operations", billed("7", 7, operation_id=901)), "entry_references": notes}
+    with settings(SPLITTING | NO_BROADCASTS):
+        current, shuffled = with_shuffle_bytes(spark, lambda: store_refresh.apply_extract(spark, extract, store))
+    assert shuffled < WIDE_ROWS * TEXT_BYTES / 4
+    described = current.paid_operations(choose_months(["2026-07"])).select("operation_id", "goods")
+    assert_same_rows(described, [(901, "SUERO")])
