@@ -20,7 +20,7 @@ from quayside.errors import MissingInputError, QuaysideError
 from quayside.operators.columns import require_columns, union_drifting
 from quayside.operators.filters import filter_present
 from quayside.operators.joins import lookup
-from quayside.operators.prefilter import keep_matches, keep_possible_matches
+from quayside.operators.prefilter import keep_matches, keep_possible_matches, split_possible_matches
 from quayside.plans.billing_load import billing_calendar, folder_column, typed_columns, write_billing_tables
 from quayside.plans.clearance import paid_operations
 from quayside.plans.goods import resolve_description
@@ -107,8 +107,8 @@ def _refresh_billing(store: Store, aside: Tables, going: Tables, arrived: Tables
         (key, by), columns = reopened[name].columns, arrived[name].columns
         stored = store.table(name).where(F.col(by).isin(_folders(reopened[name], by)) & (F.col("copy_no") == 0))
         earlier = stored.select(*columns).union(aside[name].select(*columns))
-        unchanged = reopened[name].select(key).subtract(going[name])
-        return arrived[name].unionByName(earlier.join(unchanged, key, "left_semi"))
+        unchanged = keep_matches(earlier, reopened[name], key).join(going[name], key, "left_anti")
+        return arrived[name].unionByName(unchanged)
 
     judged = Store(spark, new_folder(spark, "reopened-invoices"))
     buckets = table_layout(spark, f"{store.folder}/operations").buckets
@@ -167,7 +167,8 @@ def _splice(store: Store, name: str, removed: DataFrame, added: DataFrame, folde
     """Write the folders of a table that lose some ``(key, folder)`` or gain rows; returns all rows it then has."""
     (key, by), table = removed.columns, store.table(name)
     touched = _folders(removed.select(by).union(added.select(by)), by)
-    rows = added.unionByName(table.where(F.col(by).isin(touched)).join(removed.select(key), key, "left_anti"))
+    doubtful, staying = split_possible_matches(table.where(F.col(by).isin(touched)), key, removed, key)
+    rows = added.unionByName(staying).unionByName(doubtful.join(removed.select(key), key, "left_anti"))
     way_back = f"../../{posixpath.basename(store.folder)}/{name}"
     amend_table(f"{store.folder}/{name}", touched, rows, f"{folder}/{name}", way_back)
     return rows.unionByName(table.where(~F.col(by).isin(touched)))

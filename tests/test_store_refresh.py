@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from quayside.errors import MissingColumnsError, MissingInputError, QuaysideError
 from quayside.plans import store_refresh
-from quayside.plans.billing_load import load_summary
+from quayside.plans.billing_load import load_summary, write_billing_tables
 from quayside.plans.billing_load_sql import CHECKED_BILLING_LOAD
 from quayside.plans.ledger_sql import EXPENSE_LEDGER
 from quayside.plans.monthly_reports import load_report_store
 from quayside.plans.store import BILLING_CALENDAR, PAID_CALENDAR, Store, choose_months
 from quayside.session import MIN_SPLIT_ROWS_SETTING, changed_settings
+from quayside.sources.bundles import Run
 from quayside.streaming.runtime import read_arrivals
 from quayside.streaming.store import start_store_refresh
 from tests.builders import frame, subfolders, write_tables
@@ -32,6 +33,7 @@ from tests.test_store import (
     billed,
     long_text,
     paid,
+    wide_sources,
 )
 
 SPLITTING = {MIN_SPLIT_ROWS_SETTING: "50", "spark.sql.shuffle.partitions": "2"}
@@ -148,3 +150,13 @@ def test_a_refresh_does_not_shuffle_the_notes_on_other_shipments(spark, settings
     assert shuffled < WIDE_ROWS * TEXT_BYTES / 4
     described = current.paid_operations(choose_months(["2026-07"])).select("operation_id", "goods")
     assert_same_rows(described, [(901, "SUERO")])
+
+
+def test_a_late_bill_shuffles_the_other_bills_of_its_shelf_once(spark, settings, output):
+    run, extract = Run(spark, output), {"payments": frame(spark, "payments", paid("C7", 5) | {"payment_id": 9000})}
+    write_billing_tables(wide_sources(spark), run.staging)
+    run.publish()
+    with settings(SPLITTING | NO_BROADCASTS):
+        current, shuffled = with_shuffle_bytes(spark, lambda: store_refresh.apply_extract(spark, extract, output))
+    assert shuffled < 1.5 * WIDE_ROWS * TEXT_BYTES
+    assert current.table("payments").agg(F.count("*"), F.sum("total")).first() == (WIDE_ROWS + 1, WIDE_ROWS + 5)
